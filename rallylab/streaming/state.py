@@ -1,0 +1,86 @@
+"""Stateful operators that never drop a late row and still keep little state.
+
+Spark's own ``dropDuplicates`` and stream-stream join keep every row until a watermark passes it, and then
+lose whatever comes later. Frames are numbered, so here a finished row costs one bit instead: state is a
+bitmap per segment of 4,096 frames, plus only those rows that still wait for their partner. The segment is
+also the shuffle key, so a long match is spread over many tasks.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+SEGMENT_BITS = 12
+SEGMENT_SIZE = 1 << SEGMENT_BITS
+_NULL = np.iinfo(np.int64).min
+
+
+def _by_segment(rows: DataFrame, by: Sequence[str]):
+    return rows.withColumn("segment", F.shiftright("seq", SEGMENT_BITS)).groupBy(*by, "segment")
+
+
+def _finished(state: GroupState) -> np.ndarray:
+    if not state.exists:
+        return np.zeros(SEGMENT_SIZE, bool)
+    return np.unpackbits(np.frombuffer(state.get[0], np.uint8)).astype(bool)
+
+
+def first_arrivals(frames: DataFrame) -> DataFrame:
+    """Pass each ``match_id`` and ``seq`` on once, however late its repeats come."""
+    columns = frames.columns
+
+    def unseen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = _finished(state)
+        for batch in batches:
+            offsets, first = np.unique(batch["seq"].to_numpy() % SEGMENT_SIZE, return_index=True)
+            yield batch[columns].take(first[~seen[offsets]])
+            seen[offsets] = True
+        state.update((np.packbits(seen).tobytes(),))
+
+    return _by_segment(frames, ["match_id"]).applyInPandasWithState(
+        unseen, frames.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def pair_once(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Inner-join two streams on ``by`` and ``seq``, giving each pair once, whichever half arrives first.
+
+    Repeats of a half must be equal. The other columns must be integers or booleans, named apart.
+    """
+    key = [*by, "seq"]
+    halves = [[field for field in half.schema if field.name not in key] for half in (left, right)]
+    slots = [f"value{i}" for i in range(max(map(len, halves)))]
+    layout = ["seq", "half", *slots]
+    names = [[field.name for field in fields] for fields in halves]
+
+    def as_longs(rows: DataFrame, half: int) -> DataFrame:
+        values = [F.coalesce(F.col(name).cast("long"), F.lit(_NULL)) for name in names[half]]
+        values += [F.lit(0).cast("long")] * (len(slots) - len(values))
+        return rows.select(*key, F.lit(half).alias("half"), *[value.alias(slot) for value, slot in zip(values, slots)])
+
+    def pair(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        paired = _finished(state)
+        waiting = np.frombuffer(state.get[1] if state.exists else b"", np.int64).reshape(-1, len(layout))
+        for batch in batches:
+            arrived = np.column_stack([batch[name].to_numpy(np.int64) for name in layout])
+            rows = np.concatenate([waiting, arrived[~paired[arrived[:, 0] % SEGMENT_SIZE]]])
+            # One row per seq and half, in that order: the halves of a pair are then neighbours.
+            rows = rows[np.unique(rows[:, 0] % SEGMENT_SIZE * 2 + rows[:, 1], return_index=True)[1]]
+            lefts = np.flatnonzero(rows[:-1, 0] == rows[1:, 0])
+            paired[rows[lefts, 0] % SEGMENT_SIZE] = True
+            waiting = rows[~paired[rows[:, 0] % SEGMENT_SIZE]]
+            if len(lefts):
+                values = {name: rows[lefts + half, 2 + i] for half in (0, 1) for i, name in enumerate(names[half])}
+                yield pd.DataFrame({**dict(zip(by, group)), "seq": rows[lefts, 0], **values})
+        state.update((np.packbits(paired).tobytes(), waiting.tobytes()))
+
+    fields = [field for half in halves for field in half]
+    output = left.select(*key, *[F.lit(0).cast("long").alias(field.name) for field in fields]).schema
+    pairs = _by_segment(as_longs(left, 0).union(as_longs(right, 1)), by).applyInPandasWithState(
+        pair, output, "paired binary, waiting binary", "append", GroupStateTimeout.NoTimeout
+    )
+    return pairs.withColumns({field.name: F.nullif(field.name, F.lit(_NULL)).cast(field.dataType) for field in fields})
