@@ -8,18 +8,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallylab.learning import forests, reports
-from rallylab.learning.forests import Examples, ForestSettings, Policies
-from rallylab.learning.store import PolicyStore
-from rallylab.operators.examples import VALIDATION
-from rallylab.workspace import checkpoint
+from rallylab.learning.forests import Examples, Forests, ForestSettings
+from rallylab.learning.policies import Policies, predict
+from rallylab.learning.store import ModelStore, as_policies
+from rallylab.operators.examples import TRAIN, VALIDATION
+from rallylab.workspace import checkpoint, concurrently
 
 ACCURACY_TOLERANCE = 0.01
 
 
+def _fit_comparable(examples: Examples, variants: Sequence[ForestSettings]) -> tuple[list[Forests], list[Policies]]:
+    """Fit every variant for the sides that can also be validated."""
+    spark = examples.rows.sparkSession
+    fitted = forests.fit_variants(examples, variants, examples.sides(TRAIN, VALIDATION))
+    return fitted, concurrently(spark, lambda variant: as_policies(spark, variant), fitted)
+
+
 def reproducibility(examples: Examples, settings: ForestSettings) -> DataFrame:
     """Train twice from scratch with the same seed, and compare both runs on the validation examples."""
-    first, second = forests.fit_for_validation(examples, [settings, settings])
-    both = forests.predict(forests.predict(examples.of(VALIDATION), first, "first"), second, "second")
+    _, (first, second) = _fit_comparable(examples, [settings, settings])
+    both = predict(predict(examples.of(VALIDATION), first, "first"), second, "second")
     outcomes = both.groupBy("side", "action", "first", "second").agg(F.sum("weight").alias("weight"))
     accuracy = {run: reports.share_where(F.col(run) == F.col("action")) for run in ("first", "second")}
     scores = outcomes.groupBy("side").agg(
@@ -36,10 +44,10 @@ def landing_ablation(examples: Examples, settings: ForestSettings) -> DataFrame:
     """Train with and without the predicted landing point, and report the accuracy that is lost."""
     reduced = tuple(name for name in settings.features if name != "pred_landing_x")
     variants = {"all": settings, "no_landing": replace(settings, features=reduced)}
-    fitted = forests.fit_for_validation(examples, list(variants.values()))
+    _, policies = _fit_comparable(examples, list(variants.values()))
     accuracy = F.col("validation_accuracy")
     with_all = F.max(F.when(F.col("feature_set") == "all", accuracy)).over(Window.partitionBy("side"))
-    return reports.compare_variants(examples, fitted, [{"feature_set": name} for name in variants]).select(
+    return reports.compare_variants(examples, policies, [{"feature_set": name} for name in variants]).select(
         *("side", "feature_set", "train_examples", "validation_examples", "majority_share", "validation_accuracy"),
         (with_all - accuracy).alias("accuracy_loss"),
     )
@@ -47,13 +55,13 @@ def landing_ablation(examples: Examples, settings: ForestSettings) -> DataFrame:
 
 def tune(
     examples: Examples, settings: ForestSettings, tree_counts: Sequence[int], depths: Sequence[int]
-) -> tuple[DataFrame, Policies]:
+) -> tuple[DataFrame, Forests]:
     """Try every size of forest. Return the scores and, per side, the smallest forest that is close to the best."""
     sizes = [{"trees": trees, "max_depth": depth} for trees, depth in sorted(product(tree_counts, depths), reverse=True)]
-    fitted = forests.fit_for_validation(examples, [replace(settings, **size) for size in sizes])
+    fitted, policies = _fit_comparable(examples, [replace(settings, **size) for size in sizes])
     side, accuracy = Window.partitionBy("side"), F.col("validation_accuracy")
     report = checkpoint(
-        reports.compare_variants(examples, fitted, sizes)
+        reports.compare_variants(examples, policies, sizes)
         .withColumn("close", accuracy >= F.max(accuracy).over(side) - ACCURACY_TOLERANCE)
         .withColumn("chosen", F.row_number().over(side.orderBy(F.desc("close"), "trees", "max_depth")) == 1)
         .select("side", "trees", "max_depth", "train_examples", "validation_examples", "validation_accuracy", "chosen")
@@ -65,7 +73,7 @@ def tune(
     return report, chosen
 
 
-def retrain(labelled: DataFrame, store: PolicyStore, settings: ForestSettings) -> DataFrame:
+def retrain(labelled: DataFrame, store: ModelStore, settings: ForestSettings) -> DataFrame:
     """Save models of the first half of the collection period, replace them with models of all, and score both.
 
     Each generation is scored as loaded from ``store`` right after it was saved.
@@ -80,7 +88,7 @@ def retrain(labelled: DataFrame, store: PolicyStore, settings: ForestSettings) -
     rows = []
     for generation, examples in generations.items():
         store.save(forests.fit(examples, settings))
-        scores = reports.train_counts(examples).join(reports.validation_scores(everything, store.load()), "side", "left")
+        scores = reports.train_counts(examples).join(reports.validation_scores(everything, store.load_policies()), "side", "left")
         rows.append(
             scores.select(
                 "side",

@@ -1,4 +1,4 @@
-"""Policies: one random forest per side that maps the features of a frame to a command."""
+"""Training one random forest per side that maps the features of a frame to a command."""
 
 import math
 from collections.abc import Sequence
@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallylab import rules
-from rallylab.functions.commands import command_at, command_index
+from rallylab.functions.commands import command_index
 from rallylab.operators.examples import FEATURES, TRAIN, VALIDATION, with_split
 from rallylab.workspace import checkpoint, concurrently
 
-Policies = dict[str, PipelineModel]
+Forests = dict[str, PipelineModel]
 
 _MIN_ROWS_PER_TASK = 2_000
 _MAX_ROWS_PER_TASK = 250_000
@@ -92,38 +92,13 @@ def _fit_side(examples: Examples, side: str, settings: ForestSettings) -> Pipeli
     return PipelineModel([assembler, forest.fit(assembler.transform(train))])
 
 
-def fit_variants(examples: Examples, variants: Sequence[ForestSettings], sides: Sequence[str]) -> list[Policies]:
+def fit_variants(examples: Examples, variants: Sequence[ForestSettings], sides: Sequence[str]) -> list[Forests]:
     """Fit a forest for each of ``sides`` under each of the settings, several at a time."""
     jobs = [(side, settings) for settings in variants for side in sides]
     models = iter(concurrently(examples.rows.sparkSession, lambda job: _fit_side(examples, *job), jobs))
     return [{side: next(models) for side in sides} for _ in variants]
 
 
-def fit(examples: Examples, settings: ForestSettings = ForestSettings()) -> Policies:
+def fit(examples: Examples, settings: ForestSettings = ForestSettings()) -> Forests:
     """Fit a forest for each side that has train examples."""
     return fit_variants(examples, [settings], examples.sides(TRAIN))[0]
-
-
-def fit_for_validation(examples: Examples, variants: Sequence[ForestSettings]) -> list[Policies]:
-    """Fit the variants for the sides on which they can be compared."""
-    return fit_variants(examples, variants, examples.sides(TRAIN, VALIDATION))
-
-
-def predict(rows: DataFrame, policies: Policies, name: str = "predicted") -> DataFrame:
-    """Add the command of each row's side's policy. It is null where the side has no policy."""
-    rows = rows.withColumn(name, F.lit(None).cast("string"))
-    columns = rows.columns
-    for side, model in policies.items():
-        # The forest is only evaluated inside the branch, so a row pays for its own side's alone.
-        chosen = F.when(F.col("side") == side, command_at(F.col("prediction")))
-        rows = model.transform(rows).withColumn(name, chosen.otherwise(F.col(name))).select(*columns)
-    return rows
-
-
-def decide(features: DataFrame, policies: Policies) -> DataFrame:
-    """The reply to each frame and side: the policy's command while the frame is ``live``, RESET otherwise."""
-    return predict(features, policies).select(
-        *("match_id", "seq", "side", "live"),
-        F.when(F.col("live"), F.col("pred_landing_x")).alias("pred_landing_x"),
-        F.when(F.col("live"), F.col("predicted")).otherwise(rules.RESET).alias("action"),
-    )

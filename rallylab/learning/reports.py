@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallylab import rules
-from rallylab.learning.forests import Examples, Policies, predict
+from rallylab.learning.forests import Examples, Forests
+from rallylab.learning.policies import Policies, predict
 from rallylab.operators.evaluation import confusion_matrix
 from rallylab.operators.examples import FEATURES, TRAIN, VALIDATION
 
@@ -60,12 +61,13 @@ def confusion(examples: Examples, policies: Policies) -> DataFrame:
     return confusion_matrix(pairs, ["side", "split"], "label", "predicted", F.col("weight")).drop("accuracy")
 
 
-def feature_importance(examples: Examples, policies: Policies) -> DataFrame:
+def feature_importance(examples: Examples, forests: Forests) -> DataFrame:
     """Per side and feature: its range in the train examples, its share of the drop in impurity and its rank."""
     shares = F.lit(None).cast("array<double>")
-    for side, model in policies.items():
-        importances = model.stages[-1].featureImportances.toArray().tolist()
-        shares = F.when(F.col("side") == side, F.lit(importances)).otherwise(shares)
+    for side, model in forests.items():
+        assembler, forest = model.stages
+        used = dict(zip(assembler.getInputCols(), forest.featureImportances.toArray().tolist()))
+        shares = F.when(F.col("side") == side, F.lit([used.get(name, 0.0) for name in FEATURES])).otherwise(shares)
     ranges = [
         F.struct(
             F.lit(name).alias("feature"),
@@ -77,7 +79,7 @@ def feature_importance(examples: Examples, policies: Policies) -> DataFrame:
     ranking = Window.partitionBy("side").orderBy(F.desc("importance"), "index")
     return (
         examples.of(TRAIN)
-        .where(F.col("side").isin(*policies))
+        .where(F.col("side").isin(*forests))
         .groupBy("side")
         .agg(F.array(*ranges).alias("ranges"))
         .select("side", F.posexplode("ranges").alias("index", "range"))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from rallylab.functions.court import is_live
 from rallylab.learning import anomalies, clusters, experiments, forests, outcomes, reports
-from rallylab.learning.collected import collected_examples, default_store, saved_policies
+from rallylab.learning.collected import collected_examples, default_store, saved_models
 from rallylab.learning.forests import Examples, ForestSettings
-from rallylab.learning.store import PolicyStore
+from rallylab.learning.policies import decide
+from rallylab.learning.store import ModelStore
 from rallylab.operators import examples, landing, replies
 from rallylab.operators.settings import AGENTS, named_agents, spread_settings
 from rallylab.sources import training_csv
@@ -36,9 +37,9 @@ def train_side_policies(
     if (csv_1p or csv_2p) and not model_dir:
         raise ValueError("Give a model_dir for models that are trained on CSV files.")
     collected = Examples(collected_examples(spark, data_dir, csv_1p, csv_2p))
-    store = PolicyStore(spark, model_dir) if model_dir else default_store(spark, data_dir, forest)
+    store = ModelStore(spark, model_dir) if model_dir else default_store(spark, data_dir, forest)
     store.save(forests.fit(collected, forest))
-    return reports.accuracy(collected.rows, store.load(), "side", "split")
+    return reports.accuracy(collected.rows, store.load_policies(), "side", "split")
 
 
 def train_from_match_logs(
@@ -50,7 +51,7 @@ def train_from_match_logs(
     """
     frames, actions, keys, settings = read_tables(spark, data_dir, "frames", "actions", "key_presses", "match_settings")
     folder = run_folder(spark, out_dir)
-    datasets, store = f"{folder}/datasets", PolicyStore(spark, f"{folder}/models")
+    datasets, store = f"{folder}/datasets", ModelStore(spark, f"{folder}/models")
 
     if not VersionedFolder(spark, datasets).versions():
         training_csv.write_datasets(examples.label_with_replies(frames, actions, replies.from_key_presses(keys)), datasets)
@@ -62,7 +63,7 @@ def train_from_match_logs(
 
     if not store.exists():
         store.save(forests.fit(logged, forest))
-    return match_counts.join(reports.accuracy(logged.rows, store.load(), "side", "split"), ["side", "split"])
+    return match_counts.join(reports.accuracy(logged.rows, store.load_policies(), "side", "split"), ["side", "split"])
 
 
 def imitate_rule_baseline(
@@ -72,16 +73,16 @@ def imitate_rule_baseline(
     frames, settings = read_tables(spark, data_dir, "frames", "match_settings")
     labelled = spread_settings(examples.label_with_rule(frames), settings, "difficulty", log=frames)
     ruled = Examples(examples.with_features(labelled), "difficulty")
-    policies = forests.fit(ruled, forest)
-    PolicyStore(spark, run_folder(spark, model_dir)).save(policies)
-    return reports.accuracy(ruled.rows, policies, "side", "split", "difficulty")
+    store = ModelStore(spark, run_folder(spark, model_dir))
+    store.save(forests.fit(ruled, forest))
+    return reports.accuracy(ruled.rows, store.load_policies(), "side", "split", "difficulty")
 
 
 def retrain_and_replace_models(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, forest: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Replace models trained on the earlier half of the collected data with models of all of it; score both."""
-    store = PolicyStore(spark, run_folder(spark, model_dir))
+    store = ModelStore(spark, run_folder(spark, model_dir))
     return experiments.retrain(collected_examples(spark, data_dir), store, forest)
 
 
@@ -104,7 +105,7 @@ def tune_policy_forest(
 ) -> DataFrame:
     """Find and save the smallest forest per side that is about as accurate as the best, so replies stay fast."""
     report, chosen = experiments.tune(Examples(collected_examples(spark, data_dir)), ForestSettings(), tree_counts, depths)
-    PolicyStore(spark, run_folder(spark, model_dir)).save(chosen)
+    ModelStore(spark, run_folder(spark, model_dir)).save(chosen)
     return report
 
 
@@ -112,21 +113,21 @@ def predict_frame_actions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Give and save the command that each side's saved model would send for every logged frame."""
-    policies = saved_policies(spark, data_dir, model_dir)
+    policies = saved_models(spark, data_dir, model_dir).load_policies()
     features = examples.frame_features(*read_tables(spark, data_dir, "frames", "match_settings"), is_live().alias("live"))
-    return publish(forests.decide(features, policies), f"{run_folder(spark, out_dir)}/commands")
+    return publish(decide(features, policies), f"{run_folder(spark, out_dir)}/commands")
 
 
 def policy_confusion_matrix(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show which commands each side's saved model confuses, on train and on validation examples."""
     collected = Examples(collected_examples(spark, data_dir))
-    return reports.confusion(collected, saved_policies(spark, data_dir, model_dir, collected))
+    return reports.confusion(collected, saved_models(spark, data_dir, model_dir, collected).load_policies())
 
 
 def policy_feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Rank the eight features by how much each side's saved model relies on them."""
     collected = Examples(collected_examples(spark, data_dir))
-    return reports.feature_importance(collected, saved_policies(spark, data_dir, model_dir, collected))
+    return reports.feature_importance(collected, saved_models(spark, data_dir, model_dir, collected).load_forests())
 
 
 def policy_agreement_by_agent(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -134,7 +135,7 @@ def policy_agreement_by_agent(spark: SparkSession, data_dir: str, model_dir: str
     frames, actions, settings = read_tables(spark, data_dir, "frames", "actions", "match_settings")
     logged = examples.label_with_replies(frames, actions, columns=examples.FEATURE_INPUTS)
     rows = examples.with_features(named_agents(spread_settings(logged, settings, "difficulty", *AGENTS, log=frames)))
-    return reports.agreement(rows, saved_policies(spark, data_dir, model_dir), "agent", "side", "difficulty")
+    return reports.agreement(rows, saved_models(spark, data_dir, model_dir).load_policies(), "agent", "side", "difficulty")
 
 
 def learn_landing_point(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,17 +23,19 @@ def _is_pair(values: Column) -> Column:
     return (F.array_size(values) == 2) & F.get(values, 0).isNotNull() & F.get(values, 1).isNotNull()
 
 
+def _is_one_object(line: str) -> Column:
+    """Check the syntax. ``from_json`` alone ignores trailing text and can recover from a cut in a nested object."""
+    return F.col(line).rlike(r'\A\s*\{\s*["}]') & (F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Flatten each line into the frame columns. An invalid line gets a ``reason`` and keeps its text."""
-    # from_json stops at the end of the first object. A field placed after the line shows that nothing trails it.
-    wrapped = F.concat(F.lit('{"record":'), "line", F.lit(',"whole":true}'))
-    parsed = computed_once(lines, "json", F.from_json(wrapped, f"record {_RECORD}, whole boolean", _STRICT_JSON))
-
-    record, scene = F.col("json.record"), F.col("scene")
+    parsed = computed_once(lines, "record", F.when(_is_one_object("line"), F.from_json("line", _RECORD, _STRICT_JSON)))
+    record, scene = F.col("record"), F.col("scene")
     top_level = F.struct(*[record[name].alias(name) for name in _SCENE_TYPES])
     reason = first_failure(
         {
-            "not one JSON object": F.col("json.whole") & record.isNotNull(),
+            "not one JSON object": record.isNotNull(),
             **{f"bad {name}": record[name].isNotNull() for name in FRAME_KEY},
             **{f"bad {name}": scene[name].isNotNull() for name in ("frame", "ball_served")},
             "bad status": scene["status"].isin(rules.ALIVE, *rules.OUTCOMES),

@@ -52,7 +52,7 @@ class FrameRates(StreamingJob):
             F.max(F.unix_micros("ts")).alias("last_us"),
         )
         parts = parts.withColumn("window_start", F.col("window.start")).drop("window").withColumnRenamed("from_seq", "seq")
-        return self._checkpointed(parts).outputMode("update").foreachBatch(self._consuming(self._update))
+        return self._for_stateful_batches(parts, self._update).outputMode("update")
 
     def _update(self, parts: DataFrame, batch_id: int) -> None:
         """A window whose frames fall into several bitmaps has a part for each, which are added up here."""
@@ -84,7 +84,7 @@ class RuleAlerts(StreamingJob):
         wrong_status = frames.where(F.col("status") != expected_status())
         statuses = wrong_status.select(*FRAME_KEY, F.lit("status").alias("rule_name"), "frame").dropDuplicates()
         alerts = statuses.union(self._movements(frames))
-        return self._checkpointed(alerts).foreachBatch(self._consuming(self._update))
+        return self._for_stateful_batches(alerts, self._update)
 
     @staticmethod
     def _movements(frames: DataFrame) -> DataFrame:
