@@ -21,9 +21,9 @@ def chunk_start() -> Column:
     return F.shiftleft("chunk", CHUNK_BITS)
 
 
-def chunk_offset() -> Column:
+def chunk_offset(seq: str = "seq") -> Column:
     """The place of the row's ``seq`` in its chunk, from 0 to 63."""
-    return F.col("seq").bitwiseAND(CHUNK_SIZE - 1).cast("int")
+    return F.col(seq).bitwiseAND(CHUNK_SIZE - 1).cast("int")
 
 
 def seq_mask(condition: Column | None = None) -> Column:
@@ -32,9 +32,9 @@ def seq_mask(condition: Column | None = None) -> Column:
     return F.bit_or(bit if condition is None else F.when(condition, bit).otherwise(0))
 
 
-def in_mask(mask: str) -> Column:
+def in_mask(mask: Column | str, seq: str = "seq") -> Column:
     """Whether the row's ``seq`` is in the set."""
-    return F.getbit(mask, chunk_offset()) == 1
+    return F.getbit(mask, chunk_offset(seq)) == 1
 
 
 def without(mask: Column, other: Column) -> Column:
@@ -42,12 +42,6 @@ def without(mask: Column, other: Column) -> Column:
     return mask.bitwiseAND(F.bitwise_not(other))
 
 
-def mask_members(mask: Column) -> Column:
-    """The ``seq`` values in the set, as an ascending array."""
-    offsets = F.filter(F.sequence(F.lit(0), F.lit(CHUNK_SIZE - 1)), lambda offset: F.getbit(mask, offset) == 1)
-    return F.transform(offsets, lambda offset: chunk_start() + offset)
-
-
 def count_members(mask: Column | str) -> Column:
     """Aggregate over chunks: how many ``seq`` values their sets hold together."""
     return F.coalesce(F.sum(F.bit_count(mask)), F.lit(0))

@@ -35,13 +35,18 @@ def serve_forced() -> Column:
     return (F.col("frame") >= rules.FORCED_SERVE_FRAME) & ~asked
 
 
+def ball_on_paddle() -> Column:
+    """Whether the ball rests on the middle of the server's paddle."""
+    centred = wide("ball_x") - own("platform_{}_x", "serving_side") == rules.CENTRED_BALL_OFFSET
+    return centred & (F.col("ball_y") == by_side(rules.BALL_REST_Y, "serving_side"))
+
+
 def serve_checks() -> dict[str, Column]:
     """Sides take turns, the ball starts on the middle of the paddle, and it leaves at the serve speed."""
-    centred = wide("ball_x") - own("platform_{}_x", "serving_side") == rules.CENTRED_BALL_OFFSET
     away = by_side({"1P": -1, "2P": 1}, "serving_side") * wide("init_vel")
     return {
         "side_ok": (F.col("round_no") % 2 == 1) == (F.col("serving_side") == "1P"),
-        "position_ok": centred & (F.col("ball_y") == by_side(rules.BALL_REST_Y, "serving_side")),
+        "position_ok": ball_on_paddle(),
         "speed_ok": (F.abs(wide("ball_vx")) == F.col("init_vel")) & (F.col("ball_vy") == away),
     }
 

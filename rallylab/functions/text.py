@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER = r"\A-?[0-9]+\z"
+_BOOLEAN = r"(?i)\A(true|false)\z"
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
@@ -14,7 +15,7 @@ def parse_integer(text: Column, data_type: str) -> Column:
 
 def parse_boolean(text: Column) -> Column:
     """``true`` or ``false`` in any case; null for anything else."""
-    return F.when(F.lower(text) == "true", True).when(F.lower(text) == "false", False)
+    return F.when(text.rlike(_BOOLEAN), text.try_cast("boolean"))
 
 
 def parse_instant(text: Column) -> Column:
@@ -25,3 +26,8 @@ def parse_instant(text: Column) -> Column:
 def first_failure(checks: dict[str, Column]) -> Column:
     """The name of the first check that is false or null; null if all hold."""
     return F.coalesce(*[F.when(~holds.eqNullSafe(True), name) for name, holds in checks.items()])
+
+
+def failures(broken: dict[str, Column]) -> Column:
+    """An array with the name of every condition that is true."""
+    return F.array_compact(F.array(*[F.when(condition, name) for name, condition in broken.items()]))

@@ -12,22 +12,23 @@ from rallylab.operators.motion import BALL, PADDLES
 from rallylab.operators.relational import join_salted
 from rallylab.operators.replies import runs_per_match
 from rallylab.operators.settings import AGENTS, named_agents, with_settings
-from rallylab.operators.timing import latencies
-from rallylab.workspace import checkpoint
+from rallylab.operators.timing import frame_rates, latencies
+from rallylab.workspace import materialize
 
 PLAYER = ["match_id", "side"]
 MIN_REPLIES = 100
 MIN_MATCHES = 5
 THRESHOLD = 3.5
 
-# The traits of a side's play in one match, each with the least spread that is taken for an agent. Without it a
-# deterministic agent would be flagged for differences that mean nothing.
-TRAITS = {"move_share": 0.05, "switch_share": 0.03, "rule_agreement": 0.05, "log_latency": 0.15}
+# The traits of a side's play in one match, each with how much it varies by chance over _CHANCE_REPLIES replies.
+# Without that allowance, short matches and very regular agents would be flagged for differences that mean nothing.
+TRAITS = {"move_share": 0.06, "switch_share": 0.03, "rule_agreement": 0.06, "log_latency": 0.1, "frame_pace": 0.05}
+_CHANCE_REPLIES = 500
 _QUARTILES_IN_SIGMAS = 1.349
 
 
-def play_traits(frames: DataFrame, actions: DataFrame) -> DataFrame:
-    """``replies`` and the ``TRAITS`` per match and side. Latency is null where nothing was timed."""
+def play_traits(frames: DataFrame, actions: DataFrame, settings: DataFrame) -> DataFrame:
+    """``replies`` and the ``TRAITS`` per match and side. Latency and pace are null where nothing was timed."""
     choices = (
         label_with_replies(frames, actions, columns=(*BALL, *PADDLES, "serving_side"))
         .groupBy(*PLAYER)
@@ -39,13 +40,15 @@ def play_traits(frames: DataFrame, actions: DataFrame) -> DataFrame:
     )
     steadiness = runs_per_match(actions).groupBy(*PLAYER).agg((F.sum("runs") / F.sum("replies")).alias("switch_share"))
     speed = latencies(frames, actions).groupBy(*PLAYER).agg(F.avg(F.log("latency_us")).alias("log_latency"))
-    return choices.join(steadiness, PLAYER).join(speed, PLAYER, "left")
+    pace = frame_rates(frames, settings).select("match_id", F.try_divide("frame_rate", "target_fps").alias("frame_pace"))
+    return choices.join(steadiness, PLAYER).join(speed, PLAYER, "left").join(pace, "match_id")
 
 
 def _deviation(trait: str) -> Column:
     """How many robust standard deviations the trait lies from the agent's median, with what it describes."""
     lower, median, upper = (F.col(f"usual_{trait}")[i] for i in range(3))
-    spread = F.greatest((upper - lower) / _QUARTILES_IN_SIGMAS, F.lit(TRAITS[trait]))
+    chance = TRAITS[trait] * F.sqrt(F.greatest(_CHANCE_REPLIES / F.col("replies"), F.lit(1.0)))
+    spread = F.hypot((upper - lower) / _QUARTILES_IN_SIGMAS, chance)
     return F.struct(
         (F.abs(F.col(trait) - median) / spread).alias("anomaly_score"),
         F.lit(trait).alias("trait"),
@@ -72,7 +75,7 @@ def unusual_matches(frames: DataFrame, actions: DataFrame, settings: DataFrame)
 
     Matches that break a rule are already reported by the audit, so they are scored but not flagged.
     """
-    traits = checkpoint(named_agents(with_settings(play_traits(frames, actions), settings, *AGENTS)))
+    traits = materialize(named_agents(with_settings(play_traits(frames, actions, settings), settings, *AGENTS)))
     broken = check_rules(frames, actions, settings).groupBy("match_id").agg(count_members("broken").alias("rule_violations"))
     unusual = F.coalesce(F.col("anomaly_score") > THRESHOLD, F.lit(False))
     return (

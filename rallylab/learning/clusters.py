@@ -11,10 +11,11 @@ from rallylab import rules
 from rallylab.functions.numbers import clamp, wide
 from rallylab.operators.landing import CLIP_FRAMES
 from rallylab.operators.rounds import ROUND_KEY
-from rallylab.workspace import checkpoint
+from rallylab.workspace import materialize
 
 _POINTS_PER_TASK = 500_000
 _MAX_SEEDS = 20
+_HALF_COURT = rules.COURT_WIDTH / 2
 
 
 def kmeans(points: DataFrame, features: Sequence[str], clusters: int) -> tuple[DataFrame, list[list[float]]]:
@@ -23,7 +24,7 @@ def kmeans(points: DataFrame, features: Sequence[str], clusters: int) -> tuple[D
     There are as many non-empty clusters as asked for, or as there are distinct points if that is fewer.
     Equal input gives equal clusters.
     """
-    points = checkpoint(points)
+    points = materialize(points)
     rows, distinct = points.agg(F.count("*"), F.count_distinct(*features)).first()
     if distinct < 2:
         centres = [list(point) for point in points.select(*features).take(1)]
@@ -68,14 +69,13 @@ def _miss_traits() -> dict[str, Column]:
     paddle = wide("platform_x") + rules.CENTRED_BALL_OFFSET
     final_ball = _at(0, F.col("ball_x"))
     start_gap, end_gap = final_ball - _at(CLIP_FRAMES, paddle), final_ball - _at(0, paddle)
-    half_court = rules.COURT_WIDTH / 2
     in_pixels = {
         "start_gap": F.abs(start_gap),
         "end_gap": end_gap * F.when(start_gap < 0, -1).otherwise(1),
         "paddle_range": F.max(paddle) - F.min(paddle),
         "off_centre": F.abs(final_ball - rules.BALL_MAX_X / 2),
     }
-    traits = {name: clamp(value / half_court, -2.0, 2.0) for name, value in in_pixels.items()}
+    traits = {name: clamp(value / _HALF_COURT, -2.0, 2.0) for name, value in in_pixels.items()}
     return traits | {"move_share": F.coalesce(F.avg(F.col("action").isin(*rules.MOVES).cast("int")), traits["paddle_range"] / 2)}
 
 
@@ -89,7 +89,9 @@ def _describe(trait: dict[str, float]) -> str:
         manner = "moved away"
     else:
         manner = "fell short"
-    return f"{manner}, {'wide' if abs(trait['end_gap']) > 0.6 else 'narrow'} miss {'near a wall' if trait['off_centre'] > 0.55 else 'in midcourt'}"
+    start, moved, gap = (round(abs(trait[name]) * _HALF_COURT) for name in ("start_gap", "paddle_range", "end_gap"))
+    place = "near a wall" if trait["off_centre"] > 0.55 else "in midcourt"
+    return f"{manner} {place}: started {start} px away, moved {moved}, missed by {gap}"
 
 
 def miss_patterns(clips: DataFrame, patterns: int = 6) -> DataFrame:
@@ -107,7 +109,7 @@ def miss_patterns(clips: DataFrame, patterns: int = 6) -> DataFrame:
 
     per_agent = grouped.groupBy("agent", F.col("cluster").alias("pattern")).agg(
         F.count("*").alias("misses"),
-        (F.avg(F.abs("end_gap")) * rules.COURT_WIDTH / 2).alias("mean_miss_distance"),
+        (F.avg(F.abs("end_gap")) * _HALF_COURT).alias("mean_miss_distance"),
         F.min(F.struct("distance", *ROUND_KEY)).alias("example"),
     )
     share = F.col("misses") / F.sum("misses").over(Window.partitionBy("agent"))

@@ -12,7 +12,7 @@ from rallylab.learning.forests import Examples, Forests, ForestSettings
 from rallylab.learning.policies import Policies, predict
 from rallylab.learning.store import ModelStore, as_policies
 from rallylab.operators.examples import TRAIN, VALIDATION
-from rallylab.workspace import checkpoint, concurrently
+from rallylab.workspace import concurrently, materialize
 
 ACCURACY_TOLERANCE = 0.01
 
@@ -60,7 +60,7 @@ def tune(
     sizes = [{"trees": trees, "max_depth": depth} for trees, depth in sorted(product(tree_counts, depths), reverse=True)]
     fitted, policies = _fit_comparable(examples, [replace(settings, **size) for size in sizes])
     side, accuracy = Window.partitionBy("side"), F.col("validation_accuracy")
-    report = checkpoint(
+    report = materialize(
         reports.compare_variants(examples, policies, sizes)
         .withColumn("close", accuracy >= F.max(accuracy).over(side) - ACCURACY_TOLERANCE)
         .withColumn("chosen", F.row_number().over(side.orderBy(F.desc("close"), "trees", "max_depth")) == 1)
@@ -78,7 +78,7 @@ def retrain(labelled: DataFrame, store: ModelStore, settings: ForestSettings) ->
 
     Each generation is scored as loaded from ``store`` right after it was saved.
     """
-    labelled = checkpoint(labelled)
+    labelled = materialize(labelled)
     micros = F.unix_micros("ts")
     earliest, latest = labelled.agg(F.min(micros), F.max(micros)).first()
     cut_off = None if earliest is None else (earliest + latest) // 2

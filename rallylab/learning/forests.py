@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from rallylab import rules
 from rallylab.functions.commands import command_index
-from rallylab.operators.examples import FEATURES, TRAIN, VALIDATION, with_split
-from rallylab.workspace import checkpoint, concurrently
+from rallylab.operators.examples import FEATURES, TRAIN, with_split
+from rallylab.workspace import concurrently, materialize
 
 Forests = dict[str, PipelineModel]
 
@@ -47,7 +47,7 @@ class Examples:
 
     def __init__(self, labelled: DataFrame, *keep: str):
         merged = with_split(labelled).groupBy("side", "split", *keep, *FEATURES, "action")
-        self.rows = checkpoint(merged.agg(F.count("*").alias("weight")))
+        self.rows = materialize(merged.agg(F.count("*").alias("weight")))
         self._sizes = {(row.side, row.split): row["count"] for row in self.rows.groupBy("side", "split").count().collect()}
 
     def distinct_count(self, side: str, split: str) -> int:

@@ -14,7 +14,7 @@ from rallylab.functions.numbers import clamp, wide
 from rallylab.operators.examples import FEATURE_INPUTS, TRAIN, with_features, with_split
 from rallylab.operators.landing import TRAJECTORY, approaches
 from rallylab.operators.shots import ended_as, shots
-from rallylab.workspace import cached, checkpoint, concurrently
+from rallylab.workspace import cached, concurrently, materialize
 
 
 def _blocker_ahead() -> Column:
@@ -60,7 +60,7 @@ def landing_models(frames: DataFrame, settings: DataFrame) -> DataFrame:
         for side, model in zip(sides, concurrently(frames.sparkSession, fit, sides)):
             correction = F.when(F.col("side") == side, F.col("prediction")).otherwise(F.col("correction"))
             scored = model.transform(scored).withColumn("correction", correction).drop("features", "prediction")
-        return checkpoint(
+        return materialize(
             scored.groupBy("side", "split").agg(
                 F.count("*").alias("examples"),
                 F.sqrt(F.avg(F.pow("label", 2))).alias("formula_rmse"),
@@ -83,7 +83,7 @@ def _risk_inputs() -> dict[str, Column]:
         "pace": vertical_speed(),
         "spin": F.abs(wide("ball_vx")) - vertical_speed(),
         "blocker_ahead": _blocker_ahead(),
-        "unmoved": (F.col("platform_x") == rules.PADDLE_MAX_X // 2).cast("double"),
+        "unmoved": (F.col("platform_x") == rules.PADDLE_START_X).cast("double"),
         "at_bottom": (F.col("receiver") == "1P").cast("double"),
     }
     return {name: clamp(value, 0, rules.COURT_WIDTH) for name, value in inputs.items()}
@@ -95,7 +95,7 @@ def miss_risks(frames: DataFrame, settings: DataFrame) -> DataFrame:
     faced = shots(frames, settings, "live", "difficulty", *FEATURE_INPUTS).where(ended_as("RETURNED", "WON") & F.col("live"))
     columns = ["match_id", "seq", "receiver", "split", "missed"]
     labelled = with_split(with_features(faced, "receiver")).withColumns({"missed": ended_as("WON"), **inputs})
-    examples = checkpoint(labelled.select(*columns, *inputs))
+    examples = materialize(labelled.select(*columns, *inputs))
 
     train = examples.where(F.col("split") == TRAIN).withColumn("label", F.col("missed").cast("double"))
     if train.select("missed").distinct().count() < 2:

@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from rallylab import rules
 from rallylab.functions import motion
-from rallylab.functions.chunks import CHUNK_KEY, count_members, mask_members, seq_mask
-from rallylab.functions.court import expected_status
+from rallylab.functions.chunks import CHUNK_KEY, count_members, seq_mask
+from rallylab.functions.court import expected_status, is_hard, vertical_speed
+from rallylab.functions.text import failures
 from rallylab.operators import flight
+from rallylab.operators.motion import PADDLES
 from rallylab.operators.replies import with_replies
 from rallylab.operators.rounds import steps, with_rounds
+from rallylab.operators.sequences import unmask
+from rallylab.operators.settings import with_settings
 
 
 def wrong_statuses(frames: DataFrame) -> DataFrame:
@@ -46,6 +50,7 @@ def check_rules(frames: DataFrame, actions: DataFrame, settings: DataFrame) -> D
             F.lit(side).cast("string").alias("side"),
             F.count(f"ok{i}").alias("checked"),
             seq_mask(~F.col(f"ok{i}")).alias("broken"),
+            F.min(F.when(~F.col(f"ok{i}"), F.col("seq"))).alias("first_broken"),
         )
         for i, (rule, side, _) in enumerate(checks)
     ]
@@ -54,15 +59,45 @@ def check_rules(frames: DataFrame, actions: DataFrame, settings: DataFrame) -> D
 
 def violations(findings: DataFrame) -> DataFrame:
     """One row per broken check. ``side`` is set for the paddle rule, which is checked once per paddle."""
-    seq = F.explode(mask_members(F.col("broken"))).alias("seq")
-    return findings.where(F.col("broken") != 0).select("match_id", seq, "rule_name", "side")
+    return unmask(findings, "broken").select("match_id", "seq", "rule_name", "side")
 
 
 def rule_summary(findings: DataFrame) -> DataFrame:
     """Checks, violations and the first violation per match and rule."""
-    broken = F.col("broken")
     return findings.groupBy("match_id", "rule_name").agg(
         F.sum("checked").alias("checked"),
-        count_members(broken).alias("violations"),
-        F.min(F.when(broken != 0, mask_members(broken)[0])).alias("first_violation_seq"),
+        count_members("broken").alias("violations"),
+        F.min("first_broken").alias("first_violation_seq"),
+    )
+
+
+def wrong_round_starts(frames: DataFrame) -> DataFrame:
+    """One row per frame and rule that it breaks between the reset of the court and the serve."""
+    waiting, first = ~F.col("ball_served"), F.col("frame") == 0
+    centred = F.array(*PADDLES) == F.array_repeat(F.lit(rules.PADDLE_START_X), len(PADDLES))
+    broken = {
+        "paddles_not_centred": first & ~centred,
+        "served_at_reset": first & ~waiting,
+        "ball_off_paddle": waiting & ~motion.ball_on_paddle(),
+        "ball_moving": waiting & ((F.col("ball_vx") != 0) | (F.col("ball_vy") != 0)),
+        "serve_overdue": waiting & (F.col("frame") >= rules.FORCED_SERVE_FRAME),
+    }
+    rule_name = F.explode(failures(broken)).alias("rule_name")
+    return frames.where(first | waiting).select("match_id", "seq", "frame", rule_name).distinct()
+
+
+def played_settings(frames: DataFrame, settings: DataFrame) -> DataFrame:
+    """Per match: the serve speed and the blocker that its frames show, and whether its settings say the same.
+
+    A check is null where the log has no serve or no blocker position to go by.
+    """
+    rows = steps(frames, "ball_served", "ball_vy", (F.col("blocker_y") != 0).alias("has_blocker"))
+    played = rows.groupBy("match_id").agg(
+        F.mode(F.when(F.col("ball_served") & ~F.col("prev.ball_served"), vertical_speed()), True).alias("serve_speed"),
+        F.bool_or("has_blocker").alias("blocker_seen"),
+    )
+    return with_settings(played, settings, "difficulty", "init_vel").select(
+        *("match_id", "difficulty", "init_vel", "serve_speed", "blocker_seen"),
+        (F.col("serve_speed") == F.col("init_vel")).alias("speed_ok"),
+        (F.col("blocker_seen") == is_hard()).alias("difficulty_ok"),
     )

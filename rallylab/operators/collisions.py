@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rallylab import rules
 from rallylab.functions.numbers import clamp, narrow, wide
 from rallylab.operators.flight import BODIES, SCENE, Body, free_position, swept_over, turned, with_walls
+from rallylab.operators.relational import computed_once
 from rallylab.operators.rounds import steps, with_rounds
 
 
@@ -26,47 +27,54 @@ def _overlap_times(axis: str) -> dict[str, Column]:
     }
 
 
+def _must_hit_body() -> Column:
+    """The ball starts clear of the body, and either runs into it from above or below or would end inside it."""
+    enters, leaves = F.greatest("enters_x", "enters_y"), F.least("leaves_x", "leaves_y")
+    crosses = F.col("body").isNotNull() & (enters > 0) & (enters <= 1) & (enters < leaves)
+    return crosses & ((F.col("enters_y") > 0) | (leaves > 1))
+
+
+def _bounce_axis() -> Column:
+    """The axis on which the ball has to turn. One that comes at a corner may take either face."""
+    took_side = (F.col("enters_x") > 0) & turned("x") & ~turned("y")
+    return F.when(F.col("hits_body") & (F.col("enters_y") >= 0) & ~took_side, "y").otherwise("x")
+
+
+def _expected_position(axis: str) -> Column:
+    face = F.when(F.col(f"in_v{axis}") > 0, F.col(f"low_{axis}")).otherwise(F.col(f"high_{axis}"))
+    position = F.when(F.col("hits_body") & (F.col("axis") == axis), face).otherwise(free_position(axis))
+    return narrow(clamp(position, 0, rules.BALL_MAX_X) if axis == "x" else position)
+
+
 def audit_collisions(frames: DataFrame, settings: DataFrame) -> DataFrame:
     """One row per frame in which the ball's straight path ran into a wall, a paddle or the blocker.
 
     ``surface`` is what it had to hit and ``axis`` the direction in which it had to turn. Afterwards it must
     rest against that face and have moved on freely along the other axis. ``verdict`` is OK, NO_BOUNCE if it
     did not turn, or MISPLACED if it turned but stands elsewhere. A ball that already touched the body, or
-    only grazes a corner, may go either way and is not judged.
+    only clips its far corner in passing, may go either way and is not judged.
     """
     flying = steps(frames, *SCENE).where("prev.ball_served")
+    placed = with_walls(with_rounds(flying, frames, settings, "difficulty"))
     near = (
-        with_walls(with_rounds(flying, frames, settings, "difficulty"))
-        .select("*", F.inline(F.array(F.coalesce(*map(_obstacle, BODIES)))))
+        computed_once(placed, obstacle=F.coalesce(*map(_obstacle, BODIES)))
+        .select("*", "obstacle.*")
         .where(F.col("at_wall") | F.col("body").isNotNull())
-        .withColumns(_overlap_times("x") | _overlap_times("y"))
-    )
-
-    enters = F.greatest("enters_x", "enters_y")
-    hits_body = (
-        F.col("body").isNotNull()
-        & (enters > 0)
-        & (enters <= 1)
-        & (enters < F.least("leaves_x", "leaves_y"))
-        & (F.col("enters_x") != F.col("enters_y"))
     )
-    free = {"x": clamp(free_position("x"), 0, rules.BALL_MAX_X), "y": free_position("y")}
-
-    def expected(axis: str) -> Column:
-        face = F.when(F.col(f"in_v{axis}") > 0, F.col(f"low_{axis}")).otherwise(F.col(f"high_{axis}"))
-        return narrow(F.when(F.col("hits_body") & (F.col("axis") == axis), face).otherwise(free[axis]))
+    timed = computed_once(near, **_overlap_times("x"), **_overlap_times("y"))
 
     in_place = F.col("ball_x").eqNullSafe(F.col("expected_x")) & F.col("ball_y").eqNullSafe(F.col("expected_y"))
     bounced = F.when(F.col("axis") == "y", turned("y")).otherwise(turned("x"))
     return (
-        near.withColumn("hits_body", hits_body)
+        computed_once(timed, hits_body=_must_hit_body())
         .where(F.col("hits_body") | F.col("body").isNull())
-        .withColumn("axis", F.when(F.col("hits_body") & (F.col("enters_y") > F.col("enters_x")), "y").otherwise("x"))
-        .withColumns({"expected_x": expected("x"), "expected_y": expected("y")})
+        .withColumn("axis", _bounce_axis())
         .select(
             *("match_id", "seq", "round_no"),
             F.coalesce("body", F.concat("wall", F.lit("_WALL"))).alias("surface"),
-            *("axis", "expected_x", "expected_y", "ball_x", "ball_y"),
+            "axis",
+            *[_expected_position(axis).alias(f"expected_{axis}") for axis in "xy"],
+            *("ball_x", "ball_y"),
             F.when(~bounced, "NO_BOUNCE").when(in_place, "OK").otherwise("MISPLACED").alias("verdict"),
         )
     )

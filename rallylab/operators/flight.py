@@ -15,6 +15,7 @@ from rallylab.functions.motion import paddle_step, speedup_no
 from rallylab.functions.numbers import narrow, opposite_signs, wide
 from rallylab.functions.sides import by_side
 from rallylab.operators.motion import BALL, PADDLES
+from rallylab.operators.relational import computed_once
 from rallylab.operators.rounds import steps, with_rounds
 
 SCENE = (*BALL, *PADDLES, "platform_1p_y", "platform_2p_y", "blocker_x", "blocker_y")
@@ -72,10 +73,9 @@ def with_walls(rows: DataFrame) -> DataFrame:
 
     x = free_position("x")
     return (
-        rows.withColumns({"in_vx": incoming("prev.ball_vx"), "in_vy": incoming("prev.ball_vy")})
+        computed_once(rows, in_vx=incoming("prev.ball_vx"), in_vy=incoming("prev.ball_vy"))
         .withColumn("wall", F.when(x <= 0, "LEFT").when(x >= rules.BALL_MAX_X, "RIGHT"))
-        .withColumn("at_wall", F.col("wall").isNotNull())
-        .withColumn("wall_bounce", F.col("at_wall") & turned("x"))
+        .withColumns({"at_wall": F.col("wall").isNotNull(), "wall_bounce": F.col("wall").isNotNull() & turned("x")})
     )
 
 
@@ -98,11 +98,8 @@ def with_contacts(rows: DataFrame) -> DataFrame:
     deflected = turned("y") | (turned("x") & ~F.col("at_wall"))
     touched = F.coalesce(*[F.when(swept_over(body), body.name) for body in BODIES])
     sender = F.when(F.col("ball_vy") < 0, "1P").when(F.col("ball_vy") > 0, "2P")
-    return (
-        with_walls(rows)
-        .withColumn("hit_object", F.when(deflected, touched))
-        .withColumn("is_return", F.coalesce(F.col("hit_object") == sender, F.lit(False)))
-    )
+    hits = computed_once(with_walls(rows), hit_object=F.when(deflected, touched))
+    return hits.withColumn("is_return", F.coalesce(F.col("hit_object") == sender, F.lit(False)))
 
 
 def with_slices(contacts: DataFrame) -> DataFrame:
@@ -120,11 +117,9 @@ def with_slices(contacts: DataFrame) -> DataFrame:
         .when(kind == "REVERSE", -heading * speed)
         .when(kind == "FLAT", heading * speed)
     )
-    return (
-        contacts.withColumn("paddle_step", by_side({side: paddle_step(side) for side in rules.SIDES}, "hit_object"))
-        .withColumn("slice_kind", F.when(F.col("is_return") & (F.col("difficulty") != rules.EASY), classified))
-        .withColumn("expected_vx", expected)
-    )
+    stepped = contacts.withColumn("paddle_step", by_side({side: paddle_step(side) for side in rules.SIDES}, "hit_object"))
+    sliced = F.col("is_return") & (F.col("difficulty") != rules.EASY)
+    return computed_once(stepped, slice_kind=F.when(sliced, classified)).withColumn("expected_vx", expected)
 
 
 def _as_ints(*names: str) -> list[Column]:

@@ -7,7 +7,7 @@ from rallylab.functions.court import is_live
 from rallylab.operators.rounds import frame_stretches
 from rallylab.operators.sequences import join_next_span, running, stretch_size
 from rallylab.schemas import FRAME_KEY
-from rallylab.workspace import checkpoint
+from rallylab.workspace import materialize
 
 
 def missing_stretches(frames: DataFrame) -> DataFrame:
@@ -27,9 +27,9 @@ def missing_stretches(frames: DataFrame) -> DataFrame:
 
 def recoverable_gaps(frames: DataFrame, delivered: DataFrame) -> DataFrame:
     """The gaps in ``frames``, each with the number of its frames that ``delivered`` can supply."""
-    gaps = checkpoint(missing_stretches(frames))
+    gaps = materialize(missing_stretches(frames))
     supplied = (
-        join_next_span(checkpoint(delivered.select(*FRAME_KEY).distinct()), gaps, ["match_id"], F.col("seq"))
+        join_next_span(materialize(delivered.select(*FRAME_KEY).distinct()), gaps, ["match_id"], F.col("seq"))
         .where(F.col("next_start") <= F.col("seq"))
         .groupBy("match_id", F.col("next_start").alias("first_seq"))
         .count()

@@ -1,22 +1,23 @@
 """Iterating over a graph that is kept as a table of edges, and finding its connected groups."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallylab.operators.relational import broadcast_limit, join_salted, shuffle_tasks
-from rallylab.workspace import checkpoint, checkpoint_and_measure
+from rallylab.workspace import materialize, materialize_and_measure
 
 _BYTES_PER_VALUE = 64
-_HOPS_PER_CHECKPOINT = 3
+_HOPS_PER_WRITE = 3
 
 
 class Graph:
-    """Directed ``edges`` from ``src`` to ``dst``, checkpointed so that every iteration can reuse them."""
+    """Directed ``edges`` from ``src`` to ``dst``, stored once so that every iteration can reuse them."""
 
-    def __init__(self, edges: DataFrame):
-        self.edges = checkpoint(edges)
+    def __init__(self, edges: DataFrame, partition_by: Sequence[str] = ()):
+        self.edges = materialize(edges, partition_by)
         self._degrees = self.edges.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").count()
         node_bytes = F.octet_length(F.col("node").cast("string")) + _BYTES_PER_VALUE
         size = self._degrees.agg(F.sum("count").alias("ends"), F.sum(node_bytes).alias("bytes")).first()
@@ -28,7 +29,7 @@ class Graph:
     def _hubs(self) -> DataFrame:
         """Nodes with more than one task's share of the edges. There are fewer of them than tasks."""
         shards = F.ceil(F.col("count") / self._ends * shuffle_tasks(self.edges))
-        return F.broadcast(checkpoint(self._degrees.select("node", shards.alias("_shards")).where("_shards > 1")))
+        return F.broadcast(materialize(self._degrees.select("node", shards.alias("_shards")).where("_shards > 1")))
 
     def attach(self, values: DataFrame, *ends: str, edges: DataFrame | None = None) -> DataFrame:
         """Join a table of ``node`` and ``value`` to the given ends of the edges, as ``<end>_value``.
@@ -68,19 +69,16 @@ def linked_groups(played: DataFrame, baseline: str) -> DataFrame:
         F.min("src_value.group_name").alias("group_name"),
         F.min(F.col("src_value.hops") + (~is_self).cast("int")).alias("hops"),
     )
+    hop = [
+        best.alias("value"),
+        F.max(F.when(is_self, F.col("src_value"))).alias("before"),
+        F.count_if(~is_self).alias("opponents"),
+    ]
     settled = graph.is_empty
     while not settled:
-        for _ in range(_HOPS_PER_CHECKPOINT):
-            agents = (
-                graph.attach(agents, "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(
-                    best.alias("value"),
-                    F.max(F.when(is_self, F.col("src_value"))).alias("before"),
-                    F.count_if(~is_self).alias("opponents"),
-                )
-            )
-        agents, measured = checkpoint_and_measure(agents, changed=F.count_if(F.col("value") != F.col("before")))
+        for _ in range(_HOPS_PER_WRITE):
+            agents = graph.attach(agents, "src").groupBy(F.col("dst").alias("node")).agg(*hop)
+        agents, measured = materialize_and_measure(agents, changed=F.count_if(F.col("value") != F.col("before")))
         settled = measured["changed"] == 0
 
     members = agents.select(F.col("node").alias("agent"), "opponents", "value.*")

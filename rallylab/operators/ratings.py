@@ -1,5 +1,6 @@
 """Ratings that account for the strength of opponents. Both are iterated as joins over pairs of agents."""
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rallylab.functions.clock import utc_date
 from rallylab.operators.graphs import Graph
-from rallylab.workspace import checkpoint, checkpoint_and_measure, run_folder
+from rallylab.workspace import materialize, materialize_and_measure
 
 ELO_START, ELO_FACTOR, ELO_SCALE = 1500.0, 32.0, 400.0
 _REMEMBERED_STEPS = 16
@@ -32,7 +33,7 @@ class _Anderson:
     def __init__(self):
         self._products = np.zeros((0, 0))
 
-    def weights(self, newest_products: list[float]) -> list[float]:
+    def weights(self, newest_products: list[float]) -> np.ndarray:
         """Take the newest residual's inner products with itself and the older ones, newest first."""
         size = len(newest_products)
         products = np.zeros((size, size))
@@ -41,35 +42,47 @@ class _Anderson:
         self._products = products
         norms = np.sqrt(np.diag(products))
         weights = np.linalg.solve(products / np.outer(norms, norms) + 1e-10 * np.eye(size), 1 / norms) / norms
-        return (weights / weights.sum()).tolist()
+        return weights / weights.sum()
 
 
-def _strength_step(graph: Graph, agents: DataFrame) -> DataFrame:
-    """Compare each agent's points with those its log-strength ``value`` predicts, and propose a better value.
+def _strength_step(graph: Graph) -> Callable[[DataFrame], DataFrame]:
+    """The step that compares each agent's points with what its log-strength ``value`` predicts.
 
-    ``error`` is the shift that would cancel the agent's surplus through its virtual games alone. Shifting all
-    agents leaves the real games' odds as they are, so the largest ``error`` bounds every agent's true error.
+    It adds a better value to the agent's ``proposals``. ``error`` is the shift that would cancel the agent's
+    surplus through its virtual games alone. Shifting all agents leaves the odds of real games as they are, so
+    the largest ``error`` bounds every agent's true error.
     """
     lead = F.col("src_value") - F.col("dst_value")
-    predicted = (
-        graph.attach(agents, "src", "dst")
-        .groupBy(F.col("src").alias("node"))
-        .agg(F.sum(F.col("games") * _logistic(lead)).alias("due"), F.sum(F.col("games") * _logistic(-lead)).alias("due_against"))
-    )
+    due = [F.sum(F.col("games") * _logistic(lead)).alias("due"), F.sum(F.col("games") * _logistic(-lead)).alias("due_against")]
     virtual, virtual_against = 2 * _logistic(F.col("value")), 2 * _logistic(-F.col("value"))
     won, lost = F.col("points") + 1, F.col("played") - F.col("points") + 1
-    step = F.log(won / (F.col("due") + virtual)) - F.log(lost / (F.col("due_against") + virtual_against))
+    shift = F.log(won / (F.col("due") + virtual)) - F.log(lost / (F.col("due_against") + virtual_against))
     slope = F.greatest(virtual * virtual_against / 2, F.col("played") * _ROUNDING_NOISE)
+    newest = {"proposals": F.col("value") + shift, "residuals": shift * F.sqrt(won * lost / (won + lost))}
+    columns = [
+        *map(F.col, ("node", "played", "points", "value")),
+        *[F.slice(F.array_prepend(name, value), 1, _REMEMBERED_STEPS).alias(name) for name, value in newest.items()],
+        (F.abs(won - F.col("due") - virtual) / slope).alias("error"),
+    ]
 
-    def remember(name: str, newest: Column) -> Column:
-        return F.slice(F.array_prepend(name, newest), 1, _REMEMBERED_STEPS).alias(name)
+    def step(agents: DataFrame) -> DataFrame:
+        predicted = graph.attach(agents, "src", "dst").groupBy(F.col("src").alias("node")).agg(*due)
+        return agents.join(predicted.hint("shuffle_hash"), "node").select(*columns)
 
-    return agents.join(predicted.hint("shuffle_hash"), "node").select(
-        *("node", "played", "points", "value"),
-        remember("proposals", F.col("value") + step),
-        remember("residuals", step * F.sqrt(won * lost / (won + lost))),
-        (F.abs(won - F.col("due") - virtual) / slope).alias("error"),
-    )
+    return step
+
+
+def _converge(graph: Graph, agents: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
+    step, mixer = _strength_step(graph), _Anderson()
+    products = F.array(*[F.sum(F.get("residuals", 0) * F.get("residuals", i)) for i in range(_REMEMBERED_STEPS)])
+    mixed = F.aggregate(F.zip_with("proposals", "weights", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    for _ in range(max_steps):
+        agents, measured = materialize_and_measure(step(agents), error=F.max("error"), products=products)
+        if measured["error"] <= tolerance:
+            return agents
+        weights = mixer.weights([product for product in measured["products"] if product is not None])
+        agents = agents.withColumn("weights", F.lit(weights)).withColumn("value", mixed)
+    raise RuntimeError(f"Strengths did not converge in {max_steps} steps.")
 
 
 def strengths(played: DataFrame, tolerance: float = 0.008, max_steps: int = 2000) -> DataFrame:
@@ -80,23 +93,13 @@ def strengths(played: DataFrame, tolerance: float = 0.008, max_steps: int = 2000
     """
     graph = Graph(_pair_totals(played))
     no_steps = F.array().cast("array<double>")
-    agents = checkpoint(
+    agents = materialize(
         graph.edges.groupBy(F.col("src").alias("node"))
         .agg(F.sum("games").alias("played"), F.sum("points").alias("points"))
         .withColumns({"value": F.lit(0.0), "proposals": no_steps, "residuals": no_steps})
     )
-    products = F.array(*[F.sum(F.get("residuals", 0) * F.get("residuals", i)) for i in range(_REMEMBERED_STEPS)])
-    mixer = _Anderson()
-    for _ in range(0 if graph.is_empty else max_steps):
-        agents, measured = checkpoint_and_measure(_strength_step(graph, agents), error=F.max("error"), products=products)
-        if measured["error"] <= tolerance:
-            break
-        weights = mixer.weights([product for product in measured["products"] if product is not None])
-        terms = F.zip_with("proposals", F.lit(weights), lambda proposal, weight: proposal * weight)
-        agents = agents.withColumn("value", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
-    else:
-        if not graph.is_empty:
-            raise RuntimeError(f"Strengths did not converge in {max_steps} steps.")
+    if not graph.is_empty:
+        agents = _converge(graph, agents, tolerance, max_steps)
     return agents.select(F.col("node").alias("agent"), "played", "points", F.exp("value").alias("strength"))
 
 
@@ -105,33 +108,27 @@ def daily_elo(played: DataFrame) -> DataFrame:
 
     Days follow one another, so each is one distributed step that reads only that day's pairs.
     """
-    spark = played.sparkSession
-    graph = Graph(_pair_totals(played, utc_date("ended_at").alias("play_date")))
-    folder = run_folder(spark)
-    graph.edges.write.partitionBy("play_date").parquet(folder)
-    pairs = spark.read.schema(graph.edges.schema).parquet(folder)
-    dates = [row.play_date for row in graph.edges.select("play_date").distinct().collect()]
+    graph = Graph(_pair_totals(played, utc_date("ended_at").alias("play_date")), partition_by=["play_date"])
+    dates = sorted(row.play_date for row in graph.edges.select("play_date").distinct().collect())
 
     expected = 1 / (1 + F.pow(10.0, (F.col("dst_value") - F.col("src_value")) / ELO_SCALE))
-    day_totals = [
+    pair_columns = [F.col("src").alias("node"), "play_date", "games", (F.col("points") - F.col("games") * expected).alias("surplus")]
+    gain = F.coalesce(ELO_FACTOR * F.sum("surplus") / F.sum("games"), F.lit(0.0))
+    day_columns = [
         F.max("play_date").alias("play_date"),
         F.sum("games").alias("played"),
-        (ELO_FACTOR * F.sum(F.col("points") - F.col("games") * expected) / F.sum("games")).alias("gain"),
+        F.max("value").alias("rating_before"),
+        (F.max("value") + gain).alias("value"),
     ]
-    ratings = graph.edges.select(F.col("src").alias("node"), F.lit(ELO_START).alias("value")).distinct()
-    days = []
-    for date in sorted(dates) or [None]:
-        todays = graph.attach(ratings, "src", "dst", edges=pairs.where(F.col("play_date") == date))
-        gains = todays.groupBy(F.col("src").alias("node")).agg(*day_totals)
-        day = checkpoint(
-            ratings.join(gains.hint("shuffle_hash"), "node", "left").select(
-                F.col("node").alias("agent"),
-                "play_date",
-                "played",
-                F.col("value").alias("rating_before"),
-                (F.col("value") + F.coalesce("gain", F.lit(0.0))).alias("rating_after"),
-            )
-        )
-        days.append(day)
-        ratings = day.select(F.col("agent").alias("node"), F.col("rating_after").alias("value"))
-    return reduce(DataFrame.union, days).where(F.col("played").isNotNull())
+
+    def after_day(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
+        surpluses = graph.attach(ratings, "src", "dst", edges=pairs).select(*pair_columns)
+        rows = surpluses.unionByName(ratings.select("node", "value"), allowMissingColumns=True)
+        return materialize(rows.groupBy("node").agg(*day_columns))
+
+    newcomers = graph.edges.select(F.col("src").alias("node"), F.lit(ELO_START).alias("value"))
+    days = [after_day(newcomers, graph.edges.limit(0))]
+    for date in dates:
+        days.append(after_day(days[-1], graph.edges.where(F.col("play_date") == date)))
+    history = reduce(DataFrame.union, days).where(F.col("played").isNotNull())
+    return history.withColumnsRenamed({"node": "agent", "value": "rating_after"})

@@ -24,9 +24,13 @@ def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(cores, *key) if estimated_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows
 
 
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column. The generator stops Catalyst from copying it into every later filter."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that later steps use many times.
+
+    They come out of a one-row generator, which Catalyst cannot copy into later filters. It also starts a new
+    method of generated code, and so keeps each one small enough for the JIT compiler.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
 
 
 def shuffle_tasks(rows: DataFrame) -> int:

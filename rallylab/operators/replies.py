@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallylab import rules
-from rallylab.functions.chunks import CHUNK_KEY, chunk_of, count_members, in_mask, mask_members, seq_mask, without
+from rallylab.functions.chunks import CHUNK_KEY, chunk_of, count_members, in_mask, seq_mask, without
 from rallylab.functions.commands import command, keyed_command, reply_kind
 from rallylab.functions.court import is_live
 from rallylab.functions.sides import each_side
-from rallylab.operators.sequences import join_chunks, running, stretch_size, stretches
+from rallylab.operators.sequences import join_chunks, running, stretch_size, stretches, unmask
 from rallylab.operators.settings import AGENTS, named_agents, with_settings
 
 
@@ -21,8 +21,7 @@ def normalize(actions: DataFrame) -> DataFrame:
     reply = F.col("action")
     cleaned = command(reply).alias("action"), reply_kind(reply).alias("reply_kind")
     masks = actions.groupBy("match_id", chunk_of(), "side", *cleaned).agg(seq_mask().alias("mask"))
-    seq = F.explode(mask_members(F.col("mask"))).alias("seq")
-    return masks.select("match_id", seq, "side", "action", "reply_kind")
+    return unmask(masks, "mask").select("match_id", "seq", "side", "action", "reply_kind")
 
 
 def from_key_presses(key_presses: DataFrame) -> DataFrame:

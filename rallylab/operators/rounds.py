@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rallylab import rules
-from rallylab.functions.chunks import chunk_of, chunk_offset, chunk_start
+from rallylab.functions.chunks import CHUNK_KEY, chunk_of, chunk_offset, chunk_start, in_mask, seq_mask
 from rallylab.functions.court import is_live
 from rallylab.functions.numbers import wide
 from rallylab.operators.sequences import block_of, join_spans, stretch_size, stretches, with_previous
@@ -109,16 +109,15 @@ def _round_measures() -> list[Column]:
 def summarize(frames: DataFrame) -> DataFrame:
     """One row per round, complete or not: its extent, serve, outcome and final velocity."""
     rounds = (
-        round_stretches(frames, "ball_served", "serving_side", "ball_vx", "ball_vy")
+        round_stretches(frames, "ball_served", "serving_side")
         .groupBy(*ROUND_KEY)
-        .agg(
-            *_round_measures(),
-            F.min_by("serving_side", "first_seq").alias("server"),
-            F.max_by("ball_vx", "first_seq").alias("final_vx"),
-            F.max_by("ball_vy", "first_seq").alias("final_vy"),
-        )
+        .agg(*_round_measures(), F.min_by("serving_side", "first_seq").alias("server"))
     )
-    return rounds.select(
+    # Every bounce changes the velocity and would cut the stretches short, so it is looked up afterwards.
+    velocity = F.col("ball_vx").alias("final_vx"), F.col("ball_vy").alias("final_vy")
+    velocities = frames.groupBy("match_id", chunk_of(), *velocity).agg(seq_mask().alias("mask"))
+    ended = rounds.select("*", chunk_of("last_seq")).hint("shuffle_hash").join(velocities, CHUNK_KEY)
+    return ended.where(in_mask("mask", "last_seq")).select(
         *ROUND_KEY,
         *("first_seq", "last_seq", "logged_frames", "round_length"),
         *("server", "serve_frame", "outcome", "final_vx", "final_vy"),

@@ -15,7 +15,8 @@ from rallylab.functions.chunks import (
     CHUNK_SIZE,
     chunk_of,
     chunk_offset,
-    mask_members,
+    chunk_start,
+    in_mask,
     seq_mask,
     without,
 )
@@ -69,16 +70,26 @@ def stretches(log: DataFrame, *columns: Column | str) -> DataFrame:
     """
     mask, low, high = F.col("_mask"), F.col("_low"), F.col("_high")
     unbroken = F.bit_count(mask) == high - low + 1
-    firsts = F.when(unbroken, F.array(low)).otherwise(mask_members(without(mask, F.shiftleft(mask, 1))))
-    lasts = F.when(unbroken, F.array(high)).otherwise(mask_members(without(mask, F.shiftrightunsigned(mask, 1))))
+    # A run starts at a set bit that follows a clear one, and is as long as the ones that trail from there.
+    starts = without(mask, F.shiftleft(mask, 1))
+    onward = F.call_function("shiftrightunsigned", mask, chunk_offset("first_seq"))
+    last_seq = F.when(unbroken, high).otherwise(F.col("first_seq") + (F.bit_count(without(onward, onward + 1)) - 1))
     return (
         log.groupBy("match_id", chunk_of(), *columns)
         .agg(seq_mask().alias("_mask"), F.min("seq").alias("_low"), F.max("seq").alias("_high"))
-        .select("*", F.inline(F.arrays_zip(firsts.alias("first_seq"), lasts.alias("last_seq"))))
+        .withColumn("first_seq", F.explode(F.sequence(low, F.when(unbroken, low).otherwise(high))))
+        .where(in_mask(starts, "first_seq"))
+        .withColumn("last_seq", last_seq)
         .drop("_mask", "_low", "_high")
     )
 
 
+def unmask(chunks: DataFrame, mask: str) -> DataFrame:
+    """Turn each chunk's row into one row per ``seq`` in its bit mask."""
+    candidates = F.explode(F.sequence(chunk_start(), chunk_start() + (CHUNK_SIZE - 1)))
+    return chunks.where(F.col(mask) != 0).withColumn("seq", candidates).where(in_mask(mask))
+
+
 def stretch_size() -> Column:
     return F.col("last_seq") - F.col("first_seq") + 1
 

@@ -17,7 +17,7 @@ from rallylab.operators.rounds import ROUND_KEY, steps, summarize, with_rounds
 from rallylab.operators.scoring import round_ends
 from rallylab.operators.sequences import join_next_span, running, stretches
 from rallylab.operators.settings import AGENTS, named_agents, spread_settings
-from rallylab.workspace import checkpoint
+from rallylab.workspace import materialize
 
 SHOT_COLUMNS = (
     *("match_id", "seq", "round_no", "shot_no", "kind", "hitter", "speed"),
@@ -56,7 +56,7 @@ def shots(frames: DataFrame, settings: DataFrame, *keep: str) -> DataFrame:
     ``live``, ``slice_kind``, ``difficulty`` and the agents.
     """
     is_shot = F.col("shot").isNotNull()
-    events = running(checkpoint(_events(frames, settings, keep)), ROUND_KEY, "seq", sums={"nth": is_shot.cast("int")})
+    events = running(materialize(_events(frames, settings, keep)), ROUND_KEY, "seq", sums={"nth": is_shot.cast("int")})
 
     # A shot's frame belongs to two flights: it ends the previous one and opens its own.
     opens = F.col("opens")
@@ -207,7 +207,7 @@ def reactions(frames: DataFrame, settings: DataFrame) -> DataFrame:
     next_frame = F.try_add("seq", F.lit(1))
     first_move = F.when(F.col("next_start").isNotNull(), F.greatest("next_start", next_frame))
     return (
-        join_next_span(checkpoint(received), checkpoint(moving), ["match_id", "side"], F.coalesce(next_frame, "seq"))
+        join_next_span(materialize(received), materialize(moving), ["match_id", "side"], F.coalesce(next_frame, "seq"))
         .withColumn("delay", F.when(first_move.between(next_frame, F.col("end_seq")), first_move - F.col("seq")))
         .groupBy("agent")
         .agg(

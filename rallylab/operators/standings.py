@@ -8,7 +8,7 @@ from rallylab.functions.results import wilson_lower_bound
 from rallylab.functions.sides import each_side, opposing, own
 from rallylab.operators.relational import join_salted
 from rallylab.operators.settings import AGENTS, named_agents, with_settings
-from rallylab.workspace import checkpoint
+from rallylab.workspace import materialize
 
 FORM_DAYS = 7
 
@@ -80,7 +80,7 @@ def daily_form(played: DataFrame) -> DataFrame:
     """Each agent's results per day, over the last seven days, and its winning streak at the day's end."""
     day = ["agent", "play_date"]
     order = F.struct("ended_at", "match_id").alias("order")
-    matches = checkpoint(played.select("agent", utc_date("ended_at").alias("play_date"), order, _won().alias("won")))
+    matches = materialize(played.select("agent", utc_date("ended_at").alias("play_date"), order, _won().alias("won")))
     days = matches.groupBy(*day).agg(
         F.count("*").alias("played"),
         F.count_if("won").alias("wins"),

@@ -14,13 +14,13 @@ from rallylab.operators.graphs import Graph
 from rallylab.operators.rounds import steps
 from rallylab.operators.sequences import distinct_rows
 from rallylab.operators.settings import spread_settings, with_settings
-from rallylab.workspace import checkpoint, checkpoint_and_measure
+from rallylab.workspace import materialize_and_measure
 
 HEATMAP_CELL = 10
 STATE_CELL = 40
 DISCOUNT = 0.9
 _SKETCH_BITS = 14
-_SWEEPS_PER_CHECKPOINT = 6
+_SWEEPS_PER_WRITE = 4
 
 
 def heatmap(frames: DataFrame, settings: DataFrame) -> DataFrame:
@@ -80,41 +80,57 @@ def _coarse_state() -> Column:
     )
 
 
-def state_values(frames: DataFrame, tolerance: float = 0.008) -> DataFrame:
-    """How much each coarse situation favours 1P, from 0 to 1, within the relative ``tolerance``.
+def _transition_graph(frames: DataFrame) -> Graph:
+    """How often play went ``onward`` from each state to each other one.
 
-    A state's *edge*, its value minus one half, is the mean over its transitions of plus or minus one half for
-    a won round, or of the discounted edge of the next state. Value iteration on the transition counts solves this.
+    A state's own totals ride on an edge to itself, so that a sweep is a single join and aggregation: its
+    ``transitions``, their summed ``reward``, and how many of them ``stay`` in the state.
     """
     reward = F.when(F.col("status") == rules.WIN["1P"], 0.5).when(F.col("status") == rules.WIN["2P"], -0.5).otherwise(0.0)
-    counts = checkpoint(
+    counts = (
         steps(frames, "ball_served", _coarse_state().alias("state"), reward.alias("reward"))
         .where("prev.ball_served")
-        .groupBy(F.col("prev.state").alias("src"), F.col("state").alias("dst"))
-        .agg(F.count("*").alias("transitions"), F.count_if("live").alias("onward"), F.sum("reward").alias("reward"))
+        .groupBy(F.col("prev.state").alias("src"), "state")
+        .agg(F.count("*").alias("transitions"), F.count_if("live").alias("live"), F.sum("reward").alias("reward"))
+    )
+    own, reached = F.col("dst") == F.col("src"), F.col("dst") == F.col("state")
+    return Graph(
+        counts.withColumn("dst", F.explode(F.array_distinct(F.array("src", "state"))))
+        .groupBy("src", "dst")
+        .agg(
+            *[F.sum(F.when(own, F.col(name))).alias(name) for name in ("transitions", "reward")],
+            F.sum(F.when(own & reached, F.col("live")).otherwise(0)).alias("stay"),
+            F.sum(F.when(~own, F.col("live")).otherwise(0)).alias("onward"),
+        )
     )
-    # The state's own totals ride on an edge to itself, so that each sweep is one join and one aggregation.
-    totals = counts.groupBy("src").agg(F.sum("transitions").alias("transitions"), F.sum("reward").alias("reward"))
-    own = totals.withColumns({"dst": F.col("src"), "onward": F.lit(0)})
-    graph = Graph(counts.select("src", "dst", "onward").unionByName(own, allowMissingColumns=True))
 
+
+def state_values(frames: DataFrame, tolerance: float = 0.008) -> DataFrame:
+    """How much each coarse situation favours 1P, from 0 to 1, within the relative ``tolerance``.
+
+    A state's advantage, its value minus one half, is the mean over its transitions of plus or minus one half for
+    a won round, or of the discounted advantage of the next state. Value iteration on the transition counts solves
+    this. Most transitions stay in their state; solving for those directly halves the number of sweeps.
+    """
+    graph = _transition_graph(frames)
     is_own = F.col("transitions").isNotNull()
     states = graph.edges.where(is_own).select(F.col("src").alias("node"), "transitions", F.lit(0.0).alias("value"))
+    divisor = F.sum("transitions") - DISCOUNT * F.sum("stay")
     sweep = [
         F.sum("transitions").alias("transitions"),
-        ((F.sum("reward") + DISCOUNT * F.sum(F.col("onward") * F.col("dst_value"))) / F.sum("transitions")).alias("value"),
-        (DISCOUNT * F.sum("onward") / F.sum("transitions")).alias("reliance"),
+        ((F.sum("reward") + DISCOUNT * F.sum(F.col("onward") * F.col("dst_value"))) / divisor).alias("value"),
+        (DISCOUNT * F.sum("onward") / divisor).alias("reliance"),
         F.max(F.when(is_own, F.col("dst_value"))).alias("before"),
     ]
+    measures = {
+        "change": F.max(F.abs(F.col("value") - F.col("before"))),
+        "sensitivity": F.max(F.when(F.col("reliance") > 0, F.col("reliance") / (F.col("value") + 0.5)).otherwise(0.0)),
+    }
     settled = graph.is_empty
     while not settled:
-        for _ in range(_SWEEPS_PER_CHECKPOINT):
+        for _ in range(_SWEEPS_PER_WRITE):
             states = graph.attach(states, "dst").groupBy(F.col("src").alias("node")).agg(*sweep)
-        states, measured = checkpoint_and_measure(
-            states,
-            change=F.max(F.abs(F.col("value") - F.col("before"))),
-            sensitivity=F.max(F.when(F.col("reliance") > 0, F.col("reliance") / (F.col("value") + 0.5)).otherwise(0.0)),
-        )
+        states, measured = materialize_and_measure(states, **measures)
         # A contraction is within change / (1 - discount) of its limit; a state inherits that by its reliance.
         settled = measured["sensitivity"] * measured["change"] / (1 - DISCOUNT) <= tolerance
     return states.select("node.*", "transitions", (F.col("value") + 0.5).alias("value_1p"))

@@ -11,7 +11,7 @@ from rallylab.operators.examples import live_frames
 from rallylab.operators.sequences import running, with_previous
 from rallylab.operators.settings import AGENTS, named_agents, spread_settings, with_settings
 from rallylab.schemas import FRAME_KEY
-from rallylab.workspace import checkpoint
+from rallylab.workspace import materialize
 
 SLOW_INTERVAL_FRAMES = 1.5
 PERCENTILES = (50, 95, 99)
@@ -56,7 +56,7 @@ def intervals(frames: DataFrame, settings: DataFrame, *names: str) -> DataFrame:
 def slow_spells(frames: DataFrame, settings: DataFrame) -> DataFrame:
     """One row per run of consecutive frames that each took over one and a half frame times."""
     slow = intervals(frames, settings).where(_in_frames_exceeds(F.col("interval_us"), SLOW_INTERVAL_FRAMES))
-    slow = checkpoint(slow.select(*FRAME_KEY, "interval_us", F.col("prev.ts").alias("began_at")))
+    slow = materialize(slow.select(*FRAME_KEY, "interval_us", F.col("prev.ts").alias("began_at")))
     return (
         running(slow, ["match_id"], "seq", sums={"nth": F.lit(1)})
         .groupBy("match_id", (F.col("seq") - F.col("nth")).alias("spell"))

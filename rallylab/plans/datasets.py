@@ -78,6 +78,11 @@ def normalize_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.normalize(read_table(spark, data_dir, "actions"))
 
 
+def label_key_presses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the keys that people held into the commands they gave, whether or not the frame was logged."""
+    return replies.normalize(replies.from_key_presses(read_table(spark, data_dir, "key_presses"))).drop("reply_kind")
+
+
 def predict_landing_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict for every frame where the ball will next reach each paddle's height."""
     return landing.predictions(read_table(spark, data_dir, "frames"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rallylab.operators import audit, collisions, flight, motion
 from rallylab.sources.catalog import read_table, read_tables
 from rallylab.sources.tables import publish
-from rallylab.workspace import checkpoint, run_folder
+from rallylab.workspace import materialize, run_folder
 
 
 def serve_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,16 @@ def audit_frame_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.wrong_statuses(read_table(spark, data_dir, "frames"))
 
 
+def audit_round_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each round starts on a reset court, with the ball waiting on the paddle for a timely serve."""
+    return audit.wrong_round_starts(read_table(spark, data_dir, "frames"))
+
+
+def audit_played_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find matches that were played with another serve speed or difficulty than their settings say."""
+    return audit.played_settings(*read_tables(spark, data_dir, "frames", "match_settings"))
+
+
 def audit_bounce_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every collision that was due happened, and that it left the ball in the right place."""
     return collisions.audit_collisions(*read_tables(spark, data_dir, "frames", "match_settings"))
@@ -55,7 +65,7 @@ def audit_bounce_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_game_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Audit every match for status, serve, paddle, blocker, speed-up and slice; save violations and summary."""
-    findings = checkpoint(audit.check_rules(*read_tables(spark, data_dir, "frames", "actions", "match_settings")))
+    findings = materialize(audit.check_rules(*read_tables(spark, data_dir, "frames", "actions", "match_settings")))
     folder = run_folder(spark, out_dir)
     publish(audit.violations(findings), f"{folder}/violations")
     return publish(audit.rule_summary(findings), f"{folder}/summary")

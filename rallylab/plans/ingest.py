@@ -11,7 +11,7 @@ from rallylab.schemas import FRAME_COLUMNS, FRAME_KEY
 from rallylab.sources import files, replays, results, scenes
 from rallylab.sources.catalog import read_table, read_tables
 from rallylab.sources.tables import KeyedTable, publish
-from rallylab.workspace import checkpoint, run_folder
+from rallylab.workspace import materialize, run_folder
 
 logger = logging.getLogger(__name__)
 
@@ -65,7 +65,7 @@ def refresh_round_table(spark: SparkSession, data_dir: str, out_dir: str | None
     table = KeyedTable(spark, f"{run_folder(spark, out_dir)}/rounds", initial.schema.toDDL(), rounds.ROUND_KEY)
     table.create(initial)
 
-    delivered = checkpoint(scenes.newest_frames(scenes.parse_lines(use_all_cores(lines, "line_id"))).select(*FRAME_COLUMNS))
+    delivered = materialize(scenes.newest_frames(scenes.parse_lines(use_all_cores(lines, "line_id"))).select(*FRAME_COLUMNS))
     touched = delivered.select("match_id").distinct()
     kept = frames.join(touched, "match_id", "semi").join(delivered, FRAME_KEY, "anti")
     table.replace(touched, rounds.summarize(kept.unionByName(delivered)))

@@ -1,15 +1,3 @@
-WITH layouts AS (
-    SELECT DISTINCT *, CASE
-        WHEN side = '2P' THEN ['q', 'e', 'a', 'd']
-        WHEN keymap = 'local' THEN ['PERIOD', 'SLASH', 'LEFT', 'RIGHT']
-        ELSE ['UP', 'DOWN', 'LEFT', 'RIGHT'] END AS layout
-    FROM key_presses
-)
-SELECT f.*, side, CASE
-    WHEN list_contains(pressed, layout[1]) THEN 'SERVE_TO_LEFT'
-    WHEN list_contains(pressed, layout[2]) THEN 'SERVE_TO_RIGHT'
-    WHEN list_contains(pressed, layout[3]) THEN 'MOVE_LEFT'
-    WHEN list_contains(pressed, layout[4]) THEN 'MOVE_RIGHT'
-    ELSE 'NONE' END AS action
-FROM (SELECT DISTINCT * FROM frames) f JOIN layouts USING (match_id, seq)
-WHERE status = 'GAME_ALIVE' AND side IN ('1P', '2P')
+SELECT f.*, side, action
+FROM (SELECT DISTINCT * FROM frames) f JOIN label_key_presses USING (match_id, seq)
+WHERE status = 'GAME_ALIVE'

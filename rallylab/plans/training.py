@@ -19,7 +19,7 @@ from rallylab.operators.settings import AGENTS, named_agents, spread_settings
 from rallylab.sources import training_csv
 from rallylab.sources.catalog import read_tables
 from rallylab.sources.tables import VersionedFolder, publish
-from rallylab.workspace import cached, checkpoint, run_folder
+from rallylab.workspace import cached, materialize, run_folder
 
 
 def train_side_policies(
@@ -59,7 +59,7 @@ def train_from_match_logs(
     with cached(read_back):
         logged = Examples(examples.with_features(spread_settings(read_back, settings, "difficulty", log=read_back)))
         matches = examples.with_split(read_back.select("match_id", "side").distinct())
-        match_counts = checkpoint(matches.groupBy("side", "split").agg(F.count("*").alias("match_count")))
+        match_counts = materialize(matches.groupBy("side", "split").agg(F.count("*").alias("match_count")))
 
     if not store.exists():
         store.save(forests.fit(logged, forest))

@@ -37,6 +37,7 @@ PADDLE_WIDTH, PADDLE_HEIGHT = 40, 10
 BLOCKER_WIDTH, BLOCKER_HEIGHT = 30, 20
 BALL_SIZE = 10
 PADDLE_Y = {"1P": 420, "2P": 70}
+PADDLE_START_X = 80
 SCREEN_OFFSET_X = 400
 PARKED_BLOCKER_Y = 1000
 

@@ -45,7 +45,7 @@ def with_caption_numbers(screens: DataFrame) -> DataFrame:
         for caption, (pattern, names) in _CAPTIONS.items()
         for group, name in enumerate(names, start=1)
     }
-    return computed_once(screens, "captions", found).withColumns(numbers).drop("captions")
+    return computed_once(screens, captions=found).withColumns(numbers).drop("captions")
 
 
 def to_court(positions: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def _is_one_object(line: str) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Flatten each line into the frame columns. An invalid line gets a ``reason`` and keeps its text."""
-    parsed = computed_once(lines, "record", F.when(_is_one_object("line"), F.from_json("line", _RECORD, _STRICT_JSON)))
+    parsed = computed_once(lines, record=F.when(_is_one_object("line"), F.from_json("line", _RECORD, _STRICT_JSON)))
     record, scene = F.col("record"), F.col("scene")
     top_level = F.struct(*[record[name].alias(name) for name in _SCENE_TYPES])
     reason = first_failure(
@@ -48,7 +48,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     for name, columns in SCENE_PAIRS.items():
         flat |= {column: F.when(_is_pair(scene[name]), F.get(scene[name], i)) for i, column in enumerate(columns)}
 
-    return computed_once(parsed, "scene", F.coalesce(record["1P"], record["2P"], top_level)).select(
+    return computed_once(parsed, scene=F.coalesce(record["1P"], record["2P"], top_level)).select(
         *[flat[name].alias(name) for name in FRAME_COLUMNS],
         "line_id",
         "file_name",

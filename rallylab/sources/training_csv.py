@@ -78,7 +78,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             checks[f"bad {name}"] = readable | (text[name] == "") if name in _MAY_BE_EMPTY else readable
     reason = first_failure(checks)
 
-    return computed_once(computed_once(records, "fields", F.split("line", ",")), "typed", typed).select(
+    return computed_once(computed_once(records, fields=F.split("line", ",")), typed=typed).select(
         "line_id",
         "side",
         "typed.*",

@@ -8,6 +8,7 @@ from rallylab import rules
 from rallylab.functions import motion
 from rallylab.functions.clock import MICROS_PER_SECOND, frame_rate, is_slow
 from rallylab.functions.court import expected_status, is_hard, is_live, vertical_speed
+from rallylab.functions.text import failures
 from rallylab.operators.motion import PADDLES
 from rallylab.operators.rounds import leads_to
 from rallylab.operators.sequences import block_of, running
@@ -16,7 +17,6 @@ from rallylab.schemas import FRAME_KEY
 from rallylab.sources.tables import AppendTable, KeyedTable
 from rallylab.streaming.job import StreamingJob
 from rallylab.streaming.state import pair_once
-from rallylab.workspace import cached
 
 
 class FrameRates(StreamingJob):
@@ -107,8 +107,7 @@ class RuleAlerts(StreamingJob):
             "paddle_step": ~(legal[0] & legal[1]),
             "blocker_step": (F.col("frame") >= 3) & (F.abs(motion.change("blocker_x")) != rules.BLOCKER_SPEED),
         }
-        names = F.array_compact(F.array(*[F.when(condition, name) for name, condition in broken.items()]))
-        return steps.select(*FRAME_KEY, F.explode(names).alias("rule_name"), "frame")
+        return steps.select(*FRAME_KEY, F.explode(failures(broken)).alias("rule_name"), "frame")
 
     def _update(self, candidates: DataFrame, batch_id: int) -> None:
         rows = spread_settings(candidates, self._settings, "difficulty", log=candidates)

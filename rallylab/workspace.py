@@ -1,11 +1,11 @@
-"""The shared folder for checkpoints and unnamed outputs, and helpers for reusing intermediate results."""
+"""The shared folder for intermediate results and unnamed outputs."""
 
 import atexit
+import functools
 import shutil
 import tempfile
-import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -14,46 +14,52 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_setup_lock = threading.Lock()
-
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder named in ``spark.checkpoint.dir`` and make sure that checkpoints go there.
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
 
     A local session without the setting gets a temporary folder that lasts as long as the process. On a
     cluster the setting is required, because files on one machine would be lost with it.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    with _setup_lock:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _local_folder(context.master))
-    return configured or context.getCheckpointDir()
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not configured and not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+    return configured or _local_folder()
 
 
-def _local_folder(master: str) -> str:
-    if not master.startswith("local"):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+@functools.cache
+def _local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="rallylab-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder
 
 
-def run_folder(spark: SparkSession, chosen: str | None = None) -> str:
-    """Return ``chosen``, or else a path under the shared folder that no other run uses."""
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path for an intermediate result, which is needed only as long as the job's result is in use."""
+    return f"{shared_folder(spark)}/rallylab/scratch/{uuid.uuid4().hex}"
+
+
+def run_folder(spark: SparkSession, chosen: str | None) -> str:
+    """Where a job's outputs go: to ``chosen``, or else to a new path under the shared folder."""
     return chosen or f"{shared_folder(spark)}/rallylab/runs/{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that reuse survives the loss of an executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, so that reuse survives the loss of an executor.
+
+    Unlike ``DataFrame.checkpoint``, a table has a true size. A checkpoint inherits its plan's estimate, whose
+    digits multiply with every join of an iteration until planning stalls.
+    """
+    path = scratch_folder(rows.sparkSession)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`checkpoint`, also returning aggregates over all rows that were taken in the same job."""
+def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, also returning aggregates over all rows that were taken in the same job."""
     observation = Observation()
-    saved = checkpoint(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
+    saved = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
     return saved, observation.get
 
 

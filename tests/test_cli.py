@@ -29,13 +29,13 @@ def test_help(arguments, shown, capsys):
     assert shown in capsys.readouterr().out
 
 
-def test_checkpoints_and_unnamed_outputs_go_to_the_shared_folder(spark):
+def test_intermediate_results_and_unnamed_outputs_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
-    assert workspace.run_folder(spark).startswith(shared)
-    assert shared in spark.sparkContext.getCheckpointDir()
+    assert workspace.run_folder(spark, None).startswith(shared)
+    assert shared in workspace.materialize(spark.range(1)).inputFiles()[0]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -70,8 +70,8 @@ def test_planted_kinds_of_miss_are_told_apart(spark, logs):
     named = [settings(i, agent_1p=["idle", "slow"][i % 2]) for i in range(8)]
     rows = sorted(training.discover_miss_patterns(spark, logs(frames=frames, match_settings=named)).collect())
     assert [(row.agent, row.description, row.misses, row.lift) for row in rows] == [
-        ("idle", "stood still, wide miss near a wall", 4, 2),
-        ("slow", "fell short, narrow miss near a wall", 4, 2),
+        ("idle", "stood still near a wall: started 165 px away, moved 0, missed by 165", 4, 2),
+        ("slow", "fell short near a wall: started 165 px away, moved 120, missed by 45", 4, 2),
     ]
 
 

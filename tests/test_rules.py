@@ -3,7 +3,6 @@
 import random
 from fractions import Fraction
 
-import pytest
 from pyspark.sql import functions as F
 
 from rallylab.functions.commands import keyed_command, rule_command
