@@ -68,7 +68,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _options(job)
     for name, default in options.items():
         is_forest = isinstance(default, ForestSettings)
-        options[name] = replace(default, **{key: arguments[key] for key in _FOREST_OPTIONS}) if is_forest else arguments[name]
+        options[name] = (
+            replace(default, **{key: arguments[key] for key in _FOREST_OPTIONS}) if is_forest else arguments[name]
+        )
 
     result = job(build_session(), arguments["data_dir"], **options)
     if arguments["save"]:

@@ -1,6 +1,6 @@
 """The rules for serves, paddles, the blocker and speed-ups, as checks on a frame and its predecessor.
 
-The expressions expect the rows of :func:`rallylab.operators.rounds.steps`, where ``prev`` is the predecessor.
+The expressions expect the rows of :func:`rallylab.operators.rounds.steps`, which carry their predecessor.
 A check is null on rows to which it does not apply.
 """
 
@@ -18,11 +18,11 @@ from rallylab.functions.sides import by_side, own
 
 def change(name: str) -> Column:
     """How much a column changed since the predecessor."""
-    return wide(name) - F.col(f"prev.{name}")
+    return wide(name) - F.col(f"prev_{name}")
 
 
 def is_serve() -> Column:
-    return F.col("ball_served") & ~F.col("prev.ball_served") & F.col("serving_side").isin(*rules.SIDES)
+    return F.col("ball_served") & ~F.col("prev_ball_served") & F.col("serving_side").isin(*rules.SIDES)
 
 
 def serve_direction() -> Column:
@@ -61,7 +61,7 @@ def paddle_step(side: str) -> Column:
 
 def expected_paddle_step(side: str) -> Column:
     """The step that the side's reply to the predecessor asks for; null if no reply was logged."""
-    reply, x = F.col(f"reply_{side.lower()}"), F.col(f"prev.platform_{side.lower()}_x")
+    reply, x = F.col(f"reply_{side.lower()}"), F.col(f"prev_platform_{side.lower()}_x")
     return (
         F.when((reply == rules.MOVE_LEFT) & (x > 0), -rules.PADDLE_SPEED)
         .when((reply == rules.MOVE_RIGHT) & (x < rules.PADDLE_MAX_X), rules.PADDLE_SPEED)
@@ -80,8 +80,8 @@ def blocker_ok() -> Column:
     """
     frame, x, step = F.col("frame"), F.col("blocker_x"), change("blocker_x")
     keeps_pace = (F.abs(step) == rules.BLOCKER_SPEED) | ((frame == 2) & (step == 0) & (x == 0))
-    earlier_step = F.when(frame > 2, wide("prev.blocker_x") - F.col("prev2.blocker_x"))
-    turns_early = opposite_signs(step, earlier_step).eqNullSafe(True) & ~blocker_at_wall("prev.blocker_x")
+    earlier_step = F.when(frame > 2, wide("prev_blocker_x") - F.col("prev2_blocker_x"))
+    turns_early = opposite_signs(step, earlier_step).eqNullSafe(True) & ~blocker_at_wall("prev_blocker_x")
     applies = is_hard() & (frame >= 2) & step.isNotNull()
     return F.when(applies, x.between(0, rules.BLOCKER_MAX_X) & keeps_pace & ~turns_early)
 

@@ -26,6 +26,11 @@ def opposing(pattern: str, side: str = "side") -> Column:
     return by_side({"1P": F.col(pattern.format("2p")), "2P": F.col(pattern.format("1p"))}, side)
 
 
+def side_index() -> Column:
+    """The place of the row's ``side`` in ``rules.SIDES``."""
+    return by_side({"1P": 0, "2P": 1})
+
+
 def other_side(side: str) -> Column:
     return by_side({"1P": "2P", "2P": "1P"}, side)
 

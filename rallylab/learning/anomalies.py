@@ -9,7 +9,7 @@ from rallylab.functions.commands import rule_command
 from rallylab.operators.audit import check_rules
 from rallylab.operators.examples import label_with_replies
 from rallylab.operators.motion import BALL, PADDLES
-from rallylab.operators.relational import join_salted
+from rallylab.operators.relational import join_lookup
 from rallylab.operators.replies import runs_per_match
 from rallylab.operators.settings import AGENTS, named_agents, with_settings
 from rallylab.operators.timing import frame_rates, latencies
@@ -40,7 +40,9 @@ def play_traits(frames: DataFrame, actions: DataFrame, settings: DataFrame) -> D
     )
     steadiness = runs_per_match(actions).groupBy(*PLAYER).agg((F.sum("runs") / F.sum("replies")).alias("switch_share"))
     speed = latencies(frames, actions).groupBy(*PLAYER).agg(F.avg(F.log("latency_us")).alias("log_latency"))
-    pace = frame_rates(frames, settings).select("match_id", F.try_divide("frame_rate", "target_fps").alias("frame_pace"))
+    pace = frame_rates(frames, settings).select(
+        "match_id", F.try_divide("frame_rate", "target_fps").alias("frame_pace")
+    )
     return choices.join(steadiness, PLAYER).join(speed, PLAYER, "left").join(pace, "match_id")
 
 
@@ -67,7 +69,9 @@ def score_traits(traits: DataFrame) -> DataFrame:
     quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"usual_{name}") for name in TRAITS]
     usual = traits.where(long_enough).groupBy("agent").agg(F.count("*").alias("agent_matches"), *quartiles)
     worst = F.when(long_enough & (F.col("agent_matches") >= MIN_MATCHES), F.greatest(*map(_deviation, TRAITS)))
-    return join_salted(traits, usual, ["agent"], "match_id").withColumn("worst", worst).select(*traits.columns, "worst.*")
+    return (
+        join_lookup(traits, usual, ["agent"], "match_id").withColumn("worst", worst).select(*traits.columns, "worst.*")
+    )
 
 
 def unusual_matches(frames: DataFrame, actions: DataFrame, settings: DataFrame) -> DataFrame:
@@ -76,7 +80,9 @@ def unusual_matches(frames: DataFrame, actions: DataFrame, settings: DataFrame)
     Matches that break a rule are already reported by the audit, so they are scored but not flagged.
     """
     traits = materialize(named_agents(with_settings(play_traits(frames, actions, settings), settings, *AGENTS)))
-    broken = check_rules(frames, actions, settings).groupBy("match_id").agg(count_members("broken").alias("rule_violations"))
+    broken = (
+        check_rules(frames, actions, settings).groupBy("match_id").agg(count_members("broken").alias("rule_violations"))
+    )
     unusual = F.coalesce(F.col("anomaly_score") > THRESHOLD, F.lit(False))
     return (
         score_traits(traits)

@@ -42,8 +42,9 @@ def kmeans(points: DataFrame, features: Sequence[str], clusters: int) -> tuple[D
         raise RuntimeError(f"k-means left a cluster empty with each of {_MAX_SEEDS} seeds.")
 
     centres = [centre.tolist() for centre in model.clusterCenters()]
-    squares = [F.pow(F.col(name) - F.lit(list(axis))[F.col("cluster")], 2) for name, axis in zip(features, zip(*centres))]
-    return model.transform(assembler.transform(points)).drop("features").withColumn("distance", F.sqrt(sum(squares))), centres
+    centre = [F.lit(list(axis))[F.col("cluster")] for axis in zip(*centres)]
+    distance = F.sqrt(sum(F.pow(F.col(name) - value, 2) for name, value in zip(features, centre)))
+    return model.transform(assembler.transform(points)).drop("features").withColumn("distance", distance), centres
 
 
 def styles(runs: DataFrame, clusters: int = 4) -> DataFrame:
@@ -76,7 +77,10 @@ def _miss_traits() -> dict[str, Column]:
         "off_centre": F.abs(final_ball - rules.BALL_MAX_X / 2),
     }
     traits = {name: clamp(value / _HALF_COURT, -2.0, 2.0) for name, value in in_pixels.items()}
-    return traits | {"move_share": F.coalesce(F.avg(F.col("action").isin(*rules.MOVES).cast("int")), traits["paddle_range"] / 2)}
+    # People leave no replies; for them, the paddle's range tells how much of the time it moved.
+    replied_with_move = F.avg(F.col("action").isin(*rules.MOVES).cast("int"))
+    seen_moving = clamp(in_pixels["paddle_range"] / (CLIP_FRAMES * rules.PADDLE_SPEED), 0.0, 1.0)
+    return traits | {"move_share": F.coalesce(replied_with_move, seen_moving)}
 
 
 def _describe(trait: dict[str, float]) -> str:
@@ -102,7 +106,9 @@ def miss_patterns(clips: DataFrame, patterns: int = 6) -> DataFrame:
     """
     traits = _miss_traits()
     misses = clips.where(F.col("agent").isNotNull()).groupBy(*ROUND_KEY, "agent")
-    grouped, centres = kmeans(misses.agg(*[value.alias(name) for name, value in traits.items()]), list(traits), patterns)
+    grouped, centres = kmeans(
+        misses.agg(*[value.alias(name) for name, value in traits.items()]), list(traits), patterns
+    )
     sizes = dict(grouped.groupBy("cluster").count().collect())
     names = F.lit([_describe(dict(zip(traits, centre))) for centre in centres]).cast("array<string>")
     overall = F.lit([sizes[pattern] / sum(sizes.values()) for pattern in sorted(sizes)]).cast("array<double>")

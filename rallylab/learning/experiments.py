@@ -57,12 +57,14 @@ def tune(
     examples: Examples, settings: ForestSettings, tree_counts: Sequence[int], depths: Sequence[int]
 ) -> tuple[DataFrame, Forests]:
     """Try every size of forest. Return the scores and, per side, the smallest forest that is close to the best."""
-    sizes = [{"trees": trees, "max_depth": depth} for trees, depth in sorted(product(tree_counts, depths), reverse=True)]
+    sizes = [
+        {"trees": trees, "max_depth": depth} for trees, depth in sorted(product(tree_counts, depths), reverse=True)
+    ]
     fitted, policies = _fit_comparable(examples, [replace(settings, **size) for size in sizes])
     side, accuracy = Window.partitionBy("side"), F.col("validation_accuracy")
     report = materialize(
         reports.compare_variants(examples, policies, sizes)
-        .withColumn("close", accuracy >= F.max(accuracy).over(side) - ACCURACY_TOLERANCE)
+        .withColumn("close", F.round(F.max(accuracy).over(side) - accuracy, 12) <= ACCURACY_TOLERANCE)
         .withColumn("chosen", F.row_number().over(side.orderBy(F.desc("close"), "trees", "max_depth")) == 1)
         .select("side", "trees", "max_depth", "train_examples", "validation_examples", "validation_accuracy", "chosen")
     )
@@ -88,7 +90,9 @@ def retrain(labelled: DataFrame, store: ModelStore, settings: ForestSettings) ->
     rows = []
     for generation, examples in generations.items():
         store.save(forests.fit(examples, settings))
-        scores = reports.train_counts(examples).join(reports.validation_scores(everything, store.load_policies()), "side", "left")
+        scores = reports.train_counts(examples).join(
+            reports.validation_scores(everything, store.load_policies()), "side", "left"
+        )
         rows.append(
             scores.select(
                 "side",

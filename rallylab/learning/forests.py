@@ -48,7 +48,9 @@ class Examples:
     def __init__(self, labelled: DataFrame, *keep: str):
         merged = with_split(labelled).groupBy("side", "split", *keep, *FEATURES, "action")
         self.rows = materialize(merged.agg(F.count("*").alias("weight")))
-        self._sizes = {(row.side, row.split): row["count"] for row in self.rows.groupBy("side", "split").count().collect()}
+        self._sizes = {
+            (row.side, row.split): row["count"] for row in self.rows.groupBy("side", "split").count().collect()
+        }
 
     def distinct_count(self, side: str, split: str) -> int:
         return self._sizes.get((side, split), 0)

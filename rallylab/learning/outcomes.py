@@ -92,7 +92,10 @@ def _risk_inputs() -> dict[str, Column]:
 def miss_risks(frames: DataFrame, settings: DataFrame) -> DataFrame:
     """The probability that each shot is missed, from a logistic regression on the frame in which it was hit."""
     inputs = _risk_inputs()
-    faced = shots(frames, settings, "live", "difficulty", *FEATURE_INPUTS).where(ended_as("RETURNED", "WON") & F.col("live"))
+    faced = (
+        shots(frames, settings, "live", "difficulty", *FEATURE_INPUTS)
+        .where(ended_as("RETURNED", "WON") & F.col("live"))
+    )
     columns = ["match_id", "seq", "receiver", "split", "missed"]
     labelled = with_split(with_features(faced, "receiver")).withColumns({"missed": ended_as("WON"), **inputs})
     examples = materialize(labelled.select(*columns, *inputs))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rallylab import rules
 from rallylab.functions.commands import command_at
+from rallylab.functions.sides import side_index
 from rallylab.operators.examples import FEATURES
 
 _WORD = 64
@@ -30,7 +31,7 @@ class Policy:
     """
 
     def __init__(self, features: Sequence[str], nodes: pd.DataFrame):
-        """``nodes`` has a row per ``tree`` and ``id`` with ``left``, ``right``, ``feature``, ``threshold`` and ``counts``."""
+        """``nodes`` has the columns tree, id, left, right, feature, threshold and counts; leaves have no left."""
         nodes = nodes.sort_values(["tree", "id"], ignore_index=True)
         leaves = nodes[nodes["left"] < 0]
         low, high = (bounds[leaves.index] for bounds in self._boxes(nodes, len(features)))
@@ -65,7 +66,9 @@ class Policy:
 
     def choose(self, rows: pd.DataFrame) -> np.ndarray:
         """The index in ``rules.COMMANDS`` with the most votes for each row of features."""
-        lookups = [(sets, np.searchsorted(ends, rows[name].to_numpy(float))) for name, (ends, sets) in self._tables.items()]
+        lookups = [
+            (sets, np.searchsorted(ends, rows[name].to_numpy(float))) for name, (ends, sets) in self._tables.items()
+        ]
         chosen = np.empty(len(rows), np.int32)
         for start in range(0, len(rows), _ROWS_IN_CACHE):
             part = slice(start, start + _ROWS_IN_CACHE)
@@ -91,8 +94,7 @@ def predict(rows: DataFrame, policies: Policies, name: str = "predicted") -> Dat
             chosen[side == number] = policy.choose(features[side == number])
         return pd.Series(chosen)
 
-    number = F.array_position(F.lit(list(rules.SIDES)), F.col("side")) - 1
-    return rows.withColumn(name, command_at(choose(number, F.struct(*FEATURES))))
+    return rows.withColumn(name, command_at(choose(side_index(), F.struct(*FEATURES))))
 
 
 def decide(features: DataFrame, policies: Policies) -> DataFrame:

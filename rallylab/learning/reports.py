@@ -28,7 +28,9 @@ def _predicted(rows: DataFrame, policies: Policies) -> DataFrame:
 def accuracy(rows: DataFrame, policies: Policies, *by: str) -> DataFrame:
     """Per group of weighted examples: their number, the share of the commonest label and the share predicted right."""
     labels = _predicted(rows, policies).groupBy(*by, "action")
-    counted = labels.agg(F.sum("weight").alias("weight"), weight_where(F.col("predicted") == F.col("action")).alias("right"))
+    counted = labels.agg(
+        F.sum("weight").alias("weight"), weight_where(F.col("predicted") == F.col("action")).alias("right")
+    )
     return counted.groupBy(*by).agg(
         F.sum("weight").alias("examples"),
         (F.max("weight") / F.sum("weight")).alias("majority_share"),

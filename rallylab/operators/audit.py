@@ -54,7 +54,9 @@ def check_rules(frames: DataFrame, actions: DataFrame, settings: DataFrame) -> D
         )
         for i, (rule, side, _) in enumerate(checks)
     ]
-    return verdicts.groupBy(*CHUNK_KEY).agg(F.array(*findings).alias("findings")).select(*CHUNK_KEY, F.inline("findings"))
+    return (
+        verdicts.groupBy(*CHUNK_KEY).agg(F.array(*findings).alias("findings")).select(*CHUNK_KEY, F.inline("findings"))
+    )
 
 
 def violations(findings: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def played_settings(frames: DataFrame, settings: DataFrame) -> DataFrame:
     """
     rows = steps(frames, "ball_served", "ball_vy", (F.col("blocker_y") != 0).alias("has_blocker"))
     played = rows.groupBy("match_id").agg(
-        F.mode(F.when(F.col("ball_served") & ~F.col("prev.ball_served"), vertical_speed()), True).alias("serve_speed"),
+        F.mode(F.when(F.col("ball_served") & ~F.col("prev_ball_served"), vertical_speed()), True).alias("serve_speed"),
         F.bool_or("has_blocker").alias("blocker_seen"),
     )
     return with_settings(played, settings, "difficulty", "init_vel").select(

@@ -46,7 +46,9 @@ def length_intervals(frames: DataFrame, settings: DataFrame, resamples: int = 20
         F.sort_array(F.collect_list(F.struct("round_length", "count"))).alias("bars"),
     )
     squares = F.aggregate(
-        "bars", F.lit(0.0), lambda total, bar: total + bar["count"] * F.pow(bar["round_length"] - F.col("mean_length"), 2)
+        "bars",
+        F.lit(0.0),
+        lambda total, bar: total + bar["count"] * F.pow(bar["round_length"] - F.col("mean_length"), 2),
     )
     agent_seed = F.shiftrightunsigned(F.xxhash64("agent", F.lit(seed)), 1)
     return agents.withColumn("bounds", interval("bars.round_length", "bars.count", agent_seed)).select(

@@ -17,7 +17,7 @@ def _obstacle(body: Body) -> Column:
 
 def _overlap_times(axis: str) -> dict[str, Column]:
     """The fractions of the move at which the ball begins and ceases to overlap the body along one axis."""
-    start, speed = wide(f"prev.ball_{axis}"), F.col(f"in_v{axis}")
+    start, speed = wide(f"prev_ball_{axis}"), F.col(f"in_v{axis}")
     low, high = F.col(f"low_{axis}"), F.col(f"high_{axis}")
     times = F.try_divide(low - start, speed), F.try_divide(high - start, speed)
     always = F.when(start.between(low, high), float("inf"))
@@ -54,13 +54,10 @@ def audit_collisions(frames: DataFrame, settings: DataFrame) -> DataFrame:
     did not turn, or MISPLACED if it turned but stands elsewhere. A ball that already touched the body, or
     only clips its far corner in passing, may go either way and is not judged.
     """
-    flying = steps(frames, *SCENE).where("prev.ball_served")
+    flying = steps(frames, *SCENE).where("prev_ball_served")
     placed = with_walls(with_rounds(flying, frames, settings, "difficulty"))
-    near = (
-        computed_once(placed, obstacle=F.coalesce(*map(_obstacle, BODIES)))
-        .select("*", "obstacle.*")
-        .where(F.col("at_wall") | F.col("body").isNotNull())
-    )
+    obstacle = F.inline(F.array(F.coalesce(*map(_obstacle, BODIES))))
+    near = placed.select("*", obstacle).where(F.col("at_wall") | F.col("body").isNotNull())
     timed = computed_once(near, **_overlap_times("x"), **_overlap_times("y"))
 
     in_place = F.col("ball_x").eqNullSafe(F.col("expected_x")) & F.col("ball_y").eqNullSafe(F.col("expected_y"))

@@ -50,7 +50,11 @@ def compare_agents(frames: DataFrame, settings: DataFrame, candidate: str, basel
 
     def side_by_side(name: str, figure: str) -> list[Column]:
         ours, theirs = mean_of(candidate, name), mean_of(baseline, name)
-        return [ours.alias(f"candidate_{figure}"), theirs.alias(f"baseline_{figure}"), (ours - theirs).alias(f"{figure}_diff")]
+        return [
+            ours.alias(f"candidate_{figure}"),
+            theirs.alias(f"baseline_{figure}"),
+            (ours - theirs).alias(f"{figure}_diff"),
+        ]
 
     duel = F.col("match_end") & (F.col("agent") == candidate) & (opposing("agent_{}") == baseline)
     verdicts = {

@@ -47,7 +47,9 @@ def with_features(rows: DataFrame, side: str = "side") -> DataFrame:
     Training and prediction both go through here, so they cannot drift apart.
     """
     blocker = {name: F.coalesce(F.when(is_hard(), F.col(name)), F.lit(0)) for name in ("blocker_x", "blocker_y")}
-    return rows.withColumns({"platform_x": own("platform_{}_x", side), **blocker, "pred_landing_x": landing_for_side(side)})
+    return rows.withColumns(
+        {"platform_x": own("platform_{}_x", side), **blocker, "pred_landing_x": landing_for_side(side)}
+    )
 
 
 def frame_features(frames: DataFrame, settings: DataFrame, *columns: Column | str) -> DataFrame:

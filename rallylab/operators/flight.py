@@ -49,12 +49,12 @@ BODIES = (
 
 def velocity_changed() -> Column:
     """A cheap test that every bounce passes and nine in ten frames fail."""
-    return (F.col("ball_vx") != F.col("prev.ball_vx")) | (F.col("ball_vy") != F.col("prev.ball_vy"))
+    return (F.col("ball_vx") != F.col("prev_ball_vx")) | (F.col("ball_vy") != F.col("prev_ball_vy"))
 
 
 def free_position(axis: str) -> Column:
     """Where the ball would be had it hit nothing."""
-    return F.col(f"prev.ball_{axis}") + F.col(f"in_v{axis}")
+    return F.col(f"prev_ball_{axis}") + F.col(f"in_v{axis}")
 
 
 def turned(axis: str) -> Column:
@@ -69,11 +69,11 @@ def with_walls(rows: DataFrame) -> DataFrame:
 
     def incoming(name: str) -> Column:
         gain = F.when(speedup_no().isNull(), 0).when(F.col(name) > 0, 1).otherwise(-1)
-        return F.when(F.col("prev.ball_served"), wide(name) + gain)
+        return F.when(F.col("prev_ball_served"), wide(name) + gain)
 
     x = free_position("x")
     return (
-        computed_once(rows, in_vx=incoming("prev.ball_vx"), in_vy=incoming("prev.ball_vy"))
+        computed_once(rows, in_vx=incoming("prev_ball_vx"), in_vy=incoming("prev_ball_vy"))
         .withColumn("wall", F.when(x <= 0, "LEFT").when(x >= rules.BALL_MAX_X, "RIGHT"))
         .withColumns({"at_wall": F.col("wall").isNotNull(), "wall_bounce": F.col("wall").isNotNull() & turned("x")})
     )
@@ -84,7 +84,7 @@ def swept_over(body: Body) -> Column:
     touches = body.present()
     for axis in "xy":
         low, high = body.reach(axis)
-        ends = F.col(f"prev.ball_{axis}"), free_position(axis)
+        ends = F.col(f"prev_ball_{axis}"), free_position(axis)
         touches &= (F.least(*ends) <= high) & (F.greatest(*ends) >= low)
     return touches
 
@@ -117,7 +117,9 @@ def with_slices(contacts: DataFrame) -> DataFrame:
         .when(kind == "REVERSE", -heading * speed)
         .when(kind == "FLAT", heading * speed)
     )
-    stepped = contacts.withColumn("paddle_step", by_side({side: paddle_step(side) for side in rules.SIDES}, "hit_object"))
+    stepped = contacts.withColumn(
+        "paddle_step", by_side({side: paddle_step(side) for side in rules.SIDES}, "hit_object")
+    )
     sliced = F.col("is_return") & (F.col("difficulty") != rules.EASY)
     return computed_once(stepped, slice_kind=F.when(sliced, classified)).withColumn("expected_vx", expected)
 

@@ -13,9 +13,8 @@ from rallylab.workspace import materialize
 def missing_stretches(frames: DataFrame) -> DataFrame:
     """Each run of ``seq`` values missing between 0 and a match's highest, and whether a round began in it."""
     logged = frame_stretches(frames.where(F.col("seq") >= 0), is_live().alias("live"))
-    linked = running(
-        logged, ["match_id"], "first_seq", maxima={"before": F.struct("last_seq", "last_frame", "live")}, inclusive=False
-    )
+    end = F.struct("last_seq", "last_frame", "live")
+    linked = running(logged, ["match_id"], "first_seq", maxima={"before": end}, inclusive=False)
     same_round = F.col("before.live") & (F.col("first_frame") > F.col("before.last_frame"))
     return linked.select(
         "match_id",

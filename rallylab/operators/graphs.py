@@ -6,8 +6,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallylab.operators.relational import broadcast_limit, join_salted, shuffle_tasks
-from rallylab.workspace import materialize, materialize_and_measure
+from rallylab.operators.relational import broadcast_limit, join_lookup, shuffle_tasks
+from rallylab.workspace import materialize
 
 _BYTES_PER_VALUE = 64
 _HOPS_PER_WRITE = 3
@@ -78,11 +78,11 @@ def linked_groups(played: DataFrame, baseline: str) -> DataFrame:
     while not settled:
         for _ in range(_HOPS_PER_WRITE):
             agents = graph.attach(agents, "src").groupBy(F.col("dst").alias("node")).agg(*hop)
-        agents, measured = materialize_and_measure(agents, changed=F.count_if(F.col("value") != F.col("before")))
-        settled = measured["changed"] == 0
+        agents = materialize(agents)
+        settled = agents.where(F.col("value") != F.col("before")).isEmpty()
 
     members = agents.select(F.col("node").alias("agent"), "opponents", "value.*")
     sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    return join_salted(members, sizes, ["group_name"], "agent").select(
+    return join_lookup(members, sizes, ["group_name"], "agent").select(
         "agent", "opponents", "group_name", "group_size", F.col("hops").alias("baseline_hops")
     )

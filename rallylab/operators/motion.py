@@ -36,7 +36,7 @@ def serves(frames: DataFrame, actions: DataFrame, settings: DataFrame) -> DataFr
 
 def paddle_steps(frames: DataFrame, actions: DataFrame) -> DataFrame:
     """Each paddle's step per frame, the step its reply asked for, and the distance covered in the round."""
-    moved = steps(frames, *PADDLES).where(F.col("prev").isNotNull())
+    moved = steps(frames, *PADDLES).where(F.col("prev_seq").isNotNull())
     both = with_replies(with_rounds(moved, frames), actions, to_previous=True).select(
         *ROUND_KEY,
         "seq",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rallylab.functions.clock import utc_date
 from rallylab.operators.graphs import Graph
-from rallylab.workspace import materialize, materialize_and_measure
+from rallylab.workspace import materialize
 
 ELO_START, ELO_FACTOR, ELO_SCALE = 1500.0, 32.0, 400.0
 _REMEMBERED_STEPS = 16
@@ -53,7 +53,10 @@ def _strength_step(graph: Graph) -> Callable[[DataFrame], DataFrame]:
     the largest ``error`` bounds every agent's true error.
     """
     lead = F.col("src_value") - F.col("dst_value")
-    due = [F.sum(F.col("games") * _logistic(lead)).alias("due"), F.sum(F.col("games") * _logistic(-lead)).alias("due_against")]
+    due = [
+        F.sum(F.col("games") * _logistic(lead)).alias("due"),
+        F.sum(F.col("games") * _logistic(-lead)).alias("due_against"),
+    ]
     virtual, virtual_against = 2 * _logistic(F.col("value")), 2 * _logistic(-F.col("value"))
     won, lost = F.col("points") + 1, F.col("played") - F.col("points") + 1
     shift = F.log(won / (F.col("due") + virtual)) - F.log(lost / (F.col("due_against") + virtual_against))
@@ -74,13 +77,14 @@ def _strength_step(graph: Graph) -> Callable[[DataFrame], DataFrame]:
 
 def _converge(graph: Graph, agents: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
     step, mixer = _strength_step(graph), _Anderson()
-    products = F.array(*[F.sum(F.get("residuals", 0) * F.get("residuals", i)) for i in range(_REMEMBERED_STEPS)])
+    products = [F.sum(F.get("residuals", 0) * F.get("residuals", i)) for i in range(_REMEMBERED_STEPS)]
     mixed = F.aggregate(F.zip_with("proposals", "weights", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
     for _ in range(max_steps):
-        agents, measured = materialize_and_measure(step(agents), error=F.max("error"), products=products)
-        if measured["error"] <= tolerance:
+        agents = materialize(step(agents))
+        error, *newest_products = agents.agg(F.max("error"), *products).first()
+        if error <= tolerance:
             return agents
-        weights = mixer.weights([product for product in measured["products"] if product is not None])
+        weights = mixer.weights([product for product in newest_products if product is not None])
         agents = agents.withColumn("weights", F.lit(weights)).withColumn("value", mixed)
     raise RuntimeError(f"Strengths did not converge in {max_steps} steps.")
 
@@ -112,7 +116,12 @@ def daily_elo(played: DataFrame) -> DataFrame:
     dates = sorted(row.play_date for row in graph.edges.select("play_date").distinct().collect())
 
     expected = 1 / (1 + F.pow(10.0, (F.col("dst_value") - F.col("src_value")) / ELO_SCALE))
-    pair_columns = [F.col("src").alias("node"), "play_date", "games", (F.col("points") - F.col("games") * expected).alias("surplus")]
+    pair_columns = [
+        F.col("src").alias("node"),
+        "play_date",
+        "games",
+        (F.col("points") - F.col("games") * expected).alias("surplus"),
+    ]
     gain = F.coalesce(ELO_FACTOR * F.sum("surplus") / F.sum("games"), F.lit(0.0))
     day_columns = [
         F.max("play_date").alias("play_date"),

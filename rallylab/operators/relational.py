@@ -18,6 +18,10 @@ def broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= broadcast_limit(rows)
+
+
 def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Spread an input that is too small to be split by size, before costly parsing. Large ones stay put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -37,17 +41,27 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join one ``lookup`` row per key to ``rows``, of which one key may hold any share.
 
-    A key's rows are spread over the tasks by the column ``spread_by``, and its lookup row is copied only to the
-    salts that occur. ``rows`` is read twice.
+    A lookup within the broadcast limit is broadcast. Otherwise a key's rows are salted by the column
+    ``spread_by``, and its lookup row is copied to the salts that occur, for which ``rows`` is read twice.
     """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(key), "left")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_tasks(rows))))
     copies = salted.select(*key, "_salt").distinct().join(lookup, list(key))
     return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
 
 
+def keep_matching(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
+    """A semi-join on all columns of ``keys`` that, like :func:`join_lookup`, copes with a hot key."""
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "semi").select(*rows.columns)
+    wanted = keys.distinct().withColumn("_wanted", F.lit(True))
+    return join_lookup(rows, wanted, keys.columns, spread_by).where("_wanted").select(*rows.columns)
+
+
 def latest(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
     """One row per key: the one with the highest ``order``. Rows that tie must be equal."""
     values = [F.max_by(name, order).alias(name) for name in rows.columns if name not in key]

@@ -14,21 +14,16 @@ ROUND_KEY = ["match_id", "round_no"]
 
 
 def steps(frames: DataFrame, *columns: Column | str, depth: int = 1) -> DataFrame:
-    """Distinct frames with their predecessor ``prev`` and, for ``depth`` 2, its predecessor ``prev2``.
+    """Distinct frames with their predecessor's columns as ``prev_<name>``; see :func:`with_previous`.
 
-    A predecessor is the live row one ``seq`` and one ``frame`` earlier. It is null after a lost frame and at
+    A predecessor is the live row one ``seq`` and one ``frame`` earlier. There is none after a lost frame and at
     the start of a round, so that nothing is inferred across either.
     """
-    rows = with_previous(frames, "frame", is_live().alias("live"), *columns, depth=depth)
-    rows = rows.withColumn("prev", F.when(leads_to("prev", "frame"), F.col("prev")))
-    if depth > 1:
-        rows = rows.withColumn("prev2", F.when(leads_to("prev2", "prev.frame"), F.col("prev2")))
-    return rows
+    return with_previous(frames, "frame", is_live().alias("live"), *columns, depth=depth, link=_play_goes_on)
 
 
-def leads_to(earlier: str, frame: str) -> Column:
-    """Whether play went straight on from the row in the struct ``earlier`` to the given frame number."""
-    return F.col(f"{earlier}.live") & (wide(f"{earlier}.frame") + 1 == F.col(frame))
+def _play_goes_on(earlier: Column, later: Column) -> Column:
+    return earlier["live"] & (earlier["frame"].cast("long") + 1 == later["frame"])
 
 
 def frame_stretches(frames: DataFrame, *columns: Column | str) -> DataFrame:

@@ -5,7 +5,8 @@ bounded pieces instead: *chunks* of 64 frames for neighbouring rows, and *blocks
 running totals, which are then linked through one summary row per block.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from rallylab.functions.chunks import (
 
 BLOCK_BITS_SETTING = "spark.rallylab.blockBits"
 
+# A test on two consecutive rows, given as structs with the earlier one first.
+Link = Callable[[Column, Column], Column]
+
 
 def block_of(rows: DataFrame, position: Column | str) -> Column:
     """The block of a position. Blocks hold ``2 ** spark.rallylab.blockBits`` positions."""
@@ -43,17 +47,25 @@ def distinct_rows(log: DataFrame, *columns: Column | str) -> DataFrame:
     return _pack(log, chunk_of(), columns).select(*CHUNK_KEY, F.inline("rows"))
 
 
-def with_previous(log: DataFrame, *columns: Column | str, depth: int = 1) -> DataFrame:
-    """Like :func:`distinct_rows`, plus the row at ``seq - 1`` as the struct ``prev``, null if it is lost.
+def with_previous(log: DataFrame, *columns: Column | str, depth: int = 1, link: Link | None = None) -> DataFrame:
+    """Like :func:`distinct_rows`, plus each column of the row at ``seq - 1`` as ``prev_<name>``.
 
-    With ``depth`` 2 there is also ``prev2``, and so on. The last rows of a chunk are copied into the next
-    one, so a single shuffle both removes repeats and brings neighbours together.
+    These are null if that row is lost, or if ``link`` rejects the two rows. With ``depth`` 2 the row before that
+    one follows as ``prev2_<name>``, and so on. The last rows of a chunk are copied into the next chunk, so a
+    single shuffle both removes repeats and brings neighbours together.
     """
-    lags = {"prev" if lag == 1 else f"prev{lag}": lag for lag in range(1, depth + 1)}
     home = chunk_of()
     homes = F.when(chunk_offset() >= CHUNK_SIZE - depth, F.array(home, home + 1)).otherwise(F.array(home))
-    shifted = [F.concat(F.array_repeat(F.lit(None), lag), "rows").alias(name) for name, lag in lags.items()]
-    neighbours = [F.when(F.col("row.seq") - F.col(name).seq == lag, F.col(name)).alias(name) for name, lag in lags.items()]
+    roles = ["row", "prev", *[f"prev{lag}" for lag in range(2, depth + 1)]]
+    shifted = [F.concat(F.array_repeat(F.lit(None), lag), "rows").alias(role) for lag, role in enumerate(roles) if lag]
+
+    linked, neighbours = F.lit(True), []
+    for later, earlier in pairwise(roles):
+        linked &= F.col(f"{earlier}.seq") + 1 == F.col(f"{later}.seq")
+        if link:
+            linked &= link(F.col(earlier), F.col(later))
+        names = log.select("seq", *columns).columns
+        neighbours += [F.when(linked, F.col(f"{earlier}.{name}")).alias(f"{earlier}_{name}") for name in names]
     return (
         _pack(log, F.explode(homes), columns)
         .select(*CHUNK_KEY, F.inline(F.arrays_zip(F.col("rows").alias("row"), *shifted)))
@@ -138,7 +150,10 @@ def running(
     carried = (
         blocked.groupBy(*key)
         .agg(*[fold(value).alias(name) for name, value, fold, _ in folds])
-        .select(*key, F.struct(*[fold(name).over(earlier_blocks).alias(name) for name, _, fold, _ in folds]).alias("_before"))
+        .select(
+            *key,
+            F.struct(*[fold(name).over(earlier_blocks).alias(name) for name, _, fold, _ in folds]).alias("_before"),
+        )
     )
 
     within = Window.partitionBy(*key).orderBy(position)

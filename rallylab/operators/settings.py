@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rallylab import rules
 from rallylab.functions.chunks import chunk_of, chunk_start
 from rallylab.functions.sides import own
-from rallylab.operators.relational import broadcast_limit, estimated_bytes
+from rallylab.operators.relational import fits_broadcast
 from rallylab.operators.sequences import block_of, join_chunks
 
 AGENTS = ("agent_1p", "agent_2p")
@@ -46,7 +46,7 @@ def spread_settings(rows: DataFrame, settings: DataFrame, *names: str, log: Data
     derive from, because two of its columns are cheaper to scan than ``rows`` are to compute again.
     """
     lookup = settings.select("match_id", *names)
-    if estimated_bytes(lookup) <= broadcast_limit(rows):
+    if fits_broadcast(lookup):
         return _with_defaults(rows.join(F.broadcast(lookup), "match_id", "left"), names)
     per_chunk = (
         log.select("match_id", chunk_of())

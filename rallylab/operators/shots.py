@@ -193,7 +193,17 @@ def longest_rounds(frames: DataFrame, settings: DataFrame, places: int = 10) ->
         spread_settings(rounds, settings, "difficulty", *AGENTS, log=frames)
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
-        .select("difficulty", "place", *ROUND_KEY, "return_count", "round_length", "outcome", "first_seq", "last_seq", *AGENTS)
+        .select(
+            "difficulty",
+            "place",
+            *ROUND_KEY,
+            "return_count",
+            "round_length",
+            "outcome",
+            "first_seq",
+            "last_seq",
+            *AGENTS,
+        )
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rallylab.functions.clock import utc_date
 from rallylab.functions.results import wilson_lower_bound
 from rallylab.functions.sides import each_side, opposing, own
-from rallylab.operators.relational import join_salted
+from rallylab.operators.relational import join_lookup
 from rallylab.operators.settings import AGENTS, named_agents, with_settings
 from rallylab.workspace import materialize
 
@@ -88,14 +88,16 @@ def daily_form(played: DataFrame) -> DataFrame:
     )
     after_setback = F.col("last_setback").isNull() | (F.col("order") > F.col("last_setback"))
     closed = (
-        join_salted(matches, days, day, "order")
+        join_lookup(matches, days, day, "order")
         .groupBy(*day, "played", "wins")
         .agg(F.count_if(after_setback).alias("closing_wins"))
     )
 
     history = Window.partitionBy("agent").orderBy(F.unix_date("play_date"))
     recent = history.rangeBetween(1 - FORM_DAYS, 0)
-    wins_before_setback = F.when(F.col("wins") < F.col("played"), F.col("all_wins") - F.col("closing_wins")).otherwise(0)
+    wins_before_setback = (
+        F.when(F.col("wins") < F.col("played"), F.col("all_wins") - F.col("closing_wins")).otherwise(0)
+    )
     return closed.withColumn("all_wins", F.sum("wins").over(history)).select(
         *day,
         "played",

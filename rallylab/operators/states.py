@@ -4,17 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallylab import rules
-from rallylab.functions.chunks import chunk_of, count_members, seq_mask
 from rallylab.functions.clock import utc_date
 from rallylab.functions.court import is_live, vertical_speed
 from rallylab.functions.numbers import floor_to
-from rallylab.functions.sides import each_side
-from rallylab.operators.examples import FEATURES, live_frames, with_features
+from rallylab.operators.examples import FEATURES, frame_features, live_frames
 from rallylab.operators.graphs import Graph
 from rallylab.operators.rounds import steps
 from rallylab.operators.sequences import distinct_rows
-from rallylab.operators.settings import spread_settings, with_settings
-from rallylab.workspace import materialize_and_measure
+from rallylab.operators.settings import with_settings
+from rallylab.workspace import materialize
 
 HEATMAP_CELL = 10
 STATE_CELL = 40
@@ -28,7 +26,9 @@ def heatmap(frames: DataFrame, settings: DataFrame) -> DataFrame:
     on_court = F.col("ball_x").between(0, rules.COURT_WIDTH - 1) & F.col("ball_y").between(0, rules.COURT_HEIGHT - 1)
     flying = distinct_rows(frames.where(is_live() & F.col("ball_served") & on_court), "ball_x", "ball_y", "ball_vy")
     cell = [floor_to(F.col(f"ball_{axis}"), HEATMAP_CELL).alias(f"cell_{axis}") for axis in "xy"]
-    per_match = flying.groupBy("match_id", *cell).agg(F.count("*").alias("frames"), F.sum(vertical_speed()).alias("speed"))
+    per_match = flying.groupBy("match_id", *cell).agg(
+        F.count("*").alias("frames"), F.sum(vertical_speed()).alias("speed")
+    )
     frame_count = F.sum("frames")
     return (
         with_settings(per_match, settings, "difficulty")
@@ -45,34 +45,27 @@ def heatmap(frames: DataFrame, settings: DataFrame) -> DataFrame:
 def distinct_states(frames: DataFrame, settings: DataFrame) -> DataFrame:
     """Per side and day: examples, and estimates of the distinct states on that day and up to it.
 
-    The estimates come from mergeable HyperLogLog sketches with a standard error below 1 percent. Repeats
-    change neither a sketch nor a bit mask, so the frames need no de-duplication.
+    The estimates come from mergeable HyperLogLog sketches with a standard error below 1 percent.
     """
-    timed = live_frames(frames).where(F.col("ts").isNotNull()).withColumn("play_date", utc_date("ts"))
-    examples = (
-        timed.groupBy("play_date", "match_id", chunk_of())
-        .agg(seq_mask().alias("mask"))
-        .groupBy("play_date")
-        .agg(count_members("mask").alias("examples"))
-    )
+    timed = live_frames(frames).where(F.col("ts").isNotNull())
     state = F.xxhash64(*[name for name in FEATURES if name != "pred_landing_x"])
-    sketches = (
-        with_features(spread_settings(timed, settings, "difficulty", log=frames).withColumn("side", each_side()))
-        .groupBy("side", "play_date")
-        .agg(F.hll_sketch_agg(state, _SKETCH_BITS).alias("sketch"))
-    )
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("side").orderBy("play_date"))
-    return sketches.join(examples, "play_date").select(
-        "side",
-        "play_date",
-        "examples",
-        F.hll_sketch_estimate("sketch").alias("states_today"),
-        F.hll_sketch_estimate(so_far).alias("states_so_far"),
+    return (
+        frame_features(timed, settings, utc_date("ts").alias("play_date"))
+        .groupBy("side", "play_date")
+        .agg(F.count("*").alias("examples"), F.hll_sketch_agg(state, _SKETCH_BITS).alias("sketch"))
+        .withColumns({"states_today": F.hll_sketch_estimate("sketch"), "states_so_far": F.hll_sketch_estimate(so_far)})
+        .drop("sketch")
     )
 
 
 def _coarse_state() -> Column:
-    cells = {"ball_col": "ball_x", "ball_row": "ball_y", "paddle_1p_col": "platform_1p_x", "paddle_2p_col": "platform_2p_x"}
+    cells = {
+        "ball_col": "ball_x",
+        "ball_row": "ball_y",
+        "paddle_1p_col": "platform_1p_x",
+        "paddle_2p_col": "platform_2p_x",
+    }
     return F.struct(
         *[F.floor(F.col(source) / STATE_CELL).cast("int").alias(name) for name, source in cells.items()],
         (F.col("ball_vx") > 0).alias("rightward"),
@@ -86,11 +79,13 @@ def _transition_graph(frames: DataFrame) -> Graph:
     A state's own totals ride on an edge to itself, so that a sweep is a single join and aggregation: its
     ``transitions``, their summed ``reward``, and how many of them ``stay`` in the state.
     """
-    reward = F.when(F.col("status") == rules.WIN["1P"], 0.5).when(F.col("status") == rules.WIN["2P"], -0.5).otherwise(0.0)
+    reward = (
+        F.when(F.col("status") == rules.WIN["1P"], 0.5).when(F.col("status") == rules.WIN["2P"], -0.5).otherwise(0.0)
+    )
     counts = (
         steps(frames, "ball_served", _coarse_state().alias("state"), reward.alias("reward"))
-        .where("prev.ball_served")
-        .groupBy(F.col("prev.state").alias("src"), "state")
+        .where("prev_ball_served")
+        .groupBy(F.col("prev_state").alias("src"), "state")
         .agg(F.count("*").alias("transitions"), F.count_if("live").alias("live"), F.sum("reward").alias("reward"))
     )
     own, reached = F.col("dst") == F.col("src"), F.col("dst") == F.col("state")
@@ -122,15 +117,13 @@ def state_values(frames: DataFrame, tolerance: float = 0.008) -> DataFrame:
         (DISCOUNT * F.sum("onward") / divisor).alias("reliance"),
         F.max(F.when(is_own, F.col("dst_value"))).alias("before"),
     ]
-    measures = {
-        "change": F.max(F.abs(F.col("value") - F.col("before"))),
-        "sensitivity": F.max(F.when(F.col("reliance") > 0, F.col("reliance") / (F.col("value") + 0.5)).otherwise(0.0)),
-    }
+    # A contraction is within change / (1 - discount) of its limit, and a state inherits that by its reliance.
+    change = F.max(F.abs(F.col("value") - F.col("before")))
+    sensitivity = F.max(F.when(F.col("reliance") > 0, F.col("reliance") / (F.col("value") + 0.5)).otherwise(0.0))
     settled = graph.is_empty
     while not settled:
         for _ in range(_SWEEPS_PER_WRITE):
             states = graph.attach(states, "dst").groupBy(F.col("src").alias("node")).agg(*sweep)
-        states, measured = materialize_and_measure(states, **measures)
-        # A contraction is within change / (1 - discount) of its limit; a state inherits that by its reliance.
-        settled = measured["sensitivity"] * measured["change"] / (1 - DISCOUNT) <= tolerance
+        states = materialize(states)
+        settled = states.agg(sensitivity * change / (1 - DISCOUNT)).first()[0] <= tolerance
     return states.select("node.*", "transitions", (F.col("value") + 0.5).alias("value_1p"))

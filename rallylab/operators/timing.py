@@ -48,15 +48,15 @@ def frame_rates(frames: DataFrame, settings: DataFrame) -> DataFrame:
 
 def intervals(frames: DataFrame, settings: DataFrame, *names: str) -> DataFrame:
     """Frames whose previous ``seq`` is logged and timed, with ``interval_us``, ``fps`` and the named settings."""
-    timed = with_previous(frames.where(F.col("ts").isNotNull()), "ts").where(F.col("prev").isNotNull())
-    measured = timed.withColumn("interval_us", F.unix_micros("ts") - F.unix_micros("prev.ts"))
+    timed = with_previous(frames.where(F.col("ts").isNotNull()), "ts").where(F.col("prev_seq").isNotNull())
+    measured = timed.withColumn("interval_us", F.unix_micros("ts") - F.unix_micros("prev_ts"))
     return spread_settings(measured, settings, "fps", *names, log=frames)
 
 
 def slow_spells(frames: DataFrame, settings: DataFrame) -> DataFrame:
     """One row per run of consecutive frames that each took over one and a half frame times."""
     slow = intervals(frames, settings).where(_in_frames_exceeds(F.col("interval_us"), SLOW_INTERVAL_FRAMES))
-    slow = materialize(slow.select(*FRAME_KEY, "interval_us", F.col("prev.ts").alias("began_at")))
+    slow = materialize(slow.select(*FRAME_KEY, "interval_us", F.col("prev_ts").alias("began_at")))
     return (
         running(slow, ["match_id"], "seq", sums={"nth": F.lit(1)})
         .groupBy("match_id", (F.col("seq") - F.col("nth")).alias("spell"))

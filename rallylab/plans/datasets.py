@@ -24,7 +24,9 @@ def collect_training_data(
 
     ``commands_dir`` takes the replies from the ``out_dir`` of :func:`label_with_custom_agent` instead.
     """
-    actions = read_published(spark, f"{commands_dir}/commands") if commands_dir else read_table(spark, data_dir, "actions")
+    actions = (
+        read_published(spark, f"{commands_dir}/commands") if commands_dir else read_table(spark, data_dir, "actions")
+    )
     return _save(examples.label_with_replies(read_table(spark, data_dir, "frames"), actions), out_dir)
 
 

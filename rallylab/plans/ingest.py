@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylab.operators import rounds
-from rallylab.operators.relational import compare, use_all_cores
+from rallylab.operators.relational import compare, keep_matching, use_all_cores
 from rallylab.schemas import FRAME_COLUMNS, FRAME_KEY
 from rallylab.sources import files, replays, results, scenes
 from rallylab.sources.catalog import read_table, read_tables
@@ -65,9 +65,10 @@ def refresh_round_table(spark: SparkSession, data_dir: str, out_dir: str | None
     table = KeyedTable(spark, f"{run_folder(spark, out_dir)}/rounds", initial.schema.toDDL(), rounds.ROUND_KEY)
     table.create(initial)
 
-    delivered = materialize(scenes.newest_frames(scenes.parse_lines(use_all_cores(lines, "line_id"))).select(*FRAME_COLUMNS))
-    touched = delivered.select("match_id").distinct()
-    kept = frames.join(touched, "match_id", "semi").join(delivered, FRAME_KEY, "anti")
+    parsed = scenes.parse_lines(use_all_cores(lines, "line_id"))
+    delivered = materialize(scenes.newest_frames(parsed).select(*FRAME_COLUMNS))
+    touched = materialize(delivered.select("match_id").distinct())
+    kept = keep_matching(frames.distinct(), touched, spread_by="seq").join(delivered, FRAME_KEY, "anti")
     table.replace(touched, rounds.summarize(kept.unionByName(delivered)))
 
     return compare(table.read(before=1), table.read(), rounds.ROUND_KEY).select(

@@ -1,8 +1,8 @@
 """Jobs that train, apply and examine models.
 
 Jobs that train take ``model_dir``, where they save, and ``forest``, the :class:`ForestSettings`. Jobs that only
-apply models load them from ``model_dir``. Without one they use the default location of the collected data,
-where :func:`train_side_policies` saves, and train first if nothing is there yet.
+apply models load them from ``model_dir``. Without one they use the models that :func:`train_side_policies` saved
+for the same data earlier in the same Spark application, and train them first if there are none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,8 +54,12 @@ def train_from_match_logs(
     datasets, store = f"{folder}/datasets", ModelStore(spark, f"{folder}/models")
 
     if not VersionedFolder(spark, datasets).versions():
-        training_csv.write_datasets(examples.label_with_replies(frames, actions, replies.from_key_presses(keys)), datasets)
-    read_back = training_csv.read_datasets(spark, datasets).select("match_id", "seq", "side", "action", *examples.FEATURE_INPUTS)
+        training_csv.write_datasets(
+            examples.label_with_replies(frames, actions, replies.from_key_presses(keys)), datasets
+        )
+    read_back = training_csv.read_datasets(spark, datasets).select(
+        "match_id", "seq", "side", "action", *examples.FEATURE_INPUTS
+    )
     with cached(read_back):
         logged = Examples(examples.with_features(spread_settings(read_back, settings, "difficulty", log=read_back)))
         matches = examples.with_split(read_back.select("match_id", "side").distinct())
@@ -86,12 +90,16 @@ def retrain_and_replace_models(
     return experiments.retrain(collected_examples(spark, data_dir), store, forest)
 
 
-def training_reproducibility(spark: SparkSession, data_dir: str, forest: ForestSettings = ForestSettings()) -> DataFrame:
+def training_reproducibility(
+    spark: SparkSession, data_dir: str, forest: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Check that training twice with the same data and seed gives nearly the same validation accuracy."""
     return experiments.reproducibility(Examples(collected_examples(spark, data_dir)), forest)
 
 
-def landing_feature_ablation(spark: SparkSession, data_dir: str, forest: ForestSettings = ForestSettings()) -> DataFrame:
+def landing_feature_ablation(
+    spark: SparkSession, data_dir: str, forest: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Measure what the predicted landing point adds, by training each side with and without it."""
     return experiments.landing_ablation(Examples(collected_examples(spark, data_dir)), forest)
 
@@ -104,7 +112,9 @@ def tune_policy_forest(
     depths: tuple[int, ...] = (5, 10, 30),
 ) -> DataFrame:
     """Find and save the smallest forest per side that is about as accurate as the best, so replies stay fast."""
-    report, chosen = experiments.tune(Examples(collected_examples(spark, data_dir)), ForestSettings(), tree_counts, depths)
+    report, chosen = experiments.tune(
+        Examples(collected_examples(spark, data_dir)), ForestSettings(), tree_counts, depths
+    )
     ModelStore(spark, run_folder(spark, model_dir)).save(chosen)
     return report
 
@@ -114,7 +124,9 @@ def predict_frame_actions(
 ) -> DataFrame:
     """Give and save the command that each side's saved model would send for every logged frame."""
     policies = saved_models(spark, data_dir, model_dir).load_policies()
-    features = examples.frame_features(*read_tables(spark, data_dir, "frames", "match_settings"), is_live().alias("live"))
+    features = examples.frame_features(
+        *read_tables(spark, data_dir, "frames", "match_settings"), is_live().alias("live")
+    )
     return publish(decide(features, policies), f"{run_folder(spark, out_dir)}/commands")
 
 
@@ -135,7 +147,9 @@ def policy_agreement_by_agent(spark: SparkSession, data_dir: str, model_dir: str
     frames, actions, settings = read_tables(spark, data_dir, "frames", "actions", "match_settings")
     logged = examples.label_with_replies(frames, actions, columns=examples.FEATURE_INPUTS)
     rows = examples.with_features(named_agents(spread_settings(logged, settings, "difficulty", *AGENTS, log=frames)))
-    return reports.agreement(rows, saved_models(spark, data_dir, model_dir).load_policies(), "agent", "side", "difficulty")
+    return reports.agreement(
+        rows, saved_models(spark, data_dir, model_dir).load_policies(), "agent", "side", "difficulty"
+    )
 
 
 def learn_landing_point(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,9 @@ def with_caption_numbers(screens: DataFrame) -> DataFrame:
 
 def to_court(positions: DataFrame) -> DataFrame:
     """Turn screen positions into court positions. Outside hard matches the blocker is at (0, 0)."""
-    shifted = {f"{name}_x": F.try_subtract(f"{name}_x", F.lit(rules.SCREEN_OFFSET_X)) for name, _, _ in _OBJECTS.values()}
+    shifted = {
+        f"{name}_x": F.try_subtract(f"{name}_x", F.lit(rules.SCREEN_OFFSET_X)) for name, _, _ in _OBJECTS.values()
+    }
     blocker = {name: F.when(is_hard(), F.col(name)).otherwise(0) for name in ("blocker_x", "blocker_y")}
     return positions.withColumns(shifted).withColumns(blocker)
 
@@ -101,7 +103,9 @@ def draw_screens(frames: DataFrame, settings: DataFrame) -> DataFrame:
     scores = [F.concat(F.lit(f"{side}: "), f"score_{side.lower()}") for side in rules.SIDES]
     speed = F.concat(F.lit("Speed: ("), "ball_vx", F.lit(", "), "ball_vy", F.lit(")"))
     captions = [F.struct(text.alias("content")) for text in (*scores, speed, speed)]
-    return rows.select("match_id", "seq", "frame", F.array(*objects).alias("object_list"), F.array(*captions).alias("foreground"))
+    return rows.select(
+        "match_id", "seq", "frame", F.array(*objects).alias("object_list"), F.array(*captions).alias("foreground")
+    )
 
 
 def flatten_drawn(screens: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ def rejected(documents: DataFrame) -> DataFrame:
 
 def _with_entries(documents: DataFrame) -> DataFrame:
     places = {side: (F.array_position("attachment.player_num", side) - 1).cast("int") for side in rules.SIDES}
-    return documents.withColumns({f"entry_{side.lower()}": F.get("attachment", place) for side, place in places.items()})
+    return documents.withColumns(
+        {f"entry_{side.lower()}": F.get("attachment", place) for side, place in places.items()}
+    )
 
 
 def final_scores(valid: DataFrame) -> DataFrame:
@@ -82,8 +84,8 @@ class ResultStore:
         self.quarantine = KeyedTable(spark, f"{path}/quarantine", f"{schema}, reason string", ["doc_id"])
 
     def load(self, documents: DataFrame, batch_id: int | None = None) -> None:
-        self.quarantine.upsert(rejected(documents), batch_id)
-        self.documents.upsert(accepted(documents), batch_id)
+        self.quarantine.upsert(rejected(documents).distinct(), batch_id)
+        self.documents.upsert(latest(accepted(documents), ["match_id"], "doc_id"), batch_id)
 
 
 def write_documents(results: DataFrame, path: str) -> str:
@@ -99,7 +101,9 @@ def write_documents(results: DataFrame, path: str) -> str:
         )
         for side, score, other in zip(rules.SIDES, scores, reversed(scores))
     ]
-    documents = results.select("match_id", "frame_used", F.lit(rules.FINISHED).alias("status"), F.array(*entries).alias("attachment"))
+    documents = results.select(
+        "match_id", "frame_used", F.lit(rules.FINISHED).alias("status"), F.array(*entries).alias("attachment")
+    )
     return VersionedFolder(results.sparkSession, path).commit(documents.write.json)
 
 

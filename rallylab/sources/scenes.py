@@ -85,11 +85,11 @@ class SceneStore:
 
     def load(self, lines: DataFrame, batch_id: int | None = None) -> None:
         with cached(parse_lines(lines)) as parsed:
-            self.quarantine.upsert(rejected(parsed), batch_id)
+            self.quarantine.upsert(rejected(parsed).distinct(), batch_id)
             self.frames.upsert(self._rows(parsed), batch_id)
 
     def _rows(self, parsed: DataFrame) -> DataFrame:
-        return accepted(parsed)
+        return newest_frames(parsed)
 
 
 class MergedSceneStore(SceneStore):
@@ -104,6 +104,8 @@ class MergedSceneStore(SceneStore):
 
     def _rows(self, parsed: DataFrame) -> DataFrame:
         values = F.struct(*FRAME_VALUES)
-        logged = self.frames.read(accepted(parsed).select(*FRAME_KEY), before=1).select(*FRAME_KEY, values.alias("was"))
-        change = F.when(F.col("was").isNull(), "inserted").when(F.col("was") == values, "unchanged").otherwise("updated")
-        return newest_frames(parsed).join(logged, FRAME_KEY, "left").withColumn("change", change).drop("was")
+        delivered = newest_frames(parsed)
+        logged = self.frames.read(before=1).join(delivered, FRAME_KEY, "semi").select(*FRAME_KEY, values.alias("was"))
+        was = F.col("was")
+        change = F.when(was.isNull(), "inserted").when(was == values, "unchanged").otherwise("updated")
+        return delivered.join(logged, FRAME_KEY, "left").withColumn("change", change).drop("was")

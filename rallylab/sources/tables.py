@@ -12,20 +12,22 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallylab.operators.relational import compare, latest
+from rallylab.operators.relational import compare, estimated_bytes, keep_matching, latest
 from rallylab.sources import files
 
 _MARKER = "_COMMITTED"
 
 
 class Version(NamedTuple):
+    """A committed folder. It stands for all versions from ``since`` up to its own ``number``."""
+
     number: int
-    full: bool
+    since: int
     path: str
 
 
 class VersionedFolder:
-    """Numbered versions under one path. A *full* version replaces all before it; any other adds to them."""
+    """Numbered versions under one path."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -35,14 +37,18 @@ class VersionedFolder:
         found = []
         for marker in files.find(self.spark, self.path, f"*/{_MARKER}"):
             folder = marker.removesuffix(f"/{_MARKER}")
-            number, kind, _ = folder.rpartition("/")[2].split("-")
-            found.append(Version(int(number), kind == "full", folder))
+            since, number, _ = folder.rpartition("/")[2].split("-")
+            found.append(Version(int(number), int(since), folder))
         return sorted(found)
 
     def current(self, before: int | None = None) -> list[Version]:
-        """The versions that make up the content, now or as it was before the version ``before``."""
-        versions = [version for version in self.versions() if before is None or version.number < before]
-        return versions[max((i for i, version in enumerate(versions) if version.full), default=0) :]
+        """The versions that make up the content, oldest first; with ``before``, the content before that version."""
+        needed = []
+        for version in reversed(self.versions()):
+            if before is None or version.number < before:
+                needed.insert(0, version)
+                before = version.since
+        return needed
 
     def latest_path(self) -> str:
         versions = self.versions()
@@ -50,8 +56,8 @@ class VersionedFolder:
             raise FileNotFoundError(f"Nothing has been saved in {self.path}.")
         return versions[-1].path
 
-    def commit(self, write: Callable[[str], object], *, full: bool = True, number: int | None = None) -> str:
-        """Let ``write`` fill a new version, and return its folder.
+    def commit(self, write: Callable[[str], object], number: int | None = None, since: int = 0) -> str:
+        """Let ``write`` fill a new version, which by default replaces all earlier ones, and return its folder.
 
         A ``number`` that already exists is not written again, so a replayed batch counts once.
         """
@@ -60,7 +66,7 @@ class VersionedFolder:
             number = max(taken, default=-1) + 1
         if number in taken:
             return taken[number]
-        folder = f"{self.path}/{number:08d}-{'full' if full else 'part'}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/{since:08d}-{number:08d}-{uuid.uuid4().hex[:8]}"
         write(folder)
         files.touch(self.spark, f"{folder}/{_MARKER}")
         return folder
@@ -83,9 +89,8 @@ class AppendTable:
         self._folder = VersionedFolder(spark, path)
         self._reader = spark.read.schema(schema)
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch and return it as stored."""
-        return self._reader.parquet(self._folder.commit(rows.write.parquet, full=False, number=batch_id))
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        self._folder.commit(rows.write.parquet, batch_id, since=batch_id)
 
     def read(self) -> DataFrame:
         return self._reader.parquet(*[version.path for version in self._folder.current()])
@@ -95,64 +100,70 @@ class KeyedTable:
     """A Parquet table with one row per key. An upsert writes only its own rows; reading merges them in.
 
     Of two rows for a key, the one with the higher value in the column ``newest`` counts, null being lowest, so
-    the order of upserts does not matter. Without such a column the later write counts. After ``max_parts``
-    upserts the table is written out in full, which keeps reading cheap.
+    the order of upserts does not matter. Without such a column the later write counts. Whenever ``fan_in``
+    folders stand for equally many upserts they are written as one. That keeps folders few while a row is
+    rewritten only a logarithmic number of times.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], newest: str = "_version", max_parts: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        newest: str = "_version",
+        fan_in: int = 16,
     ):
         self._folder = VersionedFolder(spark, path)
         self._reader = spark.read.schema(f"{schema}, _deleted boolean, _version bigint")
         self._key = list(key)
         self._newest = newest
-        self._max_parts = max_parts
+        self._fan_in = fan_in
 
     def create(self, rows: DataFrame) -> None:
-        """Store ``rows``, whose keys must be unique, as the first content unless the table already has one."""
-        self._folder.commit(self._stamp(rows, 0).write.parquet, number=0)
-
-    def next_number(self) -> int:
-        return max((version.number for version in self._folder.versions()), default=-1) + 1
+        """Store ``rows`` as the first content, unless the table already has one."""
+        self.upsert(rows, 0)
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Merge ``rows`` in, all at once or not at all. Streams pass their batch id as ``number``."""
-        number = self.next_number() if number is None else number
-        stored = self._folder.current()
-        rows = self._stamp(rows, number)
-        compact = len(stored) >= self._max_parts
-        if compact:
-            rows = self._resolve(self._scan(stored).unionByName(rows))
-        self._folder.commit(rows.write.parquet, full=compact, number=number)
+        """Merge in ``rows``, whose keys must be unique, all or none. Streams pass their batch id as ``number``."""
+        self._write(rows.withColumn("_deleted", F.lit(False)), number)
 
     def replace(self, scope: DataFrame, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows`` the only content within ``scope`` (see :meth:`read`), writing just the differences."""
         changes = compare(self.read(scope, before=number), rows, self._key).where(F.col("change") != "unchanged")
-        self.upsert(changes.withColumn("_deleted", F.col("change") == "deleted").drop("change"), number)
+        self._write(changes.withColumn("_deleted", F.col("change") == "deleted").drop("change"), number)
 
     def read(self, scope: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The rows, now or before a version. With ``scope``, only those matching its key columns' values."""
+        """The rows, now or before a version. With ``scope``, only those that match it in its key columns."""
         versions = self._folder.current(before)
-        base = self._scan([version for version in versions if version.full], scope)
-        parts = self._scan([version for version in versions if not version.full], scope)
-        if all(version.full for version in versions):
-            rows = base
-        elif versions[0].full:
-            touched = parts.select(*self._key)
-            merged = self._resolve(base.join(touched, self._key, "semi").unionByName(parts))
-            rows = base.join(touched, self._key, "anti").unionByName(merged)
+        if len(versions) < 2:
+            rows = self._scan(versions, scope)
+        elif estimated_bytes(self._scan(versions[:1])) > 4 * estimated_bytes(self._scan(versions[1:])):
+            # Most of the oldest folder is untouched, and need not go through the merge.
+            base, changes = self._scan(versions[:1], scope), self._scan(versions[1:], scope)
+            merged = self._merge(base.join(changes, self._key, "semi").unionByName(changes))
+            rows = base.join(changes, self._key, "anti").unionByName(merged).select(*base.columns)
         else:
-            rows = self._resolve(parts)
-        return rows.select(*base.columns).drop("_deleted", "_version")
+            rows = self._merge(self._scan(versions, scope))
+        return rows.where(~F.col("_deleted")).drop("_deleted", "_version")
+
+    def _write(self, rows: DataFrame, number: int | None) -> None:
+        stored = self._folder.current(number)
+        if number is None:
+            number = stored[-1].number + 1 if stored else 0
+        rows = rows.withColumn("_version", F.lit(number).cast("long"))
+
+        span = 1
+        while (number + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        absorbed = [version for version in stored if version.since > number - span]
+        if absorbed:
+            rows = self._merge(self._scan(absorbed).unionByName(rows))
+        self._folder.commit(rows.write.parquet, number, since=absorbed[0].since if absorbed else number)
 
     def _scan(self, versions: list[Version], scope: DataFrame | None = None) -> DataFrame:
         rows = self._reader.parquet(*[version.path for version in versions])
-        return rows if scope is None else rows.join(scope, scope.columns, "semi").select(*rows.columns)
-
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self._key, F.struct(self._newest)).where(~F.col("_deleted"))
+        return rows if scope is None else keep_matching(rows, scope, spread_by=self._key[-1])
 
-    @staticmethod
-    def _stamp(rows: DataFrame, number: int) -> DataFrame:
-        marked = rows if "_deleted" in rows.columns else rows.withColumn("_deleted", F.lit(False))
-        return marked.withColumn("_version", F.lit(number).cast("long"))
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self._key, F.struct(self._newest))

@@ -71,7 +71,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     text = {name: F.get("fields", index) for index, name in enumerate(FIELDS)}
     typed = F.struct(*[_typed(text[name], data_type).alias(name) for name, data_type in FRAME_TYPES.items()])
 
-    checks = {"unknown side": F.col("side").isin(*rules.SIDES), "wrong number of fields": F.size("fields") == len(FIELDS)}
+    checks = {
+        "unknown side": F.col("side").isin(*rules.SIDES),
+        "wrong number of fields": F.size("fields") == len(FIELDS),
+    }
     for name in FRAME_COLUMNS:
         if name != "ts":
             readable = F.col("typed")[name].isNotNull()
@@ -89,7 +92,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_collected(spark: SparkSession, data_dir: str, csv_1p: str | None = None, csv_2p: str | None = None) -> DataFrame:
+def parse_collected(
+    spark: SparkSession, data_dir: str, csv_1p: str | None = None, csv_2p: str | None = None
+) -> DataFrame:
     """Parse the files at the sides' paths or, if neither is given, the ``training_lines`` table."""
     paths = {side: path for side, path in zip(rules.SIDES, (csv_1p, csv_2p)) if path}
     lines = read_collected_lines(spark, paths) if paths else read_table(spark, data_dir, "training_lines")

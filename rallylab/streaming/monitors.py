@@ -10,13 +10,13 @@ from rallylab.functions.clock import MICROS_PER_SECOND, frame_rate, is_slow
 from rallylab.functions.court import expected_status, is_hard, is_live, vertical_speed
 from rallylab.functions.text import failures
 from rallylab.operators.motion import PADDLES
-from rallylab.operators.rounds import leads_to
 from rallylab.operators.sequences import block_of, running
 from rallylab.operators.settings import spread_settings
 from rallylab.schemas import FRAME_KEY
 from rallylab.sources.tables import AppendTable, KeyedTable
 from rallylab.streaming.job import StreamingJob
 from rallylab.streaming.state import pair_once
+from rallylab.workspace import cached
 
 
 class FrameRates(StreamingJob):
@@ -32,7 +32,12 @@ class FrameRates(StreamingJob):
     _BITMAP_SIZE = 1 << 15
 
     def __init__(
-        self, spark: SparkSession, path: str, settings: DataFrame, window: str = "10 seconds", watermark: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        settings: DataFrame,
+        window: str = "10 seconds",
+        watermark: str | None = None,
     ):
         super().__init__(spark, path)
         self._settings = settings
@@ -51,7 +56,8 @@ class FrameRates(StreamingJob):
             F.min(F.unix_micros("ts")).alias("first_us"),
             F.max(F.unix_micros("ts")).alias("last_us"),
         )
-        parts = parts.withColumn("window_start", F.col("window.start")).drop("window").withColumnRenamed("from_seq", "seq")
+        start = F.col("window.start").alias("window_start")
+        parts = parts.select("match_id", start, F.col("from_seq").alias("seq"), "frames", "first_us", "last_us")
         return self._for_stateful_batches(parts, self._update).outputMode("update")
 
     def _update(self, parts: DataFrame, batch_id: int) -> None:
@@ -62,7 +68,11 @@ class FrameRates(StreamingJob):
         windows = (
             spread_settings(stored, self._settings, "fps", log=stored)
             .groupBy(*self.KEY)
-            .agg(F.sum("frames").alias("frame_count"), rate.alias("frame_rate"), is_slow(rate, F.max("fps")).alias("slow"))
+            .agg(
+                F.sum("frames").alias("frame_count"),
+                rate.alias("frame_rate"),
+                is_slow(rate, F.max("fps")).alias("slow"),
+            )
         )
         self._windows.upsert(windows, batch_id)
 
@@ -95,15 +105,11 @@ class RuleAlerts(StreamingJob):
             vertical_speed().alias("prev_speed"),
             *[F.col(name).alias(f"prev_{name}") for name in ("frame", "ball_served", *PADDLES, "blocker_x")],
         )
-        previous = [F.col(name).alias(name.removeprefix("prev_")) for name in as_previous.columns if name not in FRAME_KEY]
-        steps = (
-            pair_once(rows, as_previous.where(F.col("seq").isNotNull()), ["match_id"])
-            .withColumn("prev", F.struct(F.lit(True).alias("live"), *previous))
-            .where(leads_to("prev", "frame"))
-        )
+        pairs = pair_once(rows, as_previous.where(F.col("seq").isNotNull()), ["match_id"])
+        steps = pairs.where(motion.change("frame") == 1)
         legal = [F.abs(motion.paddle_step(side)).isin(0, rules.PADDLE_SPEED) for side in rules.SIDES]
         broken = {
-            "ball_speed": F.col("prev.ball_served") & ~motion.change("speed").isin(0, 1),
+            "ball_speed": F.col("prev_ball_served") & ~motion.change("speed").isin(0, 1),
             "paddle_step": ~(legal[0] & legal[1]),
             "blocker_step": (F.col("frame") >= 3) & (F.abs(motion.change("blocker_x")) != rules.BLOCKER_SPEED),
         }
@@ -130,7 +136,7 @@ class Stalls(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._bursts = AppendTable(spark, f"{path}/bursts", self._BURSTS)
+        self._bursts = KeyedTable(spark, f"{path}/bursts", self._BURSTS, ["match_id", "began"], newest="last")
         self._stalls = KeyedTable(spark, f"{path}/stalls", self.SCHEMA, FRAME_KEY)
 
     def writer(self, frames: DataFrame) -> DataStreamWriter:
@@ -139,8 +145,10 @@ class Stalls(StreamingJob):
         return self._checkpointed(rows).foreachBatch(self._update)
 
     def _update(self, frames: DataFrame, batch_id: int) -> None:
-        touched = self._bursts.append(self._find_bursts(frames), batch_id).select("match_id")
-        self._stalls.replace(touched, self._silences(self._bursts.read().join(touched, "match_id", "semi")), batch_id)
+        with cached(self._find_bursts(frames)) as bursts:
+            self._bursts.upsert(bursts, batch_id)
+            touched = bursts.select("match_id")
+            self._stalls.replace(touched, self._silences(self._bursts.read(touched)), batch_id)
 
     @staticmethod
     def _find_bursts(frames: DataFrame) -> DataFrame:
@@ -148,8 +156,9 @@ class Stalls(StreamingJob):
         seconds = frames.groupBy("match_id", F.floor(F.col("micros") / MICROS_PER_SECOND).alias("second")).agg(
             F.min("micros").alias("began"), F.max(F.struct("micros", "seq", "frame", "live")).alias("last")
         )
+        ends = F.array(F.timestamp_micros("began"), F.timestamp_micros("last.micros"))
         return (
-            seconds.withColumn("instant", F.explode(F.array(F.timestamp_micros("began"), F.timestamp_micros("last.micros"))))
+            seconds.withColumn("instant", F.explode(ends))
             .groupBy("match_id", block_of(frames, "second"), F.session_window("instant", "1 second"))
             .agg(F.min("began").alias("began"), F.max("last").alias("last"))
             .select("match_id", "began", "last")

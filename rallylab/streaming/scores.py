@@ -9,7 +9,7 @@ from rallylab.operators import standings
 from rallylab.operators.scoring import score_rounds
 from rallylab.schemas import FRAME_KEY
 from rallylab.sources import results
-from rallylab.sources.tables import AppendTable, KeyedTable
+from rallylab.sources.tables import KeyedTable
 from rallylab.streaming.job import StreamingJob
 from rallylab.workspace import cached
 
@@ -27,7 +27,7 @@ class Scoreboard(StreamingJob):
     def __init__(self, spark: SparkSession, path: str, settings: DataFrame):
         super().__init__(spark, path)
         self._settings = settings
-        self._ends = AppendTable(spark, f"{path}/round_ends", self.ENDS)
+        self._ends = KeyedTable(spark, f"{path}/round_ends", self.ENDS, FRAME_KEY)
         self._board = KeyedTable(spark, f"{path}/scoreboard", self.SCHEMA, FRAME_KEY)
 
     def writer(self, frames: DataFrame) -> DataStreamWriter:
@@ -35,9 +35,11 @@ class Scoreboard(StreamingJob):
         return self._checkpointed(ends).foreachBatch(self._update)
 
     def _update(self, ends: DataFrame, batch_id: int) -> None:
-        touched = self._ends.append(ends, batch_id).select("match_id")
-        history = self._ends.read().join(touched, "match_id", "semi").distinct()
-        self._board.replace(touched, score_rounds(history, self._settings).drop("game_over_score"), batch_id)
+        with cached(ends.distinct()) as arrived:
+            self._ends.upsert(arrived, batch_id)
+            touched = arrived.select("match_id")
+            scored = score_rounds(self._ends.read(touched), self._settings)
+            self._board.replace(touched, scored.drop("game_over_score"), batch_id)
 
     def read(self) -> DataFrame:
         return self._board.read()
@@ -90,29 +92,23 @@ class Standings(StreamingJob):
             )
         )
         latest = F.greatest("last_played", "last_added")
-        with cached(changes):
-            updated = (
-                changes.join(self._standings.read(changes.select(*self.KEY), before=batch_id), self.KEY, "left")
-                .withColumns({name: F.coalesce(name, F.lit(0)) + F.col(f"more_{name}") for name in figures})
-                .select(
-                    *self.KEY,
-                    *figures,
-                    F.try_divide("wins", "played").alias("win_rate"),
-                    latest.alias("last_played"),
-                    (latest.eqNullSafe(F.col("last_removed")) & ~latest.eqNullSafe(F.col("last_added"))).alias("stale"),
-                )
-            )
-            with cached(updated):
-                self._standings.upsert(self._refresh_stale(updated), batch_id)
+        stale = latest.eqNullSafe(F.col("last_removed")) & ~latest.eqNullSafe(F.col("last_added"))
+        updated = (
+            changes.join(self._standings.read(before=batch_id), self.KEY, "left")
+            .withColumns({name: F.coalesce(name, F.lit(0)) + F.col(f"more_{name}") for name in figures})
+            .withColumns({"win_rate": F.try_divide("wins", "played"), "last_played": latest, "stale": stale})
+            .select(*self.KEY, *figures, "win_rate", "last_played", "stale")
+        )
+        with cached(updated):
+            self._standings.upsert(self._refresh_stale(updated).drop("stale"), batch_id)
 
     def _refresh_stale(self, updated: DataFrame) -> DataFrame:
         """A maximum cannot be taken back. Where a correction removed the latest match, look it up afresh."""
-        stale = updated.where("stale").select(*self.KEY)
-        if not stale.isEmpty():
-            played = standings.appearances(results.final_scores(self.store.documents.read()), self._settings)
-            fresh = played.join(stale, self.KEY, "semi").groupBy(*self.KEY).agg(F.max("ended_at").alias("fresh"))
-            updated = updated.join(fresh, self.KEY, "left").withColumn("last_played", F.coalesce("fresh", "last_played"))
-        return updated.drop("stale", "fresh")
+        if updated.where("stale").isEmpty():
+            return updated
+        played = standings.appearances(results.final_scores(self.store.documents.read()), self._settings)
+        fresh = played.groupBy(*self.KEY).agg(F.max("ended_at").alias("last_played"))
+        return updated.drop("last_played").join(fresh, self.KEY)
 
     def read(self) -> DataFrame:
         return self._standings.read()

@@ -4,23 +4,62 @@ Spark's own ``dropDuplicates`` and stream-stream join keep every row until a wat
 lose whatever comes later. Frames are numbered, so here a finished row costs one bit instead: state is a
 bitmap per segment of 4,096 frames, plus only those rows that still wait for their partner. The segment is
 also the shuffle key, so a long match is spread over many tasks.
+
+All columns must be integers or booleans. Rows travel as matrices of longs, one per segment and Arrow batch.
 """
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructField
 
-SEGMENT_BITS = 12
-SEGMENT_SIZE = 1 << SEGMENT_BITS
+SEGMENT_SIZE = 4096
 _NULL = np.iinfo(np.int64).min
 
+# Columns of a matrix: the row's seq, which half of a pair it is, and then its values.
+_SEQ, _HALF, _VALUES = 0, 1, 2
+
+
+def _value_fields(rows: DataFrame, by: Sequence[str]) -> list[StructField]:
+    return [field for field in rows.schema if field.name not in (*by, "seq")]
+
+
+def _encode(rows: DataFrame, by: Sequence[str], half: int, width: int) -> DataFrame:
+    values = [F.coalesce(F.col(field.name).cast("long"), F.lit(_NULL)) for field in _value_fields(rows, by)]
+    cells = [F.col("seq"), F.lit(half), *values] + [F.lit(0)] * (width - _VALUES - len(values))
+    return rows.select(*by, *[cell.cast("long").alias(f"cell{i}") for i, cell in enumerate(cells)])
+
+
+def _decode(rows: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    return rows.withColumns({field.name: F.nullif(field.name, F.lit(_NULL)).cast(field.dataType) for field in fields})
+
+
+def _longs(*names: str) -> str:
+    return ", ".join(f"{name} bigint" for name in names)
+
 
-def _by_segment(rows: DataFrame, by: Sequence[str]):
-    return rows.withColumn("segment", F.shiftright("seq", SEGMENT_BITS)).groupBy(*by, "segment")
+def _by_segment(encoded: DataFrame, by: Sequence[str]) -> GroupedData:
+    """Group rows by segment. They are packed, and their copies dropped, before the shuffle."""
+
+    def differs(rows: np.ndarray) -> np.ndarray:
+        return np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)])
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in filter(len, batches):
+            rows = batch.to_numpy(np.int64)
+            identity = rows[:, : len(by) + _VALUES]
+            order = np.lexsort(identity.T[::-1])
+            keys, cells = np.hsplit(rows[order[differs(identity[order])]], [len(by)])
+            segments = np.column_stack([keys, cells[:, _SEQ] // SEGMENT_SIZE])
+            starts = np.flatnonzero(differs(segments))
+            packed = pd.DataFrame(segments[starts], columns=[*by, "segment"])
+            yield packed.assign(matrix=[part.tobytes() for part in np.split(cells, starts[1:])])
+
+    return encoded.mapInPandas(pack, f"{_longs(*by, 'segment')}, matrix binary").groupBy(*by, "segment")
 
 
 def _finished(state: GroupState) -> np.ndarray:
@@ -29,58 +68,61 @@ def _finished(state: GroupState) -> np.ndarray:
     return np.unpackbits(np.frombuffer(state.get[0], np.uint8)).astype(bool)
 
 
-def first_arrivals(frames: DataFrame) -> DataFrame:
-    """Pass each ``match_id`` and ``seq`` on once, however late its repeats come."""
-    columns = frames.columns
+def _unfinished(matrices: Sequence[bytes], width: int, finished: np.ndarray) -> np.ndarray:
+    """The rows whose ``seq`` is not finished, once each, in order of ``seq`` and half."""
+    rows = np.frombuffer(b"".join(matrices), np.int64).reshape(-1, width)
+    rows = rows[~finished[rows[:, _SEQ] % SEGMENT_SIZE]]
+    return rows[np.unique(rows[:, _SEQ] % SEGMENT_SIZE * 2 + rows[:, _HALF], return_index=True)[1]]
+
+
+def _output(group: tuple, cells: np.ndarray, names: Sequence[str]) -> pd.DataFrame:
+    keys = np.tile(np.array(group[:-1], np.int64), (len(cells), 1))
+    return pd.DataFrame(np.hstack([keys, cells]), columns=names)
 
-    def unseen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+
+def first_arrivals(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Pass each ``by`` and ``seq`` on once, however late its repeats come."""
+    fields = _value_fields(rows, by)
+    names, width = [*by, "seq", *[field.name for field in fields]], _VALUES + len(fields)
+
+    def unseen(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         seen = _finished(state)
         for batch in batches:
-            offsets, first = np.unique(batch["seq"].to_numpy() % SEGMENT_SIZE, return_index=True)
-            yield batch[columns].take(first[~seen[offsets]])
-            seen[offsets] = True
+            fresh = _unfinished(batch["matrix"], width, seen)
+            seen[fresh[:, _SEQ] % SEGMENT_SIZE] = True
+            yield _output(group, np.delete(fresh, _HALF, axis=1), names)
         state.update((np.packbits(seen).tobytes(),))
 
-    return _by_segment(frames, ["match_id"]).applyInPandasWithState(
-        unseen, frames.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
+    segments = _by_segment(_encode(rows, by, 0, width), by)
+    passed = segments.applyInPandasWithState(
+        unseen, _longs(*names), "seen binary", "append", GroupStateTimeout.NoTimeout
     )
+    return _decode(passed, fields)
 
 
 def pair_once(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
     """Inner-join two streams on ``by`` and ``seq``, giving each pair once, whichever half arrives first.
 
-    Repeats of a half must be equal. The other columns must be integers or booleans, named apart.
+    Repeats of a half must be equal, and the other columns of the halves must be named apart.
     """
-    key = [*by, "seq"]
-    halves = [[field for field in half.schema if field.name not in key] for half in (left, right)]
-    slots = [f"value{i}" for i in range(max(map(len, halves)))]
-    layout = ["seq", "half", *slots]
-    names = [[field.name for field in fields] for fields in halves]
-
-    def as_longs(rows: DataFrame, half: int) -> DataFrame:
-        values = [F.coalesce(F.col(name).cast("long"), F.lit(_NULL)) for name in names[half]]
-        values += [F.lit(0).cast("long")] * (len(slots) - len(values))
-        return rows.select(*key, F.lit(half).alias("half"), *[value.alias(slot) for value, slot in zip(values, slots)])
+    left_fields, right_fields = _value_fields(left, by), _value_fields(right, by)
+    names = [*by, "seq", *[field.name for field in left_fields + right_fields]]
+    left_end, right_end = _VALUES + len(left_fields), _VALUES + len(right_fields)
+    width = max(left_end, right_end)
 
     def pair(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        paired = _finished(state)
-        waiting = np.frombuffer(state.get[1] if state.exists else b"", np.int64).reshape(-1, len(layout))
+        paired, waiting = _finished(state), state.get[1] if state.exists else b""
         for batch in batches:
-            arrived = np.column_stack([batch[name].to_numpy(np.int64) for name in layout])
-            rows = np.concatenate([waiting, arrived[~paired[arrived[:, 0] % SEGMENT_SIZE]]])
-            # One row per seq and half, in that order: the halves of a pair are then neighbours.
-            rows = rows[np.unique(rows[:, 0] % SEGMENT_SIZE * 2 + rows[:, 1], return_index=True)[1]]
-            lefts = np.flatnonzero(rows[:-1, 0] == rows[1:, 0])
-            paired[rows[lefts, 0] % SEGMENT_SIZE] = True
-            waiting = rows[~paired[rows[:, 0] % SEGMENT_SIZE]]
-            if len(lefts):
-                values = {name: rows[lefts + half, 2 + i] for half in (0, 1) for i, name in enumerate(names[half])}
-                yield pd.DataFrame({**dict(zip(by, group)), "seq": rows[lefts, 0], **values})
-        state.update((np.packbits(paired).tobytes(), waiting.tobytes()))
-
-    fields = [field for half in halves for field in half]
-    output = left.select(*key, *[F.lit(0).cast("long").alias(field.name) for field in fields]).schema
-    pairs = _by_segment(as_longs(left, 0).union(as_longs(right, 1)), by).applyInPandasWithState(
-        pair, output, "paired binary, waiting binary", "append", GroupStateTimeout.NoTimeout
-    )
-    return pairs.withColumns({field.name: F.nullif(field.name, F.lit(_NULL)).cast(field.dataType) for field in fields})
+            rows = _unfinished([waiting, *batch["matrix"]], width, paired)
+            seq = rows[:, _SEQ]
+            lefts = np.flatnonzero(seq[:-1] == seq[1:])
+            paired[seq[lefts] % SEGMENT_SIZE] = True
+            waiting = rows[~paired[seq % SEGMENT_SIZE]].tobytes()
+            cells = [seq[lefts], rows[lefts, _VALUES:left_end], rows[lefts + 1, _VALUES:right_end]]
+            yield _output(group, np.column_stack(cells), names)
+        state.update((np.packbits(paired).tobytes(), waiting))
+
+    segments = _by_segment(_encode(left, by, 0, width).union(_encode(right, by, 1, width)), by)
+    state_schema = "paired binary, waiting binary"
+    pairs = segments.applyInPandasWithState(pair, _longs(*names), state_schema, "append", GroupStateTimeout.NoTimeout)
+    return _decode(pairs, left_fields + right_fields)

@@ -35,7 +35,9 @@ def _sorted(table: pa.Table) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows, in any order. Doubles may differ by rounding."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     actual, expected = _sorted(actual), _sorted(expected)
     for field in actual.schema:

@@ -88,7 +88,9 @@ def league(results: list[tuple]) -> dict[str, list[dict]]:
 
 
 def scene(row: dict) -> dict:
-    return {name: row[name] for name in SCENE_SCALARS} | {name: [row[x], row[y]] for name, (x, y) in SCENE_PAIRS.items()}
+    return {name: row[name] for name in SCENE_SCALARS} | {
+        name: [row[x], row[y]] for name, (x, y) in SCENE_PAIRS.items()
+    }
 
 
 def _instant(row: dict) -> str | None:
@@ -107,7 +109,9 @@ def csv_line(row: dict, action: str = "NONE", **changes) -> str:
 def lines(texts: list[str], side: str = "1P", first_id: int = 0) -> list[dict]:
     """Rows for either table of raw lines."""
     numbered = enumerate(texts, first_id)
-    return [{"line_id": i, "file_name": "log", "received_at": at(i), "side": side, "line": text} for i, text in numbered]
+    return [
+        {"line_id": i, "file_name": "log", "received_at": at(i), "side": side, "line": text} for i, text in numbered
+    ]
 
 
 def _messy_match(rng: random.Random, match_id: int, length: int) -> list[dict]:
@@ -119,8 +123,12 @@ def _messy_match(rng: random.Random, match_id: int, length: int) -> list[dict]:
         over = row["status"] != rules.ALIVE or chance() < 0.01
         row = row | {
             "seq": row["seq"] + (1 if chance() < 0.95 else rng.choice([2, 3, 70, 10**12])),
-            "ts": row["ts"] + timedelta(microseconds=rng.choice([16_667] * 20 + [25_000, 25_001, 60_000] * 3 + [0, -40_000, 10**6, 10**6 + 1])),
-            "frame": 0 if over and chance() < 0.8 else row["frame"] + (1 if chance() < 0.96 else rng.choice([2, 97, 98, 149])),
+            "ts": row["ts"] + timedelta(
+                microseconds=rng.choice([16_667] * 20 + [25_000, 25_001, 60_000] * 3 + [0, -40_000, 10**6, 10**6 + 1])
+            ),
+            "frame": 0 if over and chance() < 0.8 else row["frame"] + (
+                1 if chance() < 0.96 else rng.choice([2, 97, 98, 149])
+            ),
             "status": rules.ALIVE if chance() < 0.95 else rng.choice([*rules.OUTCOMES * 3, "GAME_OVER"]),
             "ball_served": not over and (chance() < 0.99 if row["ball_served"] else chance() < 0.4),
             "serving_side": rng.choice([*rules.SIDES * 5, " 1P,\"", ""]) if over else row["serving_side"],
@@ -145,7 +153,9 @@ def _messy_match(rng: random.Random, match_id: int, length: int) -> list[dict]:
 
 def _messy_screen(rng: random.Random, row: dict) -> dict:
     names = rng.choices(["ball", "board_1p", "board_2p", "obstacle", "Ball", None], k=rng.randrange(8))
-    objects = [{"image_id": name, "x": rng.choice([None, 20, 480]), "y": rng.choice([None, 59, 250, 431])} for name in names]
+    objects = [
+        {"image_id": name, "x": rng.choice([None, 20, 480]), "y": rng.choice([None, 59, 250, 431])} for name in names
+    ]
     texts = ["1P: 3", "1P: 1", "2P: 0", "2P: 003", "1P: 2\n", "2P: -1", "1P: 1234567890", "2P: ٣", None]
     texts += ["Speed: (7, -7)", "Speed: (-41, 41)", "Speed: (7,-7)"]
     captions = [{"content": text} for text in rng.choices(texts, k=rng.randrange(12))]
@@ -159,7 +169,14 @@ def _messy_document(rng: random.Random, doc_id: int) -> dict:
     one, two = doc["attachment"]
     damage = [{"status": "FAIL"}, {"status": None}, {"frame_used": None}, {"attachment": None}]
     damaged_entries = [[], [one], [two, one], [one, one], [one, None], [one, two, two]]
-    for change in ({"score": None}, {"score": -1}, {"rank": None}, {"status": "pass"}, {"ball_speed": [1]}, {"ball_speed": None}):
+    for change in (
+        {"score": None},
+        {"score": -1},
+        {"rank": None},
+        {"status": "pass"},
+        {"ball_speed": [1]},
+        {"ball_speed": None},
+    ):
         damaged_entries.append([one | change, two])
     damage += [{"attachment": entries} for entries in damaged_entries]
     return doc | (rng.choice(damage) if rng.random() < 0.3 else {})
@@ -179,7 +196,9 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
 
     def answer(row: dict, side: str) -> dict:
         held = rules.COMMANDS[row["seq"] // 90 % 3]
-        action = held if side == "2P" and rng.random() < 0.99 else rng.choice([*rules.COMMANDS * 2, "RESET", "none", "", None])
+        action = held if side == "2P" and rng.random() < 0.99 else rng.choice(
+            [*rules.COMMANDS * 2, "RESET", "none", "", None]
+        )
         delay = timedelta(microseconds=rng.choice([-1, 0, 10**6, 10**6 + 1, *rng.sample(range(40_000), 8)]))
         return reply(row["seq"], side, action, match_id=row["match_id"], ts=row["ts"] and row["ts"] + delay)
 
@@ -207,12 +226,16 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "match_settings": [endurance, *others],
         "frames": as_delivered([row for row in some(0.98) if row["match_id"] != 29]),
-        "actions": as_delivered([answer(row, side) for side, share in zip(sides, (0.9, 1, 0.02)) for row in some(share)]),
+        "actions": as_delivered(
+            [answer(row, side) for side, share in zip(sides, (0.9, 1, 0.02)) for row in some(share)]
+        ),
         "key_presses": as_delivered([press(row, side) for side in sides for row in some(0.1)]),
         "scene_lines": lines([cut_off(json_line(row)) for row in as_delivered(observed)]),
         "training_lines": [
             line | {"side": rng.choice(sides)}
-            for line in lines([cut_off(csv_line(row, rng.choice([*rules.COMMANDS, ""]))) for row in as_delivered(some(0.2))])
+            for line in lines(
+                [cut_off(csv_line(row, rng.choice([*rules.COMMANDS, ""]))) for row in as_delivered(some(0.2))]
+            )
         ],
         "replays": as_delivered([_messy_screen(rng, row) for row in some(0.1)]),
         "result_docs": rng.sample([_messy_document(rng, doc_id) for doc_id in range(500)], 500),

@@ -11,7 +11,9 @@ from tests.made_up import frame, settings
 
 def test_options_reach_the_job(spark, logs, tmp_path, capsys):
     data = logs(
-        frames=[frame(9, status="GAME_2P_WIN")], match_settings=[settings(game_over_score=1, agent_1p="old", agent_2p="new")]
+        frames=[frame(9, status="GAME_2P_WIN")], match_settings=[
+            settings(game_over_score=1, agent_1p="old", agent_2p="new")
+        ]
     )
     cli.main(["compare_with_baseline", data, "--candidate", "new", "--baseline", "old", "--out-dir", str(tmp_path)])
     assert "duel_win_rate" in capsys.readouterr().out
@@ -21,7 +23,11 @@ def test_options_reach_the_job(spark, logs, tmp_path, capsys):
 
 @pytest.mark.parametrize(
     ("arguments", "shown"),
-    [([], "stream_scoreboard"), (["train_side_policies"], "--min-leaf-share"), (["label_with_custom_agent"], "MODULE:CLASS")],
+    [
+        ([], "stream_scoreboard"),
+        (["train_side_policies"], "--min-leaf-share"),
+        (["label_with_custom_agent"], "MODULE:CLASS"),
+    ],
 )
 def test_help(arguments, shown, capsys):
     with pytest.raises(SystemExit):

@@ -66,7 +66,9 @@ def test_harmless_faults_in_json_lines_are_tolerated(spark, logs):
         ({"ts": None, "frame": "x", "2P": {"ball": "x"}, "1P": scene(frame(0, ball_x=1))}, (None, 0, 1)),
     ]
     data = logs(scene_lines=lines([json_line(frame(seq), **changes) for seq, (changes, _) in enumerate(cases)]))
-    rows = ingest.ingest_scene_logs(spark, data).orderBy("seq").select("ts", "blocker_x", "ball_x").toArrow().to_pylist()
+    rows = (
+        ingest.ingest_scene_logs(spark, data).orderBy("seq").select("ts", "blocker_x", "ball_x").toArrow().to_pylist()
+    )
     assert [tuple(row.values()) for row in rows] == [expected for _, expected in cases]
 
 
@@ -97,7 +99,9 @@ def test_a_folder_of_json_lines_loads_with_later_lines_winning(spark, tmp_path):
         os.utime(path, (1000 + age, 1000 + age))
     for _ in range(2):
         loaded = ingest.ingest_scene_logs(spark, "unused", f"{tmp_path}/out", jsonl_dir=f"{tmp_path}/in")
-        assert sorted(map(tuple, loaded.select("seq", "ball_x", "line_id").collect())) == [(0, 1, 0), (1, 2, 2), (2, 3, 5)]
+        assert (
+            sorted(map(tuple, loaded.select("seq", "ball_x", "line_id").collect())) == [(0, 1, 0), (1, 2, 2), (2, 3, 5)]
+        )
         assert SceneStore(spark, f"{tmp_path}/out").quarantine.read().count() == 2
 
 
@@ -130,7 +134,9 @@ def test_csv_files_load_by_side_and_invalid_lines_are_quarantined(spark, tmp_pat
     loaded = datasets.load_training_csv(spark, "unused", f"{tmp_path}/out", f"{tmp_path}/1.csv", f"{tmp_path}/2.csv")
     rows = loaded.collect()
     assert len({row.line_id for row in rows}) == 3
-    assert sorted((row.side, row.action, row.blocker_x) for row in rows) == [("1P", "MOVE_LEFT", 0)] + [("2P", "NONE", None)] * 2
+    assert sorted(
+        (row.side, row.action, row.blocker_x) for row in rows
+    ) == [("1P", "MOVE_LEFT", 0)] + [("2P", "NONE", None)] * 2
     quarantine = read_published(spark, f"{tmp_path}/out/quarantine").collect()
     assert {row.line: row.reason for row in quarantine} == refused
     assert all(row.file_name.endswith("1.csv") for row in quarantine)
@@ -144,7 +150,9 @@ def test_collecting_again_replaces_both_datasets(spark, logs, tmp_path):
     assert written.read_text().splitlines() == [",".join(FIELDS), csv_line(frame(1), ball_served="true")]
 
     one = logs(frames=[frame(2)], actions=[reply(2, "1P", "NONE")])
-    assert [(row.seq, row.side) for row in datasets.collect_training_data(spark, one, str(tmp_path)).collect()] == [(2, "1P")]
+    assert [
+        (row.seq, row.side) for row in datasets.collect_training_data(spark, one, str(tmp_path)).collect()
+    ] == [(2, "1P")]
 
 
 def test_a_corrected_document_replaces_both_rows_and_an_invalid_one_nothing(spark, logs, tmp_path):
@@ -153,7 +161,9 @@ def test_a_corrected_document_replaces_both_rows_and_an_invalid_one_nothing(spar
     for data in (first, later, later, first):
         rows = ingest.ingest_result_documents(spark, data, str(tmp_path))
     assert sorted((row.side, row.doc_id, row.score) for row in rows.collect()) == [("1P", 2, 1), ("2P", 2, 3)]
-    assert [(row.doc_id, row.reason) for row in ResultStore(spark, str(tmp_path)).quarantine.read().collect()] == [(3, "not finished")]
+    assert [
+        (row.doc_id, row.reason) for row in ResultStore(spark, str(tmp_path)).quarantine.read().collect()
+    ] == [(3, "not finished")]
 
 
 def test_published_documents_and_screens_have_the_games_layout(spark, logs, tmp_path):
@@ -166,7 +176,9 @@ def test_published_documents_and_screens_have_the_games_layout(spark, logs, tmp_
     for _ in range(2):
         matches.score_matches(spark, data, str(tmp_path))
     expected = document(0, 1, 0, 1)
-    assert records("documents") == [{name: expected[name] for name in ("match_id", "frame_used", "status", "attachment")}]
+    assert records("documents") == [
+        {name: expected[name] for name in ("match_id", "frame_used", "status", "attachment")}
+    ]
 
     ingest.export_replay_frames(spark, data, str(tmp_path))
     (screen,) = records("screens")

@@ -67,7 +67,9 @@ def test_elo_equals_a_day_by_day_loop(case):
             chance = 1 / (1 + 10 ** ((ratings[game["opponent"]] - ratings[game["agent"]]) / 400))
             surprises[game["agent"]].append(game["earned"] - chance)
         for agent, values in surprises.items():
-            expected[agent, day] = pytest.approx((len(values), ratings[agent], ratings[agent] + 32 * np.mean(values)), rel=1e-12)
+            expected[agent, day] = pytest.approx(
+                (len(values), ratings[agent], ratings[agent] + 32 * np.mean(values)), rel=1e-12
+            )
             ratings[agent] += 32 * np.mean(values)
     rows = league.daily_elo_ratings(*case).collect()
     assert len(rows) == len(expected)

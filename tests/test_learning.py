@@ -12,7 +12,9 @@ from tests.made_up import at, frame, reply, settings
 
 def test_learned_landing_point_beats_the_formula_on_held_out_matches(spark, sample_logs):
     rows = training.learn_landing_point(spark, sample_logs).collect()
-    (exact,) = stated(sample_logs, "landed_approaches", "SELECT count(*) n, sum(miss * miss) squares FROM result").to_pylist()
+    (exact,) = stated(
+        sample_logs, "landed_approaches", "SELECT count(*) n, sum(miss * miss) squares FROM result"
+    ).to_pylist()
     assert sum(row.examples for row in rows) == exact["n"]
     assert sum(row.examples * row.formula_rmse**2 for row in rows) == pytest.approx(exact["squares"])
     assert len(rows) == 4 and all(row.model_rmse < row.formula_rmse for row in rows)
@@ -27,7 +29,10 @@ def test_miss_risk_is_calibrated_and_ranks_held_out_misses_higher(spark, sample_
     risks = training.predict_miss_risk(spark, sample_logs).toPandas()
     train, validation = (risks[risks["split"] == split] for split in ("train", "validation"))
     assert train.risk.mean() == pytest.approx(train.missed.mean(), abs=0.03)
-    assert np.greater.outer(validation.risk[validation.missed].values, validation.risk[~validation.missed].values).mean() > 0.6
+    assert (
+        np.greater.outer(validation.risk[validation.missed].values, validation.risk[~validation.missed].values)
+        .mean() > 0.6
+    )
 
 
 def test_miss_risk_covers_wild_shots(at_scale, messy_logs):
@@ -63,7 +68,13 @@ def test_there_are_no_more_styles_than_distinct_points(spark, logs, habits):
 
 def test_planted_kinds_of_miss_are_told_apart(spark, logs):
     frames = [
-        frame(seq, match_id=match_id, ball_x=180, platform_1p_x=4 * seq * (match_id % 2), status="GAME_2P_WIN" if seq == 30 else "GAME_ALIVE")
+        frame(
+            seq,
+            match_id=match_id,
+            ball_x=180,
+            platform_1p_x=4 * seq * (match_id % 2),
+            status="GAME_2P_WIN" if seq == 30 else "GAME_ALIVE",
+        )
         for match_id in range(8)
         for seq in range(31)
     ]
@@ -83,7 +94,15 @@ def test_only_a_match_unlike_its_agents_others_and_within_the_rules_is_flagged(s
         for seq in range(100):
             row = frame(seq, match_id=match_id, ball_y=500 if (match_id, seq) == (11, 50) else 250)
             frames.append(row)
-            actions.append(reply(seq, "1P", "NONE", match_id=match_id, ts=at(seq / 60 + rng.uniform(0.001, 0.002) * (8 if sluggish else 1))))
+            actions.append(
+                reply(
+                    seq,
+                    "1P",
+                    "NONE",
+                    match_id=match_id,
+                    ts=at(seq / 60 + rng.uniform(0.001, 0.002) * (8 if sluggish else 1)),
+                )
+            )
     data = logs(frames=frames, actions=actions, match_settings=[settings(i) for i in range(12)])
     rows = training.flag_anomalous_matches(spark, data).collect()
     assert len(rows) == 12

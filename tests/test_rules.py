@@ -35,7 +35,9 @@ def test_status_bounds_are_strict_and_a_win_outranks_a_draw(spark):
 
 
 def landings(spark, rows: list[tuple]) -> list[float]:
-    return evaluate(spark, landing_x(F.col("target")), "ball_x int, ball_y int, ball_vx int, ball_vy int, target int", rows)
+    return evaluate(
+        spark, landing_x(F.col("target")), "ball_x int, ball_y int, ball_vx int, ball_vy int, target int", rows
+    )
 
 
 def test_landing_points(spark):
@@ -65,7 +67,13 @@ def test_landing_point_equals_a_trace_from_wall_to_wall(spark):
 
     rng = random.Random(0)
     rows = [
-        (rng.randint(0, 200), rng.randint(0, 500), rng.randint(-44, 44), rng.choice([-1, 1]) * rng.randint(1, 41), target)
+        (
+            rng.randint(0, 200),
+            rng.randint(0, 500),
+            rng.randint(-44, 44),
+            rng.choice([-1, 1]) * rng.randint(1, 41),
+            target,
+        )
         for target in [70, 420] * 200
     ]
     assert landings(spark, rows) == [trace(*row) for row in rows]
@@ -103,7 +111,11 @@ def test_rule_baseline_rests_within_its_dead_zone(spark):
 
 
 def test_settings_are_filled_and_checked(spark, logs):
-    rows = [settings(1), settings(2, difficulty="hard", game_over_score=16, init_vel=0), settings(3, difficulty="EASY", init_vel=30)]
+    rows = [
+        settings(1),
+        settings(2, difficulty="hard", game_over_score=16, init_vel=0),
+        settings(3, difficulty="EASY", init_vel=30),
+    ]
     assert tuples(health.validate_match_settings(spark, logs(match_settings=rows)), "*") == [
         (1, "NORMAL", 3, 7, 3, "", True, False),
         (2, "hard", 16, 0, 0, "difficulty,game_over_score,init_vel", False, False),
@@ -143,7 +155,9 @@ def test_slices(spark, logs):
     for match_id, ((x, vx, vy, step), _, out_vx) in enumerate(cases):
         place = {"match_id": match_id, "ball_x": x, "ball_y": 405 if vy > 0 else 85}
         frames.append(frame(0, **place, ball_vx=vx, ball_vy=vy, platform_1p_x=x - 30, platform_2p_x=x - 30))
-        frames.append(frame(1, **place, ball_vx=out_vx, ball_vy=-vy, platform_1p_x=x - 30 + step, platform_2p_x=x - 30 + step))
+        frames.append(
+            frame(1, **place, ball_vx=out_vx, ball_vy=-vy, platform_1p_x=x - 30 + step, platform_2p_x=x - 30 + step)
+        )
     found = tuples(events.classify_slices(spark, logs(frames=frames)), "match_id", "slice_kind", "expected_vx", "ok")
     assert found == [(match_id, kind, out_vx, True) for match_id, (_, kind, out_vx) in enumerate(cases)]
 
@@ -152,18 +166,31 @@ def ace() -> dict[str, list[dict]]:
     """1P serves to the right, the ball meets both walls, and 2P, who never moves, misses it in frame 52."""
     frames = [frame(0, ball_y=410, ball_vx=0, ball_vy=0, ball_served=False)]
     for first, last, x, vx in ((1, 14, 95, 7), (15, 42, 190, -7), (43, 52, 0, 7)):
-        frames += [frame(n, ball_x=x + vx * (n - first), ball_y=417 - 7 * n, ball_vx=vx, ball_vy=-7) for n in range(first, last + 1)]
+        frames += [
+            frame(n, ball_x=x + vx * (n - first), ball_y=417 - 7 * n, ball_vx=vx, ball_vy=-7)
+            for n in range(first, last + 1)
+        ]
     frames[-1]["status"] = "GAME_1P_WIN"
-    actions = [reply(n, side, "SERVE_TO_RIGHT" if (n, side) == (0, "1P") else "NONE") for n in range(52) for side in ("1P", "2P")]
+    actions = [
+        reply(n, side, "SERVE_TO_RIGHT" if (n, side) == (0, "1P") else "NONE")
+        for n in range(52)
+        for side in ("1P", "2P")
+    ]
     return {"frames": frames, "actions": actions, "match_settings": [settings()]}
 
 
 def test_one_whole_round(spark, logs):
     data = logs(**ace())
-    assert tuples(matches.summarize_rounds(spark, data), "*") == [(1, 1, 0, 52, 53, 52, "1P", 1, "GAME_1P_WIN", 7, -7, True)]
+    assert tuples(matches.summarize_rounds(spark, data), "*") == [
+        (1, 1, 0, 52, 53, 52, "1P", 1, "GAME_1P_WIN", 7, -7, True)
+    ]
     assert tuples(events.serve_events(spark, data), "seq", "direction", "forced", "ok") == [(1, "RIGHT", False, True)]
-    assert tuples(rallies.rally_shots(spark, data), "kind", "end_seq", "shot_result", "wall_hits") == [("SERVE", 52, "WON", 2)]
-    assert tuples(matches.evaluate_agents(spark, data), "agent", "misses", "win_rate") == [("rf", 0, None), ("rule", 1, None)]
+    assert tuples(
+        rallies.rally_shots(spark, data), "kind", "end_seq", "shot_result", "wall_hits"
+    ) == [("SERVE", 52, "WON", 2)]
+    assert tuples(
+        matches.evaluate_agents(spark, data), "agent", "misses", "win_rate"
+    ) == [("rf", 0, None), ("rule", 1, None)]
 
 
 def test_audit_finds_and_saves_only_the_planted_faults(spark, logs, tmp_path):
@@ -180,7 +207,11 @@ def test_audit_finds_and_saves_only_the_planted_faults(spark, logs, tmp_path):
         ("status", 53, 1),
     ]
     violations = read_published(spark, f"{tmp_path}/violations")
-    assert tuples(violations, "seq", "rule_name", "side") == [(1, "serve", None), (52, "paddle", "2P"), (52, "status", None)]
+    assert tuples(violations, "seq", "rule_name", "side") == [
+        (1, "serve", None),
+        (52, "paddle", "2P"),
+        (52, "status", None),
+    ]
 
 
 def test_collisions_that_were_due(spark, logs):
@@ -202,4 +233,6 @@ def test_collisions_that_were_due(spark, logs):
         for seq in (0, 1)
     ]
     audited = events.audit_bounce_positions(spark, logs(frames=frames, match_settings=[settings(6, difficulty="HARD")]))
-    assert tuples(audited, "match_id", "surface", "verdict") == [(i, *case[2]) for i, case in enumerate(cases) if case[2]]
+    assert tuples(audited, "match_id", "surface", "verdict") == [
+        (i, *case[2]) for i, case in enumerate(cases) if case[2]
+    ]

@@ -50,12 +50,12 @@ def test_a_replayed_batch_is_appended_once(spark, rows, tmp_path):
 
 
 def test_newest_edition_wins_in_any_order_and_across_compaction(spark, rows, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, KEY, newest="edition", max_parts=3)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, KEY, newest="edition", fan_in=2)
     table.create(rows((1, 1, None, "stored"), (1, 2, None, "stored")))
     for edition in (5, 9, 2, 9, 7):
         table.upsert(rows((1, 1, edition, None if edition == 9 else "old"), (2, edition, edition, "new")))
     assert content(table.read()) == [(1, 1, 9, None), (1, 2, None, "stored")] + [(2, n, n, "new") for n in (2, 5, 7, 9)]
-    assert len(VersionedFolder(spark, str(tmp_path)).current()) <= 3
+    assert [version[:2] for version in VersionedFolder(spark, str(tmp_path)).current()] == [(3, 0), (5, 4)]
     assert content(table.read(before=1)) == [(1, 1, None, "stored"), (1, 2, None, "stored")]
 
 
@@ -67,3 +67,12 @@ def test_replace_changes_only_its_scope_and_writes_only_differences(spark, rows,
         table.replace(wanted.select("owner"), wanted)
         assert content(table.read()) == content(wanted) + [(2, 1, 0, "other")]
         assert read_published(spark, str(tmp_path)).count() == differences
+
+
+def test_a_removed_row_stays_removed_when_later_writes_are_merged(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, KEY, fan_in=2)
+    table.create(rows(*[(owner, 1, owner, "stored") for owner in range(5000)]))
+    table.upsert(rows((1, 1, 0, "changed")))
+    table.replace(rows((2, 0, 0, "")).select("owner"), rows())
+    table.upsert(rows((3, 1, 0, "changed")))
+    assert content(table.read().where("owner < 4")) == [(0, 1, 0, "stored"), (1, 1, 0, "changed"), (3, 1, 0, "changed")]
