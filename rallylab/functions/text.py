@@ -26,8 +26,3 @@ def parse_instant(text: Column) -> Column:
 def first_failure(checks: dict[str, Column]) -> Column:
     """The name of the first check that is false or null; null if all hold."""
     return F.coalesce(*[F.when(~holds.eqNullSafe(True), name) for name, holds in checks.items()])
-
-
-def failures(broken: dict[str, Column]) -> Column:
-    """An array with the name of every condition that is true."""
-    return F.array_compact(F.array(*[F.when(condition, name) for name, condition in broken.items()]))

@@ -1,15 +1,17 @@
 """Checking logged matches against the rules of the game."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallylab import rules
 from rallylab.functions import motion
-from rallylab.functions.chunks import CHUNK_KEY, count_members, seq_mask
+from rallylab.functions.chunks import CHUNK_KEY, chunk_of, count_members, seq_mask
 from rallylab.functions.court import expected_status, is_hard, vertical_speed
-from rallylab.functions.text import failures
 from rallylab.operators import flight
-from rallylab.operators.motion import PADDLES
+from rallylab.operators.relational import computed_once
 from rallylab.operators.replies import with_replies
 from rallylab.operators.rounds import steps, with_rounds
 from rallylab.operators.sequences import unmask
@@ -25,40 +27,67 @@ def wrong_statuses(frames: DataFrame) -> DataFrame:
     )
 
 
-def check_rules(frames: DataFrame, actions: DataFrame, settings: DataFrame) -> DataFrame:
-    """Apply all six rules in one pass over the frames.
+class Check(NamedTuple):
+    """A rule's verdict per frame, null where it does not apply. ``side`` tells apart checks of the same rule."""
+
+    rule: str
+    ok: Column
+    side: str | None = None
+
 
-    The findings have one row per chunk and check, with the number of frames ``checked`` and the bit mask of
-    those that are ``broken``. They are compact enough to keep for :func:`violations` and :func:`rule_summary`.
+def _findings(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One row per chunk and check, with bit masks of the frames that were ``checked`` and that are ``broken``.
+
+    Findings are compact enough to keep for both :func:`violations` and :func:`rule_summary`.
     """
-    status_ok = (F.col("status") == expected_status()).alias("status_ok")
-    rows = steps(frames, *flight.SCENE, "serving_side", status_ok, depth=2)
-    rows = with_replies(with_rounds(rows, frames, settings, "difficulty", "init_vel"), actions, to_previous=True)
-    rows = flight.with_slices(flight.with_contacts(rows))
-    checks = [
-        ("status", None, F.col("status_ok")),
-        ("serve", None, motion.serve_ok()),
-        *[("paddle", side, motion.paddle_step(side) == motion.expected_paddle_step(side)) for side in rules.SIDES],
-        ("blocker", None, motion.blocker_ok()),
-        ("speedup", None, motion.speedup_ok()),
-        ("slice", None, F.col("ball_vx") == F.col("expected_vx")),
-    ]
-    verdicts = rows.select(*CHUNK_KEY, "seq", *[ok.alias(f"ok{i}") for i, (_, _, ok) in enumerate(checks)])
+    verdicts = {f"ok{index}": check for index, check in enumerate(checks)}
     findings = [
         F.struct(
-            F.lit(rule).alias("rule_name"),
-            F.lit(side).cast("string").alias("side"),
-            F.count(f"ok{i}").alias("checked"),
-            seq_mask(~F.col(f"ok{i}")).alias("broken"),
-            F.min(F.when(~F.col(f"ok{i}"), F.col("seq"))).alias("first_broken"),
+            F.lit(check.rule).alias("rule_name"),
+            F.lit(check.side).cast("string").alias("side"),
+            seq_mask(F.col(name).isNotNull()).alias("checked"),
+            seq_mask(~F.col(name)).alias("broken"),
+            F.min(F.when(~F.col(name), F.col("seq"))).alias("first_broken"),
         )
-        for i, (rule, side, _) in enumerate(checks)
+        for name, check in verdicts.items()
     ]
     return (
-        verdicts.groupBy(*CHUNK_KEY).agg(F.array(*findings).alias("findings")).select(*CHUNK_KEY, F.inline("findings"))
+        computed_once(rows, **{name: check.ok for name, check in verdicts.items()})
+        .groupBy(*CHUNK_KEY)
+        .agg(F.array(*findings).alias("findings"))
+        .select(*CHUNK_KEY, F.inline("findings"))
     )
 
 
+def check_rules(frames: DataFrame, actions: DataFrame, settings: DataFrame) -> DataFrame:
+    """The findings for all six rules of play, from one pass over the frames."""
+    status_ok = (F.col("status") == expected_status()).alias("status_ok")
+    rows = steps(frames, *flight.SCENE, "serving_side", status_ok, depth=2)
+    rows = with_replies(with_rounds(rows, frames, settings, "difficulty", "init_vel"), actions, to_previous=True)
+    checks = [
+        Check("status", F.col("status_ok")),
+        Check("serve", motion.serve_ok()),
+        *[Check("paddle", motion.paddle_step(side) == motion.expected_paddle_step(side), side) for side in rules.SIDES],
+        Check("blocker", motion.blocker_ok()),
+        Check("speedup", motion.speedup_ok()),
+        Check("slice", F.col("ball_vx") == F.col("expected_vx")),
+    ]
+    return _findings(flight.with_slices(flight.with_contacts(rows)), checks)
+
+
+def check_round_starts(frames: DataFrame) -> DataFrame:
+    """The findings for the rules that hold from the reset of the court until the serve."""
+    waiting, first = ~F.col("ball_served"), F.col("frame") == 0
+    centred = (F.col("platform_1p_x") == rules.PADDLE_START_X) & (F.col("platform_2p_x") == rules.PADDLE_START_X)
+    checks = [
+        Check("court_reset", F.when(first, centred & waiting)),
+        Check("ball_on_paddle", F.when(waiting, motion.ball_on_paddle())),
+        Check("ball_at_rest", F.when(waiting, (F.col("ball_vx") == 0) & (F.col("ball_vy") == 0))),
+        Check("served_in_time", F.when(waiting, F.col("frame") < rules.FORCED_SERVE_FRAME)),
+    ]
+    return _findings(frames.where(first | waiting).select("*", chunk_of()), checks)
+
+
 def violations(findings: DataFrame) -> DataFrame:
     """One row per broken check. ``side`` is set for the paddle rule, which is checked once per paddle."""
     return unmask(findings, "broken").select("match_id", "seq", "rule_name", "side")
@@ -67,27 +96,12 @@ def violations(findings: DataFrame) -> DataFrame:
 def rule_summary(findings: DataFrame) -> DataFrame:
     """Checks, violations and the first violation per match and rule."""
     return findings.groupBy("match_id", "rule_name").agg(
-        F.sum("checked").alias("checked"),
+        count_members("checked").alias("checked"),
         count_members("broken").alias("violations"),
         F.min("first_broken").alias("first_violation_seq"),
     )
 
 
-def wrong_round_starts(frames: DataFrame) -> DataFrame:
-    """One row per frame and rule that it breaks between the reset of the court and the serve."""
-    waiting, first = ~F.col("ball_served"), F.col("frame") == 0
-    centred = F.array(*PADDLES) == F.array_repeat(F.lit(rules.PADDLE_START_X), len(PADDLES))
-    broken = {
-        "paddles_not_centred": first & ~centred,
-        "served_at_reset": first & ~waiting,
-        "ball_off_paddle": waiting & ~motion.ball_on_paddle(),
-        "ball_moving": waiting & ((F.col("ball_vx") != 0) | (F.col("ball_vy") != 0)),
-        "serve_overdue": waiting & (F.col("frame") >= rules.FORCED_SERVE_FRAME),
-    }
-    rule_name = F.explode(failures(broken)).alias("rule_name")
-    return frames.where(first | waiting).select("match_id", "seq", "frame", rule_name).distinct()
-
-
 def played_settings(frames: DataFrame, settings: DataFrame) -> DataFrame:
     """Per match: the serve speed and the blocker that its frames show, and whether its settings say the same.
 

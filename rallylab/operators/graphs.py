@@ -11,6 +11,7 @@ from rallylab.workspace import materialize
 
 _BYTES_PER_VALUE = 64
 _HOPS_PER_WRITE = 3
+_MAX_SHORTCUT = 1 << 30
 
 
 class Graph:
@@ -51,38 +52,50 @@ class Graph:
         return salted.drop("_shards").join(copies.drop("_shards").hint("merge"), [end, "_salt"]).drop("_salt")
 
 
+def _shortcuts(links: DataFrame) -> DataFrame:
+    """Links that skip each node with exactly two of them. Applied again and again, they double along a chain."""
+    bridges = (
+        links.where(F.col("length").between(1, _MAX_SHORTCUT))
+        .groupBy("src")
+        .agg(F.min("dst").alias("a"), F.max("dst").alias("b"), F.sum("length").alias("length"), F.count("*").alias("n"))
+        .where((F.col("n") == 2) & (F.col("a") != F.col("b")))
+    )
+    both_ways = [F.struct(F.col(src).alias("src"), F.col(dst).alias("dst")) for src, dst in ("ab", "ba")]
+    return bridges.select(F.inline(F.array(*both_ways)), "length")
+
+
 def linked_groups(played: DataFrame, baseline: str) -> DataFrame:
     """Per agent: its opponents, its connected group and its distance in matches from ``baseline``.
 
-    The smallest name and the shortest distance spread along the links together until nothing changes, which
-    takes as many passes as the longest chain has links.
+    The smallest name and the shortest distance spread along the links together until nothing changes. Agents
+    that each met only the next would make that one pass per agent, so such chains get ever longer shortcuts.
     """
-    links = played.select(F.col("agent").alias("src"), F.explode(F.array("agent", "opponent")).alias("dst"))
-    graph = Graph(links.distinct())
-    is_self = F.col("src") == F.col("dst")
-    start = F.struct(F.col("src").alias("group_name"), F.when(F.col("src") == baseline, 0).alias("hops"))
-    agents = graph.edges.where(is_self).select(
-        F.col("src").alias("node"), start.alias("value"), F.lit(0).cast("long").alias("opponents")
-    )
+    length = F.col("length")
+    links = played.select(F.col("agent").alias("src"), F.explode(F.array("agent", "opponent")).alias("dst")).distinct()
+    graph = Graph(links.withColumn("length", (F.col("src") != F.col("dst")).cast("long")))
+    start = F.struct(F.col("src").alias("group_name"), F.when(F.col("src") == baseline, length).alias("hops"))
+    agents = graph.edges.where(length == 0).select(F.col("src").alias("node"), start.alias("value"))
 
+    # An agent's link to itself, of length 0, carries what it already knows into the next pass.
     best = F.struct(
-        F.min("src_value.group_name").alias("group_name"),
-        F.min(F.col("src_value.hops") + (~is_self).cast("int")).alias("hops"),
+        F.min("src_value.group_name").alias("group_name"), F.min(F.col("src_value.hops") + length).alias("hops")
     )
-    hop = [
-        best.alias("value"),
-        F.max(F.when(is_self, F.col("src_value"))).alias("before"),
-        F.count_if(~is_self).alias("opponents"),
-    ]
-    settled = graph.is_empty
-    while not settled:
+    hop = best.alias("value"), F.max(F.when(length == 0, F.col("src_value"))).alias("before")
+    edges = longest = graph.edges
+    while True:
         for _ in range(_HOPS_PER_WRITE):
-            agents = graph.attach(agents, "src").groupBy(F.col("dst").alias("node")).agg(*hop)
+            agents = graph.attach(agents, "src", edges=edges).groupBy(F.col("dst").alias("node")).agg(*hop)
         agents = materialize(agents)
-        settled = agents.where(F.col("value") != F.col("before")).isEmpty()
+        if agents.where(F.col("value") != F.col("before")).isEmpty():
+            break
+        longest = materialize(_shortcuts(longest))
+        edges = edges if longest.isEmpty() else edges.unionByName(longest)
 
-    members = agents.select(F.col("node").alias("agent"), "opponents", "value.*")
+    opponents = graph.edges.groupBy(F.col("src").alias("agent")).agg(F.sum(length).alias("opponents"))
+    members = agents.select(F.col("node").alias("agent"), "value.*")
     sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    return join_lookup(members, sizes, ["group_name"], "agent").select(
-        "agent", "opponents", "group_name", "group_size", F.col("hops").alias("baseline_hops")
+    return (
+        join_lookup(members, sizes, ["group_name"], "agent")
+        .join(opponents, "agent")
+        .select("agent", "opponents", "group_name", "group_size", F.col("hops").cast("int").alias("baseline_hops"))
     )

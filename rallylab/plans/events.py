@@ -50,7 +50,7 @@ def audit_frame_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_round_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each round starts on a reset court, with the ball waiting on the paddle for a timely serve."""
-    return audit.wrong_round_starts(read_table(spark, data_dir, "frames"))
+    return audit.rule_summary(audit.check_round_starts(read_table(spark, data_dir, "frames")))
 
 
 def audit_played_settings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,16 @@
-SELECT match_id, seq, frame, 'paddles_not_centred' AS rule_name FROM unique_frames
-WHERE frame = 0 AND (platform_1p_x <> 80 OR platform_2p_x <> 80)
-UNION ALL
-SELECT match_id, seq, frame, 'served_at_reset' FROM unique_frames WHERE frame = 0 AND ball_served
-UNION ALL
-SELECT match_id, seq, frame, 'ball_off_paddle' FROM unique_frames
-WHERE NOT ball_served AND (ball_y <> if(serving_side = '1P', 410, 80)
-    OR ball_x <> if(serving_side = '1P', platform_1p_x, platform_2p_x)::BIGINT + 15)
-UNION ALL
-SELECT match_id, seq, frame, 'ball_moving' FROM unique_frames WHERE NOT ball_served AND (ball_vx <> 0 OR ball_vy <> 0)
-UNION ALL
-SELECT match_id, seq, frame, 'serve_overdue' FROM unique_frames WHERE NOT ball_served AND frame >= 150
+WITH checks AS (
+    SELECT match_id, seq, unnest(['court_reset', 'ball_on_paddle', 'ball_at_rest', 'served_in_time']) AS rule_name,
+        unnest([
+            CASE WHEN frame = 0 THEN platform_1p_x = 80 AND platform_2p_x = 80 AND NOT ball_served END,
+            CASE WHEN NOT ball_served THEN ball_y = if(serving_side = '1P', 410, 80)
+                AND ball_x = if(serving_side = '1P', platform_1p_x, platform_2p_x)::BIGINT + 15 END,
+            CASE WHEN NOT ball_served THEN ball_vx = 0 AND ball_vy = 0 END,
+            CASE WHEN NOT ball_served THEN frame < 150 END
+        ]) AS ok
+    FROM unique_frames
+    WHERE frame = 0 OR NOT ball_served
+)
+SELECT match_id, rule_name, count(ok) AS checked, count(*) FILTER (NOT ok) AS violations,
+    min(seq) FILTER (NOT ok) AS first_violation_seq
+FROM checks
+GROUP BY match_id, rule_name

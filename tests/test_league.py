@@ -94,6 +94,13 @@ def test_groups_equal_a_breadth_first_search(case):
     assert sorted(map(tuple, league.comparable_agent_groups(*case).collect())) == sorted(expected)
 
 
+def test_a_chain_of_any_length_is_one_group(spark, logs):
+    names = ["rule", *[f"step {i}" for i in range(1, 700)]]
+    chain = made_up.league([(one, two, 3, 0) for one, two in zip(names, names[1:])])
+    rows = league.comparable_agent_groups(spark, logs(**chain)).collect()
+    assert {row.agent: row[2:] for row in rows} == {name: ("rule", 700, hops) for hops, name in enumerate(names)}
+
+
 def test_leaderboard_prefers_a_long_record_to_a_lucky_one(spark, logs):
     results = [("steady", "other", 3, 0)] * 16 + [("steady", "other", 0, 3)] * 4 + [("lucky", "other", 3, 0)]
     board = league.agent_leaderboard(spark, logs(**made_up.league(results)), places=2)
