@@ -136,7 +136,8 @@ def daily_elo(played: DataFrame) -> DataFrame:
         return materialize(rows.groupBy("node").agg(*day_columns))
 
     newcomers = graph.edges.select(F.col("src").alias("node"), F.lit(ELO_START).alias("value"))
-    days = [after_day(newcomers, graph.edges.limit(0))]
+    # A day without matches gives every agent its starting rating.
+    days = [after_day(newcomers, graph.edges.where(F.lit(False)))]
     for date in dates:
         days.append(after_day(days[-1], graph.edges.where(F.col("play_date") == date)))
     history = reduce(DataFrame.union, days).where(F.col("played").isNotNull())

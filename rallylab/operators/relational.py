@@ -22,7 +22,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows)
 
 
-def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+def use_all_cores(rows: DataFrame, *key: Column | str) -> DataFrame:
     """Spread an input that is too small to be split by size, before costly parsing. Large ones stay put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *key) if estimated_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows

@@ -97,7 +97,7 @@ def runs_per_match(actions: DataFrame) -> DataFrame:
         F.lit(True).alias("reversed"),
     )
     return (
-        runs.join(turns.hint("shuffle_hash"), [*held, "last_seq"], "left")
+        runs.join(turns, [*held, "last_seq"], "left")
         .groupBy(*held)
         .agg(
             F.count("*").alias("runs"),

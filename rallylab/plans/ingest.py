@@ -69,7 +69,7 @@ def refresh_round_table(spark: SparkSession, data_dir: str, out_dir: str | None
     delivered = materialize(scenes.newest_frames(parsed).select(*FRAME_COLUMNS))
     touched = materialize(delivered.select("match_id").distinct())
     kept = keep_matching(frames.distinct(), touched, spread_by="seq").join(delivered, FRAME_KEY, "anti")
-    table.replace(touched, rounds.summarize(kept.unionByName(delivered)))
+    table.replace(touched, rounds.summarize(materialize(kept.unionByName(delivered))))
 
     return compare(table.read(before=1), table.read(), rounds.ROUND_KEY).select(
         *rounds.ROUND_KEY, "change", "first_seq", "last_seq", "logged_frames", "round_length", "serve_frame", "outcome"

@@ -2,17 +2,27 @@
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED = {
+_AT_START = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression slows down building the larger plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Logs compress to a few bytes per row and bit masks to less, so tasks are cut smaller than Spark's defaults.
+_UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session; ``settings`` override the recommended ones. Omit ``master`` under spark-submit."""
-    builder = SparkSession.builder.appName("rallylab").config(map={**RECOMMENDED, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session. Omit ``master`` under spark-submit, whose SQL settings win over those suggested here."""
+    builder = SparkSession.builder.appName("rallylab").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.conf.getAll
+    for key in _UNLESS_SET.keys() - given.keys():
+        spark.conf.set(key, _UNLESS_SET[key])
+    return spark

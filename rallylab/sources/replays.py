@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylab import rules
+from rallylab.functions.chunks import chunk_of
 from rallylab.functions.court import expected_status, is_hard
-from rallylab.operators.relational import computed_once
+from rallylab.operators.relational import computed_once, use_all_cores
 from rallylab.operators.scoring import with_scores
 from rallylab.operators.sequences import distinct_rows
 from rallylab.operators.settings import spread_settings
@@ -61,7 +62,8 @@ def recover_frames(screens: DataFrame, settings: DataFrame) -> DataFrame:
     """One row per screen with court positions, velocity, scores and the status that they imply."""
     drawn = {f"{name}_{axis}": _drawn(image_id)[axis] for image_id, (name, _, _) in _OBJECTS.items() for axis in "xy"}
     values = ["ball_x", "ball_y", "ball_vx", "ball_vy", *_POSITIONS[2:], "score_1p", "score_2p"]
-    flat = distinct_rows(with_caption_numbers(screens).withColumns(drawn), "frame", *values)
+    read = with_caption_numbers(use_all_cores(screens, "match_id", chunk_of())).withColumns(drawn)
+    flat = distinct_rows(read, "frame", *values)
     status = F.when(F.col("ball_y").isNotNull() & F.col("ball_vy").isNotNull(), expected_status())
     placed = to_court(spread_settings(flat, settings, "difficulty", log=screens))
     return placed.select("match_id", "seq", "frame", status.alias("status"), *values)
