@@ -7,7 +7,7 @@ from rallylab import rules
 from rallylab.functions.chunks import CHUNK_KEY, chunk_of, count_members, in_mask, seq_mask, without
 from rallylab.functions.commands import command, keyed_command, reply_kind
 from rallylab.functions.court import is_live
-from rallylab.functions.sides import each_side
+from rallylab.functions.sides import each_side, own
 from rallylab.operators.sequences import join_chunks, running, stretch_size, stretches, unmask
 from rallylab.operators.settings import AGENTS, named_agents, with_settings
 
@@ -54,24 +54,30 @@ def with_replies(rows: DataFrame, actions: DataFrame, *, to_previous: bool = Fal
 
 def coverage(frames: DataFrame, actions: DataFrame, key_presses: DataFrame) -> DataFrame:
     """Per match and side, how many live frames were answered, and how many replies are of no use."""
-    key = [*CHUNK_KEY, "side"]
-    unusable = reply_kind(F.col("action")) != "command"
-    shown = frames.groupBy("match_id", chunk_of()).agg(seq_mask().alias("logged"), seq_mask(is_live()).alias("live"))
-    replied = _from_players(actions).groupBy("match_id", chunk_of(), "side")
-    keyed = _from_players(key_presses).groupBy("match_id", chunk_of(), "side")
-    masks = (
-        shown.withColumn("side", each_side())
-        .join(replied.agg(seq_mask().alias("reply"), seq_mask(unusable).alias("unusable")), key, "full")
-        .join(keyed.agg(seq_mask().alias("key")), key, "full")
-        .fillna(0, ["logged", "live", "reply", "unusable", "key"])
+
+    def per_side(log: DataFrame, **sets: Column) -> DataFrame:
+        masks = [
+            seq_mask((F.col("side") == side) & member).alias(f"{name}_{side.lower()}")
+            for name, member in sets.items()
+            for side in rules.SIDES
+        ]
+        return _from_players(log).groupBy("match_id", chunk_of()).agg(*masks)
+
+    chunks = (
+        frames.groupBy("match_id", chunk_of())
+        .agg(seq_mask().alias("logged"), seq_mask(is_live()).alias("live"))
+        .join(per_side(actions, reply=F.lit(True), junk=reply_kind(F.col("action")) != "command"), CHUNK_KEY, "full")
+        .join(per_side(key_presses, key=F.lit(True)), CHUNK_KEY, "full")
+        .fillna(0)
+        .withColumn("side", each_side())
     )
-    live, reply = F.col("live"), F.col("reply")
-    counts = masks.groupBy("match_id", "side").agg(
+    live, reply, key = F.col("live"), own("reply_{}"), own("key_{}")
+    counts = chunks.groupBy("match_id", "side").agg(
         count_members(live).alias("live_frames"),
         count_members(live.bitwiseAND(reply)).alias("replied"),
-        count_members(without(live, reply).bitwiseAND(F.col("key"))).alias("keyed"),
-        count_members(without(live, reply.bitwiseOR(F.col("key")))).alias("unanswered"),
-        count_members(live.bitwiseAND(F.col("unusable"))).alias("invalid_replies"),
+        count_members(without(live, reply).bitwiseAND(key)).alias("keyed"),
+        count_members(without(live, reply.bitwiseOR(key))).alias("unanswered"),
+        count_members(live.bitwiseAND(own("junk_{}"))).alias("invalid_replies"),
         count_members(without(reply, F.col("logged"))).alias("orphan_replies"),
     )
     return counts.withColumn("coverage", F.try_divide(F.col("replied") + F.col("keyed"), "live_frames"))

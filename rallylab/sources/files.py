@@ -31,8 +31,8 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``line_id``, ``file_name``, ``received_at`` and ``line``.
 
-    Ids rise through a file and from older files to newer ones. Only the line count of each file split is
-    gathered for that; the text is not sorted.
+    Ids rise through a file and from older files to newer ones, so they stay the same as long as files are only
+    added. Only the line count of each file split is gathered for that; the text is not sorted.
     """
     split = ["received_at", "file_name", "offset"]
     lines = spark.read.text(path, recursiveFileLookup=True).select(

@@ -223,13 +223,17 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     others = [settings(i, **{name: rng.choice(values) for name, values in choices.items()}) for i in range(3, 290)]
     observed = some(0.1) + [row | {"status": rng.choice([rules.ALIVE, rules.DRAW])} for row in some(0.05)]
     sides = ("1P", "2P", "3P")
+    answers = [answer(row, side) for side, share in zip(sides, (0.9, 1, 0.02)) for row in some(share)]
+    presses = [press(row, side) for side in sides for row in some(0.1)]
+    # Matches that left nothing but one row from one side.
+    answers += [answer(frame(0, match_id=40), "1P"), answer(frame(0, match_id=41), "3P")]
+    presses += [press(frame(0, match_id=42), "2P")]
+    lone_frame = frame(0, match_id=43, ts=None, status=rules.DRAW)
     return {
         "match_settings": [endurance, *others],
-        "frames": as_delivered([row for row in some(0.98) if row["match_id"] != 29]),
-        "actions": as_delivered(
-            [answer(row, side) for side, share in zip(sides, (0.9, 1, 0.02)) for row in some(share)]
-        ),
-        "key_presses": as_delivered([press(row, side) for side in sides for row in some(0.1)]),
+        "frames": as_delivered([lone_frame, *[row for row in some(0.98) if row["match_id"] != 29]]),
+        "actions": as_delivered(answers),
+        "key_presses": as_delivered(presses),
         "scene_lines": lines([cut_off(json_line(row)) for row in as_delivered(observed)]),
         "training_lines": [
             line | {"side": rng.choice(sides)}
