@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rallylab.operators import gaps, reconcile, replies, timing
-from rallylab.operators.relational import latest, use_all_cores
+from rallylab.operators.relational import latest
 from rallylab.operators.settings import validate_settings
 from rallylab.rules import LEARNED_AGENT
 from rallylab.sources import replays, results, scenes
@@ -18,7 +18,7 @@ def validate_match_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches of frames missing from each match, and how many of them delivered lines can restore."""
     frames, lines = read_tables(spark, data_dir, "frames", "scene_lines")
-    return gaps.recoverable_gaps(frames, scenes.accepted(scenes.parse_lines(use_all_cores(lines, "line_id"))))
+    return gaps.recoverable_gaps(frames, scenes.accepted(scenes.parse_lines(lines)))
 
 
 def reply_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

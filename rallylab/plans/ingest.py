@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylab.operators import rounds
-from rallylab.operators.relational import compare, keep_matching, use_all_cores
+from rallylab.operators.relational import compare, keep_matching
 from rallylab.schemas import FRAME_COLUMNS, FRAME_KEY
 from rallylab.sources import files, replays, results, scenes
 from rallylab.sources.catalog import read_table, read_tables
@@ -25,7 +25,7 @@ def ingest_scene_logs(
     """
     lines = files.read_lines(spark, jsonl_dir) if jsonl_dir else read_table(spark, data_dir, "scene_lines")
     store = scenes.SceneStore(spark, run_folder(spark, out_dir))
-    store.load(use_all_cores(lines, "line_id"))
+    store.load(lines)
     return store.frames.read()
 
 
@@ -50,7 +50,7 @@ def merge_scene_deliveries(
     frames, lines = read_tables(spark, data_dir, "frames", "scene_lines")
     store = scenes.MergedSceneStore(spark, run_folder(spark, out_dir), frames)
     for delivery in _by_arrival(lines, deliveries):
-        store.load(use_all_cores(delivery, "line_id"))
+        store.load(delivery)
     return store.frames.read()
 
 
@@ -65,7 +65,7 @@ def refresh_round_table(spark: SparkSession, data_dir: str, out_dir: str | None
     table = KeyedTable(spark, f"{run_folder(spark, out_dir)}/rounds", initial.schema.toDDL(), rounds.ROUND_KEY)
     table.create(initial)
 
-    parsed = scenes.parse_lines(use_all_cores(lines, "line_id"))
+    parsed = scenes.parse_lines(lines)
     delivered = materialize(scenes.newest_frames(parsed).select(*FRAME_COLUMNS))
     touched = materialize(delivered.select("match_id").distinct())
     kept = keep_matching(frames.distinct(), touched, spread_by="seq").join(delivered, FRAME_KEY, "anti")

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylab import rules
+from rallylab.functions.chunks import chunk_of
 from rallylab.functions.text import first_failure, parse_instant
-from rallylab.operators.relational import computed_once, latest
+from rallylab.operators.relational import computed_once, keep_matching, latest, use_all_cores
 from rallylab.operators.sequences import distinct_rows
 from rallylab.schemas import FRAME_COLUMNS, FRAME_KEY, FRAME_TYPES, FRAME_VALUES, FRAMES, SCENE_PAIRS, SCENE_SCALARS
 from rallylab.sources.tables import KeyedTable
-from rallylab.workspace import cached
+from rallylab.workspace import cached, materialize
 
 _SCENE_TYPES = {name: FRAME_TYPES[name] for name in SCENE_SCALARS} | dict.fromkeys(SCENE_PAIRS, "array<int>")
 _SCENE = ", ".join(f"{name}: {data_type}" for name, data_type in _SCENE_TYPES.items())
@@ -30,6 +31,7 @@ def _is_one_object(line: str) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Flatten each line into the frame columns. An invalid line gets a ``reason`` and keeps its text."""
+    lines = use_all_cores(lines, "line_id")
     parsed = computed_once(lines, record=F.when(_is_one_object("line"), F.from_json("line", _RECORD, _STRICT_JSON)))
     record, scene = F.col("record"), F.col("scene")
     top_level = F.struct(*[record[name].alias(name) for name in _SCENE_TYPES])
@@ -105,7 +107,10 @@ class MergedSceneStore(SceneStore):
     def _rows(self, parsed: DataFrame) -> DataFrame:
         values = F.struct(*FRAME_VALUES)
         delivered = newest_frames(parsed)
-        logged = self.frames.read(before=1).join(delivered, FRAME_KEY, "semi").select(*FRAME_KEY, values.alias("was"))
+        # A delivery touches few chunks. While they fit a broadcast, the rest of the table is never shuffled.
+        touched = materialize(accepted(parsed).select("match_id", chunk_of()).distinct())
+        nearby = keep_matching(self.frames.read(before=1).select("*", chunk_of()), touched, spread_by="chunk")
+        logged = nearby.select(*FRAME_KEY, values.alias("was"))
         was = F.col("was")
         change = F.when(was.isNull(), "inserted").when(was == values, "unchanged").otherwise("updated")
         return delivered.join(logged, FRAME_KEY, "left").withColumn("change", change).drop("was")

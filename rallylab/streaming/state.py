@@ -8,7 +8,7 @@ also the shuffle key, so a long match is spread over many tasks.
 All columns must be integers or booleans. Rows travel as matrices of longs, one per segment and Arrow batch.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -34,10 +34,6 @@ def _encode(rows: DataFrame, by: Sequence[str], half: int, width: int) -> DataFr
     return rows.select(*by, *[cell.cast("long").alias(f"cell{i}") for i, cell in enumerate(cells)])
 
 
-def _decode(rows: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    return rows.withColumns({field.name: F.nullif(field.name, F.lit(_NULL)).cast(field.dataType) for field in fields})
-
-
 def _longs(*names: str) -> str:
     return ", ".join(f"{name} bigint" for name in names)
 
@@ -68,36 +64,54 @@ def _finished(state: GroupState) -> np.ndarray:
     return np.unpackbits(np.frombuffer(state.get[0], np.uint8)).astype(bool)
 
 
-def _unfinished(matrices: Sequence[bytes], width: int, finished: np.ndarray) -> np.ndarray:
+def _matrix(parts: Iterable[bytes], width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(parts), np.int64).reshape(-1, width)
+
+
+def _unfinished(rows: np.ndarray, finished: np.ndarray) -> np.ndarray:
     """The rows whose ``seq`` is not finished, once each, in order of ``seq`` and half."""
-    rows = np.frombuffer(b"".join(matrices), np.int64).reshape(-1, width)
     rows = rows[~finished[rows[:, _SEQ] % SEGMENT_SIZE]]
     return rows[np.unique(rows[:, _SEQ] % SEGMENT_SIZE * 2 + rows[:, _HALF], return_index=True)[1]]
 
 
-def _output(group: tuple, cells: np.ndarray, names: Sequence[str]) -> pd.DataFrame:
-    keys = np.tile(np.array(group[:-1], np.int64), (len(cells), 1))
-    return pd.DataFrame(np.hstack([keys, cells]), columns=names)
+def _emit(group: tuple, *cells: np.ndarray) -> pd.DataFrame:
+    """A segment's result as one matrix: its key without the segment, then ``cells``."""
+    keys = np.tile(np.array(group[:-1], np.int64), (len(cells[0]), 1))
+    return pd.DataFrame({"matrix": [np.column_stack([keys, *cells]).tobytes()]})
+
+
+def _with_state(
+    encoded: DataFrame, by: Sequence[str], update: Callable, state_schema: str, fields: Sequence[StructField]
+) -> DataFrame:
+    """Run ``update`` on every segment that has new rows, and unpack what it emits into ``by``, seq and ``fields``."""
+    names = [*by, "seq", *[field.name for field in fields]]
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame(_matrix(batch["matrix"], len(names)), columns=names)
+
+    return (
+        _by_segment(encoded, by)
+        .applyInPandasWithState(update, "matrix binary", state_schema, "append", GroupStateTimeout.NoTimeout)
+        .mapInPandas(unpack, _longs(*names))
+        .withColumns({field.name: F.nullif(field.name, F.lit(_NULL)).cast(field.dataType) for field in fields})
+    )
 
 
 def first_arrivals(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Pass each ``by`` and ``seq`` on once, however late its repeats come."""
     fields = _value_fields(rows, by)
-    names, width = [*by, "seq", *[field.name for field in fields]], _VALUES + len(fields)
+    width = _VALUES + len(fields)
 
     def unseen(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         seen = _finished(state)
         for batch in batches:
-            fresh = _unfinished(batch["matrix"], width, seen)
+            fresh = _unfinished(_matrix(batch["matrix"], width), seen)
             seen[fresh[:, _SEQ] % SEGMENT_SIZE] = True
-            yield _output(group, np.delete(fresh, _HALF, axis=1), names)
+            yield _emit(group, fresh[:, _SEQ], fresh[:, _VALUES:])
         state.update((np.packbits(seen).tobytes(),))
 
-    segments = _by_segment(_encode(rows, by, 0, width), by)
-    passed = segments.applyInPandasWithState(
-        unseen, _longs(*names), "seen binary", "append", GroupStateTimeout.NoTimeout
-    )
-    return _decode(passed, fields)
+    return _with_state(_encode(rows, by, 0, width), by, unseen, "seen binary", fields)
 
 
 def pair_once(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -106,23 +120,19 @@ def pair_once(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame
     Repeats of a half must be equal, and the other columns of the halves must be named apart.
     """
     left_fields, right_fields = _value_fields(left, by), _value_fields(right, by)
-    names = [*by, "seq", *[field.name for field in left_fields + right_fields]]
     left_end, right_end = _VALUES + len(left_fields), _VALUES + len(right_fields)
     width = max(left_end, right_end)
 
     def pair(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         paired, waiting = _finished(state), state.get[1] if state.exists else b""
         for batch in batches:
-            rows = _unfinished([waiting, *batch["matrix"]], width, paired)
+            rows = _unfinished(_matrix([waiting, *batch["matrix"]], width), paired)
             seq = rows[:, _SEQ]
             lefts = np.flatnonzero(seq[:-1] == seq[1:])
             paired[seq[lefts] % SEGMENT_SIZE] = True
             waiting = rows[~paired[seq % SEGMENT_SIZE]].tobytes()
-            cells = [seq[lefts], rows[lefts, _VALUES:left_end], rows[lefts + 1, _VALUES:right_end]]
-            yield _output(group, np.column_stack(cells), names)
+            yield _emit(group, seq[lefts], rows[lefts, _VALUES:left_end], rows[lefts + 1, _VALUES:right_end])
         state.update((np.packbits(paired).tobytes(), waiting))
 
-    segments = _by_segment(_encode(left, by, 0, width).union(_encode(right, by, 1, width)), by)
-    state_schema = "paired binary, waiting binary"
-    pairs = segments.applyInPandasWithState(pair, _longs(*names), state_schema, "append", GroupStateTimeout.NoTimeout)
-    return _decode(pairs, left_fields + right_fields)
+    halves = _encode(left, by, 0, width).union(_encode(right, by, 1, width))
+    return _with_state(halves, by, pair, "paired binary, waiting binary", left_fields + right_fields)
