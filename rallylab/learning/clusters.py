@@ -14,6 +14,7 @@ from rallylab.operators.rounds import ROUND_KEY
 from rallylab.workspace import materialize
 
 _POINTS_PER_TASK = 500_000
+_MAX_PASSES = 2_000
 _MAX_SEEDS = 20
 _HALF_COURT = rules.COURT_WIDTH / 2
 
@@ -34,12 +35,12 @@ def kmeans(points: DataFrame, features: Sequence[str], clusters: int) -> tuple[D
     ordered = points.repartition(1 + rows // _POINTS_PER_TASK, *points.columns).sortWithinPartitions(*features)
     wanted = min(clusters, distinct)
     for seed in range(_MAX_SEEDS):
-        trainer = KMeans(k=wanted, seed=seed, initSteps=2 + seed, maxIter=300, tol=0.0, predictionCol="cluster")
+        trainer = KMeans(k=wanted, seed=seed, initSteps=2 + seed, maxIter=_MAX_PASSES, tol=0.0, predictionCol="cluster")
         model = trainer.fit(assembler.transform(ordered))
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
+        if model.summary.numIter < _MAX_PASSES and sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             break
     else:
-        raise RuntimeError(f"k-means left a cluster empty with each of {_MAX_SEEDS} seeds.")
+        raise RuntimeError(f"k-means did not settle, or left a cluster empty, with each of {_MAX_SEEDS} seeds.")
 
     centres = [centre.tolist() for centre in model.clusterCenters()]
     centre = [F.lit(list(axis))[F.col("cluster")] for axis in zip(*centres)]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallylab.operators.relational import broadcast_limit, join_lookup, shuffle_tasks
-from rallylab.workspace import materialize
+from rallylab.workspace import Iteration, materialize
 
 _BYTES_PER_VALUE = 64
 _HOPS_PER_WRITE = 3
@@ -82,10 +82,11 @@ def linked_groups(played: DataFrame, baseline: str) -> DataFrame:
     )
     hop = best.alias("value"), F.max(F.when(length == 0, F.col("src_value"))).alias("before")
     edges = longest = graph.edges
+    iteration = Iteration()
     while True:
         for _ in range(_HOPS_PER_WRITE):
             agents = graph.attach(agents, "src", edges=edges).groupBy(F.col("dst").alias("node")).agg(*hop)
-        agents = materialize(agents)
+        agents = iteration.advance(agents)
         if agents.where(F.col("value") != F.col("before")).isEmpty():
             break
         longest = materialize(_shortcuts(longest))

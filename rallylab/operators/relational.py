@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MIN_SPLIT_BYTES = 4 << 20
+_MAX_HASHED_INPUT_PER_TASK = 8 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -22,9 +23,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows)
 
 
-def use_all_cores(rows: DataFrame, *key: Column | str) -> DataFrame:
-    """Spread an input that is too small to be split by size, before costly parsing. Large ones stay put."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+def use_all_cores(rows: DataFrame, *key: Column | str, shared_by: int = 1) -> DataFrame:
+    """Spread an input that is too small to be split by size, before costly work. Large ones stay put.
+
+    ``shared_by`` is the number of such jobs that run side by side.
+    """
+    cores = max(rows.sparkSession.sparkContext.defaultParallelism // shared_by, 1)
     return rows.repartition(cores, *key) if estimated_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows
 
 
@@ -41,6 +45,18 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hashed_if_small(summary: DataFrame) -> DataFrame:
+    """Ask for a hash join built on ``summary``, which spares the other side a sort, if it surely fits in memory.
+
+    A hash table cannot spill. So the files that the summary is made from must come to a few megabytes per task;
+    beyond that, Spark sorts and merges.
+    """
+    leaves = summary._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    fits = input_bytes <= _MAX_HASHED_INPUT_PER_TASK * shuffle_tasks(summary)
+    return summary.hint("shuffle_hash") if fits else summary
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join one ``lookup`` row per key to ``rows``, of which one key may hold any share.
 

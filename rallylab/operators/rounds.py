@@ -7,6 +7,7 @@ from rallylab import rules
 from rallylab.functions.chunks import CHUNK_KEY, chunk_of, chunk_offset, chunk_start, in_mask, seq_mask
 from rallylab.functions.court import is_live
 from rallylab.functions.numbers import wide
+from rallylab.operators.relational import hashed_if_small
 from rallylab.operators.sequences import block_of, join_spans, stretch_size, stretches, with_previous
 from rallylab.operators.settings import spread_settings
 
@@ -76,7 +77,7 @@ def round_stretches(frames: DataFrame, *columns: Column | str) -> DataFrame:
         .select("match_id", "block", "_opens", "_first")
     )
     return (
-        counted.join(blocks.hint("shuffle_hash"), ["match_id", "block"])
+        counted.join(blocks, ["match_id", "block"])
         .withColumn("round_no", (F.col("_first") + F.col("_nth")).cast("int"))
         .withColumn("opens_round", F.coalesce("_breaks", "_opens"))
         .drop("_alone", "_breaks", "_nth", "_opens", "_first")
@@ -90,6 +91,13 @@ def number_frames(frames: DataFrame) -> DataFrame:
     return expand(runs).select("match_id", "seq", "round_no", round_start, "frame", "status")
 
 
+def numbered_ends(frames: DataFrame) -> DataFrame:
+    """``round_no``, last ``seq``, ``round_length`` and ``outcome`` of every complete round."""
+    ends = round_stretches(frames).where(F.col("status").isin(*rules.OUTCOMES))
+    renamed = {"last_seq": "seq", "last_frame": "round_length", "status": "outcome"}
+    return ends.select(*ROUND_KEY, *renamed).withColumnsRenamed(renamed)
+
+
 def _round_measures() -> list[Column]:
     return [
         F.min("first_seq").alias("first_seq"),
@@ -111,7 +119,7 @@ def summarize(frames: DataFrame) -> DataFrame:
     # Every bounce changes the velocity and would cut the stretches short, so it is looked up afterwards.
     velocity = F.col("ball_vx").alias("final_vx"), F.col("ball_vy").alias("final_vy")
     velocities = frames.groupBy("match_id", chunk_of(), *velocity).agg(seq_mask().alias("mask"))
-    ended = rounds.select("*", chunk_of("last_seq")).hint("shuffle_hash").join(velocities, CHUNK_KEY)
+    ended = hashed_if_small(rounds.select("*", chunk_of("last_seq"))).join(velocities, CHUNK_KEY)
     return ended.where(in_mask("mask", "last_seq")).select(
         *ROUND_KEY,
         *("first_seq", "last_seq", "logged_frames", "round_length"),

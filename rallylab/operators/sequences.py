@@ -21,6 +21,7 @@ from rallylab.functions.chunks import (
     seq_mask,
     without,
 )
+from rallylab.operators.relational import hashed_if_small
 
 BLOCK_BITS_SETTING = "spark.rallylab.blockBits"
 
@@ -111,8 +112,8 @@ def _chunked(rows: DataFrame) -> DataFrame:
 
 
 def join_chunks(rows: DataFrame, per_chunk: DataFrame) -> DataFrame:
-    """Left-join a table keyed by match and chunk. It is the far smaller side, so ``rows`` need no sort."""
-    return _chunked(rows).join(per_chunk.hint("shuffle_hash"), CHUNK_KEY, "left")
+    """Left-join a table keyed by match and chunk. It is the far smaller side."""
+    return _chunked(rows).join(hashed_if_small(per_chunk), CHUNK_KEY, "left")
 
 
 def join_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
@@ -161,7 +162,7 @@ def running(
         within = within.rowsBetween(Window.unboundedPreceding, -1)
     return (
         blocked.withColumns({name: fold(value).over(within) for name, value, fold, _ in folds})
-        .join(carried.hint("shuffle_hash"), key)
+        .join(carried, key)
         .withColumns({name: merge(F.col(name), F.col("_before")[name]) for name, _, _, merge in folds})
         .drop("_block", "_before")
     )

@@ -12,7 +12,7 @@ from rallylab.operators.graphs import Graph
 from rallylab.operators.rounds import steps
 from rallylab.operators.sequences import distinct_rows
 from rallylab.operators.settings import with_settings
-from rallylab.workspace import materialize
+from rallylab.workspace import Iteration
 
 HEATMAP_CELL = 10
 STATE_CELL = 40
@@ -120,10 +120,10 @@ def state_values(frames: DataFrame, tolerance: float = 0.008) -> DataFrame:
     # A contraction is within change / (1 - discount) of its limit, and a state inherits that by its reliance.
     change = F.max(F.abs(F.col("value") - F.col("before")))
     sensitivity = F.max(F.when(F.col("reliance") > 0, F.col("reliance") / (F.col("value") + 0.5)).otherwise(0.0))
-    settled = graph.is_empty
+    settled, iteration = graph.is_empty, Iteration()
     while not settled:
         for _ in range(_SWEEPS_PER_WRITE):
             states = graph.attach(states, "dst").groupBy(F.col("src").alias("node")).agg(*sweep)
-        states = materialize(states)
+        states = iteration.advance(states)
         settled = states.agg(sensitivity * change / (1 - DISCOUNT)).first()[0] <= tolerance
     return states.select("node.*", "transitions", (F.col("value") + 0.5).alias("value_1p"))

@@ -28,6 +28,12 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that this run has written itself."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short text that changes whenever a file under ``paths`` is added, removed or rewritten."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
@@ -37,10 +43,10 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``line_id``, ``file_name``, ``received_at`` and ``line``.
 
-    Ids rise through a file and from older files to newer ones, so they stay the same as long as files are only
-    added. Only the line count of each file split is gathered for that; the text is not sorted.
+    ``line_id`` counts the lines of each file from 0, so it does not depend on which other files there are.
+    ``received_at`` is when the file was last changed. Only line counts per split are gathered; no text is sorted.
     """
-    split = ["received_at", "file_name", "offset"]
+    split = ["file_name", "offset"]
     lines = spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("_metadata.file_path").alias("file_name"),
@@ -48,7 +54,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
-    lines_before = F.sum("lines").over(Window.orderBy(*split)) - F.col("lines")
+    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("offset")) - F.col("lines")
     shifts = (
         lines.groupBy(*split)
         .agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))

@@ -2,6 +2,7 @@
 
 import atexit
 import functools
+import logging
 import shutil
 import tempfile
 import uuid
@@ -12,6 +13,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from rallylab.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -31,6 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
 @functools.cache
 def _local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="rallylab-")
+    logging.getLogger(__name__).warning(
+        "%s is not set. Outputs without a path go to %s, which is removed at exit.", SHARED_FOLDER_SETTING, folder
+    )
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder
 
@@ -56,6 +62,22 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Iteration:
+    """Materializes the steps of a loop, of which only the latest is needed, and frees each one it supersedes."""
+
+    def __init__(self):
+        self._written = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        spark, superseded = rows.sparkSession, self._written
+        path = scratch_folder(spark)
+        rows.write.parquet(path)
+        self._written = path
+        if superseded:
+            files.remove(spark, superseded)
+        return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` while several outputs are written from them."""
