@@ -12,6 +12,7 @@ from rallylab.operators.replies import with_replies
 from rallylab.operators.rounds import ROUND_KEY, expand, frame_stretches, steps, with_rounds
 from rallylab.operators.sequences import running
 from rallylab.operators.settings import spread_settings
+from rallylab.workspace import materialize
 
 BALL = ("ball_x", "ball_y", "ball_vx", "ball_vy", "ball_served")
 PADDLES = ("platform_1p_x", "platform_2p_x")
@@ -46,7 +47,7 @@ def paddle_steps(frames: DataFrame, actions: DataFrame) -> DataFrame:
     distances = {"distance_1p": F.abs("step_1p"), "distance_2p": F.abs("step_2p")}
     step, expected = own("step_{}"), own("expected_{}")
     return (
-        running(both, ROUND_KEY, "seq", sums=distances)
+        running(materialize(both), ROUND_KEY, "seq", sums=distances)
         .withColumn("side", each_side())
         .select(
             "match_id",

@@ -1,7 +1,6 @@
 """Ratings that account for the strength of opponents. Both are iterated as joins over pairs of agents."""
 
 from collections.abc import Callable
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -9,11 +8,13 @@ from pyspark.sql import functions as F
 
 from rallylab.functions.clock import utc_date
 from rallylab.operators.graphs import Graph
-from rallylab.workspace import materialize
+from rallylab.workspace import Iteration, materialize, scratch_folder
 
 ELO_START, ELO_FACTOR, ELO_SCALE = 1500.0, 32.0, 400.0
 _REMEMBERED_STEPS = 16
 _ROUNDING_NOISE = 1e-10
+_DAYS_PER_SNAPSHOT = 16
+_ELO_DAY = "node string, play_date date, played bigint, rating_before double, value double"
 
 
 def _pair_totals(played: DataFrame, *by: Column) -> DataFrame:
@@ -70,17 +71,17 @@ def _strength_step(graph: Graph) -> Callable[[DataFrame], DataFrame]:
 
     def step(agents: DataFrame) -> DataFrame:
         predicted = graph.attach(agents, "src", "dst").groupBy(F.col("src").alias("node")).agg(*due)
-        return agents.join(predicted.hint("shuffle_hash"), "node").select(*columns)
+        return agents.join(predicted, "node").select(*columns)
 
     return step
 
 
 def _converge(graph: Graph, agents: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
-    step, mixer = _strength_step(graph), _Anderson()
+    step, mixer, iteration = _strength_step(graph), _Anderson(), Iteration()
     products = [F.sum(F.get("residuals", 0) * F.get("residuals", i)) for i in range(_REMEMBERED_STEPS)]
     mixed = F.aggregate(F.zip_with("proposals", "weights", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
     for _ in range(max_steps):
-        agents = materialize(step(agents))
+        agents = iteration.advance(step(agents))
         error, *newest_products = agents.agg(F.max("error"), *products).first()
         if error <= tolerance:
             return agents
@@ -110,7 +111,8 @@ def strengths(played: DataFrame, tolerance: float = 0.008, max_steps: int = 2000
 def daily_elo(played: DataFrame) -> DataFrame:
     """Elo ratings before and after each day on which an agent played, with one update per day.
 
-    Days follow one another, so each is one distributed step that reads only that day's pairs.
+    Days follow one another, so each is one distributed step that reads only that day's pairs and writes only
+    that day's players. Their ratings come from the days since the last snapshot of all agents, or from that.
     """
     graph = Graph(_pair_totals(played, utc_date("ended_at").alias("play_date")), partition_by=["play_date"])
     dates = sorted(row.play_date for row in graph.edges.select("play_date").distinct().collect())
@@ -122,23 +124,32 @@ def daily_elo(played: DataFrame) -> DataFrame:
         "games",
         (F.col("points") - F.col("games") * expected).alias("surplus"),
     ]
-    gain = F.coalesce(ELO_FACTOR * F.sum("surplus") / F.sum("games"), F.lit(0.0))
+    before = F.max("src_value")
     day_columns = [
-        F.max("play_date").alias("play_date"),
         F.sum("games").alias("played"),
-        F.max("value").alias("rating_before"),
-        (F.max("value") + gain).alias("value"),
+        before.alias("rating_before"),
+        (before + ELO_FACTOR * F.sum("surplus") / F.sum("games")).alias("value"),
     ]
 
-    def after_day(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
-        surpluses = graph.attach(ratings, "src", "dst", edges=pairs).select(*pair_columns)
-        rows = surpluses.unionByName(ratings.select("node", "value"), allowMissingColumns=True)
-        return materialize(rows.groupBy("node").agg(*day_columns))
+    def stored(paths: list[str]) -> DataFrame:
+        return played.sparkSession.read.schema(_ELO_DAY).parquet(*paths)
 
-    newcomers = graph.edges.select(F.col("src").alias("node"), F.lit(ELO_START).alias("value"))
-    # A day without matches gives every agent its starting rating.
-    days = [after_day(newcomers, graph.edges.where(F.lit(False)))]
+    def newest(ratings: DataFrame) -> DataFrame:
+        value = F.coalesce(F.max_by("value", "play_date"), F.lit(ELO_START))
+        return ratings.groupBy("node").agg(F.max("play_date").alias("play_date"), value.alias("value"))
+
+    folder, snapshots = scratch_folder(played.sparkSession), Iteration()
+    snapshot, recent = stored([]), []
     for date in dates:
-        days.append(after_day(days[-1], graph.edges.where(F.col("play_date") == date)))
-    history = reduce(DataFrame.union, days).where(F.col("played").isNotNull())
+        known = snapshot.unionByName(stored(recent), allowMissingColumns=True)
+        if len(recent) == _DAYS_PER_SNAPSHOT:
+            known = snapshot = snapshots.advance(newest(known))
+            recent = []
+        pairs = graph.edges.where(F.col("play_date") == date)
+        players = pairs.select(F.col("src").alias("node")).distinct()
+        ratings = newest(known.join(players, "node", "semi").unionByName(players, allowMissingColumns=True))
+        surpluses = graph.attach(ratings, "src", "dst", edges=pairs).select(*pair_columns, "src_value")
+        recent.append(f"{folder}/{date}")
+        surpluses.groupBy("node", "play_date").agg(*day_columns).write.parquet(recent[-1])
+    history = stored([f"{folder}/{date}" for date in dates])
     return history.withColumnsRenamed({"node": "agent", "value": "rating_after"})

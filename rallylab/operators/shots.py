@@ -13,9 +13,9 @@ from rallylab.functions.sides import by_side, each_side, other_side, own, round_
 from rallylab.operators import flight
 from rallylab.operators.motion import PADDLES
 from rallylab.operators.replies import with_replies
-from rallylab.operators.rounds import ROUND_KEY, steps, summarize, with_rounds
+from rallylab.operators.rounds import ROUND_KEY, round_spans, steps, with_rounds
 from rallylab.operators.scoring import round_ends
-from rallylab.operators.sequences import join_next_span, running, stretches
+from rallylab.operators.sequences import join_next_span, join_spans, running, stretches
 from rallylab.operators.settings import AGENTS, named_agents, spread_settings
 from rallylab.workspace import materialize
 
@@ -181,16 +181,16 @@ def longest_rounds(frames: DataFrame, settings: DataFrame, places: int = 10) ->
 
     Spark applies the limit on ``place`` within every task before the shuffle, so the window stays small.
     """
-    returns = flight.contacts(frames, settings).where("is_return").groupBy(*ROUND_KEY).count()
-    rounds = (
-        summarize(frames)
-        .where("complete")
-        .join(returns, ROUND_KEY, "left")
-        .withColumns({"return_count": F.coalesce("count", F.lit(0)), "seq": F.col("last_seq")})
-    )
+    spans = materialize(spread_settings(round_spans(frames), settings, "difficulty", *AGENTS, log=frames))
+    changes = join_spans(steps(frames, *flight.SCENE).where(flight.velocity_changed()), spans)
+    returns = flight.with_contacts(changes).where("is_return").groupBy(*ROUND_KEY).count()
     ranking = Window.partitionBy("difficulty").orderBy(F.desc("return_count"), F.desc("round_length"), *ROUND_KEY)
     return (
-        spread_settings(rounds, settings, "difficulty", *AGENTS, log=frames)
+        spans.where(F.col("outcome").isin(*rules.OUTCOMES))
+        .groupBy(*ROUND_KEY, "round_length", "outcome", "difficulty", *AGENTS)
+        .agg(F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"))
+        .join(returns, ROUND_KEY, "left")
+        .withColumn("return_count", F.coalesce("count", F.lit(0)))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .select(

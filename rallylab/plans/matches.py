@@ -1,14 +1,13 @@
 """Jobs that find rounds and scores in frame logs, and judge agents by them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rallylab.operators import acceptance, bootstrap, evaluation, rounds, scoring
 from rallylab.rules import BASELINE_AGENT, LEARNED_AGENT
 from rallylab.sources import results
 from rallylab.sources.catalog import read_table, read_tables
 from rallylab.sources.tables import publish
-from rallylab.workspace import run_folder
+from rallylab.workspace import materialize, run_folder
 
 
 def segment_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +23,7 @@ def summarize_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the score after every complete round, up to the round that ends its match."""
     frames, settings = read_tables(spark, data_dir, "frames", "match_settings")
-    scored = scoring.score_rounds(scoring.round_ends(frames), settings)
-    numbers = rounds.round_stretches(frames).select("match_id", F.col("last_seq").alias("seq"), "round_no")
-    return scored.join(numbers, ["match_id", "seq"]).select(
+    return scoring.score_rounds(materialize(rounds.numbered_ends(frames)), settings).select(
         *rounds.ROUND_KEY, "round_length", "outcome", "score_1p", "score_2p", "match_end"
     )
 
