@@ -10,7 +10,6 @@ from rallylab.functions.commands import command
 from rallylab.functions.text import first_failure, parse_boolean, parse_instant, parse_integer
 from rallylab.operators.relational import computed_once, use_all_cores
 from rallylab.schemas import FRAME_COLUMNS, FRAME_TYPES, FRAMES
-from rallylab.sources import files
 from rallylab.sources.catalog import read_table
 from rallylab.sources.tables import VersionedFolder
 
@@ -25,32 +24,37 @@ _FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Records stay on one line, so that files can be split. ``serving_side`` is the only field with free text.
+_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D"}
+
 
 def write_datasets(labelled: DataFrame, path: str) -> None:
     """Replace the datasets at ``path`` with one folder of CSV files per side."""
-    writer = labelled.select(*FIELDS, "side").write.options(**_FORMAT).partitionBy("side")
-    VersionedFolder(labelled.sparkSession, path).commit(writer.csv)
+    text = F.col("serving_side")
+    for plain, code in _ESCAPES.items():
+        text = F.replace(text, F.lit(plain), F.lit(code))
+    rows = labelled.select(*FIELDS, "side").withColumn("serving_side", text)
+    VersionedFolder(labelled.sparkSession, path).commit(rows.write.options(**_FORMAT).partitionBy("side").csv)
 
 
 def read_datasets(spark: SparkSession, path: str) -> DataFrame:
     """Read back what :func:`write_datasets` wrote, with each row tagged by its side."""
-    reader = spark.read.schema(f"{FRAMES}, action string, side string").options(**_FORMAT, multiLine="true")
+    text = F.coalesce("serving_side", F.lit(""))
+    for plain, code in reversed(_ESCAPES.items()):
+        text = F.replace(text, F.lit(code), F.lit(plain))
+    reader = spark.read.schema(f"{FRAMES}, action string, side string").options(**_FORMAT)
     rows = reader.csv(VersionedFolder(spark, path).latest_path())
-    return rows.fillna("", ["serving_side"]).select(*FRAME_COLUMNS, "side", "action")
+    return rows.withColumn("serving_side", text).select(*FRAME_COLUMNS, "side", "action")
 
 
 def read_collected_lines(spark: SparkSession, paths_by_side: dict[str, str]) -> DataFrame:
-    """The raw lines of each side's CSV files, with ids that are unique across both sides."""
+    """The raw lines of each side's CSV files, with ids that are unique within this reading."""
     tagged = [
-        files.read_lines(spark, path).select(
-            (F.col("line_id") * len(rules.SIDES) + rules.SIDES.index(side)).alias("line_id"),
-            "file_name",
-            F.lit(side).alias("side"),
-            "line",
-        )
+        spark.read.text(path, recursiveFileLookup=True).select("_metadata.file_path", F.lit(side), "value")
         for side, path in paths_by_side.items()
     ]
-    return reduce(DataFrame.unionByName, tagged)
+    lines = reduce(DataFrame.union, tagged).toDF("file_name", "side", "line")
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
 
 
 def _typed(text: Column, data_type: str) -> Column:
