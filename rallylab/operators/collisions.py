@@ -1,4 +1,4 @@
-"""Auditing collisions: whether each one that was due happened, and where it left the ball."""
+"""Auditing flight: whether each collision that was due happened, and whether the ball flew straight in between."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ from rallylab.operators.flight import BODIES, SCENE, Body, free_position, swept_
 from rallylab.operators.relational import computed_once
 from rallylab.operators.rounds import steps, with_rounds
 
+NOT_JUDGED = "NOT_JUDGED"
+_WORST_FIRST = ("NO_BOUNCE", "MISPLACED", NOT_JUDGED, "OK")
+
 
 def _obstacle(body: Body) -> Column:
     bounds = [bound.alias(f"{end}_{axis}") for axis in "xy" for end, bound in zip(("low", "high"), body.reach(axis))]
@@ -46,32 +49,69 @@ def _expected_position(axis: str) -> Column:
     return narrow(clamp(position, 0, rules.BALL_MAX_X) if axis == "x" else position)
 
 
-def audit_collisions(frames: DataFrame, settings: DataFrame) -> DataFrame:
-    """One row per frame in which the ball's straight path ran into a wall, a paddle or the blocker.
+def _verdict(bounced: Column, in_place: Column) -> Column:
+    return F.when(~bounced, "NO_BOUNCE").when(in_place, "OK").otherwise("MISPLACED")
 
-    ``surface`` is what it had to hit and ``axis`` the direction in which it had to turn. Afterwards it must
-    rest against that face and have moved on freely along the other axis. ``verdict`` is OK, NO_BOUNCE if it
-    did not turn, or MISPLACED if it turned but stands elsewhere. A ball that already touched the body, or
-    only clips its far corner in passing, may go either way and is not judged.
-    """
+
+def _wall_verdict() -> Column:
+    """A wall turns the ball whatever else it hits. Only the side of a body can then move it off the wall."""
+    x = F.col("ball_x")
+    in_place = (x == clamp(free_position("x"), 0, rules.BALL_MAX_X)) | (x == F.col("low_x")) | (x == F.col("high_x"))
+    return F.when(F.col("at_wall"), F.when(F.col("in_vx") == 0, NOT_JUDGED).otherwise(_verdict(turned("x"), in_place)))
+
+
+def _body_verdict() -> Column:
+    in_place = F.col("ball_x").eqNullSafe(F.col("expected_x")) & F.col("ball_y").eqNullSafe(F.col("expected_y"))
+    bounced = F.when(F.col("axis") == "y", turned("y")).otherwise(turned("x"))
+    return F.when(F.col("hits_body"), _verdict(bounced, in_place)).when(F.col("body").isNotNull(), NOT_JUDGED)
+
+
+def _flight_steps(frames: DataFrame, settings: DataFrame) -> DataFrame:
+    """The steps of a ball in flight, with the ``wall`` and the ``body`` in its way. It is ``free`` without either."""
     flying = steps(frames, *SCENE).where("prev_ball_served")
     placed = with_walls(with_rounds(flying, frames, settings, "difficulty"))
-    obstacle = F.inline(F.array(F.coalesce(*map(_obstacle, BODIES))))
-    near = placed.select("*", obstacle).where(F.col("at_wall") | F.col("body").isNotNull())
+    met = placed.select("*", F.inline(F.array(F.coalesce(*map(_obstacle, BODIES)))))
+    return met.withColumn("free", ~F.col("at_wall") & F.col("body").isNull())
+
+
+def audit_collisions(frames: DataFrame, settings: DataFrame) -> DataFrame:
+    """One row per frame in which the ball's path touched a wall, a paddle or the blocker.
+
+    ``surface`` is the body or else the wall, and ``axis`` the direction in which the ball had to turn there.
+    Afterwards it must rest against that face and have moved on freely along the other axis. Wall and body each get
+    a verdict of their own, and ``verdict`` is the worse one: NO_BOUNCE if the ball did not turn, MISPLACED if it
+    turned but stands elsewhere, or OK. It is NOT_JUDGED where the ball may go either way, because it already touched
+    the body or only clips it in passing.
+    """
+    near = _flight_steps(frames, settings).where(~F.col("free"))
     timed = computed_once(near, **_overlap_times("x"), **_overlap_times("y"))
+    due = computed_once(timed, hits_body=_must_hit_body()).withColumn("axis", _bounce_axis())
+    placed = computed_once(due, **{f"expected_{axis}": _expected_position(axis) for axis in "xy"})
+    worst = [F.when(F.lit(name).isin(F.col("wall_verdict"), F.col("body_verdict")), name) for name in _WORST_FIRST]
+    return computed_once(placed, wall_verdict=_wall_verdict(), body_verdict=_body_verdict()).select(
+        *("match_id", "seq", "round_no"),
+        F.coalesce("body", F.concat("wall", F.lit("_WALL"))).alias("surface"),
+        F.when(F.col("hits_body") | F.col("at_wall"), F.col("axis")).alias("axis"),
+        *("expected_x", "expected_y", "ball_x", "ball_y"),
+        F.coalesce(*worst).alias("verdict"),
+        *("wall", "wall_verdict", "body_verdict"),
+    )
 
-    in_place = F.col("ball_x").eqNullSafe(F.col("expected_x")) & F.col("ball_y").eqNullSafe(F.col("expected_y"))
-    bounced = F.when(F.col("axis") == "y", turned("y")).otherwise(turned("x"))
+
+def audit_free_flight(frames: DataFrame, settings: DataFrame) -> DataFrame:
+    """The frames in which the ball, with nothing in its way, did not move by its velocity or did not keep it."""
+    moved = [F.col(f"ball_{axis}") == free_position(axis) for axis in "xy"]
+    kept = [F.col(f"ball_v{axis}") == F.col(f"in_v{axis}") for axis in "xy"]
     return (
-        computed_once(timed, hits_body=_must_hit_body())
-        .where(F.col("hits_body") | F.col("body").isNull())
-        .withColumn("axis", _bounce_axis())
+        _flight_steps(frames, settings)
+        .where("free")
         .select(
-            *("match_id", "seq", "round_no"),
-            F.coalesce("body", F.concat("wall", F.lit("_WALL"))).alias("surface"),
-            "axis",
-            *[_expected_position(axis).alias(f"expected_{axis}") for axis in "xy"],
-            *("ball_x", "ball_y"),
-            F.when(~bounced, "NO_BOUNCE").when(in_place, "OK").otherwise("MISPLACED").alias("verdict"),
+            *("match_id", "seq", "round_no", "ball_x", "ball_y"),
+            *[free_position(axis).alias(f"expected_{axis}") for axis in "xy"],
+            *("ball_vx", "ball_vy"),
+            *[narrow(F.col(name)).alias(name) for name in ("in_vx", "in_vy")],
+            (moved[0] & moved[1]).alias("position_ok"),
+            (kept[0] & kept[1]).alias("velocity_ok"),
         )
+        .where(~(F.col("position_ok") & F.col("velocity_ok")))
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rallylab.operators import audit, collisions, flight, motion
+from rallylab.operators import audit, choices, collisions, flight, motion
 from rallylab.sources.catalog import read_table, read_tables
 from rallylab.sources.tables import publish
 from rallylab.workspace import materialize, run_folder
@@ -63,6 +63,24 @@ def audit_bounce_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return collisions.audit_collisions(*read_tables(spark, data_dir, "frames", "match_settings"))
 
 
+def audit_free_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the frames in which the ball jumped or changed velocity with nothing in its way."""
+    return collisions.audit_free_flight(*read_tables(spark, data_dir, "frames", "match_settings"))
+
+
+def audit_serve_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that every serve command was carried out in its direction, and that no ball left early without one."""
+    return choices.serve_commands(*read_tables(spark, data_dir, "frames", "actions", "key_presses"))
+
+
+def audit_random_choices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test the blocker's starts and the directions of forced serves for bias, and save the illegal cases."""
+    logs = read_tables(spark, data_dir, "frames", "actions", "key_presses", "match_settings")
+    cases = materialize(choices.random_choices(*logs))
+    publish(cases.where(cases.outcome == choices.ILLEGAL).drop("outcome"), f"{run_folder(spark, out_dir)}/illegal")
+    return choices.fairness(cases)
+
+
 def audit_game_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Audit every match for status, serve, paddle, blocker, speed-up and slice; save violations and summary."""
     findings = materialize(audit.check_rules(*read_tables(spark, data_dir, "frames", "actions", "match_settings")))

@@ -38,6 +38,8 @@ BLOCKER_WIDTH, BLOCKER_HEIGHT = 30, 20
 BALL_SIZE = 10
 PADDLE_Y = {"1P": 420, "2P": 70}
 PADDLE_START_X = 80
+BLOCKER_Y = 240
+BLOCKER_SPAWN_XS = range(-400, -200, 20)
 SCREEN_OFFSET_X = 400
 PARKED_BLOCKER_Y = 1000
 

@@ -9,4 +9,5 @@ def test_no_input_gives_no_rows(spark, empty_logs):
     with ThreadPoolExecutor(6) as pool:
         runs = {name: pool.submit(lambda job: job(spark, empty_logs).collect(), job) for name, job in jobs().items()}
     outcomes = {name: run.exception() or run.result() for name, run in runs.items()}
+    assert [row[2:] for row in outcomes.pop("audit_random_choices")] == [(0, 0.0, None, None)] * 17
     assert {name: str(outcome)[:300] for name, outcome in outcomes.items() if outcome != []} == {}

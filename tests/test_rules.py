@@ -224,7 +224,7 @@ def test_collisions_that_were_due(spark, logs):
         ((95, 90, 7, -35), (102, 55, 7, -35), ("2P", "NO_BOUNCE")),
         ((85, 240, 7, 7), (90, 247, -7, 7), ("BLOCKER", "OK")),
         ((20, 405, 7, 7), (27, 412, 7, 7), None),
-        ((95, 410, 7, -7), (102, 403, 7, -7), None),
+        ((95, 410, 7, -7), (102, 403, 7, -7), ("1P", "NOT_JUDGED")),
     ]
     names = ("ball_x", "ball_y", "ball_vx", "ball_vy")
     frames = [
@@ -236,3 +236,29 @@ def test_collisions_that_were_due(spark, logs):
     assert tuples(audited, "match_id", "surface", "verdict") == [
         (i, *case[2]) for i, case in enumerate(cases) if case[2]
     ]
+
+
+def test_wall_and_paddle_are_judged_independently(spark, logs):
+    cases = [
+        ((186, 405, 7, 7), (190, 410, -7, -7), ("OK", "OK", "OK")),
+        ((186, 405, 7, 7), (190, 410, 7, -7), ("NO_BOUNCE", "NO_BOUNCE", "OK")),
+        ((186, 405, 7, 7), (190, 412, -7, 7), ("NO_BOUNCE", "OK", "NO_BOUNCE")),
+        ((186, 410, 7, -7), (193, 403, 7, -7), ("NO_BOUNCE", "NO_BOUNCE", "NOT_JUDGED")),
+        ((186, 410, 7, -7), (190, 403, -7, -7), ("NOT_JUDGED", "OK", "NOT_JUDGED")),
+    ]
+    names = ("ball_x", "ball_y", "ball_vx", "ball_vy")
+    frames = [
+        frame(seq, match_id=match_id, platform_1p_x=160, **dict(zip(names, case[seq])))
+        for match_id, case in enumerate(cases)
+        for seq in (0, 1)
+    ]
+    audited = events.audit_bounce_positions(spark, logs(frames=frames))
+    assert tuples(audited, "match_id", "verdict", "wall_verdict", "body_verdict") == [
+        (i, *case[2]) for i, case in enumerate(cases)
+    ]
+
+
+def test_every_bounce_and_contact_has_a_verdict(spark, messy_logs):
+    audited = events.audit_bounce_positions(spark, messy_logs).collect()
+    found = [tuples(job(spark, messy_logs), "match_id", "seq") for job in (events.wall_bounces, events.contact_events)]
+    assert all(row.verdict for row in audited) and {*found[0], *found[1]} <= {row[:2] for row in audited}
