@@ -59,9 +59,8 @@ def paddle_step(side: str) -> Column:
     return change(f"platform_{side.lower()}_x")
 
 
-def expected_paddle_step(side: str) -> Column:
-    """The step that the side's reply to the predecessor asks for; null if no reply was logged."""
-    reply, x = F.col(f"reply_{side.lower()}"), F.col(f"prev_platform_{side.lower()}_x")
+def commanded_step(reply: Column, x: Column) -> Column:
+    """The step that a reply asks of a paddle at ``x``; null without a reply."""
     return (
         F.when((reply == rules.MOVE_LEFT) & (x > 0), -rules.PADDLE_SPEED)
         .when((reply == rules.MOVE_RIGHT) & (x < rules.PADDLE_MAX_X), rules.PADDLE_SPEED)
@@ -69,6 +68,11 @@ def expected_paddle_step(side: str) -> Column:
     )
 
 
+def expected_paddle_step(side: str) -> Column:
+    """The step that the side's reply to the predecessor asks for; null if no reply was logged."""
+    return commanded_step(F.col(f"reply_{side.lower()}"), F.col(f"prev_platform_{side.lower()}_x"))
+
+
 def blocker_at_wall(name: str = "blocker_x") -> Column:
     return F.col(name).isin(0, rules.BLOCKER_MAX_X)
 

@@ -52,6 +52,13 @@ def label_with_custom_agent(
     return publish(commands, f"{run_folder(spark, out_dir)}/commands")
 
 
+def replay_keyboard_agent(
+    spark: SparkSession, data_dir: str, agent: Callable[[str], agents.KeyboardAgent] = agents.KeyboardPlayer
+) -> DataFrame:
+    """Replay frames and held keys to an agent that reads the keyboard, and check that the paddles obeyed it."""
+    return agents.run_keyboard_agent(*read_tables(spark, data_dir, "frames", "key_presses"), agent)
+
+
 def load_training_csv(
     spark: SparkSession,
     data_dir: str,

@@ -42,3 +42,22 @@ def test_own_agent_feeds_the_training_data(spark, logs, tmp_path):
     examples = datasets.collect_training_data(spark, data, commands_dir=str(tmp_path)).collect()
     assert len(examples) == 12
     assert sorted((row.seq, row.side) for row in examples if row.action != "NONE") == [(1, "1P"), (4, "1P")]
+
+
+def test_own_keyboard_agent_gets_the_keys_and_is_new_each_round(spark, logs):
+    class CountsKeys:
+        def __init__(self, side):
+            self.keys = 0
+
+        def reset(self):
+            """Deliberately forgets nothing."""
+
+        def update(self, scene, keys):
+            self.keys += len(keys)
+            return f"{self.keys} on {scene['keymap']}"
+
+    held = [["a", "b"], None, ["c"], ["d"]]
+    keys = [{"match_id": 1, "seq": seq, "side": "2P", "keymap": "local", "pressed": held[seq]} for seq in range(4)] * 2
+    data = logs(frames=[frame(seq, frame=seq % 3) for seq in range(4)], key_presses=keys)
+    rows = sorted(datasets.replay_keyboard_agent(spark, data, CountsKeys).collect())
+    assert [row.action for row in rows] == ["2 on local", "2 on local", "3 on local", "1 on local"]
