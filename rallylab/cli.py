@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from rallylab.learning.forests import ForestSettings
@@ -12,7 +12,7 @@ from rallylab.plans import datasets, events, health, ingest, league, matches, ra
 from rallylab.session import build_session
 from rallylab.sources.tables import publish
 
-_FOREST_OPTIONS = ("trees", "max_depth", "seed", "max_bins", "min_leaf_share")
+_FOREST_OPTIONS = ("trees", "max_depth", "seed", "max_bins", "max_examples")
 
 
 def jobs() -> dict[str, Callable]:
@@ -45,13 +45,13 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
         parser.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rallylab", description="Run a job on a folder of log tables.")
+def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="rallylab", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="folder that holds the log tables")
+        command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
         command.add_argument("--save", metavar="PATH", help="also publish the result as a Parquet table")
         for option, default in _options(job).items():
@@ -59,12 +59,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
+    """Run one of the jobs ``offered``, which by default are all :func:`jobs`."""
+    offered = offered or jobs()
+    arguments = vars(_parser(offered).parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("rallylab").setLevel(logging.INFO)
 
-    job = jobs()[arguments["job"]]
+    job = offered[arguments["job"]]
     options = _options(job)
     for name, default in options.items():
         is_forest = isinstance(default, ForestSettings)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 _INTEGER = r"\A-?[0-9]+\z"
 _BOOLEAN = r"(?i)\A(true|false)\z"
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_integer(text: Column, data_type: str) -> Column:
@@ -23,6 +24,15 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
 
 
+def parse_json_object(line: Column, schema: str, **options: str) -> Column:
+    """The line as a struct if it is exactly one JSON object; null for anything else.
+
+    ``from_json`` alone ignores trailing text, and can recover from a cut in a nested object.
+    """
+    is_object = line.rlike(r'\A\s*\{\s*["}]') & (F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2)
+    return F.when(is_object, F.from_json(line, schema, _STRICT_JSON | options))
+
+
 def first_failure(checks: dict[str, Column]) -> Column:
     """The name of the first check that is false or null; null if all hold."""
     return F.coalesce(*[F.when(~holds.eqNullSafe(True), name) for name, holds in checks.items()])

@@ -1,36 +1,53 @@
 """Matches in which an agent did not play like itself."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rallylab import rules
 from rallylab.functions.chunks import count_members
 from rallylab.functions.commands import rule_command
+from rallylab.functions.motion import paddle_step
+from rallylab.functions.sides import each_side, own
 from rallylab.operators.audit import check_rules
 from rallylab.operators.examples import label_with_replies
 from rallylab.operators.motion import BALL, PADDLES
-from rallylab.operators.relational import join_lookup
-from rallylab.operators.replies import runs_per_match
+from rallylab.operators.relational import computed_once, join_lookup
+from rallylab.operators.replies import from_key_presses, runs_per_match
+from rallylab.operators.rounds import steps
 from rallylab.operators.settings import AGENTS, named_agents, with_settings
 from rallylab.operators.timing import frame_rates, latencies
 from rallylab.workspace import materialize
 
 PLAYER = ["match_id", "side"]
-MIN_REPLIES = 100
-MIN_MATCHES = 5
 THRESHOLD = 3.5
+PRIOR_MATCHES = 3
 
-# The traits of a side's play in one match, each with how much it varies by chance over _CHANCE_REPLIES replies.
+# The traits of a side's play in one match, each with how much it varies by chance over _CHANCE_FRAMES frames.
 # Without that allowance, short matches and very regular agents would be flagged for differences that mean nothing.
-TRAITS = {"move_share": 0.06, "switch_share": 0.03, "rule_agreement": 0.06, "log_latency": 0.1, "frame_pace": 0.05}
-_CHANCE_REPLIES = 500
+_COMMAND_TRAITS = {"move_share": 0.06, "switch_share": 0.03, "rule_agreement": 0.06, "log_latency": 0.1}
+TRAITS = _COMMAND_TRAITS | {"paddle_share": 0.06, "frame_pace": 0.05}
+_CHANCE_FRAMES = 500
 _QUARTILES_IN_SIGMAS = 1.349
 
 
-def play_traits(frames: DataFrame, actions: DataFrame, settings: DataFrame) -> DataFrame:
-    """``replies`` and the ``TRAITS`` per match and side. Latency and pace are null where nothing was timed."""
+def play_traits(frames: DataFrame, actions: DataFrame, key_presses: DataFrame, settings: DataFrame) -> DataFrame:
+    """``frames``, ``replies`` and the ``TRAITS`` of both sides of every logged match; null where nothing shows one.
+
+    People's keys count as their replies. A side without either is still seen in its paddle and the frame times.
+    """
+    keyed = from_key_presses(key_presses)
+    moved = [F.avg((paddle_step(side) != 0).cast("int")).alias(f"moved_{side.lower()}") for side in rules.SIDES]
+    paddles = (
+        steps(frames, *PADDLES)
+        .groupBy("match_id")
+        .agg(F.count("*").alias("frames"), *moved)
+        .join(frame_rates(frames, settings), "match_id")
+        .withColumn("side", each_side())
+        .withColumns({"paddle_share": own("moved_{}"), "frame_pace": F.try_divide("frame_rate", "target_fps")})
+        .select(*PLAYER, "frames", "paddle_share", "frame_pace")
+    )
     choices = (
-        label_with_replies(frames, actions, columns=(*BALL, *PADDLES, "serving_side"))
+        label_with_replies(frames, actions, keyed, columns=(*BALL, *PADDLES, "serving_side"))
         .groupBy(*PLAYER)
         .agg(
             F.count("*").alias("replies"),
@@ -38,57 +55,62 @@ def play_traits(frames: DataFrame, actions: DataFrame, settings: DataFrame) -> D
             F.avg((F.col("action") == rule_command()).cast("int")).alias("rule_agreement"),
         )
     )
-    steadiness = runs_per_match(actions).groupBy(*PLAYER).agg((F.sum("runs") / F.sum("replies")).alias("switch_share"))
+    runs = runs_per_match(actions).union(runs_per_match(keyed))
+    steadiness = runs.groupBy(*PLAYER).agg((F.sum("runs") / F.sum("replies")).alias("switch_share"))
     speed = latencies(frames, actions).groupBy(*PLAYER).agg(F.avg(F.log("latency_us")).alias("log_latency"))
-    pace = frame_rates(frames, settings).select(
-        "match_id", F.try_divide("frame_rate", "target_fps").alias("frame_pace")
-    )
-    return choices.join(steadiness, PLAYER).join(speed, PLAYER, "left").join(pace, "match_id")
-
-
-def _deviation(trait: str) -> Column:
-    """How many robust standard deviations the trait lies from the agent's median, with what it describes."""
-    lower, median, upper = (F.col(f"usual_{trait}")[i] for i in range(3))
-    chance = TRAITS[trait] * F.sqrt(F.greatest(_CHANCE_REPLIES / F.col("replies"), F.lit(1.0)))
-    spread = F.hypot((upper - lower) / _QUARTILES_IN_SIGMAS, chance)
-    return F.struct(
-        (F.abs(F.col(trait) - median) / spread).alias("anomaly_score"),
-        F.lit(trait).alias("trait"),
-        F.col(trait).alias("observed"),
-        median.alias("usual"),
-    )
+    traits = paddles.join(choices, PLAYER, "left").join(steadiness, PLAYER, "left").join(speed, PLAYER, "left")
+    return traits.fillna(0, "replies")
+
+
+def _profile(trait: str) -> Column:
+    """Medians and quartiles describe play, so the odd matches do not hide themselves."""
+    quartiles = F.percentile_approx(trait, [0.25, 0.5, 0.75])
+    spread = (quartiles[2] - quartiles[0]) / _QUARTILES_IN_SIGMAS
+    return F.struct(F.count(trait).alias("matches"), quartiles[1].alias("median"), spread.alias("spread"))
+
+
+def _deviation(trait: str, overall: Row) -> Column:
+    """How many robust standard deviations the trait lies from what is usual, with what it describes."""
+    agent = F.col(f"usual_{trait}")
+    other_matches = F.greatest(agent["matches"] - 1, F.lit(0))
+    trust = other_matches / (other_matches + PRIOR_MATCHES)
+    median = trust * agent["median"] + (1 - trust) * F.lit(overall.median)
+    variance = trust * F.pow(agent["spread"], 2) + (1 - trust) * F.pow(F.lit(overall.spread), 2)
+    seen = F.greatest("replies" if trait in _COMMAND_TRAITS else "frames", F.lit(1))
+    chance = TRAITS[trait] ** 2 * F.greatest(_CHANCE_FRAMES / seen, F.lit(1.0))
+    score = (F.abs(F.col(trait) - median) / F.sqrt(variance + chance)).alias("anomaly_score")
+    described = F.struct(score, F.lit(trait).alias("trait"), F.col(trait).alias("observed"), median.alias("usual"))
+    return F.when(F.col(trait).isNotNull(), described)
 
 
 def score_traits(traits: DataFrame) -> DataFrame:
     """Add each row's most unusual ``trait`` for its ``agent``, with ``anomaly_score``, ``observed`` and ``usual``.
 
-    Medians and quartiles describe the agent, so the odd matches do not hide themselves. Short matches and
-    agents with few matches get no score.
+    An agent's profile is shrunk towards that of all agents, which counts as much as ``PRIOR_MATCHES`` of its own.
+    So a first match is compared with everyone's play. Only a row without any trait gets no score.
     """
-    long_enough = F.col("replies") >= MIN_REPLIES
-    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"usual_{name}") for name in TRAITS]
-    usual = traits.where(long_enough).groupBy("agent").agg(F.count("*").alias("agent_matches"), *quartiles)
-    worst = F.when(long_enough & (F.col("agent_matches") >= MIN_MATCHES), F.greatest(*map(_deviation, TRAITS)))
-    return (
-        join_lookup(traits, usual, ["agent"], "match_id").withColumn("worst", worst).select(*traits.columns, "worst.*")
-    )
+    profiles = [_profile(name).alias(f"usual_{name}") for name in TRAITS]
+    worst = F.greatest(*map(_deviation, TRAITS, traits.agg(*profiles).first()))
+    usual = join_lookup(traits, traits.groupBy("agent").agg(*profiles), ["agent"], "match_id")
+    return computed_once(usual, worst=worst).select(*traits.columns, "worst.*")
 
 
-def unusual_matches(frames: DataFrame, actions: DataFrame, settings: DataFrame) -> DataFrame:
-    """Score every match and side with logged replies, and flag the unusual ones that break no rule.
+def unusual_matches(frames: DataFrame, actions: DataFrame, key_presses: DataFrame, settings: DataFrame) -> DataFrame:
+    """Score every side of a logged match that has a named agent, and flag the unusual ones that break no rule.
 
-    Matches that break a rule are already reported by the audit, so they are scored but not flagged.
+    Matches that break a rule are already reported by the audit, so they are scored but not flagged. ``flagged`` is
+    null where there is no score.
     """
-    traits = materialize(named_agents(with_settings(play_traits(frames, actions, settings), settings, *AGENTS)))
+    traits = play_traits(frames, actions, key_presses, settings)
     broken = (
         check_rules(frames, actions, settings).groupBy("match_id").agg(count_members("broken").alias("rule_violations"))
     )
-    unusual = F.coalesce(F.col("anomaly_score") > THRESHOLD, F.lit(False))
+    score = F.col("anomaly_score")
     return (
-        score_traits(traits)
+        score_traits(materialize(named_agents(with_settings(traits, settings, *AGENTS))))
         .join(broken, "match_id")
         .select(
             *(*PLAYER, "agent", "replies", "anomaly_score", "trait", "observed", "usual", "rule_violations"),
-            (unusual & (F.col("rule_violations") == 0)).alias("flagged"),
+            F.when(score.isNotNull(), (score > THRESHOLD) & (F.col("rule_violations") == 0)).alias("flagged"),
         )
     )

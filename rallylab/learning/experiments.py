@@ -9,25 +9,23 @@ from pyspark.sql import functions as F
 
 from rallylab.learning import forests, reports
 from rallylab.learning.forests import Examples, Forests, ForestSettings
-from rallylab.learning.policies import Policies, predict
-from rallylab.learning.store import ModelStore, as_policies
+from rallylab.learning.policies import predict
+from rallylab.learning.store import ModelStore
 from rallylab.operators.examples import TRAIN, VALIDATION
-from rallylab.workspace import concurrently, materialize
+from rallylab.workspace import materialize
 
 ACCURACY_TOLERANCE = 0.01
 
 
-def _fit_comparable(examples: Examples, variants: Sequence[ForestSettings]) -> tuple[list[Forests], list[Policies]]:
+def _fit_comparable(examples: Examples, variants: Sequence[ForestSettings]) -> list[Forests]:
     """Fit every variant for the sides that can also be validated."""
-    spark = examples.rows.sparkSession
-    fitted = forests.fit_variants(examples, variants, examples.sides(TRAIN, VALIDATION))
-    return fitted, concurrently(spark, lambda variant: as_policies(spark, variant), fitted)
+    return forests.fit_variants(examples, variants, examples.sides(TRAIN, VALIDATION))
 
 
 def reproducibility(examples: Examples, settings: ForestSettings) -> DataFrame:
     """Train twice from scratch with the same seed, and compare both runs on the validation examples."""
-    _, (first, second) = _fit_comparable(examples, [settings, settings])
-    both = predict(predict(examples.of(VALIDATION), first, "first"), second, "second")
+    first, second = _fit_comparable(examples, [settings, settings])
+    both = predict(examples.of(VALIDATION), first=first, second=second)
     outcomes = both.groupBy("side", "action", "first", "second").agg(F.sum("weight").alias("weight"))
     accuracy = {run: reports.share_where(F.col(run) == F.col("action")) for run in ("first", "second")}
     scores = outcomes.groupBy("side").agg(
@@ -44,10 +42,10 @@ def landing_ablation(examples: Examples, settings: ForestSettings) -> DataFrame:
     """Train with and without the predicted landing point, and report the accuracy that is lost."""
     reduced = tuple(name for name in settings.features if name != "pred_landing_x")
     variants = {"all": settings, "no_landing": replace(settings, features=reduced)}
-    _, policies = _fit_comparable(examples, list(variants.values()))
+    fitted = _fit_comparable(examples, list(variants.values()))
     accuracy = F.col("validation_accuracy")
     with_all = F.max(F.when(F.col("feature_set") == "all", accuracy)).over(Window.partitionBy("side"))
-    return reports.compare_variants(examples, policies, [{"feature_set": name} for name in variants]).select(
+    return reports.compare_variants(examples, fitted, [{"feature_set": name} for name in variants]).select(
         *("side", "feature_set", "train_examples", "validation_examples", "majority_share", "validation_accuracy"),
         (with_all - accuracy).alias("accuracy_loss"),
     )
@@ -60,10 +58,10 @@ def tune(
     sizes = [
         {"trees": trees, "max_depth": depth} for trees, depth in sorted(product(tree_counts, depths), reverse=True)
     ]
-    fitted, policies = _fit_comparable(examples, [replace(settings, **size) for size in sizes])
+    fitted = _fit_comparable(examples, [replace(settings, **size) for size in sizes])
     side, accuracy = Window.partitionBy("side"), F.col("validation_accuracy")
     report = materialize(
-        reports.compare_variants(examples, policies, sizes)
+        reports.compare_variants(examples, fitted, sizes)
         .withColumn("close", F.round(F.max(accuracy).over(side) - accuracy, 12) <= ACCURACY_TOLERANCE)
         .withColumn("chosen", F.row_number().over(side.orderBy(F.desc("close"), "trees", "max_depth")) == 1)
         .select("side", "trees", "max_depth", "train_examples", "validation_examples", "validation_accuracy", "chosen")
@@ -91,7 +89,7 @@ def retrain(labelled: DataFrame, store: ModelStore, settings: ForestSettings) ->
     for generation, examples in generations.items():
         store.save(forests.fit(examples, settings))
         scores = reports.train_counts(examples).join(
-            reports.validation_scores(everything, store.load_policies()), "side", "left"
+            reports.validation_scores(everything, store.load_forests()), "side", "left"
         )
         rows.append(
             scores.select(

@@ -17,81 +17,81 @@ from rallylab.workspace import concurrently, materialize
 
 Forests = dict[str, PipelineModel]
 
-_MIN_ROWS_PER_TASK = 2_000
-_MAX_ROWS_PER_TASK = 250_000
+_ROWS_IN_ONE_TASK = 1_000
+_REPEATS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """How a forest is grown.
 
-    30 is the greatest depth MLlib allows. Fully grown trees would have a leaf for every few examples, and
-    the model, which every task must hold, would grow with the data. ``min_leaf_share`` bounds a tree to
-    ``1 / min_leaf_share`` leaves instead. 64 bins resolve the court's width finer than one paddle step.
+    Trees grow until their leaves are pure or they reach depth 30, the greatest that MLlib allows, and 256 bins
+    resolve every pixel of the court's width. Such a forest grows with its examples, and every task that applies it
+    must hold it. So it is fitted on at most ``max_examples`` per side, a seeded sample of all train examples.
     """
 
     trees: int = 200
     max_depth: int = 30
     seed: int = 0
     features: tuple[str, ...] = FEATURES
-    max_bins: int = 64
-    min_leaf_share: float = 0.002
+    max_bins: int = 256
+    max_examples: int = 10_000
 
 
 class Examples:
     """Labelled examples, split by match, with equal ones merged into one row of that ``weight``.
 
-    Play repeats itself, so the more there is of it the more the merging saves, and no example is lost.
+    Play repeats itself, so the more there is of it the more scoring the merging saves. No example is lost.
     ``keep`` names further columns to report by.
     """
 
     def __init__(self, labelled: DataFrame, *keep: str):
         merged = with_split(labelled).groupBy("side", "split", *keep, *FEATURES, "action")
         self.rows = materialize(merged.agg(F.count("*").alias("weight")))
-        self._sizes = {
-            (row.side, row.split): row["count"] for row in self.rows.groupBy("side", "split").count().collect()
-        }
+        totals = self.rows.groupBy("side", "split").sum("weight").collect()
+        self._counts = {(side, split): count for side, split, count in totals}
 
-    def distinct_count(self, side: str, split: str) -> int:
-        return self._sizes.get((side, split), 0)
+    def count(self, side: str, split: str) -> int:
+        return self._counts.get((side, split), 0)
 
     def sides(self, *splits: str) -> list[str]:
         """The sides that have examples in all of ``splits``."""
-        return [side for side in rules.SIDES if all(self.distinct_count(side, split) for split in splits)]
+        return [side for side in rules.SIDES if all(self.count(side, split) for split in splits)]
 
     def of(self, split: str) -> DataFrame:
         return self.rows.where(F.col("split") == split)
 
+    def sample(self, side: str, size: int, seed: int) -> DataFrame:
+        """The ``size`` train examples of a side with the lowest seeded hash, as ``draw``. Each repeat has its own."""
+        merged = self.of(TRAIN).where(F.col("side") == side)
+        weight, first = F.col("weight"), F.col("first")
+        single = (
+            merged.withColumn("first", F.explode(F.sequence(F.lit(1), weight, F.lit(_REPEATS_AT_ONCE))))
+            .withColumn("repeat", F.explode(F.sequence(first, F.least(weight, first + (_REPEATS_AT_ONCE - 1)))))
+            .select(F.xxhash64(F.lit(seed), *merged.columns, "repeat").alias("draw"), *FEATURES, "action")
+        )
+        return single.orderBy(*single.columns).limit(size)
+
 
 def _fit_side(examples: Examples, side: str, settings: ForestSettings) -> PipelineModel:
-    # Every task builds a histogram for every open node, so tasks beyond the available cores only add work.
-    size = examples.distinct_count(side, TRAIN)
-    cores = examples.rows.sparkSession.sparkContext.defaultParallelism / len(rules.SIDES)
-    tasks = math.ceil(max(min(size / _MIN_ROWS_PER_TASK, cores), size / _MAX_ROWS_PER_TASK))
+    # Every task builds a histogram for every open node, so tasks are added more slowly than rows.
+    size = min(examples.count(side, TRAIN), settings.max_examples)
+    tasks = math.ceil(math.sqrt(size / _ROWS_IN_ONE_TASK))
 
     # Labels have fixed indexes, and rows a fixed place and order, so that the seed alone decides the forest.
     classes = {"ml_attr": {"type": "nominal", "vals": list(rules.COMMANDS)}}
     label = command_index(F.col("action")).cast("double").alias("label", metadata=classes)
-    train = (
-        examples.of(TRAIN)
-        .where(F.col("side") == side)
-        .groupBy(*FEATURES, "action")
-        .agg(F.sum("weight").alias("weight"))
-        .repartition(tasks, *FEATURES)
-        .sortWithinPartitions(*FEATURES, "action")
-        .select("*", label)
-    )
+    sample = materialize(examples.sample(side, size, settings.seed))
+    train = sample.repartition(tasks, "draw").sortWithinPartitions(*sample.columns).select("*", label)
     assembler = VectorAssembler(inputCols=list(settings.features), outputCol="features")
     forest = RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         seed=settings.seed,
         maxBins=settings.max_bins,
-        minWeightFractionPerNode=settings.min_leaf_share,
-        weightCol="weight",
         cacheNodeIds=True,
-    )
-    return PipelineModel([assembler, forest.fit(assembler.transform(train))])
+    ).fit(assembler.transform(train))
+    return PipelineModel([assembler, forest.setRawPredictionCol("").setProbabilityCol("")])
 
 
 def fit_variants(examples: Examples, variants: Sequence[ForestSettings], sides: Sequence[str]) -> list[Forests]:

@@ -1,106 +1,39 @@
-"""Applying trained forests to frames.
+"""Applying trained forests to frames."""
 
-MLlib walks 200 linked trees for every row, which costs a hundred times more than the rest of a job together.
-A :class:`Policy` gives the same answers from a few table lookups per row, in the manner of QuickScorer
-(Lucchese et al., SIGIR 2015), and runs on Arrow batches.
-"""
-
-import operator
-from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallylab import rules
 from rallylab.functions.commands import command_at
-from rallylab.functions.sides import side_index
+from rallylab.learning.forests import Forests
 from rallylab.operators.examples import FEATURES
-
-_WORD = 64
-_ROWS_IN_CACHE = 128
+from rallylab.operators.relational import use_all_cores
+from rallylab.workspace import concurrently, materialize
 
 
-class Policy:
-    """A forest as lookup tables. Their size follows from the forest's settings, not from the training data.
+def predict(rows: DataFrame, **forests: Forests) -> DataFrame:
+    """Add a column per keyword with the command that the forest of each row's ``side`` gives; null if it has none.
 
-    Every leaf is a box in feature space. For each feature and each interval between its thresholds, a bit set
-    marks the leaves whose box includes it. The AND over a row's intervals leaves one bit per tree.
+    ``rows`` are read once per side, so they should be stored. Every task has to unpack the forests of its stage,
+    so each side is scored in a job of its own, and stored.
     """
+    sides = [side for side in rules.SIDES if all(side in models for models in forests.values())]
 
-    def __init__(self, features: Sequence[str], nodes: pd.DataFrame):
-        """``nodes`` has the columns tree, id, left, right, feature, threshold and counts; leaves have no left."""
-        nodes = nodes.sort_values(["tree", "id"], ignore_index=True)
-        leaves = nodes[nodes["left"] < 0]
-        low, high = (bounds[leaves.index] for bounds in self._boxes(nodes, len(features)))
-
-        # Each tree starts a new word, so a word never holds more than one of a row's leaves.
-        width = (leaves.groupby("tree").size() + _WORD - 1) // _WORD * _WORD
-        bits = (leaves["tree"].map(width.cumsum() - width) + leaves.groupby("tree").cumcount()).to_numpy()
-        counts = np.stack(leaves["counts"])
-        self._votes = np.zeros((width.sum(), counts.shape[1]))
-        self._votes[bits] = counts / np.maximum(counts.sum(axis=1, keepdims=True), np.finfo(float).tiny)
-
-        self._tables = {}
-        for index, name in enumerate(features):
-            ends = np.unique(np.append(high[:, index], np.inf))
-            inside = np.zeros((len(ends), len(self._votes)), bool)
-            inside[:, bits] = (low[:, index] < ends[:, None]) & (ends[:, None] <= high[:, index])
-            self._tables[name] = ends, np.packbits(inside, axis=1, bitorder="little").view("<u8")
-
-    @staticmethod
-    def _boxes(nodes: pd.DataFrame, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-        """The exclusive lower and inclusive upper bounds of every node, worked out level by level."""
-        root = nodes.index.to_numpy() - nodes["id"].to_numpy()
-        low, high = np.full((len(nodes), dimensions), -np.inf), np.full((len(nodes), dimensions), np.inf)
-        level = nodes[nodes["id"] == 0]
-        while len(splits := level[level["left"] >= 0]):
-            left, right = (root[splits.index] + splits[child].to_numpy() for child in ("left", "right"))
-            for bounds, narrowed in ((high, left), (low, right)):
-                bounds[left] = bounds[right] = bounds[splits.index]
-                bounds[narrowed, splits["feature"]] = splits["threshold"]
-            level = nodes.take(np.concatenate([left, right]))
-        return low, high
-
-    def choose(self, rows: pd.DataFrame) -> np.ndarray:
-        """The index in ``rules.COMMANDS`` with the most votes for each row of features."""
-        lookups = [
-            (sets, np.searchsorted(ends, rows[name].to_numpy(float))) for name, (ends, sets) in self._tables.items()
-        ]
-        chosen = np.empty(len(rows), np.int32)
-        for start in range(0, len(rows), _ROWS_IN_CACHE):
-            part = slice(start, start + _ROWS_IN_CACHE)
-            reached = reduce(operator.iand, (sets.take(intervals[part], axis=0) for sets, intervals in lookups))
-            words = np.flatnonzero(reached != 0).reshape(len(reached), -1)
-            within_word = np.bitwise_count(reached.take(words) - np.uint64(1))
-            leaves = (words - np.arange(len(reached))[:, None] * reached.shape[1]) * _WORD + within_word
-            chosen[part] = self._votes.take(leaves.T, axis=0).sum(axis=0).argmax(axis=1)
-        return chosen
-
-
-Policies = dict[str, Policy]
-
-
-def predict(rows: DataFrame, policies: Policies, name: str = "predicted") -> DataFrame:
-    """Add the command that the policy of each row's ``side`` gives. It is null where the side has no policy."""
-    by_number = {rules.SIDES.index(side): policy for side, policy in policies.items()}
-
-    @F.pandas_udf("int")
-    def choose(side: pd.Series, features: pd.DataFrame) -> pd.Series:
-        chosen = np.full(len(side), -1, np.int32)
-        for number, policy in by_number.items():
-            chosen[side == number] = policy.choose(features[side == number])
-        return pd.Series(chosen)
+    def score(side: str) -> DataFrame:
+        part = use_all_cores(rows.where(F.col("side") == side), shared_by=len(sides))
+        for name, models in forests.items():
+            part = models[side].transform(part).select(*part.columns, command_at(F.col("prediction")).alias(name))
+        return materialize(part)
 
-    return rows.withColumn(name, command_at(choose(side_index(), F.struct(*FEATURES))))
+    others = rows.where(~F.col("side").isin(sides)).withColumns(dict.fromkeys(forests, F.lit(None).cast("string")))
+    return reduce(DataFrame.unionByName, concurrently(rows.sparkSession, score, sides), others)
 
 
-def decide(features: DataFrame, policies: Policies) -> DataFrame:
-    """The reply to each frame and side: the policy's command while the frame is ``live``, RESET otherwise."""
-    return predict(features, policies).select(
-        *("match_id", "seq", "side", "live"),
-        F.when(F.col("live"), F.col("pred_landing_x")).alias("pred_landing_x"),
-        F.when(F.col("live"), F.col("predicted")).otherwise(rules.RESET).alias("action"),
-    )
+def decide(features: DataFrame, forests: Forests) -> DataFrame:
+    """The reply to each frame and side: the forest's command while the frame is ``live``, RESET otherwise."""
+    key = "match_id", "seq", "side", "live"
+    rows = materialize(features.select(*key, *FEATURES))
+    played = predict(rows.where("live"), action=forests).select(*key, "pred_landing_x", "action")
+    return played.union(rows.where(~F.col("live")).select(*key, F.lit(None), F.lit(rules.RESET)))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from rallylab import rules
 from rallylab.learning.forests import Examples, Forests
-from rallylab.learning.policies import Policies, predict
+from rallylab.learning.policies import predict
 from rallylab.operators.evaluation import confusion_matrix
 from rallylab.operators.examples import FEATURES, TRAIN, VALIDATION
+from rallylab.workspace import materialize
 
 
 def weight_where(condition: Column) -> Column:
@@ -21,13 +22,13 @@ def share_where(condition: Column) -> Column:
     return weight_where(condition) / F.sum("weight")
 
 
-def _predicted(rows: DataFrame, policies: Policies) -> DataFrame:
-    return predict(rows.where(F.col("side").isin(*policies)), policies)
+def _predicted(rows: DataFrame, forests: Forests) -> DataFrame:
+    return predict(rows.where(F.col("side").isin(*forests)), predicted=forests)
 
 
-def accuracy(rows: DataFrame, policies: Policies, *by: str) -> DataFrame:
+def accuracy(rows: DataFrame, forests: Forests, *by: str) -> DataFrame:
     """Per group of weighted examples: their number, the share of the commonest label and the share predicted right."""
-    labels = _predicted(rows, policies).groupBy(*by, "action")
+    labels = _predicted(rows, forests).groupBy(*by, "action")
     counted = labels.agg(
         F.sum("weight").alias("weight"), weight_where(F.col("predicted") == F.col("action")).alias("right")
     )
@@ -42,24 +43,24 @@ def train_counts(examples: Examples) -> DataFrame:
     return examples.of(TRAIN).groupBy("side").agg(F.sum("weight").alias("train_examples"))
 
 
-def validation_scores(examples: Examples, policies: Policies) -> DataFrame:
+def validation_scores(examples: Examples, forests: Forests) -> DataFrame:
     """Per side: ``validation_examples``, ``majority_share`` and ``validation_accuracy``."""
-    scores = accuracy(examples.of(VALIDATION), policies, "side")
+    scores = accuracy(examples.of(VALIDATION), forests, "side")
     return scores.withColumnsRenamed({"examples": "validation_examples", "accuracy": "validation_accuracy"})
 
 
-def compare_variants(examples: Examples, variants: Sequence[Policies], labels: Sequence[dict]) -> DataFrame:
+def compare_variants(examples: Examples, variants: Sequence[Forests], labels: Sequence[dict]) -> DataFrame:
     """Train counts and validation scores of several policies, each marked by its constant ``labels`` columns."""
     scores = [
-        validation_scores(examples, policies).withColumns({name: F.lit(value) for name, value in label.items()})
-        for policies, label in zip(variants, labels)
+        validation_scores(examples, forests).withColumns({name: F.lit(value) for name, value in label.items()})
+        for forests, label in zip(variants, labels)
     ]
     return reduce(DataFrame.unionByName, scores).join(train_counts(examples), "side")
 
 
-def confusion(examples: Examples, policies: Policies) -> DataFrame:
+def confusion(examples: Examples, forests: Forests) -> DataFrame:
     """The full confusion matrix per side and split."""
-    pairs = _predicted(examples.rows, policies).withColumnRenamed("action", "label")
+    pairs = _predicted(examples.rows, forests).withColumnRenamed("action", "label")
     return confusion_matrix(pairs, ["side", "split"], "label", "predicted", F.col("weight")).drop("accuracy")
 
 
@@ -90,11 +91,13 @@ def feature_importance(examples: Examples, forests: Forests) -> DataFrame:
     )
 
 
-def agreement(examples: DataFrame, policies: Policies, *by: str) -> DataFrame:
+def agreement(examples: DataFrame, forests: Forests, *by: str) -> DataFrame:
     """Per group: how often the policies give the logged command, and how often they move the opposite way."""
     logged, predicted = F.col("action"), F.col("predicted")
     moved = logged.isin(*rules.MOVES)
-    pairs = predict(examples, policies).groupBy(*by, "action", "predicted").agg(F.count("*").alias("weight"))
+    merged = examples.groupBy(*dict.fromkeys([*by, "side"]), *FEATURES, "action").agg(F.count("*").alias("weight"))
+    scored = predict(materialize(merged), predicted=forests)
+    pairs = scored.groupBy(*by, "action", "predicted").agg(F.sum("weight").alias("weight"))
     return pairs.groupBy(*by).agg(
         F.sum("weight").alias("examples"),
         weight_where(moved).alias("logged_moves"),

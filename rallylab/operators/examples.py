@@ -52,9 +52,12 @@ def with_features(rows: DataFrame, side: str = "side") -> DataFrame:
     )
 
 
-def frame_features(frames: DataFrame, settings: DataFrame, *columns: Column | str) -> DataFrame:
-    """Two rows per frame, one per ``side``, with that side's features, ``difficulty`` and ``columns``."""
-    rows = spread_settings(distinct_rows(frames, *FEATURE_INPUTS, *columns), settings, "difficulty", log=frames)
+def frame_features(
+    frames: DataFrame, settings: DataFrame, *columns: Column | str, with_settings: tuple[str, ...] = ()
+) -> DataFrame:
+    """Two rows per frame, one per ``side``, with its features, ``columns``, ``difficulty`` and further settings."""
+    shown = distinct_rows(frames, *FEATURE_INPUTS, *columns)
+    rows = spread_settings(shown, settings, "difficulty", *with_settings, log=frames)
     return with_features(rows.withColumn("side", each_side()))
 
 

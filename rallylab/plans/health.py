@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rallylab.operators import gaps, reconcile, replies, timing
-from rallylab.operators.relational import latest
 from rallylab.operators.settings import validate_settings
 from rallylab.rules import LEARNED_AGENT
 from rallylab.sources import replays, results, scenes
@@ -29,8 +28,7 @@ def reply_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_replays_with_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each replayed match's reported result against the last screen of its replay."""
     screens, documents = read_tables(spark, data_dir, "replays", "result_docs")
-    last_screens = replays.with_caption_numbers(latest(screens, ["match_id"], "seq"))
-    return reconcile.against_results(last_screens, results.current_scores(documents))
+    return reconcile.against_results(replays.last_screens(screens), results.current_scores(documents))
 
 
 def match_frame_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallylab.operators import rounds
-from rallylab.operators.relational import compare, keep_matching
+from rallylab.operators import certification, reconcile, rounds
+from rallylab.operators.relational import compare, keep_matching, latest
 from rallylab.schemas import FRAME_COLUMNS, FRAME_KEY
-from rallylab.sources import files, replays, results, scenes
+from rallylab.sources import json_lines, replays, results, scenes
 from rallylab.sources.catalog import read_table, read_tables
-from rallylab.sources.tables import KeyedTable, publish
+from rallylab.sources.tables import KeyedTable, MatchRanges, VersionedFolder, publish
 from rallylab.workspace import materialize, run_folder
 
 logger = logging.getLogger(__name__)
@@ -23,10 +23,10 @@ def ingest_scene_logs(
 
     The lines come from the ``scene_lines`` table or, if ``jsonl_dir`` is given, from the files in that folder.
     """
-    lines = files.read_lines(spark, jsonl_dir) if jsonl_dir else read_table(spark, data_dir, "scene_lines")
+    lines = scenes.read_line_files(spark, jsonl_dir) if jsonl_dir else read_table(spark, data_dir, "scene_lines")
     store = scenes.SceneStore(spark, run_folder(spark, out_dir))
     store.load(lines)
-    return store.frames.read()
+    return store.read()
 
 
 def _by_arrival(lines: DataFrame, deliveries: int) -> list[DataFrame]:
@@ -51,7 +51,7 @@ def merge_scene_deliveries(
     store = scenes.MergedSceneStore(spark, run_folder(spark, out_dir), frames)
     for delivery in _by_arrival(lines, deliveries):
         store.load(delivery)
-    return store.frames.read()
+    return store.read()
 
 
 def refresh_round_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,7 +68,8 @@ def refresh_round_table(spark: SparkSession, data_dir: str, out_dir: str | None
     parsed = scenes.parse_lines(lines)
     delivered = materialize(scenes.newest_frames(parsed).select(*FRAME_COLUMNS))
     touched = materialize(delivered.select("match_id").distinct())
-    kept = keep_matching(frames.distinct(), touched, spread_by="seq").join(delivered, FRAME_KEY, "anti")
+    nearby = frames.where(MatchRanges.of(touched).hold_match()).distinct()
+    kept = keep_matching(nearby, touched, spread_by="seq").join(delivered, FRAME_KEY, "anti")
     table.replace(touched, rounds.summarize(materialize(kept.unionByName(delivered))))
 
     return compare(table.read(before=1), table.read(), rounds.ROUND_KEY).select(
@@ -76,23 +77,74 @@ def refresh_round_table(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def ingest_replays(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Recover court positions, scores, velocity and status from replay screens, and count unreadable screens."""
-    screens, settings = read_tables(spark, data_dir, "replays", "match_settings")
+def _readable(spark: SparkSession, data_dir: str, name: str, jsonl_dir: str | None, folder: str) -> DataFrame:
+    """The records of a table or of JSON Lines files, whose unreadable lines are added to a table under ``folder``."""
+    records, unreadable = json_lines.read_records(spark, data_dir, name, jsonl_dir)
+    if not jsonl_dir:
+        return records
+    json_lines.quarantine(spark, folder).upsert(unreadable)
+    return materialize(records)
+
+
+def ingest_replays(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, jsonl_dir: str | None = None
+) -> DataFrame:
+    """Recover court positions, scores, velocity and status from replay screens, and count unreadable screens.
+
+    The screens come from the ``replays`` table or, if ``jsonl_dir`` is given, from the files in that folder.
+    """
     folder = run_folder(spark, out_dir)
+    screens = _readable(spark, data_dir, "replays", jsonl_dir, folder)
+    settings = read_table(spark, data_dir, "match_settings")
     positions = publish(replays.recover_frames(screens, settings), f"{folder}/positions")
     report = publish(replays.count_unreadable(positions), f"{folder}/unreadable")
     logger.info("Replay screens read: %s", report.first().asDict())
     return positions
 
 
-def ingest_result_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each match's newest valid result document, quarantine invalid ones, and give a row per player."""
-    store = results.ResultStore(spark, run_folder(spark, out_dir))
-    store.load(read_table(spark, data_dir, "result_docs"))
+def ingest_result_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, jsonl_dir: str | None = None
+) -> DataFrame:
+    """Keep each match's newest valid result document, quarantine invalid ones, and give a row per player.
+
+    The documents come from the ``result_docs`` table or, if ``jsonl_dir`` is given, from the files in that folder.
+    """
+    folder = run_folder(spark, out_dir)
+    store = results.ResultStore(spark, folder)
+    store.load(_readable(spark, data_dir, "result_docs", jsonl_dir, folder).drop("file_name"))
     return results.player_rows(store.documents.read())
 
 
+def certify_hosted_results(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    replays_dir: str | None = None,
+    results_dir: str | None = None,
+) -> DataFrame:
+    """Certify hosted matches' results, and hold back those that contradict the rules, their settings or their replay.
+
+    The records come from the tables or, if given, from the JSON Lines files in ``replays_dir`` and ``results_dir``.
+    The tables ``certified``, ``held_back`` and ``invalid_documents`` under ``verdicts`` are replaced in one commit.
+    """
+    folder = run_folder(spark, out_dir)
+    screens = _readable(spark, data_dir, "replays", replays_dir, folder)
+    documents = _readable(spark, data_dir, "result_docs", results_dir, folder)
+    current = materialize(latest(results.accepted(documents), ["match_id"], "doc_id"))
+    replayed = reconcile.against_results(replays.last_screens(screens), results.final_scores(current))
+    settings = read_table(spark, data_dir, "match_settings")
+    verdicts = materialize(certification.certify(results.player_rows(current), documents, replayed, settings))
+
+    def write(version: str) -> None:
+        passed = F.col("verdict") == certification.CERTIFIED
+        verdicts.where(passed).write.parquet(f"{version}/certified")
+        verdicts.where(~passed).write.parquet(f"{version}/held_back")
+        results.rejected(documents).write.parquet(f"{version}/invalid_documents")
+
+    version = VersionedFolder(spark, f"{folder}/verdicts").commit(write)
+    return spark.read.schema(verdicts.schema).parquet(f"{version}/certified", f"{version}/held_back")
+
+
 def export_replay_frames(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write logged frames as JSON replay screens, so that matches can be watched; return them as read back."""
     screens = replays.draw_screens(*read_tables(spark, data_dir, "frames", "match_settings"))

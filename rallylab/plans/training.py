@@ -8,14 +8,16 @@ for the same data earlier in the same Spark application, and train them first if
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rallylab.functions.clock import utc_date
 from rallylab.functions.court import is_live
-from rallylab.learning import anomalies, clusters, experiments, forests, outcomes, reports
+from rallylab.learning import anomalies, clusters, drift, experiments, forests, outcomes, reports
 from rallylab.learning.collected import collected_examples, default_store, saved_models
 from rallylab.learning.forests import Examples, ForestSettings
 from rallylab.learning.policies import decide
 from rallylab.learning.store import ModelStore
 from rallylab.operators import examples, landing, replies
 from rallylab.operators.settings import AGENTS, named_agents, spread_settings
+from rallylab.rules import LEARNED_AGENT
 from rallylab.sources import training_csv
 from rallylab.sources.catalog import read_tables
 from rallylab.sources.tables import VersionedFolder, publish
@@ -39,7 +41,7 @@ def train_side_policies(
     collected = Examples(collected_examples(spark, data_dir, csv_1p, csv_2p))
     store = ModelStore(spark, model_dir) if model_dir else default_store(spark, data_dir, forest)
     store.save(forests.fit(collected, forest))
-    return reports.accuracy(collected.rows, store.load_policies(), "side", "split")
+    return reports.accuracy(collected.rows, store.load_forests(), "side", "split")
 
 
 def train_from_match_logs(
@@ -67,7 +69,7 @@ def train_from_match_logs(
 
     if not store.exists():
         store.save(forests.fit(logged, forest))
-    return match_counts.join(reports.accuracy(logged.rows, store.load_policies(), "side", "split"), ["side", "split"])
+    return match_counts.join(reports.accuracy(logged.rows, store.load_forests(), "side", "split"), ["side", "split"])
 
 
 def imitate_rule_baseline(
@@ -79,7 +81,7 @@ def imitate_rule_baseline(
     ruled = Examples(examples.with_features(labelled), "difficulty")
     store = ModelStore(spark, run_folder(spark, model_dir))
     store.save(forests.fit(ruled, forest))
-    return reports.accuracy(ruled.rows, store.load_policies(), "side", "split", "difficulty")
+    return reports.accuracy(ruled.rows, store.load_forests(), "side", "split", "difficulty")
 
 
 def retrain_and_replace_models(
@@ -123,17 +125,17 @@ def predict_frame_actions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Give and save the command that each side's saved model would send for every logged frame."""
-    policies = saved_models(spark, data_dir, model_dir).load_policies()
+    models = saved_models(spark, data_dir, model_dir).load_forests()
     features = examples.frame_features(
         *read_tables(spark, data_dir, "frames", "match_settings"), is_live().alias("live")
     )
-    return publish(decide(features, policies), f"{run_folder(spark, out_dir)}/commands")
+    return publish(decide(features, models), f"{run_folder(spark, out_dir)}/commands")
 
 
 def policy_confusion_matrix(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show which commands each side's saved model confuses, on train and on validation examples."""
     collected = Examples(collected_examples(spark, data_dir))
-    return reports.confusion(collected, saved_models(spark, data_dir, model_dir, collected).load_policies())
+    return reports.confusion(collected, saved_models(spark, data_dir, model_dir, collected).load_forests())
 
 
 def policy_feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -148,10 +150,19 @@ def policy_agreement_by_agent(spark: SparkSession, data_dir: str, model_dir: str
     logged = examples.label_with_replies(frames, actions, columns=examples.FEATURE_INPUTS)
     rows = examples.with_features(named_agents(spread_settings(logged, settings, "difficulty", *AGENTS, log=frames)))
     return reports.agreement(
-        rows, saved_models(spark, data_dir, model_dir).load_policies(), "agent", "side", "difficulty"
+        rows, saved_models(spark, data_dir, model_dir).load_forests(), "agent", "side", "difficulty"
     )
 
 
+def monitor_feature_drift(spark: SparkSession, data_dir: str, learned_agent: str = LEARNED_AGENT) -> DataFrame:
+    """Compare the situations that the learned agent meets each day with its train examples, to tell when to retrain."""
+    frames, settings = read_tables(spark, data_dir, "frames", "match_settings")
+    timed = examples.live_frames(frames).where(F.col("ts").isNotNull())
+    shown = examples.frame_features(timed, settings, utc_date("ts").alias("play_date"), with_settings=AGENTS)
+    train = examples.with_split(collected_examples(spark, data_dir)).where(F.col("split") == examples.TRAIN)
+    return drift.feature_drift(train, named_agents(shown).where(F.col("agent") == learned_agent))
+
+
 def learn_landing_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn where the ball really arrives, and compare the error with that of the wall-reflection formula."""
     return outcomes.landing_models(*read_tables(spark, data_dir, "frames", "match_settings"))
@@ -175,4 +186,5 @@ def discover_miss_patterns(spark: SparkSession, data_dir: str, patterns: int = 6
 
 def flag_anomalous_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag matches in which an agent's play or timing is unlike its own, as after loading a wrong model."""
-    return anomalies.unusual_matches(*read_tables(spark, data_dir, "frames", "actions", "match_settings"))
+    logs = read_tables(spark, data_dir, "frames", "actions", "key_presses", "match_settings")
+    return anomalies.unusual_matches(*logs)

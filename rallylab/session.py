@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _AT_START = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression slows down building the larger plans.
@@ -15,6 +16,7 @@ _UNLESS_SET = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
 }
 
 

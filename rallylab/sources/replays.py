@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rallylab import rules
 from rallylab.functions.chunks import chunk_of
 from rallylab.functions.court import expected_status, is_hard
-from rallylab.operators.relational import computed_once, use_all_cores
+from rallylab.operators.relational import computed_once, latest, use_all_cores
 from rallylab.operators.scoring import with_scores
 from rallylab.operators.sequences import distinct_rows
 from rallylab.operators.settings import spread_settings
@@ -49,6 +49,11 @@ def with_caption_numbers(screens: DataFrame) -> DataFrame:
     return computed_once(screens, captions=found).withColumns(numbers).drop("captions")
 
 
+def last_screens(screens: DataFrame) -> DataFrame:
+    """The last screen of every match, with the numbers in its captions."""
+    return with_caption_numbers(latest(screens, ["match_id"], "seq"))
+
+
 def to_court(positions: DataFrame) -> DataFrame:
     """Turn screen positions into court positions. Outside hard matches the blocker is at (0, 0)."""
     shifted = {

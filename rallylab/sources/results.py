@@ -80,7 +80,7 @@ class ResultStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = TABLES["result_docs"]
-        self.documents = KeyedTable(spark, f"{path}/results", schema, ["match_id"], newest="doc_id")
+        self.documents = KeyedTable(spark, f"{path}/results", schema, ["match_id"], newest=["doc_id"])
         self.quarantine = KeyedTable(spark, f"{path}/quarantine", f"{schema}, reason string", ["doc_id"])
 
     def load(self, documents: DataFrame, batch_id: int | None = None) -> None:

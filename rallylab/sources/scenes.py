@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from rallylab import rules
 from rallylab.functions.chunks import chunk_of
-from rallylab.functions.text import first_failure, parse_instant
+from rallylab.functions.text import first_failure, parse_instant, parse_json_object
 from rallylab.operators.relational import computed_once, keep_matching, latest, use_all_cores
 from rallylab.operators.sequences import distinct_rows
 from rallylab.schemas import FRAME_COLUMNS, FRAME_KEY, FRAME_TYPES, FRAME_VALUES, FRAMES, SCENE_PAIRS, SCENE_SCALARS
-from rallylab.sources.tables import KeyedTable
+from rallylab.sources import files
+from rallylab.sources.tables import KeyedTable, MatchRanges
 from rallylab.workspace import cached, materialize
 
 _SCENE_TYPES = {name: FRAME_TYPES[name] for name in SCENE_SCALARS} | dict.fromkeys(SCENE_PAIRS, "array<int>")
 _SCENE = ", ".join(f"{name}: {data_type}" for name, data_type in _SCENE_TYPES.items())
 _RECORD = f"struct<match_id: bigint, seq: bigint, ts: string, {_SCENE}, `1P`: struct<{_SCENE}>, `2P`: struct<{_SCENE}>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ORIGIN = "struct<received_at: timestamp, file_name: string>"
+_EDITION = ("origin", "line_id")
 
 REJECTED_LINES = "line_id bigint, file_name string, line string, reason string"
 
@@ -24,15 +26,15 @@ def _is_pair(values: Column) -> Column:
     return (F.array_size(values) == 2) & F.get(values, 0).isNotNull() & F.get(values, 1).isNotNull()
 
 
-def _is_one_object(line: str) -> Column:
-    """Check the syntax. ``from_json`` alone ignores trailing text and can recover from a cut in a nested object."""
-    return F.col(line).rlike(r'\A\s*\{\s*["}]') & (F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2)
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files under ``path``. Their ids restart in each file, so their ``origin`` orders them first."""
+    return files.read_lines(spark, path).withColumn("origin", F.struct("received_at", "file_name"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Flatten each line into the frame columns. An invalid line gets a ``reason`` and keeps its text."""
     lines = use_all_cores(lines, "line_id")
-    parsed = computed_once(lines, record=F.when(_is_one_object("line"), F.from_json("line", _RECORD, _STRICT_JSON)))
+    parsed = computed_once(lines, record=parse_json_object(F.col("line"), _RECORD))
     record, scene = F.col("record"), F.col("scene")
     top_level = F.struct(*[record[name].alias(name) for name in _SCENE_TYPES])
     reason = first_failure(
@@ -53,6 +55,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return computed_once(parsed, scene=F.coalesce(record["1P"], record["2P"], top_level)).select(
         *[flat[name].alias(name) for name in FRAME_COLUMNS],
         "line_id",
+        F.col("origin") if "origin" in lines.columns else F.lit(None).cast(_ORIGIN).alias("origin"),
         "file_name",
         F.when(reason.isNotNull(), F.col("line")).alias("line"),
         reason.alias("reason"),
@@ -60,7 +63,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select(*FRAME_COLUMNS, "line_id")
+    return parsed.where(F.col("reason").isNull()).select(*FRAME_COLUMNS, "line_id", "origin")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
@@ -68,28 +71,32 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def newest_frames(parsed: DataFrame) -> DataFrame:
-    """One frame per observation, from its valid line with the highest ``line_id``."""
-    return latest(accepted(parsed), FRAME_KEY, "line_id")
+    """One frame per observation, from its newest valid line."""
+    return latest(accepted(parsed), FRAME_KEY, F.struct(*_EDITION))
 
 
 class SceneStore:
     """A table of flat ``frames`` fed by raw lines, and a ``quarantine`` for the lines that are invalid.
 
-    The line with the highest id wins, so lines may be loaded twice or in any order.
+    Of lines from a table, the one with the highest id wins. Lines from files win over those, and go by the time
+    of their file, then its name and their place in it. So lines may be loaded twice or in any order.
     """
 
-    schema = f"{FRAMES}, line_id bigint"
+    schema = f"{FRAMES}, line_id bigint, origin {_ORIGIN}"
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.frames = KeyedTable(spark, f"{path}/frames", self.schema, FRAME_KEY, newest="line_id")
-        self.quarantine = KeyedTable(spark, f"{path}/quarantine", REJECTED_LINES, ["line_id"])
+        self.frames = KeyedTable(spark, f"{path}/frames", self.schema, FRAME_KEY, newest=_EDITION)
+        self.quarantine = KeyedTable(spark, f"{path}/quarantine", REJECTED_LINES, ["file_name", "line_id", "line"])
 
     def load(self, lines: DataFrame, batch_id: int | None = None) -> None:
         with cached(parse_lines(lines)) as parsed:
             self.quarantine.upsert(rejected(parsed).distinct(), batch_id)
             self.frames.upsert(self._rows(parsed), batch_id)
 
+    def read(self) -> DataFrame:
+        return self.frames.read().drop("origin")
+
     def _rows(self, parsed: DataFrame) -> DataFrame:
         return newest_frames(parsed)
 
@@ -101,15 +108,17 @@ class MergedSceneStore(SceneStore):
 
     def __init__(self, spark: SparkSession, path: str, logged: DataFrame):
         super().__init__(spark, path)
-        untouched = F.lit(None).cast("long").alias("line_id"), F.lit("unchanged").alias("change")
-        self.frames.create(distinct_rows(logged, *FRAME_VALUES).select(*FRAME_COLUMNS, *untouched))
+        no_line = {"line_id": F.lit(None).cast("long"), "origin": F.lit(None).cast(_ORIGIN)}
+        stored = distinct_rows(logged, *FRAME_VALUES).select(*FRAME_COLUMNS)
+        self.frames.create(stored.withColumns(no_line).withColumn("change", F.lit("unchanged")))
 
     def _rows(self, parsed: DataFrame) -> DataFrame:
         values = F.struct(*FRAME_VALUES)
         delivered = newest_frames(parsed)
         # A delivery touches few chunks. While they fit a broadcast, the rest of the table is never shuffled.
         touched = materialize(accepted(parsed).select("match_id", chunk_of()).distinct())
-        nearby = keep_matching(self.frames.read(before=1).select("*", chunk_of()), touched, spread_by="chunk")
+        stored = self.frames.read(before=1, near=MatchRanges.of(touched))
+        nearby = keep_matching(stored.select("*", chunk_of()), touched, spread_by="chunk")
         logged = nearby.select(*FRAME_KEY, values.alias("was"))
         was = F.col("was")
         change = F.when(was.isNull(), "inserted").when(was == values, "unchanged").otherwise("updated")

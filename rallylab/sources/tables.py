@@ -9,13 +9,18 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rallylab.operators.relational import compare, estimated_bytes, keep_matching, latest
 from rallylab.sources import files
 
+MATCH_RANGE_BITS = 12
+
 _MARKER = "_COMMITTED"
+_RANGE_FOLDERS = 1024
+_FAN_IN = 16
 
 
 class Version(NamedTuple):
@@ -82,25 +87,90 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(VersionedFolder(spark, path).latest_path())
 
 
-class AppendTable:
-    """A Parquet table that grows by numbered batches, each of which is taken once."""
+def _match_range() -> Column:
+    return F.pmod(F.shiftright("match_id", MATCH_RANGE_BITS), F.lit(_RANGE_FOLDERS))
+
+
+class MatchRanges(NamedTuple):
+    """Where some matches lie: their lowest and highest id, and the numbers of their ranges of ids.
+
+    Tables with a ``match_id`` keep each range in a folder of its own. The numbers repeat after ``_RANGE_FOLDERS``
+    ranges, which bounds both the folders and this list, however the ids are spread.
+    """
+
+    lowest: int | None
+    highest: int | None
+    numbers: list[int]
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    @classmethod
+    def of(cls, rows: DataFrame) -> "MatchRanges":
+        return cls(*rows.agg(F.min("match_id"), F.max("match_id"), F.collect_set(_match_range())).first())
+
+    def hold_match(self) -> Column:
+        """A filter for these ranges, whose bounds reach a Parquet scan."""
+        return F.col("match_id").between(self.lowest, self.highest) & _match_range().isin(self.numbers)
+
+
+class _VersionedTable:
+    """Parquet versions, each divided by the columns ``partition_by`` and, if it has matches, by their ranges."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
         self._folder = VersionedFolder(spark, path)
-        self._reader = spark.read.schema(schema)
+        self._schema = StructType.fromDDL(schema)
+        self._by_match = "match_id" in self._schema.names
+        self._partition_by = list(partition_by)
+
+    def _commit(self, rows: DataFrame, number: int, since: int) -> None:
+        folders = self._partition_by + ["matches"] * self._by_match
+        if self._by_match:
+            # Unlike a repartition, rebalancing splits the range of an endurance match over many tasks.
+            rows = rows.withColumn("matches", _match_range()).hint("rebalance", *folders)
+        self._folder.commit(rows.write.partitionBy(*folders).parquet, number, since)
+
+    def _scan(self, versions: list[Version], near: MatchRanges | None = None) -> DataFrame:
+        """With ``near``, the folders of other ranges are not even listed."""
+        spark, paths = self._folder.spark, [version.path for version in versions]
+        if near:
+            folders = [folder for path in paths for folder in files.find(spark, path, "matches=*")]
+            paths = [folder for folder in folders if int(folder.rpartition("=")[2]) in near.numbers]
+        reader = spark.read.schema(self._schema).option("ignoreInvalidPartitionPaths", True)
+        rows = reader.parquet(*paths).select(*self._schema.names)
+        return rows.where(near.hold_match()) if near else rows
+
+
+class AppendTable(_VersionedTable):
+    """A Parquet table that grows by numbered batches, each of which is taken once."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._folder.commit(rows.write.parquet, batch_id, since=batch_id)
+        self._commit(rows, batch_id, since=batch_id)
 
     def read(self) -> DataFrame:
-        return self._reader.parquet(*[version.path for version in self._folder.current()])
+        return self._scan(self._folder.current())
+
 
+class HistoryTable(_VersionedTable):
+    """Like :class:`AppendTable`, for rows that later batches look up. It is compacted as a :class:`KeyedTable` is."""
 
-class KeyedTable:
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        absorbed = _due_for_compaction(self._folder.current(batch_id), batch_id, _FAN_IN)
+        self._commit(self._scan(absorbed).unionByName(rows), batch_id, absorbed[0].since if absorbed else batch_id)
+
+    def read(self, near: MatchRanges, before: int) -> DataFrame:
+        return self._scan(self._folder.current(before), near)
+
+
+def _due_for_compaction(stored: list[Version], number: int, fan_in: int) -> list[Version]:
+    span = 1
+    while (number + 1) % (span * fan_in) == 0:
+        span *= fan_in
+    return [version for version in stored if version.since > number - span]
+
+
+class KeyedTable(_VersionedTable):
     """A Parquet table with one row per key. An upsert writes only its own rows; reading merges them in.
 
-    Of two rows for a key, the one with the higher value in the column ``newest`` counts, null being lowest, so
-    the order of upserts does not matter. Without such a column the later write counts. Whenever ``fan_in``
+    Of two rows for a key, the one with the higher values in the columns ``newest`` counts, null being lowest, so
+    the order of upserts does not matter. Without such columns the later write counts. Whenever ``fan_in``
     folders stand for equally many upserts they are written as one. That keeps folders few while a row is
     rewritten only a logarithmic number of times.
     """
@@ -111,11 +181,10 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        newest: str = "_version",
-        fan_in: int = 16,
+        newest: Sequence[str] = ("_version",),
+        fan_in: int = _FAN_IN,
     ):
-        self._folder = VersionedFolder(spark, path)
-        self._reader = spark.read.schema(f"{schema}, _deleted boolean, _version bigint")
+        super().__init__(spark, path, f"{schema}, _deleted boolean, _version bigint")
         self._key = list(key)
         self._newest = newest
         self._fan_in = fan_in
@@ -133,18 +202,30 @@ class KeyedTable:
         changes = compare(self.read(scope, before=number), rows, self._key).where(F.col("change") != "unchanged")
         self._write(changes.withColumn("_deleted", F.col("change") == "deleted").drop("change"), number)
 
-    def read(self, scope: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The rows, now or before a version. With ``scope``, only those that match it in its key columns."""
+    def read(
+        self, scope: DataFrame | None = None, before: int | None = None, near: MatchRanges | None = None
+    ) -> DataFrame:
+        """The rows, now or before a version. With ``scope``, only those that match it in its key columns.
+
+        Only the ranges of matches in ``near``, or else those of the scope, are read.
+        """
         versions = self._folder.current(before)
+        if versions and not near and scope is not None and "match_id" in scope.columns:
+            near = MatchRanges.of(scope)
+
+        def within_scope(rows: DataFrame) -> DataFrame:
+            return rows if scope is None else keep_matching(rows, scope, spread_by=self._key[-1])
+
+        base, changes = self._scan(versions[:1], near), self._scan(versions[1:], near)
         if len(versions) < 2:
-            rows = self._scan(versions, scope)
-        elif estimated_bytes(self._scan(versions[:1])) > 4 * estimated_bytes(self._scan(versions[1:])):
+            rows = within_scope(base)
+        elif estimated_bytes(base) > 4 * estimated_bytes(changes):
             # Most of the oldest folder is untouched, and need not go through the merge.
-            base, changes = self._scan(versions[:1], scope), self._scan(versions[1:], scope)
+            base, changes = within_scope(base), within_scope(changes)
             merged = self._merge(base.join(changes, self._key, "semi").unionByName(changes))
             rows = base.join(changes, self._key, "anti").unionByName(merged).select(*base.columns)
         else:
-            rows = self._merge(self._scan(versions, scope))
+            rows = self._merge(within_scope(base.union(changes)))
         return rows.where(~F.col("_deleted")).drop("_deleted", "_version")
 
     def _write(self, rows: DataFrame, number: int | None) -> None:
@@ -152,18 +233,9 @@ class KeyedTable:
         if number is None:
             number = stored[-1].number + 1 if stored else 0
         rows = rows.withColumn("_version", F.lit(number).cast("long"))
-
-        span = 1
-        while (number + 1) % (span * self._fan_in) == 0:
-            span *= self._fan_in
-        absorbed = [version for version in stored if version.since > number - span]
-        if absorbed:
+        if absorbed := _due_for_compaction(stored, number, self._fan_in):
             rows = self._merge(self._scan(absorbed).unionByName(rows))
-        self._folder.commit(rows.write.parquet, number, since=absorbed[0].since if absorbed else number)
-
-    def _scan(self, versions: list[Version], scope: DataFrame | None = None) -> DataFrame:
-        rows = self._reader.parquet(*[version.path for version in versions])
-        return rows if scope is None else keep_matching(rows, scope, spread_by=self._key[-1])
+        self._commit(rows, number, since=absorbed[0].since if absorbed else number)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self._key, F.struct(self._newest))
+        return latest(rows, self._key, F.struct(*self._newest))

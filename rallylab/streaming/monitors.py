@@ -13,8 +13,8 @@ from rallylab.operators.sequences import block_of, running
 from rallylab.operators.settings import spread_settings
 from rallylab.schemas import FRAME_KEY
 from rallylab.sources.tables import AppendTable, KeyedTable
+from rallylab.streaming.history import as_halves, first_arrivals, new_pairs
 from rallylab.streaming.job import StreamingJob
-from rallylab.streaming.state import pair_once
 from rallylab.workspace import cached
 
 
@@ -90,13 +90,11 @@ class RuleAlerts(StreamingJob):
         self._alerts = AppendTable(spark, f"{path}/alerts", self.SCHEMA)
 
     def writer(self, frames: DataFrame) -> DataStreamWriter:
-        wrong_status = frames.where(F.col("status") != expected_status())
-        statuses = wrong_status.select(*FRAME_KEY, F.lit("status").alias("rule_name"), "frame").dropDuplicates()
-        alerts = statuses.union(self._movements(frames))
-        return self._for_stateful_batches(alerts, self._update)
+        shown = "frame", "status", "ball_y", "ball_vx", "ball_vy", "ball_served", *PADDLES, "blocker_x"
+        return self._checkpointed(frames.select(*FRAME_KEY, *shown)).foreachBatch(self._update)
 
     @staticmethod
-    def _movements(frames: DataFrame) -> DataFrame:
+    def _with_predecessors(frames: DataFrame) -> DataFrame:
         rows = frames.select(*FRAME_KEY, "frame", vertical_speed().alias("speed"), *PADDLES, "blocker_x")
         as_previous = frames.where(is_live()).select(
             "match_id",
@@ -104,7 +102,10 @@ class RuleAlerts(StreamingJob):
             vertical_speed().alias("prev_speed"),
             *[F.col(name).alias(f"prev_{name}") for name in ("frame", "ball_served", *PADDLES, "blocker_x")],
         )
-        pairs = pair_once(rows, as_previous.where(F.col("seq").isNotNull()), ["match_id"])
+        return as_halves(rows, as_previous.where(F.col("seq").isNotNull()))
+
+    @staticmethod
+    def _movements(pairs: DataFrame) -> DataFrame:
         steps = pairs.where(motion.change("frame") == 1)
         legal = [F.abs(motion.paddle_step(side)).isin(0, rules.PADDLE_SPEED) for side in rules.SIDES]
         broken = {
@@ -115,9 +116,16 @@ class RuleAlerts(StreamingJob):
         names = F.array_compact(F.array(*[F.when(condition, name) for name, condition in broken.items()]))
         return steps.select(*FRAME_KEY, F.explode(names).alias("rule_name"), "frame")
 
-    def _update(self, candidates: DataFrame, batch_id: int) -> None:
-        rows = spread_settings(candidates, self._settings, "difficulty", log=candidates)
-        self._alerts.append(rows.where((F.col("rule_name") != "blocker_step") | is_hard()).drop("difficulty"), batch_id)
+    def _update(self, frames: DataFrame, batch_id: int) -> None:
+        wrong = frames.where(F.col("status") != expected_status()).select(*FRAME_KEY, "frame")
+        with (
+            first_arrivals(wrong, batch_id, f"{self.path}/statuses", ["match_id"]) as statuses,
+            new_pairs(self._with_predecessors(frames), batch_id, f"{self.path}/steps", ["match_id"]) as pairs,
+            cached(self._movements(pairs).unionByName(statuses.withColumn("rule_name", F.lit("status")))) as found,
+        ):
+            rows = spread_settings(found, self._settings, "difficulty", log=found)
+            applies = (F.col("rule_name") != "blocker_step") | is_hard()
+            self._alerts.append(rows.where(applies).drop("difficulty"), batch_id)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -136,7 +144,7 @@ class Stalls(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._bursts = KeyedTable(spark, f"{path}/bursts", self._BURSTS, ["match_id", "began"], newest="last")
+        self._bursts = KeyedTable(spark, f"{path}/bursts", self._BURSTS, ["match_id", "began"], newest=["last"])
         self._stalls = KeyedTable(spark, f"{path}/stalls", self.SCHEMA, FRAME_KEY)
 
     def writer(self, frames: DataFrame) -> DataStreamWriter:

@@ -6,7 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rallylab import rules
 from rallylab.operators import standings
+from rallylab.operators.relational import keep_matching
 from rallylab.operators.scoring import score_rounds
+from rallylab.operators.settings import AGENTS
 from rallylab.schemas import FRAME_KEY
 from rallylab.sources import results
 from rallylab.sources.tables import KeyedTable
@@ -106,9 +108,12 @@ class Standings(StreamingJob):
         """A maximum cannot be taken back. Where a correction removed the latest match, look it up afresh."""
         if updated.where("stale").isEmpty():
             return updated
-        played = standings.appearances(results.final_scores(self.store.documents.read()), self._settings)
-        fresh = played.groupBy(*self.KEY).agg(F.max("ended_at").alias("last_played"))
-        return updated.drop("last_played").join(fresh, self.KEY)
+        seats = self._settings.select("match_id", F.explode(F.array(*AGENTS)).alias("agent"))
+        theirs = keep_matching(seats, updated.where("stale").select("agent"), spread_by="match_id").select("match_id")
+        played = standings.appearances(results.final_scores(self.store.documents.read(theirs)), self._settings)
+        fresh = played.groupBy(*self.KEY).agg(F.max("ended_at").alias("found"))
+        last_played = F.when(F.col("stale"), F.col("found")).otherwise(F.col("last_played"))
+        return updated.join(fresh, self.KEY, "left").withColumn("last_played", last_played).drop("found")
 
     def read(self) -> DataFrame:
         return self._standings.read()

@@ -25,7 +25,7 @@ def test_options_reach_the_job(spark, logs, tmp_path, capsys):
     ("arguments", "shown"),
     [
         ([], "stream_scoreboard"),
-        (["train_side_policies"], "--min-leaf-share"),
+        (["train_side_policies"], "--max-examples"),
         (["label_with_custom_agent"], "MODULE:CLASS"),
     ],
 )

@@ -2,12 +2,14 @@
 
 import json
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from rallylab.plans import datasets, ingest, matches
-from rallylab.sources import files
+from rallylab.sources import files, json_lines
 from rallylab.sources.results import ResultStore
 from rallylab.sources.scenes import SceneStore
 from rallylab.sources.tables import VersionedFolder, read_published
@@ -100,11 +102,72 @@ def test_a_folder_of_json_lines_loads_with_later_lines_winning(spark, tmp_path):
     for _ in range(2):
         loaded = ingest.ingest_scene_logs(spark, "unused", f"{tmp_path}/out", jsonl_dir=f"{tmp_path}/in")
         assert (
-            sorted(map(tuple, loaded.select("seq", "ball_x", "line_id").collect())) == [(0, 1, 0), (1, 2, 2), (2, 3, 5)]
+            sorted(map(tuple, loaded.select("seq", "ball_x", "line_id").collect())) == [(0, 1, 0), (1, 2, 2), (2, 3, 0)]
         )
         assert SceneStore(spark, f"{tmp_path}/out").quarantine.read().count() == 2
 
 
+@pytest.mark.parametrize("second_folder", ["one", "two"])
+def test_a_later_load_corrects_frames_and_keeps_earlier_bad_lines(spark, tmp_path, second_folder):
+    def deliver(folder: str, name: str, age: int, texts: list[str]) -> Path:
+        path = tmp_path / folder / name
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("\n".join(texts))
+        os.utime(path, (age, age))
+        return path
+
+    def load(folder: str) -> list[int]:
+        loaded = ingest.ingest_scene_logs(spark, "unused", f"{tmp_path}/out", jsonl_dir=f"{tmp_path}/{folder}")
+        return [row.ball_x for row in loaded.orderBy("seq").collect()]
+
+    old = deliver("one", "b.jsonl", 1000, ["old noise", json_line(frame(0)), json_line(frame(1, ball_x=1))])
+    assert load("one") == [95, 1]
+    if second_folder == "one":
+        old.unlink()
+    deliver(second_folder, "a.jsonl", 2000, ["new noise", json_line(frame(1, ball_x=99))])
+    assert load(second_folder) == load("one") == [95, 99]
+    quarantined = SceneStore(spark, f"{tmp_path}/out").quarantine.read().collect()
+    assert sorted(row.line for row in quarantined) == ["new noise", "old noise"]
+
+
+def test_replays_and_results_as_json_files_give_the_rows_of_their_tables(spark, messy_tables, messy_logs, tmp_path):
+    # The damage is made up for the test.
+    refused = {'{"match_id": 1': "not one JSON object", '{"match_id": "x"}': "a field of the wrong type"}
+    for name in ("replays", "result_docs"):
+        records = [json.dumps(row, default=datetime.isoformat) for row in messy_tables[name]]
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "day.jsonl").write_text("\n".join([*records, "", *refused, '{"doc_id": 1}']))
+    out, screens, documents = (f"{tmp_path}/{name}" for name in ("out", "replays", "result_docs"))
+
+    for name, folders in {
+        "ingest_replays": [screens],
+        "ingest_result_documents": [documents],
+        "certify_hosted_results": [screens, documents],
+    }.items():
+        assert_same_rows(getattr(ingest, name)(spark, messy_logs, out, *folders).toArrow(), stated(messy_logs, name))
+    unreadable = json_lines.quarantine(spark, out).read().collect()
+    expected = [*refused.items(), ('{"doc_id": 1}', "no match_id")]
+    assert sorted((row.line, row.reason) for row in unreadable) == sorted(expected * 2)
+
+
+def test_a_corrected_match_moves_between_the_verdict_tables(spark, logs, tmp_path):
+    off_target, corrected = document(1, 7, 2, 0), document(2, 7, 3, 0)
+    for documents, expected in (([off_target], [0, 1]), ([off_target, corrected], [1, 0])):
+        ingest.certify_hosted_results(spark, logs(result_docs=documents, match_settings=[settings(7)]), str(tmp_path))
+        version = VersionedFolder(spark, f"{tmp_path}/verdicts").latest_path()
+        assert [spark.read.parquet(f"{version}/{name}").count() for name in ("certified", "held_back")] == expected
+
+
+def test_a_csv_dataset_is_read_by_more_tasks_than_it_has_files(spark, logs):
+    sides = ["1P", "two\nlines\r", '%0A,"%25']
+    data = logs(frames=[frame(seq, serving_side=sides[seq % 3]) for seq in range(3000)])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    rows = datasets.collect_rule_training_data(session, data)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 2 * len(rows.inputFiles())
+    assert [row.serving_side for row in rows.where("side = '1P'").orderBy("seq").collect()] == sides * 1000
+
+
 def test_lines_keep_their_order_when_a_file_is_read_in_many_splits(spark, tmp_path):
     (tmp_path / "long.txt").write_text("".join(f"{number}\n" for number in range(2000)))
     session = spark.newSession()

@@ -105,5 +105,15 @@ def test_only_a_match_unlike_its_agents_others_and_within_the_rules_is_flagged(s
             )
     data = logs(frames=frames, actions=actions, match_settings=[settings(i) for i in range(12)])
     rows = training.flag_anomalous_matches(spark, data).collect()
-    assert len(rows) == 12
+    assert len(rows) == 24 and all(row.anomaly_score is not None for row in rows)
     assert [(row.match_id, row.trait) for row in rows if row.flagged] == [(10, "log_latency")]
+
+
+def test_people_and_newcomers_are_judged_and_a_lone_frame_is_not(spark, logs):
+    frames = [frame(seq, match_id=i, ts=at(seq / (20 if i == 6 else 60))) for i in range(8) for seq in range(90)]
+    keys = [{"match_id": 0, "seq": seq, "side": "1P", "keymap": "agent", "pressed": []} for seq in range(90)]
+    named = [settings(i, agent_1p=f"new {i}" if i > 5 else "manual", agent_2p=None) for i in range(9)]
+    data = logs(frames=[*frames, frame(0, match_id=8)], key_presses=keys, match_settings=named)
+    rows = sorted(training.flag_anomalous_matches(spark, data).collect())
+    assert [row.flagged for row in rows] == [False] * 6 + [True, False, None]
+    assert (rows[0].replies, rows[1].replies, rows[6].trait) == (90, 0, "frame_pace")

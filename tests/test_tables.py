@@ -1,11 +1,16 @@
 """Outputs survive reruns and stops."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rallylab.sources import tables
 from rallylab.sources.tables import AppendTable, KeyedTable, VersionedFolder, publish, read_published
+from rallylab.workspace import Iteration
 
 SCHEMA = "owner int, item int, edition int, text string"
 KEY = ["owner", "item"]
@@ -50,7 +55,7 @@ def test_a_replayed_batch_is_appended_once(spark, rows, tmp_path):
 
 
 def test_newest_edition_wins_in_any_order_and_across_compaction(spark, rows, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, KEY, newest="edition", fan_in=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, KEY, newest=["edition"], fan_in=2)
     table.create(rows((1, 1, None, "stored"), (1, 2, None, "stored")))
     for edition in (5, 9, 2, 9, 7):
         table.upsert(rows((1, 1, edition, None if edition == 9 else "old"), (2, edition, edition, "new")))
@@ -76,3 +81,32 @@ def test_a_removed_row_stays_removed_when_later_writes_are_merged(spark, rows, t
     table.replace(rows((2, 0, 0, "")).select("owner"), rows())
     table.upsert(rows((3, 1, 0, "changed")))
     assert content(table.read().where("owner < 4")) == [(0, 1, 0, "stored"), (1, 1, 0, "changed"), (3, 1, 0, "changed")]
+
+
+def test_a_scope_of_one_match_reads_only_the_folders_of_its_range(spark, tmp_path):
+    rows = spark.range(40).select(F.shiftleft(F.col("id") % 10, tables.MATCH_RANGE_BITS).alias("match_id"), "id")
+    table = KeyedTable(spark, str(tmp_path), rows.schema.toDDL(), rows.columns)
+    table.create(rows.where("id < 30"))
+    table.upsert(rows.where("id >= 20"))
+    scoped = table.read(rows.where("id = 3").select("match_id"))
+    assert sorted(row.id for row in scoped.collect()) == [3, 13, 23, 33]
+    assert {Path(file).parent.name for file in scoped.inputFiles()} == {"matches=3"}
+    assert table.read().count() == 40
+
+
+def test_history_is_compacted_and_read_as_of_a_batch(spark, tmp_path):
+    table = tables.HistoryTable(spark, str(tmp_path), "match_id bigint")
+    for batch_id in [*range(17), 15]:
+        table.append(spark.range(batch_id, batch_id + 1).toDF("match_id"), batch_id)
+    near = tables.MatchRanges.of(spark.range(5, 99).toDF("match_id"))
+    assert len(VersionedFolder(spark, str(tmp_path)).current()) == 2
+    for before in (15, 17):
+        assert content(table.read(near, before)) == [(match_id,) for match_id in range(5, before)]
+
+
+def test_an_iteration_frees_only_the_steps_it_supersedes(spark):
+    iteration = Iteration()
+    first = iteration.advance(spark.range(3))
+    files = [Path(urlparse(file).path) for file in first.inputFiles()]
+    assert content(iteration.advance(first.select((F.col("id") + 1).alias("id")))) == [(1,), (2,), (3,)]
+    assert files and not any(file.exists() for file in files)
