@@ -1,11 +1,24 @@
-"""The corpus operators as jobs over a folder with the tables ``documents``, ``labels`` and ``embeddings``."""
+"""The corpus operators as jobs over the tables ``documents``, ``labels``, ``embeddings`` and ``conversations``."""
 
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallylab.llm import approximation_files, bpe, mixing, quality, simhash, token_files, toxicity, vantage_trees
+from rallylab.llm import (
+    approximation_files,
+    bpe,
+    chat,
+    derivatives,
+    layouts,
+    mixing,
+    quality,
+    simhash,
+    token_files,
+    toxicity,
+    vantage_trees,
+    warc,
+)
 from rallylab.llm.pieces import tokenizer_path
 from rallylab.sources.catalog import table_path
 from rallylab.workspace import run_folder
@@ -116,3 +129,28 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture.documents.join(F.broadcast(mixture.sources), F.col("sources") == F.array("source")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies", "source"
     )
+
+
+def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every conversation as training text, with the spans that count towards the loss."""
+    return chat.format_records(layouts.as_records(read_corpus(spark, data_dir, "conversations")))
+
+
+def derive_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the metadata and text records of the web archives in ``data_dir`` as new archives, and list these."""
+    records = warc.read_archives(warc.list_archives(spark, data_dir))
+    return warc.write_archives(derivatives.derive_records(records), run_folder(spark, out_dir))
+
+
+JOBS = (
+    near_duplicate_groups,
+    nearest_neighbours,
+    top_inner_products,
+    quality_scores,
+    toxicity_scores,
+    token_digests,
+    export_tokens,
+    source_mixture,
+    format_conversations,
+    derive_archives,
+)

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import json
+import runpy
 
 import pytest
 
@@ -109,6 +110,16 @@ def test_damage_is_reported_and_reading_goes_on():
     assert errors(b"") == []
 
 
+def test_archives_are_derived_from_the_command_line(spark, tmp_path, monkeypatch):
+    head, block = response(1, PAGE.encode())
+    (tmp_path / "crawl").mkdir()
+    (tmp_path / "crawl" / "a.warc").write_bytes(head.encode() + b"\r\n" + block + b"\r\n\r\n")
+    monkeypatch.setattr("sys.argv", ["llm", "derive_archives", f"{tmp_path}/crawl", "--out-dir", f"{tmp_path}/out"])
+    runpy.run_module("rallylab.llm", run_name="__main__")
+    [written] = tmp_path.glob("out/*/files/*.warc.gz")
+    assert gzip.decompress(written.read_bytes()).endswith(f"\r\n\r\n{TEXT}\r\n\r\n".encode())
+
+
 def test_no_records(spark, tmp_path):
     files = warc.write_archives(derivatives.derive_records(table(spark, [], warc.RECORDS)), str(tmp_path))
     assert warc.read_archives(files).collect() == []
