@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallylab.operators.relational import join_lookup
-from rallylab.workspace import materialize
+from rallylab.workspace import Iteration
 
 LINKS = "node bigint, parent bigint"
 LINKS_PER_TASK = 500_000
 
 
-def _stars(links: list[np.ndarray]) -> pa.RecordBatch:
+def _stars(links: list[np.ndarray]) -> np.ndarray:
     """Replace links by one from each node to the smallest node that they connect it with."""
     nodes, ends = np.unique(np.hstack(links), return_inverse=True)
     parent = np.arange(len(nodes))
@@ -29,46 +29,48 @@ def _stars(links: list[np.ndarray]) -> pa.RecordBatch:
             parent = above
         ends = parent[ends]
         ends = ends[:, ends[0] != ends[1]]
-    children = parent != np.arange(len(nodes))
-    return pa.record_batch({"node": nodes[children], "parent": nodes[parent[children]]})
+    return np.stack([nodes, nodes[parent]])[:, parent != np.arange(len(nodes))]
 
 
 def contract(links: Iterable[np.ndarray], capacity: int = LINKS_PER_TASK) -> Iterator[pa.RecordBatch]:
-    """Reduce arrays of shape (2, links) to ``LINKS`` with the same components, about ``capacity`` at a time."""
-    held, count = [], 0
+    """Reduce arrays of shape (2, links) to ``LINKS`` with the same components, holding about ``capacity`` at most."""
+    held, count, names = [], 0, ["node", "parent"]
     for ends in links:
         held.append(ends)
         count += ends.shape[1]
         if count > capacity:
-            yield _stars(held)
-            held, count = [], 0
+            held = [_stars(held)]
+            count = held[0].shape[1]
+            if count > capacity // 2:
+                yield pa.record_batch(list(held.pop()), names)
+                count = 0
     if count:
-        yield _stars(held)
+        yield pa.record_batch(list(_stars(held)), names)
 
 
 def _contract_in_tasks(links: DataFrame, capacity: int) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return contract((np.stack(batch.columns) for batch in batches), capacity)
 
-    tasks = max(math.ceil(links.count() / capacity), 1)
-    return materialize(links.coalesce(tasks).mapInArrow(apply, LINKS))
+    return links.coalesce(max(math.ceil(links.count() / capacity), 1)).mapInArrow(apply, LINKS)
 
 
-def _lowest_parents(links: DataFrame, name: str) -> DataFrame:
-    return materialize(links.groupBy(F.col("node").alias(name)).agg(F.min("parent").alias("lowest")))
+def _with_lowest_parent(links: DataFrame, of: str, spread_by: str) -> DataFrame:
+    lowest = links.groupBy(F.col("node").alias(of)).agg(F.min("parent").alias("lowest"))
+    return join_lookup(links, lowest, [of], spread_by)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link past its parent, to the lowest parent of that node."""
-    joined = join_lookup(links, _lowest_parents(links, "parent"), ["parent"], spread_by="node")
-    return materialize(joined.select("node", F.coalesce("lowest", "parent").alias("parent")).distinct())
+    joined = _with_lowest_parent(links, of="parent", spread_by="node")
+    return joined.select("node", F.coalesce("lowest", "parent").alias("parent")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Keep only the lowest parent of every node, and link its other parents to that one."""
-    joined = join_lookup(links, _lowest_parents(links, "node"), ["node"], spread_by="parent")
+    joined = _with_lowest_parent(links, of="node", spread_by="parent")
     child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    return materialize(joined.select(child.alias("node"), F.col("lowest").alias("parent")).distinct())
+    return joined.select(child.alias("node"), F.col("lowest").alias("parent")).distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:
@@ -83,7 +85,9 @@ def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -
 
     Each of ``links`` leads from a ``node`` to a smaller ``parent``, as :func:`contract` gives them.
     """
-    links = _contract_in_tasks(materialize(links), links_per_task)
+    store = Iteration().advance
+    links = store(_contract_in_tasks(store(links), links_per_task))
     while not _only_stars(links):
-        links = _contract_in_tasks(_small_star(_large_star(links)), links_per_task)
+        links = store(_small_star(store(_large_star(links))))
+        links = store(_contract_in_tasks(links, links_per_task))
     return links.withColumnRenamed("parent", "root")
