@@ -6,7 +6,8 @@ rises with every eighth of a pass over it, so fresh text is used before repeats
 
 To select documents, those of a pattern are laid on a ring in seeded order. The pattern's flows take successive
 stretches of the ring, going round as often as needed, and a document counts once for each time that a stretch
-covers its middle. Documents stay whole, so a flow is met to within the size of one document.
+covers its middle. Documents stay whole, so that misses a flow by up to one document. The gap is then narrowed by
+one copy more or less of the document whose size fits it best.
 """
 
 import math
@@ -156,23 +157,59 @@ def _place_on_rings(rows: DataFrame, seed: int) -> DataFrame:
     starts = totals.select("pattern", "bucket", before(Window.partitionBy("pattern").orderBy("bucket")).alias("start"))
     within = before(Window.partitionBy("pattern", "bucket").orderBy("draw", "doc_id", "size"))
     middle = F.col("start") + within + F.shiftright("size", 1)
-    return drawn.join(starts, ["pattern", "bucket"]).select("doc_id", "size", "pattern", middle.alias("middle"))
+    return drawn.join(starts, ["pattern", "bucket"]).select("doc_id", "size", "pattern", "draw", middle.alias("middle"))
 
 
-def _select(rows: DataFrame, routes: DataFrame, seed: int) -> DataFrame:
-    """``routes`` has a row per pattern, of which there are at most ``MAX_PATTERNS``."""
-
+def _times_covered(stretch: Column) -> Column:
     def passes(end: Column) -> Column:
         return F.call_function("div", end - 1 - F.col("middle") + F.col("ring"), F.col("ring"))
 
-    def draw(stretch: Column) -> Column:
-        copies = F.when(F.col("size") > 0, passes(stretch["end"]) - passes(stretch["start"])).otherwise(0)
-        return F.struct(stretch["source"].alias("source"), copies.cast("int").alias("copies"))
+    return F.when(F.col("size") > 0, passes(stretch["end"]) - passes(stretch["start"])).otherwise(0).cast("int")
+
+
+def _total(counts: str) -> Column:
+    return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
+
+
+def _corrections(covered: DataFrame) -> DataFrame:
+    """Per pattern: for each stretch the one document whose copy, added or taken away, best closes its gap.
+
+    A document is on offer to one stretch only, and never gets more copies than the ring has passes.
+    """
+    stretch, size, gap = F.col("stretches")[F.col("stretch")], F.col("size"), F.col("gap")
+    offers = covered.select("*", F.posexplode("counts").alias("stretch", "count"))
+    missing = F.max(stretch["end"] - stretch["start"]) - F.sum(size * F.col("count"))
+    gaps = offers.groupBy("pattern", "stretch").agg(missing.alias("gap"))
+
+    has_room = _total("counts") * F.col("ring") < F.array_max("stretches.end")
+    helps = size.between(1, 2 * F.abs(gap) - 1) & F.when(gap > 0, has_room).otherwise(F.col("count") > 0)
+    best = F.min(F.struct(F.abs(size - F.abs(gap)), "middle", F.signum(gap).cast("int").alias("change")))
+    return (
+        offers.where(F.col("draw") % F.size("stretches") == F.col("stretch"))
+        .join(F.broadcast(gaps), ["pattern", "stretch"])
+        .where(helps)
+        .groupBy("pattern", "stretch")
+        .agg(best.alias("best"))
+        .groupBy("pattern")
+        .agg(F.map_from_entries(F.collect_list(F.struct("stretch", "best"))).alias("corrections"))
+    )
+
+
+def _select(rows: DataFrame, routes: DataFrame, seed: int) -> DataFrame:
+    """All that is broadcast has an entry per pattern and source, as the flow has, whatever the number of rows."""
+
+    def draw(stretch: Column, number: Column) -> Column:
+        correction = F.try_element_at("corrections", number)
+        change = F.when((correction["middle"] == F.col("middle")) & (F.col("size") > 0), correction["change"])
+        copies = F.col("counts")[number] + F.coalesce(change, F.lit(0))
+        return F.struct(stretch["source"].alias("source"), copies.alias("copies"))
 
-    placed = _place_on_rings(rows.join(F.broadcast(routes), "sources"), seed).join(F.broadcast(routes), "pattern")
+    placed = materialize(_place_on_rings(rows.join(F.broadcast(routes), "sources"), seed))
+    covered = placed.join(F.broadcast(routes), "pattern").withColumn("counts", F.transform("stretches", _times_covered))
     return (
-        placed.withColumn("draws", F.filter(F.transform("stretches", draw), lambda drawn: drawn["copies"] > 0))
-        .withColumn("copies", F.aggregate("draws.copies", F.lit(0), lambda total, copies: total + copies))
+        covered.join(F.broadcast(_corrections(covered)), "pattern", "left")
+        .withColumn("draws", F.filter(F.transform("stretches", draw), lambda drawn: drawn["copies"] > 0))
+        .withColumn("copies", _total("draws.copies"))
         .select("doc_id", "sources", "size", "copies", (F.col("size") * F.col("copies")).alias("taken"), "draws")
     )
 

@@ -61,6 +61,14 @@ def test_overlapping_sources_meet_their_targets(spark, at_scale):
     assert in_order(mixed(spark, rows, seed=1).documents.collect()) != in_order(documents)
 
 
+def test_small_sources_of_whole_documents_come_near_their_targets(spark, sample_logs):
+    rows = queries.source_mixture(spark, sample_logs).toPandas()
+    sources = rows.groupby("source").agg({"target": "first", "taken": "sum", "size": "sum", "source_size": "first"})
+    assert sources.target.sum() == pytest.approx(rows["size"].sum()) and sources["size"].equals(sources.source_size)
+    assert (rows.taken <= 3 * rows["size"]).all()
+    assert sources.taken.tolist() == pytest.approx(sources.target.tolist(), rel=0.03)
+
+
 def test_odd_documents(spark):
     rows = [(1, None, "a"), (2, " ", "empty"), (None, "x\ty\u00a0z", "a"), (3, "w " * 200_000, None)]
     rows += [(4, "x", "Z"), (4, "x", "Z")]
