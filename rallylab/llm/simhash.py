@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rallylab.llm import components
+from rallylab.llm.components import LINKS, contract, smallest_reachable
 from rallylab.llm.texts import WHITESPACE, byte_table, map_texts, runs, split_words, text_or_empty
 from rallylab.operators.relational import join_lookup, use_all_cores
 from rallylab.workspace import materialize
@@ -137,13 +137,13 @@ def spanning_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, block_
         .join(blocks, [*_CELL, "block"])
         .select("members", "others")
     )
-    return tiles.mapInArrow(lambda batches: components.contract(_verify(batches, max_distance)), components.LINKS)
+    return tiles.mapInArrow(lambda batches: contract(_verify(batches, max_distance)), LINKS)
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Add ``component_id`` to stored rows of ``doc_id`` and ``fingerprint``; see :func:`near_duplicates`."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = components.smallest_reachable(spanning_links(distinct, max_distance, block_size))
+    roots = smallest_reachable(spanning_links(distinct, max_distance, block_size))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

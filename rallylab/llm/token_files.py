@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from rallylab.llm import task_files
 from rallylab.llm.pieces import ID_TYPE, PieceEncoder, id_lists, packed_ids, read_definition
+from rallylab.llm.task_files import create_file, open_file, publish_files, task_per_file
 from rallylab.llm.texts import offsets_of, once_per_worker, portions, slabs, text_or_empty, to_bytes
 from rallylab.llm.token_blocks import PERCENTILE, TokenReader, TokenWriter
 from rallylab.workspace import materialize
@@ -101,7 +101,7 @@ def write_tokens(
     def write_range(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, pending, start = TaskContext.get().partitionId(), slabs(batches), 0
         for number, first in enumerate(pending):
-            name, stream = task_files.create_file(folder, number, ".tokens")
+            name, stream = create_file(folder, number, ".tokens")
             with stream:
                 writer = TokenWriter(stream, percentile)
                 for slab in chain([first], pending):
@@ -122,7 +122,7 @@ def write_tokens(
         ordered = rows.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
         return _with_global_starts(materialize(ordered.mapInArrow(lambda rows: write_range(folder, rows), _FILES)))
 
-    return task_files.publish_files(spark, path, write)
+    return publish_files(spark, path, write)
 
 
 def _with_global_starts(written: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def read_tokens(manifest: DataFrame, packed: bool = False) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with task_files.open_file(entry["uri"]) as file:
+            with open_file(entry["uri"]) as file:
                 reader = TokenReader(file)
                 for part in portions(reader.offsets, _TOKENS_PER_READ):
                     offsets = reader.offsets[part.start : part.stop + 1]
@@ -157,4 +157,4 @@ def read_tokens(manifest: DataFrame, packed: bool = False) -> DataFrame:
                     )
 
     schema = f"doc_id bigint, start bigint, n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}"
-    return task_files.task_per_file(manifest.select("uri", "start")).mapInArrow(read, schema)
+    return task_per_file(manifest.select("uri", "start")).mapInArrow(read, schema)

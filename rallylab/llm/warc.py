@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallylab.llm import task_files
+from rallylab.llm.task_files import create_file, open_file, publish_files, task_per_file
 from rallylab.llm.texts import SLAB_BYTES
 
 RECORDS = "head string, block binary"
@@ -79,7 +79,7 @@ def read_archives(listing: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in chain.from_iterable(batch["uri"].to_pylist() for batch in batches):
-            with task_files.open_file(uri) as file:
+            with open_file(uri) as file:
                 rows, size = [], 0
                 for head, block, error in parse_records(file):
                     rows.append((head, block, uri, error))
@@ -90,7 +90,7 @@ def read_archives(listing: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.record_batch(list(zip(*rows)), schema=_READ)
 
-    return task_files.task_per_file(listing.select("uri")).mapInArrow(read, f"{RECORDS}, uri string, error string")
+    return task_per_file(listing.select("uri")).mapInArrow(read, f"{RECORDS}, uri string, error string")
 
 
 def write_archives(
@@ -105,7 +105,7 @@ def write_archives(
     def write(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = chain.from_iterable(batch["record"].to_numpy(zero_copy_only=False) for batch in batches)
         for number, first in enumerate(pending):
-            name, stream = task_files.create_file(folder, number, ".warc.gz")
+            name, stream = create_file(folder, number, ".warc.gz")
             count = size = 0
             with stream:
                 for record in chain([first], pending):
@@ -121,4 +121,4 @@ def write_archives(
     def fill(folder: str) -> DataFrame:
         return whole.mapInArrow(lambda batches: write(folder, batches), "file string, records bigint, bytes bigint")
 
-    return task_files.publish_files(records.sparkSession, path, fill)
+    return publish_files(records.sparkSession, path, fill)
