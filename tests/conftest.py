@@ -9,8 +9,9 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The time zone is not UTC, to show that no result depends on it."""
+    """The time zone is not UTC and Python workers cannot import the package, to show that no job needs either."""
     settings = {
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.driver.memory": "6g",
