@@ -16,10 +16,10 @@ from pyspark.sql.types import StructType
 from rallylab.operators.relational import compare, estimated_bytes, keep_matching, latest
 from rallylab.sources import files
 
-MATCH_RANGE_BITS = 12
+RANGE_BITS_SETTING = "spark.rallylab.matchRangeBits"
 
 _MARKER = "_COMMITTED"
-_RANGE_FOLDERS = 1024
+_RANGE_FOLDERS = 256
 _FAN_IN = 16
 
 
@@ -87,28 +87,39 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(VersionedFolder(spark, path).latest_path())
 
 
-def _match_range() -> Column:
-    return F.pmod(F.shiftright("match_id", MATCH_RANGE_BITS), F.lit(_RANGE_FOLDERS))
+def _range_bits(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(RANGE_BITS_SETTING, "22"))
+
+
+def _match_range(bits: int) -> Column:
+    return F.pmod(F.shiftright("match_id", bits), F.lit(_RANGE_FOLDERS))
 
 
 class MatchRanges(NamedTuple):
-    """Where some matches lie: their lowest and highest id, and the numbers of their ranges of ids.
+    """Where some matches lie: their lowest and highest id, and the numbers of their ranges of ``2 ** bits`` ids.
 
-    Tables with a ``match_id`` keep each range in a folder of its own. The numbers repeat after ``_RANGE_FOLDERS``
-    ranges, which bounds both the folders and this list, however the ids are spread.
+    Tables with a ``match_id`` keep each range in a folder ``matches=<bits>-<number>``. The numbers repeat after
+    ``_RANGE_FOLDERS`` ranges, which bounds both the folders and this list, however the ids are spread.
     """
 
+    bits: int
     lowest: int | None
     highest: int | None
     numbers: list[int]
 
     @classmethod
     def of(cls, rows: DataFrame) -> "MatchRanges":
-        return cls(*rows.agg(F.min("match_id"), F.max("match_id"), F.collect_set(_match_range())).first())
+        bits = _range_bits(rows)
+        return cls(bits, *rows.agg(F.min("match_id"), F.max("match_id"), F.collect_set(_match_range(bits))).first())
 
     def hold_match(self) -> Column:
         """A filter for these ranges, whose bounds reach a Parquet scan."""
-        return F.col("match_id").between(self.lowest, self.highest) & _match_range().isin(self.numbers)
+        return F.col("match_id").between(self.lowest, self.highest) & _match_range(self.bits).isin(self.numbers)
+
+    def may_lie_in(self, folder: str) -> bool:
+        """A folder that was written with another width of ranges is always read."""
+        bits, number = map(int, folder.rpartition("=")[2].split("-"))
+        return bits != self.bits or number in self.numbers
 
 
 class _VersionedTable:
@@ -123,8 +134,10 @@ class _VersionedTable:
     def _commit(self, rows: DataFrame, number: int, since: int) -> None:
         folders = self._partition_by + ["matches"] * self._by_match
         if self._by_match:
+            bits = _range_bits(rows)
+            rows = rows.withColumn("matches", F.concat(F.lit(f"{bits}-"), _match_range(bits)))
             # Unlike a repartition, rebalancing splits the range of an endurance match over many tasks.
-            rows = rows.withColumn("matches", _match_range()).hint("rebalance", *folders)
+            rows = rows.hint("rebalance", *folders)
         self._folder.commit(rows.write.partitionBy(*folders).parquet, number, since)
 
     def _scan(self, versions: list[Version], near: MatchRanges | None = None) -> DataFrame:
@@ -132,7 +145,7 @@ class _VersionedTable:
         spark, paths = self._folder.spark, [version.path for version in versions]
         if near:
             folders = [folder for path in paths for folder in files.find(spark, path, "matches=*")]
-            paths = [folder for folder in folders if int(folder.rpartition("=")[2]) in near.numbers]
+            paths = [folder for folder in folders if near.may_lie_in(folder)]
         reader = spark.read.schema(self._schema).option("ignoreInvalidPartitionPaths", True)
         rows = reader.parquet(*paths).select(*self._schema.names)
         return rows.where(near.hold_match()) if near else rows

@@ -84,15 +84,20 @@ def test_a_removed_row_stays_removed_when_later_writes_are_merged(spark, rows, t
 
 
 def test_a_scope_of_one_match_reads_only_the_folders_of_its_range(spark, tmp_path):
-    rows = spark.range(40).select(F.shiftleft(F.col("id") % 10, tables.MATCH_RANGE_BITS).alias("match_id"), "id")
+    rows = spark.range(40).select(F.shiftleft(F.col("id") % 10, 22).alias("match_id"), "id")
     table = KeyedTable(spark, str(tmp_path), rows.schema.toDDL(), rows.columns)
     table.create(rows.where("id < 30"))
     table.upsert(rows.where("id >= 20"))
     scoped = table.read(rows.where("id = 3").select("match_id"))
     assert sorted(row.id for row in scoped.collect()) == [3, 13, 23, 33]
-    assert {Path(file).parent.name for file in scoped.inputFiles()} == {"matches=3"}
+    assert {Path(file).parent.name for file in scoped.inputFiles()} == {"matches=22-3"}
     assert table.read().count() == 40
 
+    finer = spark.newSession()
+    finer.conf.set(tables.RANGE_BITS_SETTING, "4")
+    reopened = KeyedTable(finer, str(tmp_path), rows.schema.toDDL(), rows.columns)
+    assert reopened.read(finer.range(3 << 22, (3 << 22) + 1).toDF("match_id")).count() == 4
+
 
 def test_history_is_compacted_and_read_as_of_a_batch(spark, tmp_path):
     table = tables.HistoryTable(spark, str(tmp_path), "match_id bigint")
