@@ -12,6 +12,9 @@ from rallylab.operators.examples import FEATURES
 from rallylab.operators.relational import use_all_cores
 from rallylab.workspace import concurrently, materialize
 
+# Rows in this order mostly take the same paths through the trees, which then stay in the processor's cache.
+_LIKENESS = ("ball_vy", "ball_vx", "platform_x", "pred_landing_x", "ball_y", "ball_x", "blocker_x")
+
 
 def predict(rows: DataFrame, **forests: Forests) -> DataFrame:
     """Add a column per keyword with the command that the forest of each row's ``side`` gives; null if it has none.
@@ -22,7 +25,8 @@ def predict(rows: DataFrame, **forests: Forests) -> DataFrame:
     sides = [side for side in rules.SIDES if all(side in models for models in forests.values())]
 
     def score(side: str) -> DataFrame:
-        part = use_all_cores(rows.where(F.col("side") == side), shared_by=len(sides))
+        part = use_all_cores(rows.where(F.col("side") == side), *_LIKENESS[:3], shared_by=len(sides))
+        part = part.sortWithinPartitions(*_LIKENESS)
         for name, models in forests.items():
             part = models[side].transform(part).select(*part.columns, command_at(F.col("prediction")).alias(name))
         return materialize(part)
