@@ -19,8 +19,9 @@ def _keyed(docs: DataFrame) -> DataFrame:
     """Each whole ``row`` beside what operators read, and a ``key`` that sorts by id and that only repeats share."""
     read = ("text", "source", "lang")
     rows = docs.select(F.struct("*").alias("row"), *read)
-    nameless = F.col("row.doc_id").isNull().alias("nameless")
-    return rows.withColumn("key", F.struct(nameless, "row.doc_id", F.xxhash64(*read).alias("content")))
+    unsigned = F.col("row.doc_id").cast("long").bitwiseXOR(-(1 << 63))
+    number = F.coalesce(F.lpad(F.hex(unsigned), 16, "0"), F.lit("null"))
+    return rows.withColumn("key", F.concat(number, F.hex(F.xxhash64(*read))))
 
 
 def _once(rows: DataFrame) -> DataFrame:
