@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from rallylab.operators.relational import shuffle_tasks
+from rallylab.operators.sequences import running
 from rallylab.workspace import materialize
 
 MAX_REPEATS = 3
@@ -32,6 +33,7 @@ COST_STEPS = 8
 
 _ROWS_PER_BUCKET = 1_000_000
 _BUCKETS_PER_TASK = 16
+_BLOCK_BITS = 6
 _DRAW_BITS = 32
 _SOURCES = "source string, source_size bigint, target double, routed bigint"
 _ROUTES = (
@@ -150,14 +152,13 @@ def _place_on_rings(rows: DataFrame, seed: int) -> DataFrame:
     bucket = F.shiftright(F.col("draw") * F.col("buckets"), _DRAW_BITS)
     drawn = rows.withColumn("draw", draw).select("doc_id", "size", "pattern", "draw", bucket.alias("bucket"))
 
-    def before(window) -> Column:
-        return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-
-    totals = drawn.groupBy("pattern", "bucket").agg(F.sum("size").alias("size"))
-    starts = totals.select("pattern", "bucket", before(Window.partitionBy("pattern").orderBy("bucket")).alias("start"))
-    within = before(Window.partitionBy("pattern", "bucket").orderBy("draw", "doc_id", "size"))
-    middle = F.col("start") + within + F.shiftright("size", 1)
-    return drawn.join(starts, ["pattern", "bucket"]).select("doc_id", "size", "pattern", "draw", middle.alias("middle"))
+    totals = drawn.groupBy("pattern", "bucket").agg(F.sum("size").alias("total"))
+    block = F.shiftright("bucket", _BLOCK_BITS)
+    ends = materialize(running(totals, ["pattern"], "bucket", sums={"end": F.col("total")}, block=block))
+    within = Window.partitionBy("pattern", "bucket").orderBy("draw", "doc_id", "size")
+    so_far = F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    middle = F.col("end") - F.col("total") + so_far - F.col("size") + F.shiftright("size", 1)
+    return drawn.join(ends, ["pattern", "bucket"]).select("doc_id", "size", "pattern", "draw", middle.alias("middle"))
 
 
 def _times_covered(stretch: Column) -> Column:
