@@ -22,6 +22,8 @@ from rallylab.llm.pieces import PieceEncoder, id_lists, packed_ids, read_definit
 from rallylab.llm.texts import map_texts, offsets_of, once_per_worker, text_or_empty, to_bytes
 from rallylab.operators.relational import use_all_cores
 
+CACHED_PIECES = 400_000
+
 # The two ways of splitting words that are supported: with a leading space, and with white space dropped.
 SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -66,7 +68,7 @@ def _word_pattern(config: dict) -> str:
 class Codec:
     """Encodes and decodes arrays of texts by the JSON ``definition`` of a tokenizer."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_pieces: int = CACHED_PIECES):
         config = json.loads(definition)
         model, pattern = config["model"], _word_pattern(config)
         vocabulary, suffix = model["vocab"], model["end_of_word_suffix"] or ""
@@ -79,11 +81,11 @@ class Codec:
         self._added = {token["content"]: token["id"] for token in config["added_tokens"]}
         added = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or "(?!)"
         self._split_added = re.compile(f"({added})").split
-        self._is_unusual = re.compile(rf"[^\x00-˿]|{added}").search
+        self._is_unusual = re.compile(rf"[^\x00-\u02ff]|{added}").search
         self._find_words = regex.compile(pattern).findall
         self._fold = str.lower if pattern == BARE_WORDS else str
         self._splitter = Tokenizer.from_str(json.dumps(config | {"model": model | {"vocab": {}, "merges": []}}))
-        self.encode = PieceEncoder(config["added_tokens"], self._encode_pieces).encode
+        self.encode = PieceEncoder(config["added_tokens"], self._encode_pieces, cached_pieces).encode
 
         names = {number: token for token, number in (vocabulary | self._added).items()}
         spell, self._separator = (_spelled_bytes, b"") if config["decoder"] else (str.encode, b" ")

@@ -12,7 +12,6 @@ from tokenizers import Tokenizer
 from rallylab.llm.texts import WHITESPACE, from_bytes, to_bytes
 
 ID_TYPE = np.dtype("<u4")
-CACHED_PIECES = 1_000_000
 
 # First bytes in UTF-8 of the white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -49,14 +48,14 @@ def packed_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece with ``encode_pieces``, and remembers a bounded number of pieces.
+    """Encodes texts piece by piece with ``encode_pieces``, and remembers up to ``capacity`` pieces.
 
     A piece starts at the last white space before a word, and at a sentence mark after a letter. The caller makes
     sure that its tokenizer splits words there; :meth:`respects` tells whether added tokens allow it.
     """
 
-    def __init__(self, added_tokens: Sequence[dict], encode_pieces: Callable[[list[str]], pa.Array]):
-        self._encode_pieces = encode_pieces
+    def __init__(self, added_tokens: Sequence[dict], encode_pieces: Callable[[list[str]], pa.Array], capacity: int):
+        self._encode_pieces, self._capacity = encode_pieces, capacity
         self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
         kinds = np.full(256, _WORD_START, np.uint8)
         kinds[list(string.ascii_letters.encode())] |= _LETTER
@@ -104,6 +103,6 @@ class PieceEncoder:
         ids = pa.concat_arrays([self._known_ids, self._encode_pieces(pieces.to_numpy(zero_copy_only=False).tolist())])
 
         # Frequent pieces tend to be met first, so a full cache forgets the later ones.
-        kept = len(ids) if len(ids) <= CACHED_PIECES else CACHED_PIECES * 3 // 4
+        kept = len(ids) if len(ids) <= self._capacity else self._capacity * 3 // 4
         self._known, self._known_ids = pa.concat_arrays([self._known, pieces])[:kept], ids[:kept]
         return ids.take(places[:-1])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SLAB_BYTES = 4 << 20
+SLAB_BYTES = 2 << 20
 WHITESPACE = b" \t\n\x0b\x0c\r"
 _SPACE = ord(" ")
 
@@ -54,10 +54,10 @@ def portions(offsets: np.ndarray, size: int) -> Iterator[slice]:
         start = end
 
 
-def slabs(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def slabs(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the bytes in ``column``, so that working memory does not depend on how long texts are."""
     for batch in batches:
-        for part in portions(to_bytes(batch[column])[1], SLAB_BYTES):
+        for part in portions(to_bytes(batch[column])[1], size):
             yield batch[part]
 
 
@@ -72,6 +72,7 @@ def map_texts(rows: DataFrame, work: Callable[[pa.Array], Sequence], outputs: st
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches):
             yield pa.record_batch([*slab.drop_columns("text").columns, *work(slab["text"])], names=schema.names)
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 

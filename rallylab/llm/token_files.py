@@ -22,7 +22,9 @@ from rallylab.llm.token_blocks import PERCENTILE, TokenReader, TokenWriter
 from rallylab.workspace import materialize
 
 TOKENS_PER_FILE = 1 << 26
+CACHED_PIECES = 1_000_000
 
+_TEXT_PER_WRITE = 4 << 20
 _MAX_TOKENS_PER_FILE = 1 << 30
 _TOKENS_PER_READ = 1 << 20
 _PIECES_PER_CALL = 128
@@ -36,7 +38,7 @@ class LibraryEncoder:
     Any other gets the whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_pieces: int = CACHED_PIECES):
         self._tokenizer = Tokenizer.from_str(definition)
         config = json.loads(definition)
         self.encode = self._encode_each
@@ -44,7 +46,7 @@ class LibraryEncoder:
             sizes = {number: len(token) for token, number in config["model"]["vocab"].items()}
             sizes |= {token["id"]: len(token["content"].encode()) for token in config["added_tokens"]}
             self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
-            self._pieces = PieceEncoder(config["added_tokens"], self._encode_pieces)
+            self._pieces = PieceEncoder(config["added_tokens"], self._encode_pieces, cached_pieces)
             self.encode = self._pieces.encode
 
     @staticmethod
@@ -99,7 +101,7 @@ def write_tokens(
     encoder = once_per_worker(spark, read_definition(tokenizer_file), LibraryEncoder)
 
     def write_range(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, pending, start = TaskContext.get().partitionId(), slabs(batches), 0
+        task, pending, start = TaskContext.get().partitionId(), slabs(batches, size=_TEXT_PER_WRITE), 0
         for number, first in enumerate(pending):
             name, stream = create_file(folder, number, ".tokens")
             with stream:
