@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rallylab.llm.layouts import LAYOUTS, Layout, canonical_turns
 from rallylab.operators.relational import join_lookup
+from rallylab.operators.sequences import running
 from rallylab.workspace import materialize
 
 TURNS_PER_PART = 1024
@@ -46,21 +47,48 @@ class Template:
         return text
 
 
+def _turn_order() -> list[Column]:
+    return [F.isnull("turn"), F.col("turn"), F.col("role"), F.col("text")]
+
+
+def _cut_by_rank(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each distinct turn with the ``part`` that its rank falls in, and the number of its ``copies`` there.
+
+    Ranks are counted in sorted ranges, so neither a conversation nor its tied turns have to fit in one task.
+    """
+    distinct = turns.groupBy(*turns.columns).agg(F.count("*").alias("copies"))
+    ranged = materialize(distinct.repartitionByRange("key", *_turn_order()).withColumn("range", F.spark_partition_id()))
+    ranked = running(ranged, ["key"], F.struct(*_turn_order()), sums={"end": F.col("copies")}, block=F.col("range"))
+
+    start, end, part_start = F.col("end") - F.col("copies"), F.col("end"), F.col("part") * turns_per_part
+    parts = F.sequence(*[F.call_function("div", rank, F.lit(turns_per_part)) for rank in (start, end - 1)])
+    within_part = F.least(end, part_start + turns_per_part) - F.greatest(start, part_start)
+    return ranked.withColumn("part", F.explode(parts)).select(*turns.columns, "part", within_part.alias("copies"))
+
+
 def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Number the parts of the conversations that have too many turns for one row; ``part`` is null in the others."""
-    keyed = turns.withColumn("key", F.struct("conv_id"))
+    keyed, no_part = turns.withColumn("key", F.struct("conv_id")), F.lit(None).cast("long").alias("part")
     long = materialize(keyed.groupBy("key").count().where(F.col("count") > turns_per_part))
-    position = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1))
-    part = F.when(F.col("count").isNotNull(), F.call_function("div", position, F.lit(turns_per_part)))
-    return join_lookup(keyed, long, ["key"], spread_by="turn").select(*turns.columns, part.alias("part"))
+    if long.isEmpty():
+        return turns.select("*", no_part)
+    marked = join_lookup(keyed.withColumn("hash", F.xxhash64("turn", "text")), long, ["key"], spread_by="hash")
+    whole = marked.where(F.isnull("count")).select(*keyed.columns, no_part, F.lit(1).alias("copies"))
+    cut = _cut_by_rank(marked.where(F.isnotnull("count")).select(*keyed.columns), turns_per_part)
+    return (
+        whole.unionByName(cut)
+        .repartition("conv_id", "part")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .select(*turns.columns, "part")
+    )
 
 
 def render(turns: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """``conv_id``, ``part``, the formatted ``text`` and its ``loss_spans`` for every conversation in ``turns``.
 
     A span has ``start``, from 0, and ``length`` in code points, and covers exactly the escaped text of one turn of
-    the loss roles. A conversation is one row with a null part. One with more than ``turns_per_part`` turns is cut by
-    turn number into parts, which tasks build apart and whose texts, in order of ``part``, make up the whole.
+    the loss roles. A conversation is one row with a null part. One with more than ``turns_per_part`` turns is cut
+    into parts of that many, which tasks build apart and whose texts, in order of ``part``, make up the whole.
 
     Turns go by ``turn`` with null last, ties by role and text. Repeated rows are all kept. Null roles and texts are
     empty, texts of any length stay whole, and rows with a null id are one conversation. Other columns are ignored,
@@ -71,7 +99,7 @@ def render(turns: DataFrame, template: Template = Template(), turns_per_part: in
     head = F.concat(F.lit(template.opening), template.escape(F.col("role"), is_role=True), F.lit("\n"))
     body, tail = template.escape(F.col("text")), f"{template.closing}\n"
 
-    earlier = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    earlier = Window.partitionBy("conv_id", "part").orderBy(*_turn_order())
     end = F.sum(F.length(head) + F.length(body) + len(tail)).over(earlier.rowsBetween(Window.unboundedPreceding, 0))
     span = F.struct((F.col("end") - len(tail) - F.length(body)).alias("start"), F.length(body).alias("length"))
     has_loss = F.col("role").isin(*template.loss_roles)

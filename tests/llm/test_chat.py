@@ -92,6 +92,20 @@ def test_a_long_conversation_is_built_in_parts(at_scale, turns):
     assert in_order(row[:5] for row in chat.digests(cut).collect()) == in_order(plain_digests(turns))
 
 
+def test_tied_and_repeated_turns_never_overfill_a_part(at_scale):
+    turns = [(None, 0, "user", f"question {number}") for number in range(25)]
+    turns += [(1, 5, "assistant", "again")] * 33 + [(1, None, "user", "last"), (1, -(1 << 63), "user", "first")]
+    turns += [(2, 1 << number, "assistant", str(number)) for number in range(11)] + [(3, 0, "user", "fits")] * 10
+
+    cut = chat.render(table(at_scale, turns, TURNS, clashing=True), turns_per_part=10)
+
+    sizes = {None: [10, 10, 5], 1: [10, 10, 10, 5], 2: [10, 1]}
+    expected = [(key, *part) for key, parts in sizes.items() for part in enumerate(parts)] + [(3, None, 10)]
+    found = [(row.conv_id, row.part, len(row.turns)) for row in chat.read_back(cut).collect()]
+    assert in_order(found) == in_order(expected)
+    assert in_order(row[:5] for row in chat.digests(cut).collect()) == in_order(plain_digests(turns))
+
+
 def test_ambiguous_markers_are_refused():
     with pytest.raises(ValueError, match="markers"):
         chat.Template("###", "##")
