@@ -78,6 +78,13 @@ class LibraryEncoder:
         return encoded.take(np.argsort(np.argsort(joinable, kind="stable"), kind="stable"))
 
 
+def _in_id_order(rows: DataFrame) -> DataFrame:
+    """Sorted ranges. Ties go by text hash and then by input partition, so that a frequent id spans many ranges."""
+    order = F.asc_nulls_last("doc_id"), "hash", "origin"
+    marked = rows.withColumns({"hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    return marked.repartitionByRange(*order).sortWithinPartitions(*order).select(*rows.columns)
+
+
 def write_tokens(
     docs: DataFrame,
     tokenizer_file: str,
@@ -92,8 +99,8 @@ def write_tokens(
 
     Returns the manifest: per file its ``uri``, ``start`` in the whole sequence, ``tokens``, ``documents`` and
     ``bytes``. A file ends soon after ``tokens_per_file``, and never within a document, however long. Null and empty
-    texts give ``end_id`` alone. Repeated rows are all written, equal ids in order of their text, and null ids last.
-    Other columns are ignored, and no rows give no files.
+    texts give ``end_id`` alone. Repeated rows are all written, equal ids in order of their text's hash, and null ids
+    last. Other columns are ignored, and no rows give no files.
     """
     if not (0 <= percentile <= 100 and 0 < tokens_per_file <= _MAX_TOKENS_PER_FILE):
         raise ValueError(f"percentile must be from 0 to 100, and tokens_per_file from 1 to {_MAX_TOKENS_PER_FILE}.")
@@ -119,9 +126,7 @@ def write_tokens(
             start += writer.tokens
 
     def write(folder: str) -> DataFrame:
-        rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col))
-        by_id = F.asc_nulls_last("doc_id")
-        ordered = rows.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+        ordered = _in_id_order(docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col)))
         return _with_global_starts(materialize(ordered.mapInArrow(lambda rows: write_range(folder, rows), _FILES)))
 
     return publish_files(spark, path, write)
