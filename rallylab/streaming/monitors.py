@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rallylab import rules
 from rallylab.functions import motion
+from rallylab.functions.chunks import chunk_of, chunk_start, count_members, seq_mask
 from rallylab.functions.clock import MICROS_PER_SECOND, frame_rate, is_slow
 from rallylab.functions.court import expected_status, is_hard, is_live, vertical_speed
 from rallylab.operators.motion import PADDLES
@@ -21,14 +22,14 @@ from rallylab.workspace import cached
 class FrameRates(StreamingJob):
     """Keeps the frame rate of every match per tumbling window.
 
-    Frames are counted in bitmaps of their ``seq``, so repeats need no state of their own. By default no frame
-    is too late. A ``watermark`` such as ``"7 days"`` frees older windows and ignores frames for them.
+    Frames are counted in bit masks of their ``seq``, so repeats count once. The masks are kept in a table, of which
+    a batch reads the windows it touches: no frame is too late, and the stream holds no state. A ``watermark`` such
+    as ``"7 days"`` closes older windows for good, and holds state for the open ones only.
     """
 
     KEY = ["match_id", "window_start"]
     SCHEMA = "match_id bigint, window_start timestamp, frame_count bigint, frame_rate double, slow boolean"
-    _PARTS = "match_id bigint, window_start timestamp, seq bigint, frames bigint, first_us bigint, last_us bigint"
-    _BITMAP_SIZE = 1 << 15
+    _PARTS = "match_id bigint, window_start timestamp, seq bigint, mask bigint, first_us bigint, last_us bigint"
 
     def __init__(
         self,
@@ -46,34 +47,42 @@ class FrameRates(StreamingJob):
         self._windows = KeyedTable(spark, f"{path}/windows", self.SCHEMA, self.KEY)
 
     def writer(self, frames: DataFrame) -> DataStreamWriter:
-        timed = frames.where(F.col("ts").isNotNull())
-        if self._watermark:
-            timed = timed.withWatermark("ts", self._watermark)
-        place = F.pmod("seq", F.lit(self._BITMAP_SIZE))
-        parts = timed.groupBy("match_id", F.window("ts", self._window), (F.col("seq") - place).alias("from_seq")).agg(
-            F.bitmap_count(F.bitmap_construct_agg(place)).alias("frames"),
+        timed = frames.where(F.col("ts").isNotNull()).select(*FRAME_KEY, "ts")
+        if not self._watermark:
+            return self._checkpointed(timed).foreachBatch(self._take_frames)
+        parts = self._find_parts(timed.withWatermark("ts", self._watermark))
+        return self._for_stateful_batches(parts, self._take_parts).outputMode("update")
+
+    def _find_parts(self, frames: DataFrame) -> DataFrame:
+        """A window has a part for each chunk that its frames fall into."""
+        parts = frames.groupBy("match_id", F.window("ts", self._window), chunk_of()).agg(
+            seq_mask().alias("mask"),
             F.min(F.unix_micros("ts")).alias("first_us"),
             F.max(F.unix_micros("ts")).alias("last_us"),
         )
-        start = F.col("window.start").alias("window_start")
-        parts = parts.select("match_id", start, F.col("from_seq").alias("seq"), "frames", "first_us", "last_us")
-        return self._for_stateful_batches(parts, self._update).outputMode("update")
-
-    def _update(self, parts: DataFrame, batch_id: int) -> None:
-        """A window whose frames fall into several bitmaps has a part for each, which are added up here."""
-        self._parts.upsert(parts, batch_id)
-        stored = self._parts.read(parts.select(*self.KEY))
-        rate = frame_rate(F.sum("frames"), F.max("last_us") - F.min("first_us"))
-        windows = (
-            spread_settings(stored, self._settings, "fps", log=stored)
+        return parts.withColumns({"window_start": F.col("window.start"), "seq": chunk_start()}).drop("window", "chunk")
+
+    def _take_frames(self, frames: DataFrame, batch_id: int) -> None:
+        with cached(self._find_parts(frames)) as arrived:
+            self._take_parts(arrived, batch_id)
+
+    def _take_parts(self, arrived: DataFrame, batch_id: int) -> None:
+        both = arrived.unionByName(self._parts.read(arrived.select(*self.KEY), before=batch_id))
+        merged = both.groupBy(*self.KEY, "seq").agg(
+            F.bit_or("mask").alias("mask"), F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us")
+        )
+        with cached(merged) as parts:
+            self._parts.upsert(parts, batch_id)
+            self._windows.upsert(self._rates(parts), batch_id)
+
+    def _rates(self, parts: DataFrame) -> DataFrame:
+        count = count_members("mask")
+        rate = frame_rate(count, F.max("last_us") - F.min("first_us"))
+        return (
+            spread_settings(parts, self._settings, "fps", log=parts)
             .groupBy(*self.KEY)
-            .agg(
-                F.sum("frames").alias("frame_count"),
-                rate.alias("frame_rate"),
-                is_slow(rate, F.max("fps")).alias("slow"),
-            )
+            .agg(count.alias("frame_count"), rate.alias("frame_rate"), is_slow(rate, F.max("fps")).alias("slow"))
         )
-        self._windows.upsert(windows, batch_id)
 
     def read(self) -> DataFrame:
         return self._windows.read()
