@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from rallylab.plans import events, health, ingest, matches, training
+from rallylab.plans import datasets, events, health, ingest, matches, training
 from rallylab.sources.tables import read_published
 from tests.made_up import at, csv_line, document, frame, lines, reply, settings
 
@@ -178,3 +178,35 @@ def test_drift_over_two_cuts(spark, logs):
     [row] = training.monitor_feature_drift(spark, data).where("feature = 'ball_y'").collect()
     psi = sum((now - then) * math.log(now / then) for now, then in ((1 / 5, 3 / 6), (2 / 5, 2 / 6), (2 / 5, 1 / 6)))
     assert row[3:] == (3, 2, 3, pytest.approx(psi), True, 1)
+
+
+def test_a_comeback_skips_level_scores_and_counts_match_points_from_the_start(spark, logs):
+    statuses = {"1": "GAME_1P_WIN", "2": "GAME_2P_WIN", "=": "GAME_DRAW"}
+    played = {1: "221112", 2: "1211", 3: "2", 4: "===", 5: "11", 6: "12211"}
+    frames = [frame(seq, match_id=i, status=statuses[won]) for i in played for seq, won in enumerate(played[i])]
+    found = matches.match_comebacks(spark, logs(frames=frames * 2, match_settings=[settings(3, game_over_score=1)]))
+    assert tuples(found, *found.columns) == [
+        (1, "1P", 3, 2, 5, 2, True, 1, 3),
+        (2, "1P", 3, 1, 4, 0, False, 0, 0),
+        (3, "2P", 0, 1, 1, 0, False, 0, 1),
+        (6, "1P", 3, 2, 5, 1, True, 2, 2),
+    ]
+
+
+def test_serve_keys_beat_move_keys_and_each_side_has_its_own(spark, logs):
+    cases = [
+        ("1P", "agent", ["RIGHT", "LEFT"], "MOVE_LEFT"),
+        ("1P", "agent", ["LEFT", "DOWN"], "SERVE_TO_RIGHT"),
+        ("1P", "agent", ["PERIOD", "a"], "NONE"),
+        ("1P", "local", ["SLASH", "PERIOD"], "SERVE_TO_LEFT"),
+        ("1P", "local", ["UP", "RIGHT"], "MOVE_RIGHT"),
+        ("2P", "local", ["d", "d", "LEFT"], "MOVE_RIGHT"),
+        ("2P", "agent", ["Q"], "NONE"),
+        ("2P", "agent", None, "NONE"),
+    ]
+    held = [
+        {"match_id": 1, "seq": seq, "side": side, "keymap": keymap, "pressed": pressed}
+        for seq, (side, keymap, pressed, _) in enumerate(cases)
+    ]
+    found = datasets.label_key_presses(spark, logs(key_presses=held * 2))
+    assert tuples(found, *found.columns) == [(1, seq, case[0], case[-1]) for seq, case in enumerate(cases)]
