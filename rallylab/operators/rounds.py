@@ -1,5 +1,7 @@
 """Finding the rounds of a match, and the frames that directly follow one another within a round."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from rallylab.functions.court import is_live
 from rallylab.functions.numbers import wide
 from rallylab.operators.relational import hashed_if_small
 from rallylab.operators.sequences import block_of, join_spans, stretch_size, stretches, with_previous
-from rallylab.operators.settings import spread_settings
+from rallylab.operators.settings import with_settings
 
 ROUND_KEY = ["match_id", "round_no"]
 
@@ -49,11 +51,14 @@ def _breaks_round(order: WindowSpec) -> Column:
     return ended | (F.col("first_frame") <= F.lag("last_frame").over(order))
 
 
-def round_stretches(frames: DataFrame, *columns: Column | str) -> DataFrame:
+def round_stretches(
+    frames: DataFrame, *columns: Column | str, settings: DataFrame | None = None, names: Sequence[str] = ()
+) -> DataFrame:
     """Frame stretches with their ``status``, ``round_no``, and whether each ``opens_round``.
 
     A round starts with the match, after any status but alive, and wherever ``frame`` fails to rise. Rounds
     are counted within each block; a window over one row per block then adds those that came before.
+    The settings ``names`` are joined to these few rows too, so they need no pass over the frames of their own.
     """
     runs = frame_stretches(frames, "status", F.when(~is_live(), F.col("seq")).alias("_alone"), *columns)
     in_block = Window.partitionBy("match_id", "block").orderBy("first_seq")
@@ -76,6 +81,8 @@ def round_stretches(frames: DataFrame, *columns: Column | str) -> DataFrame:
         .withColumn("_first", F.sum(F.col("inner") + F.col("_opens").cast("int")).over(across) - F.col("inner"))
         .select("match_id", "block", "_opens", "_first")
     )
+    if names:
+        blocks = with_settings(blocks, settings, *names)
     return (
         counted.join(blocks, ["match_id", "block"])
         .withColumn("round_no", (F.col("_first") + F.col("_nth")).cast("int"))
@@ -128,12 +135,13 @@ def summarize(frames: DataFrame) -> DataFrame:
     )
 
 
-def round_spans(frames: DataFrame) -> DataFrame:
-    """The rounds cut into chunks, ready for a range join with frames.
+def round_spans(frames: DataFrame, settings: DataFrame | None = None, *names: str) -> DataFrame:
+    """The rounds cut into chunks, with the named settings, ready for a range join with frames.
 
     Each span has its round's ``round_no``, ``serve_frame``, ``round_length``, ``round_end_seq`` and ``outcome``.
     """
-    pieces = round_stretches(frames, "ball_served").groupBy(*ROUND_KEY, "block").agg(*_round_measures())
+    runs = round_stretches(frames, "ball_served", settings=settings, names=names)
+    pieces = runs.groupBy(*ROUND_KEY, "block", *names).agg(*_round_measures())
     whole_round = Window.partitionBy(*ROUND_KEY)
     return pieces.select(
         *ROUND_KEY,
@@ -143,12 +151,10 @@ def round_spans(frames: DataFrame) -> DataFrame:
         F.max("round_length").over(whole_round).alias("round_length"),
         F.max("last_seq").over(whole_round).alias("round_end_seq"),
         F.max_by("outcome", "last_seq").over(whole_round).alias("outcome"),
+        *names,
     ).withColumn("chunk", F.explode(F.sequence(chunk_of("first_seq"), chunk_of("last_seq"))))
 
 
 def with_rounds(rows: DataFrame, frames: DataFrame, settings: DataFrame | None = None, *names: str) -> DataFrame:
     """Add the columns of :func:`round_spans`, and the named settings, to rows taken from ``frames``."""
-    spans = round_spans(frames)
-    if names:
-        spans = spread_settings(spans, settings, *names, log=frames)
-    return join_spans(rows, spans).drop("first_seq", "last_seq")
+    return join_spans(rows, round_spans(frames, settings, *names)).drop("first_seq", "last_seq")

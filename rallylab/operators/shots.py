@@ -16,7 +16,7 @@ from rallylab.operators.replies import with_replies
 from rallylab.operators.rounds import ROUND_KEY, round_spans, steps, with_rounds
 from rallylab.operators.scoring import round_ends
 from rallylab.operators.sequences import join_next_span, join_spans, running, stretches
-from rallylab.operators.settings import AGENTS, named_agents, spread_settings
+from rallylab.operators.settings import AGENTS, named_agents
 from rallylab.workspace import materialize
 
 SHOT_COLUMNS = (
@@ -181,7 +181,7 @@ def longest_rounds(frames: DataFrame, settings: DataFrame, places: int = 10) ->
 
     Spark applies the limit on ``place`` within every task before the shuffle, so the window stays small.
     """
-    spans = materialize(spread_settings(round_spans(frames), settings, "difficulty", *AGENTS, log=frames))
+    spans = materialize(round_spans(frames, settings, "difficulty", *AGENTS))
     changes = join_spans(steps(frames, *flight.SCENE).where(flight.velocity_changed()), spans)
     returns = flight.with_contacts(changes).where("is_return").groupBy(*ROUND_KEY).count()
     ranking = Window.partitionBy("difficulty").orderBy(F.desc("return_count"), F.desc("round_length"), *ROUND_KEY)

@@ -59,6 +59,16 @@ def test_scoring_reads_only_the_ends_of_rounds(spark, small_logs, capsys):
     assert "In(status, [GAME_1P_WIN,GAME_2P_WIN,GAME_DRAW])" in text and "ball_x" not in text
 
 
+def test_settings_too_large_to_broadcast_cost_no_scan_of_frames(at_scale, small_logs, capsys):
+    frames, named = read_tables(at_scale, small_logs, "frames", "match_settings")
+
+    def frame_scans(*settings_and_names) -> set[str]:
+        text = plan(rounds.with_rounds(rounds.steps(frames, "ball_x"), frames, *settings_and_names), capsys)
+        return {line for line in text.splitlines() if line.startswith("ReadSchema") and "seq" in line}
+
+    assert frame_scans(named, "difficulty") == frame_scans() and len(frame_scans()) == 2
+
+
 @pytest.mark.parametrize("job", [league.agent_leaderboard, rallies.longest_rallies])
 def test_rankings_are_cut_before_the_shuffle(at_scale, small_logs, capsys, job):
     assert ", Partial" in plan(job(at_scale, small_logs), capsys)
