@@ -23,31 +23,55 @@ def round_ends(frames: DataFrame, *columns: str) -> DataFrame:
     return ends.select("match_id", "seq", *renamed, *columns).distinct()
 
 
+def _with_points(ends: DataFrame) -> DataFrame:
+    """Each round scored as if it were the only one, and so the ``opener`` of its match."""
+    points = {name: point_for(side) for name, side in _SCORES.items()}
+    return ends.withColumns({**points, "opener": F.struct("seq", "outcome")})
+
+
+def _scores_before() -> dict[str, Column]:
+    return {name: F.col(name) - point_for(side) for name, side in _SCORES.items()}
+
+
+def _add_up(points: DataFrame, settings: DataFrame, *names: str) -> DataFrame:
+    """Turn points into running scores, and add ``match_end``, which is null after the end of the match."""
+    sums = {name: F.col(name) for name in _SCORES}
+    scored = running(points, ["match_id"], "seq", sums=sums, minima={"opener": F.col("opener")})
+    target = F.col("game_over_score")
+    over_before = F.when(target > 0, F.greatest(*_scores_before().values()) >= target).otherwise(
+        (target == 0) & (F.col("opener.outcome") != rules.DRAW) & (F.col("opener.seq") < F.col("seq"))
+    )
+    match_end = F.when(~over_before, (F.col("score_1p") == target) | (F.col("score_2p") == target))
+    return spread_settings(scored, settings, "game_over_score", *names, log=points).withColumn("match_end", match_end)
+
+
+def until_match_end(scored: DataFrame) -> DataFrame:
+    counted = scored.where(F.col("match_end").isNotNull()).drop("opener")
+    return counted.withColumns({name: F.col(name).cast("int") for name in _SCORES})
+
+
 def score_rounds(ends: DataFrame, settings: DataFrame, *names: str) -> DataFrame:
     """Add the running score, ``match_end`` and the named settings; drop rounds after the match's end.
 
     A match ends when a score *equals* the target. A negative target is thus never reached, and a target of 0
     only by the loser of the first round.
     """
-    scored = running(
-        ends,
-        ["match_id"],
-        "seq",
-        sums={name: point_for(side) for name, side in _SCORES.items()},
-        minima={"opener": F.struct("seq", "outcome")},
-    )
-    target = F.col("game_over_score")
-    best_before = F.greatest(*[F.col(name) - point_for(side) for name, side in _SCORES.items()])
-    over_before = F.when(target > 0, best_before >= target).otherwise(
-        (target == 0) & (F.col("opener.outcome") != rules.DRAW) & (F.col("opener.seq") < F.col("seq"))
-    )
-    return (
-        spread_settings(scored, settings, "game_over_score", *names, log=ends)
-        .where(~over_before)
-        .withColumns({name: F.col(name).cast("int") for name in _SCORES})
-        .withColumn("match_end", (F.col("score_1p") == target) | (F.col("score_2p") == target))
-        .drop("opener")
+    return until_match_end(_add_up(_with_points(ends), settings, *names))
+
+
+def rescore(ends: DataFrame, superseded: DataFrame, settings: DataFrame) -> DataFrame:
+    """Score the last ``ends`` of matches without reading the earlier ones, and keep rounds after the match's end.
+
+    ``superseded`` are the rows that this function gave before for the same stretch. Each match goes on from the
+    score before the first of them, or from nil if it has none.
+    """
+    carried = superseded.groupBy("match_id").agg(
+        F.lit(-(1 << 63)).alias("seq"),
+        *[F.min(score).alias(name) for name, score in _scores_before().items()],
+        F.min("opener").alias("opener"),
     )
+    points = _with_points(ends).unionByName(carried, allowMissingColumns=True)
+    return _add_up(points, settings).where(F.col("outcome").isNotNull()).drop("game_over_score")
 
 
 def with_scores(rows: DataFrame, frames: DataFrame) -> DataFrame:

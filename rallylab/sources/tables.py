@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rallylab.operators.relational import compare, estimated_bytes, keep_matching, latest
+from rallylab.operators.relational import compare, estimated_bytes, join_lookup, keep_matching, latest
 from rallylab.sources import files
 
 RANGE_BITS_SETTING = "spark.rallylab.matchRangeBits"
@@ -229,6 +229,21 @@ class KeyedTable(_VersionedTable):
         def within_scope(rows: DataFrame) -> DataFrame:
             return rows if scope is None else keep_matching(rows, scope, spread_by=self._key[-1])
 
+        return self._read(versions, near, within_scope)
+
+    def read_from(self, starts: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of each ``match_id`` in ``starts`` whose last key column is at least its ``start``."""
+        position = self._key[-1]
+
+        def onwards(rows: DataFrame) -> DataFrame:
+            joined = join_lookup(rows, starts, ["match_id"], spread_by=position)
+            return joined.where(F.col(position) >= F.col("start")).select(*rows.columns)
+
+        return self._read(self._folder.current(before), MatchRanges.of(starts), onwards)
+
+    def _read(
+        self, versions: list[Version], near: MatchRanges | None, within_scope: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
         base, changes = self._scan(versions[:1], near), self._scan(versions[1:], near)
         if len(versions) < 2:
             rows = within_scope(base)

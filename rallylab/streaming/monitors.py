@@ -144,17 +144,17 @@ class Stalls(StreamingJob):
     """Keeps the silences of over a second that follow a live frame, including those that have not ended.
 
     Each batch is reduced to its *bursts*, spells without such a silence, and only these are stored. Silences are
-    what a match's bursts leave uncovered, so late frames shorten or remove them.
+    what a match's bursts leave uncovered, so late frames shorten or remove them. Every burst is stored with the last
+    frame ``before`` it, and an endless one closes its match. So a batch links only the bursts from its earliest on.
     """
 
-    SCHEMA = "match_id bigint, seq bigint, frame int, silent_since timestamp, resumed_at timestamp, silence_us bigint"
-    _BURSTS = "match_id bigint, began bigint, last struct<micros: bigint, seq: bigint, frame: int, live: boolean>"
+    _FRAME = "struct<micros: bigint, seq: bigint, frame: int, live: boolean>"
+    _BURSTS = f"match_id bigint, began bigint, last {_FRAME}, before {_FRAME}"
     _NEVER = (1 << 63) - 1
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._bursts = KeyedTable(spark, f"{path}/bursts", self._BURSTS, ["match_id", "began"], newest=["last"])
-        self._stalls = KeyedTable(spark, f"{path}/stalls", self.SCHEMA, FRAME_KEY)
+        self._bursts = KeyedTable(spark, f"{path}/bursts", self._BURSTS, ["match_id", "began"])
 
     def writer(self, frames: DataFrame) -> DataStreamWriter:
         timed = frames.where(F.col("ts").isNotNull())
@@ -162,10 +162,13 @@ class Stalls(StreamingJob):
         return self._checkpointed(rows).foreachBatch(self._update)
 
     def _update(self, frames: DataFrame, batch_id: int) -> None:
-        with cached(self._find_bursts(frames)) as bursts:
-            self._bursts.upsert(bursts, batch_id)
-            touched = bursts.select("match_id")
-            self._stalls.replace(touched, self._silences(self._bursts.read(touched)), batch_id)
+        with (
+            cached(self._find_bursts(frames)) as arrived,
+            cached(arrived.groupBy("match_id").agg(F.min("began").alias("start"))) as starts,
+            cached(self._bursts.read_from(starts, before=batch_id)) as superseded,
+        ):
+            endless = starts.select("match_id", F.lit(self._NEVER), F.lit(None))
+            self._bursts.upsert(self._link(arrived.union(endless), superseded), batch_id)
 
     @staticmethod
     def _find_bursts(frames: DataFrame) -> DataFrame:
@@ -181,18 +184,23 @@ class Stalls(StreamingJob):
             .select("match_id", "began", "last")
         )
 
-    def _silences(self, bursts: DataFrame) -> DataFrame:
-        endless = bursts.select("match_id", F.lit(self._NEVER).alias("began")).distinct()
-        linked = running(
-            bursts.unionByName(endless, allowMissingColumns=True),
+    def _link(self, arrived: DataFrame, superseded: DataFrame) -> DataFrame:
+        """All earlier bursts of a match are stood for by one, which ends with the last of their frames."""
+        earlier = superseded.groupBy("match_id").agg(F.lit(-self._NEVER), F.min_by("before", "began"))
+        bursts = arrived.union(earlier).union(superseded.select(*arrived.columns))
+        return running(
+            bursts.groupBy("match_id", "began").agg(F.max("last").alias("last")),
             ["match_id"],
             "began",
             maxima={"before": F.col("last")},
             inclusive=False,
             block=block_of(bursts, F.floor(F.col("began") / MICROS_PER_SECOND)),
-        )
+        ).where(F.col("began") > -self._NEVER)
+
+    def read(self) -> DataFrame:
         since, resumed = F.col("before.micros"), F.nullif("began", F.lit(self._NEVER))
-        return linked.where(F.col("before.live") & (F.col("began") > since + MICROS_PER_SECOND)).select(
+        stalls = self._bursts.read().where(F.col("before.live") & (F.col("began") > since + MICROS_PER_SECOND))
+        return stalls.select(
             "match_id",
             "before.seq",
             "before.frame",
@@ -200,6 +208,3 @@ class Stalls(StreamingJob):
             F.timestamp_micros(resumed).alias("resumed_at"),
             (resumed - since).alias("silence_us"),
         )
-
-    def read(self) -> DataFrame:
-        return self._stalls.read()

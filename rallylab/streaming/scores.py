@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rallylab import rules
 from rallylab.operators import standings
 from rallylab.operators.relational import keep_matching
-from rallylab.operators.scoring import score_rounds
+from rallylab.operators.scoring import rescore, until_match_end
 from rallylab.operators.settings import AGENTS
 from rallylab.schemas import FRAME_KEY
 from rallylab.sources import results
@@ -19,32 +19,39 @@ from rallylab.workspace import cached
 class Scoreboard(StreamingJob):
     """Keeps the score after every round of every match.
 
-    Only the ends of rounds are stored. A batch rescores the matches it brings one for, so a late end corrects
-    the rows after it, and may move the end of its match forward.
+    Only the ends of rounds are stored, with their scores, and behind them a row with each match's total. A batch
+    rescores a match from the earliest end that it brings. So a late end corrects the rows after it, and may move
+    the end of its match forward, while the rows before it are neither shuffled nor written again.
     """
 
-    ENDS = "match_id bigint, seq bigint, outcome string"
-    SCHEMA = f"{ENDS}, score_1p int, score_2p int, match_end boolean"
+    _ROUNDS = (
+        "match_id bigint, seq bigint, outcome string, score_1p bigint, score_2p bigint, "
+        "opener struct<seq: bigint, outcome: string>, match_end boolean"
+    )
+    _TOTAL = "TOTAL"
+    _LAST_SEQ = (1 << 63) - 1
 
     def __init__(self, spark: SparkSession, path: str, settings: DataFrame):
         super().__init__(spark, path)
         self._settings = settings
-        self._ends = KeyedTable(spark, f"{path}/round_ends", self.ENDS, FRAME_KEY)
-        self._board = KeyedTable(spark, f"{path}/scoreboard", self.SCHEMA, FRAME_KEY)
+        self._rounds = KeyedTable(spark, f"{path}/scoreboard", self._ROUNDS, ["match_id", "outcome", "seq"])
 
     def writer(self, frames: DataFrame) -> DataStreamWriter:
         ends = frames.where(F.col("status").isin(*rules.OUTCOMES)).select(*FRAME_KEY, F.col("status").alias("outcome"))
         return self._checkpointed(ends).foreachBatch(self._update)
 
     def _update(self, ends: DataFrame, batch_id: int) -> None:
-        with cached(ends.distinct()) as arrived:
-            self._ends.upsert(arrived, batch_id)
-            touched = arrived.select("match_id")
-            scored = score_rounds(self._ends.read(touched), self._settings)
-            self._board.replace(touched, scored.drop("game_over_score"), batch_id)
+        with (
+            cached(ends) as arrived,
+            cached(arrived.groupBy("match_id").agg(F.min("seq").alias("start"))) as starts,
+            cached(self._rounds.read_from(starts, before=batch_id)) as superseded,
+        ):
+            totals = starts.select("match_id", F.lit(self._LAST_SEQ), F.lit(self._TOTAL))
+            recent = arrived.union(totals).union(superseded.select(*arrived.columns)).distinct()
+            self._rounds.upsert(rescore(recent, superseded, self._settings), batch_id)
 
     def read(self) -> DataFrame:
-        return self._board.read()
+        return until_match_end(self._rounds.read().where(F.col("outcome") != self._TOTAL))
 
 
 class Standings(StreamingJob):
