@@ -9,7 +9,7 @@ from rallylab import rules
 from rallylab.functions.commands import command_at
 from rallylab.learning.forests import Forests
 from rallylab.operators.examples import FEATURES
-from rallylab.operators.relational import use_all_cores
+from rallylab.operators.relational import join_lookup, use_all_cores
 from rallylab.workspace import concurrently, materialize
 
 # Rows in this order mostly take the same paths through the trees, which then stay in the processor's cache.
@@ -36,8 +36,13 @@ def predict(rows: DataFrame, **forests: Forests) -> DataFrame:
 
 
 def decide(features: DataFrame, forests: Forests) -> DataFrame:
-    """The reply to each frame and side: the forest's command while the frame is ``live``, RESET otherwise."""
-    key = "match_id", "seq", "side", "live"
+    """The reply to each frame and side: the forest's command while the frame is ``live``, RESET otherwise.
+
+    Play repeats itself, and walking all trees costs far more than a join. So each distinct state is scored once.
+    """
+    key, state = ("match_id", "seq", "side", "live"), ("side", *FEATURES)
     rows = materialize(features.select(*key, *FEATURES))
-    played = predict(rows.where("live"), action=forests).select(*key, "pred_landing_x", "action")
+    live = rows.where("live")
+    commands = predict(materialize(live.select(*state).distinct()), action=forests)
+    played = join_lookup(live, commands, state, spread_by="seq").select(*key, "pred_landing_x", "action")
     return played.union(rows.where(~F.col("live")).select(*key, F.lit(None), F.lit(rules.RESET)))
