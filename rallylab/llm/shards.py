@@ -1,12 +1,14 @@
 """What the vector searches share: an index of bounded shards, which blocks of queries are sent to.
 
-Shards and blocks are dealt by a hash of the id, so copies of one vector spread like any other rows.
+Shards and blocks are dealt by a hash of the id, so copies of one vector spread like any other rows. A task holds
+a few shards and streams the blocks past them, so a query is shuffled, and gives ``k`` results, once per task.
 """
 
 import io
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from rallylab.workspace import materialize
 SHARD_VALUES = 1 << 21
 BLOCK_VALUES = 1 << 18
 MIN_SHARDS = 8
+SHARDS_PER_TASK = 8
 NO_ID = np.iinfo(np.int64).max
 
 Arrays = dict[str, np.ndarray]
@@ -42,6 +45,11 @@ class Best:
         kept = order[np.searchsorted(queries[order], touched)[:, None] + np.arange(self.k)]
         self.ids[touched], self.scores[touched] = ids[kept], scores[kept]
 
+    def merge(self, other: "Best") -> "Best":
+        """Take in what the same queries found elsewhere."""
+        self.offer(np.repeat(np.arange(len(self.ids)), other.k), other.ids.ravel(), other.scores.ravel())
+        return self
+
 
 def usable_vectors(rows: DataFrame, id_col: str, vector_col: str, element: str) -> DataFrame:
     """``id`` and ``vector`` of the rows with an id and a vector that is not empty and has only finite numbers."""
@@ -96,23 +104,34 @@ class ShardedIndex:
             raise ValueError("k must be at least 1.")
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for shard, block in zip(map(_load, batch["arrays"]), map(_load, batch["queries"])):
-                    best = search_shard(shard, block["ids"], block["vectors"], k)
+            held: dict[int, list[Arrays]] = {}
+            for is_block, length, saved in (row for batch in batches for row in zip(*batch.columns)):
+                shards, arrays = held.setdefault(length.as_py(), []), _load(saved)
+                if not is_block.as_py():
+                    shards.append(arrays)
+                elif shards:
+                    ids, vectors = arrays["ids"], arrays["vectors"]
+                    best = reduce(Best.merge, (search_shard(shard, ids, vectors, k) for shard in shards))
                     found = best.scores > best.lowest
-                    asked = np.repeat(block["ids"], found.sum(axis=1))
+                    asked = np.repeat(ids, found.sum(axis=1))
                     yield pa.record_batch({"query_id": asked, "vec_id": best.ids[found], "score": best.scores[found]})
 
-        blocks, _ = _in_groups(queries, block_values, 1, dict)
-        every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.shard_count - 1)))
-        sent = blocks.select(every_shard.alias("shard"), "length", F.col("arrays").alias("queries"))
-
         # A fixed number of tasks, because the work in a shard is far greater than its bytes suggest.
-        sent, shards = (rows.repartition(self.shard_count, "shard", "length") for rows in (sent, self.shards))
-        tiles = sent.join(shards.hint("merge"), ["shard", "length"])
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(self.shard_count / SHARDS_PER_TASK), min(self.shard_count, cores))
+        blocks, _ = _in_groups(queries, block_values, 1, dict)
+        sent = blocks.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+        dealt = self.shards.withColumn("task", (F.col("shard") % tasks).cast("int"))
+        work = (
+            dealt.withColumn("is_block", F.lit(False))
+            .unionByName(sent.withColumn("is_block", F.lit(True)))
+            .repartitionById(tasks, "task")
+            .sortWithinPartitions("is_block")
+            .select("is_block", "length", "arrays")
+        )
         ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
-            tiles.mapInArrow(apply, f"query_id bigint, vec_id bigint, score {score_type}")
+            work.mapInArrow(apply, f"query_id bigint, vec_id bigint, score {score_type}")
             .select("query_id", F.row_number().over(ranking).alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= k)
         )

@@ -85,6 +85,17 @@ def test_top_products_are_exact(at_scale, rows):
     assert sorted(map(tuple, found)) == brute_force(whole, [key for key, _ in rows if key % 10 == 0], product, 7)
 
 
+def test_results_stay_exact_when_a_task_holds_several_shards(spark, rows):
+    whole = [(key, [math.floor(3 * x) for x in vector]) for key, vector in rows]
+    vectors = table(spark, whole, "vec_id bigint, embedding array<int>")
+    index = approximation_files.build_index(vectors.where("vec_id < 700"), shard_values=50)
+
+    found = approximation_files.top_products(index, vectors.where("vec_id % 50 = 0"), 12, block_values=30).collect()
+
+    assert index.shard_count == 9 * shards.SHARDS_PER_TASK
+    assert sorted(map(tuple, found)) == brute_force(whole, range(0, 600, 50), product, 12)
+
+
 @pytest.mark.parametrize("scale", [2, 50, 100_000_000])
 def test_few_exact_vectors_are_read(scale):
     vectors = np.floor(np.random.default_rng(6).standard_normal((3000, 16)) * scale).astype(np.int64)
