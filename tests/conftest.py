@@ -9,7 +9,10 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The time zone is not UTC and Python workers cannot import the package, to show that no job needs either."""
+    """The time zone is not UTC and Python workers cannot import the package, to show that no job needs either.
+
+    A failed task is tried once more, as on a cluster.
+    """
     settings = {
         "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.sql.shuffle.partitions": "8",
@@ -18,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
