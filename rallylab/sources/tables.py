@@ -21,6 +21,7 @@ RANGE_BITS_SETTING = "spark.rallylab.matchRangeBits"
 _MARKER = "_COMMITTED"
 _RANGE_FOLDERS = 256
 _FAN_IN = 16
+_STARTS_IN_FILTER = 32
 
 
 class Version(NamedTuple):
@@ -122,14 +123,34 @@ class MatchRanges(NamedTuple):
         return bits != self.bits or number in self.numbers
 
 
+def _not_before(starts: DataFrame, position: str) -> Column:
+    """A scan filter of bounded size that every row passes whose ``position`` has reached its match's ``start``.
+
+    Matches with the highest starts have the most rows behind them, so these are named one by one.
+    """
+    lowest = starts.agg(F.lit(None), F.min("start"))
+    highest = starts.select("match_id", "start").dropna().orderBy(F.desc("start")).limit(_STARTS_IN_FILTER)
+    passes = F.lit(True)
+    for match_id, start in highest.union(lowest).collect():
+        reached = F.col(position) >= start
+        passes &= reached if match_id is None else reached | (F.col("match_id") != match_id)
+    return passes
+
+
 class _VersionedTable:
-    """Parquet versions, each divided by the columns ``partition_by`` and, if it has matches, by their ranges."""
+    """Parquet versions, each divided by the columns ``partition_by`` and, if it has matches, by their ranges.
+
+    Within a range, files are sorted by ``sort_by``, so that filters on these columns skip row groups and pages.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ):
         self._folder = VersionedFolder(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._by_match = "match_id" in self._schema.names
         self._partition_by = list(partition_by)
+        self._sort_by = sort_by
 
     def _commit(self, rows: DataFrame, number: int, since: int) -> None:
         folders = self._partition_by + ["matches"] * self._by_match
@@ -137,7 +158,7 @@ class _VersionedTable:
             bits = _range_bits(rows)
             rows = rows.withColumn("matches", F.concat(F.lit(f"{bits}-"), _match_range(bits)))
             # Unlike a repartition, rebalancing splits the range of an endurance match over many tasks.
-            rows = rows.hint("rebalance", *folders)
+            rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *self._sort_by)
         self._folder.commit(rows.write.partitionBy(*folders).parquet, number, since)
 
     def _scan(self, versions: list[Version], near: MatchRanges | None = None) -> DataFrame:
@@ -197,7 +218,7 @@ class KeyedTable(_VersionedTable):
         newest: Sequence[str] = ("_version",),
         fan_in: int = _FAN_IN,
     ):
-        super().__init__(spark, path, f"{schema}, _deleted boolean, _version bigint")
+        super().__init__(spark, path, f"{schema}, _deleted boolean, _version bigint", sort_by=("match_id", key[-1]))
         self._key = list(key)
         self._newest = newest
         self._fan_in = fan_in
@@ -232,14 +253,20 @@ class KeyedTable(_VersionedTable):
         return self._read(versions, near, within_scope)
 
     def read_from(self, starts: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of each ``match_id`` in ``starts`` whose last key column is at least its ``start``."""
-        position = self._key[-1]
+        """The rows of each ``match_id`` in ``starts`` whose last key column is at least its ``start``.
+
+        The scan itself skips the earlier rows of long matches, so its cost does not follow their length.
+        """
+        position, versions = self._key[-1], self._folder.current(before)
+        if not versions:
+            return self.read(before=before)
+        may_be_wanted = _not_before(starts, position)
 
         def onwards(rows: DataFrame) -> DataFrame:
-            joined = join_lookup(rows, starts, ["match_id"], spread_by=position)
+            joined = join_lookup(rows.where(may_be_wanted), starts, ["match_id"], spread_by=position)
             return joined.where(F.col(position) >= F.col("start")).select(*rows.columns)
 
-        return self._read(self._folder.current(before), MatchRanges.of(starts), onwards)
+        return self._read(versions, MatchRanges.of(starts), onwards)
 
     def _read(
         self, versions: list[Version], near: MatchRanges | None, within_scope: Callable[[DataFrame], DataFrame]

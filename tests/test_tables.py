@@ -99,6 +99,31 @@ def test_a_scope_of_one_match_reads_only_the_folders_of_its_range(spark, tmp_pat
     assert reopened.read(finer.range(3 << 22, (3 << 22) + 1).toDF("match_id")).count() == 4
 
 
+def rows_scanned(result) -> int:
+    """What the Parquet scans of a collected result gave, if it was planned without adaptive execution."""
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(index) for index in range(leaves.size())]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
+def test_reading_on_in_a_long_match_does_not_scan_its_history(spark, tmp_path):
+    length, others = 1_000_000, 100
+    endurance = spark.range(length).select(F.lit(51).cast("long").alias("match_id"), F.col("id").alias("seq"))
+    short = spark.range(others * 10).selectExpr("id div 10 * 2", "id % 10")
+    layout = str(tmp_path), endurance.schema.toDDL(), endurance.columns
+    KeyedTable(spark, *layout).create(endurance.union(short).orderBy(F.xxhash64("match_id", "seq")))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = KeyedTable(session, *layout)
+    starts = {51: length - 2} | {2 * number: number % 10 for number in range(others)}
+    found = table.read_from(session.createDataFrame(list(starts.items()), "match_id bigint, start bigint"))
+    ends = dict.fromkeys(starts, 10) | {51: length}
+    assert content(found) == [(match, seq) for match in sorted(starts) for seq in range(starts[match], ends[match])]
+    assert 0 < rows_scanned(found) < length / 5
+    assert content(table.read_from(session.createDataFrame([], "match_id bigint, start bigint"))) == []
+
+
 def test_history_is_compacted_and_read_as_of_a_batch(spark, tmp_path):
     table = tables.HistoryTable(spark, str(tmp_path), "match_id bigint")
     for batch_id in [*range(17), 15]:
