@@ -7,10 +7,11 @@ the variants finds the neighbouring cells, and their members are verified by ful
 
 Copies are reduced to one fingerprint first. A variant belongs to at most two cells, so the join has no hot key.
 A crowded cell is cut into blocks that are verified in many tasks, which pass on a spanning forest of their links.
+Cells fill up as the corpus grows, so two large blocks are first joined on parts of their remaining bits.
 """
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallylab.llm.components import LINKS, contract, smallest_reachable
-from rallylab.llm.texts import WHITESPACE, byte_table, map_texts, runs, split_words, text_or_empty
+from rallylab.llm.texts import WHITESPACE, byte_table, map_texts, offsets_of, portions, runs, split_words, text_or_empty
 from rallylab.operators.relational import join_lookup, use_all_cores
 from rallylab.workspace import materialize
 
@@ -27,9 +28,12 @@ BITS = 64
 HASH_SEED = 42
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-BLOCK_SIZE = 512
+BLOCK_SIZE = 8192
 
 _CELL = ["segment", "value"]
+_PAIRS_AT_ONCE = 1 << 17
+# Looking up one candidate costs about as much as comparing this many fingerprints that lie side by side.
+_LOOKUP_COST = 8
 _WORDS = byte_table(WHITESPACE, lower_case=True)
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
@@ -96,13 +100,55 @@ def _cell_pairs(cells: DataFrame, max_distance: int) -> DataFrame:
     return neighbours.union(selves).toDF(*_CELL, "size", "other_value", "other_size")
 
 
+def _distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((left ^ right).view(np.uint64))
+
+
+def _part_masks(left: np.ndarray, right: np.ndarray, max_distance: int) -> list[np.int64]:
+    """Cut the bits that vary within either block into so many parts that a linked pair is equal in one of them."""
+    varying = np.bitwise_or.reduce(left ^ left[0]) | np.bitwise_or.reduce(right ^ right[0])
+    allowed = max(max_distance - int(_distance(left[0] & ~varying, right[0] & ~varying)), 0)
+    bits = 1 << np.arange(BITS, dtype=np.int64)
+    return [np.bitwise_or.reduce(part) for part in np.array_split(bits[bits & varying != 0], allowed + 1)]
+
+
+class _PartJoin:
+    """The pairs of two blocks that are equal under ``mask``. Their number, ``size``, is known before any is made."""
+
+    def __init__(self, left: np.ndarray, right: np.ndarray, mask: np.int64):
+        self._left, self._right = (side[np.argsort(side & mask)] for side in (left, right))
+        wanted, keys = self._left & mask, self._right & mask
+        self._starts = np.searchsorted(keys, wanted)
+        self._counts = np.searchsorted(keys, wanted, "right") - self._starts
+        self.size = int(self._counts.sum())
+
+    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for rows in portions(offsets_of(self._counts), _PAIRS_AT_ONCE):
+            counts = self._counts[rows]
+            yield np.repeat(self._left[rows], counts), self._right[runs(self._starts[rows], counts)]
+
+
+def candidates(left: np.ndarray, right: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bounded portions of pairs, as arrays that broadcast together, among which are all links between two blocks.
+
+    Blocks that are small, or so alike that a join would rule out little, are compared directly.
+    """
+    pairs = len(left) * len(right)
+    if pairs > _PAIRS_AT_ONCE:
+        joins = [_PartJoin(left, right, mask) for mask in _part_masks(left, right, max_distance)]
+        if _LOOKUP_COST * sum(join.size for join in joins) < pairs:
+            return chain.from_iterable(joins)
+    step = max(_PAIRS_AT_ONCE // len(right), 1)
+    return ((left[start : start + step, None], right) for start in range(0, len(left), step))
+
+
 def _verify(tiles: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[np.ndarray]:
     for batch in tiles:
         sides = [np.split(side.flatten().to_numpy(), np.cumsum(side.value_lengths())[:-1]) for side in batch.columns]
         for left, right in zip(*sides):
-            rows, columns = np.nonzero(np.bitwise_count((left[:, None] ^ right).view(np.uint64)) <= max_distance)
-            if len(rows):
-                yield np.stack([left[rows], right[columns]])
+            for ends in candidates(left, right, max_distance):
+                if (linked := _distance(*ends) <= max_distance).any():
+                    yield np.stack([end[linked] for end in np.broadcast_arrays(*ends)])
 
 
 def spanning_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:

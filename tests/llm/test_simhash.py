@@ -60,6 +60,41 @@ def test_crowded_cells_and_spread_differences_lose_no_link(at_scale, max_distanc
     assert in_order(found) == in_order(plain_groups(prints, max_distance))
 
 
+def crowded_cells(size, max_distance, fixed_bits=21):
+    """Two cells whose shared bits differ in one. Their members come in pairs at and just beyond ``max_distance``."""
+    chance = random.Random(size)
+    left = [chance.getrandbits(64 - fixed_bits) << fixed_bits for _ in range(size)]
+    flips = (chance.sample(range(fixed_bits, 64), max(max_distance - number % 2, 0)) for number in range(size))
+    right = [value ^ 1 ^ sum(1 << bit for bit in bits) for value, bits in zip(left, flips)]
+    return np.array([left, right], np.uint64).view(np.int64)
+
+
+def links_among(pairs, max_distance):
+    ends = np.hstack([np.reshape(np.broadcast_arrays(*portion), (2, -1)) for portion in pairs])
+    linked = np.bitwise_count((ends[0] ^ ends[1]).view(np.uint64)) <= max_distance
+    return set(zip(*ends[:, linked].tolist()))
+
+
+@pytest.mark.parametrize("max_distance, fixed_bits", [(0, 21), (1, 21), (4, 21), (7, 16), (4, 52), (2, 62)])
+def test_joining_large_blocks_finds_what_comparing_all_pairs_does(max_distance, fixed_bits):
+    left, right = crowded_cells(700, max_distance, fixed_bits)
+    for other in (left, right, right[:1], ~right):
+        found = links_among([(left[:0], left[:0]), *simhash.candidates(left, other, max_distance)], max_distance)
+        assert found == links_among([(left[:, None], other)], max_distance)
+
+
+def test_full_blocks_of_unrelated_fingerprints_give_few_candidates():
+    left, right = crowded_cells(simhash.BLOCK_SIZE, simhash.MAX_DISTANCE)
+    compared = sum(np.broadcast(*ends).size for ends in simhash.candidates(left, right, simhash.MAX_DISTANCE))
+    assert compared < len(left) * len(right) / 100
+
+
+def test_groups_in_cells_of_several_large_blocks(at_scale):
+    prints = [*enumerate(crowded_cells(1500, 4).ravel().tolist())]
+    rows = table(at_scale, prints, "doc_id bigint, fingerprint bigint")
+    assert in_order(simhash.group_fingerprints(rows, block_size=800).collect()) == in_order(plain_groups(prints, 4))
+
+
 def test_components_that_span_many_tasks(at_scale):
     chance = random.Random(2)
     chain = chance.sample(range(120), 120)
