@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from rallylab.llm import bitpack
-from rallylab.llm.shards import BLOCK_VALUES, SHARD_VALUES, Arrays, Best, ShardedIndex, usable_vectors
+from rallylab.llm.saved import Arrays
+from rallylab.llm.shards import BLOCK_VALUES, SHARD_VALUES, Best, ShardedIndex, usable_vectors
 from rallylab.llm.texts import runs
 
 CELL_BITS = 5

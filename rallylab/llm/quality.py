@@ -8,14 +8,15 @@ hosts and paths really differ, so sparse sites stay close to the level above. Ev
 
 import math
 import string
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylab.llm.samples import Sample, SampleBound, draw_sample
+from rallylab.llm.saved import load_model, save_model
 from rallylab.llm.texts import WHITESPACE, byte_table, map_texts, slabs, split_words, text_or_empty, to_bytes
 from rallylab.operators.relational import join_lookup, use_all_cores
 from rallylab.workspace import materialize
@@ -86,6 +87,14 @@ class QualityModel:
     bias: float
     base_rate: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_model(spark, path, "quality", {name: np.array(value) for name, value in asdict(self).items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        arrays = load_model(spark, path, "quality")
+        return cls(tuple(arrays["weights"].tolist()), arrays["bias"].item(), arrays["base_rate"].item())
+
     def evidence(self, texts: pa.Array) -> pa.Array:
         """How much likelier each text is if it is good than if it is not, as a logarithm; null without words."""
         features = text_features(texts)

@@ -1,5 +1,6 @@
 """The corpus operators as jobs over the tables ``documents``, ``labels``, ``embeddings`` and ``conversations``."""
 
+from collections.abc import Callable
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from rallylab.llm import (
 )
 from rallylab.llm.pieces import tokenizer_path
 from rallylab.sources.catalog import table_path
+from rallylab.sources.tables import VersionedFolder
 from rallylab.workspace import run_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -60,6 +62,16 @@ def training_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels").where(~is_held_out())
 
 
+def _model(spark: SparkSession, data_dir: str, model_dir: str | None, fit: Callable, load: Callable):
+    """The model saved in ``model_dir``, or else a new one, which is saved there if a folder is named."""
+    if model_dir and VersionedFolder(spark, model_dir).versions():
+        return load(spark, model_dir)
+    model = fit(*training_data(spark, data_dir))
+    if model_dir:
+        model.save(spark, model_dir)
+    return model
+
+
 def document_site() -> tuple[Column, Column]:
     """Documents have no address. Their source stands for the host, and their language for the path within it."""
     return F.col("source"), F.col("lang")
@@ -93,17 +105,24 @@ def top_inner_products(spark: SparkSession, data_dir: str, k: int = 20, every: i
     return approximation_files.top_products(index, vectors.where(F.col("vec_id") % every == 0), k)
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document's quality from its text and its site, and tell whether to keep it."""
-    model = quality.fit(*training_data(spark, data_dir))
+def quality_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score every document's quality from its text and its site, and tell whether to keep it.
+
+    The first run with a ``model_dir`` saves its model there. Later ones use that model and need no labels.
+    """
+    model = _model(spark, data_dir, model_dir, quality.fit, quality.QualityModel.load)
     scored = quality.classify(read_corpus(spark, data_dir), model, *document_site())
     site = "host", "path", "host_rate", "path_rate"
     return scored.select("doc_id", "keep", "score", "text_score", *site, is_held_out().alias("held_out"))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document's toxicity, and mark those whose labels the model has not seen."""
-    scored = toxicity.classify(read_corpus(spark, data_dir), toxicity.fit(*training_data(spark, data_dir)))
+def toxicity_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score every document's toxicity, and mark those whose labels the model has not seen.
+
+    The first run with a ``model_dir`` saves its model there. Later ones use that model and need no labels.
+    """
+    model = _model(spark, data_dir, model_dir, toxicity.fit, toxicity.ToxicityModel.load)
+    scored = toxicity.classify(read_corpus(spark, data_dir), model)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "windows")
 
 

@@ -4,7 +4,6 @@ Shards and blocks are dealt by a hash of the id, so copies of one vector spread
 a few shards and streams the blocks past them, so a query is shuffled, and gives ``k`` results, once per task.
 """
 
-import io
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -12,9 +11,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rallylab.llm.saved import Arrays, pack_arrays, unpack_arrays
+from rallylab.sources.tables import publish, read_published
 from rallylab.workspace import materialize
 
 SHARD_VALUES = 1 << 21
@@ -23,8 +24,6 @@ MIN_SHARDS = 8
 SHARDS_PER_TASK = 8
 NO_ID = np.iinfo(np.int64).max
 
-Arrays = dict[str, np.ndarray]
-
 
 class Best:
     """The ``k`` highest scores found so far for each of several queries. Ties go to the smaller id."""
@@ -66,18 +65,14 @@ def _in_groups(vectors: DataFrame, values: int, least: int, build: Callable[...,
     def save(key: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("id")
         matrix = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        np.savez(saved := io.BytesIO(), **build(ids=rows["id"].to_numpy(), vectors=matrix))
-        return pa.table({"shard": [key[0]], "length": [key[1]], "arrays": [saved.getvalue()]})
+        packed = pack_arrays(build(ids=rows["id"].to_numpy(), vectors=matrix))
+        return pa.table({"shard": [key[0]], "length": [key[1]], "arrays": [packed]})
 
     dealt = single.withColumns({"shard": F.pmod(F.xxhash64("id"), F.lit(count)), "length": F.size("vector")})
     groups = dealt.repartition(count, "shard").groupBy("shard", "length")
     return groups.applyInArrow(save, "shard bigint, length int, arrays binary"), count
 
 
-def _load(saved: pa.Scalar) -> Arrays:
-    return dict(np.load(io.BytesIO(saved.as_py())))
-
-
 @dataclass(frozen=True)
 class ShardedIndex:
     """A stored table with the arrays of one shard in each row. It can be searched any number of times."""
@@ -91,6 +86,15 @@ class ShardedIndex:
         shards, count = _in_groups(vectors, shard_values, MIN_SHARDS, build)
         return cls(materialize(shards), count)
 
+    def save(self, path: str) -> None:
+        """Replace the index at ``path``, so that later runs can search it without building it again."""
+        publish(self.shards, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ShardedIndex":
+        shards = read_published(spark, path)
+        return cls(shards, (shards.agg(F.max("shard")).first()[0] or 0) + 1)
+
     def search(
         self,
         queries: DataFrame,
@@ -106,7 +110,7 @@ class ShardedIndex:
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held: dict[int, list[Arrays]] = {}
             for is_block, length, saved in (row for batch in batches for row in zip(*batch.columns)):
-                shards, arrays = held.setdefault(length.as_py(), []), _load(saved)
+                shards, arrays = held.setdefault(length.as_py(), []), unpack_arrays(saved.as_py())
                 if not is_block.as_py():
                     shards.append(arrays)
                 elif shards:

@@ -8,6 +8,7 @@ Labels mark documents, not windows. So training alternates between finding each
 the network to these. Embeddings start from log-count ratios (Wang and Manning, 2012), which guide the first search.
 """
 
+import json
 import math
 import string
 from collections.abc import Iterator
@@ -18,11 +19,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylab.llm.recurrent import Adam, Parameters, Pass, initial_parameters, sigmoid
 from rallylab.llm.samples import Sample, SampleBound, draw_sample
+from rallylab.llm.saved import load_model, save_model
 from rallylab.llm.texts import (
     byte_table,
     map_texts,
@@ -126,6 +128,19 @@ class ToxicityModel:
     def from_state(cls, state: tuple) -> "ToxicityModel":
         return cls(NetworkSettings(**state[0]), *state[1:])
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        inputs = {f"keys_{kind}": known for kind, known in enumerate(self.keys)} | {"embeddings": self.embeddings}
+        settings = np.array(json.dumps(asdict(self.settings)))
+        save_model(spark, path, "toxicity", {"settings": settings, **inputs, **self.network})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        arrays = load_model(spark, path, "toxicity")
+        stored = json.loads(arrays.pop("settings").item())
+        settings = NetworkSettings(**stored | {"gram_sizes": tuple(stored["gram_sizes"])})
+        keys = [arrays.pop(f"keys_{kind}") for kind in range(1 + len(settings.gram_sizes))]
+        return cls(settings, keys, arrays.pop("embeddings"), arrays)
+
     def spell(self, words: pa.Array) -> "_Spelling":
         rows = []
         for index, first, keys in zip(self._indexes, self._first_rows, _input_keys(words, self.settings.gram_sizes)):

@@ -15,7 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallylab.llm.shards import BLOCK_VALUES, SHARD_VALUES, Arrays, Best, ShardedIndex, usable_vectors
+from rallylab.llm.saved import Arrays
+from rallylab.llm.shards import BLOCK_VALUES, SHARD_VALUES, Best, ShardedIndex, usable_vectors
 
 LEAF_SIZE = 64
 TARGET_RECALL = 0.96
