@@ -5,11 +5,14 @@ bounded pieces instead: *chunks* of 64 frames for neighbouring rows, and *blocks
 running totals, which are then linked through one summary row per block.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from rallylab.functions.chunks import (
     CHUNK_KEY,
@@ -168,6 +171,32 @@ def running(
     )
 
 
+def carry(
+    blocks: DataFrame, by: Sequence[str], order: Column | str, step: Callable, start: object, output: str
+) -> DataFrame:
+    """Replace the column ``effect`` by the state in which each block is entered. ``output`` is its name and type.
+
+    This links blocks whose state no window aggregate can express. Each group ``by`` begins in ``start``, and
+    ``step(state, effect)`` leads over one block. A group's rows stream through one task, so they should be summaries.
+    """
+    field = StructType.fromDDL(output)[0]
+    name, kind, kept = field.name, to_arrow_type(field.dataType), blocks.drop("effect").schema
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = state = None
+        for batch in batches:
+            entered = []
+            for group, effect in zip(batch["_group"].to_pylist(), batch["effect"].to_pylist()):
+                if group != current:
+                    current, state = group, start
+                entered.append(state)
+                state = step(state, effect)
+            yield batch.select(kept.names).append_column(name, pa.array(entered, kind))
+
+    ordered = blocks.repartition(*by).sortWithinPartitions(*by, order).withColumn("_group", F.struct(*by))
+    return ordered.mapInArrow(fold, StructType([*kept, field]))
+
+
 def backwards(position: Column | str) -> Column:
     """A position that makes :func:`running` scan from the end."""
     return F.bitwise_not(position)
