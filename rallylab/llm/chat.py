@@ -51,14 +51,14 @@ def _turn_order() -> list[Column]:
     return [F.isnull("turn"), F.col("turn"), F.col("role"), F.col("text")]
 
 
-def _cut_by_rank(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Each distinct turn with the ``part`` that its rank falls in, and the number of its ``copies`` there.
+def cut_by_rank(turns: DataFrame, order: Sequence[Column], turns_per_part: int) -> DataFrame:
+    """Each distinct turn with the ``part`` that its rank within its ``key`` falls in, and its ``copies`` there.
 
     Ranks are counted in sorted ranges, so neither a conversation nor its tied turns have to fit in one task.
     """
     distinct = turns.groupBy(*turns.columns).agg(F.count("*").alias("copies"))
-    ranged = materialize(distinct.repartitionByRange("key", *_turn_order()).withColumn("range", F.spark_partition_id()))
-    ranked = running(ranged, ["key"], F.struct(*_turn_order()), sums={"end": F.col("copies")}, block=F.col("range"))
+    ranged = materialize(distinct.repartitionByRange("key", *order).withColumn("range", F.spark_partition_id()))
+    ranked = running(ranged, ["key"], F.struct(*order), sums={"end": F.col("copies")}, block=F.col("range"))
 
     start, end, part_start = F.col("end") - F.col("copies"), F.col("end"), F.col("part") * turns_per_part
     parts = F.sequence(*[F.call_function("div", rank, F.lit(turns_per_part)) for rank in (start, end - 1)])
@@ -74,7 +74,7 @@ def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
         return turns.select("*", no_part)
     marked = join_lookup(keyed.withColumn("hash", F.xxhash64("turn", "text")), long, ["key"], spread_by="hash")
     whole = marked.where(F.isnull("count")).select(*keyed.columns, no_part, F.lit(1).alias("copies"))
-    cut = _cut_by_rank(marked.where(F.isnotnull("count")).select(*keyed.columns), turns_per_part)
+    cut = cut_by_rank(marked.where(F.isnotnull("count")).select(*keyed.columns), _turn_order(), turns_per_part)
     return (
         whole.unionByName(cut)
         .repartition("conv_id", "part")
