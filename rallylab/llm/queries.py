@@ -13,7 +13,10 @@ from rallylab.llm import (
     derivatives,
     layouts,
     mixing,
+    negatives,
+    packing,
     quality,
+    repair,
     simhash,
     token_files,
     toxicity,
@@ -22,7 +25,7 @@ from rallylab.llm import (
 )
 from rallylab.llm.pieces import tokenizer_path
 from rallylab.sources.catalog import table_path
-from rallylab.sources.tables import VersionedFolder
+from rallylab.sources.tables import VersionedFolder, publish
 from rallylab.workspace import run_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -142,6 +145,48 @@ def export_tokens(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def _document_pieces(spark: SparkSession, data_dir: str, capacity: int, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
+    return packing.cut_documents(read_corpus(spark, data_dir), tokenizer, END_ID, capacity)
+
+
+def packing_plan(
+    spark: SparkSession, data_dir: str, capacity: int = packing.CAPACITY, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Give every piece of every document its checksum and its place in a sequence of at most ``capacity`` tokens."""
+    pieces = _document_pieces(spark, data_dir, capacity, tokenizer_dir)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), capacity)
+
+
+def pack_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    capacity: int = packing.CAPACITY,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Pack all documents into few sequences of at most ``capacity`` tokens, and save these with their boundaries."""
+    packed = packing.pack(_document_pieces(spark, data_dir, capacity, tokenizer_dir), capacity)
+    return publish(packing.sequences(packed), f"{run_folder(spark, out_dir)}/sequences")
+
+
+def triplets_of(vectors: DataFrame, every: int = 100, scale: int = 256) -> DataFrame:
+    """Hard negatives among labelled embeddings in fixed point, for those whose id is divisible by ``every``."""
+    rows = vectors.select("vec_id", "label", approximation_files.fixed_point("embedding", scale).alias("embedding"))
+    return negatives.mine(rows, rows.where(F.col("vec_id") % every == 0))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, every: int = 100, scale: int = 256) -> DataFrame:
+    """Give anchors their nearest embeddings of the same label, and those of other labels that score just below."""
+    return triplets_of(read_corpus(spark, data_dir, "embeddings"), every, scale)
+
+
+def repair_conversations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save all conversations with alternating roles and without blank or repeated turns, and report the edits."""
+    repaired = repair.repair(read_corpus(spark, data_dir, "conversations"))
+    return repair.report(publish(repaired, f"{run_folder(spark, out_dir)}/conversations"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to ``SOURCE_WEIGHTS``, and give the words taken of each document beside its source's target."""
     mixture = mixing.mix(read_corpus(spark, data_dir), cycled_weights)
@@ -169,6 +214,10 @@ JOBS = (
     toxicity_scores,
     token_digests,
     export_tokens,
+    packing_plan,
+    pack_sequences,
+    hard_negatives,
+    repair_conversations,
     source_mixture,
     format_conversations,
     derive_archives,
