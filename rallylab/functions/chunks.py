@@ -26,10 +26,14 @@ def chunk_offset(seq: str = "seq") -> Column:
     return F.col(seq).bitwiseAND(CHUNK_SIZE - 1).cast("int")
 
 
+def seq_bit() -> Column:
+    """The set that holds only the row's own ``seq``."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), chunk_offset())
+
+
 def seq_mask(condition: Column | None = None) -> Column:
     """Aggregate over a chunk: the set of ``seq`` values whose rows meet ``condition``."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), chunk_offset())
-    return F.bit_or(bit if condition is None else F.when(condition, bit).otherwise(0))
+    return F.bit_or(seq_bit() if condition is None else F.when(condition, seq_bit()).otherwise(0))
 
 
 def in_mask(mask: Column | str, seq: str = "seq") -> Column:

@@ -1,6 +1,7 @@
 """General relational helpers, none of which knows about the game."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,6 +85,16 @@ def latest(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFram
     return rows.groupBy(*key).agg(*values).select(*rows.columns)
 
 
+def periods(rows: DataFrame, instant: str, count: int) -> list[DataFrame]:
+    """Cut rows into ``count`` periods of equal length by the column ``instant``. None holds a row without one."""
+    micros = F.unix_micros(instant)
+    first, last = rows.agg(F.min(micros), F.max(micros)).first()
+    if first is None:
+        return []
+    bounds = [F.timestamp_micros(F.lit(first + (last + 1 - first) * index // count)) for index in range(count + 1)]
+    return [rows.where((F.col(instant) >= start) & (F.col(instant) < end)) for start, end in pairwise(bounds)]
+
+
 def compare(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every key of either side with its values in ``after`` and a ``change`` column.
 

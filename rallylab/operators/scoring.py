@@ -87,7 +87,8 @@ def with_scores(rows: DataFrame, frames: DataFrame) -> DataFrame:
     return join_spans(rows, spans).withColumns(scores).drop("_status", "first_seq", "last_seq")
 
 
-def _leader() -> Column:
+def leading_side() -> Column:
+    """The side with the higher score; null while they are level."""
     lead = F.col("score_1p") - F.col("score_2p")
     return F.when(lead > 0, "1P").when(lead < 0, "2P")
 
@@ -101,7 +102,7 @@ def match_results(frames: DataFrame, settings: DataFrame) -> DataFrame:
 def player_results(results: DataFrame) -> DataFrame:
     """Two rows per match result, with each side's rank and status and a one-line summary."""
     score, other = own("score_{}"), opposing("score_{}")
-    winner = F.coalesce(_leader(), F.lit(rules.NO_WINNER))
+    winner = F.coalesce(leading_side(), F.lit(rules.NO_WINNER))
     return results.withColumn("side", each_side()).select(
         "match_id",
         "side",
@@ -120,7 +121,7 @@ def comebacks(scored: DataFrame) -> DataFrame:
     """How each decided match swung: the winner's worst deficit, lead changes and match points survived."""
     leader = F.col("leader")
     tracked = running(
-        scored.withColumn("leader", _leader()),
+        scored.withColumn("leader", leading_side()),
         ["match_id"],
         "seq",
         maxima={"last_lead": F.when(leader.isNotNull(), F.struct("seq", "leader"))},
@@ -142,7 +143,7 @@ def comebacks(scored: DataFrame) -> DataFrame:
     )
     deficit = F.greatest(own("deficit_{}", "winner"), F.lit(0))
     return (
-        matches.withColumn("winner", _leader())
+        matches.withColumn("winner", leading_side())
         .where(F.col("finished") & F.col("winner").isNotNull())
         .select(
             "match_id",

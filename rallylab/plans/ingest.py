@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylab.operators import certification, reconcile, rounds
-from rallylab.operators.relational import compare, keep_matching, latest
+from rallylab.operators.relational import compare, keep_matching, latest, periods
 from rallylab.schemas import FRAME_COLUMNS, FRAME_KEY
 from rallylab.sources import json_lines, replays, results, scenes
 from rallylab.sources.catalog import read_table, read_tables
@@ -29,17 +29,6 @@ def ingest_scene_logs(
     return store.read()
 
 
-def _by_arrival(lines: DataFrame, deliveries: int) -> list[DataFrame]:
-    """Cut lines into periods of equal length by the time they were received."""
-    micros = F.unix_micros("received_at")
-    first, last = lines.agg(F.min(micros), F.max(micros)).first()
-    if first is None:
-        return []
-    bounds = [F.timestamp_micros(F.lit(first + (last + 1 - first) * i // deliveries)) for i in range(deliveries + 1)]
-    received = F.col("received_at")
-    return [lines.where((received >= start) & (received < end)) for start, end in zip(bounds, bounds[1:])]
-
-
 def merge_scene_deliveries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
 ) -> DataFrame:
@@ -49,7 +38,7 @@ def merge_scene_deliveries(
     """
     frames, lines = read_tables(spark, data_dir, "frames", "scene_lines")
     store = scenes.MergedSceneStore(spark, run_folder(spark, out_dir), frames)
-    for delivery in _by_arrival(lines, deliveries):
+    for delivery in periods(lines, "received_at", deliveries):
         store.load(delivery)
     return store.read()
 

@@ -28,6 +28,11 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that this run has written itself."""
     system, location = _locate(spark, path)
