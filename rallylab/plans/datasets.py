@@ -2,9 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from rallylab.operators import agents, examples, landing, replies
+from rallylab.functions.commands import rule_command
+from rallylab.operators import agents, examples, landing, replies, vectorised
 from rallylab.sources import training_csv
 from rallylab.sources.catalog import read_table, read_tables
 from rallylab.sources.tables import publish, read_published
@@ -22,7 +23,7 @@ def collect_training_data(
 ) -> DataFrame:
     """Pair each live frame with the agents' replies and save one CSV training set per side.
 
-    ``commands_dir`` takes the replies from the ``out_dir`` of :func:`label_with_custom_agent` instead.
+    ``commands_dir`` takes the replies from the ``out_dir`` of a job that runs an agent or a policy instead.
     """
     actions = (
         read_published(spark, f"{commands_dir}/commands") if commands_dir else read_table(spark, data_dir, "actions")
@@ -52,6 +53,42 @@ def label_with_custom_agent(
     return publish(commands, f"{run_folder(spark, out_dir)}/commands")
 
 
+def label_with_column_policy(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Callable[[], Column] = rule_command
+) -> DataFrame:
+    """Apply a policy that is a Spark expression to the logged frames and save its replies as a table of commands."""
+    commands = vectorised.apply_policy(read_table(spark, data_dir, "frames"), policy())
+    return publish(commands, f"{run_folder(spark, out_dir)}/commands")
+
+
+def label_with_batch_policy(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: type[vectorised.BatchPolicy] = vectorised.BatchBaseline,
+) -> DataFrame:
+    """Apply a Python policy to whole batches of logged frames and save its replies as a table of commands."""
+    return label_with_column_policy(spark, data_dir, out_dir, lambda: vectorised.batched(policy))
+
+
+def closest_simple_policy(spark: SparkSession, data_dir: str, dead_zones: tuple[int, ...] = (0, 5, 15)) -> DataFrame:
+    """Tell which simple policy each agent plays most like, to find the bots whose logs add nothing to learn from."""
+    logs = read_tables(spark, data_dir, "frames", "actions", "match_settings")
+    return vectorised.resemblance(*logs, vectorised.simple_policies(dead_zones))
+
+
+def replay_adaptive_agent(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    agent: Callable[[str], agents.Agent] = agents.AdaptiveFollower,
+    watch: tuple[str, ...] = ("aim int",),
+) -> DataFrame:
+    """Replay whole matches to an agent that learns from round to round; save its commands and ``watch`` its memory."""
+    commands = agents.run_match_agent(read_table(spark, data_dir, "frames"), agent, watch)
+    return publish(commands, f"{run_folder(spark, out_dir)}/commands")
+
+
 def replay_keyboard_agent(
     spark: SparkSession, data_dir: str, agent: Callable[[str], agents.KeyboardAgent] = agents.KeyboardPlayer
 ) -> DataFrame:

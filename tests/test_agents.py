@@ -1,4 +1,4 @@
-"""Custom agents see every frame in order, and start each round afresh."""
+"""Custom agents see every frame in order, and last for a round or for a whole match."""
 
 from rallylab.plans import datasets
 from tests.comparison import stated
@@ -61,3 +61,49 @@ def test_own_keyboard_agent_gets_the_keys_and_is_new_each_round(spark, logs):
     data = logs(frames=[frame(seq, frame=seq % 3) for seq in range(4)], key_presses=keys)
     rows = sorted(datasets.replay_keyboard_agent(spark, data, CountsKeys).collect())
     assert [row.action for row in rows] == ["2 on local", "2 on local", "3 on local", "1 on local"]
+
+
+def test_adaptive_agent_equals_a_plain_loop(at_scale, messy_logs):
+    frames = stated(messy_logs, "round_frames", "SELECT * FROM result ORDER BY match_id, seq").to_pylist()
+    expected = []
+    for side, lost in (("1P", "GAME_2P_WIN"), ("2P", "GAME_1P_WIN")):
+        action = aim = serves = None
+        for row in frames:
+            if row["round_start"] and row["round_no"] == 1:
+                aim, serves = 0, ["SERVE_TO_LEFT", "SERVE_TO_RIGHT"]
+            last = "NONE" if row["round_start"] else action
+            offset = row["ball_x"] - row[f"platform_{side.lower()}_x"] - 15
+            if row["status"] == lost:
+                aim = min(aim + 5, 15) if offset > 0 else max(aim - 5, -15) if offset < 0 else aim
+                serves = serves[::-1] if row["serving_side"] == side else serves
+            if row["status"] != "GAME_ALIVE":
+                action = "RESET"
+            elif not row["ball_served"]:
+                action = serves[0] if row["serving_side"] == side else "NONE"
+            elif offset + aim < (0 if last == "MOVE_LEFT" else -10):
+                action = "MOVE_LEFT"
+            else:
+                action = "MOVE_RIGHT" if offset + aim > (0 if last == "MOVE_RIGHT" else 10) else "NONE"
+            expected.append((row["match_id"], row["seq"], side, row["round_no"], action, aim))
+    assert {row[-1] for row in expected} == set(range(-15, 16, 5))
+    assert sorted(map(tuple, datasets.replay_adaptive_agent(at_scale, messy_logs).collect())) == sorted(expected)
+
+
+def test_a_match_agent_is_built_once_and_reset_between_rounds(spark, logs):
+    class CountsCalls:
+        def __init__(self, side):
+            self.lengths = [0]
+
+        def reset(self):
+            self.lengths.append(0)
+
+        def update(self, scene):
+            self.lengths[-1] += 1
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    data = logs(frames=[frame(seq, frame=seq % 3, match_id=match) for seq in (4, 0, 2, 2, 3) for match in (1, 2)])
+    rows = datasets.replay_adaptive_agent(session, data, agent=CountsCalls, watch=("lengths array<int>", "aim int"))
+    seen = [row[3:] for row in rows.orderBy("match_id", "side", "seq").collect()]
+    assert seen == [(1, None, [1], None), (1, None, [2], None), (2, None, [2, 1], None), (2, None, [2, 2], None)] * 4
