@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rallylab import rules
 from rallylab.functions.court import landing_for_side
 from rallylab.functions.sides import own
+from rallylab.rules import CURRENT, Rules
 
 
 def command(reply: Column) -> Column:
@@ -45,11 +46,11 @@ def keyed_command() -> Column:
     )
 
 
-def rule_command(dead_zone: int = 5, aim: Column | None = None) -> Column:
+def rule_command(dead_zone: int = 5, aim: Column | None = None, game: Rules = CURRENT) -> Column:
     """The baseline's command for the row's ``side``: serve at once, then follow the landing point, or ``aim``."""
-    serve = F.when(F.col("ball_x") >= rules.BALL_MAX_X // 2, rules.SERVE_TO_LEFT).otherwise(rules.SERVE_TO_RIGHT)
+    serve = F.when(F.col("ball_x") >= game.midcourt_ball_x, rules.SERVE_TO_LEFT).otherwise(rules.SERVE_TO_RIGHT)
     before_serve = F.when(F.col("side") == F.col("serving_side"), serve).otherwise(rules.NONE)
-    offset = (landing_for_side() if aim is None else aim) - own("platform_{}_x") - rules.PADDLE_WIDTH // 2
+    offset = (landing_for_side(game=game) if aim is None else aim) - own("platform_{}_x") - game.paddle_centre
     return (
         F.when(~F.col("ball_served"), before_serve)
         .when(offset < -dead_zone, rules.MOVE_LEFT)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rallylab import rules
 from rallylab.functions.numbers import wide
 from rallylab.functions.sides import by_side
+from rallylab.rules import CURRENT, Rules
 
 
 def is_live() -> Column:
@@ -22,13 +23,13 @@ def vertical_speed() -> Column:
     return F.abs(wide("ball_vy"))
 
 
-def expected_status() -> Column:
+def expected_status(game: Rules = CURRENT) -> Column:
     """The status that the ball implies. A win outranks a draw, which needs both components too fast."""
     slower_component = F.least(F.abs(wide("ball_vx")), vertical_speed())
     return (
-        F.when(F.col("ball_y") > rules.BALL_OUT_Y["1P"], rules.WIN["2P"])
-        .when(F.col("ball_y") < rules.BALL_OUT_Y["2P"], rules.WIN["1P"])
-        .when(slower_component > rules.DRAW_SPEED, rules.DRAW)
+        F.when(F.col("ball_y") > game.ball_out_y["1P"], rules.WIN["2P"])
+        .when(F.col("ball_y") < game.ball_out_y["2P"], rules.WIN["1P"])
+        .when(slower_component > game.draw_speed, rules.DRAW)
         .otherwise(rules.ALIVE)
     )
 
@@ -51,9 +52,9 @@ def landing_x(target_y: Column, width: int = rules.COURT_WIDTH, height: int = ru
     return F.when(vy == 0, x.cast("double")).otherwise((span - F.abs(F.pmod(unfolded, 2 * span) - span)) / speed)
 
 
-def landing_for_side(side: str = "side") -> Column:
+def landing_for_side(side: str = "side", game: Rules = CURRENT) -> Column:
     """:func:`landing_x` at the height of the paddle of the side named in the column ``side``."""
-    return landing_x(by_side(rules.PADDLE_Y, side))
+    return landing_x(by_side(game.paddle_y, side), game.court_width, game.court_height)
 
 
 def frames_to_line(side: str = "side") -> Column:

@@ -14,6 +14,7 @@ from rallylab import rules
 from rallylab.functions.court import is_hard, vertical_speed
 from rallylab.functions.numbers import opposite_signs, wide
 from rallylab.functions.sides import by_side, own
+from rallylab.rules import CURRENT, Rules
 
 
 def change(name: str) -> Column:
@@ -35,72 +36,72 @@ def serve_forced() -> Column:
     return (F.col("frame") >= rules.FORCED_SERVE_FRAME) & ~asked
 
 
-def ball_on_paddle() -> Column:
+def ball_on_paddle(game: Rules = CURRENT) -> Column:
     """Whether the ball rests on the middle of the server's paddle."""
-    centred = wide("ball_x") - own("platform_{}_x", "serving_side") == rules.CENTRED_BALL_OFFSET
-    return centred & (F.col("ball_y") == by_side(rules.BALL_REST_Y, "serving_side"))
+    centred = wide("ball_x") - own("platform_{}_x", "serving_side") == game.centred_ball_offset
+    return centred & (F.col("ball_y") == by_side(game.ball_rest_y, "serving_side"))
 
 
-def serve_checks() -> dict[str, Column]:
+def serve_checks(game: Rules = CURRENT) -> dict[str, Column]:
     """Sides take turns, the ball starts on the middle of the paddle, and it leaves at the serve speed."""
     away = by_side({"1P": -1, "2P": 1}, "serving_side") * wide("init_vel")
     return {
         "side_ok": (F.col("round_no") % 2 == 1) == (F.col("serving_side") == "1P"),
-        "position_ok": ball_on_paddle(),
+        "position_ok": ball_on_paddle(game),
         "speed_ok": (F.abs(wide("ball_vx")) == F.col("init_vel")) & (F.col("ball_vy") == away),
     }
 
 
-def serve_ok() -> Column:
-    return F.when(is_serve(), reduce(operator.and_, serve_checks().values()))
+def serve_ok(game: Rules = CURRENT) -> Column:
+    return F.when(is_serve(), reduce(operator.and_, serve_checks(game).values()))
 
 
 def paddle_step(side: str) -> Column:
     return change(f"platform_{side.lower()}_x")
 
 
-def commanded_step(reply: Column, x: Column) -> Column:
+def commanded_step(reply: Column, x: Column, game: Rules = CURRENT) -> Column:
     """The step that a reply asks of a paddle at ``x``; null without a reply."""
     return (
-        F.when((reply == rules.MOVE_LEFT) & (x > 0), -rules.PADDLE_SPEED)
-        .when((reply == rules.MOVE_RIGHT) & (x < rules.PADDLE_MAX_X), rules.PADDLE_SPEED)
+        F.when((reply == rules.MOVE_LEFT) & (x > 0), -game.paddle_speed)
+        .when((reply == rules.MOVE_RIGHT) & (x < game.paddle_max_x), game.paddle_speed)
         .when(reply.isNotNull(), 0)
     )
 
 
-def expected_paddle_step(side: str) -> Column:
+def expected_paddle_step(side: str, game: Rules = CURRENT) -> Column:
     """The step that the side's reply to the predecessor asks for; null if no reply was logged."""
-    return commanded_step(F.col(f"reply_{side.lower()}"), F.col(f"prev_platform_{side.lower()}_x"))
+    return commanded_step(F.col(f"reply_{side.lower()}"), F.col(f"prev_platform_{side.lower()}_x"), game)
 
 
-def blocker_at_wall(name: str = "blocker_x") -> Column:
-    return F.col(name).isin(0, rules.BLOCKER_MAX_X)
+def blocker_at_wall(name: str = "blocker_x", game: Rules = CURRENT) -> Column:
+    return F.col(name).isin(0, game.blocker_max_x)
 
 
-def blocker_ok() -> Column:
+def blocker_ok(game: Rules = CURRENT) -> Column:
     """The blocker stays on court, keeps its pace and turns only at a wall. Needs ``prev2``.
 
     It spawns off court, is put at the left wall in frame 1 and may rest there in frame 2.
     """
     frame, x, step = F.col("frame"), F.col("blocker_x"), change("blocker_x")
-    keeps_pace = (F.abs(step) == rules.BLOCKER_SPEED) | ((frame == 2) & (step == 0) & (x == 0))
+    keeps_pace = (F.abs(step) == game.blocker_speed) | ((frame == 2) & (step == 0) & (x == 0))
     earlier_step = F.when(frame > 2, wide("prev_blocker_x") - F.col("prev2_blocker_x"))
-    turns_early = opposite_signs(step, earlier_step).eqNullSafe(True) & ~blocker_at_wall("prev_blocker_x")
+    turns_early = opposite_signs(step, earlier_step).eqNullSafe(True) & ~blocker_at_wall("prev_blocker_x", game)
     applies = is_hard() & (frame >= 2) & step.isNotNull()
-    return F.when(applies, x.between(0, rules.BLOCKER_MAX_X) & keeps_pace & ~turns_early)
+    return F.when(applies, x.between(0, game.blocker_max_x) & keeps_pace & ~turns_early)
 
 
-def speedup_no() -> Column:
+def speedup_no(game: Rules = CURRENT) -> Column:
     """Which speed-up since the serve falls on this frame; null if none does."""
     since_serve = wide("frame") - F.col("serve_frame")
-    due = (since_serve > 0) & (since_serve % rules.SPEEDUP_PERIOD == 0)
-    return F.when(due, (since_serve / rules.SPEEDUP_PERIOD).cast("int"))
+    due = (since_serve > 0) & (since_serve % game.speedup_period == 0)
+    return F.when(due, (since_serve / game.speedup_period).cast("int"))
 
 
-def expected_speed() -> Column:
-    return wide("init_vel") + speedup_no()
+def expected_speed(game: Rules = CURRENT) -> Column:
+    return wide("init_vel") + speedup_no(game)
 
 
-def speedup_ok() -> Column:
+def speedup_ok(game: Rules = CURRENT) -> Column:
     """Only the vertical speed is judged, because slices change the horizontal one."""
-    return vertical_speed() == expected_speed()
+    return vertical_speed() == expected_speed(game)

@@ -12,6 +12,7 @@ from rallylab.functions.chunks import CHUNK_KEY, chunk_of, count_members, seq_ma
 from rallylab.functions.court import expected_status, is_hard, vertical_speed
 from rallylab.operators import flight
 from rallylab.operators.relational import computed_once
+from rallylab.operators.releases import RELEASE, RuleBook
 from rallylab.operators.replies import with_replies
 from rallylab.operators.rounds import steps, with_rounds
 from rallylab.operators.sequences import unmask
@@ -35,7 +36,7 @@ class Check(NamedTuple):
     side: str | None = None
 
 
-def _findings(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def _findings(rows: DataFrame, checks: Sequence[Check], *of_match: Column) -> DataFrame:
     """One row per chunk and check, with bit masks of the frames that were ``checked`` and that are ``broken``.
 
     Findings are compact enough to keep for both :func:`violations` and :func:`rule_summary`.
@@ -53,26 +54,36 @@ def _findings(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     ]
     return (
         computed_once(rows, **{name: check.ok for name, check in verdicts.items()})
-        .groupBy(*CHUNK_KEY)
+        .groupBy(*CHUNK_KEY, *of_match)
         .agg(F.array(*findings).alias("findings"))
-        .select(*CHUNK_KEY, F.inline("findings"))
+        .select("*", F.inline("findings"))
+        .drop("findings")
     )
 
 
-def check_rules(frames: DataFrame, actions: DataFrame, settings: DataFrame) -> DataFrame:
-    """The findings for all six rules of play, from one pass over the frames."""
-    status_ok = (F.col("status") == expected_status()).alias("status_ok")
-    rows = steps(frames, *flight.SCENE, "serving_side", status_ok, depth=2)
-    rows = with_replies(with_rounds(rows, frames, settings, "difficulty", "init_vel"), actions, to_previous=True)
+def check_rules(frames: DataFrame, actions: DataFrame, settings: DataFrame, book: RuleBook | None = None) -> DataFrame:
+    """The findings for all six rules of play, from one pass over the frames.
+
+    With a ``book``, each match is judged by the release in force when it started, which ``rule_version`` names.
+    """
+    game, names, versions = rules.CURRENT, ["difficulty", "init_vel"], []
+    if book:
+        game, names, versions, settings = book.rules(), [*names, RELEASE], [book.version()], book.date(settings)
+
+    def paddle_ok(side: str) -> Column:
+        return motion.paddle_step(side) == motion.expected_paddle_step(side, game)
+
+    rows = steps(frames, *flight.SCENE, "serving_side", F.nullif("status", F.lit(rules.ALIVE)).alias("ending"), depth=2)
+    rows = with_replies(with_rounds(rows, frames, settings, *names), actions, to_previous=True)
     checks = [
-        Check("status", F.col("status_ok")),
-        Check("serve", motion.serve_ok()),
-        *[Check("paddle", motion.paddle_step(side) == motion.expected_paddle_step(side), side) for side in rules.SIDES],
-        Check("blocker", motion.blocker_ok()),
-        Check("speedup", motion.speedup_ok()),
+        Check("status", F.coalesce("ending", F.lit(rules.ALIVE)) == expected_status(game)),
+        Check("serve", motion.serve_ok(game)),
+        *[Check("paddle", paddle_ok(side), side) for side in rules.SIDES],
+        Check("blocker", motion.blocker_ok(game)),
+        Check("speedup", motion.speedup_ok(game)),
         Check("slice", F.col("ball_vx") == F.col("expected_vx")),
     ]
-    return _findings(flight.with_slices(flight.with_contacts(rows)), checks)
+    return _findings(flight.with_slices(flight.with_contacts(rows, game), game), checks, *versions)
 
 
 def check_round_starts(frames: DataFrame) -> DataFrame:
@@ -88,14 +99,14 @@ def check_round_starts(frames: DataFrame) -> DataFrame:
     return _findings(frames.where(first | waiting).select("*", chunk_of()), checks)
 
 
-def violations(findings: DataFrame) -> DataFrame:
+def violations(findings: DataFrame, *keep: str) -> DataFrame:
     """One row per broken check. ``side`` is set for the paddle rule, which is checked once per paddle."""
-    return unmask(findings, "broken").select("match_id", "seq", "rule_name", "side")
+    return unmask(findings, "broken").select("match_id", "seq", "rule_name", "side", *keep)
 
 
-def rule_summary(findings: DataFrame) -> DataFrame:
+def rule_summary(findings: DataFrame, *keep: str) -> DataFrame:
     """Checks, violations and the first violation per match and rule."""
-    return findings.groupBy("match_id", "rule_name").agg(
+    return findings.groupBy("match_id", "rule_name", *keep).agg(
         count_members("checked").alias("checked"),
         count_members("broken").alias("violations"),
         F.min("first_broken").alias("first_violation_seq"),

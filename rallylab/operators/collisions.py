@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rallylab import rules
 from rallylab.functions.numbers import clamp, narrow, wide
-from rallylab.operators.flight import BODIES, SCENE, Body, free_position, swept_over, turned, with_walls
+from rallylab.operators.flight import SCENE, Body, bodies, free_position, swept_over, turned, with_walls
 from rallylab.operators.relational import computed_once
 from rallylab.operators.rounds import steps, with_rounds
 
@@ -70,7 +70,7 @@ def _flight_steps(frames: DataFrame, settings: DataFrame) -> DataFrame:
     """The steps of a ball in flight, with the ``wall`` and the ``body`` in its way. It is ``free`` without either."""
     flying = steps(frames, *SCENE).where("prev_ball_served")
     placed = with_walls(with_rounds(flying, frames, settings, "difficulty"))
-    met = placed.select("*", F.inline(F.array(F.coalesce(*map(_obstacle, BODIES)))))
+    met = placed.select("*", F.inline(F.array(F.coalesce(*map(_obstacle, bodies())))))
     return met.withColumn("free", ~F.col("at_wall") & F.col("body").isNull())
 
 

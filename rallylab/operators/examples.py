@@ -1,19 +1,25 @@
 """Training examples: frames labelled with commands, their features, and the train/validation split."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallylab.functions.commands import rule_command
-from rallylab.functions.court import is_hard, is_live, landing_for_side
+from rallylab.functions.court import expected_status, is_hard, is_live, landing_for_side
 from rallylab.functions.sides import each_side, own
+from rallylab.operators.releases import RELEASE, RuleBook
 from rallylab.operators.replies import with_replies
 from rallylab.operators.sequences import distinct_rows
 from rallylab.operators.settings import spread_settings
+from rallylab.rules import ALIVE, CURRENT, RESET, Rules
 from rallylab.schemas import FRAME_COLUMNS, FRAME_VALUES
 
 FEATURES = ("ball_x", "ball_y", "ball_vx", "ball_vy", "platform_x", "blocker_x", "blocker_y", "pred_landing_x")
 FEATURE_INPUTS = ("ball_x", "ball_y", "ball_vx", "ball_vy", "platform_1p_x", "platform_2p_x", "blocker_x", "blocker_y")
 TRAIN, VALIDATION = "train", "validation"
+TRAIN_PERCENT = 80
+BY_MATCH, BY_STATE = ("match_id",), FEATURES[:-1]
 
 
 def live_frames(frames: DataFrame) -> DataFrame:
@@ -41,17 +47,32 @@ def label_with_rule(frames: DataFrame, dead_zone: int = 5) -> DataFrame:
     return rows.select(*FRAME_COLUMNS, "side", rule_command(dead_zone).alias("action"))
 
 
-def with_features(rows: DataFrame, side: str = "side") -> DataFrame:
+def with_features(
+    rows: DataFrame, side: str = "side", game: Rules = CURRENT, blocker_as_logged: bool = False
+) -> DataFrame:
     """Add the ``FEATURES`` of the side in the column ``side``, from ``FEATURE_INPUTS`` and ``difficulty``.
 
-    Training and prediction both go through here, so they cannot drift apart.
+    Training and prediction both go through here, so they cannot drift apart. With ``blocker_as_logged`` no
+    difficulty is needed.
     """
-    blocker = {name: F.coalesce(F.when(is_hard(), F.col(name)), F.lit(0)) for name in ("blocker_x", "blocker_y")}
+    present = F.lit(True) if blocker_as_logged else is_hard()
+    blocker = {name: F.coalesce(F.when(present, F.col(name)), F.lit(0)) for name in ("blocker_x", "blocker_y")}
     return rows.withColumns(
-        {"platform_x": own("platform_{}_x", side), **blocker, "pred_landing_x": landing_for_side(side)}
+        {"platform_x": own("platform_{}_x", side), **blocker, "pred_landing_x": landing_for_side(side, game)}
     )
 
 
+def label_by_release(frames: DataFrame, settings: DataFrame, book: RuleBook) -> DataFrame:
+    """Two rows per frame, with the status, landing point and baseline command that its match's own rules imply."""
+    game = book.rules()
+    shown = distinct_rows(frames, *FEATURE_INPUTS, "ball_served", "serving_side")
+    rows = spread_settings(shown, book.date(settings), RELEASE, log=frames).withColumn("side", each_side())
+    judged = rows.withColumns({"expected_status": expected_status(game), "pred_landing_x": landing_for_side(game=game)})
+    decided = F.when(F.col("expected_status") == ALIVE, rule_command(aim=F.col("pred_landing_x"), game=game))
+    action = decided.otherwise(RESET).alias("action")
+    return judged.select("match_id", "seq", "side", book.version(), "expected_status", "pred_landing_x", action)
+
+
 def frame_features(
     frames: DataFrame, settings: DataFrame, *columns: Column | str, with_settings: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -61,12 +82,15 @@ def frame_features(
     return with_features(rows.withColumn("side", each_side()))
 
 
-def with_split(rows: DataFrame, train_percent: int = 80, seed: int = 0) -> DataFrame:
-    """Add the match's hash ``bucket`` (0 to 99) and its ``split``.
+def with_split(
+    rows: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int = 0, key: Sequence[str] = BY_MATCH
+) -> DataFrame:
+    """Add the hash ``bucket`` (0 to 99) of the columns ``key``, and its ``split``.
 
-    Whole matches go to one split, because neighbouring frames are nearly equal and would leak across it.
+    Whole matches go to one split, because neighbouring frames are nearly equal and would leak across it. Where
+    matches are unknown, ``BY_STATE`` at least keeps examples with equal features together.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("match_id").cast("string")))
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.concat_ws(",", *key)))
     bucket = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % 100).cast("int")
     split = F.when(F.col("bucket") < train_percent, TRAIN).otherwise(VALIDATION)
     return rows.withColumn("bucket", bucket).withColumn("split", split)

@@ -17,6 +17,7 @@ from rallylab.functions.sides import by_side
 from rallylab.operators.motion import BALL, PADDLES
 from rallylab.operators.relational import computed_once
 from rallylab.operators.rounds import steps, with_rounds
+from rallylab.rules import CURRENT, Rules
 
 SCENE = (*BALL, *PADDLES, "platform_1p_y", "platform_2p_y", "blocker_x", "blocker_y")
 BLOCKER = "BLOCKER"
@@ -29,6 +30,7 @@ class Body(NamedTuple):
     prefix: str
     width: int
     height: int
+    ball_size: int
 
     def present(self) -> Column:
         return is_hard() if self.name == BLOCKER else F.lit(True)
@@ -36,15 +38,16 @@ class Body(NamedTuple):
     def reach(self, axis: str) -> tuple[Column, Column]:
         """The lowest and the highest coordinate at which the ball's corner touches the body."""
         start = wide(f"{self.prefix}_{axis}")
-        return start - rules.BALL_SIZE, start + (self.width if axis == "x" else self.height)
+        return start - self.ball_size, start + (self.width if axis == "x" else self.height)
 
 
-# In order of precedence, should the ball touch several at once.
-BODIES = (
-    Body("1P", "platform_1p", rules.PADDLE_WIDTH, rules.PADDLE_HEIGHT),
-    Body("2P", "platform_2p", rules.PADDLE_WIDTH, rules.PADDLE_HEIGHT),
-    Body(BLOCKER, "blocker", rules.BLOCKER_WIDTH, rules.BLOCKER_HEIGHT),
-)
+def bodies(game: Rules = CURRENT) -> list[Body]:
+    """In order of precedence, should the ball touch several at once."""
+    return [
+        Body("1P", "platform_1p", game.paddle_width, game.paddle_height, game.ball_size),
+        Body("2P", "platform_2p", game.paddle_width, game.paddle_height, game.ball_size),
+        Body(BLOCKER, "blocker", game.blocker_width, game.blocker_height, game.ball_size),
+    ]
 
 
 def velocity_changed() -> Column:
@@ -61,20 +64,20 @@ def turned(axis: str) -> Column:
     return opposite_signs(F.col(f"in_v{axis}"), F.col(f"ball_v{axis}"))
 
 
-def with_walls(rows: DataFrame) -> DataFrame:
+def with_walls(rows: DataFrame, game: Rules = CURRENT) -> DataFrame:
     """Add ``in_vx``, ``in_vy``, ``wall``, ``at_wall`` and ``wall_bounce`` to steps that know their round.
 
     The velocities are null unless the ball was already in flight in the predecessor.
     """
 
     def incoming(name: str) -> Column:
-        gain = F.when(speedup_no().isNull(), 0).when(F.col(name) > 0, 1).otherwise(-1)
+        gain = F.when(speedup_no(game).isNull(), 0).when(F.col(name) > 0, 1).otherwise(-1)
         return F.when(F.col("prev_ball_served"), wide(name) + gain)
 
     x = free_position("x")
     return (
         computed_once(rows, in_vx=incoming("prev_ball_vx"), in_vy=incoming("prev_ball_vy"))
-        .withColumn("wall", F.when(x <= 0, "LEFT").when(x >= rules.BALL_MAX_X, "RIGHT"))
+        .withColumn("wall", F.when(x <= 0, "LEFT").when(x >= game.ball_max_x, "RIGHT"))
         .withColumns({"at_wall": F.col("wall").isNotNull(), "wall_bounce": F.col("wall").isNotNull() & turned("x")})
     )
 
@@ -89,20 +92,20 @@ def swept_over(body: Body) -> Column:
     return touches
 
 
-def with_contacts(rows: DataFrame) -> DataFrame:
+def with_contacts(rows: DataFrame, game: Rules = CURRENT) -> DataFrame:
     """Add the columns of :func:`with_walls`, then ``hit_object`` and ``is_return``.
 
     Touching is not enough: the ball must also change course, or the frame in which it leaves a paddle would
     count as a second hit.
     """
     deflected = turned("y") | (turned("x") & ~F.col("at_wall"))
-    touched = F.coalesce(*[F.when(swept_over(body), body.name) for body in BODIES])
+    touched = F.coalesce(*[F.when(swept_over(body), body.name) for body in bodies(game)])
     sender = F.when(F.col("ball_vy") < 0, "1P").when(F.col("ball_vy") > 0, "2P")
-    hits = computed_once(with_walls(rows), hit_object=F.when(deflected, touched))
+    hits = computed_once(with_walls(rows, game), hit_object=F.when(deflected, touched))
     return hits.withColumn("is_return", F.coalesce(F.col("hit_object") == sender, F.lit(False)))
 
 
-def with_slices(contacts: DataFrame) -> DataFrame:
+def with_slices(contacts: DataFrame, game: Rules = CURRENT) -> DataFrame:
     """Add ``paddle_step``, ``slice_kind`` and ``expected_vx``. Only returns outside easy matches have a kind.
 
     The outgoing speed starts from the vertical speed each time, so boosts never add up.
@@ -113,7 +116,7 @@ def with_slices(contacts: DataFrame) -> DataFrame:
     heading, speed = F.when(in_vx > 0, 1).otherwise(-1), F.abs("in_vy")
     expected = (
         F.when(kind == "WALL", -in_vx)
-        .when(kind == "BOOST", heading * (speed + rules.SLICE_BOOST))
+        .when(kind == "BOOST", heading * (speed + game.slice_boost))
         .when(kind == "REVERSE", -heading * speed)
         .when(kind == "FLAT", heading * speed)
     )

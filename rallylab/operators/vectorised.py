@@ -44,9 +44,9 @@ class BatchBaseline:
     def __call__(self, states: pd.DataFrame) -> np.ndarray:
         waits = ~states["ball_served"]
         serves = waits & (states["side"] == states["serving_side"])
-        offset = states["pred_landing_x"] - states["platform_x"] - rules.PADDLE_WIDTH // 2
+        offset = states["pred_landing_x"] - states["platform_x"] - rules.CURRENT.paddle_centre
         cases = {
-            rules.SERVE_TO_LEFT: serves & (states["ball_x"] >= rules.BALL_MAX_X // 2),
+            rules.SERVE_TO_LEFT: serves & (states["ball_x"] >= rules.CURRENT.midcourt_ball_x),
             rules.SERVE_TO_RIGHT: serves,
             rules.NONE: waits | (offset.abs() <= self.DEAD_ZONE),
             rules.MOVE_LEFT: offset < 0,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rallylab.operators import audit, choices, collisions, flight, motion
+from rallylab.operators import audit, choices, collisions, flight, motion, releases
 from rallylab.sources.catalog import read_table, read_tables
 from rallylab.sources.tables import publish
 from rallylab.workspace import materialize, run_folder
@@ -87,3 +87,18 @@ def audit_game_rules(spark: SparkSession, data_dir: str, out_dir: str | None = N
     folder = run_folder(spark, out_dir)
     publish(audit.violations(findings), f"{folder}/violations")
     return publish(audit.rule_summary(findings), f"{folder}/summary")
+
+
+def audit_by_rule_version(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_table: str | None = None
+) -> DataFrame:
+    """Audit logs of several releases in one run, each match by the rules in force when it started.
+
+    ``rules_table`` is the path of the dated rules; see :class:`~rallylab.operators.releases.RuleBook`. Without it
+    a sample with two sizes of paddles is used. Violations and summary are saved with their ``rule_version``.
+    """
+    logs = read_tables(spark, data_dir, "frames", "actions", "match_settings")
+    findings = materialize(audit.check_rules(*logs, releases.load_book(spark, rules_table)))
+    folder = run_folder(spark, out_dir)
+    publish(audit.violations(findings, "rule_version"), f"{folder}/violations")
+    return publish(audit.rule_summary(findings, "rule_version"), f"{folder}/summary")

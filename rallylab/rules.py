@@ -1,4 +1,6 @@
-"""Fixed values of the game. Lengths are pixels, y points down and positions are top-left corners."""
+"""The values of the game. Lengths are pixels, y points down and positions are top-left corners."""
+
+from dataclasses import dataclass
 
 # Players: 1P defends the bottom of the court, 2P the top.
 SIDES = ("1P", "2P")
@@ -61,10 +63,78 @@ SETTING_DEFAULTS = {"difficulty": NORMAL, "game_over_score": 3, "init_vel": 7, "
 LEARNED_AGENT = "rf"
 BASELINE_AGENT = "rule"
 
+
+def _half(length):
+    return length // 2 if isinstance(length, int) else (length / 2).cast("int")
+
+
+@dataclass(frozen=True)
+class Rules:
+    """The values that a release of the game may change. Where they differ from row to row, they are Columns."""
+
+    court_width: int = COURT_WIDTH
+    court_height: int = COURT_HEIGHT
+    paddle_width: int = PADDLE_WIDTH
+    paddle_height: int = PADDLE_HEIGHT
+    paddle_y_1p: int = PADDLE_Y["1P"]
+    paddle_y_2p: int = PADDLE_Y["2P"]
+    paddle_speed: int = PADDLE_SPEED
+    blocker_width: int = BLOCKER_WIDTH
+    blocker_height: int = BLOCKER_HEIGHT
+    blocker_speed: int = BLOCKER_SPEED
+    ball_size: int = BALL_SIZE
+    slice_boost: int = SLICE_BOOST
+    draw_speed: int = DRAW_SPEED
+    speedup_period: int = SPEEDUP_PERIOD
+
+    def __post_init__(self):
+        for name, value in vars(self).items():
+            if isinstance(value, int) and value < (lowest := 0 if name == "slice_boost" else 1):
+                raise ValueError(f"{name} must be at least {lowest}.")
+
+    @property
+    def ball_max_x(self) -> int:
+        return self.court_width - self.ball_size
+
+    @property
+    def paddle_max_x(self) -> int:
+        return self.court_width - self.paddle_width
+
+    @property
+    def blocker_max_x(self) -> int:
+        return self.court_width - self.blocker_width
+
+    @property
+    def midcourt_ball_x(self) -> int:
+        return _half(self.ball_max_x)
+
+    @property
+    def paddle_centre(self) -> int:
+        return _half(self.paddle_width)
+
+    @property
+    def centred_ball_offset(self) -> int:
+        return self.paddle_centre - _half(self.ball_size)
+
+    @property
+    def paddle_y(self) -> dict[str, int]:
+        return {"1P": self.paddle_y_1p, "2P": self.paddle_y_2p}
+
+    @property
+    def ball_rest_y(self) -> dict[str, int]:
+        return {"1P": self.paddle_y_1p - self.ball_size, "2P": self.paddle_y_2p + self.paddle_height}
+
+    @property
+    def ball_out_y(self) -> dict[str, int]:
+        return {"1P": self.paddle_y_1p + self.paddle_height, "2P": self.paddle_y_2p - self.ball_size}
+
+
+CURRENT = Rules()
+
 # Values that follow from the geometry.
-BALL_MAX_X = COURT_WIDTH - BALL_SIZE
-PADDLE_MAX_X = COURT_WIDTH - PADDLE_WIDTH
-BLOCKER_MAX_X = COURT_WIDTH - BLOCKER_WIDTH
-CENTRED_BALL_OFFSET = (PADDLE_WIDTH - BALL_SIZE) // 2
-BALL_REST_Y = {"1P": PADDLE_Y["1P"] - BALL_SIZE, "2P": PADDLE_Y["2P"] + PADDLE_HEIGHT}
-BALL_OUT_Y = {"1P": PADDLE_Y["1P"] + PADDLE_HEIGHT, "2P": PADDLE_Y["2P"] - BALL_SIZE}
+BALL_MAX_X = CURRENT.ball_max_x
+PADDLE_MAX_X = CURRENT.paddle_max_x
+BLOCKER_MAX_X = CURRENT.blocker_max_x
+CENTRED_BALL_OFFSET = CURRENT.centred_ball_offset
+BALL_REST_Y = CURRENT.ball_rest_y
+BALL_OUT_Y = CURRENT.ball_out_y
