@@ -24,6 +24,15 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
 
 
+def parse_as(text: Column, data_type: str) -> Column:
+    """A field of any of these types; null if it is empty or cannot be read."""
+    if data_type == "string":
+        return F.nullif(text, F.lit(""))
+    if data_type == "boolean":
+        return parse_boolean(text)
+    return parse_instant(text) if data_type == "timestamp" else parse_integer(text, data_type)
+
+
 def parse_json_object(line: Column, schema: str, **options: str) -> Column:
     """The line as a struct if it is exactly one JSON object; null for anything else.
 

@@ -2,19 +2,19 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylab import rules
 from rallylab.functions.commands import command
-from rallylab.functions.text import first_failure, parse_boolean, parse_instant, parse_integer
+from rallylab.functions.text import first_failure, parse_as
 from rallylab.operators.relational import computed_once, use_all_cores
 from rallylab.schemas import FRAME_COLUMNS, FRAME_TYPES, FRAMES
 from rallylab.sources.catalog import read_table
 from rallylab.sources.tables import VersionedFolder
 
 FIELDS = (*FRAME_COLUMNS, "action")
-_MAY_BE_EMPTY = ("blocker_x", "blocker_y")
+MAY_BE_EMPTY = ("blocker_x", "blocker_y")
 _FORMAT = {
     "header": "true",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -47,24 +47,16 @@ def read_datasets(spark: SparkSession, path: str) -> DataFrame:
     return rows.withColumn("serving_side", text).select(*FRAME_COLUMNS, "side", "action")
 
 
-def read_collected_lines(spark: SparkSession, paths_by_side: dict[str, str]) -> DataFrame:
+def read_collected_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """The raw lines of each side's CSV files, with ids that are unique within this reading."""
     tagged = [
         spark.read.text(path, recursiveFileLookup=True).select("_metadata.file_path", F.lit(side), "value")
-        for side, path in paths_by_side.items()
+        for side, path in paths.items()
     ]
     lines = reduce(DataFrame.union, tagged).toDF("file_name", "side", "line")
     return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
 
 
-def _typed(text: Column, data_type: str) -> Column:
-    if data_type == "string":
-        return F.nullif(text, F.lit(""))
-    if data_type == "boolean":
-        return parse_boolean(text)
-    return parse_instant(text) if data_type == "timestamp" else parse_integer(text, data_type)
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Type the fields of collected lines by position. An invalid line gets a ``reason`` and keeps its text.
 
@@ -73,7 +65,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     records = lines.where((F.col("line") != "") & ~F.col("line").startswith(f"{FIELDS[0]},"))
     text = {name: F.get("fields", index) for index, name in enumerate(FIELDS)}
-    typed = F.struct(*[_typed(text[name], data_type).alias(name) for name, data_type in FRAME_TYPES.items()])
+    typed = F.struct(*[parse_as(text[name], data_type).alias(name) for name, data_type in FRAME_TYPES.items()])
 
     checks = {
         "unknown side": F.col("side").isin(*rules.SIDES),
@@ -82,7 +74,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     for name in FRAME_COLUMNS:
         if name != "ts":
             readable = F.col("typed")[name].isNotNull()
-            checks[f"bad {name}"] = readable | (text[name] == "") if name in _MAY_BE_EMPTY else readable
+            checks[f"bad {name}"] = readable | (text[name] == "") if name in MAY_BE_EMPTY else readable
     reason = first_failure(checks)
 
     return computed_once(computed_once(records, fields=F.split("line", ",")), typed=typed).select(
@@ -96,11 +88,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def paths_by_side(csv_1p: str | None, csv_2p: str | None) -> dict[str, str]:
+    return {side: path for side, path in zip(rules.SIDES, (csv_1p, csv_2p)) if path}
+
+
 def parse_collected(
     spark: SparkSession, data_dir: str, csv_1p: str | None = None, csv_2p: str | None = None
 ) -> DataFrame:
     """Parse the files at the sides' paths or, if neither is given, the ``training_lines`` table."""
-    paths = {side: path for side, path in zip(rules.SIDES, (csv_1p, csv_2p)) if path}
+    paths = paths_by_side(csv_1p, csv_2p)
     lines = read_collected_lines(spark, paths) if paths else read_table(spark, data_dir, "training_lines")
     return parse_lines(use_all_cores(lines, "line_id"))
 
