@@ -4,7 +4,7 @@ Grouping by chunk instead of by match spreads even the longest match over the wh
 combine before the shuffle, and setting a bit twice changes nothing, so repeated rows cost no extra step.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_BITS = 6
@@ -16,6 +16,11 @@ def chunk_of(seq: str = "seq") -> Column:
     return F.shiftright(seq, CHUNK_BITS).alias("chunk")
 
 
+def chunk_in(log: DataFrame) -> Column:
+    """The chunk of a row of ``log``. Where it is stored, Spark may know that the log is already divided by it."""
+    return F.col("chunk") if "chunk" in log.columns else chunk_of()
+
+
 def chunk_start() -> Column:
     """The lowest ``seq`` of the row's chunk."""
     return F.shiftleft("chunk", CHUNK_BITS)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallylab import rules
-from rallylab.functions.chunks import CHUNK_KEY, chunk_of, count_members, in_mask, seq_mask, without
+from rallylab.functions.chunks import CHUNK_KEY, chunk_in, chunk_of, count_members, in_mask, seq_mask, without
 from rallylab.functions.commands import command, keyed_command, reply_kind
 from rallylab.functions.court import is_live
 from rallylab.functions.sides import each_side, own
@@ -26,7 +26,7 @@ def normalize(actions: DataFrame) -> DataFrame:
 
 def from_key_presses(key_presses: DataFrame) -> DataFrame:
     """Recorded keys as a table of replies, so that people can be treated like agents."""
-    return _from_players(key_presses).select("match_id", "seq", "side", keyed_command().alias("action"))
+    return _from_players(key_presses).withColumn("action", keyed_command()).drop("keymap", "pressed")
 
 
 def with_replies(rows: DataFrame, actions: DataFrame, *, to_previous: bool = False, name: str = "reply") -> DataFrame:
@@ -36,9 +36,10 @@ def with_replies(rows: DataFrame, actions: DataFrame, *, to_previous: bool = Fal
     Replies travel as one bit mask per chunk, side and command instead of as rows.
     """
     masks = {(side, word): f"_{side}_{word}" for side in rules.SIDES for word in rules.COMMANDS}
-    seq = F.try_add("seq", F.lit(1)) if to_previous else F.col("seq")
-    commands = actions.select("match_id", seq.alias("seq"), "side", command(F.col("action")).alias("action"))
-    per_chunk = commands.groupBy("match_id", chunk_of()).agg(
+    commands = actions.withColumn("action", command(F.col("action")))
+    if to_previous:
+        commands = commands.withColumn("seq", F.try_add("seq", F.lit(1))).drop("chunk")
+    per_chunk = commands.groupBy("match_id", chunk_in(commands)).agg(
         *[
             seq_mask((F.col("side") == side) & (F.col("action") == word)).alias(mask)
             for (side, word), mask in masks.items()
@@ -61,10 +62,10 @@ def coverage(frames: DataFrame, actions: DataFrame, key_presses: DataFrame) -> D
             for name, member in sets.items()
             for side in rules.SIDES
         ]
-        return _from_players(log).groupBy("match_id", chunk_of()).agg(*masks)
+        return _from_players(log).groupBy("match_id", chunk_in(log)).agg(*masks)
 
     chunks = (
-        frames.groupBy("match_id", chunk_of())
+        frames.groupBy("match_id", chunk_in(frames))
         .agg(seq_mask().alias("logged"), seq_mask(is_live()).alias("live"))
         .join(per_side(actions, reply=F.lit(True), junk=reply_kind(F.col("action")) != "command"), CHUNK_KEY, "full")
         .join(per_side(key_presses, key=F.lit(True)), CHUNK_KEY, "full")

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from rallylab.functions.chunks import (
     CHUNK_KEY,
     CHUNK_SIZE,
+    chunk_in,
     chunk_of,
     chunk_offset,
     chunk_start,
@@ -48,7 +49,7 @@ def distinct_rows(log: DataFrame, *columns: Column | str) -> DataFrame:
 
     The result is partitioned by chunk, so :func:`join_chunks` and :func:`join_spans` do not move it again.
     """
-    return _pack(log, chunk_of(), columns).select(*CHUNK_KEY, F.inline("rows"))
+    return _pack(log, chunk_in(log), columns).select(*CHUNK_KEY, F.inline("rows"))
 
 
 def with_previous(log: DataFrame, *columns: Column | str, depth: int = 1, link: Link | None = None) -> DataFrame:

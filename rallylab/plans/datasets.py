@@ -4,12 +4,13 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from rallylab import rules
 from rallylab.functions.commands import rule_command
-from rallylab.operators import agents, examples, landing, replies, vectorised
-from rallylab.sources import training_csv
+from rallylab.operators import agents, examples, landing, recordings, releases, replies, vectorised
+from rallylab.sources import buckets, plain_csv, training_csv
 from rallylab.sources.catalog import read_table, read_tables
 from rallylab.sources.tables import publish, read_published
-from rallylab.workspace import cached, run_folder
+from rallylab.workspace import cached, materialize, run_folder
 
 
 def _save(labelled: DataFrame, out_dir: str | None) -> DataFrame:
@@ -31,6 +32,31 @@ def collect_training_data(
     return _save(examples.label_with_replies(read_table(spark, data_dir, "frames"), actions), out_dir)
 
 
+def bucket_logs(spark: SparkSession, data_dir: str, store_dir: str | None = None, bucket_count: int = 0) -> DataFrame:
+    """Add the logs to a store that is bucketed by match and chunk, and show how completely its frames are answered.
+
+    A new store gets ``bucket_count`` buckets, or with 0 as many as suit this first delivery.
+    """
+    logs = dict(zip(buckets.LOGS, read_tables(spark, data_dir, *buckets.LOGS)))
+    store = buckets.store_logs(run_folder(spark, store_dir), bucket_count, **logs)
+    return replies.coverage(*map(store.read, buckets.LOGS))
+
+
+def collect_bucketed_training_data(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """Save the training sets of :func:`collect_training_data` from bucketed logs, without any shuffle.
+
+    ``store_dir`` is a store that :func:`bucket_logs` keeps. Without one, the logs are put into a new store first.
+    """
+    if store_dir:
+        store = buckets.BucketedLogs(spark, store_dir)
+    else:
+        frames, actions = read_tables(spark, data_dir, "frames", "actions")
+        store = buckets.store_logs(run_folder(spark, None), frames=frames, actions=actions)
+    return _save(examples.label_with_replies(store.read("frames"), store.read("actions")), out_dir)
+
+
 def collect_manual_training_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label live frames with the commands that people keyed and save one CSV training set per side."""
     frames, key_presses = read_tables(spark, data_dir, "frames", "key_presses")
@@ -42,6 +68,15 @@ def collect_rule_training_data(spark: SparkSession, data_dir: str, out_dir: str
     return _save(examples.label_with_rule(read_table(spark, data_dir, "frames")), out_dir)
 
 
+def label_by_rule_version(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_table: str | None = None
+) -> DataFrame:
+    """Give and save each frame's status, landing points and baseline commands by the rules of its own release."""
+    logs = read_tables(spark, data_dir, "frames", "match_settings")
+    commands = examples.label_by_release(*logs, releases.load_book(spark, rules_table))
+    return publish(commands, f"{run_folder(spark, out_dir)}/commands")
+
+
 def label_with_custom_agent(
     spark: SparkSession,
     data_dir: str,
@@ -113,6 +148,30 @@ def load_training_csv(
         return publish(training_csv.accepted(parsed), f"{folder}/examples", partition_by=["side"])
 
 
+def rebuild_unkeyed_matches(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    csv_1p: str | None = None,
+    csv_2p: str | None = None,
+    target_score: int = rules.SETTING_DEFAULTS["game_over_score"],
+) -> DataFrame:
+    """Recover matches, rounds and scores from the mere order of each side's records, and save these with their keys.
+
+    The records are the valid lines of ``training_lines``, whose own ids are ignored. Or else they are those of the
+    files at ``csv_1p`` and ``csv_2p`` in order of name, which need only ``frame``, ``status`` and ``serving_side``.
+    """
+    folder = run_folder(spark, out_dir)
+    if paths := training_csv.paths_by_side(csv_1p, csv_2p):
+        source, order, parsed = plain_csv, plain_csv.ORDER, plain_csv.parse_files(spark, paths, recordings.NEEDED)
+    else:
+        source, order, parsed = training_csv, ["line_id"], training_csv.parse_collected(spark, data_dir)
+    parsed = materialize(parsed)
+    publish(source.rejected(parsed), f"{folder}/quarantine")
+    keyed = recordings.rebuild_matches(source.accepted(parsed).drop("match_id"), ["side"], order, target_score)
+    return publish(keyed, f"{folder}/records", partition_by=["side"]).select(*order, "side", *recordings.KEYS)
+
+
 def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the collected examples 8:2 into train and validation, keeping each match whole."""
     collected = examples.live_frames(training_csv.accepted(training_csv.parse_collected(spark, data_dir)))
