@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +12,7 @@ from rallylab.learning import forests, reports
 from rallylab.learning.forests import Examples, Forests, ForestSettings
 from rallylab.learning.policies import predict
 from rallylab.learning.store import ModelStore
-from rallylab.operators.examples import TRAIN, VALIDATION
+from rallylab.operators.examples import TRAIN_PERCENT, VALIDATION, with_split
 from rallylab.workspace import materialize
 
 ACCURACY_TOLERANCE = 0.01
@@ -19,7 +20,7 @@ ACCURACY_TOLERANCE = 0.01
 
 def _fit_comparable(examples: Examples, variants: Sequence[ForestSettings]) -> list[Forests]:
     """Fit every variant for the sides that can also be validated."""
-    return forests.fit_variants(examples, variants, examples.sides(TRAIN, VALIDATION))
+    return forests.fit_all([(examples, settings) for settings in variants], VALIDATION)
 
 
 def reproducibility(examples: Examples, settings: ForestSettings) -> DataFrame:
@@ -73,6 +74,32 @@ def tune(
     return report, chosen
 
 
+def learning_curve(labelled: DataFrame, settings: ForestSettings, bucket_limits: Sequence[int]) -> DataFrame:
+    """Train on the matches whose bucket is below each limit, and score all forests on the same validation examples."""
+    limits = sorted(set(bucket_limits))
+    if not limits or limits[0] < 1 or limits[-1] > TRAIN_PERCENT:
+        raise ValueError(f"Bucket limits must be from 1 to {TRAIN_PERCENT}, or validation matches would be trained on.")
+    first_limit = F.coalesce(*[F.when(F.col("bucket") < limit, limit) for limit in limits])
+    rows = materialize(with_split(labelled).withColumn("first_limit", first_limit))
+    examples = Examples(rows, "first_limit")
+    fitted = forests.fit_all([(examples.where(F.col("first_limit") <= limit), settings) for limit in limits])
+
+    sizes = (
+        rows.groupBy("side", "first_limit")
+        .agg(F.count_distinct("match_id").alias("matches"), F.count("*").alias("examples"))
+        .withColumn("bucket_limit", F.explode(F.lit(limits)))
+        .where(F.col("first_limit") <= F.col("bucket_limit"))
+        .groupBy("side", "bucket_limit")
+        .agg(F.sum("matches").alias("train_matches"), F.sum("examples").alias("train_examples"))
+    )
+    scores = [
+        reports.validation_scores(examples, models).withColumn("bucket_limit", F.lit(limit))
+        for limit, models in zip(limits, fitted)
+    ]
+    curve = sizes.join(reduce(DataFrame.union, scores), ["side", "bucket_limit"], "left")
+    return curve.fillna({"validation_examples": 0})
+
+
 def retrain(labelled: DataFrame, store: ModelStore, settings: ForestSettings) -> DataFrame:
     """Save models of the first half of the collection period, replace them with models of all, and score both.
 

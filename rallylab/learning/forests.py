@@ -1,23 +1,37 @@
-"""Training one random forest per side that maps the features of a frame to a command."""
+"""Training one random forest per side that maps a frame to a command.
+
+A fully grown tree is about as large as its examples, so trees that all saw everything would not fit any task. The
+examples are therefore dealt by hash into disjoint *shards*, the trees are divided among these, and MLlib fits the
+sub-forests side by side. Together they draw on every example, and they decide by vote.
+"""
 
 import math
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallylab import rules
 from rallylab.functions.commands import command_index
-from rallylab.operators.examples import FEATURES, TRAIN, with_split
-from rallylab.workspace import concurrently, materialize
+from rallylab.learning.features import FrameFeatures
+from rallylab.learning.voting import VotingForest
+from rallylab.operators.examples import BY_MATCH, FEATURES, TRAIN, with_split
+from rallylab.workspace import concurrently, materialize, small_jobs
 
+# Per side, a pipeline of FrameFeatures, a VectorAssembler and a VotingForest.
 Forests = dict[str, PipelineModel]
 
-_ROWS_IN_ONE_TASK = 1_000
+_TREES_PER_PART = 25
+_FIRST_SHARDS = 8
+# So many bootstrap samples leave out fewer than one example in a million.
+_TREES_FOR_BOOTSTRAP = 14
+_ROWS_IN_ONE_TASK = 20_000
 _REPEATS_AT_ONCE = 1 << 16
 
 
@@ -26,8 +40,11 @@ class ForestSettings:
     """How a forest is grown.
 
     Trees grow until their leaves are pure or they reach depth 30, the greatest that MLlib allows, and 256 bins
-    resolve every pixel of the court's width. Such a forest grows with its examples, and every task that applies it
-    must hold it. So it is fitted on at most ``max_examples`` per side, a seeded sample of all train examples.
+    resolve every pixel of the court's width. The first eight shards take up to ``shard_examples`` each. From there
+    their number and size grow alike, until every tree has a shard of its own. Only a shard of more examples than
+    ``max_leaves`` needs several in each leaf, which bounds the model however much it learns from.
+
+    ``max_examples`` is for quick trials: unless it is 0, a seeded sample of that size stands for a side's examples.
     """
 
     trees: int = 200
@@ -35,22 +52,40 @@ class ForestSettings:
     seed: int = 0
     features: tuple[str, ...] = FEATURES
     max_bins: int = 256
-    max_examples: int = 10_000
+    shard_examples: int = 4096
+    max_leaves: int = 1 << 15
+    max_examples: int = 0
+
+    def shards(self, examples: int) -> int:
+        full = examples / self.shard_examples
+        return math.ceil(min(full, math.sqrt(full * _FIRST_SHARDS), self.trees))
 
 
 class Examples:
-    """Labelled examples, split by match, with equal ones merged into one row of that ``weight``.
+    """Labelled frames as ``features``, split by ``split_by``, with equal ones merged into one row of that ``weight``.
 
     Play repeats itself, so the more there is of it the more scoring the merging saves. No example is lost.
     ``keep`` names further columns to report by.
     """
 
-    def __init__(self, labelled: DataFrame, *keep: str):
-        merged = with_split(labelled).groupBy("side", "split", *keep, *FEATURES, "action")
-        self.rows = materialize(merged.agg(F.count("*").alias("weight")))
-        totals = self.rows.groupBy("side", "split").sum("weight").collect()
+    def __init__(
+        self, labelled: DataFrame, *keep: str, features: FrameFeatures | None = None, split_by: Sequence[str] = BY_MATCH
+    ):
+        self.features = features or FrameFeatures()
+        split = with_split(self.features.transform(labelled), key=split_by)
+        merged = split.groupBy("side", "split", *keep, *FEATURES, "action").agg(F.count("*").alias("weight"))
+        self._hold(materialize(merged))
+
+    def _hold(self, rows: DataFrame) -> None:
+        self.rows = rows
+        totals = rows.groupBy("side", "split").sum("weight").collect()
         self._counts = {(side, split): count for side, split, count in totals}
 
+    def where(self, condition: Column) -> "Examples":
+        subset = copy(self)
+        subset._hold(self.rows.where(condition))
+        return subset
+
     def count(self, side: str, split: str) -> int:
         return self._counts.get((side, split), 0)
 
@@ -63,44 +98,89 @@ class Examples:
 
     def sample(self, side: str, size: int, seed: int) -> DataFrame:
         """The ``size`` train examples of a side with the lowest seeded hash, as ``draw``. Each repeat has its own."""
-        merged = self.of(TRAIN).where(F.col("side") == side)
+        shown = [*FEATURES, "action"]
+        merged = self.of(TRAIN).where(F.col("side") == side).groupBy(*shown).agg(F.sum("weight").alias("weight"))
         weight, first = F.col("weight"), F.col("first")
         single = (
             merged.withColumn("first", F.explode(F.sequence(F.lit(1), weight, F.lit(_REPEATS_AT_ONCE))))
+            .hint("rebalance")
             .withColumn("repeat", F.explode(F.sequence(first, F.least(weight, first + (_REPEATS_AT_ONCE - 1)))))
-            .select(F.xxhash64(F.lit(seed), *merged.columns, "repeat").alias("draw"), *FEATURES, "action")
+            .select(F.xxhash64(F.lit(seed), *shown, "repeat").alias("draw"), *shown)
         )
-        return single.orderBy(*single.columns).limit(size)
-
-
-def _fit_side(examples: Examples, side: str, settings: ForestSettings) -> PipelineModel:
-    # Every task builds a histogram for every open node, so tasks are added more slowly than rows.
-    size = min(examples.count(side, TRAIN), settings.max_examples)
-    tasks = math.ceil(math.sqrt(size / _ROWS_IN_ONE_TASK))
-
-    # Labels have fixed indexes, and rows a fixed place and order, so that the seed alone decides the forest.
-    classes = {"ml_attr": {"type": "nominal", "vals": list(rules.COMMANDS)}}
-    label = command_index(F.col("action")).cast("double").alias("label", metadata=classes)
-    sample = materialize(examples.sample(side, size, settings.seed))
-    train = sample.repartition(tasks, "draw").sortWithinPartitions(*sample.columns).select("*", label)
-    assembler = VectorAssembler(inputCols=list(settings.features), outputCol="features")
-    forest = RandomForestClassifier(
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        seed=settings.seed,
-        maxBins=settings.max_bins,
-        cacheNodeIds=True,
-    ).fit(assembler.transform(train))
-    return PipelineModel([assembler, forest.setRawPredictionCol("").setProbabilityCol("")])
-
+        return single.orderBy(*single.columns).limit(size) if size < self.count(side, TRAIN) else single
+
+    def shards(self, side: str, settings: ForestSettings) -> list[tuple[DataFrame, int]]:
+        """The side's train examples in disjoint, stored shards, each with its size."""
+        size = min(self.count(side, TRAIN), settings.max_examples or math.inf)
+        shard = F.pmod("draw", F.lit(settings.shards(size)))
+        dealt = self.sample(side, size, settings.seed).withColumn("shard", shard).hint("rebalance", "shard")
+        stored = materialize(dealt, partition_by=["shard"])
+        sizes = sorted(stored.groupBy("shard").count().collect())
+        return [(stored.where(F.col("shard") == number), count) for number, count in sizes]
+
+
+class _Part(NamedTuple):
+    """A sub-forest that is yet to be fitted on a shard of ``size`` examples."""
+
+    forest: RandomForestClassifier
+    shard: DataFrame
+    size: int
+
+    def fit(self) -> RandomForestClassificationModel:
+        # Every task builds a histogram for every open node, so tasks are added more slowly than rows.
+        tasks = math.ceil(math.sqrt(self.size / _ROWS_IN_ONE_TASK))
+        # Labels have fixed indexes, and rows a fixed place and order, so that the seed alone decides the forest.
+        classes = {"ml_attr": {"type": "nominal", "vals": list(rules.COMMANDS)}}
+        label = command_index(F.col("action")).cast("double").alias("label", metadata=classes)
+        ordered = self.shard.repartition(tasks, "draw").sortWithinPartitions("draw", *FEATURES, "action")
+        return self.forest.fit(ordered.select("features", label))
+
+
+def _shares(total: int, count: int) -> list[int]:
+    return [len(range(first, total, count)) for first in range(count)]
+
+
+def _assembler(settings: ForestSettings) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(settings.features), outputCol="features")
+
+
+def _plan(examples: Examples, settings: ForestSettings, side: str) -> list[_Part]:
+    """Shards differ by themselves. So where a bootstrap would leave examples unused, trees take their shard whole."""
+    shards, parts = examples.shards(side, settings), []
+    for (shard, size), trees in zip(shards, _shares(settings.trees, len(shards))):
+        for part_trees in _shares(trees, math.ceil(trees / _TREES_PER_PART)):
+            forest = RandomForestClassifier(
+                numTrees=part_trees,
+                maxDepth=settings.max_depth,
+                seed=settings.seed + len(parts),
+                maxBins=settings.max_bins,
+                minInstancesPerNode=math.ceil(size / settings.max_leaves),
+                bootstrap=len(shards) == 1 or trees >= _TREES_FOR_BOOTSTRAP,
+                featureSubsetStrategy="sqrt" if settings.trees > 1 else "all",
+                cacheNodeIds=True,
+            )
+            parts.append(_Part(forest, _assembler(settings).transform(shard), size))
+    return parts
+
+
+def fit_all(trials: Sequence[tuple[Examples, ForestSettings]], *splits: str) -> list[Forests]:
+    """For each trial, fit a forest per side with train examples and examples in all ``splits``.
+
+    The sub-forests of all of them share the cluster.
+    """
+    spark = trials[0][0].rows.sparkSession
+    wanted = [(number, side) for number, (examples, _) in enumerate(trials) for side in examples.sides(TRAIN, *splits)]
+    plans = concurrently(spark, lambda job: _plan(*trials[job[0]], job[1]), wanted)
+    models = iter(concurrently(spark, _Part.fit, [part for plan in plans for part in plan], small_jobs(spark)))
 
-def fit_variants(examples: Examples, variants: Sequence[ForestSettings], sides: Sequence[str]) -> list[Forests]:
-    """Fit a forest for each of ``sides`` under each of the settings, several at a time."""
-    jobs = [(side, settings) for settings in variants for side in sides]
-    models = iter(concurrently(examples.rows.sparkSession, lambda job: _fit_side(examples, *job), jobs))
-    return [{side: next(models) for side in sides} for _ in variants]
+    fitted = [{} for _ in trials]
+    for (number, side), plan in zip(wanted, plans):
+        examples, settings = trials[number]
+        forest = VotingForest([next(models) for _ in plan])
+        fitted[number][side] = PipelineModel([examples.features.for_side(side), _assembler(settings), forest])
+    return fitted
 
 
 def fit(examples: Examples, settings: ForestSettings = ForestSettings()) -> Forests:
     """Fit a forest for each side that has train examples."""
-    return fit_variants(examples, [settings], examples.sides(TRAIN))[0]
+    return fit_all([(examples, settings)])[0]

@@ -1,48 +1,88 @@
 """Applying trained forests to frames."""
 
+import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallylab import rules
-from rallylab.functions.commands import command_at
+from rallylab.functions.sides import each_side
+from rallylab.learning.features import FrameFeatures
 from rallylab.learning.forests import Forests
 from rallylab.operators.examples import FEATURES
-from rallylab.operators.relational import join_lookup, use_all_cores
+from rallylab.operators.relational import estimated_bytes, join_lookup
 from rallylab.workspace import concurrently, materialize
 
 # Rows in this order mostly take the same paths through the trees, which then stay in the processor's cache.
-_LIKENESS = ("ball_vy", "ball_vx", "platform_x", "pred_landing_x", "ball_y", "ball_x", "blocker_x")
+_LIKENESS = ("side", "ball_vy", "ball_vx", "platform_x", "pred_landing_x", "ball_y", "ball_x", "blocker_x")
+_STATE = ("side", *FEATURES)
+_DECISION = ("match_id", "seq", "side", "live")
+_STORED_BYTES_PER_TASK = 4 << 20
+
+
+def _vote(rows: DataFrame, forests: Forests, name: str, wanted: Column) -> DataFrame:
+    """Add the command ``name`` and ``<name>_trees``, the number of trees that it took."""
+    rows = rows.withColumns({name: F.lit(None).cast("string"), f"{name}_trees": F.lit(0)})
+    found = {name: F.coalesce(name, "command"), f"{name}_trees": F.col(f"{name}_trees") + F.col("trees_walked")}
+    for side, model in forests.items():
+        _, assembler, forest = model.stages
+        voted = forest.vote(assembler.transform(rows), wanted & (F.col("side") == side))
+        rows = voted.withColumns(found).select(*rows.columns)
+    return rows
 
 
 def predict(rows: DataFrame, **forests: Forests) -> DataFrame:
     """Add a column per keyword with the command that the forest of each row's ``side`` gives; null if it has none.
 
-    ``rows`` are read once per side, so they should be stored. Every task has to unpack the forests of its stage,
-    so each side is scored in a job of its own, and stored.
+    ``rows`` have their features and should be stored. ``<keyword>_trees`` tells how many trees were walked. Every task
+    has to unpack the forests of its job, so each side is scored in a job of its own, and in few, large tasks.
     """
+    spark = rows.sparkSession
     sides = [side for side in rules.SIDES if all(side in models for models in forests.values())]
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) / _STORED_BYTES_PER_TASK)
 
-    def score(side: str) -> DataFrame:
-        part = use_all_cores(rows.where(F.col("side") == side), *_LIKENESS[:3], shared_by=len(sides))
-        part = part.sortWithinPartitions(*_LIKENESS)
+    def score(part: DataFrame, *of_sides: str) -> DataFrame:
         for name, models in forests.items():
-            part = models[side].transform(part).select(*part.columns, command_at(F.col("prediction")).alias(name))
-        return materialize(part)
+            part = _vote(part, {side: models[side] for side in of_sides}, name, F.lit(True))
+        return part
+
+    def score_side(side: str) -> DataFrame:
+        alike = rows.where(F.col("side") == side).repartitionByRange(math.ceil(tasks / len(sides)), *_LIKENESS)
+        return materialize(score(alike.sortWithinPartitions(*_LIKENESS), side))
+
+    others = score(rows.where(~F.col("side").isin(sides)))
+    return reduce(DataFrame.union, concurrently(spark, score_side, sides), others)
+
+
+def features_of(forests: Forests) -> FrameFeatures:
+    """The features that the forests were trained on, for rows of either side."""
+    return next((model.stages[0] for model in forests.values()), FrameFeatures()).for_side(None)
+
 
-    others = rows.where(~F.col("side").isin(sides)).withColumns(dict.fromkeys(forests, F.lit(None).cast("string")))
-    return reduce(DataFrame.unionByName, concurrently(rows.sparkSession, score, sides), others)
+def _as_seen_by(forests: Forests, frames: DataFrame) -> DataFrame:
+    return features_of(forests).transform(frames.withColumn("side", each_side()))
+
+
+def _replies(decided: DataFrame) -> DataFrame:
+    landing, action = (F.when(F.col("live"), F.col(name)) for name in ("pred_landing_x", "action"))
+    return decided.select(*_DECISION, landing.alias("pred_landing_x"), action.otherwise(rules.RESET).alias("action"))
+
+
+def decide(frames: DataFrame, forests: Forests) -> DataFrame:
+    """The reply of each side to each frame: the forest's command while the frame is ``live``, RESET otherwise.
+
+    Frames are scored where they lie, in one pass that shuffles and stores nothing.
+    """
+    rows = _as_seen_by(forests, frames).select(*_DECISION, *FEATURES).sortWithinPartitions(*_LIKENESS)
+    return _replies(_vote(rows, forests, "action", F.col("live")))
 
 
-def decide(features: DataFrame, forests: Forests) -> DataFrame:
-    """The reply to each frame and side: the forest's command while the frame is ``live``, RESET otherwise.
+def decide_per_state(frames: DataFrame, forests: Forests) -> DataFrame:
+    """The same replies as :func:`decide`, from scoring each distinct state once.
 
-    Play repeats itself, and walking all trees costs far more than a join. So each distinct state is scored once.
+    Walking the trees costs far more than a shuffle, so this pays for whole logs, in which play repeats itself.
     """
-    key, state = ("match_id", "seq", "side", "live"), ("side", *FEATURES)
-    rows = materialize(features.select(*key, *FEATURES))
-    live = rows.where("live")
-    commands = predict(materialize(live.select(*state).distinct()), action=forests)
-    played = join_lookup(live, commands, state, spread_by="seq").select(*key, "pred_landing_x", "action")
-    return played.union(rows.where(~F.col("live")).select(*key, F.lit(None), F.lit(rules.RESET)))
+    rows = materialize(_as_seen_by(forests, frames).select(*_DECISION, *FEATURES))
+    commands = predict(materialize(rows.where("live").select(*_STATE).distinct()), action=forests)
+    return _replies(join_lookup(rows, commands, _STATE, spread_by="seq"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rallylab import rules
 from rallylab.learning.forests import Examples, Forests
-from rallylab.learning.policies import predict
+from rallylab.learning.policies import features_of, predict
 from rallylab.operators.evaluation import confusion_matrix
 from rallylab.operators.examples import FEATURES, TRAIN, VALIDATION
 from rallylab.workspace import materialize
@@ -68,8 +68,8 @@ def feature_importance(examples: Examples, forests: Forests) -> DataFrame:
     """Per side and feature: its range in the train examples, its share of the drop in impurity and its rank."""
     shares = F.lit(None).cast("array<double>")
     for side, model in forests.items():
-        assembler, forest = model.stages
-        used = dict(zip(assembler.getInputCols(), forest.featureImportances.toArray().tolist()))
+        _, assembler, forest = model.stages
+        used = dict(zip(assembler.getInputCols(), forest.importances()))
         shares = F.when(F.col("side") == side, F.lit([used.get(name, 0.0) for name in FEATURES])).otherwise(shares)
     ranges = [
         F.struct(
@@ -91,10 +91,20 @@ def feature_importance(examples: Examples, forests: Forests) -> DataFrame:
     )
 
 
-def agreement(examples: DataFrame, forests: Forests, *by: str) -> DataFrame:
+def voting_effort(examples: Examples, forests: Forests) -> DataFrame:
+    """Per side, split and number of trees that it took to decide: the examples, their share and their accuracy."""
+    scored = _predicted(examples.rows, forests).withColumnRenamed("predicted_trees", "trees_walked")
+    stages = scored.groupBy("side", "split", "trees_walked").agg(
+        F.sum("weight").alias("examples"), share_where(F.col("predicted") == F.col("action")).alias("accuracy")
+    )
+    return stages.withColumn("share", F.col("examples") / F.sum("examples").over(Window.partitionBy("side", "split")))
+
+
+def agreement(labelled: DataFrame, forests: Forests, *by: str) -> DataFrame:
     """Per group: how often the policies give the logged command, and how often they move the opposite way."""
     logged, predicted = F.col("action"), F.col("predicted")
     moved = logged.isin(*rules.MOVES)
+    examples = features_of(forests).transform(labelled)
     merged = examples.groupBy(*dict.fromkeys([*by, "side"]), *FEATURES, "action").agg(F.count("*").alias("weight"))
     scored = predict(materialize(merged), predicted=forests)
     pairs = scored.groupBy(*by, "action", "predicted").agg(F.sum("weight").alias("weight"))

@@ -24,12 +24,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows)
 
 
-def use_all_cores(rows: DataFrame, *key: Column | str, shared_by: int = 1) -> DataFrame:
-    """Spread an input that is too small to be split by size, before costly work. Large ones stay put.
-
-    ``shared_by`` is the number of such jobs that run side by side.
-    """
-    cores = max(rows.sparkSession.sparkContext.defaultParallelism // shared_by, 1)
+def use_all_cores(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """Spread an input that is too small to be split by size, before costly work. Large ones stay put."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *key) if estimated_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows
 
 

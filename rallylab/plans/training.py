@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from rallylab.functions.clock import utc_date
 from rallylab.functions.court import is_live
-from rallylab.learning import anomalies, clusters, drift, experiments, forests, outcomes, reports
-from rallylab.learning.collected import collected_examples, default_store, saved_models
+from rallylab.learning import anomalies, clusters, drift, experiments, forests, outcomes, policies, reports
+from rallylab.learning.collected import collected_examples, default_store, examples_and_models, saved_models
 from rallylab.learning.forests import Examples, ForestSettings
-from rallylab.learning.policies import decide
 from rallylab.learning.store import ModelStore
 from rallylab.operators import examples, landing, replies
+from rallylab.operators.sequences import distinct_rows
 from rallylab.operators.settings import AGENTS, named_agents, spread_settings
 from rallylab.rules import LEARNED_AGENT
 from rallylab.sources import training_csv
@@ -63,7 +63,7 @@ def train_from_match_logs(
         "match_id", "seq", "side", "action", *examples.FEATURE_INPUTS
     )
     with cached(read_back):
-        logged = Examples(examples.with_features(spread_settings(read_back, settings, "difficulty", log=read_back)))
+        logged = Examples(spread_settings(read_back, settings, "difficulty", log=read_back))
         matches = examples.with_split(read_back.select("match_id", "side").distinct())
         match_counts = materialize(matches.groupBy("side", "split").agg(F.count("*").alias("match_count")))
 
@@ -72,18 +72,32 @@ def train_from_match_logs(
     return match_counts.join(reports.accuracy(logged.rows, store.load_forests(), "side", "split"), ["side", "split"])
 
 
+def _rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    frames, settings = read_tables(spark, data_dir, "frames", "match_settings")
+    labelled = spread_settings(examples.label_with_rule(frames), settings, "difficulty", log=frames)
+    return labelled.select("match_id", "side", "difficulty", *examples.FEATURE_INPUTS, "action")
+
+
 def imitate_rule_baseline(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, forest: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Train and save forests on the rule baseline's commands, and report how well they copy it per difficulty."""
-    frames, settings = read_tables(spark, data_dir, "frames", "match_settings")
-    labelled = spread_settings(examples.label_with_rule(frames), settings, "difficulty", log=frames)
-    ruled = Examples(examples.with_features(labelled), "difficulty")
+    ruled = Examples(_rule_labels(spark, data_dir), "difficulty")
     store = ModelStore(spark, run_folder(spark, model_dir))
     store.save(forests.fit(ruled, forest))
     return reports.accuracy(ruled.rows, store.load_forests(), "side", "split", "difficulty")
 
 
+def policy_learning_curve(
+    spark: SparkSession,
+    data_dir: str,
+    bucket_limits: tuple[int, ...] = (5, 20, 80),
+    forest: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Show how accuracy on the baseline's commands grows with the matches trained on, to tell if more play pays."""
+    return experiments.learning_curve(_rule_labels(spark, data_dir), forest, bucket_limits)
+
+
 def retrain_and_replace_models(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, forest: ForestSettings = ForestSettings()
 ) -> DataFrame:
@@ -126,29 +140,32 @@ def predict_frame_actions(
 ) -> DataFrame:
     """Give and save the command that each side's saved model would send for every logged frame."""
     models = saved_models(spark, data_dir, model_dir).load_forests()
-    features = examples.frame_features(
-        *read_tables(spark, data_dir, "frames", "match_settings"), is_live().alias("live")
-    )
-    return publish(decide(features, models), f"{run_folder(spark, out_dir)}/commands")
+    frames, settings = read_tables(spark, data_dir, "frames", "match_settings")
+    shown = distinct_rows(frames, *examples.FEATURE_INPUTS, is_live().alias("live"))
+    commands = policies.decide_per_state(spread_settings(shown, settings, "difficulty", log=frames), models)
+    return publish(commands, f"{run_folder(spark, out_dir)}/commands")
+
+
+def policy_voting_effort(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Show after how many trees the saved models are sure of their command, and how often they are right by then."""
+    return reports.voting_effort(*examples_and_models(spark, data_dir, model_dir))
 
 
 def policy_confusion_matrix(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show which commands each side's saved model confuses, on train and on validation examples."""
-    collected = Examples(collected_examples(spark, data_dir))
-    return reports.confusion(collected, saved_models(spark, data_dir, model_dir, collected).load_forests())
+    return reports.confusion(*examples_and_models(spark, data_dir, model_dir))
 
 
 def policy_feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Rank the eight features by how much each side's saved model relies on them."""
-    collected = Examples(collected_examples(spark, data_dir))
-    return reports.feature_importance(collected, saved_models(spark, data_dir, model_dir, collected).load_forests())
+    return reports.feature_importance(*examples_and_models(spark, data_dir, model_dir))
 
 
 def policy_agreement_by_agent(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Compare the saved models with each agent's logged replies, to see whose play they resemble."""
     frames, actions, settings = read_tables(spark, data_dir, "frames", "actions", "match_settings")
     logged = examples.label_with_replies(frames, actions, columns=examples.FEATURE_INPUTS)
-    rows = examples.with_features(named_agents(spread_settings(logged, settings, "difficulty", *AGENTS, log=frames)))
+    rows = named_agents(spread_settings(logged, settings, "difficulty", *AGENTS, log=frames))
     return reports.agreement(
         rows, saved_models(spark, data_dir, model_dir).load_forests(), "agent", "side", "difficulty"
     )
@@ -160,7 +177,8 @@ def monitor_feature_drift(spark: SparkSession, data_dir: str, learned_agent: str
     timed = examples.live_frames(frames).where(F.col("ts").isNotNull())
     shown = examples.frame_features(timed, settings, utc_date("ts").alias("play_date"), with_settings=AGENTS)
     train = examples.with_split(collected_examples(spark, data_dir)).where(F.col("split") == examples.TRAIN)
-    return drift.feature_drift(train, named_agents(shown).where(F.col("agent") == learned_agent))
+    met = named_agents(shown).where(F.col("agent") == learned_agent)
+    return drift.feature_drift(examples.with_features(train), met)
 
 
 def learn_landing_point(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from rallylab.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MOST_JOBS_AT_ONCE = 64
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -88,6 +90,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def small_jobs(spark: SparkSession) -> int:
+    """How many jobs of a task or two it takes to fill the cluster, within what one driver should run at once."""
+    return min(spark.sparkContext.defaultParallelism, _MOST_JOBS_AT_ONCE)
+
+
 def concurrently(spark: SparkSession, action: Callable, items: Iterable, limit: int = 4) -> list:
     """Run a Spark action per item side by side, so that one's small stages overlap with another's."""
     with ThreadPoolExecutor(limit) as pool:
