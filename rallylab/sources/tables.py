@@ -1,13 +1,14 @@
 """Outputs that are safe to rerun, as plain Spark-written folders.
 
 Every write goes to a new numbered sub-folder and counts only once a marker file is added to it. Nothing is
-renamed, overwritten or deleted, so a stopped job leaves the previous state whole, also on object stores.
+renamed or overwritten, so a stopped job leaves the previous state whole, also on object stores. A table that is
+written again and again frees the folders that this same process wrote and has long since compacted, and no others.
 Each output expects one writer at a time.
 """
 
 import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ class Version(NamedTuple):
 class VersionedFolder:
     """Numbered versions under one path."""
 
+    _made_by_this_process: ClassVar[dict[str, dict[int, str]]] = {}
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -75,8 +78,15 @@ class VersionedFolder:
         folder = f"{self.path}/{since:08d}-{number:08d}-{uuid.uuid4().hex[:8]}"
         write(folder)
         files.touch(self.spark, f"{folder}/{_MARKER}")
+        self._made_by_this_process.setdefault(self.path, {})[number] = folder
         return folder
 
+    def expire(self, before: int) -> None:
+        """Free this process's own versions that were no longer needed ``before`` a version. Version 0 always stays."""
+        made, needed = self._made_by_this_process.get(self.path, {}), [kept.number for kept in self.current(before)]
+        for number in [number for number in made if 0 < number < before and number not in needed]:
+            files.remove(self.spark, made.pop(number))
+
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return it as stored."""
@@ -107,15 +117,25 @@ class MatchRanges(NamedTuple):
     lowest: int | None
     highest: int | None
     numbers: list[int]
+    reached: Column | bool = True
 
     @classmethod
     def of(cls, rows: DataFrame) -> "MatchRanges":
         bits = _range_bits(rows)
         return cls(bits, *rows.agg(F.min("match_id"), F.max("match_id"), F.collect_set(_match_range(bits))).first())
 
+    def onwards(self, position: str, starts: dict[int | None, int | Column]) -> "MatchRanges":
+        """Also leave out the rows whose ``position`` lies before the :func:`furthest_starts`."""
+        passes = F.lit(True)
+        for match_id, start in starts.items():
+            reached = F.col(position) >= start
+            passes &= reached if match_id is None else reached | (F.col("match_id") != match_id)
+        return self._replace(reached=passes)
+
     def hold_match(self) -> Column:
         """A filter for these ranges, whose bounds reach a Parquet scan."""
-        return F.col("match_id").between(self.lowest, self.highest) & _match_range(self.bits).isin(self.numbers)
+        in_ranges = F.col("match_id").between(self.lowest, self.highest) & _match_range(self.bits).isin(self.numbers)
+        return in_ranges & self.reached
 
     def may_lie_in(self, folder: str) -> bool:
         """A folder that was written with another width of ranges is always read."""
@@ -123,18 +143,11 @@ class MatchRanges(NamedTuple):
         return bits != self.bits or number in self.numbers
 
 
-def _not_before(starts: DataFrame, position: str) -> Column:
-    """A scan filter of bounded size that every row passes whose ``position`` has reached its match's ``start``.
-
-    Matches with the highest starts have the most rows behind them, so these are named one by one.
-    """
+def furthest_starts(starts: DataFrame, rows_behind: str = "start") -> dict[int | None, int]:
+    """The ``start`` of the few matches that have the most rows behind it, and under None the lowest start of all."""
     lowest = starts.agg(F.lit(None), F.min("start"))
-    highest = starts.select("match_id", "start").dropna().orderBy(F.desc("start")).limit(_STARTS_IN_FILTER)
-    passes = F.lit(True)
-    for match_id, start in highest.union(lowest).collect():
-        reached = F.col(position) >= start
-        passes &= reached if match_id is None else reached | (F.col("match_id") != match_id)
-    return passes
+    furthest = starts.dropna().orderBy(F.desc(rows_behind)).limit(_STARTS_IN_FILTER).select("match_id", "start")
+    return dict(furthest.union(lowest).dropna(subset="start").collect())
 
 
 class _VersionedTable:
@@ -160,6 +173,9 @@ class _VersionedTable:
             # Unlike a repartition, rebalancing splits the range of an endurance match over many tasks.
             rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *self._sort_by)
         self._folder.commit(rows.write.partitionBy(*folders).parquet, number, since)
+        # What this compaction replaces stays until the next, for a replay of its batch and for readers under way.
+        if since < number:
+            self._folder.expire(before=number)
 
     def _scan(self, versions: list[Version], near: MatchRanges | None = None) -> DataFrame:
         """With ``near``, the folders of other ranges are not even listed."""
@@ -173,23 +189,16 @@ class _VersionedTable:
 
 
 class AppendTable(_VersionedTable):
-    """A Parquet table that grows by numbered batches, each of which is taken once."""
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._commit(rows, batch_id, since=batch_id)
-
-    def read(self) -> DataFrame:
-        return self._scan(self._folder.current())
-
-
-class HistoryTable(_VersionedTable):
-    """Like :class:`AppendTable`, for rows that later batches look up. It is compacted as a :class:`KeyedTable` is."""
+    """A Parquet table that grows by numbered batches, each taken once. It is compacted as a :class:`KeyedTable` is."""
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        absorbed = _due_for_compaction(self._folder.current(batch_id), batch_id, _FAN_IN)
-        self._commit(self._scan(absorbed).unionByName(rows), batch_id, absorbed[0].since if absorbed else batch_id)
+    def append(self, rows: DataFrame, batch_id: int, tidy: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """``tidy`` may thin out the earlier rows that a compaction writes again."""
+        if absorbed := _due_for_compaction(self._folder.current(batch_id), batch_id, _FAN_IN):
+            earlier = self._scan(absorbed)
+            rows = rows.unionByName(tidy(earlier) if tidy else earlier)
+        self._commit(rows, batch_id, absorbed[0].since if absorbed else batch_id)
 
-    def read(self, near: MatchRanges, before: int) -> DataFrame:
+    def read(self, near: MatchRanges | None = None, before: int | None = None) -> DataFrame:
         return self._scan(self._folder.current(before), near)
 
 
@@ -260,13 +269,12 @@ class KeyedTable(_VersionedTable):
         position, versions = self._key[-1], self._folder.current(before)
         if not versions:
             return self.read(before=before)
-        may_be_wanted = _not_before(starts, position)
 
         def onwards(rows: DataFrame) -> DataFrame:
-            joined = join_lookup(rows.where(may_be_wanted), starts, ["match_id"], spread_by=position)
+            joined = join_lookup(rows, starts, ["match_id"], spread_by=position)
             return joined.where(F.col(position) >= F.col("start")).select(*rows.columns)
 
-        return self._read(versions, MatchRanges.of(starts), onwards)
+        return self._read(versions, MatchRanges.of(starts).onwards(position, furthest_starts(starts)), onwards)
 
     def _read(
         self, versions: list[Version], near: MatchRanges | None, within_scope: Callable[[DataFrame], DataFrame]

@@ -13,7 +13,7 @@ from rallylab.operators.motion import PADDLES
 from rallylab.operators.sequences import block_of, running
 from rallylab.operators.settings import spread_settings
 from rallylab.schemas import FRAME_KEY
-from rallylab.sources.tables import AppendTable, KeyedTable
+from rallylab.sources.tables import AppendTable, KeyedTable, MatchRanges, furthest_starts
 from rallylab.streaming.history import as_halves, first_arrivals, new_pairs
 from rallylab.streaming.job import StreamingJob
 from rallylab.workspace import cached
@@ -67,7 +67,11 @@ class FrameRates(StreamingJob):
             self._take_parts(arrived, batch_id)
 
     def _take_parts(self, arrived: DataFrame, batch_id: int) -> None:
-        both = arrived.unionByName(self._parts.read(arrived.select(*self.KEY), before=batch_id))
+        earliest = F.min(F.unix_micros("window_start")).alias("start"), F.min("seq").alias("seq")
+        starts = furthest_starts(arrived.groupBy("match_id").agg(*earliest), rows_behind="seq")
+        instants = {match_id: F.timestamp_micros(F.lit(micros)) for match_id, micros in starts.items()}
+        near = MatchRanges.of(arrived).onwards("window_start", instants)
+        both = arrived.unionByName(self._parts.read(arrived.select(*self.KEY), batch_id, near))
         merged = both.groupBy(*self.KEY, "seq").agg(
             F.bit_or("mask").alias("mask"), F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us")
         )

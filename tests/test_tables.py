@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rallylab.sources import tables
 from rallylab.sources.tables import AppendTable, KeyedTable, VersionedFolder, publish, read_published
 from rallylab.workspace import Iteration
+from tests.scans import rows_scanned
 
 SCHEMA = "owner int, item int, edition int, text string"
 KEY = ["owner", "item"]
@@ -99,13 +100,6 @@ def test_a_scope_of_one_match_reads_only_the_folders_of_its_range(spark, tmp_pat
     assert reopened.read(finer.range(3 << 22, (3 << 22) + 1).toDF("match_id")).count() == 4
 
 
-def rows_scanned(result) -> int:
-    """What the Parquet scans of a collected result gave, if it was planned without adaptive execution."""
-    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = [leaves.apply(index) for index in range(leaves.size())]
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
-
-
 def test_reading_on_in_a_long_match_does_not_scan_its_history(spark, tmp_path):
     length, others = 1_000_000, 100
     endurance = spark.range(length).select(F.lit(51).cast("long").alias("match_id"), F.col("id").alias("seq"))
@@ -125,7 +119,7 @@ def test_reading_on_in_a_long_match_does_not_scan_its_history(spark, tmp_path):
 
 
 def test_history_is_compacted_and_read_as_of_a_batch(spark, tmp_path):
-    table = tables.HistoryTable(spark, str(tmp_path), "match_id bigint")
+    table = AppendTable(spark, str(tmp_path), "match_id bigint")
     for batch_id in [*range(17), 15]:
         table.append(spark.range(batch_id, batch_id + 1).toDF("match_id"), batch_id)
     near = tables.MatchRanges.of(spark.range(5, 99).toDF("match_id"))
@@ -134,6 +128,21 @@ def test_history_is_compacted_and_read_as_of_a_batch(spark, tmp_path):
         assert content(table.read(near, before)) == [(match_id,) for match_id in range(5, before)]
 
 
+def test_only_versions_that_this_process_wrote_and_compacted_earlier_are_freed(spark, rows, tmp_path):
+    def numbers() -> list[int]:
+        return [version.number for version in VersionedFolder(spark, str(tmp_path)).versions()]
+
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, KEY, fan_in=2)
+    table.create(rows((1, 0, 0, "row")))
+    (tmp_path / "00000001-00000001-earlier").mkdir()
+    (tmp_path / "00000001-00000001-earlier" / "_COMMITTED").touch()
+    for number in range(2, 6):
+        assert numbers() == list(range(number))
+        table.upsert(rows((1, number, 0, "row")))
+    assert numbers() == [0, 1, 3, 4, 5]
+    assert [row[1] for row in content(table.read(before=5))] == [0, 2, 3, 4]
+
+
 def test_an_iteration_frees_only_the_steps_it_supersedes(spark):
     iteration = Iteration()
     first = iteration.advance(spark.range(3))
