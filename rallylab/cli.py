@@ -6,25 +6,30 @@ import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from types import ModuleType
 
 from rallylab.learning.forests import ForestSettings
-from rallylab.plans import datasets, events, health, ingest, league, matches, rallies, streams, training
+from rallylab.plans import datasets, events, health, ingest, league, matches, rallies, raw_files, streams, training
 from rallylab.session import build_session
 from rallylab.sources.tables import publish
 
-_FOREST_OPTIONS = ("trees", "max_depth", "seed", "max_bins", "max_examples")
+_FOREST_OPTIONS = ("trees", "max_depth", "seed", "max_bins", "shard_examples", "max_leaves", "max_examples")
 
 
-def jobs() -> dict[str, Callable]:
-    """Every job of :mod:`rallylab.plans` by name."""
+def _jobs_in(*modules: ModuleType) -> dict[str, Callable]:
     return {
         name: function
-        for module in (ingest, datasets, matches, events, rallies, league, health, training, streams)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def jobs() -> dict[str, Callable]:
+    """Every job of :mod:`rallylab.plans` that runs on a folder of tables, by name."""
+    return _jobs_in(ingest, datasets, matches, events, rallies, league, health, training, streams)
+
+
 def _options(job: Callable) -> dict[str, object]:
     parameters = inspect.signature(job).parameters.values()
     return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
@@ -46,12 +51,12 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
 
 
 def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rallylab", description="Run a job on a folder of tables.")
+    parser = argparse.ArgumentParser(prog="rallylab", description="Run a job on a folder of tables or files.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="folder that holds the input tables")
+        command.add_argument("data_dir", help="folder that holds the input")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
         command.add_argument("--save", metavar="PATH", help="also publish the result as a Parquet table")
         for option, default in _options(job).items():
@@ -60,8 +65,8 @@ def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
-    """Run one of the jobs ``offered``, which by default are all :func:`jobs`."""
-    offered = offered or jobs()
+    """Run one of the jobs ``offered``, which by default are all :func:`jobs` and those on raw files."""
+    offered = offered or jobs() | _jobs_in(raw_files)
     arguments = vars(_parser(offered).parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("rallylab").setLevel(logging.INFO)

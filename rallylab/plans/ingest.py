@@ -23,9 +23,11 @@ def ingest_scene_logs(
 
     The lines come from the ``scene_lines`` table or, if ``jsonl_dir`` is given, from the files in that folder.
     """
-    lines = scenes.read_line_files(spark, jsonl_dir) if jsonl_dir else read_table(spark, data_dir, "scene_lines")
     store = scenes.SceneStore(spark, run_folder(spark, out_dir))
-    store.load(lines)
+    if jsonl_dir:
+        store.load_files(jsonl_dir)
+    else:
+        store.load(read_table(spark, data_dir, "scene_lines"))
     return store.read()
 
 

@@ -18,6 +18,8 @@ _SCENE = ", ".join(f"{name}: {data_type}" for name, data_type in _SCENE_TYPES.it
 _RECORD = f"struct<match_id: bigint, seq: bigint, ts: string, {_SCENE}, `1P`: struct<{_SCENE}>, `2P`: struct<{_SCENE}>>"
 _ORIGIN = "struct<received_at: timestamp, file_name: string>"
 _EDITION = ("origin", "line_id")
+_LINE = ["file_name", "line_id", "digest"]
+_SIGHTINGS = "file_name string, line_id bigint, digest bigint, received_at timestamp"
 
 REJECTED_LINES = "line_id bigint, file_name string, line string, reason string"
 
@@ -26,12 +28,7 @@ def _is_pair(values: Column) -> Column:
     return (F.array_size(values) == 2) & F.get(values, 0).isNotNull() & F.get(values, 1).isNotNull()
 
 
-def read_line_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files under ``path``. Their ids restart in each file, so their ``origin`` orders them first."""
-    return files.read_lines(spark, path).withColumn("origin", F.struct("received_at", "file_name"))
-
-
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """Flatten each line into the frame columns. An invalid line gets a ``reason`` and keeps its text."""
     lines = use_all_cores(lines, "line_id")
     parsed = computed_once(lines, record=parse_json_object(F.col("line"), _RECORD))
@@ -59,6 +56,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         F.when(reason.isNotNull(), F.col("line")).alias("line"),
         reason.alias("reason"),
+        *keep,
     )
 
 
@@ -79,20 +77,35 @@ class SceneStore:
     """A table of flat ``frames`` fed by raw lines, and a ``quarantine`` for the lines that are invalid.
 
     Of lines from a table, the one with the highest id wins. Lines from files win over those, and go by the time
-    of their file, then its name and their place in it. So lines may be loaded twice or in any order.
+    that their file had when they were first loaded, then its name and their place in it. So lines may be loaded twice
+    or in any order, and appending to an old file does not make its earlier lines new again.
     """
 
     schema = f"{FRAMES}, line_id bigint, origin {_ORIGIN}"
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
+        self._first_seen = KeyedTable(spark, f"{path}/first_seen", _SIGHTINGS, _LINE)
         self.frames = KeyedTable(spark, f"{path}/frames", self.schema, FRAME_KEY, newest=_EDITION)
         self.quarantine = KeyedTable(spark, f"{path}/quarantine", REJECTED_LINES, ["file_name", "line_id", "line"])
 
     def load(self, lines: DataFrame, batch_id: int | None = None) -> None:
         with cached(parse_lines(lines)) as parsed:
-            self.quarantine.upsert(rejected(parsed).distinct(), batch_id)
-            self.frames.upsert(self._rows(parsed), batch_id)
+            self.take(parsed, batch_id)
+
+    def load_files(self, path: str) -> None:
+        """Load the files under ``path``. A line that was loaded before keeps the time that it had then."""
+        lines = files.read_lines(self._spark, path).withColumn("digest", F.xxhash64("line"))
+        known = self._first_seen.read().withColumnRenamed("received_at", "seen_at")
+        with cached(lines.join(known, _LINE, "left")) as dated:
+            self._first_seen.upsert(dated.where(F.isnull("seen_at")).select(*_LINE, "received_at"))
+            origin = F.struct(F.coalesce("seen_at", "received_at").alias("received_at"), "file_name")
+            self.load(dated.withColumn("origin", origin))
+
+    def take(self, parsed: DataFrame, batch_id: int | None = None) -> None:
+        self.quarantine.upsert(rejected(parsed).distinct(), batch_id)
+        self.frames.upsert(self._rows(parsed), batch_id)
 
     def read(self) -> DataFrame:
         return self.frames.read().drop("origin")

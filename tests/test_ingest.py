@@ -130,6 +130,21 @@ def test_a_later_load_corrects_frames_and_keeps_earlier_bad_lines(spark, tmp_pat
     assert sorted(row.line for row in quarantined) == ["new noise", "old noise"]
 
 
+def test_appending_to_an_old_file_does_not_undo_a_correction(spark, tmp_path):
+    def append(name: str, age: int, row: dict) -> list[int]:
+        with (tmp_path / "logs" / name).open("a") as file:
+            print(json_line(row), file=file)
+        os.utime(file.name, (age, age))
+        loaded = ingest.ingest_scene_logs(spark, "unused", f"{tmp_path}/out", jsonl_dir=f"{tmp_path}/logs")
+        return [row.ball_x for row in loaded.orderBy("seq").collect()]
+
+    (tmp_path / "logs").mkdir()
+    assert append("old.jsonl", 1000, frame(0, ball_x=1)) == [1]
+    assert append("fix.jsonl", 2000, frame(0, ball_x=99)) == [99]
+    assert append("old.jsonl", 3000, frame(1)) == [99, 95]
+    assert append("old.jsonl", 4000, frame(0, ball_x=1)) == [1, 95]
+
+
 def test_replays_and_results_as_json_files_give_the_rows_of_their_tables(spark, messy_tables, messy_logs, tmp_path):
     # The damage is made up for the test.
     refused = {'{"match_id": 1': "not one JSON object", '{"match_id": "x"}': "a field of the wrong type"}
