@@ -118,10 +118,10 @@ def render(turns: DataFrame, template: Template = Template(), turns_per_part: in
 
 
 def format_records(
-    records: DataFrame, template: Template = Template(), layouts: Sequence[Layout] = LAYOUTS
+    records: DataFrame, template: Template = Template(), layouts: Sequence[Layout] = LAYOUTS, out_dir: str | None = None
 ) -> DataFrame:
     """:func:`render` the :func:`~rallylab.llm.layouts.canonical_turns` of records of any of the ``layouts``."""
-    return render(canonical_turns(records, layouts), template)
+    return render(canonical_turns(records, layouts, out_dir), template)
 
 
 def read_back(formatted: DataFrame, template: Template = Template()) -> DataFrame:

@@ -4,17 +4,23 @@ A record's *fingerprint* is a hash of the paths of its nested fields. Each disti
 declarative :class:`Layout` once, and the fingerprint then selects the mapping for every record that has it.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import types as T
 
 from rallylab.operators.relational import join_lookup
-from rallylab.workspace import materialize
+from rallylab.sources.tables import publish
+from rallylab.workspace import materialize, run_folder
 
 _NODES = "array<struct<path: string, value: variant>>"
+_VARIANT_SCALARS = (
+    *(T.StringType, T.CharType, T.VarcharType, T.NumericType, T.BooleanType, T.BinaryType),
+    *(T.DateType, T.TimestampType, T.TimestampNTZType, T.VariantType),
+)
 
 
 def _get(value: Column, path: str, data_type: str) -> Column:
@@ -100,14 +106,42 @@ LAYOUTS = (
 )
 
 
+def _like_json(value: Column, kind: T.DataType) -> Column | None:
+    """A value without the parts that a variant cannot hold; None if nothing is left."""
+    if _fits_variant(kind):
+        return value
+    if isinstance(kind, T.StructType):
+        numbered = value.cast(T.StructType([T.StructField(f"_{at}", part.dataType) for at, part in enumerate(kind)]))
+        firsts = {name: kind.names.index(name) for name in kind.names}
+        parts = {name: _like_json(numbered[f"_{at}"], kind[at].dataType) for name, at in firsts.items()}
+        kept = [part.alias(name) for name, part in parts.items() if part is not None]
+        return F.when(value.isNotNull(), F.struct(*kept)) if kept else None
+    if isinstance(kind, T.ArrayType) and _like_json(value[0], kind.elementType) is not None:
+        return F.transform(value, lambda element: _like_json(element, kind.elementType))
+    return value.cast("string") if isinstance(kind, T.NullType) else None
+
+
+def _fits_variant(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return len(set(kind.names)) == len(kind) and all(_fits_variant(part.dataType) for part in kind)
+    if isinstance(kind, T.MapType):
+        return isinstance(kind.keyType, T.StringType) and _fits_variant(kind.valueType)
+    return _fits_variant(kind.elementType) if isinstance(kind, T.ArrayType) else isinstance(kind, _VARIANT_SCALARS)
+
+
 def as_records(rows: DataFrame, id_col: str = "conv_id", record_col: str | None = None) -> DataFrame:
     """``conv_id`` and a variant ``record``, so that tables of any shape can be put together with a union.
 
     The record is the JSON text, struct or variant in ``record_col``, or else the whole row. Bad JSON gives null.
+    Fields that no layout could read, such as vectors and maps with numbers as keys, are left out, and of fields
+    with one name only the first counts.
     """
     chosen = rows.select(F.col(id_col), F.col(record_col) if record_col else F.struct("*")).toDF("conv_id", "record")
-    convert = {StringType: F.try_parse_json, StructType: F.to_variant_object}
-    return chosen.withColumn("record", convert.get(type(chosen.schema["record"].dataType), F.col)("record"))
+    record, kind = F.col("record"), chosen.schema["record"].dataType
+    if isinstance(kind, T.StructType):
+        readable = _like_json(record, kind)
+        record = F.parse_json(F.lit("{}")) if readable is None else F.to_variant_object(readable)
+    return chosen.withColumn("record", F.try_parse_json(record) if isinstance(kind, T.StringType) else record)
 
 
 def _children(node: Column) -> Column:
@@ -151,19 +185,31 @@ def census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame
     return shapes.select(F.xxhash64("paths").alias("fingerprint"), "*", F.coalesce(*fitting).alias("layout"))
 
 
-def with_layouts(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Every record with its ``fingerprint`` and ``layout``. Those with a null layout need a mapping of their own."""
-    known = materialize(census(records, layouts).select("fingerprint", "layout").dropna())
+def with_layouts(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, out_dir: str | None = None) -> DataFrame:
+    """Every record with its ``fingerprint`` and ``layout``.
+
+    Those with a null layout need a mapping of their own. They are saved in the table ``quarantine`` of ``out_dir``,
+    or else of the shared folder, and a warning tells how many they are and where.
+    """
+    shapes = materialize(census(records, layouts).select("fingerprint", "layout", "records"))
     marked = records.select("conv_id", "record", F.xxhash64(_paths(layouts)).alias("fingerprint"))
-    return join_lookup(marked, known, ["fingerprint"], spread_by="conv_id")
+    matched = join_lookup(marked, shapes.drop("records").dropna(), ["fingerprint"], spread_by="conv_id")
+
+    unknown = shapes.where(F.isnull("layout")).agg(F.sum("records")).first()[0]
+    path = f"{run_folder(records.sparkSession, out_dir)}/quarantine"
+    if unknown or out_dir:
+        publish(matched.where(F.isnull("layout") & bool(unknown)).drop("layout"), path)
+    if unknown:
+        logging.getLogger(__name__).warning("%d chat records fit no layout and were set aside in %s.", unknown, path)
+    return matched
 
 
-def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, out_dir: str | None = None) -> DataFrame:
     """``conv_id``, ``turn``, ``role``, ``text`` and ``layout`` of every turn in the records of :func:`as_records`.
 
     Null roles and texts become empty; null ids and positions stay null. Extra fields and columns are ignored, and
-    repeated records repeat their turns. A record that is null or fits no layout gives no turn; :func:`census` and
-    :func:`with_layouts` show these.
+    repeated records repeat their turns. A record that is null or fits no layout gives no turn, and is counted and
+    quarantined by :func:`with_layouts`.
     """
     record, name = F.col("record"), F.col("layout")
     turns = [
@@ -174,7 +220,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         for layout in layouts
     ]
     return (
-        with_layouts(records, layouts)
+        with_layouts(records, layouts, out_dir)
         .select("conv_id", "layout", F.coalesce(*starts).cast("long").alias("start"), F.posexplode(F.coalesce(*turns)))
         .select("conv_id", F.try_add("start", "pos").alias("turn"), "col.*", "layout")
     )

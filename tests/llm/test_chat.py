@@ -6,8 +6,11 @@ import random
 from itertools import groupby
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from rallylab.llm import chat, layouts
+from rallylab.sources.tables import read_published
 from tests.llm.corpora import in_order, plan_of, table
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -41,6 +44,28 @@ def test_fingerprints_select_the_layout(spark):
     assert sum(row.records for row in census if row.layout is None) == 4
 
 
+def test_columns_that_no_variant_can_hold_are_left_out(spark):
+    odd = "map(1, 'x') AS numbered", "INTERVAL 1 DAY AS pause", "NULL AS nothing", "1 AS twice", "2 AS twice"
+    message = "array(struct('user' AS role, 'q' AS content, map(1, 2) AS scores)) AS messages"
+    rows = spark.range(1).selectExpr("id AS conv_id", message, "array(map(1, 2)) AS `Messages.x`", *odd)
+    records = layouts.as_records(rows.withColumn("embedding", array_to_vector(F.array(F.lit(0.5)))))
+    assert [row.text for row in chat.format_records(records).collect()] == ["<turn>user\nq</turn>\n"]
+
+
+def test_unknown_layouts_are_counted_and_quarantined(spark, tmp_path, caplog):
+    known = table(spark, [(1, 0, "user", "q")], TURNS)
+    misspelt = table(spark, [(2, 0, "user", "q"), (2, 1, "assistant", "a")], TURNS).withColumnRenamed("text", "Text")
+
+    def formatted_and_quarantined(records):
+        formatted = chat.format_records(records, out_dir=str(tmp_path)).collect()
+        aside = read_published(spark, f"{tmp_path}/quarantine").selectExpr("variant_get(record, '$.Text', 'string')")
+        return [row.conv_id for row in formatted], sorted(text for (text,) in aside.collect())
+
+    assert formatted_and_quarantined(layouts.as_records(known).union(layouts.as_records(misspelt))) == ([1], ["a", "q"])
+    assert formatted_and_quarantined(layouts.as_records(known)) == ([1], [])
+    assert caplog.text.count("2 chat records fit no layout") == caplog.text.count("fit no layout") == 1
+
+
 def test_a_declared_layout_and_template_for_typed_rows(spark):
     rows = table(spark, [(1, {"ask": "<|end|>", "say": "é\\"})], "conv_id int, data struct<ask: string, say: string>")
     layout = layouts.Layout("own", [layouts.Says("user", "data.ask"), layouts.Says("assistant", "data.say")])
