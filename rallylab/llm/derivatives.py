@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rallylab.llm import warc
 from rallylab.llm.texts import slabs
-from rallylab.llm.web_pages import Response, by_name, header_fields, parse_page
+from rallylab.llm.web_pages import Response, by_name, header_fields
 
 COPIED_HEADERS = ("WARC-Target-URI", "WARC-Date")
 
@@ -26,6 +26,7 @@ _REFERENCES = {
     "WARC-Refers-To": "warc-record-id",
     "WARC-Source-Block-Digest": "warc-block-digest",
     "WARC-Source-Payload-Digest": "warc-payload-digest",
+    "WARC-Truncated": "warc-truncated",
 }
 _HTML_TYPES = ("", "text/html", "application/xhtml+xml")
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
@@ -44,19 +45,30 @@ def _matches(digest: str | None, content: bytes) -> bool | None:
     return value == actual.hex() or value == base64.b32encode(actual).decode().lower().rstrip("=")
 
 
-def _extract(response: Response) -> tuple[str | None, dict]:
+def _extract(response: Response, max_inflated_bytes: int | None) -> tuple[str | None, dict]:
     """The text of a response, if it has one, and what else the metadata says about its content."""
+    is_html = response.media_type in _HTML_TYPES
+    if not (is_html or response.media_type.startswith("text/")):
+        return None, {}
     try:
-        if response.media_type in _HTML_TYPES:
-            page = parse_page(response.text())
-            return page.text, {"Title": page.title, "Metas": page.metas, "Links": page.links}
-        return response.text() if response.media_type.startswith("text/") else None, {}
+        content = response.content(max_inflated_bytes)
     except ValueError as error:
         return None, {"Error": str(error)}
-
-
-def derive(head: str, block: bytes, copied: Sequence[str] = COPIED_HEADERS) -> Iterator[tuple[str, bytes]]:
-    """Head and block of the records that are derived from one response."""
+    flaws = {"Error": content.flaw} if content.flaw else {}
+    if not is_html:
+        return content.text(), flaws
+    page = content.page()
+    return page.text, {"Title": page.title, "Metas": page.metas, "Links": page.links, **flaws}
+
+
+def derive(
+    head: str,
+    block: bytes,
+    error: str | None = None,
+    copied: Sequence[str] = COPIED_HEADERS,
+    max_inflated_bytes: int | None = None,
+) -> Iterator[tuple[str, bytes]]:
+    """Head and block of the records that are derived from one response, which was read with this ``error``."""
     fields, response = header_fields(head), Response(block)
     source = by_name(fields)
     checks = {
@@ -71,6 +83,9 @@ def derive(head: str, block: bytes, copied: Sequence[str] = COPIED_HEADERS) -> I
     source["warc-record-id"] = source.get("warc-record-id") or record_id("response")
     source["warc-block-digest"] = source.get("warc-block-digest") or _digest(block)
     source["warc-payload-digest"] = source.get("warc-payload-digest") or _digest(response.payload)
+    text, about_content = _extract(response, max_inflated_bytes)
+    if error or (text is not None and "Error" in about_content):
+        source.setdefault("warc-truncated", "unspecified")
     repeated = {name: name.lower() for name in copied} | _REFERENCES
     shared = "".join([f"{name}: {source[key]}\r\n" for name, key in repeated.items() if key in source])
 
@@ -81,7 +96,6 @@ def derive(head: str, block: bytes, copied: Sequence[str] = COPIED_HEADERS) -> I
             f"WARC-Block-Digest: {_digest(content)}\r\nContent-Type: {media_type}\r\nContent-Length: {len(content)}\r\n"
         ), content
 
-    text, about_content = _extract(response)
     conversion_id = None if text is None else record_id("conversion")
     metadata = {
         "WARC-Headers": fields,
@@ -90,6 +104,7 @@ def derive(head: str, block: bytes, copied: Sequence[str] = COPIED_HEADERS) -> I
         "Payload-Length": len(response.payload),
         **checks,
         **about_content,
+        **({"Record-Error": error} if error else {}),
         "Conversion-Record-ID": conversion_id,
     }
     yield record("metadata", record_id("metadata"), "application/json", json.dumps(metadata))
@@ -97,24 +112,35 @@ def derive(head: str, block: bytes, copied: Sequence[str] = COPIED_HEADERS) -> I
         yield record("conversion", conversion_id, "text/plain; charset=utf-8", text)
 
 
-def derive_records(records: DataFrame, copied: Sequence[str] = COPIED_HEADERS) -> DataFrame:
+def derive_records(
+    records: DataFrame,
+    copied: Sequence[str] = COPIED_HEADERS,
+    error_col: str | None = None,
+    max_inflated_bytes: int | None = None,
+) -> DataFrame:
     """The metadata and conversion records of every response among ``records``, with the headers ``copied`` from it.
 
     Other records, and rows with a null head, give nothing. Content that is not text, or cannot be unpacked, gives
     only metadata, in the latter case with an ``Error``. A null or empty block converts to an empty text, and a page
     of any length is converted whole. A missing id or digest is computed; a wrong digest is kept and reported in the
     metadata. Repeated rows give repeated, equal records. Other columns are ignored, and no rows give no rows.
+
+    Of a damaged or cut-off response, as much as is left is converted, and its derivatives say ``WARC-Truncated``.
+    ``error_col`` is where a reader has noted such damage. ``max_inflated_bytes`` guards against compression bombs in
+    untrusted crawls: if it is given, content that unpacks to more gives only metadata, whose ``Error`` says so.
     """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, "block"):
             responses = zip(*(column.to_numpy(zero_copy_only=False) for column in slab.columns))
-            heads, blocks = zip(*(record for head, block in responses for record in derive(head, block, copied)))
+            derived = (record for response in responses for record in derive(*response, copied, max_inflated_bytes))
+            heads, blocks = zip(*derived)
             yield pa.record_batch({"head": heads, "block": blocks})
 
     responses = records.where(F.lower(F.trim(warc.header("WARC-Type"))) == "response")
     readable = F.make_valid_utf8("head").alias("head"), F.coalesce("block", F.lit(b"")).alias("block")
-    return responses.select(*readable).mapInArrow(convert, warc.RECORDS)
+    error = (F.col(error_col) if error_col else F.lit(None)).cast("string").alias("error")
+    return responses.select(*readable, error).mapInArrow(convert, warc.RECORDS)
 
 
 def describe(derived: DataFrame) -> DataFrame:

@@ -195,15 +195,24 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every conversation as training text, with the spans that count towards the loss."""
-    return chat.format_records(layouts.as_records(read_corpus(spark, data_dir, "conversations")))
+def format_conversations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give every conversation as training text with its loss spans, and quarantine records of unknown layouts."""
+    records = layouts.as_records(read_corpus(spark, data_dir, "conversations"))
+    return chat.format_records(records, out_dir=out_dir)
 
 
-def derive_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the metadata and text records of the web archives in ``data_dir`` as new archives, and list these."""
-    records = warc.read_archives(warc.list_archives(spark, data_dir))
-    return warc.write_archives(derivatives.derive_records(records), run_folder(spark, out_dir))
+def derive_archives(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_inflated_bytes: int = 0
+) -> DataFrame:
+    """Write the metadata and text records of the web archives in ``data_dir`` as new archives, and list these.
+
+    What could not be read whole is listed in the table ``damage``. Unless ``max_inflated_bytes`` is 0, pages that
+    unpack to more get no text.
+    """
+    records, folder = warc.read_archives(warc.list_archives(spark, data_dir)), run_folder(spark, out_dir)
+    publish(warc.damage(records), f"{folder}/damage")
+    derived = derivatives.derive_records(records, error_col="error", max_inflated_bytes=max_inflated_bytes)
+    return warc.write_archives(derived, folder)
 
 
 JOBS = (

@@ -8,6 +8,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import chain
 
 import pyarrow as pa
@@ -24,8 +25,13 @@ GZIP_LEVEL = 1
 _READ = pa.schema({"head": pa.string(), "block": pa.binary(), "uri": pa.string(), "error": pa.string()})
 _VERSION = re.compile(rb"WARC/\d+\.\d+\r?\n")
 _LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r?\n", re.IGNORECASE)
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_DAMAGED = "damaged compression"
 _LONGEST_LINE = 1 << 20
+_STEP = 1 << 14
+_HELD_BACK = 64
+
+_Parsed = tuple[str | None, bytes | None, str | None]
 
 
 def header(name: str, head: Column | str = "head") -> Column:
@@ -42,30 +48,99 @@ def _read_block(stream: io.BufferedIOBase, length: int) -> bytes:
     return b"".join(parts)
 
 
-def parse_records(file: io.RawIOBase) -> Iterator[tuple[str | None, bytes | None, str | None]]:
-    """Head, block and error of every record in a plain or gzipped file. After damage it seeks the next record."""
-    stream = io.BufferedReader(file)
-    if stream.peek(2).startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
-    lost = False
-    try:
-        while line := stream.readline(_LONGEST_LINE):
-            if not _VERSION.fullmatch(line):
-                if line.strip() and not lost:
-                    lost = True
-                    yield None, None, "bytes outside a record"
+class _Members(io.RawIOBase):
+    """The content of a file's gzip members from ``start`` on. It ends with the first that is ``damaged_at`` a place.
+
+    The end of a member is held back until its checksum is known, so the damage shows before its record is complete.
+    """
+
+    def __init__(self, file: io.RawIOBase, start: int):
+        self.damaged_at: int | None = None
+        self._pieces, self._piece = filter(None, self._inflate(file, start)), memoryview(b"")
+
+    def _inflate(self, file: io.RawIOBase, start: int) -> Iterator[bytes]:
+        file.seek(start)
+        data = b""
+        while self.damaged_at is None and (data := data or file.read(_STEP)):
+            if not (data := data.lstrip(b"\0")):
                 continue
-            lines = [line]
-            while (line := stream.readline(_LONGEST_LINE)).strip(b"\r\n"):
-                lines.append(line)
-            head = b"".join(lines)
-            length = _LENGTH.search(head)
-            lost = not length
-            block = _read_block(stream, int(length[1])) if length else None
-            error = "no content length" if lost else "cut off" if len(block) < int(length[1]) else None
-            yield head.decode(errors="replace"), block, error
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield None, None, "damaged compression"
+            start, member, held = file.tell() - len(data), zlib.decompressobj(zlib.MAX_WBITS + 16), b""
+            with suppress(zlib.error):
+                while not member.eof and (data := data or file.read(_STEP)):
+                    held += member.decompress(data)
+                    data = member.unused_data
+                    if not member.eof:
+                        yield held[:-_HELD_BACK]
+                        held = held[-_HELD_BACK:]
+            self.damaged_at = None if member.eof else start
+            yield held
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        piece = self._piece or memoryview(next(self._pieces, b""))
+        size = min(len(piece), len(buffer))
+        buffer[:size], self._piece = piece[:size], piece[size:]
+        return size
+
+
+def _find_member(file: io.RawIOBase, start: int) -> int | None:
+    """The first place from ``start`` on that looks like the beginning of a gzip member."""
+    while True:
+        file.seek(start)
+        data = file.read(_STEP)
+        if (found := data.find(_GZIP_MAGIC)) >= 0:
+            return start + found
+        if len(data) < len(_GZIP_MAGIC):
+            return None
+        start += len(data) - len(_GZIP_MAGIC) + 1
+
+
+def _plain_records(content: io.RawIOBase) -> Iterator[_Parsed]:
+    stream = io.BufferedReader(content, _STEP)
+    while line := stream.readline(_LONGEST_LINE):
+        if not _VERSION.fullmatch(line):
+            if line.strip():
+                yield None, None, "bytes outside a record"
+            continue
+        lines = [line]
+        while (line := stream.readline(_LONGEST_LINE)).strip(b"\r\n"):
+            lines.append(line)
+        head = b"".join(lines)
+        length = _LENGTH.search(head)
+        block = _read_block(stream, int(length[1])) if length else None
+        error = "no content length" if not length else "cut off" if len(block) < int(length[1]) else None
+        yield head.decode(errors="replace"), block, error
+
+
+def _gzipped_records(file: io.RawIOBase) -> Iterator[_Parsed]:
+    start = 0
+    while start is not None:
+        members, error = _Members(file, start), None
+        for head, block, error in _plain_records(members):
+            error = error if members.damaged_at is None else _DAMAGED
+            yield head, block, error
+        if members.damaged_at is None:
+            return
+        if error != _DAMAGED:
+            yield None, None, _DAMAGED
+        start = _find_member(file, members.damaged_at + 1)
+
+
+def parse_records(file: io.RawIOBase, name: str = "") -> Iterator[_Parsed]:
+    """Head, block and error of every record in a plain or gzipped file.
+
+    After damage it seeks the next record, or the next gzip member. A record comes with as much as is left of it,
+    and a stretch of unreadable bytes is reported once. Where the very first bytes are damaged, ``name`` tells the kind.
+    """
+    opening, after_damage = file.read(len(_GZIP_MAGIC)), False
+    is_gzipped = opening == _GZIP_MAGIC or (name.endswith(".gz") and opening != b"WAR")
+    file.seek(0)
+    for head, block, error in _gzipped_records(file) if is_gzipped else _plain_records(file):
+        if head or not after_damage:
+            yield head, block, error
+        after_damage = error is not None
 
 
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -81,7 +156,7 @@ def read_archives(listing: DataFrame) -> DataFrame:
         for uri in chain.from_iterable(batch["uri"].to_pylist() for batch in batches):
             with open_file(uri) as file:
                 rows, size = [], 0
-                for head, block, error in parse_records(file):
+                for head, block, error in parse_records(file, uri):
                     rows.append((head, block, uri, error))
                     size += len(head or "") + len(block or b"")
                     if size >= SLAB_BYTES:
@@ -93,6 +168,11 @@ def read_archives(listing: DataFrame) -> DataFrame:
     return task_per_file(listing.select("uri")).mapInArrow(read, f"{RECORDS}, uri string, error string")
 
 
+def damage(records: DataFrame) -> DataFrame:
+    """The ``error`` and ``uri`` of all damage in what :func:`read_archives` gives, with the ``record_id`` if known."""
+    return records.where(F.isnotnull("error")).select("uri", header("WARC-Record-ID").alias("record_id"), "error")
+
+
 def write_archives(
     records: DataFrame, path: str, bytes_per_file: int = BYTES_PER_FILE, gzip_level: int = GZIP_LEVEL
 ) -> DataFrame:

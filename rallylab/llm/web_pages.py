@@ -2,12 +2,15 @@
 
 import codecs
 import html
+import io
+import math
 import re
 import zlib
 from typing import NamedTuple
 
-MAX_INFLATED_BYTES = 1 << 28
-
+_COMPRESSIONS = ("gzip", "x-gzip", "deflate")
+_GZIP_MAGIC = b"\x1f\x8b"
+_INFLATE_STEP = 1 << 14
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _FIELD = re.compile(r"\n([^:\r\n]+):[ \t]*([^\r\n]*)")
 _STATUS = re.compile(r"HTTP/[\d.]+ +(\d{3})")
@@ -53,6 +56,33 @@ def _joined_chunks(body: bytes) -> bytes:
     return b"".join(chunks) if chunks else body
 
 
+def _inflate(packed: bytes, limit: float) -> tuple[bytes, str | None]:
+    """All that can be unpacked of gzip members, or of a zlib or bare deflate stream, and the flaw that ended it."""
+    opening = int.from_bytes(packed[:2], "big")
+    is_zlib = opening >> 8 & 15 == zlib.DEFLATED and opening % 31 == 0
+    window = zlib.MAX_WBITS + 32 if is_zlib or packed.startswith(_GZIP_MAGIC) else -zlib.MAX_WBITS
+    content, member, place = io.BytesIO(), zlib.decompressobj(window), 0
+    while place < len(packed) and (not member.eof or packed.startswith(_GZIP_MAGIC, place)):
+        member, step = zlib.decompressobj(window) if member.eof else member, packed[place : place + _INFLATE_STEP]
+        try:
+            content.write(member.decompress(step))
+        except zlib.error:
+            return content.getvalue(), "compressed content is damaged"
+        if content.tell() > limit:
+            raise ValueError(f"content unpacks to more than {limit} bytes")
+        place += len(step) - len(member.unused_data)
+    return content.getvalue(), None if member.eof or not packed else "compressed content is cut off"
+
+
+def _codec(charset: str | None) -> str | None:
+    """The name under which Python can decode any bytes in a charset; None if it cannot."""
+    try:
+        b"\xff".decode(charset or "", "replace")
+        return codecs.lookup(charset).name
+    except (LookupError, TypeError, ValueError):
+        return None
+
+
 class Response:
     """An HTTP response. A block that does not start like one is all payload."""
 
@@ -66,29 +96,16 @@ class Response:
         self.payload = _joined_chunks(body) if "chunked" in self._headers.get("transfer-encoding", "").lower() else body
         self.media_type = self._headers.get("content-type", "").partition(";")[0].strip().lower()
 
-    def _content(self) -> bytes:
-        coding = self._headers.get("content-encoding", "").lower()
-        if coding in ("", "identity"):
-            return self.payload
-        if coding in ("gzip", "x-gzip", "deflate"):
-            for window in (zlib.MAX_WBITS + 32, -zlib.MAX_WBITS):
-                try:
-                    content = zlib.decompressobj(window).decompress(self.payload, MAX_INFLATED_BYTES)
-                except zlib.error:
-                    continue
-                if len(content) < MAX_INFLATED_BYTES:
-                    return content
-        raise ValueError(f"cannot undo content encoding {coding}")
-
-    def text(self) -> str:
-        """The content, by its byte order mark, the header's charset, the page's own or else as UTF-8."""
-        content = self._content()
-        marked = next((name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)), None)
-        named = _CHARSET.search(f"{self._headers.get('content-type', '')} {content[:1024].decode('latin-1')}")
-        try:
-            return content.decode(marked or (named[1] if named else "utf-8"), "replace")
-        except (LookupError, UnicodeError):
-            return content.decode(errors="replace")
+    def content(self, max_inflated_bytes: int | None = None) -> "Content":
+        """The payload without its content encoding. Raises ValueError if there is no way to get at it."""
+        coding, data, flaw = self._headers.get("content-encoding", "").lower(), self.payload, None
+        if coding in _COMPRESSIONS:
+            data, flaw = _inflate(self.payload, max_inflated_bytes or math.inf)
+        if (flaw and not data) or coding not in ("", "identity", *_COMPRESSIONS):
+            raise ValueError(f"cannot undo content encoding {coding}")
+        marked = next((name for mark, name in _BYTE_ORDER_MARKS.items() if data.startswith(mark)), None)
+        named = _CHARSET.search(self._headers.get("content-type", ""))
+        return Content(data, marked or _codec(named and named[1]), flaw)
 
 
 class Page(NamedTuple):
@@ -127,3 +144,29 @@ def parse_page(source: str) -> Page:
             lines[-1].append(text)
             lines += [[line] for line in more]
     return Page("\n".join(filter(None, [_plain("".join(line)) for line in lines if line])), title, metas, links)
+
+
+def _declared_charset(page: Page) -> str | None:
+    """A page whose tags could be read as UTF-8 is not in UTF-16 or UTF-32, whatever they say."""
+    for meta in page.metas:
+        named = meta.get("http-equiv", "").lower() == "content-type" and _CHARSET.search(meta.get("content", ""))
+        if codec := _codec(named[1] if named else meta.get("charset")):
+            return None if codec.startswith("utf") else codec
+    return None
+
+
+class Content(NamedTuple):
+    """What a response carries: its ``charset`` by byte order mark or header, and the ``flaw`` that cut it short."""
+
+    data: bytes
+    charset: str | None
+    flaw: str | None
+
+    def text(self) -> str:
+        return self.data.decode(self.charset or "utf-8", "replace")
+
+    def page(self) -> Page:
+        """Without a charset the page is read as UTF-8, and again if a meta tag anywhere in it names another."""
+        page = parse_page(self.text())
+        declared = None if self.charset else _declared_charset(page)
+        return parse_page(self.data.decode(declared, "replace")) if declared else page

@@ -5,12 +5,16 @@ import gzip
 import hashlib
 import io
 import json
+import random
 import runpy
+import zlib
+from html.parser import HTMLParser
 
 import pytest
 
-from rallylab.llm import derivatives, warc, web_pages
-from tests.llm.corpora import in_order, table
+from rallylab.llm import derivatives, queries, warc, web_pages
+from rallylab.sources.tables import read_published
+from tests.llm.corpora import in_order, prose, table
 
 PAGE = (
     '<!DOCTYPE html><html><head><title> A &amp; B </title><meta name=robots content="none"><style>p{}</style>'
@@ -57,6 +61,13 @@ def test_unclosed_markup_takes_linear_time(opening):
         (b"2\r\nab\r\n1;x=y\r\nc\r\n0\r\n\r\n", ["Transfer-Encoding: chunked"], "abc"),
         (b"<p>joined", ["Transfer-Encoding: chunked"], "joined"),
         (gzip.compress(b"<p>packed"), ["Content-Encoding: gzip"], "packed"),
+        (gzip.compress(b"<p>two") + gzip.compress(b" parts") + b"\r\n", ["Content-Encoding: gzip"], "two parts"),
+        (zlib.compress(b"<p>wrapped"), ["Content-Encoding: deflate"], "wrapped"),
+        (zlib.compress(b"<p>bare")[2:-4], ["Content-Encoding: deflate"], "bare"),
+        (b"x", ["Content-Encoding: unknown"], None),
+        (f"ж<!--{' ' * 5000}--><meta charset=koi8-r>".encode("koi8-r"), [], "ж"),
+        (b"\xe9<meta http-equiv=Content-Type content='text/html; charset=latin1'>", [], "é"),
+        ("é<script>charset='koi8-r'</script><meta charset=hex><meta charset=utf-16>".encode(), [], "é"),
         (b"a <b>", ["Content-Type: text/plain"], "a <b>"),
         (b"\x89PNG", ["Content-Type: image/png"], None),
         (b"\xff\xff", ["Content-Encoding: gzip"], None),
@@ -110,6 +121,82 @@ def test_damage_is_reported_and_reading_goes_on():
     assert errors(b"") == []
 
 
+def archived(number, body):
+    head, block = response(number, body)
+    return head.encode() + b"\r\n" + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("words", [20, 40_000])
+@pytest.mark.parametrize("damaged, place", [(3, -6), (3, -1), (3, 0), (3, 200), (0, 0), (99, 200), (3, None)])
+def test_one_damaged_member_costs_one_record(words, damaged, place):
+    chance = random.Random(words)
+    members = [gzip.compress(archived(n, prose(chance, words if n == damaged else 50).encode())) for n in range(100)]
+    broken = bytearray(members[damaged])
+    if place is None:
+        del broken[len(broken) // 2 :]
+    else:
+        broken[place] ^= 0x55
+    members[damaged] = broken
+
+    found = list(warc.parse_records(io.BytesIO(b"".join(members) + bytes(99)), "crawl.warc.gz"))
+
+    whole = [head.encode() + b"\r\n" + block + b"\r\n\r\n" for head, block, error in found if not error]
+    assert whole == [gzip.decompress(member) for member in members if member is not broken]
+    assert len(found) == 100 and found[damaged][2] == "damaged compression"
+
+
+def test_a_cut_off_body_is_converted_as_far_as_it_goes_and_marked():
+    text = " ".join(prose(random.Random(0), 20_000).split())
+    record = response(1, gzip.compress(text.encode())[:9000], "Content-Encoding: gzip")
+    about, converted = derived(*record)
+    assert about["Error"] == "compressed content is cut off" and 9000 < len(converted) and text.startswith(converted)
+    assert all("WARC-Truncated: unspecified\r\n" in head for head, _ in derivatives.derive(*record))
+
+
+def test_unpacking_has_a_limit_only_on_request():
+    size = (1 << 28) + (1 << 24)
+    record = response(1, gzip.compress(b" " * (1 << 24), 1) * 17, "Content-Encoding: gzip")
+    assert len(web_pages.Response(record[1]).content().data) == size
+    [(_, metadata)] = derivatives.derive(*record, max_inflated_bytes=1000)
+    assert json.loads(metadata)["Error"] == "content unpacks to more than 1000 bytes"
+
+
+def test_the_job_lists_damage_and_marks_what_it_derives_from_it(spark, tmp_path):
+    (tmp_path / "crawl").mkdir()
+    (tmp_path / "crawl" / "a.warc").write_bytes(archived(1, b"<p>whole") + archived(2, b"<p>cut off")[:-8])
+    (tmp_path / "crawl" / "b.warc.gz").write_bytes(b"noise" + gzip.compress(archived(3, b"<p>found")))
+
+    written = warc.read_archives(queries.derive_archives(spark, f"{tmp_path}/crawl", f"{tmp_path}/out"))
+
+    texts = derivatives.describe(written).where("warc_type = 'conversion'").collect()
+    assert {row.content: "WARC-Truncated" in row.head for row in texts} == {"whole": False, "cut": True, "found": False}
+    listed = sorted(read_published(spark, f"{tmp_path}/out/damage").collect())
+    assert [row[1:] for row in listed] == [("<urn:test:2>", "cut off"), (None, "damaged compression")]
+
+
+class VisibleText(HTMLParser):
+    def __init__(self, page):
+        super().__init__()
+        self.text, self.hidden = "", False
+        self.feed(page)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self.hidden = tag in ("script", "style", "title")
+
+    def handle_endtag(self, tag):
+        self.hidden = False
+
+    def handle_data(self, data):
+        self.text += "" if self.hidden else data
+
+
+def test_sample_pages_show_what_the_standard_parser_finds(spark, small_logs):
+    pages = [row.html for row in queries.read_corpus(spark, small_logs, "pages").dropna().collect()]
+    converted = ["".join(derived(*response(1, page.encode()))[1].split()) for page in [PAGE, *pages]]
+    assert len(pages) > 10 and converted == ["".join(VisibleText(page).text.split()) for page in [PAGE, *pages]]
+
+
 def test_archives_are_derived_from_the_command_line(spark, tmp_path, monkeypatch):
     head, block = response(1, PAGE.encode())
     (tmp_path / "crawl").mkdir()
