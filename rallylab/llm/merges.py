@@ -13,10 +13,11 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 
-from rallylab.llm.texts import offsets_of
+from rallylab.llm.texts import offsets_of, runs
 
 _EMPTY = -1
 _NEVER = np.iinfo(np.int32).max
+_MATCHES_IN_STEP = 16
 _LONGEST_IN_STEP = 64
 
 
@@ -71,21 +72,38 @@ class Merges:
         self._token_at = np.full(size + len(edges), _EMPTY, np.int32)
         self._token_at[list(ends)] = list(ends.values())
 
+    def _longest(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The longest token at each of the ``starts`` that stays within its word, and where it ends."""
+        nodes = symbols[starts]
+        found, matched_to, walking, places = nodes.astype(np.int32), starts + 1, np.arange(len(starts)), starts + 1
+        while len(walking):
+            nodes = self._child(nodes, symbols.take(places, mode="clip"))
+            go_on = (nodes != _EMPTY) & (places < ends[walking])
+            nodes, walking, places = nodes[go_on], walking[go_on], places[go_on] + 1
+            tokens = self._token_at[nodes]
+            whole = tokens != _EMPTY
+            found[walking[whole]], matched_to[walking[whole]] = tokens[whole], places[whole]
+        return found, matched_to
+
     def propose(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The slots of the greedy longest matches through every word. All words take one step at a time."""
+        """The slots of the greedy longest matches through every word.
+
+        All words take one step at a time. The few that are left after many steps are matched at all their remaining
+        places at once, and the matches that follow one another are then picked out.
+        """
         slots = np.full(len(symbols), _EMPTY, np.int32)
-        starts, ends = offsets[:-1], offsets[1:]
-        while len(starts):
-            nodes = slots[starts] = symbols[starts]
-            matched_to, walking, places = starts + 1, np.arange(len(starts)), starts + 1
-            while len(walking):
-                nodes = self._child(nodes, symbols.take(places, mode="clip"))
-                go_on = (nodes != _EMPTY) & (places < ends[walking])
-                nodes, walking, places = nodes[go_on], walking[go_on], places[go_on] + 1
-                tokens = self._token_at[nodes]
-                whole = tokens != _EMPTY
-                slots[starts[walking[whole]]], matched_to[walking[whole]] = tokens[whole], places[whole]
-            starts, ends = matched_to[matched_to < ends], ends[matched_to < ends]
+        starts, ends, steps = offsets[:-1], offsets[1:], 0
+        while len(starts) and steps < _MATCHES_IN_STEP:
+            slots[starts], matched_to = self._longest(symbols, starts, ends)
+            starts, ends, steps = matched_to[matched_to < ends], ends[matched_to < ends], steps + 1
+
+        places = runs(starts, ends - starts)
+        tokens, matched_to = self._longest(symbols, places, np.repeat(ends, ends - starts))
+        lengths, picked, at = (matched_to - places).tolist(), [], 0
+        while at < len(lengths):
+            picked.append(at)
+            at += lengths[at]
+        slots[places[picked]] = tokens[picked]
         return slots
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray, before: np.ndarray | int = _NEVER) -> np.ndarray:
@@ -159,17 +177,13 @@ class Merges:
     def encode(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of words that are given as adjoining, non-empty runs of ``symbols``, and their offsets.
 
-        A very long word is all but sure to fail, and would hold up the others, so it is merged at once.
+        Every word is proposed and verified. Of those that fail, long ones would hold up the matrix and go to a heap.
         """
-        lengths = np.diff(offsets)
-        short = lengths <= _LONGEST_IN_STEP
-        in_short, short_offsets = np.repeat(short, lengths), offsets_of(lengths[short])
-        slots, failing = np.full(len(symbols), _EMPTY, np.int32), np.zeros(len(lengths), bool)
-        slots[in_short] = proposal = self.propose(symbols[in_short], short_offsets)
-        failing[short] = self.failing_words(proposal, short_offsets)
+        slots, starts, lengths = self.propose(symbols, offsets), offsets[:-1], np.diff(offsets)
+        failing, long = self.failing_words(slots, offsets), lengths > _LONGEST_IN_STEP
 
         slots[np.repeat(failing, lengths)] = _EMPTY
-        self._merge_in_step(symbols, offsets[:-1][failing], lengths[failing], slots)
-        for word in map(slice, offsets[:-1][~short], offsets[1:][~short]):
+        self._merge_in_step(symbols, starts[failing & ~long], lengths[failing & ~long], slots)
+        for word in map(slice, starts[failing & long], offsets[1:][failing & long]):
             slots[word] = self._merge_alone(symbols[word].tolist())
         return slots[slots != _EMPTY], offsets_of(slots != _EMPTY)[offsets]
