@@ -232,7 +232,8 @@ def mix(
     of ``text``, whatever its length, and ``total`` to the size of all documents. The same ``seed`` gives the same mix.
 
     Every row gets a row. Without a source it belongs to the source null; with a size of null or 0 it is not taken.
-    Repeated rows and rows with a null id count like any other. Other columns are ignored, and no rows give no rows.
+    Repeated rows and rows with a null id count like any other, and ties between equally suitable documents go by
+    their seeded order. Other columns are ignored, and no rows give no rows.
     The flow is solved in one place, so more than ``MAX_PATTERNS`` distinct patterns are an error.
     """
     spark, names = docs.sparkSession, F.col(source_col)

@@ -62,6 +62,30 @@ def test_sites_decide_doubtful_documents_and_sparse_sites_shrink(at_scale):
     assert scores[3] == pytest.approx(np.mean([evidence > 0 for *_, evidence in rows]), abs=0.002)
 
 
+def test_posteriors_equal_a_plain_nested_analysis_of_variance(at_scale):
+    chance, (hosts, paths, docs) = np.random.default_rng(1), (6, 4, 10)
+    evidence = sum(chance.standard_normal(shape) for shape in [(hosts, 1, 1), (hosts, paths, 1), (hosts, paths, docs)])
+    rows = [(number, str(at[0]), str(at[1]), value) for number, (at, value) in enumerate(np.ndenumerate(evidence))]
+    judged = table(at_scale, rows, "doc_id bigint, host string, path string, evidence double")
+
+    # With equally large sites, the variance of each level follows from the textbook mean squares.
+    good = 1 / (1 + np.exp(-evidence))
+    path_means = good.mean(axis=2)
+    noise, among_paths = good.var(axis=2, ddof=1).mean(), path_means.var(axis=1, ddof=1).mean()
+    path_variance, host_variance = among_paths - noise / docs, path_means.mean(axis=1).var(ddof=1) - among_paths / paths
+    expected = []
+    for host, path, doc in np.ndindex(good.shape):
+        means = [(good.sum() + 0.5) / (good.size + 1), *np.delete(path_means[host], path)]
+        host_rate = np.average(means, weights=[1 / host_variance] + [1 / among_paths] * (paths - 1))
+        others = [host_rate, *np.delete(good[host, path], doc)]
+        path_rate = np.average(others, weights=[1 / path_variance] + [1 / noise] * (docs - 1))
+        odds = path_rate / (1 - path_rate) * np.exp(evidence[host, path, doc])
+        expected.append((host_rate, path_rate, odds / (1 + odds)))
+
+    found = quality.combine_with_sites(judged, 0.5).orderBy("doc_id").select("host_rate", "path_rate", "score")
+    assert np.allclose(found.collect(), expected)
+
+
 def test_sites_that_do_not_differ_count_for_nothing(spark):
     rows = [(0, host, path, evidence) for host in "abc" for path in "xy" for evidence in (9.0, 9.0, 9.0, -9.0)]
     rates = quality.combine_with_sites(table(spark, rows, EVIDENCE), 0.75)
@@ -88,6 +112,29 @@ def test_quality_of_odd_documents(spark):
     }
 
 
+def test_the_network_equals_a_plain_gru_with_attention():
+    chance, hidden = np.random.default_rng(2), 3
+    shapes = {name: values.shape for name, values in recurrent.initial_parameters(4, hidden, chance).items()}
+    weights = {name: chance.normal(size=shape) for name, shape in shapes.items()}
+    windows = chance.normal(size=(5, 7, 4))
+
+    def read(direction, words):
+        state, states = np.zeros(hidden), []
+        for word in words:
+            given = np.split(weights["input"][direction] @ word + weights["gate_bias"][direction, :, 0], 3)
+            carried = np.split(weights["state"][direction] @ state, 3)
+            reset, update = (1 / (1 + np.exp(-given[gate] - carried[gate])) for gate in (0, 1))
+            states.append(state := update * state + (1 - update) * np.tanh(given[2] + reset * carried[2]))
+        return states
+
+    def logit(words):
+        states = np.hstack([read(0, words), read(1, words[::-1])[::-1]])
+        pooled = np.average(states, axis=0, weights=np.exp(states @ weights["attention"]))
+        return pooled @ weights["output"] + weights["output_bias"][0]
+
+    assert np.allclose(recurrent.Pass(weights, windows.swapaxes(0, 1)).logits, [*map(logit, windows)])
+
+
 def test_gradients_match_differences():
     chance = np.random.default_rng(16)
     initial = recurrent.initial_parameters(3, 2, chance)

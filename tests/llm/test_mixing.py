@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import product
+from itertools import cycle, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,3 +82,40 @@ def test_odd_documents(spark):
 def test_no_documents(spark):
     mixture = mixing.mix(table(spark, [], "doc_id bigint, text string, source string"), queries.cycled_weights)
     assert mixture.documents.collect() == mixture.sources.collect() == []
+
+
+def plain_selection(documents, quota):
+    """Go round the documents while half of the next fits, then add or drop the one that best closes the gap."""
+    copies, gap, sizes = dict.fromkeys(dict(documents), 0), quota, dict(documents)
+    for doc_id, size in cycle(documents):
+        if size // 2 >= gap:
+            break
+        copies[doc_id], gap = copies[doc_id] + 1, gap - size
+    movable = [key for key in sizes if (copies[key] * sum(sizes.values()) < quota if gap > 0 else copies[key])]
+    best = min(movable, key=lambda key: abs(sizes[key] - abs(gap)), default=None)
+    if best is not None and sizes[best] < 2 * abs(gap):
+        copies[best] += 1 if gap > 0 else -1
+    return copies
+
+
+def test_the_selection_equals_a_plain_walk_in_seeded_order(at_scale):
+    chance = random.Random(3)
+    rows = [(number, "aaaaaabbc"[number % 9], chance.randint(1, 400)) for number in range(300)]
+    docs = table(at_scale, rows, "doc_id bigint, source string, words bigint")
+
+    mixture = mixing.mix(docs, {"a": 1, "b": 2, "c": 1}, seed=5, size=F.col("words"))
+
+    shuffled = docs.orderBy(F.shiftrightunsigned(F.xxhash64(F.lit(5), "doc_id", "words"), 1)).collect()
+    expected = {}
+    for source, target in mixture.sources.select("source", "target").collect():
+        own = [(row.doc_id, row.words) for row in shuffled if row.source == source]
+        expected |= plain_selection(own, round(target))
+    assert dict(mixture.documents.select("doc_id", "copies").collect()) == expected
+    assert set(expected.values()) == {0, 1, 2, 3}
+
+
+def test_too_many_patterns_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_PATTERNS", 2)
+    docs = table(spark, [(1, "word", source) for source in "abc"], "doc_id int, text string, source string")
+    with pytest.raises(ValueError, match="more than 2 patterns"):
+        mixing.mix(docs, {})
