@@ -6,7 +6,8 @@ differ by at most one bit (Zhang et al., SSDBM 2013). The distinct fingerprints
 the variants finds the neighbouring cells, and their members are verified by full distance.
 
 Copies are reduced to one fingerprint first. A variant belongs to at most two cells, so the join has no hot key.
-A crowded cell is cut into blocks that are verified in many tasks, which pass on a spanning forest of their links.
+Small cells carry their members through the join and are verified in the JVM. A larger cell goes to NumPy once, with
+its neighbours. A crowded one is cut into blocks for many tasks, which pass on a spanning forest of their links.
 Cells fill up as the corpus grows, so two large blocks are first joined on parts of their remaining bits.
 """
 
@@ -31,6 +32,12 @@ MAX_DISTANCE = 4
 BLOCK_SIZE = 8192
 
 _CELL = ["segment", "value"]
+_BLOCK = [*_CELL, "block"]
+_VARIANT = ["wildcard", "variant"]
+# What a cell carries into the join: its size, its lowest fingerprint and, if it has a few, all of them.
+_CONTENT = ["size", "member", "few"]
+_SMALL_CELL = 16
+_MODEST_BLOCK = 256
 _PAIRS_AT_ONCE = 1 << 17
 # Looking up one candidate costs about as much as comparing this many fingerprints that lie side by side.
 _LOOKUP_COST = 8
@@ -76,28 +83,78 @@ def _segment_masks(max_distance: int) -> Column:
     return F.array(*[F.lit(mask).cast("long") for mask in masks.view(np.int64).tolist()])
 
 
+def _is_near(first: str, second: str, max_distance: int) -> Column:
+    return F.bit_count(F.col(first).bitwiseXOR(F.col(second))) <= max_distance
+
+
 def _cell_pairs(cells: DataFrame, max_distance: int) -> DataFrame:
-    """The cells that may hold a link: each with itself, and with those whose segment differs in one bit."""
+    """The cells that may hold a link: each with itself, and with those whose segment differs in one bit.
+
+    The ``host`` of a pair is no smaller than its ``guest``.
+    """
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("wildcard"))
     variants = (
         cells.withColumn("wildcard", F.explode(F.sequence(F.lit(0), F.lit(BITS - 1))))
         .where(F.getbit("segment", "wildcard") == 1)
-        .select("wildcard", F.col("value").bitwiseAND(F.bitwise_not(bit)).alias("variant"), "size", "member")
+        .select("wildcard", F.col("value").bitwiseAND(F.bitwise_not(bit)).alias("variant"), *_CONTENT)
     )
     is_set = F.getbit("member", "wildcard") == 1
-    others = variants.where(is_set).withColumnsRenamed({"size": "other_size", "member": "other_member"})
+    joined = variants.where(~is_set).alias("clear").join(variants.where(is_set).hint("merge").alias("set"), _VARIANT)
+    one, other = (F.struct(*[f"{side}.{name}" for name in _CONTENT]) for side in ("clear", "set"))
 
     # Most cells hold one fingerprint. Two such cells are verified by the join itself.
-    near = F.bit_count(F.col("member").bitwiseXOR(F.col("other_member"))) <= max_distance
-    neighbours = (
-        variants.where(~is_set)
-        .join(others.hint("merge"), ["wildcard", "variant"])
-        .where(near | (F.col("size") > 1) | (F.col("other_size") > 1))
-        .withColumn("segment", F.filter(_segment_masks(max_distance), lambda mask: mask.bitwiseAND(bit) != 0)[0])
-        .select("segment", "variant", "size", F.col("variant").bitwiseOR(bit), "other_size")
+    near = _is_near("clear.member", "set.member", max_distance)
+    segment = F.filter(_segment_masks(max_distance), lambda mask: mask.bitwiseAND(bit) != 0)[0]
+    neighbours = joined.where(near | (F.col("clear.size") > 1) | (F.col("set.size") > 1)).select(
+        segment, F.greatest(one, other), F.least(one, other)
+    )
+    selves = cells.where(F.col("size") > 1).select("segment", F.struct(*_CONTENT), F.struct(*_CONTENT))
+    return neighbours.union(selves).toDF("segment", "host", "guest")
+
+
+def _screen(pairs: DataFrame, max_distance: int) -> DataFrame:
+    """Verify pairs of small cells member by member, and keep their links as ``node`` and ``parent``.
+
+    Pairs whose host is too large to carry its members stay as they are, with null in these columns.
+    """
+    is_small = (F.col("host.size") == 1) | F.isnotnull("host.few")
+
+    def each_member(cell: str) -> Column:
+        return F.explode_outer(F.when(is_small, F.coalesce(f"{cell}.few", F.array(f"{cell}.member"))))
+
+    linked = _is_near("node", "parent", max_distance) & (F.col("node") != F.col("parent"))
+    compared = pairs.withColumn("node", each_member("host")).withColumn("parent", each_member("guest"))
+    return compared.where(F.isnull("node") | linked)
+
+
+def _tiles(pairs: DataFrame, blocks: DataFrame, block_size: int) -> DataFrame:
+    """Each block of a host with ``others`` to verify it against: all its modest guests at once, larger ones singly."""
+
+    def value(cell: str) -> Column:
+        return F.col(f"{cell}.member").bitwiseAND(F.col("segment"))
+
+    def each_block(size: str, first: Column) -> Column:
+        return F.explode(F.sequence(first.cast("long"), F.ceil(F.col(size) / block_size) - 1)).alias("block")
+
+    guests = pairs.select(
+        "segment",
+        value("guest").alias("value"),
+        each_block("guest.size", F.lit(0)),
+        value("host").alias("host_value"),
+        F.col("host.size").alias("host_size"),
+    )
+    is_own = F.col("value") == F.col("host_value")
+    alone = F.when(F.size("members") > _MODEST_BLOCK, F.struct("value", "block")).alias("alone")
+    host_block = each_block("host_size", F.when(is_own, F.col("block")).otherwise(0))
+    return (
+        guests.join(blocks, _BLOCK)
+        .select("segment", F.col("host_value").alias("value"), host_block, alone, "members")
+        .repartition(*_BLOCK)
+        .groupBy(*_BLOCK, "alone")
+        .agg(F.flatten(F.collect_list("members")).alias("others"))
+        .join(blocks, _BLOCK)
+        .select("members", "others")
     )
-    selves = cells.where(F.col("size") > 1).select(*_CELL, "size", "value", "size")
-    return neighbours.union(selves).toDF(*_CELL, "size", "other_value", "other_size")
 
 
 def _distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -151,39 +208,34 @@ def _verify(tiles: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[np.n
                     yield np.stack([end[linked] for end in np.broadcast_arrays(*ends)])
 
 
-def spanning_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Links that connect the ``distinct`` fingerprints just as all pairs within ``max_distance`` bits would."""
-    if not 0 <= max_distance < BITS:
-        raise ValueError(f"max_distance must be from 0 to {BITS - 1}.")
-
-    def block_count(size: str) -> Column:
-        return F.ceil(F.coalesce(size, F.lit(1)) / block_size)
-
-    def each_block(size: str, first: Column) -> Column:
-        return F.explode(F.sequence(first.cast("long"), block_count(size) - 1))
-
+def links_and_tiles(distinct: DataFrame, max_distance: int, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """The links between small cells, which the JVM finds, and the tiles in which Python has to look for all others."""
     members = distinct.select("fingerprint", F.explode(_segment_masks(max_distance)).alias("segment"))
     members = members.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("segment")))
-    cells = materialize(members.groupBy(*_CELL).agg(F.count("*").alias("size"), F.min("fingerprint").alias("member")))
-    crowded = materialize(cells.where(F.col("size") > block_size).drop("member"))
-    blocks = (
-        join_lookup(members, crowded, _CELL, spread_by="fingerprint")
-        .groupBy(*_CELL, F.pmod(F.xxhash64("fingerprint"), block_count("size")).alias("block"))
+    sizes = members.groupBy(*_CELL).agg(F.count("*").alias("size"), F.min("fingerprint").alias("member"))
+    crowded = materialize(sizes.where(F.col("size") > block_size))
+    block = F.coalesce(F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("size") / block_size)), F.lit(0))
+    blocks = materialize(
+        join_lookup(members, crowded.drop("member"), _CELL, spread_by="fingerprint")
+        .groupBy(*_CELL, block.alias("block"), F.isnull("size").alias("is_whole"))
         .agg(F.collect_list("fingerprint").alias("members"))
-        .hint("merge")
     )
 
-    first_other = F.when(F.col("value") == F.col("other_value"), F.col("block")).otherwise(0)
-    tiles = (
-        _cell_pairs(cells, max_distance)
-        .withColumn("block", each_block("size", F.lit(0)))
-        .join(blocks, [*_CELL, "block"])
-        .select("segment", "other_value", each_block("other_size", first_other), "members")
-        .toDF(*_CELL, "block", "others")
-        .join(blocks, [*_CELL, "block"])
-        .select("members", "others")
-    )
-    return tiles.mapInArrow(lambda batches: contract(_verify(batches, max_distance)), LINKS)
+    few = F.when(F.size("members").between(2, _SMALL_CELL), F.col("members"))
+    whole = blocks.where("is_whole").select(*_CELL, F.size("members").cast("long"), F.array_min("members"), few)
+    cells = whole.union(crowded.withColumn("few", F.lit(None))).toDF(*_CELL, *_CONTENT)
+    screened = materialize(_screen(_cell_pairs(cells, max_distance), max_distance))
+    tiles = _tiles(screened.where(F.isnull("node")), blocks.drop("is_whole").hint("merge"), block_size)
+    return screened.select("node", "parent").dropna(), tiles
+
+
+def spanning_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Links that connect the ``distinct`` fingerprints just as all pairs within ``max_distance`` bits would."""
+    if not 0 <= max_distance < BITS:
+        raise ValueError(f"max_distance must be from 0 to {BITS - 1}.")
+    links, tiles = links_and_tiles(distinct, max_distance, block_size)
+    verified = tiles.mapInArrow(lambda batches: contract(_verify(batches, max_distance)), LINKS)
+    return verified.union(links.select(F.greatest("node", "parent"), F.least("node", "parent")))
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:

@@ -4,8 +4,9 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from rallylab.llm import components, simhash
+from rallylab.llm import components, queries, simhash
 from tests.llm.corpora import in_order, prose, table
 
 
@@ -40,8 +41,23 @@ def test_odd_texts_match_the_plain_definition(spark):
     assert {row.component_id for row in found if row.doc_id in (12, 13)} == {12}
 
 
-@pytest.mark.parametrize("max_distance", [0, 4, 7])
-def test_crowded_cells_and_spread_differences_lose_no_link(at_scale, max_distance):
+def test_the_job_gives_fingerprints_in_hex(spark, small_logs):
+    prints = [(row.doc_id, plain_fingerprint(row.text)) for row in queries.read_corpus(spark, small_logs).collect()]
+    expected = [(doc_id, f"{value % 2**64:016x}", group) for doc_id, value, group in plain_groups(prints, 4)]
+    assert in_order(queries.near_duplicate_groups(spark, small_logs).collect()) == in_order(expected)
+
+
+def test_rows_sent_to_python_grow_no_faster_than_the_fingerprints(spark):
+    def rows_sent(count):
+        unrelated = spark.range(count).select(F.xxhash64("id").alias("fingerprint"))
+        return simhash.links_and_tiles(unrelated, 12, simhash.BLOCK_SIZE)[1].count()
+
+    # At this distance there are 4,096 cells. Few fingerprints leave them all small, and many fill them all.
+    assert [rows_sent(count) for count in (1000, 50_000)] == [0, 4096]
+
+
+@pytest.mark.parametrize("max_distance, block_size", [(0, 8), (4, 8), (7, 8), (4, 40)])
+def test_crowded_cells_and_spread_differences_lose_no_link(at_scale, max_distance, block_size):
     chance, values = random.Random(max_distance), []
 
     def flipped(value, count):
@@ -55,7 +71,7 @@ def test_crowded_cells_and_spread_differences_lose_no_link(at_scale, max_distanc
     prints = [*enumerate(np.array(values, np.uint64).view(np.int64).tolist())]
 
     rows = table(at_scale, prints, "doc_id bigint, fingerprint bigint")
-    found = simhash.group_fingerprints(rows, max_distance, block_size=8).collect()
+    found = simhash.group_fingerprints(rows, max_distance, block_size).collect()
 
     assert in_order(found) == in_order(plain_groups(prints, max_distance))
 
