@@ -4,25 +4,38 @@ The distance of a vector is its negated inner product with the query. Each dimen
 vector is approximated by its cell numbers, a few bits each. A scan of the approximations bounds every distance
 from both sides. Exact vectors are then read in the order of their lower bounds, until the next bound cannot
 displace the k-th result.
+
+Only the approximations are sent to the tasks of a search. Exact vectors lie in files of their own in the shared
+folder, of which a task reads just the pages that hold a candidate. Each of its shards has to beat the results so far.
 """
 
 import math
-from functools import partial
+import shutil
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from rallylab.llm import bitpack
-from rallylab.llm.saved import Arrays
-from rallylab.llm.shards import BLOCK_VALUES, SHARD_VALUES, Best, ShardedIndex, usable_vectors
+from rallylab.llm import bitpack, shards
+from rallylab.llm.saved import Arrays, pack_arrays, unpack_arrays
+from rallylab.llm.shards import BLOCK_VALUES, SHARD_VALUES, SHARDS_PER_TASK, Best, ShardedIndex
+from rallylab.llm.task_files import create_file, open_file
 from rallylab.llm.texts import runs
+from rallylab.sources import files
+from rallylab.sources.tables import VersionedFolder
+from rallylab.workspace import materialize, scratch_folder
 
 CELL_BITS = 5
 
 _MAX_SCORE = np.iinfo(np.int64).max
 _BOUNDS_AT_ONCE = 1 << 21
+_EXACT_TYPE = np.dtype("<i8")
+_PAGE_BYTES = 4096
 
 
 def fixed_point(vector: Column | str, scale: int) -> Column:
@@ -41,49 +54,80 @@ def approximate(ids: np.ndarray, vectors: np.ndarray, cell_bits: int = CELL_BITS
     return {"ids": ids, "cells": bitpack.pack(cells, cell_bits), "low": low, "high": high, "vectors": vectors}
 
 
+class ExactVectors:
+    """The matrix in a file. A page of it is read when one of its rows is first asked for; ``loaded`` marks these."""
+
+    def __init__(self, uri: str, size: int, length: int):
+        self._file, self._rows = open_file(uri), np.empty((size, length), _EXACT_TYPE)
+        self._per_page = max(_PAGE_BYTES // self._rows[0].nbytes, 1)
+        self.loaded = np.zeros(math.ceil(size / self._per_page), bool)
+
+    def __getitem__(self, rows: np.ndarray) -> np.ndarray:
+        pages = np.unique(rows // self._per_page)
+        pages = pages[~self.loaded[pages]]
+        for adjoining in filter(len, np.split(pages, np.flatnonzero(np.diff(pages) > 1) + 1)):
+            first = int(adjoining[0]) * self._per_page
+            wanted = self._rows[first : first + len(adjoining) * self._per_page]
+            wanted.flat = np.frombuffer(self._file.read_at(wanted.nbytes, first * wanted[0].nbytes), _EXACT_TYPE)
+        self.loaded[pages] = True
+        return self._rows[rows]
+
+
+class OpenShard:
+    """A shard with the cell of each vector unpacked, as its centre and radius. ``folder`` has its exact vectors."""
+
+    def __init__(self, stored: Arrays, folder: str | None = None):
+        self.ids, (cell_count, length) = stored["ids"], stored["low"].shape
+        cells = bitpack.unpack(stored["cells"], cell_count.bit_length() - 1, len(self.ids) * length)
+        low, high = (stored[end][cells.reshape(-1, length), np.arange(length)] for end in ("low", "high"))
+        self.centres, self.radii = (high + low) / 2, (high - low) / 2
+        self.extents = np.maximum(-low, high).max(axis=0)
+        self.vectors = ExactVectors(f"{folder}/{stored['file_name']}", *low.shape) if folder else stored["vectors"]
+
+
 class FileSearch(Best):
-    """The top scores of a block of queries in one shard. ``vectors_read`` counts the exact vectors it needed."""
+    """The top scores of a block of queries in one shard and among what they ``found`` before.
+
+    ``vectors_read`` counts the exact vectors that it needed.
+    """
 
-    def __init__(self, shard: Arrays, ids: np.ndarray, queries: np.ndarray, k: int):
+    def __init__(self, shard: OpenShard, ids: np.ndarray, queries: np.ndarray, k: int, found: Best | None = None):
         super().__init__(len(ids), k, -_MAX_SCORE)
+        if found:
+            self.ids, self.scores = found.ids, found.scores
         self.vectors_read = 0
         self._shard, self._query_ids, self._queries = shard, ids, queries
-        size, length = len(shard["ids"]), queries.shape[1]
-        cells = bitpack.unpack(shard["cells"], len(shard["low"]).bit_length() - 1, size * length).reshape(size, length)
-        low, high = (shard[end][cells, np.arange(length)] for end in ("low", "high"))
-        self._centres, self._radii = (high + low) / 2, (high - low) / 2
-        self._extents = np.maximum(-low, high).max(axis=0)
-        step = max(_BOUNDS_AT_ONCE // size, 1)
+        step = max(_BOUNDS_AT_ONCE // len(shard.ids), 1)
         for start in range(0, len(ids), step):
             self._refine(*self._filter(np.arange(start, min(start + step, len(ids)))))
 
     def _filter(self, asking: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query, row and lower bound of the vectors that are not surely beaten by ``k`` others, best bound first."""
         queries = self._queries[asking].astype(float)
-        largest = np.abs(queries) @ self._extents
+        largest = np.abs(queries) @ self._shard.extents
         if largest.max() >= _MAX_SCORE:
             raise OverflowError("Inner products may not fit in 64 bits; scale the vectors down.")
         rounding = largest * (queries.shape[1] + 4) * np.finfo(float).eps
-        centres, slack = -queries @ self._centres.T, np.abs(queries) @ self._radii.T + rounding[:, None]
-        own = self._query_ids[asking, None] == self._shard["ids"]
+        centres, slack = -queries @ self._shard.centres.T, np.abs(queries) @ self._shard.radii.T + rounding[:, None]
+        own = self._query_ids[asking, None] == self._shard.ids
         centres[own] = np.inf
         lower, upper = np.ceil(centres - slack), centres + slack
         last = min(self.k, upper.shape[1]) - 1
         upper.partition(last, axis=1)
-        query, row = np.nonzero((lower <= upper[:, last, None]) & ~own)
+        query, row = np.nonzero((lower <= np.minimum(upper[:, last], -self.scores[asking, -1])[:, None]) & ~own)
         bounds = lower[query, row]
         order = np.lexsort((bounds, query))
         return asking[query[order]], row[order], bounds[order]
 
     def _refine(self, query: np.ndarray, row: np.ndarray, lower: np.ndarray) -> None:
         """Read ``k`` candidates per query and step. Equal bounds are in order of id, so ties also end the search."""
-        ids = self._shard["ids"][row]
+        ids = self._shard.ids[row]
         _, cursors, counts = np.unique(query, return_index=True, return_counts=True)
         ends = cursors + counts
         while len(cursors):
             read = runs(cursors, np.minimum(ends - cursors, self.k))
             self.vectors_read += len(read)
-            scores = np.einsum("ij,ij->i", self._queries[query[read]], self._shard["vectors"][row[read]])
+            scores = np.einsum("ij,ij->i", self._queries[query[read]], self._shard.vectors[row[read]])
             self.offer(query[read], ids[read], scores)
 
             more = cursors + self.k < ends
@@ -96,7 +140,39 @@ class FileSearch(Best):
 def _integer_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     if not isinstance(rows.select(vector_col).schema[0].dataType.elementType, IntegralType):
         raise TypeError(f"{vector_col} must hold integers; convert it with fixed_point.")
-    return usable_vectors(rows, id_col, vector_col, "bigint")
+    return shards.once_per_id(shards.usable_vectors(rows, id_col, vector_col, "bigint"))
+
+
+@dataclass(frozen=True)
+class FileIndex(ShardedIndex):
+    """Shards of approximations, each of which names its file of exact vectors in ``folder``."""
+
+    folder: str
+
+    def save(self, path: str) -> None:
+        """Replace the index at ``path``, so that later runs can search it without building it again."""
+        spark, source = self.shards.sparkSession, self.folder
+
+        def copy_files(target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+                stored = unpack_arrays(row["arrays"][0].as_py())
+                name, copy = create_file(target, 0, ".vectors")
+                with copy, open_file(f"{source}/{stored['file_name']}") as original:
+                    shutil.copyfileobj(original, copy)
+                yield row.drop_columns("arrays").append_column("arrays", [pack_arrays(stored | {"file_name": name})])
+
+        def write(version: str) -> None:
+            copy_all = partial(copy_files, files.full_uri(spark, f"{version}/vectors"))
+            self.shards.mapInArrow(copy_all, self.shards.schema).write.parquet(f"{version}/shards")
+
+        VersionedFolder(spark, path).commit(write)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FileIndex":
+        version = VersionedFolder(spark, path).latest_path()
+        stored = spark.read.parquet(f"{version}/shards")
+        count = (stored.agg(F.max("shard")).first()[0] or 0) + 1
+        return cls(stored, count, files.full_uri(spark, f"{version}/vectors"))
 
 
 def build_index(
@@ -105,7 +181,7 @@ def build_index(
     vector_col: str = "embedding",
     cell_bits: int = CELL_BITS,
     shard_values: int = SHARD_VALUES,
-) -> ShardedIndex:
+) -> FileIndex:
     """Approximate every integer vector with ``cell_bits`` per dimension, in shards of about ``shard_values`` numbers.
 
     Rows with a null id, and vectors that are null, empty or hold a null, take no part; zero vectors do. Rows with
@@ -113,12 +189,23 @@ def build_index(
     """
     if not 1 <= cell_bits <= 8:
         raise ValueError("cell_bits must be from 1 to 8.")
-    build = partial(approximate, cell_bits=cell_bits)
-    return ShardedIndex.build(_integer_vectors(vectors, id_col, vector_col), build, shard_values)
+    folder = files.full_uri(vectors.sparkSession, scratch_folder(vectors.sparkSession))
+
+    def build(ids: np.ndarray, matrix: np.ndarray) -> Arrays:
+        stored, (name, file) = approximate(ids, matrix, cell_bits), create_file(folder, 0, ".vectors")
+        with file:
+            file.write(stored.pop("vectors").astype(_EXACT_TYPE).tobytes())
+        return stored | {"file_name": name}
+
+    # Shards are dealt by a hash of the id, so copies of one vector spread like any other rows.
+    single = materialize(_integer_vectors(vectors, id_col, vector_col))
+    count = shards.shards_needed(single, shard_values)
+    dealt = single.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(count)))
+    return FileIndex(shards.build_shards(dealt, count, build), count, folder)
 
 
 def top_products(
-    index: ShardedIndex,
+    index: FileIndex,
     queries: DataFrame,
     k: int,
     id_col: str = "vec_id",
@@ -131,4 +218,15 @@ def top_products(
     another id; if there are fewer than ``k``, all are returned. Ties go to the smaller id. An empty index or no
     queries give no rows. Products that could overflow 64 bits are an error and never a wrong score.
     """
-    return index.search(_integer_vectors(queries, id_col, vector_col), FileSearch, k, "bigint", block_values)
+    if k < 1:
+        raise ValueError("k must be at least 1.")
+
+    def search(held: list[OpenShard], ids: np.ndarray, vectors: np.ndarray) -> Best:
+        return reduce(lambda found, shard: FileSearch(shard, ids, vectors, k, found), held, None)
+
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(index.shard_count / SHARDS_PER_TASK), min(index.shard_count, cores))
+    every_task = F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))
+    sent = _integer_vectors(queries, id_col, vector_col).withColumn("task", every_task)
+    open_shard = partial(OpenShard, folder=index.folder)
+    return shards.best_per_query(index.search(sent, F.col("shard") % tasks, tasks, open_shard, search, block_values), k)

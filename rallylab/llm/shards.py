@@ -1,21 +1,20 @@
-"""What the vector searches share: an index of bounded shards, which blocks of queries are sent to.
+"""What the vector searches share: an index of bounded shards, which queries are sent to.
 
-Shards and blocks are dealt by a hash of the id, so copies of one vector spread like any other rows. A task holds
-a few shards and streams the blocks past them, so a query is shuffled, and gives ``k`` results, once per task.
+A task holds a few shards and streams blocks of queries past them, so a query is shuffled, and gives ``k`` results,
+once per task that it visits.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallylab.llm.saved import Arrays, pack_arrays, unpack_arrays
-from rallylab.sources.tables import publish, read_published
 from rallylab.workspace import materialize
 
 SHARD_VALUES = 1 << 21
@@ -57,20 +56,36 @@ def usable_vectors(rows: DataFrame, id_col: str, vector_col: str, element: str)
     return usable.select(F.col(id_col).cast("long"), F.col(vector_col).cast(f"array<{element}>")).toDF("id", "vector")
 
 
-def _in_groups(vectors: DataFrame, values: int, least: int, build: Callable[..., Arrays]) -> tuple[DataFrame, int]:
-    """Deal vectors into groups of about ``values`` numbers, each saved by ``build`` as one row per vector length."""
-    single = materialize(vectors.groupBy("id").agg(F.min("vector").alias("vector")))
-    count = max(math.ceil((single.agg(F.sum(F.size("vector"))).first()[0] or 0) / values), least)
+def once_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("id").agg(F.min("vector").alias("vector"))
+
+
+def shards_needed(vectors: DataFrame, shard_values: int) -> int:
+    """It follows from the data alone and not from the cluster."""
+    return max(math.ceil((vectors.agg(F.sum(F.size("vector"))).first()[0] or 0) / shard_values), MIN_SHARDS)
+
+
+def as_matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def build_shards(dealt: DataFrame, count: int, build: Callable[[np.ndarray, np.ndarray], Arrays]) -> DataFrame:
+    """Store what ``build`` makes of the ids and vectors of each ``shard``, as one row per vector length."""
 
     def save(key: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("id")
-        matrix = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        packed = pack_arrays(build(ids=rows["id"].to_numpy(), vectors=matrix))
+        packed = pack_arrays(build(rows["id"].to_numpy(), as_matrix(rows["vector"].combine_chunks())))
         return pa.table({"shard": [key[0]], "length": [key[1]], "arrays": [packed]})
 
-    dealt = single.withColumns({"shard": F.pmod(F.xxhash64("id"), F.lit(count)), "length": F.size("vector")})
-    groups = dealt.repartition(count, "shard").groupBy("shard", "length")
-    return groups.applyInArrow(save, "shard bigint, length int, arrays binary"), count
+    keyed = dealt.select("id", "vector", F.col("shard").cast("int"), F.size("vector").alias("length"))
+    groups = keyed.repartition(max(count, 1), "shard").groupBy("shard", "length")
+    return materialize(groups.applyInArrow(save, "shard int, length int, arrays binary"))
+
+
+def best_per_query(found: DataFrame, k: int) -> DataFrame:
+    ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = found.select("query_id", F.row_number().over(ranking).alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 @dataclass(frozen=True)
@@ -80,65 +95,41 @@ class ShardedIndex:
     shards: DataFrame
     shard_count: int
 
-    @classmethod
-    def build(cls, vectors: DataFrame, build: Callable[..., Arrays], shard_values: int) -> "ShardedIndex":
-        """Index ``vectors`` in shards, whose number follows from the data alone and not from the cluster."""
-        shards, count = _in_groups(vectors, shard_values, MIN_SHARDS, build)
-        return cls(materialize(shards), count)
-
-    def save(self, path: str) -> None:
-        """Replace the index at ``path``, so that later runs can search it without building it again."""
-        publish(self.shards, path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ShardedIndex":
-        shards = read_published(spark, path)
-        return cls(shards, (shards.agg(F.max("shard")).first()[0] or 0) + 1)
-
     def search(
         self,
-        queries: DataFrame,
-        search_shard: Callable[[Arrays, np.ndarray, np.ndarray, int], Best],
-        k: int,
-        score_type: str,
-        block_values: int = BLOCK_VALUES,
+        sent: DataFrame,
+        task_of_shard: Column,
+        tasks: int,
+        open_shard: Callable[[Arrays], object],
+        search_shards: Callable[[list, np.ndarray, np.ndarray], Best],
+        block_values: int,
     ) -> DataFrame:
-        """Search every shard with every block of queries, and rank the ``k`` best of all shards for each query."""
-        if k < 1:
-            raise ValueError("k must be at least 1.")
+        """``query_id``, ``vec_id`` and ``score`` of what each query finds in the ``task`` that it is ``sent`` to."""
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held: dict[int, list[Arrays]] = {}
-            for is_block, length, saved in (row for batch in batches for row in zip(*batch.columns)):
-                shards, arrays = held.setdefault(length.as_py(), []), unpack_arrays(saved.as_py())
-                if not is_block.as_py():
-                    shards.append(arrays)
-                elif shards:
-                    ids, vectors = arrays["ids"], arrays["vectors"]
-                    best = reduce(Best.merge, (search_shard(shard, ids, vectors, k) for shard in shards))
-                    found = best.scores > best.lowest
-                    asked = np.repeat(ids, found.sum(axis=1))
-                    yield pa.record_batch({"query_id": asked, "vec_id": best.ids[found], "score": best.scores[found]})
+            held: dict[int, list] = {}
+            for batch in batches:
+                for length, saved in zip(*batch.select(["length", "arrays"]).drop_null().columns):
+                    held.setdefault(length.as_py(), []).append(open_shard(unpack_arrays(saved.as_py())))
+                queries = batch.select(["length", "id", "vector"]).drop_null()
+                for length in held.keys() & set(queries["length"].unique().to_pylist()):
+                    alike, step = queries.filter(pc.equal(queries["length"], length)), max(block_values // length, 1)
+                    for block in (alike[start : start + step] for start in range(0, len(alike), step)):
+                        ids = block["id"].to_numpy()
+                        best = search_shards(held[length], ids, as_matrix(block["vector"]))
+                        found = best.scores > best.lowest
+                        columns = np.repeat(ids, found.sum(axis=1)), best.ids[found], best.scores[found]
+                        yield pa.record_batch(list(columns), ["query_id", "vec_id", "score"])
 
         # A fixed number of tasks, because the work in a shard is far greater than its bytes suggest.
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        tasks = max(math.ceil(self.shard_count / SHARDS_PER_TASK), min(self.shard_count, cores))
-        blocks, _ = _in_groups(queries, block_values, 1, dict)
-        sent = blocks.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-        dealt = self.shards.withColumn("task", (F.col("shard") % tasks).cast("int"))
         work = (
-            dealt.withColumn("is_block", F.lit(False))
-            .unionByName(sent.withColumn("is_block", F.lit(True)))
+            self.shards.select(task_of_shard.cast("int").alias("task"), "length", "arrays")
+            .unionByName(sent.select("task", F.size("vector").alias("length"), "id", "vector"), True)
             .repartitionById(tasks, "task")
-            .sortWithinPartitions("is_block")
-            .select("is_block", "length", "arrays")
-        )
-        ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return (
-            work.mapInArrow(apply, f"query_id bigint, vec_id bigint, score {score_type}")
-            .select("query_id", F.row_number().over(ranking).alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
+            .sortWithinPartitions(F.isnull("arrays"))
         )
+        score_type = sent.schema["vector"].dataType.elementType.simpleString()
+        return work.mapInArrow(apply, f"query_id bigint, vec_id bigint, score {score_type}")
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:

@@ -6,21 +6,35 @@ times ``relaxation``, exceeds the distance of the k-th neighbour so far. A relax
 
 How much relaxation the data bear depends on their dimension. So every tree measures its recall against the exact
 result for some of its own vectors, and keeps the highest factor that reaches a target.
+
+The shards are themselves cut by the top levels of such a tree, into *regions*. A query searches its own region first,
+and is then sent only to those that the same relaxed bound cannot rule out.
 """
 
 import math
-from functools import partial
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallylab.llm.saved import Arrays
-from rallylab.llm.shards import BLOCK_VALUES, SHARD_VALUES, Best, ShardedIndex, usable_vectors
+from rallylab.llm import shards
+from rallylab.llm.saved import Arrays, load_model, save_model
+from rallylab.llm.shards import BLOCK_VALUES, SHARD_VALUES, SHARDS_PER_TASK, Best, ShardedIndex, as_matrix
+from rallylab.llm.texts import offsets_of, runs
+from rallylab.sources.tables import VersionedFolder
+from rallylab.workspace import materialize
 
 LEAF_SIZE = 64
 TARGET_RECALL = 0.96
+SAMPLE_VALUES = 1 << 20
 
+_TOP = "vantage-point"
+_MOST_SAMPLED, _SAMPLE_PER_REGION = 1 << 14, 16
+_ROUTED_AT_ONCE = 1024
 _VANTAGE_TRIALS = 8
 _RELAXATIONS = (1.5, 2, 3, 4, 5, 6, 8, 12)
 _PROBES, _PROBE_NEIGHBOURS = 128, 10
@@ -129,8 +143,120 @@ def tuned_tree(ids: np.ndarray, vectors: np.ndarray, leaf_size: int, target_reca
     return tree | {"relaxation": np.array(chosen)}
 
 
+def _region_bounds(top: Arrays, vectors: np.ndarray) -> np.ndarray:
+    """For each vector and region, a distance that no vector of the region is nearer than. Its own region has 0."""
+    vectors, norms = _rescaled(vectors)
+    beyond = _distance(vectors / norms[:, None] @ top["vantage"].T) - top["borders"]
+    bounds = np.zeros((len(vectors), 1))
+    while (nodes := bounds.shape[1]) < len(top["borders"]):
+        level = beyond[:, nodes : 2 * nodes]
+        bounds = np.stack([np.maximum(bounds, level), np.maximum(bounds, -level)], axis=2).reshape(len(vectors), -1)
+    return bounds
+
+
+def _grow_top(sample: np.ndarray, regions: int, target_recall: float) -> Arrays:
+    """The levels above the shards, and the ``relaxation`` at which they use up a quarter of the tolerated misses."""
+    tree = grow_tree(np.arange(len(sample)), sample, max(math.ceil(len(sample) / regions), _SAMPLE_PER_REGION))
+    top = {"vantage": tree["vantage"], "borders": (tree["shells"][::2, 1] + tree["shells"][1::2, 0]) / 2}
+
+    units = tree["vectors"] / tree["norms"][:, None]
+    probes = units[:: math.ceil(len(units) / (2 * _PROBES))]
+    distances = _distance(probes @ units.T)
+    nearest = np.argsort(distances, axis=1)[:, : _PROBE_NEIGHBOURS + 1]
+    homes = _region_bounds(top, units[nearest.ravel()]).argmin(axis=1).reshape(nearest.shape)
+    bounds = np.take_along_axis(_region_bounds(top, probes), homes, axis=1)
+    tightness = bounds / (np.take_along_axis(distances, nearest, axis=1) + _DISTANCE_MARGIN)
+    tolerated = np.quantile(tightness, 1 - (1 - target_recall) / 4)
+    return top | {"relaxation": 1 / np.clip(tolerated, 1 / _RELAXATIONS[-1], 1)}
+
+
+def _regions(top: Arrays, choose: Callable[[np.ndarray, np.ndarray], np.ndarray], score: Column) -> Column:
+    """The regions that ``choose`` marks, from a row's bounds and ``score``. Null for a vector of an unusual length."""
+
+    def apply(vectors: pa.Array, scores: pa.Array) -> pa.Array:
+        usual = vectors.is_valid().to_numpy(zero_copy_only=False)
+        counts, chosen = np.zeros(len(vectors), int), [np.zeros(0, int)]
+        for rows in filter(len, np.array_split(np.flatnonzero(usual), 1 + len(vectors) // _ROUTED_AT_ONCE)):
+            marked = choose(_region_bounds(top, as_matrix(vectors.take(rows))), scores.to_numpy()[rows])
+            counts[rows] = marked.sum(axis=1)
+            chosen.append(marked.nonzero()[1])
+        regions = np.concatenate(chosen).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets_of(counts), regions, mask=pa.array(~usual))
+
+    vector = F.when(F.size("vector") == top["vantage"].shape[1], F.col("vector"))
+    return F.arrow_udf(apply, "array<int>")(vector, score)
+
+
+def _at_home(vectors: DataFrame, top: Arrays) -> DataFrame:
+    """Store the vectors with their ``region``. Those of unusual lengths share one after all others."""
+    nearest = _regions(top, lambda bounds, _: np.arange(bounds.shape[1]) == bounds.argmin(axis=1)[:, None], F.lit(0.0))
+    return materialize(vectors.withColumn("region", F.coalesce(F.get(nearest, 0), F.lit(len(top["borders"])))))
+
+
+def _look_up(values: np.ndarray, index: Column) -> Column:
+    return F.get(F.lit(values.astype(np.int32)), index)
+
+
+@dataclass(frozen=True)
+class TreeIndex(ShardedIndex):
+    """Trees under a ``top``, which also has the number of ``shards`` of each region."""
+
+    top: Arrays
+
+    def save(self, path: str) -> None:
+        """Replace the index at ``path``, so that later runs can search it without building it again."""
+
+        def write(version: str) -> None:
+            self.shards.write.parquet(f"{version}/shards")
+            save_model(self.shards.sparkSession, f"{version}/top", _TOP, self.top)
+
+        VersionedFolder(self.shards.sparkSession, path).commit(write)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TreeIndex":
+        version = VersionedFolder(spark, path).latest_path()
+        top = load_model(spark, f"{version}/top", _TOP)
+        return cls(spark.read.parquet(f"{version}/shards"), int(top["shards"].sum()), top)
+
+    def search_regions(self, visits: DataFrame, k: int, relaxation: float | None, block_values: int) -> DataFrame:
+        """What each query finds in the shards of its ``region``."""
+
+        def search(trees: list[Arrays], ids: np.ndarray, vectors: np.ndarray) -> Best:
+            return reduce(Best.merge, (TreeSearch(tree, ids, vectors, k, relaxation) for tree in trees))
+
+        counts, region = self.top["shards"], F.col("region")
+        firsts = offsets_of(-(-counts // SHARDS_PER_TASK))
+        task_of_shard = np.repeat(firsts[:-1], counts) + runs(np.zeros_like(counts), counts) // SHARDS_PER_TASK
+        tasks = F.sequence(_look_up(firsts, region), _look_up(firsts, region + 1) - 1)
+        sent = visits.where(_look_up(counts, region) > 0).withColumn("task", F.explode(tasks))
+        held_by = _look_up(task_of_shard, F.col("shard"))
+        return self.search(sent, held_by, max(int(firsts[-1]), 1), dict, search, block_values)
+
+    def further_visits(self, queries: DataFrame, found: DataFrame, k: int, relaxation: float | None) -> DataFrame:
+        """Each query with every other ``region`` that may hold something nearer than the ``k`` it has ``found``."""
+        factor = relaxation or float(self.top["relaxation"])
+
+        def within_reach(bounds: np.ndarray, scores: np.ndarray) -> np.ndarray:
+            return (bounds - _DISTANCE_MARGIN) * factor <= _distance(scores)[:, None]
+
+        last = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"), "score")
+        reached = _regions(self.top, within_reach, F.coalesce("score", F.lit(-math.inf)))
+        others = F.explode(F.array_remove(reached, F.col("region"))).alias("region")
+        return queries.join(last, "id", "left").select("id", "vector", others)
+
+
 def _directions(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    return usable_vectors(rows, id_col, vector_col, "double").where(F.exists("vector", lambda x: x != 0))
+    usable = shards.usable_vectors(rows, id_col, vector_col, "double")
+    return shards.once_per_id(usable.where(F.exists("vector", lambda x: x != 0)))
+
+
+def _sample(vectors: DataFrame, values: int) -> np.ndarray:
+    """A seeded sample of about that many numbers, from the vectors of the commonest length."""
+    length = vectors.agg(F.mode(F.size("vector"), True)).first()[0]
+    if not length:
+        return np.ones((1, 1))
+    drawn = vectors.where(F.size("vector") == length).orderBy(F.xxhash64("id"))
+    return as_matrix(drawn.limit(min(math.ceil(values / length), _MOST_SAMPLED)).toArrow()["vector"].combine_chunks())
 
 
 def build_index(
@@ -140,18 +266,30 @@ def build_index(
     leaf_size: int = LEAF_SIZE,
     target_recall: float = TARGET_RECALL,
     shard_values: int = SHARD_VALUES,
-) -> ShardedIndex:
-    """Put every vector into the tree of one shard of about ``shard_values`` numbers.
+    sample_values: int = SAMPLE_VALUES,
+) -> TreeIndex:
+    """Put every vector into the tree of one shard of at most about ``shard_values`` numbers.
+
+    The regions are fitted on a sample of ``sample_values`` numbers. One that is too large for a shard, as when many
+    rows are copies, is dealt to several by a hash of the id.
 
     Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite number, take no part.
     Rows with the same id count once, by their lowest vector. Other columns are ignored.
     """
-    grow = partial(tuned_tree, leaf_size=leaf_size, target_recall=target_recall)
-    return ShardedIndex.build(_directions(vectors, id_col, vector_col), grow, shard_values)
+    single = materialize(_directions(vectors, id_col, vector_col))
+    top = _grow_top(_sample(single, sample_values), shards.shards_needed(single, shard_values), target_recall)
+    placed, counts, region = _at_home(single, top), np.zeros(len(top["borders"]) + 1, int), F.col("region")
+    for number, values in placed.groupBy(region).agg(F.sum(F.size("vector"))).collect():
+        counts[number] = math.ceil(values / shard_values)
+
+    shard = _look_up(offsets_of(counts), region) + F.pmod(F.xxhash64("id"), _look_up(counts, region))
+    grow, count = partial(tuned_tree, leaf_size=leaf_size, target_recall=target_recall), int(counts.sum())
+    trees = shards.build_shards(placed.withColumn("shard", shard), count, grow)
+    return TreeIndex(trees, count, top | {"shards": counts})
 
 
 def nearest(
-    index: ShardedIndex,
+    index: TreeIndex,
     queries: DataFrame,
     k: int,
     relaxation: float | None = None,
@@ -163,9 +301,12 @@ def nearest(
 
     Queries take part by the rules of :func:`build_index`. They meet the vectors of their own length and with
     another id; if there are fewer than ``k``, all are returned. Ties go to the smaller id. An empty index or
-    no queries give no rows. A given ``relaxation`` replaces the one that each tree was tuned to; 1 is exact.
+    no queries give no rows. A given ``relaxation`` replaces those that the index was tuned to; 1 is exact.
     """
-    if relaxation is not None and relaxation < 1:
-        raise ValueError("relaxation must be at least 1.")
-    search = partial(TreeSearch, relaxation=relaxation)
-    return index.search(_directions(queries, id_col, vector_col), search, k, "double", block_values)
+    if k < 1 or (relaxation is not None and relaxation < 1):
+        raise ValueError("k and relaxation must be at least 1.")
+    placed = _at_home(_directions(queries, id_col, vector_col), index.top)
+    search = partial(index.search_regions, k=k, relaxation=relaxation, block_values=block_values)
+    nearby = materialize(shards.best_per_query(search(placed), k))
+    farther = search(index.further_visits(placed, nearby, k, relaxation))
+    return shards.best_per_query(nearby.drop("rank").union(farther), k)

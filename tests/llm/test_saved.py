@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 
 from rallylab.llm import approximation_files, quality, queries, toxicity, vantage_trees
-from rallylab.llm.shards import ShardedIndex
 from tests.llm.corpora import in_order, table
 
 VECTORS = "vec_id bigint, embedding array<bigint>"
@@ -44,5 +43,5 @@ def test_a_saved_index_finds_the_same(spark, tmp_path, build, search, count):
     vectors = table(spark, enumerate(np.random.default_rng(8).integers(1, 99, (count, 6))), VECTORS)
     built = build(vectors)
     built.save(str(tmp_path))
-    found = search(ShardedIndex.load(spark, str(tmp_path)), vectors, 3).collect()
+    found = search(type(built).load(spark, str(tmp_path)), vectors, 3).collect()
     assert in_order(found) == in_order(search(built, vectors, 3).collect()) and len(found) == 3 * count

@@ -4,7 +4,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from rallylab.llm import approximation_files, bitpack, queries, shards, vantage_trees
+from rallylab.llm import approximation_files, bitpack, queries, saved, shards, vantage_trees
 from tests.llm.corpora import in_order, table
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -73,6 +73,37 @@ def test_default_relaxation_reaches_the_recall(spark, length):
     assert shards.recall(found, table(spark, truth, "query_id bigint, vec_id bigint")) >= 0.9
 
 
+def test_queries_of_clustered_vectors_skip_most_shards(spark, monkeypatch):
+    chance, visits, search_regions = np.random.default_rng(9), [], vantage_trees.TreeIndex.search_regions
+    values = chance.standard_normal((100, 64))[chance.integers(100, size=12_000)] + chance.normal(0, 0.3, (12_000, 64))
+    cosines = values[::50] @ values.T / np.linalg.norm(values, axis=1)
+    truth = {(50 * query, key) for query, keys in enumerate(np.argsort(-cosines)[:, 1:6].tolist()) for key in keys}
+    vectors = table(spark, enumerate(values), VECTORS)
+    index = vantage_trees.build_index(vectors, shard_values=32_000)
+
+    def counted(index, sent, **options):
+        visits.extend(index.top["shards"][row.region] for row in sent.select("region").collect())
+        return search_regions(index, sent, **options)
+
+    def neighbours(relaxation):
+        found = vantage_trees.nearest(index, vectors.where("vec_id % 50 = 0"), 5, relaxation)
+        return set(found.select("query_id", "vec_id").collect())
+
+    assert neighbours(1) == truth
+    monkeypatch.setattr(vantage_trees.TreeIndex, "search_regions", counted)
+    recall, visited = len(neighbours(None) & truth) / len(truth), sum(visits) / len(cosines) / index.shard_count
+    assert recall >= 0.9 and visited < 1 / 3
+
+
+def test_the_job_finds_the_neighbours_of_the_sample(spark, sample_logs):
+    rows = queries.read_corpus(spark, sample_logs, "embeddings").select("vec_id", "embedding").collect()
+    exact = {row[::2]: row[3] for row in brute_force(rows, [key for key, _ in rows if key % 50 == 0], cosine, 5)}
+    found = {row[::2]: row.score for row in queries.nearest_neighbours(spark, sample_logs).collect()}
+    shared = exact.keys() & found.keys()
+    assert len(found) == len(exact) and len(shared) >= 0.9 * len(exact)
+    assert all(found[pair] == pytest.approx(exact[pair], abs=1e-14) for pair in shared)
+
+
 def test_top_products_are_exact(at_scale, rows):
     rows = rows + [(910, [0.0] * 6)]
     vectors = table(at_scale, rows + rows[:20] + UNUSABLE, VECTORS, clashing=True)
@@ -96,6 +127,26 @@ def test_results_stay_exact_when_a_task_holds_several_shards(spark, rows):
     assert sorted(map(tuple, found)) == brute_force(whole, range(0, 600, 50), product, 12)
 
 
+def in_memory(ids, vectors):
+    return approximation_files.OpenShard(approximation_files.approximate(ids, vectors))
+
+
+def test_exact_vectors_stay_in_their_files_but_for_the_pages_of_candidates(spark):
+    values = np.floor(np.random.default_rng(7).standard_normal((16_000, 64)) * 64).astype(np.int64)
+    index = approximation_files.build_index(table(spark, enumerate(values), "vec_id bigint, embedding array<bigint>"))
+    stored = [row.arrays for row in index.shards.collect()]
+    opened = [approximation_files.OpenShard(saved.unpack_arrays(arrays), index.folder) for arrays in stored]
+
+    found = None
+    for shard in opened:
+        found = approximation_files.FileSearch(shard, np.array([-1]), -values[:1], 5, found)
+
+    assert found.ids[0].tolist() == np.argsort(values @ values[0], kind="stable")[:5].tolist()
+    assert sum(map(len, stored)) < values.nbytes / 7
+    loaded = [shard.vectors.loaded.mean() for shard in opened]
+    assert np.mean(loaded) < 0.1 and loaded[-1] < loaded[0] / 2
+
+
 @pytest.mark.parametrize("scale", [2, 50, 100_000_000])
 def test_few_exact_vectors_are_read(scale):
     vectors = np.floor(np.random.default_rng(6).standard_normal((3000, 16)) * scale).astype(np.int64)
@@ -103,7 +154,7 @@ def test_few_exact_vectors_are_read(scale):
     ids = np.arange(len(vectors))
     scores = np.where(ids[:100, None] == ids, -(1 << 62), vectors[:100] @ vectors.T)
 
-    search = approximation_files.FileSearch(approximation_files.approximate(ids, vectors), ids[:100], vectors[:100], 10)
+    search = approximation_files.FileSearch(in_memory(ids, vectors), ids[:100], vectors[:100], 10)
 
     assert np.array_equal(search.ids, np.argsort(-scores, kind="stable")[:, :10])
     assert search.vectors_read < 0.1 * scores.size
@@ -112,7 +163,7 @@ def test_few_exact_vectors_are_read(scale):
 def test_overflow_is_an_error():
     ids, vectors = np.arange(2), np.full((2, 2), 1 << 40)
     with pytest.raises(OverflowError):
-        approximation_files.FileSearch(approximation_files.approximate(ids, vectors), ids, vectors, 1)
+        approximation_files.FileSearch(in_memory(ids, vectors), ids, vectors, 1)
 
 
 @pytest.mark.parametrize("count", [0, 1])
