@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylab.llm.recurrent import Adam, Parameters, Pass, initial_parameters, sigmoid
@@ -31,6 +31,7 @@ from rallylab.llm.texts import (
     offsets_of,
     once_per_worker,
     runs,
+    slabs,
     split_words,
     text_or_empty,
     to_bytes,
@@ -292,3 +293,15 @@ def classify(
     rows = use_all_cores(docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col)))
     scored = map_texts(rows, lambda texts: shared().score(texts), "score double, windows bigint")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def score_of(spark: SparkSession, model: ToxicityModel, text: Column | str = "text") -> Column:
+    """The ``score`` of :func:`classify` as a column. Only the text goes to Python, and only the score comes back."""
+    shared = once_per_worker(spark, model.state(), ToxicityModel.from_state)
+
+    def score(texts: pa.Array) -> pa.Array:
+        scores = [shared().score(slab["text"])[0] for slab in slabs([pa.record_batch({"text": texts})])]
+        pa.default_memory_pool().release_unused()
+        return pa.array(np.concatenate([[], *scores]))
+
+    return F.arrow_udf(score, "double")(text_or_empty(text))
