@@ -3,7 +3,7 @@
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. The classifiers learn
 from the tables ``documents`` and ``labels`` in ``sf_dir``. All stages but the last return the columns of ``docs``,
 whatever further ones it has. Rows are told apart by id, text, source and language, so null and repeated ids are no
-special case. No rows give no rows.
+special case. Every stage reads and keeps texts of any length whole. No rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from rallylab.llm import bpe, mixing, quality, queries, simhash, toxicity
 from rallylab.llm.pieces import tokenizer_path
-from rallylab.sources.tables import VersionedFolder, publish, read_published
+from rallylab.sources import files
+from rallylab.sources.catalog import table_path
+from rallylab.sources.tables import VersionedFolder, read_published
 from rallylab.workspace import run_folder
 
 
@@ -41,7 +43,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts with a toxic window anywhere in them. Null and empty texts stay; repeated rows fare alike."""
     model = toxicity.fit(*queries.training_data(spark, sf_dir))
-    return toxicity.classify(_keyed(docs), model, id_col="row").where("predicted = 0").select("doc_id.*")
+    return docs.where(toxicity.score_of(spark, model) < toxicity.THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,11 +78,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet and reading it back for the next.
 
-    Started again with the same ``out_dir``, it goes on after the last stage that was finished.
+    Started again with the same ``out_dir``, it goes on after the last stage that was finished for the same input.
     """
     docs, folder = queries.read_corpus(spark, sf_dir), run_folder(spark, out_dir)
+    marker = "_INPUT_" + files.fingerprint(spark, *[table_path(sf_dir, name) for name in ("documents", "labels")])
     for name, stage in STAGES:
-        path = f"{folder}/{name}"
-        finished = VersionedFolder(spark, path).versions()
-        docs = read_published(spark, path) if finished else publish(stage(spark, docs, sf_dir), path)
+        stored = VersionedFolder(spark, f"{folder}/{name}")
+        if not (stored.versions() and files.find(spark, stored.latest_path(), marker)):
+            files.touch(spark, f"{stored.commit(stage(spark, docs, sf_dir).write.parquet)}/{marker}")
+        docs = read_published(spark, stored.path)
     return docs
