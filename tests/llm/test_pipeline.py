@@ -1,9 +1,14 @@
+import hashlib
 import random
+import shutil
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from rallylab.llm.pieces import tokenizer_path
+from rallylab.llm.queries import WORD_TOKENIZER
 from rallylab.sources.tables import read_published
 from tests.llm.corpora import DOCUMENTS, abusive, in_order, prose, spam, table
 
@@ -41,6 +46,29 @@ def test_every_stage_takes_effect_and_a_rerun_resumes(spark, corpus, tmp_path):
     assert len(list(tmp_path.glob("*/*"))) == len(corpus_pipeline.STAGES)
 
 
+def test_stages_are_done_again_when_the_input_has_changed(spark, corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("late", lambda spark, docs, _: docs.where("doc_id > 700"))])
+    folder = str(shutil.copytree(corpus, tmp_path / "corpus"))
+    assert corpus_pipeline.run(spark, folder, f"{tmp_path}/out").count() == 1
+    added = table(spark, [(702, "new", "xx", "a")], DOCUMENTS, clashing=True)
+    added.write.mode("append").parquet(f"{folder}/documents.parquet")
+    assert corpus_pipeline.run(spark, folder, f"{tmp_path}/out").count() == 2
+
+
+def test_very_long_texts_are_judged_and_kept_whole(spark, corpus):
+    chance = random.Random(20)
+    clean, toxic_at_the_end = prose(chance, 200_000), f"{prose(chance, 200_000)} {abusive(chance, 20)}"
+    rows = [(1, clean, "xx", "a"), (2, f"{clean} kalo", "xx", "a"), (3, toxic_at_the_end, "xx", "a")]
+    kept = []
+    for _, stage in corpus_pipeline.STAGES:
+        rows = stage(spark, table(spark, rows, DOCUMENTS), corpus).collect()
+        kept.append(sorted(row.doc_id for row in rows))
+
+    assert kept == [[1, 2, 3], [1, 2], [1], [1], [1]]
+    ids = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER)).encode(clean, add_special_tokens=False).ids
+    assert rows[0].ids_sha256 == hashlib.sha256(b"".join(number.to_bytes(4, "little") for number in ids)).hexdigest()
+
+
 @pytest.mark.parametrize(
     "name, kept",
     [("quality", []), ("toxicity", [1, 2, 2]), ("near_duplicates", [1]), ("mixing", []), ("tokens", [1, 2, 2])],
