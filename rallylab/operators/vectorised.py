@@ -1,8 +1,9 @@
 """Policies without memory, applied to whole columns instead of to one frame at a time.
 
 A *policy* is a Column that gives a command. It may use the columns of a frame, the ``side`` that is to decide, that
-side's ``platform_x`` and its ``pred_landing_x``; only those that it does use are read. Built from Spark's functions
-it never leaves the JVM. :func:`batched` makes one of Python code, such as a model of another library.
+side's ``platform_x`` and ``pred_landing_x``, and whether it ``is_server``; only those that it does use are read. Built
+from Spark's functions it never leaves the JVM. :func:`batched` makes one of Python code, such as a model of another
+library.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -38,12 +39,12 @@ class BatchPolicy(Protocol):
 class BatchBaseline:
     """A sample batch policy: the rule baseline in NumPy."""
 
-    inputs = ("side", "serving_side", "ball_served", "ball_x", "platform_x", "pred_landing_x")
+    inputs = ("is_server", "ball_served", "ball_x", "platform_x", "pred_landing_x")
     DEAD_ZONE = 5
 
     def __call__(self, states: pd.DataFrame) -> np.ndarray:
         waits = ~states["ball_served"]
-        serves = waits & (states["side"] == states["serving_side"])
+        serves = waits & states["is_server"]
         offset = states["pred_landing_x"] - states["platform_x"] - rules.CURRENT.paddle_centre
         cases = {
             rules.SERVE_TO_LEFT: serves & (states["ball_x"] >= rules.CURRENT.midcourt_ball_x),
@@ -78,7 +79,8 @@ def simple_policies(dead_zones: Sequence[int]) -> dict[str, Column]:
 
 
 def _own_view() -> dict[str, Column]:
-    return {"platform_x": own("platform_{}_x"), "pred_landing_x": landing_for_side()}
+    is_server = F.col("side") == F.col("serving_side")
+    return {"platform_x": own("platform_{}_x"), "pred_landing_x": landing_for_side(), "is_server": is_server}
 
 
 def apply_policy(frames: DataFrame, policy: Column) -> DataFrame:
