@@ -76,6 +76,14 @@ def test_the_staged_vote_equals_the_full_one_with_fewer_trees(ruled, sharded):
     assert walked.keys() == {8, 10, 12} and walked[8] > len(votes) / 2
 
 
+def test_a_forest_with_a_shard_for_each_of_200_trees_votes_too(spark, logs):
+    frames = read_table(spark, logs(frames=[frame(seq, ball_x=10, ball_vx=0) for seq in range(20)]), "frames")
+    features, assembler, single = forests.fit(Examples(label_with_rule(frames)), ForestSettings(trees=1))["1P"].stages
+    many = VotingForest([single.parts[0].copy() for _ in range(200)])
+    played = PipelineModel([features, assembler, many]).transform(frames)
+    assert played.select("command", "trees_walked").collect() == [("MOVE_LEFT", 120)] * 20
+
+
 class FixedVotes:
     """Stands for a sub-forest of ten trees. It votes as a column says, and fails if it is asked where that is null."""
 
