@@ -22,6 +22,7 @@ from rallylab.workspace import concurrently
 
 LOGS = ("frames", "actions", "key_presses")
 
+_MARKER = "_BUCKETS_"
 _BYTES_PER_BUCKET = 64 << 20
 _MOST_BUCKETS = 1 << 16
 
@@ -40,19 +41,17 @@ class BucketedLogs:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self._spark, self._path = spark, path
-        if markers := files.find(spark, path, "_BUCKETS_*"):
-            self.buckets = int(markers[0].rpartition("_")[2])
-        elif buckets:
-            files.touch(spark, f"{path}/_BUCKETS_{buckets}")
-            self.buckets = buckets
-        else:
+        if buckets and not files.find(spark, path, f"{_MARKER}*"):
+            files.touch(spark, f"{path}/{_MARKER}{buckets}")
+        if not (markers := files.find(spark, path, f"{_MARKER}*")):
             raise FileNotFoundError(f"There are no bucketed logs in {path}.")
+        # The path is kept in full, because the catalog would look for a relative one in its warehouse.
+        self._path, _, count = markers[0].rpartition(f"/{_MARKER}")
+        self._spark, self.buckets = spark, int(count)
 
     def _declare(self, name: str) -> str:
         folder, key = f"{self._path}/{name}", ", ".join(CHUNK_KEY)
-        identity = f"{files.full_uri(self._spark, folder).rstrip('/')} {self.buckets}"
-        table = f"rallylab_{name}_{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+        table = f"rallylab_{name}_{self.buckets}_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
         location = folder.replace("\\", "\\\\").replace("'", "\\'")
         files.make_folder(self._spark, folder)
         self._spark.sql(

@@ -1,5 +1,7 @@
 """Logs that are stored in buckets are paired without a shuffle."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,11 @@ def test_an_endurance_match_fills_many_buckets(spark, store_dir):
     assert len(sizes) > 12 and max(sizes) < sum(sizes) / 5
 
 
+def test_a_relative_path_means_the_same_as_for_any_other_output(spark, logs, tmp_path):
+    datasets.bucket_logs(spark, logs(frames=[made_up.frame(0)]), os.path.relpath(tmp_path))
+    assert len(list(tmp_path.glob("frames/*.parquet"))) == 1
+
+
 def test_a_missing_store_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no bucketed logs"):
         datasets.collect_bucketed_training_data(spark, "unused", store_dir=str(tmp_path))
