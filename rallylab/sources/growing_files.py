@@ -6,6 +6,7 @@ ranges can be cut anywhere and read by many tasks, and the driver only lists the
 """
 
 import re
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -114,10 +115,6 @@ class _Reader(DataSourceStreamReader):
 class GrowingFiles(DataSource):
     """Options: the folder as ``path``, ``splitBytes`` and ``failOnDataLoss``; see :func:`follow`."""
 
-    @classmethod
-    def name(cls) -> str:
-        return "rallylab_growing_files"
-
     def schema(self) -> str:
         return "file_name string, split_start bigint, place bigint, byte_offset bigint, content binary"
 
@@ -135,8 +132,16 @@ def follow(
     that start with a dot or an underscore are hidden. Files may be removed once they have been read. One that shrinks,
     or goes before it is read, stops the stream unless ``fail_on_data_loss`` is off.
     """
-    spark.dataSource.register(GrowingFiles)
+    # Spark refuses a name that another session of the application has registered, so each stream takes a new one.
+    name = f"growing_files_{uuid.uuid4().hex}"
+
+    class Named(GrowingFiles):
+        @classmethod
+        def name(cls) -> str:
+            return name
+
+    spark.dataSource.register(Named)
     options = {"splitBytes": split_bytes, "failOnDataLoss": fail_on_data_loss}
-    raw = spark.readStream.format(GrowingFiles.name()).options(**options).load(files.full_uri(spark, path))
+    raw = spark.readStream.format(name).options(**options).load(files.full_uri(spark, path))
     line = F.make_valid_utf8(F.substring("content", 1, F.length("content") - 1).cast("string"))
     return raw.withColumn("line", line).drop("content")
