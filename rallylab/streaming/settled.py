@@ -15,7 +15,7 @@ from rallylab import rules
 from rallylab.functions.chunks import CHUNK_SIZE, chunk_of, seq_bit
 from rallylab.functions.sides import point_for
 from rallylab.operators.scoring import leading_side
-from rallylab.streaming.event_time import DELAY, EventTimeJob, Tracker
+from rallylab.streaming.event_time import DELAY, ScoringJob, Tracker
 
 # Round ends that a session keeps unscored, so that they count in the order of play even if its clock steps back.
 _REORDERED_ENDS = 4096
@@ -63,7 +63,7 @@ class _Board(Tracker):
         return min((_End(*row).micros for row in self.pending), default=idle)
 
 
-class SettledScores(EventTimeJob):
+class SettledScores(ScoringJob):
     """Appends the score after every round, up to the one that ends its match. No row is ever revised.
 
     Only the ends of rounds are read. Each waits until the watermark has passed it, and is then counted in ``seq``
@@ -169,7 +169,7 @@ class _Session(Tracker):
         return following and (following.period + 1) * silence - 1
 
 
-class ClosedMatches(EventTimeJob):
+class ClosedMatches(ScoringJob):
     """Appends one result per *session*, the frames of a match up to a silence of more than ``gap``, and forgets it.
 
     A session is scored from nil in ``seq`` order. It is FINISHED if that reaches the target score, and ABANDONED
