@@ -64,11 +64,11 @@ def _findings(rows: DataFrame, checks: Sequence[Check], *of_match: Column) -> Da
 def check_rules(frames: DataFrame, actions: DataFrame, settings: DataFrame, book: RuleBook | None = None) -> DataFrame:
     """The findings for all six rules of play, from one pass over the frames.
 
-    With a ``book``, each match is judged by the release in force when it started, which ``rule_version`` names.
+    With a ``book``, each match is judged by the release in its setting ``RELEASE``, which ``rule_version`` names.
     """
     game, names, versions = rules.CURRENT, ["difficulty", "init_vel"], []
     if book:
-        game, names, versions, settings = book.rules(), [*names, RELEASE], [book.version()], book.date(settings)
+        game, names, versions = book.rules(), [*names, RELEASE], [book.version()]
 
     def paddle_ok(side: str) -> Column:
         return motion.paddle_step(side) == motion.expected_paddle_step(side, game)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rallylab.operators import audit, choices, collisions, flight, motion, releases
+from rallylab.operators import audit, choices, collisions, flight, motion, played_rules, releases
 from rallylab.sources.catalog import read_table, read_tables
 from rallylab.sources.tables import publish
 from rallylab.workspace import materialize, run_folder
@@ -81,12 +81,15 @@ def audit_random_choices(spark: SparkSession, data_dir: str, out_dir: str | None
     return choices.fairness(cases)
 
 
+def _save_audit(findings: DataFrame, out_dir: str | None, *keep: str) -> DataFrame:
+    findings, folder = materialize(findings), run_folder(findings.sparkSession, out_dir)
+    publish(audit.violations(findings, *keep), f"{folder}/violations")
+    return publish(audit.rule_summary(findings, *keep), f"{folder}/summary")
+
+
 def audit_game_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Audit every match for status, serve, paddle, blocker, speed-up and slice; save violations and summary."""
-    findings = materialize(audit.check_rules(*read_tables(spark, data_dir, "frames", "actions", "match_settings")))
-    folder = run_folder(spark, out_dir)
-    publish(audit.violations(findings), f"{folder}/violations")
-    return publish(audit.rule_summary(findings), f"{folder}/summary")
+    return _save_audit(audit.check_rules(*read_tables(spark, data_dir, "frames", "actions", "match_settings")), out_dir)
 
 
 def audit_by_rule_version(
@@ -97,8 +100,22 @@ def audit_by_rule_version(
     ``rules_table`` is the path of the dated rules; see :class:`~rallylab.operators.releases.RuleBook`. Without it
     a sample with two sizes of paddles is used. Violations and summary are saved with their ``rule_version``.
     """
-    logs = read_tables(spark, data_dir, "frames", "actions", "match_settings")
-    findings = materialize(audit.check_rules(*logs, releases.load_book(spark, rules_table)))
-    folder = run_folder(spark, out_dir)
-    publish(audit.violations(findings, "rule_version"), f"{folder}/violations")
-    return publish(audit.rule_summary(findings, "rule_version"), f"{folder}/summary")
+    frames, actions, settings = read_tables(spark, data_dir, "frames", "actions", "match_settings")
+    book = releases.load_book(spark, rules_table)
+    return _save_audit(audit.check_rules(frames, actions, book.date(settings), book), out_dir, "rule_version")
+
+
+def identify_rule_versions(spark: SparkSession, data_dir: str, rules_table: str | None = None) -> DataFrame:
+    """Measure the rules that each match's frames show, and find those played on another release than their date's."""
+    logs = read_tables(spark, data_dir, "frames", "match_settings")
+    return played_rules.identify(*logs, releases.load_book(spark, rules_table))
+
+
+def audit_by_played_version(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_table: str | None = None
+) -> DataFrame:
+    """Audit each match by the release that its own frames show, for players who upgrade when they like."""
+    frames, actions, settings = read_tables(spark, data_dir, "frames", "actions", "match_settings")
+    book = releases.load_book(spark, rules_table)
+    played = materialize(played_rules.recognise(frames, settings, book))
+    return _save_audit(audit.check_rules(frames, actions, played, book), out_dir, "rule_version")
