@@ -10,6 +10,7 @@ from rallylab.functions.chunks import chunk_of, chunk_start, count_members, seq_
 from rallylab.functions.clock import MICROS_PER_SECOND, frame_rate, is_slow
 from rallylab.functions.court import expected_status, is_hard, is_live, vertical_speed
 from rallylab.operators.motion import PADDLES
+from rallylab.operators.releases import RELEASE, RuleBook
 from rallylab.operators.sequences import block_of, running
 from rallylab.operators.settings import spread_settings
 from rallylab.schemas import FRAME_KEY
@@ -93,13 +94,18 @@ class FrameRates(StreamingJob):
 
 
 class RuleAlerts(StreamingJob):
-    """Appends an alert for each wrong status and impossible movement, as soon as the frames show it."""
+    """Appends an alert for each wrong status and impossible movement, as soon as the frames show it.
+
+    With a ``book``, each match is judged by the release in force when it started.
+    """
 
     SCHEMA = "match_id bigint, seq bigint, rule_name string, frame int"
 
-    def __init__(self, spark: SparkSession, path: str, settings: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, settings: DataFrame, book: RuleBook | None = None):
         super().__init__(spark, path)
         self._settings = settings
+        self._book = book
+        self._game = book.rules() if book else rules.CURRENT
         self._alerts = AppendTable(spark, f"{path}/alerts", self.SCHEMA)
 
     def writer(self, frames: DataFrame) -> DataStreamWriter:
@@ -117,20 +123,23 @@ class RuleAlerts(StreamingJob):
         )
         return as_halves(rows, as_previous.where(F.col("seq").isNotNull()))
 
-    @staticmethod
-    def _movements(pairs: DataFrame) -> DataFrame:
-        steps = pairs.where(motion.change("frame") == 1)
-        legal = [F.abs(motion.paddle_step(side)).isin(0, rules.PADDLE_SPEED) for side in rules.SIDES]
+    def _with_release(self, rows: DataFrame) -> DataFrame:
+        return spread_settings(rows, self._book.date(self._settings), RELEASE, log=rows) if self._book else rows
+
+    def _movements(self, pairs: DataFrame) -> DataFrame:
+        steps = self._with_release(pairs.where(motion.change("frame") == 1))
+        legal = [F.abs(motion.paddle_step(side)).isin(0, self._game.paddle_speed) for side in rules.SIDES]
         broken = {
             "ball_speed": F.col("prev_ball_served") & ~motion.change("speed").isin(0, 1),
             "paddle_step": ~(legal[0] & legal[1]),
-            "blocker_step": (F.col("frame") >= 3) & (F.abs(motion.change("blocker_x")) != rules.BLOCKER_SPEED),
+            "blocker_step": (F.col("frame") >= 3) & (F.abs(motion.change("blocker_x")) != self._game.blocker_speed),
         }
         names = F.array_compact(F.array(*[F.when(condition, name) for name, condition in broken.items()]))
         return steps.select(*FRAME_KEY, F.explode(names).alias("rule_name"), "frame")
 
     def _update(self, frames: DataFrame, batch_id: int) -> None:
-        wrong = frames.where(F.col("status") != expected_status()).select(*FRAME_KEY, "frame")
+        is_wrong = F.col("status") != expected_status(self._game)
+        wrong = self._with_release(frames).where(is_wrong).select(*FRAME_KEY, "frame")
         with (
             first_arrivals(wrong, batch_id, f"{self.path}/statuses", ["match_id"]) as statuses,
             new_pairs(self._with_predecessors(frames), batch_id, f"{self.path}/steps", ["match_id"]) as pairs,

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from rallylab.operators.releases import Release, RuleBook
-from rallylab.plans import datasets, events
+from rallylab.plans import datasets, events, streams
 from rallylab.rules import Rules
 from rallylab.sources.tables import read_published
 from tests.comparison import assert_same_rows, stated
@@ -36,14 +36,19 @@ def played_with(width: int, height: int, match_id: int) -> dict[str, list[dict]]
     }
 
 
-def test_each_paddle_size_is_right_only_in_its_own_time(at_scale, logs, tmp_path):
+@pytest.fixture
+def mixed_logs(logs):
+    """Matches 1 and 2 were played on the release of their day. 3 has no date, and 4 had the new one early."""
     matches = [played_with(50, 30, 1), played_with(40, 10, 2), played_with(50, 30, 3), played_with(40, 10, 4)]
     started = {1: CHANGE - INSTANT, 2: CHANGE, 4: CHANGE - INSTANT}
-    data = logs(
+    return logs(
         **{name: [row for match in matches for row in match[name]] for name in ("frames", "actions")},
         match_settings=[settings(match_id, started_at=instant) for match_id, instant in started.items()],
     )
-    summary = events.audit_by_rule_version(at_scale, data, str(tmp_path)).collect()
+
+
+def test_each_paddle_size_is_right_only_in_its_own_time(at_scale, mixed_logs, tmp_path):
+    summary = events.audit_by_rule_version(at_scale, mixed_logs, str(tmp_path)).collect()
 
     assert len(summary) == 24
     returns_seen = {row.match_id: (row.rule_version, row.checked) for row in summary if row.rule_name == "slice"}
@@ -55,6 +60,58 @@ def test_each_paddle_size_is_right_only_in_its_own_time(at_scale, logs, tmp_path
     ]
 
 
+def test_play_tells_the_release_whatever_the_date(at_scale, mixed_logs):
+    assert sorted(events.identify_rule_versions(at_scale, mixed_logs).collect()) == [
+        (1, 20, 30, None, 420, 70, None, None, "earlier", "earlier", False, ""),
+        (2, 15, 10, None, 420, 70, 5, None, "current", "current", False, ""),
+        (3, 20, 30, None, 420, 70, None, None, "current", "earlier", True, ""),
+        (4, 15, 10, None, 420, 70, 5, None, "earlier", "current", True, ""),
+    ]
+
+
+def test_misdated_matches_are_faultless_by_the_release_that_they_show(at_scale, mixed_logs):
+    summary = events.audit_by_played_version(at_scale, mixed_logs).collect()
+    returns_seen = {row.match_id: (row.rule_version, row.checked) for row in summary if row.rule_name == "slice"}
+    assert returns_seen == {1: ("earlier", 1), 2: ("current", 1), 3: ("earlier", 1), 4: ("current", 1)}
+    assert len(summary) == 24 and not any(row.violations for row in summary)
+
+
+def test_logs_of_the_current_game_get_the_plain_audit_whatever_their_dates(spark, small_logs):
+    audited = events.audit_by_played_version(spark, small_logs).where("rule_version = 'current'")
+    assert_same_rows(audited.drop("rule_version").toArrow(), stated(small_logs, "audit_game_rules"))
+
+
+def test_the_date_decides_without_evidence_and_wild_or_repeated_frames_do_not(spark, logs):
+    def waiting(match_id: int, *offsets: int) -> list[dict]:
+        resting = {"match_id": match_id, "ball_served": False, "ball_y": 410}
+        return [frame(seq, **resting, ball_x=80 + offset) for seq, offset in enumerate(offsets)]
+
+    faster = [frame(seq, match_id=4, platform_2p_x=8 * seq, blocker_x=6 * seq) for seq in range(4)]
+    data = logs(
+        frames=[frame(0), *waiting(2, 20) * 5, *waiting(2, 20, 15, 15, -(2**31)), *waiting(3, 33), *faster],
+        match_settings=[settings(match_id, started_at=CHANGE - INSTANT) for match_id in (1, 2, 3)],
+    )
+    assert [row[-3:] for row in sorted(events.identify_rule_versions(spark, data).collect())] == [
+        ("earlier", False, ""),
+        ("current", True, ""),
+        ("earlier", False, "centred_ball_offset"),
+        ("current", False, "paddle_speed,blocker_speed"),
+    ]
+
+
+def test_a_stream_raises_alerts_by_each_matchs_own_release(at_scale, logs, tmp_path):
+    (tmp_path / "rules.csv").write_text(
+        "rule_version,effective_from,paddle_speed,blocker_speed,paddle_height\nold,,3,2,30\nnew,2025-03-17,,,\n"
+    )
+    steps = {seq: {"platform_1p_x": 3 * seq, "blocker_x": 2 * seq, "ball_y": 427 + seq} for seq in (3, 4)}
+    data = logs(
+        frames=[frame(seq, match_id=match_id, **step) for seq, step in steps.items() for match_id in (1, 2)],
+        match_settings=[settings(1, difficulty="HARD"), settings(2, difficulty="HARD", started_at=CHANGE)],
+    )
+    alerts = streams.stream_alerts_by_rule_version(at_scale, data, rules_table=f"{tmp_path}/rules.csv", batches=2)
+    assert sorted(alerts.collect()) == [(2, 4, name, 4) for name in ("blocker_step", "paddle_step", "status")]
+
+
 def test_a_book_of_only_the_current_rules_gives_the_plain_audit(spark, messy_logs, tmp_path):
     (tmp_path / "rules.csv").write_text("rule_version,effective_from\nonly,2030-01-01\n")
     audited = events.audit_by_rule_version(spark, messy_logs, rules_table=f"{tmp_path}/rules.csv")
