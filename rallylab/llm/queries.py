@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rallylab.llm import (
     approximation_files,
+    archive_parts,
     bpe,
     chat,
     derivatives,
@@ -202,14 +203,19 @@ def format_conversations(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def derive_archives(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_inflated_bytes: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_inflated_bytes: int = 0,
+    part_bytes: int = archive_parts.PART_BYTES,
 ) -> DataFrame:
     """Write the metadata and text records of the web archives in ``data_dir`` as new archives, and list these.
 
     What could not be read whole is listed in the table ``damage``. Unless ``max_inflated_bytes`` is 0, pages that
-    unpack to more get no text.
+    unpack to more get no text. Archives of more than ``part_bytes`` are divided among several tasks.
     """
-    records, folder = warc.read_archives(warc.list_archives(spark, data_dir)), run_folder(spark, out_dir)
+    parts = archive_parts.split_archives(warc.list_archives(spark, data_dir), part_bytes)
+    records, folder = archive_parts.read_parts(parts), run_folder(spark, out_dir)
     publish(warc.damage(records), f"{folder}/damage")
     derived = derivatives.derive_records(records, error_col="error", max_inflated_bytes=max_inflated_bytes)
     return warc.write_archives(derived, folder)

@@ -19,6 +19,7 @@ from rallylab.llm.task_files import create_file, open_file, publish_files, task_
 from rallylab.llm.texts import SLAB_BYTES
 
 RECORDS = "head string, block binary"
+READ_RECORDS = f"{RECORDS}, uri string, error string"
 BYTES_PER_FILE = 1 << 30
 GZIP_LEVEL = 1
 
@@ -52,10 +53,12 @@ class _Members(io.RawIOBase):
     """The content of a file's gzip members from ``start`` on. It ends with the first that is ``damaged_at`` a place.
 
     The end of a member is held back until its checksum is known, so the damage shows before its record is complete.
+    ``began`` is where the member that is being read starts, in the file and in the content.
     """
 
     def __init__(self, file: io.RawIOBase, start: int):
         self.damaged_at: int | None = None
+        self.began, self._place = (start, 0), 0
         self._pieces, self._piece = filter(None, self._inflate(file, start)), memoryview(b"")
 
     def _inflate(self, file: io.RawIOBase, start: int) -> Iterator[bytes]:
@@ -65,6 +68,7 @@ class _Members(io.RawIOBase):
             if not (data := data.lstrip(b"\0")):
                 continue
             start, member, held = file.tell() - len(data), zlib.decompressobj(zlib.MAX_WBITS + 16), b""
+            self.began = start, self._place
             with suppress(zlib.error):
                 while not member.eof and (data := data or file.read(_STEP)):
                     held += member.decompress(data)
@@ -78,10 +82,14 @@ class _Members(io.RawIOBase):
     def readable(self) -> bool:
         return True
 
+    def tell(self) -> int:
+        return self._place
+
     def readinto(self, buffer: memoryview) -> int:
         piece = self._piece or memoryview(next(self._pieces, b""))
         size = min(len(piece), len(buffer))
         buffer[:size], self._piece = piece[:size], piece[size:]
+        self._place += size
         return size
 
 
@@ -97,8 +105,7 @@ def _find_member(file: io.RawIOBase, start: int) -> int | None:
         start += len(data) - len(_GZIP_MAGIC) + 1
 
 
-def _plain_records(content: io.RawIOBase) -> Iterator[_Parsed]:
-    stream = io.BufferedReader(content, _STEP)
+def _plain_records(stream: io.BufferedReader) -> Iterator[_Parsed]:
     while line := stream.readline(_LONGEST_LINE):
         if not _VERSION.fullmatch(line):
             if line.strip():
@@ -114,58 +121,97 @@ def _plain_records(content: io.RawIOBase) -> Iterator[_Parsed]:
         yield head.decode(errors="replace"), block, error
 
 
-def _gzipped_records(file: io.RawIOBase) -> Iterator[_Parsed]:
+def _runs_of_members(file: io.RawIOBase) -> Iterator[_Members]:
+    """The content up to each damaged member in turn. Each must be read to its end before the next is asked for."""
     start = 0
     while start is not None:
-        members, error = _Members(file, start), None
-        for head, block, error in _plain_records(members):
+        yield (members := _Members(file, start))
+        start = None if members.damaged_at is None else _find_member(file, members.damaged_at + 1)
+
+
+def _gzipped_records(file: io.RawIOBase) -> Iterator[_Parsed]:
+    for members in _runs_of_members(file):
+        error = None
+        for head, block, error in _plain_records(io.BufferedReader(members, _STEP)):
             error = error if members.damaged_at is None else _DAMAGED
             yield head, block, error
-        if members.damaged_at is None:
-            return
-        if error != _DAMAGED:
+        if members.damaged_at is not None and error != _DAMAGED:
             yield None, None, _DAMAGED
-        start = _find_member(file, members.damaged_at + 1)
+
+
+def is_gzipped(file: io.RawIOBase, name: str) -> bool:
+    """Judge an unread file by its first bytes, and leave it unread. Where these are damaged, ``name`` tells."""
+    opening = file.read(len(_GZIP_MAGIC))
+    file.seek(0)
+    return opening == _GZIP_MAGIC or (name.endswith(".gz") and opening != b"WAR")
 
 
 def parse_records(file: io.RawIOBase, name: str = "") -> Iterator[_Parsed]:
     """Head, block and error of every record in a plain or gzipped file.
 
     After damage it seeks the next record, or the next gzip member. A record comes with as much as is left of it,
-    and a stretch of unreadable bytes is reported once. Where the very first bytes are damaged, ``name`` tells the kind.
+    and a stretch of unreadable bytes is reported once.
     """
-    opening, after_damage = file.read(len(_GZIP_MAGIC)), False
-    is_gzipped = opening == _GZIP_MAGIC or (name.endswith(".gz") and opening != b"WAR")
-    file.seek(0)
-    for head, block, error in _gzipped_records(file) if is_gzipped else _plain_records(file):
+    records = _gzipped_records(file) if is_gzipped(file, name) else _plain_records(io.BufferedReader(file, _STEP))
+    after_damage = False
+    for head, block, error in records:
         if head or not after_damage:
             yield head, block, error
         after_damage = error is not None
 
 
+def _between_records(content: io.RawIOBase) -> Iterator[int]:
+    stream = io.BufferedReader(content, _STEP)
+    for *_, error in _plain_records(stream):
+        while stream.peek().startswith((b"\r\n", b"\n")):
+            stream.readline()
+        if error is None and stream.peek().startswith(b"WARC/"):
+            yield stream.tell()
+
+
+def boundaries(file: io.RawIOBase, gzipped: bool) -> Iterator[int]:
+    """Places in a file at which a sound record is followed by another, which if gzipped has a member of its own."""
+    if not gzipped:
+        yield from _between_records(file)
+        return
+    for members in _runs_of_members(file):
+        for place in _between_records(members):
+            in_file, in_content = members.began
+            if place == in_content:
+                yield in_file
+
+
+def record_batches(file: io.RawIOBase, uri: str) -> Iterator[pa.RecordBatch]:
+    """The records of a file as ``READ_RECORDS``, in batches of bounded size."""
+    rows, size = [], 0
+    for head, block, error in parse_records(file, uri):
+        rows.append((head, block, uri, error))
+        size += len(head or "") + len(block or b"")
+        if size >= SLAB_BYTES:
+            yield pa.record_batch(list(zip(*rows)), schema=_READ)
+            rows, size = [], 0
+    if rows:
+        yield pa.record_batch(list(zip(*rows)), schema=_READ)
+
+
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The ``uri`` of every ``.warc``, ``.wat`` and ``.wet`` file under ``path``, gzipped or not."""
+    """``uri`` and ``bytes`` of every ``.warc``, ``.wat`` and ``.wet`` file under ``path``, gzipped or not."""
     options = {"recursiveFileLookup": True, "pathGlobFilter": "*.{warc,wat,wet}{,.gz}"}
-    return spark.read.load(path, "binaryFile", **options).select(F.col("_metadata.file_path").alias("uri"))
+    return spark.read.load(path, "binaryFile", **options).select("_metadata.file_path", "length").toDF("uri", "bytes")
 
 
 def read_archives(listing: DataFrame) -> DataFrame:
-    """Stream the files at each ``uri`` into ``head``, ``block``, ``uri`` and ``error``, null unless damaged."""
+    """Stream the files at each ``uri`` into ``head``, ``block``, ``uri`` and ``error``, null unless damaged.
+
+    Each file is one task. For files of any size, see :mod:`rallylab.llm.archive_parts`.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in chain.from_iterable(batch["uri"].to_pylist() for batch in batches):
             with open_file(uri) as file:
-                rows, size = [], 0
-                for head, block, error in parse_records(file, uri):
-                    rows.append((head, block, uri, error))
-                    size += len(head or "") + len(block or b"")
-                    if size >= SLAB_BYTES:
-                        yield pa.record_batch(list(zip(*rows)), schema=_READ)
-                        rows, size = [], 0
-                if rows:
-                    yield pa.record_batch(list(zip(*rows)), schema=_READ)
-
-    return task_per_file(listing.select("uri")).mapInArrow(read, f"{RECORDS}, uri string, error string")
+                yield from record_batches(file, uri)
+
+    return task_per_file(listing.select("uri")).mapInArrow(read, READ_RECORDS)
 
 
 def damage(records: DataFrame) -> DataFrame:
