@@ -7,12 +7,14 @@ displace the k-th result.
 
 Only the approximations are sent to the tasks of a search. Exact vectors lie in files of their own in the shared
 folder, of which a task reads just the pages that hold a candidate. Each of its shards has to beat the results so far.
+An index with more tasks than the cluster runs at once is searched in growing waves, and each wave starts from the k-th
+score of all before it. So the later tasks read and return next to nothing.
 """
 
 import math
 import shutil
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -36,6 +38,7 @@ _MAX_SCORE = np.iinfo(np.int64).max
 _BOUNDS_AT_ONCE = 1 << 21
 _EXACT_TYPE = np.dtype("<i8")
 _PAGE_BYTES = 4096
+_WAVE_GROWTH = 8
 
 
 def fixed_point(vector: Column | str, scale: int) -> Column:
@@ -94,7 +97,7 @@ class FileSearch(Best):
     def __init__(self, shard: OpenShard, ids: np.ndarray, queries: np.ndarray, k: int, found: Best | None = None):
         super().__init__(len(ids), k, -_MAX_SCORE)
         if found:
-            self.ids, self.scores = found.ids, found.scores
+            self.ids, self.scores, self.lowest = found.ids, found.scores, found.lowest
         self.vectors_read = 0
         self._shard, self._query_ids, self._queries = shard, ids, queries
         step = max(_BOUNDS_AT_ONCE // len(shard.ids), 1)
@@ -204,6 +207,20 @@ def build_index(
     return FileIndex(shards.build_shards(dealt, count, build), count, folder)
 
 
+def _search_wave(index: FileIndex, asking: DataFrame, wave: range, tasks: int, k: int, block_values: int) -> DataFrame:
+    """What the queries find above their score ``to_beat`` in a wave, which is some of the index's ``tasks``."""
+
+    def search(held: list[OpenShard], ids: np.ndarray, vectors: np.ndarray, to_beat: np.ndarray) -> Best:
+        nothing = Best(len(ids), k, to_beat[:, None])
+        return reduce(lambda found, shard: FileSearch(shard, ids, vectors, k, found), held, nothing)
+
+    task = F.col("shard") % tasks - wave.start
+    reached = replace(index, shards=index.shards.where(task.between(0, len(wave) - 1)))
+    sent = asking.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(len(wave) - 1))))
+    open_shard = partial(OpenShard, folder=index.folder)
+    return reached.search(sent, task, len(wave), open_shard, search, block_values, ["to_beat"])
+
+
 def top_products(
     index: FileIndex,
     queries: DataFrame,
@@ -211,22 +228,29 @@ def top_products(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     block_values: int = BLOCK_VALUES,
+    first_wave: int | None = None,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` highest inner products of each query, exactly.
 
     Queries take part by the rules of :func:`build_index`. They meet the vectors of their own length and with
     another id; if there are fewer than ``k``, all are returned. Ties go to the smaller id. An empty index or no
     queries give no rows. Products that could overflow 64 bits are an error and never a wrong score.
-    """
-    if k < 1:
-        raise ValueError("k must be at least 1.")
-
-    def search(held: list[OpenShard], ids: np.ndarray, vectors: np.ndarray) -> Best:
-        return reduce(lambda found, shard: FileSearch(shard, ids, vectors, k, found), held, None)
 
-    cores = queries.sparkSession.sparkContext.defaultParallelism
+    ``first_wave`` is how many tasks search without a bound, by default one per core. It changes no result.
+    """
+    cores = queries.sparkSession.sparkContext.defaultParallelism if first_wave is None else first_wave
+    if min(k, cores) < 1:
+        raise ValueError("k and first_wave must be at least 1.")
     tasks = max(math.ceil(index.shard_count / SHARDS_PER_TASK), min(index.shard_count, cores))
-    every_task = F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))
-    sent = _integer_vectors(queries, id_col, vector_col).withColumn("task", every_task)
-    open_shard = partial(OpenShard, folder=index.folder)
-    return shards.best_per_query(index.search(sent, F.col("shard") % tasks, tasks, open_shard, search, block_values), k)
+    asking = _integer_vectors(queries, id_col, vector_col).withColumn("to_beat", F.lit(-_MAX_SCORE))
+
+    wave = range(min(cores, tasks))
+    best = shards.best_per_query(_search_wave(index, asking, wave, tasks, k, block_values), k)
+    while wave := range(wave.stop, min(wave.stop * _WAVE_GROWTH, tasks)):
+        best = materialize(best)
+        kth = best.where(F.col("rank") == k).select(F.col("query_id").alias("id"), "score")
+        # A tie with the k-th score may still win by its id.
+        bounded = asking.join(kth, "id", "left").withColumn("to_beat", F.coalesce(F.col("score") - 1, "to_beat"))
+        found = _search_wave(index, bounded, wave, tasks, k, block_values)
+        best = shards.best_per_query(found.unionByName(best.drop("rank")), k)
+    return best

@@ -5,7 +5,7 @@ once per task that it visits.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,9 +25,12 @@ NO_ID = np.iinfo(np.int64).max
 
 
 class Best:
-    """The ``k`` highest scores found so far for each of several queries. Ties go to the smaller id."""
+    """The ``k`` highest scores found so far for each of several queries. Ties go to the smaller id.
 
-    def __init__(self, queries: int, k: int, lowest: float | int):
+    Only scores above ``lowest`` are results. It is one number, or a column with one for each query.
+    """
+
+    def __init__(self, queries: int, k: int, lowest: float | int | np.ndarray):
         self.k = k
         self.lowest = lowest
         self.scores = np.full((queries, k), lowest)
@@ -101,22 +104,26 @@ class ShardedIndex:
         task_of_shard: Column,
         tasks: int,
         open_shard: Callable[[Arrays], object],
-        search_shards: Callable[[list, np.ndarray, np.ndarray], Best],
+        search_shards: Callable[..., Best],
         block_values: int,
+        more: Sequence[str] = (),
     ) -> DataFrame:
-        """``query_id``, ``vec_id`` and ``score`` of what each query finds in the ``task`` that it is ``sent`` to."""
+        """``query_id``, ``vec_id`` and ``score`` of what each query finds in the ``task`` that it is ``sent`` to.
+
+        ``search_shards`` gets the task's open shards, and the ids, vectors and columns ``more`` of a block of queries.
+        """
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held: dict[int, list] = {}
             for batch in batches:
                 for length, saved in zip(*batch.select(["length", "arrays"]).drop_null().columns):
                     held.setdefault(length.as_py(), []).append(open_shard(unpack_arrays(saved.as_py())))
-                queries = batch.select(["length", "id", "vector"]).drop_null()
+                queries = batch.select(["length", "id", "vector", *more]).drop_null()
                 for length in held.keys() & set(queries["length"].unique().to_pylist()):
                     alike, step = queries.filter(pc.equal(queries["length"], length)), max(block_values // length, 1)
                     for block in (alike[start : start + step] for start in range(0, len(alike), step)):
-                        ids = block["id"].to_numpy()
-                        best = search_shards(held[length], ids, as_matrix(block["vector"]))
+                        ids, *others = (block[name].to_numpy() for name in ("id", *more))
+                        best = search_shards(held[length], ids, as_matrix(block["vector"]), *others)
                         found = best.scores > best.lowest
                         columns = np.repeat(ids, found.sum(axis=1)), best.ids[found], best.scores[found]
                         yield pa.record_batch(list(columns), ["query_id", "vec_id", "score"])
@@ -124,7 +131,7 @@ class ShardedIndex:
         # A fixed number of tasks, because the work in a shard is far greater than its bytes suggest.
         work = (
             self.shards.select(task_of_shard.cast("int").alias("task"), "length", "arrays")
-            .unionByName(sent.select("task", F.size("vector").alias("length"), "id", "vector"), True)
+            .unionByName(sent.select("task", F.size("vector").alias("length"), "id", "vector", *more), True)
             .repartitionById(tasks, "task")
             .sortWithinPartitions(F.isnull("arrays"))
         )
