@@ -40,6 +40,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
     if isinstance(default, ForestSettings):
         for setting in _FOREST_OPTIONS:
             _add_option(parser, setting, getattr(default, setting))
+    elif isinstance(default, bool):
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, tuple):
         parser.add_argument(flag, type=type(default[0]), nargs="+", default=default, help="default: %(default)s")
     elif callable(default):

@@ -1,13 +1,13 @@
 """Jobs that turn logs into training data."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from rallylab import rules
 from rallylab.functions.commands import rule_command
 from rallylab.operators import agents, examples, landing, recordings, releases, replies, vectorised
-from rallylab.sources import buckets, plain_csv, training_csv
+from rallylab.sources import buckets, imported, plain_csv, training_csv
 from rallylab.sources.catalog import read_table, read_tables
 from rallylab.sources.tables import publish, read_published
 from rallylab.workspace import cached, materialize, run_folder
@@ -148,6 +148,19 @@ def load_training_csv(
         return publish(training_csv.accepted(parsed), f"{folder}/examples", partition_by=["side"])
 
 
+def _rebuilt(
+    spark: SparkSession, data_dir: str, from_files: DataFrame | None, folder: str, target_score: int
+) -> tuple[DataFrame, Sequence[str]]:
+    """Parsed files, or else the collected lines, with their recovered keys; and the columns that order them."""
+    if from_files is None:
+        source, order, parsed = training_csv, ["line_id"], training_csv.parse_collected(spark, data_dir)
+    else:
+        source, order, parsed = plain_csv, plain_csv.ORDER, from_files
+    parsed = materialize(parsed)
+    publish(source.rejected(parsed), f"{folder}/quarantine")
+    return recordings.rebuild_matches(source.accepted(parsed).drop("match_id"), ["side"], order, target_score), order
+
+
 def rebuild_unkeyed_matches(
     spark: SparkSession,
     data_dir: str,
@@ -161,17 +174,37 @@ def rebuild_unkeyed_matches(
     The records are the valid lines of ``training_lines``, whose own ids are ignored. Or else they are those of the
     files at ``csv_1p`` and ``csv_2p`` in order of name, which need only ``frame``, ``status`` and ``serving_side``.
     """
-    folder = run_folder(spark, out_dir)
-    if paths := training_csv.paths_by_side(csv_1p, csv_2p):
-        source, order, parsed = plain_csv, plain_csv.ORDER, plain_csv.parse_files(spark, paths, recordings.NEEDED)
-    else:
-        source, order, parsed = training_csv, ["line_id"], training_csv.parse_collected(spark, data_dir)
-    parsed = materialize(parsed)
-    publish(source.rejected(parsed), f"{folder}/quarantine")
-    keyed = recordings.rebuild_matches(source.accepted(parsed).drop("match_id"), ["side"], order, target_score)
+    folder, paths = run_folder(spark, out_dir), training_csv.paths_by_side(csv_1p, csv_2p)
+    from_files = plain_csv.parse_files(spark, paths, recordings.NEEDED) if paths else None
+    keyed, order = _rebuilt(spark, data_dir, from_files, folder, target_score)
     return publish(keyed, f"{folder}/records", partition_by=["side"]).select(*order, "side", *recordings.KEYS)
 
 
+def import_recordings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    csv_1p: str | None = None,
+    csv_2p: str | None = None,
+    jsonl_dir: str | None = None,
+    target_score: int = rules.SETTING_DEFAULTS["game_over_score"],
+    agent_1p: str = "recorded",
+    agent_2p: str = "recorded",
+    still_recording: bool = False,
+) -> DataFrame:
+    """Turn recordings without keys into a data folder of frames, replies and settings, on which other jobs can run.
+
+    The recordings are each side's CSV files and the JSON observations in ``jsonl_dir``, or else ``training_lines``.
+    Those of one match are recognised by its play, and its difficulty and serve speed are inferred. Only what
+    ``out_dir`` lacks is added. With ``still_recording``, an unfinished last match waits for the next import.
+    """
+    folder, paths = run_folder(spark, out_dir), training_csv.paths_by_side(csv_1p, csv_2p)
+    from_files = imported.parse_recordings(spark, paths, jsonl_dir) if paths or jsonl_dir else None
+    keyed, order = _rebuilt(spark, data_dir, from_files, folder, target_score)
+    given = {"game_over_score": target_score, "agent_1p": agent_1p, "agent_2p": agent_2p}
+    return imported.ImportedLogs(spark, folder).add(materialize(keyed.drop(*order)), given, still_recording)
+
+
 def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the collected examples 8:2 into train and validation, keeping each match whole."""
     collected = examples.live_frames(training_csv.accepted(training_csv.parse_collected(spark, data_dir)))

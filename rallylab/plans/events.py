@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rallylab.operators import audit, choices, collisions, flight, motion, played_rules, releases
+from rallylab.operators import audit, choices, collisions, flight, inferred_settings, motion, played_rules, releases
 from rallylab.sources.catalog import read_table, read_tables
 from rallylab.sources.tables import publish
 from rallylab.workspace import materialize, run_folder
@@ -58,6 +58,11 @@ def audit_played_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.played_settings(*read_tables(spark, data_dir, "frames", "match_settings"))
 
 
+def infer_match_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each match's difficulty and serve speed from its frames alone, for logs that came without settings."""
+    return inferred_settings.infer(read_table(spark, data_dir, "frames"))
+
+
 def audit_bounce_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every collision that was due happened, and that it left the ball in the right place."""
     return collisions.audit_collisions(*read_tables(spark, data_dir, "frames", "match_settings"))

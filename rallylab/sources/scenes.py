@@ -28,8 +28,11 @@ def _is_pair(values: Column) -> Column:
     return (F.array_size(values) == 2) & F.get(values, 0).isNotNull() & F.get(values, 1).isNotNull()
 
 
-def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
-    """Flatten each line into the frame columns. An invalid line gets a ``reason`` and keeps its text."""
+def parse_lines(lines: DataFrame, *keep: str, keyed: bool = True) -> DataFrame:
+    """Flatten each line into the frame columns. An invalid line gets a ``reason`` and keeps its text.
+
+    Unless the lines are ``keyed``, they need no ``match_id`` or ``seq``.
+    """
     lines = use_all_cores(lines, "line_id")
     parsed = computed_once(lines, record=parse_json_object(F.col("line"), _RECORD))
     record, scene = F.col("record"), F.col("scene")
@@ -37,7 +40,7 @@ def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
     reason = first_failure(
         {
             "not one JSON object": record.isNotNull(),
-            **{f"bad {name}": record[name].isNotNull() for name in FRAME_KEY},
+            **{f"bad {name}": record[name].isNotNull() for name in FRAME_KEY if keyed},
             **{f"bad {name}": scene[name].isNotNull() for name in ("frame", "ball_served")},
             "bad status": scene["status"].isin(rules.ALIVE, *rules.OUTCOMES),
             "bad serving_side": scene["serving_side"].isin(*rules.SIDES),
