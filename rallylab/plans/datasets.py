@@ -32,16 +32,32 @@ def collect_training_data(
     return _save(examples.label_with_replies(read_table(spark, data_dir, "frames"), actions), out_dir)
 
 
+def _add_to_store(spark: SparkSession, data_dir: str, store_dir: str | None, count: int = 0) -> buckets.BucketedLogs:
+    logs = dict(zip(buckets.LOGS, read_tables(spark, data_dir, *buckets.LOGS)))
+    return buckets.store_logs(run_folder(spark, store_dir), count, **logs)
+
+
 def bucket_logs(spark: SparkSession, data_dir: str, store_dir: str | None = None, bucket_count: int = 0) -> DataFrame:
     """Add the logs to a store that is bucketed by match and chunk, and show how completely its frames are answered.
 
     A new store gets ``bucket_count`` buckets, or with 0 as many as suit this first delivery.
     """
-    logs = dict(zip(buckets.LOGS, read_tables(spark, data_dir, *buckets.LOGS)))
-    store = buckets.store_logs(run_folder(spark, store_dir), bucket_count, **logs)
+    store = _add_to_store(spark, data_dir, store_dir, bucket_count)
     return replies.coverage(*map(store.read, buckets.LOGS))
 
 
+def compact_bucketed_logs(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, bucket_count: int = 0
+) -> DataFrame:
+    """Merge a bucketed store's deliveries, drop repeats and split buckets that have grown, without any shuffle.
+
+    The store gets ``bucket_count`` buckets, or with 0 as many as suit it now. Without ``store_dir``, the logs are put
+    into a new store first. The result has the rows of each log and match before and after.
+    """
+    store = buckets.BucketedLogs(spark, store_dir) if store_dir else _add_to_store(spark, data_dir, None)
+    return store.sizes("rows_before").join(store.compact(bucket_count).sizes("rows_after"), ["log", "match_id"], "left")
+
+
 def collect_bucketed_training_data(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, store_dir: str | None = None
 ) -> DataFrame:

@@ -8,16 +8,19 @@ The tables are external ones of the session's own catalog. No metastore is neede
 there is to know and any session can declare them again.
 """
 
+import functools
 import hashlib
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rallylab.functions.chunks import CHUNK_KEY, chunk_of
 from rallylab.operators.relational import estimated_bytes
 from rallylab.schemas import TABLES
 from rallylab.sources import files
+from rallylab.sources.tables import VersionedFolder
 from rallylab.workspace import concurrently
 
 LOGS = ("frames", "actions", "key_presses")
@@ -37,10 +40,14 @@ def _suitable_count(*logs: DataFrame) -> int:
 class BucketedLogs:
     """The ``LOGS`` under ``path``, each with the further column ``chunk``.
 
-    The number of ``buckets`` is needed only for a new store; an existing one keeps its own.
+    The number of ``buckets`` is needed only for a new store; an existing one keeps its own until :meth:`compact`
+    writes a new generation of it. A store is opened at its latest generation, and expects one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        self._root, self._generations = path, VersionedFolder(spark, f"{path}/generations")
+        if self._generations.versions():
+            path = self._generations.latest_path()
         if buckets and not files.find(spark, path, f"{_MARKER}*"):
             files.touch(spark, f"{path}/{_MARKER}{buckets}")
         if not (markers := files.find(spark, path, f"{_MARKER}*")):
@@ -73,6 +80,31 @@ class BucketedLogs:
         self._spark.catalog.refreshTable(table)
         return self._spark.table(table)
 
+    def compact(self, buckets: int = 0) -> "BucketedLogs":
+        """Rewrite the store without repeats as one sorted file per bucket, and return it as it is then.
+
+        It gets ``buckets``, which must be a multiple of their present number, or with 0 as many as suit its size. Each
+        new bucket then takes its rows from a single old one, so nothing is shuffled. The new generation counts only
+        once it is whole, and the old one is left as it is for those who still read it.
+        """
+        buckets = buckets or self.buckets * max(_suitable_count(*map(self.read, LOGS)) // self.buckets, 1)
+        if buckets < 0 or buckets % self.buckets:
+            raise ValueError(f"The number of buckets must be a multiple of {self.buckets}.")
+
+        def write(folder: str) -> None:
+            concurrently(self._spark, functools.partial(self._copy, BucketedLogs(self._spark, folder, buckets)), LOGS)
+
+        self._generations.commit(write)
+        return BucketedLogs(self._spark, self._root)
+
+    def _copy(self, target: "BucketedLogs", name: str) -> None:
+        self.read(name).distinct().write.insertInto(target._declare(name))
+
+    def sizes(self, column: str) -> DataFrame:
+        """The number of stored rows, as ``column``, per ``log`` and match."""
+        keys = [self.read(name).select(F.lit(name).alias("log"), "match_id") for name in LOGS]
+        return functools.reduce(DataFrame.union, keys).groupBy("log", "match_id").agg(F.count("*").alias(column))
+
 
 def store_logs(path: str, buckets: int = 0, **logs: DataFrame) -> BucketedLogs:
     """Add a delivery to the store at ``path``. A new store gets ``buckets``, or with 0 as many as suit the delivery."""

@@ -1,6 +1,7 @@
 """Logs that are stored in buckets are paired without a shuffle."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,50 @@ def test_an_endurance_match_fills_many_buckets(spark, store_dir):
     assert len(sizes) > 12 and max(sizes) < sum(sizes) / 5
 
 
+@pytest.fixture
+def outgrown_dir(spark, messy_logs, tmp_path):
+    """A store with too few buckets, to which the same logs were delivered twice."""
+    for _ in range(2):
+        datasets.bucket_logs(spark, messy_logs, str(tmp_path), 3)
+    return str(tmp_path)
+
+
+def test_compaction_splits_each_bucket_within_one_task_and_keeps_every_row_once(at_scale, outgrown_dir, messy_logs):
+    old = BucketedLogs(at_scale, outgrown_dir)
+    sizes = datasets.compact_bucketed_logs(at_scale, "unused", outgrown_dir, 12)
+    twice = "SELECT * REPLACE (2 * rows_before AS rows_before) FROM result"
+    assert_same_rows(sizes.toArrow(), stated(messy_logs, "compact_bucketed_logs", twice))
+
+    new = BucketedLogs(at_scale, outgrown_dir)
+    writers = [re.search(r"part-(\d+)-.*_(\d+)\.", path).groups() for path in new.read("frames").inputFiles()]
+    assert sorted((int(bucket), int(task)) for task, bucket in writers) == [(bucket, bucket % 3) for bucket in range(12)]
+    assert old.read("frames").distinct().count() == new.read("frames").count()
+
+    datasets.bucket_logs(at_scale, messy_logs, outgrown_dir)
+    assert len(new.read("frames").inputFiles()) == 24
+    collected = datasets.collect_bucketed_training_data(at_scale, "unused", store_dir=outgrown_dir)
+    assert_same_rows(collected.toArrow(), stated(messy_logs, "collect_training_data"))
+
+
+def test_a_stopped_or_refused_compaction_changes_nothing(spark, outgrown_dir, monkeypatch):
+    store, copy = BucketedLogs(spark, outgrown_dir), BucketedLogs._copy
+
+    def stop_at_the_replies(self, target, name):
+        if name == "actions":
+            raise InterruptedError
+        copy(self, target, name)
+
+    with pytest.raises(ValueError, match="multiple of 3"):
+        store.compact(4)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(BucketedLogs, "_copy", stop_at_the_replies)
+        store.compact(6)
+    assert BucketedLogs(spark, outgrown_dir).buckets == 3
+
+    monkeypatch.setattr("rallylab.sources.buckets._suitable_count", lambda *logs: 16)
+    assert store.compact().buckets == 15
+
+
 def test_a_relative_path_means_the_same_as_for_any_other_output(spark, logs, tmp_path):
     datasets.bucket_logs(spark, logs(frames=[made_up.frame(0)]), os.path.relpath(tmp_path))
     assert len(list(tmp_path.glob("frames/*.parquet"))) == 1
