@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rallylab import rules
 from rallylab.functions.numbers import clamp, narrow, wide
 from rallylab.operators.flight import SCENE, Body, bodies, free_position, swept_over, turned, with_walls
 from rallylab.operators.relational import computed_once
+from rallylab.operators.releases import CURRENT_BOOK, RuleBook
 from rallylab.operators.rounds import steps, with_rounds
+from rallylab.rules import Rules
 
 NOT_JUDGED = "NOT_JUDGED"
 _WORST_FIRST = ("NO_BOUNCE", "MISPLACED", NOT_JUDGED, "OK")
@@ -43,20 +44,20 @@ def _bounce_axis() -> Column:
     return F.when(F.col("hits_body") & (F.col("enters_y") >= 0) & ~took_side, "y").otherwise("x")
 
 
-def _expected_position(axis: str) -> Column:
+def _expected_position(axis: str, game: Rules) -> Column:
     face = F.when(F.col(f"in_v{axis}") > 0, F.col(f"low_{axis}")).otherwise(F.col(f"high_{axis}"))
     position = F.when(F.col("hits_body") & (F.col("axis") == axis), face).otherwise(free_position(axis))
-    return narrow(clamp(position, 0, rules.BALL_MAX_X) if axis == "x" else position)
+    return narrow(clamp(position, 0, game.ball_max_x) if axis == "x" else position)
 
 
 def _verdict(bounced: Column, in_place: Column) -> Column:
     return F.when(~bounced, "NO_BOUNCE").when(in_place, "OK").otherwise("MISPLACED")
 
 
-def _wall_verdict() -> Column:
+def _wall_verdict(game: Rules) -> Column:
     """A wall turns the ball whatever else it hits. Only the side of a body can then move it off the wall."""
     x = F.col("ball_x")
-    in_place = (x == clamp(free_position("x"), 0, rules.BALL_MAX_X)) | (x == F.col("low_x")) | (x == F.col("high_x"))
+    in_place = (x == clamp(free_position("x"), 0, game.ball_max_x)) | (x == F.col("low_x")) | (x == F.col("high_x"))
     return F.when(F.col("at_wall"), F.when(F.col("in_vx") == 0, NOT_JUDGED).otherwise(_verdict(turned("x"), in_place)))
 
 
@@ -66,15 +67,15 @@ def _body_verdict() -> Column:
     return F.when(F.col("hits_body"), _verdict(bounced, in_place)).when(F.col("body").isNotNull(), NOT_JUDGED)
 
 
-def _flight_steps(frames: DataFrame, settings: DataFrame) -> DataFrame:
+def _flight_steps(frames: DataFrame, settings: DataFrame, book: RuleBook) -> DataFrame:
     """The steps of a ball in flight, with the ``wall`` and the ``body`` in its way. It is ``free`` without either."""
     flying = steps(frames, *SCENE).where("prev_ball_served")
-    placed = with_walls(with_rounds(flying, frames, settings, "difficulty"))
-    met = placed.select("*", F.inline(F.array(F.coalesce(*map(_obstacle, bodies())))))
+    placed = with_walls(with_rounds(flying, frames, *book.dated(settings, "difficulty")), book.rules())
+    met = placed.select("*", F.inline(F.array(F.coalesce(*map(_obstacle, bodies(book.rules()))))))
     return met.withColumn("free", ~F.col("at_wall") & F.col("body").isNull())
 
 
-def audit_collisions(frames: DataFrame, settings: DataFrame) -> DataFrame:
+def audit_collisions(frames: DataFrame, settings: DataFrame, book: RuleBook = CURRENT_BOOK) -> DataFrame:
     """One row per frame in which the ball's path touched a wall, a paddle or the blocker.
 
     ``surface`` is the body or else the wall, and ``axis`` the direction in which the ball had to turn there.
@@ -83,12 +84,12 @@ def audit_collisions(frames: DataFrame, settings: DataFrame) -> DataFrame:
     turned but stands elsewhere, or OK. It is NOT_JUDGED where the ball may go either way, because it already touched
     the body or only clips it in passing.
     """
-    near = _flight_steps(frames, settings).where(~F.col("free"))
+    near, game = _flight_steps(frames, settings, book).where(~F.col("free")), book.rules()
     timed = computed_once(near, **_overlap_times("x"), **_overlap_times("y"))
     due = computed_once(timed, hits_body=_must_hit_body()).withColumn("axis", _bounce_axis())
-    placed = computed_once(due, **{f"expected_{axis}": _expected_position(axis) for axis in "xy"})
+    placed = computed_once(due, **{f"expected_{axis}": _expected_position(axis, game) for axis in "xy"})
     worst = [F.when(F.lit(name).isin(F.col("wall_verdict"), F.col("body_verdict")), name) for name in _WORST_FIRST]
-    return computed_once(placed, wall_verdict=_wall_verdict(), body_verdict=_body_verdict()).select(
+    return computed_once(placed, wall_verdict=_wall_verdict(game), body_verdict=_body_verdict()).select(
         *("match_id", "seq", "round_no"),
         F.coalesce("body", F.concat("wall", F.lit("_WALL"))).alias("surface"),
         F.when(F.col("hits_body") | F.col("at_wall"), F.col("axis")).alias("axis"),
@@ -98,12 +99,12 @@ def audit_collisions(frames: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
-def audit_free_flight(frames: DataFrame, settings: DataFrame) -> DataFrame:
+def audit_free_flight(frames: DataFrame, settings: DataFrame, book: RuleBook = CURRENT_BOOK) -> DataFrame:
     """The frames in which the ball, with nothing in its way, did not move by its velocity or did not keep it."""
     moved = [F.col(f"ball_{axis}") == free_position(axis) for axis in "xy"]
     kept = [F.col(f"ball_v{axis}") == F.col(f"in_v{axis}") for axis in "xy"]
     return (
-        _flight_steps(frames, settings)
+        _flight_steps(frames, settings, book)
         .where("free")
         .select(
             *("match_id", "seq", "round_no", "ball_x", "ball_y"),

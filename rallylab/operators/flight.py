@@ -16,6 +16,7 @@ from rallylab.functions.numbers import narrow, opposite_signs, wide
 from rallylab.functions.sides import by_side
 from rallylab.operators.motion import BALL, PADDLES
 from rallylab.operators.relational import computed_once
+from rallylab.operators.releases import CURRENT_BOOK, RuleBook
 from rallylab.operators.rounds import steps, with_rounds
 from rallylab.rules import CURRENT, Rules
 
@@ -139,15 +140,15 @@ def wall_bounces(frames: DataFrame) -> DataFrame:
     )
 
 
-def _course_changes(frames: DataFrame, settings: DataFrame) -> DataFrame:
+def _course_changes(frames: DataFrame, settings: DataFrame, book: RuleBook) -> DataFrame:
     changed = steps(frames, *SCENE).where(velocity_changed())
-    return with_contacts(with_rounds(changed, frames, settings, "difficulty"))
+    return with_contacts(with_rounds(changed, frames, *book.dated(settings, "difficulty")), book.rules())
 
 
-def contacts(frames: DataFrame, settings: DataFrame) -> DataFrame:
+def contacts(frames: DataFrame, settings: DataFrame, book: RuleBook = CURRENT_BOOK) -> DataFrame:
     """One row per frame in which a paddle or the blocker changed the ball's course."""
     return (
-        _course_changes(frames, settings)
+        _course_changes(frames, settings, book)
         .where(F.col("hit_object").isNotNull())
         .select(
             "match_id",
@@ -163,10 +164,10 @@ def contacts(frames: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
-def slices(frames: DataFrame, settings: DataFrame) -> DataFrame:
+def slices(frames: DataFrame, settings: DataFrame, book: RuleBook = CURRENT_BOOK) -> DataFrame:
     """One row per return in a match with slicing: its kind, and whether the ball left at the right speed."""
     return (
-        with_slices(_course_changes(frames, settings))
+        with_slices(_course_changes(frames, settings, book), book.rules())
         .where(F.col("slice_kind").isNotNull())
         .select(
             "match_id",

@@ -8,6 +8,7 @@ from rallylab.functions import motion
 from rallylab.functions.court import vertical_speed
 from rallylab.functions.numbers import narrow
 from rallylab.functions.sides import each_side, own
+from rallylab.operators.releases import CURRENT_BOOK, RuleBook
 from rallylab.operators.replies import with_replies
 from rallylab.operators.rounds import ROUND_KEY, expand, frame_stretches, steps, with_rounds
 from rallylab.operators.sequences import running
@@ -18,10 +19,10 @@ BALL = ("ball_x", "ball_y", "ball_vx", "ball_vy", "ball_served")
 PADDLES = ("platform_1p_x", "platform_2p_x")
 
 
-def serves(frames: DataFrame, actions: DataFrame, settings: DataFrame) -> DataFrame:
+def serves(frames: DataFrame, actions: DataFrame, settings: DataFrame, book: RuleBook = CURRENT_BOOK) -> DataFrame:
     """One row per frame in which the ball left the paddle, with the checks of the serve rules."""
     found = steps(frames, *BALL, *PADDLES, "serving_side").where(motion.is_serve())
-    rows = with_replies(with_rounds(found, frames, settings, "init_vel"), actions, to_previous=True)
+    rows = with_replies(with_rounds(found, frames, *book.dated(settings, "init_vel")), actions, to_previous=True)
     return rows.select(
         "match_id",
         "seq",
@@ -30,8 +31,8 @@ def serves(frames: DataFrame, actions: DataFrame, settings: DataFrame) -> DataFr
         F.col("frame").alias("wait_frames"),
         motion.serve_direction().alias("direction"),
         motion.serve_forced().alias("forced"),
-        *[check.alias(name) for name, check in motion.serve_checks().items()],
-        motion.serve_ok().alias("ok"),
+        *[check.alias(name) for name, check in motion.serve_checks(book.rules()).items()],
+        motion.serve_ok(book.rules()).alias("ok"),
     )
 
 
@@ -62,12 +63,12 @@ def paddle_steps(frames: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
-def blocker_steps(frames: DataFrame, settings: DataFrame) -> DataFrame:
+def blocker_steps(frames: DataFrame, settings: DataFrame, book: RuleBook = CURRENT_BOOK) -> DataFrame:
     """The blocker's step and direction per frame of hard matches, with the check of its patrol."""
     placed = steps(frames.where(F.col("blocker_x").isNotNull()), "blocker_x", depth=2)
-    step = motion.change("blocker_x")
+    step, game = motion.change("blocker_x"), book.rules()
     return (
-        spread_settings(placed, settings, "difficulty", log=frames)
+        spread_settings(placed, *book.dated(settings, "difficulty"), log=frames)
         .select(
             "match_id",
             "seq",
@@ -75,27 +76,27 @@ def blocker_steps(frames: DataFrame, settings: DataFrame) -> DataFrame:
             "blocker_x",
             narrow(step).alias("step"),
             F.when(step < 0, "LEFT").when(step > 0, "RIGHT").otherwise("STILL").alias("direction"),
-            ((step != 0) & motion.blocker_at_wall()).alias("turns"),
-            motion.blocker_ok().alias("ok"),
+            ((step != 0) & motion.blocker_at_wall(game=game)).alias("turns"),
+            motion.blocker_ok(game).alias("ok"),
         )
         .where(F.col("ok").isNotNull())
     )
 
 
-def speedups(frames: DataFrame, settings: DataFrame) -> DataFrame:
+def speedups(frames: DataFrame, settings: DataFrame, book: RuleBook = CURRENT_BOOK) -> DataFrame:
     """One row per logged frame on which a speed-up was due, with the expected and the logged speed."""
-    speeds = expand(frame_stretches(frames, "ball_vy"))
+    speeds, game = expand(frame_stretches(frames, "ball_vy")), book.rules()
     return (
-        with_rounds(speeds, frames, settings, "init_vel")
-        .where(motion.speedup_no().isNotNull())
+        with_rounds(speeds, frames, *book.dated(settings, "init_vel"))
+        .where(motion.speedup_no(game).isNotNull())
         .select(
             "match_id",
             "seq",
             "round_no",
             "frame",
-            motion.speedup_no().alias("speedup_no"),
-            narrow(motion.expected_speed()).alias("expected_speed"),
+            motion.speedup_no(game).alias("speedup_no"),
+            narrow(motion.expected_speed(game)).alias("expected_speed"),
             narrow(vertical_speed()).alias("speed"),
-            motion.speedup_ok().alias("ok"),
+            motion.speedup_ok(game).alias("ok"),
         )
     )

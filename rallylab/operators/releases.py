@@ -79,6 +79,12 @@ class RuleBook:
         passed = F.filter(F.lit(changes).cast("array<bigint>"), lambda since: since <= F.unix_micros("started_at"))
         return settings.withColumn(RELEASE, F.when(F.isnotnull("started_at"), F.size(passed)))
 
+    def dated(self, settings: DataFrame, *names: str) -> tuple:
+        """The settings, then ``names`` and whatever else :meth:`rules` needs of them. One release needs no dates."""
+        if len(self.releases) == 1 and RELEASE not in names:
+            return settings, *names
+        return self.date(settings), *dict.fromkeys([*names, RELEASE])
+
     def _by_release(self, values: list) -> Column:
         return F.coalesce(F.get(F.lit(values), RELEASE), F.lit(values[-1]))
 
@@ -94,6 +100,8 @@ class RuleBook:
         )
 
 
+CURRENT_BOOK = RuleBook([Release("current", None, Rules())])
+
 # An example of a book: a release with larger paddles, and the present one.
 SAMPLE_BOOK = RuleBook(
     [
@@ -103,5 +111,9 @@ SAMPLE_BOOK = RuleBook(
 )
 
 
-def load_book(spark: SparkSession, path: str | None) -> RuleBook:
-    return RuleBook.read(spark, path) if path else SAMPLE_BOOK
+def load_book(spark: SparkSession, path: str | None, default: RuleBook = SAMPLE_BOOK) -> RuleBook:
+    return RuleBook.read(spark, path) if path else default
+
+
+def book_or_current(spark: SparkSession, path: str | None) -> RuleBook:
+    return load_book(spark, path, CURRENT_BOOK)

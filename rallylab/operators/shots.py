@@ -12,6 +12,7 @@ from rallylab.functions.numbers import narrow, wide
 from rallylab.functions.sides import by_side, each_side, other_side, own, round_winner
 from rallylab.operators import flight
 from rallylab.operators.motion import PADDLES
+from rallylab.operators.releases import CURRENT_BOOK, RELEASE, RuleBook
 from rallylab.operators.replies import with_replies
 from rallylab.operators.rounds import ROUND_KEY, round_spans, steps, with_rounds
 from rallylab.operators.scoring import round_ends
@@ -25,11 +26,12 @@ SHOT_COLUMNS = (
 )
 
 
-def _events(frames: DataFrame, settings: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _events(frames: DataFrame, settings: DataFrame, keep: Sequence[str], book: RuleBook) -> DataFrame:
     """Frames with a serve or a change of course. ``shot`` is null unless a player hit the ball."""
     changed = steps(frames, *flight.SCENE, "serving_side").where(flight.velocity_changed() | motion.is_serve())
-    names = ["difficulty", *[name for name in AGENTS if name in keep]]
-    rows = flight.with_slices(flight.with_contacts(with_rounds(changed, frames, settings, *names)))
+    names, game = ["difficulty", *[name for name in (*AGENTS, RELEASE) if name in keep]], book.rules()
+    placed = with_rounds(changed, frames, *book.dated(settings, *names))
+    rows = flight.with_slices(flight.with_contacts(placed, game), game)
     kind = F.when(motion.is_serve(), "SERVE").when(F.col("is_return"), "RETURN")
     shot = F.struct(
         "seq",
@@ -49,14 +51,14 @@ def _events(frames: DataFrame, settings: DataFrame, keep: Sequence[str]) -> Data
     )
 
 
-def shots(frames: DataFrame, settings: DataFrame, *keep: str) -> DataFrame:
+def shots(frames: DataFrame, settings: DataFrame, *keep: str, book: RuleBook = CURRENT_BOOK) -> DataFrame:
     """One row per serve and return with ``SHOT_COLUMNS``, its ``receiver`` and its round's ``outcome``.
 
     ``keep`` names further columns of the frame in which the ball was hit: those of the scene, ``frame``,
-    ``live``, ``slice_kind``, ``difficulty`` and the agents.
+    ``live``, ``slice_kind``, ``difficulty``, the agents and the ``RELEASE`` in the ``book``.
     """
-    is_shot = F.col("shot").isNotNull()
-    events = running(materialize(_events(frames, settings, keep)), ROUND_KEY, "seq", sums={"nth": is_shot.cast("int")})
+    is_shot, found = F.col("shot").isNotNull(), materialize(_events(frames, settings, keep, book))
+    events = running(found, ROUND_KEY, "seq", sums={"nth": is_shot.cast("int")})
 
     # A shot's frame belongs to two flights: it ends the previous one and opens its own.
     opens = F.col("opens")
@@ -89,11 +91,12 @@ def ended_as(*results: str) -> Column:
     return F.col("shot_result").isin(*results)
 
 
-def return_rates(frames: DataFrame, settings: DataFrame) -> DataFrame:
+def return_rates(frames: DataFrame, settings: DataFrame, book: RuleBook = CURRENT_BOOK) -> DataFrame:
     """Per receiving agent and ball speed: shots returned and missed, and by how far they were missed."""
-    faced = named_agents(shots(frames, settings, *AGENTS).where(ended_as("RETURNED", "WON")), "receiver")
+    _, *names = book.dated(settings, *AGENTS)
+    faced = named_agents(shots(frames, settings, *names, book=book).where(ended_as("RETURNED", "WON")), "receiver")
     last_frames = round_ends(frames, "ball_x", *PADDLES).withColumnRenamed("seq", "end_seq")
-    distance = F.abs(wide("ball_x") - own("platform_{}_x", "receiver") - rules.CENTRED_BALL_OFFSET)
+    distance = F.abs(wide("ball_x") - own("platform_{}_x", "receiver") - book.rules().centred_ball_offset)
     return (
         faced.join(last_frames, ["match_id", "end_seq"], "left")
         .groupBy("agent", "speed")
@@ -107,10 +110,10 @@ def return_rates(frames: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
-def slice_outcomes(frames: DataFrame, settings: DataFrame) -> DataFrame:
+def slice_outcomes(frames: DataFrame, settings: DataFrame, book: RuleBook = CURRENT_BOOK) -> DataFrame:
     """Per difficulty and kind of slice: how its shots ended, and its win share relative to flat returns."""
     kinds = (
-        shots(frames, settings, "difficulty", "slice_kind")
+        shots(frames, settings, "difficulty", "slice_kind", book=book)
         .where(F.col("slice_kind").isNotNull() & ~ended_as("OPEN"))
         .groupBy("difficulty", "slice_kind")
         .agg(
@@ -124,11 +127,13 @@ def slice_outcomes(frames: DataFrame, settings: DataFrame) -> DataFrame:
     return kinds.withColumn("lift", F.try_divide("win_share", flat))
 
 
-def serve_outcomes(frames: DataFrame, actions: DataFrame, settings: DataFrame) -> DataFrame:
+def serve_outcomes(
+    frames: DataFrame, actions: DataFrame, settings: DataFrame, book: RuleBook = CURRENT_BOOK
+) -> DataFrame:
     """Who wins complete rounds, by difficulty and by the side, direction and kind of the first serve."""
     details = ("difficulty", "serving_side", "frame", "ball_vx")
     first_serves = (
-        shots(frames, settings, *details)
+        shots(frames, settings, *details, book=book)
         .where((F.col("kind") == "SERVE") & F.col("outcome").isin(*rules.OUTCOMES))
         .groupBy(*ROUND_KEY)
         .agg(F.min(F.struct("seq", "outcome", "shot_result", *details)).alias("serve"))
@@ -155,12 +160,13 @@ def serve_outcomes(frames: DataFrame, actions: DataFrame, settings: DataFrame) -
     )
 
 
-def blocker_outcomes(frames: DataFrame, settings: DataFrame) -> DataFrame:
+def blocker_outcomes(frames: DataFrame, settings: DataFrame, book: RuleBook = CURRENT_BOOK) -> DataFrame:
     """Per agent in hard matches: how often its shots hit the blocker, and how they end with and without."""
     blocked = F.col("blocker_hits") > 0
     won = ended_as("WON")
+    played = shots(frames, settings, "difficulty", *AGENTS, book=book)
     return (
-        named_agents(shots(frames, settings, "difficulty", *AGENTS).where(is_hard() & ~ended_as("OPEN")), "hitter")
+        named_agents(played.where(is_hard() & ~ended_as("OPEN")), "hitter")
         .groupBy("agent")
         .agg(
             F.count("*").alias("shots"),
@@ -176,14 +182,14 @@ def blocker_outcomes(frames: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
-def longest_rounds(frames: DataFrame, settings: DataFrame, places: int = 10) -> DataFrame:
+def longest_rounds(frames: DataFrame, settings: DataFrame, places: int = 10, book: RuleBook = CURRENT_BOOK) -> DataFrame:
     """The complete rounds with the most returns at each difficulty.
 
     Spark applies the limit on ``place`` within every task before the shuffle, so the window stays small.
     """
-    spans = materialize(round_spans(frames, settings, "difficulty", *AGENTS))
+    spans = materialize(round_spans(frames, *book.dated(settings, "difficulty", *AGENTS)))
     changes = join_spans(steps(frames, *flight.SCENE).where(flight.velocity_changed()), spans)
-    returns = flight.with_contacts(changes).where("is_return").groupBy(*ROUND_KEY).count()
+    returns = flight.with_contacts(changes, book.rules()).where("is_return").groupBy(*ROUND_KEY).count()
     ranking = Window.partitionBy("difficulty").orderBy(F.desc("return_count"), F.desc("round_length"), *ROUND_KEY)
     return (
         spans.where(F.col("outcome").isin(*rules.OUTCOMES))
@@ -207,9 +213,9 @@ def longest_rounds(frames: DataFrame, settings: DataFrame, places: int = 10) ->
     )
 
 
-def reactions(frames: DataFrame, settings: DataFrame) -> DataFrame:
+def reactions(frames: DataFrame, settings: DataFrame, book: RuleBook = CURRENT_BOOK) -> DataFrame:
     """Per agent: how many frames pass between the opponent's shot and its paddle's first step."""
-    received = named_agents(shots(frames, settings, *AGENTS), "receiver").select(
+    received = named_agents(shots(frames, settings, *AGENTS, book=book), "receiver").select(
         "match_id", F.col("receiver").alias("side"), "agent", "seq", "end_seq"
     )
     step = by_side({side: motion.paddle_step(side) for side in rules.SIDES})

@@ -1,4 +1,7 @@
-"""Jobs that recover what happened between frames, and audit it against the rules."""
+"""Jobs that recover what happened between frames, and audit it against the rules.
+
+Given a ``rules_table``, a job reads each match by the release that was in force when it started.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,9 +11,10 @@ from rallylab.sources.tables import publish
 from rallylab.workspace import materialize, run_folder
 
 
-def serve_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_events(spark: SparkSession, data_dir: str, rules_table: str | None = None) -> DataFrame:
     """Find every serve, tell chosen from forced ones, and check its side, position and speed."""
-    return motion.serves(*read_tables(spark, data_dir, "frames", "actions", "match_settings"))
+    logs = read_tables(spark, data_dir, "frames", "actions", "match_settings")
+    return motion.serves(*logs, releases.book_or_current(spark, rules_table))
 
 
 def paddle_motion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,14 +22,16 @@ def paddle_motion(spark: SparkSession, data_dir: str) -> DataFrame:
     return motion.paddle_steps(*read_tables(spark, data_dir, "frames", "actions"))
 
 
-def blocker_motion(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocker_motion(spark: SparkSession, data_dir: str, rules_table: str | None = None) -> DataFrame:
     """Trace the blocker in hard matches and check that it patrols the court at its fixed pace."""
-    return motion.blocker_steps(*read_tables(spark, data_dir, "frames", "match_settings"))
+    logs = read_tables(spark, data_dir, "frames", "match_settings")
+    return motion.blocker_steps(*logs, releases.book_or_current(spark, rules_table))
 
 
-def speedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def speedup_events(spark: SparkSession, data_dir: str, rules_table: str | None = None) -> DataFrame:
     """Check that the ball gets one step faster every 100 frames after the serve."""
-    return motion.speedups(*read_tables(spark, data_dir, "frames", "match_settings"))
+    logs = read_tables(spark, data_dir, "frames", "match_settings")
+    return motion.speedups(*logs, releases.book_or_current(spark, rules_table))
 
 
 def wall_bounces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +39,16 @@ def wall_bounces(spark: SparkSession, data_dir: str) -> DataFrame:
     return flight.wall_bounces(read_table(spark, data_dir, "frames"))
 
 
-def contact_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_events(spark: SparkSession, data_dir: str, rules_table: str | None = None) -> DataFrame:
     """Find which paddle or blocker the ball hit between two logged frames."""
-    return flight.contacts(*read_tables(spark, data_dir, "frames", "match_settings"))
+    logs = read_tables(spark, data_dir, "frames", "match_settings")
+    return flight.contacts(*logs, releases.book_or_current(spark, rules_table))
 
 
-def classify_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_slices(spark: SparkSession, data_dir: str, rules_table: str | None = None) -> DataFrame:
     """Classify each return by how it sliced the ball, and check the outgoing horizontal speed."""
-    return flight.slices(*read_tables(spark, data_dir, "frames", "match_settings"))
+    logs = read_tables(spark, data_dir, "frames", "match_settings")
+    return flight.slices(*logs, releases.book_or_current(spark, rules_table))
 
 
 def audit_frame_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +71,16 @@ def infer_match_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return inferred_settings.infer(read_table(spark, data_dir, "frames"))
 
 
-def audit_bounce_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_bounce_positions(spark: SparkSession, data_dir: str, rules_table: str | None = None) -> DataFrame:
     """Check that every collision that was due happened, and that it left the ball in the right place."""
-    return collisions.audit_collisions(*read_tables(spark, data_dir, "frames", "match_settings"))
+    logs = read_tables(spark, data_dir, "frames", "match_settings")
+    return collisions.audit_collisions(*logs, releases.book_or_current(spark, rules_table))
 
 
-def audit_free_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_free_flight(spark: SparkSession, data_dir: str, rules_table: str | None = None) -> DataFrame:
     """List the frames in which the ball jumped or changed velocity with nothing in its way."""
-    return collisions.audit_free_flight(*read_tables(spark, data_dir, "frames", "match_settings"))
+    logs = read_tables(spark, data_dir, "frames", "match_settings")
+    return collisions.audit_free_flight(*logs, releases.book_or_current(spark, rules_table))
 
 
 def audit_serve_commands(spark: SparkSession, data_dir: str) -> DataFrame:

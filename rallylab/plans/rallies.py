@@ -1,47 +1,68 @@
-"""Jobs that study how points are played, won and lost."""
+"""Jobs that study how points are played, won and lost.
+
+Given a ``rules_table``, a job reads each match by the release that was in force when it started.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rallylab.operators import landing, replies, shots, states
+from rallylab.operators import landing, release_effects, releases, replies, shots, states
 from rallylab.sources.catalog import read_table, read_tables
 from rallylab.sources.tables import publish
 from rallylab.workspace import run_folder
 
 
-def rally_shots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rally_shots(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_table: str | None = None
+) -> DataFrame:
     """Break every rally into shots, tell what became of each, and save them."""
-    found = shots.shots(*read_tables(spark, data_dir, "frames", "match_settings"))
+    logs = read_tables(spark, data_dir, "frames", "match_settings")
+    found = shots.shots(*logs, book=releases.book_or_current(spark, rules_table))
     return publish(found.select(*shots.SHOT_COLUMNS), f"{run_folder(spark, out_dir)}/shots")
 
 
-def return_rate_by_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_rate_by_speed(spark: SparkSession, data_dir: str, rules_table: str | None = None) -> DataFrame:
     """Show at which ball speeds each agent starts to miss."""
-    return shots.return_rates(*read_tables(spark, data_dir, "frames", "match_settings"))
+    logs = read_tables(spark, data_dir, "frames", "match_settings")
+    return shots.return_rates(*logs, releases.book_or_current(spark, rules_table))
 
 
-def slice_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+def slice_effectiveness(spark: SparkSession, data_dir: str, rules_table: str | None = None) -> DataFrame:
     """Show whether boosted and reversed returns win more points than flat ones."""
-    return shots.slice_outcomes(*read_tables(spark, data_dir, "frames", "match_settings"))
+    logs = read_tables(spark, data_dir, "frames", "match_settings")
+    return shots.slice_outcomes(*logs, releases.book_or_current(spark, rules_table))
 
 
-def serve_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_advantage(spark: SparkSession, data_dir: str, rules_table: str | None = None) -> DataFrame:
     """Measure how often the server wins, by difficulty, side, direction and whether the serve was forced."""
-    return shots.serve_outcomes(*read_tables(spark, data_dir, "frames", "actions", "match_settings"))
+    logs = read_tables(spark, data_dir, "frames", "actions", "match_settings")
+    return shots.serve_outcomes(*logs, releases.book_or_current(spark, rules_table))
 
 
-def blocker_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocker_impact(spark: SparkSession, data_dir: str, rules_table: str | None = None) -> DataFrame:
     """Show how often each agent's shots hit the blocker, and what that wins or costs."""
-    return shots.blocker_outcomes(*read_tables(spark, data_dir, "frames", "match_settings"))
+    logs = read_tables(spark, data_dir, "frames", "match_settings")
+    return shots.blocker_outcomes(*logs, releases.book_or_current(spark, rules_table))
 
 
-def longest_rallies(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def longest_rallies(spark: SparkSession, data_dir: str, places: int = 10, rules_table: str | None = None) -> DataFrame:
     """List the rounds with the most returns at each difficulty, with their place in the log."""
-    return shots.longest_rounds(*read_tables(spark, data_dir, "frames", "match_settings"), places)
+    logs = read_tables(spark, data_dir, "frames", "match_settings")
+    return shots.longest_rounds(*logs, places, releases.book_or_current(spark, rules_table))
+
+
+def compare_rule_versions(spark: SparkSession, data_dir: str, rules_table: str | None = None) -> DataFrame:
+    """Tell whether each release made the ball harder to return, for the same agents at the same speeds.
+
+    Without ``rules_table`` a sample with two sizes of paddles is used.
+    """
+    logs = read_tables(spark, data_dir, "frames", "match_settings")
+    return release_effects.miss_odds(*logs, releases.load_book(spark, rules_table))
 
 
-def reaction_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def reaction_delays(spark: SparkSession, data_dir: str, rules_table: str | None = None) -> DataFrame:
     """Measure how many frames each agent takes to move its paddle after the opponent's shot."""
-    return shots.reactions(*read_tables(spark, data_dir, "frames", "match_settings"))
+    logs = read_tables(spark, data_dir, "frames", "match_settings")
+    return shots.reactions(*logs, releases.book_or_current(spark, rules_table))
 
 
 def command_runs(spark: SparkSession, data_dir: str) -> DataFrame:
