@@ -108,7 +108,9 @@ def _pack_groups(items: DataFrame, groups: int, capacity: int, hierarchy: Hierar
     """One round: every item's ``bin`` and ``offset``, and with a bin's first item its ``open_fill`` if it goes on.
 
     A group passes on no more bins than keep the next group within its size, the emptiest first. The others become
-    sequences as they are. That costs next to nothing, because best fit leaves no two bins that would fit together.
+    sequences as they are. No merge is missed by that while a group passes on more bins than ``fan_in`` for each round.
+    Of two bins that fit together one is at most half full, best fit leaves at most one such bin per group, and any
+    bin that was passed on has at least as much room for it as those that were not.
     """
 
     def pack_group(rows: pa.Table) -> pa.Table:
@@ -164,10 +166,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, hierarchy: Hierarchy = Hie
 def sequences(packed: DataFrame) -> DataFrame:
     """Join packed pieces into one row per sequence: its ``length``, its packed ``token_ids`` and its ``pieces``.
 
-    The offsets of the pieces are where a trainer resets attention and positions.
+    The offsets of the pieces are where a trainer resets attention and positions. Rows that got no place in
+    :func:`pack` belong to no sequence.
     """
     about = F.struct("offset", "length", "doc_id", "piece").alias("about")
-    gathered = packed.groupBy("sequence_id").agg(
+    gathered = packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(
         F.sum("length").alias("length"), F.sort_array(F.collect_list(F.struct(about, "token_ids"))).alias("parts")
     )
     joined = F.aggregate("parts.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))

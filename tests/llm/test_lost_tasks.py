@@ -1,11 +1,11 @@
-"""Tasks that die with a file half written and are run again leave no trace in the result."""
+"""Tasks that die with a file or a result half written and are run again leave no trace in the result."""
 
 import random
 
 import pytest
 from pyspark import TaskContext
 
-from rallylab.llm import task_files, token_files, warc
+from rallylab.llm import negatives, packing, repair, task_files, token_files, warc
 from rallylab.llm.pieces import tokenizer_path
 from rallylab.llm.queries import BYTE_TOKENIZER, END_ID
 from tests.llm.corpora import in_order, prose, table
@@ -27,6 +27,53 @@ def lose_first_attempts(monkeypatch):
     return lambda module: monkeypatch.setattr(module, "create_file", create_and_die)
 
 
+@pytest.fixture
+def lose_first_calls(monkeypatch, tmp_path):
+    """Make tasks die on their first attempt when they call a function. Each death leaves a file in ``tmp_path``."""
+
+    def patch(module, name):
+        function = getattr(module, name)
+
+        def call_or_die(*arguments):
+            if (task := TaskContext.get()).attemptNumber() == 0:
+                (tmp_path / str(task.taskAttemptId())).touch()
+                raise OSError("lost on purpose")
+            return function(*arguments)
+
+        monkeypatch.setattr(module, name, call_or_die)
+
+    return patch
+
+
+def packed(spark):
+    lengths = table(spark, [(number, number * 37 % 90 + 1) for number in range(300)], "number int, length int")
+    return packing.pack(lengths, 100, packing.Hierarchy(group_size=100, fan_in=3))
+
+
+def repaired(spark):
+    roles = ("user", "assistant", "user")
+    turns = [(number % 3 // 2, number, roles[number // 3 % 3], f"Made up {number % 17}.") for number in range(60)]
+    conversations = table(spark, turns, "conv_id bigint, turn bigint, role string, text string")
+    return repair.repair(conversations, turns_per_part=25)
+
+
+def mined(spark):
+    rows = [(number, number % 3, [number % 7, number % 5, number % 4]) for number in range(80)]
+    vectors = table(spark, rows, "vec_id bigint, label int, embedding array<bigint>")
+    return negatives.mine(vectors, vectors)
+
+
+@pytest.mark.parametrize(
+    "run, module, name",
+    [(packed, packing, "best_fit"), (repaired, repair, "repaired_turns"), (mined, negatives, "sweep")],
+)
+def test_results_are_the_same_after_lost_tasks(spark, tmp_path, lose_first_calls, run, module, name):
+    undisturbed = in_order(run(spark).collect())
+    lose_first_calls(module, name)
+    assert in_order(run(spark).collect()) == undisturbed
+    assert undisturbed and list(tmp_path.iterdir())
+
+
 def test_token_files_are_the_same_after_lost_tasks(spark, tmp_path, lose_first_attempts):
     chance = random.Random(23)
     docs = table(spark, [(number, prose(chance, 40)) for number in range(200)], "doc_id bigint, text string")

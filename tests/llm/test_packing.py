@@ -83,6 +83,20 @@ def test_bins_that_cannot_merge_do_not_pile_up_in_the_last_round(spark, monkeypa
     assert len(sizes) == 3 and max(sizes[1:]) <= 100
 
 
+def test_closing_the_fuller_bins_early_misses_no_merge(spark):
+    chance = random.Random(6)
+    lengths = [chance.randint(51, 99) for _ in range(1500)] + [chance.randint(45, 50) for _ in range(100)]
+    fills = packed_lengths(spark, lengths, 100, Hierarchy(group_size=60, fan_in=3, slack=0))
+    assert fills[0] + fills[1] > 100
+    assert len(fills) <= 1.02 * len(plain_best_fit(sorted(lengths, reverse=True), 100))
+
+
+def test_rows_without_a_place_are_not_gathered_into_a_sequence(spark):
+    rows = [(number, 0, length, b"four" * (length or 0)) for number, length in enumerate([11, 12, None, 3, 7])]
+    pieces = table(spark, rows, "doc_id bigint, piece int, length bigint, token_ids binary")
+    assert [row.length for row in packing.sequences(packing.pack(pieces, 10)).collect()] == [10]
+
+
 def test_odd_documents_come_back_whole_from_their_sequences(spark):
     chance = random.Random(2)
     docs = [(number, prose(chance, chance.randint(1, 30))) for number in range(60)]
