@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rallylab.operators import gaps, reconcile, replies, timing
+from rallylab.operators import gaps, lateness, reconcile, replies, timing
 from rallylab.operators.settings import validate_settings
 from rallylab.rules import LEARNED_AGENT
 from rallylab.sources import replays, results, scenes
@@ -49,3 +49,16 @@ def frame_interval_percentiles(spark: SparkSession, data_dir: str, learned_agent
 def reply_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long each agent takes to reply, and count the replies that overrun a frame."""
     return timing.latency_percentiles(*read_tables(spark, data_dir, "frames", "actions", "match_settings"))
+
+
+def choose_stream_delay(
+    spark: SparkSession,
+    data_dir: str,
+    delays: tuple[int, ...] = (0, 60, 600, 3_600, 86_400, 604_800),
+    trigger_seconds: int = 30,
+    tolerance: float = 0.01,
+) -> DataFrame:
+    """Show from the real arrivals of observations what a settled stream would lose with each delay, and pick one."""
+    parsed = scenes.parse_lines(read_table(spark, data_dir, "scene_lines"), "received_at")
+    observed = lateness.with_lateness(parsed.where(parsed.reason.isNull()), trigger_seconds)
+    return lateness.losses_by_delay(observed, delays, tolerance)
