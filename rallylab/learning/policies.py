@@ -78,6 +78,16 @@ def decide(frames: DataFrame, forests: Forests) -> DataFrame:
     return _replies(_vote(rows, forests, "action", F.col("live")))
 
 
+def play(frames: DataFrame, forests: Forests) -> DataFrame:
+    """The replies of whole pipelines to raw frames, as a table shaped like ``actions``, for the sides that have one.
+
+    A pipeline is used only through its ``transform``, so it builds the features that it was saved with.
+    """
+    replies = [model.transform(frames).select("match_id", "seq", "side", "command") for model in forests.values()]
+    nothing = frames.sparkSession.createDataFrame([], "match_id bigint, seq bigint, side string, action string")
+    return reduce(DataFrame.union, concurrently(frames.sparkSession, materialize, replies), nothing)
+
+
 def decide_per_state(frames: DataFrame, forests: Forests) -> DataFrame:
     """The same replies as :func:`decide`, from scoring each distinct state once.
 

@@ -15,11 +15,12 @@ from rallylab.learning.collected import collected_examples, default_store, examp
 from rallylab.learning.forests import Examples, ForestSettings
 from rallylab.learning.store import ModelStore
 from rallylab.operators import examples, landing, replies
+from rallylab.operators.relational import use_all_cores
 from rallylab.operators.sequences import distinct_rows
 from rallylab.operators.settings import AGENTS, named_agents, spread_settings
 from rallylab.rules import LEARNED_AGENT
 from rallylab.sources import training_csv
-from rallylab.sources.catalog import read_tables
+from rallylab.sources.catalog import read_table, read_tables
 from rallylab.sources.tables import VersionedFolder, publish
 from rallylab.workspace import cached, materialize, run_folder
 
@@ -146,6 +147,18 @@ def predict_frame_actions(
     return publish(commands, f"{run_folder(spark, out_dir)}/commands")
 
 
+def label_with_saved_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Let the reloaded pipelines play raw frames that have no settings, and save their replies as a table of commands.
+
+    The blocker is taken as logged. The replies can be collected as training data like those of any other agent.
+    """
+    models = saved_models(spark, data_dir, model_dir).load_forests()
+    frames = distinct_rows(read_table(spark, data_dir, "frames"), *examples.FEATURE_INPUTS, "status")
+    return publish(policies.play(use_all_cores(materialize(frames)), models), f"{run_folder(spark, out_dir)}/commands")
+
+
 def policy_voting_effort(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show after how many trees the saved models are sure of their command, and how often they are right by then."""
     return reports.voting_effort(*examples_and_models(spark, data_dir, model_dir))

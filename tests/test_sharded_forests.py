@@ -146,6 +146,8 @@ def test_a_reloaded_pipeline_turns_raw_frames_into_commands_by_its_own_features(
 
     replies = training.predict_frame_actions(spark, data, model_dir=f"{tmp_path}/models").where("side = '1P'")
     assert sorted(replies.select("seq", "action").collect()) == expected
+    labels = training.label_with_saved_model(spark, data, f"{tmp_path}/played", f"{tmp_path}/models")
+    assert sorted(labels.collect()) == [(1, seq, "1P", command) for seq, command in expected]
 
     arriving = spark.readStream.schema(TABLES["frames"]).option("pathGlobFilter", "frames.parquet").parquet(data)
     writer = model.transform(arriving).select("seq", "command").writeStream.trigger(availableNow=True)
