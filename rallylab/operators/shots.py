@@ -182,7 +182,9 @@ def blocker_outcomes(frames: DataFrame, settings: DataFrame, book: RuleBook = CU
     )
 
 
-def longest_rounds(frames: DataFrame, settings: DataFrame, places: int = 10, book: RuleBook = CURRENT_BOOK) -> DataFrame:
+def longest_rounds(
+    frames: DataFrame, settings: DataFrame, places: int = 10, book: RuleBook = CURRENT_BOOK
+) -> DataFrame:
     """The complete rounds with the most returns at each difficulty.
 
     Spark applies the limit on ``place`` within every task before the shuffle, so the window stays small.

@@ -62,7 +62,7 @@ def test_compaction_splits_each_bucket_within_one_task_and_keeps_every_row_once(
 
     new = BucketedLogs(at_scale, outgrown_dir)
     writers = [re.search(r"part-(\d+)-.*_(\d+)\.", path).groups() for path in new.read("frames").inputFiles()]
-    assert sorted((int(bucket), int(task)) for task, bucket in writers) == [(bucket, bucket % 3) for bucket in range(12)]
+    assert sorted((int(bucket), int(task)) for task, bucket in writers) == [(index, index % 3) for index in range(12)]
     assert old.read("frames").distinct().count() == new.read("frames").count()
 
     datasets.bucket_logs(at_scale, messy_logs, outgrown_dir)

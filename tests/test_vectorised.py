@@ -8,7 +8,10 @@ from rallylab.functions.commands import rule_command
 from rallylab.operators import vectorised
 from rallylab.plans import datasets
 from rallylab.sources.catalog import read_table
+from rallylab.streaming.records import PolicyReplies
+from tests.feeds import Feed
 from tests.made_up import frame, reply, settings
+from tests.stops import stopped_at_commit
 
 WAITING = {"ball_served": False, "ball_vx": 0, "ball_vy": 0}
 
@@ -71,3 +74,17 @@ def test_an_agent_that_chases_the_ball_is_recognised(spark, logs):
     )
     closest = sorted(datasets.closest_simple_policy(spark, data).where("closest").collect())
     assert closest == [("rf", "follow_ball_5", 5, 5, 1.0, True), ("rule", "stand_still", 5, 5, 1.0, True)]
+
+
+def test_a_stream_answers_each_frame_once_across_a_stop_and_a_change_of_policy(spark, tmp_path):
+    def job(policy):
+        return PolicyReplies(spark, f"{tmp_path}/job", policy)
+
+    feed, first, late = Feed(spark, tmp_path, "frames"), frame(70, **WAITING), frame(3, **WAITING)
+    with stopped_at_commit(2):
+        feed.deliver(frames=[first, first]).run(job(F.lit("MOVE_LEFT")))
+    answered = [(1, 70, "1P", "MOVE_LEFT"), (1, 70, "2P", "MOVE_LEFT")]
+    assert feed.run(job(F.lit("MOVE_LEFT"))) == answered
+
+    replies = feed.deliver(frames=[first, late]).run(job(vectorised.batched(vectorised.BatchBaseline)))
+    assert replies == [(1, 3, "1P", "SERVE_TO_LEFT"), (1, 3, "2P", "NONE"), *answered]
