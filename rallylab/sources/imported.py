@@ -1,20 +1,21 @@
 """A data folder that is filled from recordings, so that every job can run on records that came without keys.
 
-A match is named after what was played in it. So the recordings of both players meet in one match without a common
-clock or counter, and files may be imported again, renamed or extended without adding a match twice.
+A match is recognised by what was played in it. So the recordings of both players meet in one match, and files may be
+imported again, renamed or extended without adding a match twice.
 """
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rallylab import rules
 from rallylab.operators import inferred_settings
-from rallylab.operators.relational import join_lookup
-from rallylab.operators.sequences import running
-from rallylab.schemas import FRAME_COLUMNS, FRAME_VALUES, TABLES
+from rallylab.operators.recorded_matches import PLAYED, SHARED_MARKS, align, describe
+from rallylab.operators.relational import join_lookup, keep_matching
+from rallylab.schemas import FRAME_COLUMNS, FRAME_KEY, FRAMES, TABLES
 from rallylab.sources import files, plain_csv, scenes
 from rallylab.sources.catalog import table_path
 from rallylab.workspace import materialize
@@ -24,14 +25,19 @@ OBSERVER = "OBSERVER"
 
 # What a recorder may leave out, with the value that the game gives it.
 _USUAL = {"platform_1p_y": rules.PADDLE_Y["1P"], "platform_2p_y": rules.PADDLE_Y["2P"], "blocker_x": 0, "blocker_y": 0}
-_PLAYED = [name for name in FRAME_VALUES if name != "ts"]
-_RECORDED = ["side", "match_no"]
-_SCHEMAS = TABLES | {"imports": "match_id bigint, side string"}
+_SCHEMAS = TABLES | {
+    "imports": "match_id bigint, side string, mark bigint",
+    "unplaced": f"{FRAMES}, side string, action string",
+}
+_REPORT = (
+    "side string, match_no bigint, match_id bigint, records bigint, score_1p int, score_2p int, finished boolean, "
+    "import_state string"
+)
 
 
 def parse_recordings(spark: SparkSession, csv_paths: Mapping[str, str], jsonl_dir: str | None) -> DataFrame:
     """Each side's CSV files and a folder of JSON observations, as :func:`~rallylab.sources.plain_csv.parse_files`."""
-    needed = [*[name for name in _PLAYED if name not in _USUAL], "action"]
+    needed = [*[name for name in PLAYED if name not in _USUAL], "action"]
     parts = [plain_csv.parse_files(spark, csv_paths, needed)] if csv_paths else []
     if jsonl_dir:
         lines = files.read_lines(spark, jsonl_dir).where(F.trim("line") != "")
@@ -41,89 +47,88 @@ def parse_recordings(spark: SparkSession, csv_paths: Mapping[str, str], jsonl_di
     return reduce(DataFrame.unionByName, parts)
 
 
-def _completed(records: DataFrame) -> DataFrame:
-    return records.fillna(_USUAL)
-
-
-def _digest(*values: Column | str) -> Column:
-    """The first 64 bits of the MD5 of the values joined by commas, which any tool can compute again."""
-    return F.conv(F.substring(F.md5(F.concat_ws(",", *values)), 1, 16), 16, -10).cast("long")
-
-
-def name_matches(records: DataFrame) -> DataFrame:
-    """One row per match of each recording, with its ``match_id``, its result and whether it is the recording's last.
-
-    ``records`` come from :func:`~rallylab.operators.recordings.rebuild_matches`. Their digests are combined before the
-    shuffle, so a match may be of any length. Bots may play the very same match many times, so its copies in one
-    recording are counted, and the n-th is the same match as the n-th in another. Times play no part.
-    """
-    matches = materialize(
-        _completed(records)
-        .groupBy(*_RECORDED)
-        .agg(
-            F.bit_xor(_digest("seq", *_PLAYED)).alias("play"),
-            F.min("ts").alias("started_at"),
-            F.count("*").alias("frame_count"),
-            *[F.max(name).alias(name) for name in ("score_1p", "score_2p")],
-            F.bool_or("match_end").alias("finished"),
-        )
-    )
-    lasts = materialize(matches.groupBy("side").agg(F.max("match_no").alias("last_no")))
-    counted = running(matches, ["side", "play"], "match_no", sums={"copy": F.lit(1)})
-    named = {"match_id": _digest("play", "copy"), "is_last": F.col("match_no") == F.col("last_no")}
-    placed = join_lookup(counted, lasts, ["side"], spread_by="match_no")
-    return placed.withColumns(named).drop("play", "copy", "last_no")
-
-
 class ImportedLogs:
-    """The tables ``frames``, ``actions`` and ``match_settings`` under ``path``, and the list of ``imports`` so far.
+    """The tables ``frames``, ``actions`` and ``match_settings`` under ``path``, and the marks of all ``imports``.
 
-    Rows are only appended, and the list last. An import that was stopped can be run again: that may repeat frames and
-    replies, which every job allows for, but never settings. One import may run at a time.
+    The first recording of a match gives its frames. A later one gives its replies where it shows the same frame, and
+    its other records are kept in ``unplaced``. Rows are only appended, and the marks last. An import that was stopped
+    can be run again: that may repeat rows, which every job allows for, but never settings. One may run at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self.path = spark, path
+        for name in ("frames", "actions", "key_presses", "match_settings", "imports", "unplaced"):
+            files.make_folder(spark, table_path(path, name))
 
-    def _read(self, name: str) -> DataFrame:
-        files.make_folder(self._spark, table_path(self.path, name))
+    def read(self, name: str) -> DataFrame:
         return self._spark.read.schema(_SCHEMAS[name]).parquet(table_path(self.path, name))
 
     def _append(self, name: str, rows: DataFrame) -> None:
-        rows.to(self._read(name).schema).write.mode("append").parquet(table_path(self.path, name))
-
-    def _plan(self, matches: DataFrame, still_recording: bool) -> DataFrame:
-        """Add ``import_state``, and ``gives_frames`` for the first of the recordings that bring a new match."""
-        listed = self._read("imports").distinct().withColumn("listed", F.lit(True))
-        stored = self._read("match_settings").select("match_id", F.lit(True).alias("stored"))
-        may_grow = F.lit(still_recording) & F.col("is_last") & ~F.col("finished")
-        state = F.when(F.col("listed"), "known").when(may_grow, "open").otherwise("added")
-        first = F.min(F.when(F.col("import_state") == "added", F.col("side"))).over(Window.partitionBy("match_id"))
-        return materialize(
-            matches.join(listed, ["match_id", "side"], "left")
-            .join(stored, "match_id", "left")
-            .withColumn("import_state", state)
-            .withColumn("gives_frames", F.isnull("stored") & first.eqNullSafe(F.col("side")))
+        rows.to(StructType.fromDDL(_SCHEMAS[name])).write.mode("append").parquet(table_path(self.path, name))
+
+    def _plan(self, records: DataFrame, side: str, still_recording: bool) -> DataFrame:
+        """The matches of one recording with their ``match_id`` and ``import_state``."""
+        matches = materialize(describe(records))
+        links = (
+            matches.select("match_no", F.explode("marks").alias("mark"))
+            .join(self.read("imports"), "mark")
+            .groupBy("match_no", "match_id", "side")
+            .agg(F.count_distinct("mark").alias("shared"))
+            .where(F.col("shared") >= SHARED_MARKS)
+            .groupBy("match_no")
+            .agg(F.min("match_id").alias("match_id"), F.bool_or(F.col("side") == side).alias("own"))
+        )
+        growing = matches.agg(F.max("match_no")).first()[0] if still_recording else None
+        state = (
+            F.when(F.col("own"), "known")
+            .when((F.col("match_no") == growing) & ~F.col("finished"), "open")
+            .when(F.isnotnull("match_id"), "joined")
+            .otherwise("added")
         )
+        decided = {"side": F.lit(side), "import_state": state, "match_id": F.coalesce("match_id", "own_id")}
+        return materialize(matches.join(links, "match_no", "left").withColumns(decided))
+
+    def _add_matches(self, records: DataFrame, plan: DataFrame, given: Mapping[str, object]) -> None:
+        frames = records.where(F.col("import_state") == "added").select(*FRAME_COLUMNS)
+        settings = (
+            plan.select("match_id", F.coalesce("started_at", F.current_timestamp()).alias("started_at"))
+            .join(inferred_settings.infer(frames), "match_id")
+            .join(self.read("match_settings"), "match_id", "anti")
+        )
+        self._append("frames", frames)
+        self._append("match_settings", settings.withColumns({name: F.lit(value) for name, value in given.items()}))
+
+    def _placed(self, records: DataFrame, plan: DataFrame) -> DataFrame:
+        """The records that show a stored frame. Of the stored frames, only those of joined matches are shuffled."""
+        is_joined, shown = F.col("import_state") == "joined", [*FRAME_KEY, *PLAYED]
+        if plan.where(is_joined).isEmpty():
+            return records
+        stored = keep_matching(self.read("frames"), plan.where(is_joined).select("match_id"), spread_by="seq")
+        found = stored.select(*shown, F.lit(True).alias("found")).distinct()
+        compared = materialize(records.where(is_joined).join(found, shown, "left"))
+        self._append("unplaced", compared.where(F.isnull("found")))
+        return records.where(~is_joined).unionByName(compared.where("found").drop("found"))
+
+    def _add_recording(self, records: DataFrame, plan: DataFrame, given: Mapping[str, object]) -> None:
+        taken = plan.where(F.col("import_state").isin("added", "joined"))
+        names = taken.select("match_no", "match_id", "side", "import_state")
+        new = materialize(join_lookup(align(records), names, ["match_no"], spread_by="seq").dropna(subset="match_id"))
+        self._add_matches(new, plan, given)
+        self._append("actions", self._placed(new, plan).where(F.col("side") != OBSERVER).drop("ts"))
+        self._append("imports", taken.withColumn("mark", F.explode("marks")))
 
     def add(self, records: DataFrame, given: Mapping[str, object], still_recording: bool = False) -> DataFrame:
-        """Import rebuilt records, and tell for each match of each recording whether it was ``added`` or ``known``.
+        """Import each side's rebuilt records, and tell what became of each of their matches.
 
-        ``given`` has the settings that play does not show. A match without times starts when it is imported. With
-        ``still_recording``, a recording's last match stays ``open`` for a later import unless it is finished.
+        A match is ``added``, ``joined`` to another side's recording of it, or already ``known`` from this side. With
+        ``still_recording``, a recording's last match stays ``open`` for a later import unless it is finished. ``given``
+        has the settings that play does not show, and a match without times starts when it is imported.
         """
-        plan = self._plan(name_matches(records), still_recording)
-        added = plan.where(F.col("import_state") == "added")
-        names = added.select(*_RECORDED, "match_id", "gives_frames")
-        new = materialize(join_lookup(_completed(records), names, _RECORDED, spread_by="seq").dropna(subset="match_id"))
-
-        frames = new.where("gives_frames").select(*FRAME_COLUMNS)
-        started = F.coalesce("started_at", F.current_timestamp()).alias("started_at")
-        starts = added.where("gives_frames").select("match_id", started)
-        settings = starts.join(inferred_settings.infer(frames), "match_id")
-        self._append("frames", frames)
-        self._append("actions", new.where(F.col("side") != OBSERVER).drop("ts"))
-        self._append("match_settings", settings.withColumns({name: F.lit(value) for name, value in given.items()}))
-        self._append("imports", added)
-        files.make_folder(self._spark, table_path(self.path, "key_presses"))
-        return plan.select(*_RECORDED, "match_id", "frame_count", "score_1p", "score_2p", "finished", "import_state")
+        report = self._spark.createDataFrame([], _REPORT)
+        for side in (*rules.SIDES, OBSERVER):
+            recording = records.where(F.col("side") == side).fillna(_USUAL)
+            if not recording.isEmpty():
+                plan = self._plan(recording, side, still_recording)
+                self._add_recording(recording, plan, given)
+                report = report.union(plan.select(*report.columns))
+        return report

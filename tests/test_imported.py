@@ -10,6 +10,7 @@ from rallylab.plans import datasets, events, matches
 from rallylab.sources.catalog import read_table, read_tables
 from rallylab.sources.imported import ImportedLogs
 from rallylab.sources.tables import read_published
+from tests.comparison import stated
 from tests.made_up import frame, scene
 
 COLUMNS = (
@@ -82,10 +83,40 @@ def test_later_imports_add_only_what_is_new(spark, tmp_path):
 
     paths = record(tmp_path / "renamed.csv", EASY + NORMAL, "NONE"), record(tmp_path / "two.csv", EASY, "NONE")
     second = datasets.import_recordings(spark, "unused", out, *paths, target_score=1, still_recording=True)
-    assert states(second) == [("1P", 1, "known"), ("1P", 2, "added"), ("2P", 1, "added")]
+    assert states(second) == [("1P", 1, "known"), ("1P", 2, "added"), ("2P", 1, "joined")]
     assert [table.count() for table in read_tables(spark, out, "frames", "actions", "match_settings")] == [10, 15, 2]
 
 
+def test_recordings_that_lost_and_repeat_different_lines_still_meet(spark, tmp_path):
+    def long_round(server: str) -> list[dict]:
+        rows = [frame(number, serving_side=server, ball_y=100 + number, ball_served=number > 0) for number in range(200)]
+        return [*rows[:-1], rows[-1] | {"status": "GAME_DRAW"}]
+
+    played, out = long_round("1P") + long_round("2P"), str(tmp_path / "logs")
+    without_first_end = played[:199] + played[200:300] + played[290:]
+    paths = (
+        record(tmp_path / "one.csv", without_first_end, "MOVE_LEFT"),
+        record(tmp_path / "two.csv", played[:50] + played[40:120] + played[123:], "MOVE_RIGHT"),
+    )
+    assert states(datasets.import_recordings(spark, "unused", out, *paths)) == [("1P", 1, "added"), ("2P", 1, "joined")]
+
+    store = ImportedLogs(spark, out)
+    expected = [(seq, seq % 200) for seq in range(400) if seq != 199]
+    assert sorted(store.read("frames").select("seq", "frame").collect()) == expected
+    answered = sorted(row.seq for row in store.read("actions").where("side = '2P'").collect())
+    assert answered == [seq for seq in range(400) if seq not in (120, 121, 122, 199)]
+    assert store.read("unplaced").select("seq", "side").collect() == [(199, "2P")]
+
+
+def test_the_matches_and_replies_of_damaged_sample_recordings_are_recovered(spark, large_logs, tmp_path):
+    counts = "SELECT count(DISTINCT match_id), count(DISTINCT (match_id, seq, side)) FROM result"
+    played, answered = stated(large_logs, "load_training_csv", counts).to_pylist()[0].values()
+    datasets.import_recordings(spark, large_logs, str(tmp_path))
+    settings, actions = read_tables(spark, str(tmp_path), "match_settings", "actions")
+    assert settings.count() == pytest.approx(played, rel=0.05)
+    assert actions.count() == pytest.approx(answered, rel=0.05)
+
+
 def test_a_stopped_import_can_be_run_again(spark, tmp_path, monkeypatch):
     append = ImportedLogs._append
 
@@ -100,7 +131,7 @@ def test_a_stopped_import_can_be_run_again(spark, tmp_path, monkeypatch):
         datasets.import_recordings(*arguments)
     assert states(datasets.import_recordings(*arguments)) == [("1P", 1, "added")]
     frames, actions, settings = read_tables(spark, arguments[2], "frames", "actions", "match_settings")
-    assert (frames.count(), actions.distinct().count(), settings.count()) == (5, 5, 1)
+    assert (frames.distinct().count(), actions.distinct().count(), settings.count()) == (5, 5, 1)
 
 
 def test_wild_and_repeated_frames_do_not_decide_the_settings(spark, logs):
