@@ -107,3 +107,11 @@ def test_a_match_agent_is_built_once_and_reset_between_rounds(spark, logs):
     rows = datasets.replay_adaptive_agent(session, data, agent=CountsCalls, watch=("lengths array<int>", "aim int"))
     seen = [row[3:] for row in rows.orderBy("match_id", "side", "seq").collect()]
     assert seen == [(1, None, [1], None), (1, None, [2], None), (2, None, [2, 1], None), (2, None, [2, 2], None)] * 4
+
+
+def test_keys_and_paddle_steps_are_not_broadcast_however_small_their_files(spark, logs, capsys):
+    keys = [{"match_id": 1, "seq": seq, "side": "2P", "keymap": "local", "pressed": []} for seq in range(4)]
+    datasets.replay_keyboard_agent(spark, logs(frames=[*map(frame, range(4))], key_presses=keys)).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")[1:]
+    assert any("pressed#" in step for step in steps)
+    assert not [step for step in steps if "BroadcastExchange" in step and ("pressed#" in step or "step_1p#" in step)]
