@@ -115,3 +115,15 @@ def test_a_tree_equals_the_one_that_mllib_grows(spark):
 def test_agreement_with_the_imitated_agent_is_full(spark, data, model_dir):
     rows = training.policy_agreement_by_agent(spark, data, model_dir).collect()
     assert rows == [("rf", "1P", "NORMAL", 360, 360, 360, 0, 1)]
+
+
+def test_every_frame_gets_its_command_and_damage_is_reported(spark, data, model_dir, tmp_path):
+    ModelStore(spark, str(tmp_path)).save(ModelStore(spark, model_dir).load_forests())
+    predicted = training.predict_frame_actions(spark, data, model_dir=str(tmp_path))
+    assert replies_of(predicted, "1P") == REPLIES_1P
+    assert Counter(row.action for row in replies_of(predicted, "2P")) == {None: 360, "RESET": 1}
+
+    for path in tmp_path.glob("*/1P/stages/*/trees/*.parquet"):
+        path.write_text("made-up damage")
+    with pytest.raises(UnreadableModel, match="1P model"):
+        training.predict_frame_actions(spark, data, model_dir=str(tmp_path))
