@@ -127,3 +127,8 @@ def test_every_frame_gets_its_command_and_damage_is_reported(spark, data, model_
         path.write_text("made-up damage")
     with pytest.raises(UnreadableModel, match="1P model"):
         training.predict_frame_actions(spark, data, model_dir=str(tmp_path))
+
+
+def test_the_rule_baseline_is_learned_by_both_sides(spark, data):
+    rows = training.imitate_rule_baseline(spark, data, forest=FOREST).collect()
+    assert [row.accuracy for row in rows] == [1] * 4 and sum(row.examples for row in rows) == 720
