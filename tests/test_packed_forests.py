@@ -132,3 +132,8 @@ def test_every_frame_gets_its_command_and_damage_is_reported(spark, data, model_
 def test_the_rule_baseline_is_learned_by_both_sides(spark, data):
     rows = training.imitate_rule_baseline(spark, data, forest=FOREST).collect()
     assert [row.accuracy for row in rows] == [1] * 4 and sum(row.examples for row in rows) == 720
+
+
+def test_the_confusion_matrix_is_diagonal(spark, data, model_dir):
+    cells = training.policy_confusion_matrix(spark, data, model_dir).collect()
+    assert len(cells) == 50 and sum(cell.examples for cell in cells if cell.label == cell.predicted) == 360
