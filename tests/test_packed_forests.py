@@ -137,3 +137,8 @@ def test_the_rule_baseline_is_learned_by_both_sides(spark, data):
 def test_the_confusion_matrix_is_diagonal(spark, data, model_dir):
     cells = training.policy_confusion_matrix(spark, data, model_dir).collect()
     assert len(cells) == 50 and sum(cell.examples for cell in cells if cell.label == cell.predicted) == 360
+
+
+def test_only_features_that_vary_are_important(spark, data, model_dir):
+    shares = dict(training.policy_feature_importance(spark, data, model_dir).select("feature", "importance").collect())
+    assert shares.pop("ball_x") + shares.pop("pred_landing_x") == pytest.approx(1) and list(shares.values()) == [0] * 6
