@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rallylab.functions.chunks import CHUNK_KEY, chunk_of
-from rallylab.operators.relational import estimated_bytes
 from rallylab.schemas import TABLES
 from rallylab.sources import files
 from rallylab.sources.tables import VersionedFolder
@@ -26,14 +25,15 @@ from rallylab.workspace import concurrently
 LOGS = ("frames", "actions", "key_presses")
 
 _MARKER = "_BUCKETS_"
-_BYTES_PER_BUCKET = 64 << 20
+# A row takes a few bytes in a file and over a hundred in the task that drops repeats, so buckets are sized by rows.
+_ROWS_PER_BUCKET = 1 << 20
 _MOST_BUCKETS = 1 << 16
 
 
 def _suitable_count(*logs: DataFrame) -> int:
     """A power of two that keeps all cores busy and buckets of a convenient size, within what Spark allows."""
     cores = logs[0].sparkSession.sparkContext.defaultParallelism
-    wanted = max(sum(map(estimated_bytes, logs)) / _BYTES_PER_BUCKET, cores)
+    wanted = max(max(log.count() for log in logs) / _ROWS_PER_BUCKET, cores)
     return min(1 << math.ceil(math.log2(wanted)), _MOST_BUCKETS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rallylab.operators import examples, replies
 from rallylab.plans import datasets
-from rallylab.sources.buckets import LOGS, BucketedLogs
+from rallylab.sources.buckets import LOGS, BucketedLogs, _suitable_count
 from tests import made_up
 from tests.comparison import assert_same_rows, stated
 
@@ -98,3 +98,9 @@ def test_a_relative_path_means_the_same_as_for_any_other_output(spark, logs, tmp
 def test_a_missing_store_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no bucketed logs"):
         datasets.collect_bucketed_training_data(spark, "unused", store_dir=str(tmp_path))
+
+
+def test_buckets_follow_the_rows_however_well_they_compress(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    spark.range(3_000_000).select(F.lit(1).alias("match_id")).write.parquet(f"{tmp_path}/log")
+    assert _suitable_count(spark.read.parquet(f"{tmp_path}/log")) == 4
