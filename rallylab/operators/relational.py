@@ -17,6 +17,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_sizes(rows: DataFrame) -> list[int]:
+    """The bytes of each table that ``rows`` are made from. Runs no job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size())]
+
+
 def broadcast_limit(rows: DataFrame) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -56,9 +62,7 @@ def hashed_if_small(summary: DataFrame) -> DataFrame:
     A hash table cannot spill. So the files that the summary is made from must come to a few megabytes per task;
     beyond that, Spark sorts and merges.
     """
-    leaves = summary._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
-    fits = input_bytes <= _MAX_HASHED_INPUT_PER_TASK * shuffle_tasks(summary)
+    fits = sum(input_sizes(summary)) <= _MAX_HASHED_INPUT_PER_TASK * shuffle_tasks(summary)
     return summary.hint("shuffle_hash") if fits else summary
 
 

@@ -11,6 +11,7 @@ from rallylab.functions.text import first_failure, parse_as
 from rallylab.operators.relational import computed_once, use_all_cores
 from rallylab.schemas import FRAME_COLUMNS, FRAME_TYPES, FRAMES
 from rallylab.sources.catalog import read_table
+from rallylab.sources.compression import text_writer
 from rallylab.sources.tables import VersionedFolder
 
 FIELDS = (*FRAME_COLUMNS, "action")
@@ -29,12 +30,12 @@ _ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D"}
 
 
 def write_datasets(labelled: DataFrame, path: str) -> None:
-    """Replace the datasets at ``path`` with one folder of CSV files per side."""
+    """Replace the datasets at ``path`` with one folder of CSV files per side, gzipped if they are large."""
     text = F.col("serving_side")
     for plain, code in _ESCAPES.items():
         text = F.replace(text, F.lit(plain), F.lit(code))
     rows = labelled.select(*FIELDS, "side").withColumn("serving_side", text)
-    VersionedFolder(labelled.sparkSession, path).commit(rows.write.options(**_FORMAT).partitionBy("side").csv)
+    VersionedFolder(labelled.sparkSession, path).commit(text_writer(rows).options(**_FORMAT).partitionBy("side").csv)
 
 
 def read_datasets(spark: SparkSession, path: str) -> DataFrame:
