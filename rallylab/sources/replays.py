@@ -11,6 +11,7 @@ from rallylab.operators.scoring import with_scores
 from rallylab.operators.sequences import distinct_rows
 from rallylab.operators.settings import spread_settings
 from rallylab.schemas import TABLES
+from rallylab.sources.compression import text_writer
 from rallylab.sources.tables import VersionedFolder
 
 # Image id of each drawn object, with its name in the frames table, its width and its height.
@@ -127,8 +128,8 @@ def flatten_drawn(screens: DataFrame) -> DataFrame:
 
 
 def write_screens(screens: DataFrame, path: str) -> str:
-    """Replace the JSON Lines records at ``path``, and return the folder that holds the new files."""
-    return VersionedFolder(screens.sparkSession, path).commit(screens.write.json)
+    """Replace the JSON Lines records at ``path``, gzipped if they are many, and return the folder of the new files."""
+    return VersionedFolder(screens.sparkSession, path).commit(text_writer(screens).json)
 
 
 def read_screens(spark: SparkSession, path: str) -> DataFrame:

@@ -26,3 +26,7 @@ def first_lines(spark, messy_logs, tmp_path):
 
 def test_datasets_from_bucketed_logs(first_lines):
     assert first_lines(datasets.collect_bucketed_training_data) == {",".join(FIELDS)}
+
+
+def test_replay_screens(first_lines):
+    assert {len(json.loads(line)["object_list"]) for line in first_lines(ingest.export_replay_frames)} == {4}
