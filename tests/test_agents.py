@@ -1,6 +1,10 @@
 """Custom agents see every frame in order, and last for a round or for a whole match."""
 
+import re
+
+from rallylab.operators import agents
 from rallylab.plans import datasets
+from rallylab.sources.catalog import read_table
 from tests.comparison import stated
 from tests.made_up import frame
 
@@ -115,3 +119,11 @@ def test_keys_and_paddle_steps_are_not_broadcast_however_small_their_files(spark
     steps = capsys.readouterr().out.split("\n\n")[1:]
     assert any("pressed#" in step for step in steps)
     assert not [step for step in steps if "BroadcastExchange" in step and ("pressed#" in step or "step_1p#" in step)]
+
+
+def test_the_task_of_a_long_match_gets_parcels_instead_of_frames(spark, logs, capsys):
+    replies = agents.run_match_agent(read_table(spark, logs(frames=[*map(frame, range(3))]), "frames"))
+    replies.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    by_match = "".join(step for step in steps if re.search(r"hashpartitioning\(match_id#\d+L, \d+\)", step))
+    assert "parcel#" in by_match and "ball_x#" not in by_match and replies.count() == 6
