@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rallylab.operators.relational import compare, estimated_bytes, join_lookup, keep_matching, latest
+from rallylab.schemas import FRAME_KEY
 from rallylab.sources import files
 
 RANGE_BITS_SETTING = "spark.rallylab.matchRangeBits"
@@ -150,6 +151,17 @@ def furthest_starts(starts: DataFrame, rows_behind: str = "start") -> dict[int |
     return dict(furthest.union(lowest).dropna(subset="start").collect())
 
 
+def _gather(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Bring each folder's rows to few tasks, yet split the range of an endurance match over many.
+
+    Spark ignores a rebalance without adaptive execution, as in the batches of a stateful stream. Every task would then
+    write a file into every folder, so there the rows are cut by their order instead.
+    """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", *folders)
+    return rows.repartitionByRange(*folders, *[name for name in FRAME_KEY if name in rows.columns])
+
+
 class _VersionedTable:
     """Parquet versions, each divided by the columns ``partition_by`` and, if it has matches, by their ranges.
 
@@ -170,8 +182,7 @@ class _VersionedTable:
         if self._by_match:
             bits = _range_bits(rows)
             rows = rows.withColumn("matches", F.concat(F.lit(f"{bits}-"), _match_range(bits)))
-            # Unlike a repartition, rebalancing splits the range of an endurance match over many tasks.
-            rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *self._sort_by)
+            rows = _gather(rows, folders).sortWithinPartitions(*folders, *self._sort_by)
         self._folder.commit(rows.write.partitionBy(*folders).parquet, number, since)
         # What this compaction replaces stays until the next, for a replay of its batch and for readers under way.
         if since < number:
