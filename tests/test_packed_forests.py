@@ -129,6 +129,11 @@ def test_every_frame_gets_its_command_and_damage_is_reported(spark, data, model_
         training.predict_frame_actions(spark, data, model_dir=str(tmp_path))
 
 
+def test_a_forest_without_the_landing_point_reads_its_own_features(spark, data):
+    rows = training.landing_feature_ablation(spark, data, FOREST).collect()
+    assert sorted((row.feature_set, row.validation_accuracy) for row in rows) == [("all", 1), ("no_landing", 1)]
+
+
 def test_the_rule_baseline_is_learned_by_both_sides(spark, data):
     rows = training.imitate_rule_baseline(spark, data, forest=FOREST).collect()
     assert [row.accuracy for row in rows] == [1] * 4 and sum(row.examples for row in rows) == 720
