@@ -139,6 +139,10 @@ def test_the_rule_baseline_is_learned_by_both_sides(spark, data):
     assert [row.accuracy for row in rows] == [1] * 4 and sum(row.examples for row in rows) == 720
 
 
+def test_a_reloaded_pipeline_plays_raw_frames(spark, data, model_dir):
+    assert replies_of(training.label_with_saved_model(spark, data, model_dir=model_dir), "1P") == REPLIES_1P
+
+
 def test_the_confusion_matrix_is_diagonal(spark, data, model_dir):
     cells = training.policy_confusion_matrix(spark, data, model_dir).collect()
     assert len(cells) == 50 and sum(cell.examples for cell in cells if cell.label == cell.predicted) == 360
