@@ -143,6 +143,11 @@ def test_a_reloaded_pipeline_plays_raw_frames(spark, data, model_dir):
     assert replies_of(training.label_with_saved_model(spark, data, model_dir=model_dir), "1P") == REPLIES_1P
 
 
+def test_the_learning_curve_has_a_forest_for_each_set(spark, data):
+    rows = sorted(training.policy_learning_curve(spark, data, (50, 80), FOREST).collect())
+    assert [row.validation_accuracy for row in rows] == [1] * 4 and rows[0].train_examples < rows[1].train_examples
+
+
 def test_the_confusion_matrix_is_diagonal(spark, data, model_dir):
     cells = training.policy_confusion_matrix(spark, data, model_dir).collect()
     assert len(cells) == 50 and sum(cell.examples for cell in cells if cell.label == cell.predicted) == 360
