@@ -148,6 +148,11 @@ def test_the_learning_curve_has_a_forest_for_each_set(spark, data):
     assert [row.validation_accuracy for row in rows] == [1] * 4 and rows[0].train_examples < rows[1].train_examples
 
 
+def test_the_whole_flow_learns_the_logged_replies(spark, data):
+    rows = training.train_from_match_logs(spark, data, forest=FOREST).collect()
+    assert [row.accuracy for row in rows] == [1, 1] and sum(row.match_count for row in rows) == 20
+
+
 def test_the_confusion_matrix_is_diagonal(spark, data, model_dir):
     cells = training.policy_confusion_matrix(spark, data, model_dir).collect()
     assert len(cells) == 50 and sum(cell.examples for cell in cells if cell.label == cell.predicted) == 360
