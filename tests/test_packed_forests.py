@@ -153,6 +153,10 @@ def test_the_whole_flow_learns_the_logged_replies(spark, data):
     assert [row.accuracy for row in rows] == [1, 1] and sum(row.match_count for row in rows) == 20
 
 
+def test_a_stream_gives_every_frame_its_command(spark, data, model_dir):
+    assert replies_of(streams.stream_predictions(spark, data, model_dir=model_dir, batches=2), "1P") == REPLIES_1P
+
+
 def test_the_confusion_matrix_is_diagonal(spark, data, model_dir):
     cells = training.policy_confusion_matrix(spark, data, model_dir).collect()
     assert len(cells) == 50 and sum(cell.examples for cell in cells if cell.label == cell.predicted) == 360
