@@ -157,6 +157,17 @@ def test_a_stream_gives_every_frame_its_command(spark, data, model_dir):
     assert replies_of(streams.stream_predictions(spark, data, model_dir=model_dir, batches=2), "1P") == REPLIES_1P
 
 
+def test_the_seed_alone_decides_the_trees(spark, logs, data, model_dir, tmp_path):
+    def trees_in(folder) -> list:
+        return sorted(ModelStore(spark, str(folder)).load_forests()["1P"].stages[-1].table.collect())
+
+    reordered = logs(training_lines=lines([csv_line(*example) for example in reversed(PLAYED)]))
+    for seed in (0, 1):
+        training.train_side_policies(spark, reordered, str(tmp_path), forest=replace(FOREST, seed=seed))
+        assert (trees_in(tmp_path) == trees_in(model_dir)) == (seed == FOREST.seed)
+    assert training.training_reproducibility(spark, data, FOREST).first()[3:] == (1, 1, 0, 1, True)
+
+
 def test_the_confusion_matrix_is_diagonal(spark, data, model_dir):
     cells = training.policy_confusion_matrix(spark, data, model_dir).collect()
     assert len(cells) == 50 and sum(cell.examples for cell in cells if cell.label == cell.predicted) == 360
