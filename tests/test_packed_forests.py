@@ -176,3 +176,13 @@ def test_the_confusion_matrix_is_diagonal(spark, data, model_dir):
 def test_only_features_that_vary_are_important(spark, data, model_dir):
     shares = dict(training.policy_feature_importance(spark, data, model_dir).select("feature", "importance").collect())
     assert shares.pop("ball_x") + shares.pop("pred_landing_x") == pytest.approx(1) and list(shares.values()) == [0] * 6
+
+
+def test_the_jobs_of_training_do_not_multiply_with_the_shards(spark, data, tmp_path):
+    context, group = spark.sparkContext, str(tmp_path)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        report = training.train_side_policies(spark, data, group, forest=ForestSettings(shard_examples=4)).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert [row.accuracy for row in report] == [1, 1] and 0 < len(context.statusTracker().getJobIdsForGroup(group)) < 60
