@@ -1,6 +1,8 @@
 """Streams that watch running matches: their frame rate, broken rules and silences."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,7 +12,7 @@ from rallylab.functions.chunks import chunk_of, chunk_start, count_members, seq_
 from rallylab.functions.clock import MICROS_PER_SECOND, frame_rate, is_slow
 from rallylab.functions.court import expected_status, is_hard, is_live, vertical_speed
 from rallylab.operators.motion import PADDLES
-from rallylab.operators.releases import RELEASE, RuleBook
+from rallylab.operators.releases import CURRENT_BOOK, RuleBook
 from rallylab.operators.sequences import block_of, running
 from rallylab.operators.settings import spread_settings
 from rallylab.schemas import FRAME_KEY
@@ -104,8 +106,8 @@ class RuleAlerts(StreamingJob):
     def __init__(self, spark: SparkSession, path: str, settings: DataFrame, book: RuleBook | None = None):
         super().__init__(spark, path)
         self._settings = settings
-        self._book = book
-        self._game = book.rules() if book else rules.CURRENT
+        self._book = book or CURRENT_BOOK
+        self._game = self._book.rules()
         self._alerts = AppendTable(spark, f"{path}/alerts", self.SCHEMA)
 
     def writer(self, frames: DataFrame) -> DataStreamWriter:
@@ -121,33 +123,41 @@ class RuleAlerts(StreamingJob):
             vertical_speed().alias("prev_speed"),
             *[F.col(name).alias(f"prev_{name}") for name in ("frame", "ball_served", *PADDLES, "blocker_x")],
         )
-        return as_halves(rows, as_previous.where(F.col("seq").isNotNull()))
+        return as_halves(rows, as_previous.where(F.col("seq").isNotNull())).select("*", chunk_of())
 
-    def _with_release(self, rows: DataFrame) -> DataFrame:
-        return spread_settings(rows, self._book.date(self._settings), RELEASE, log=rows) if self._book else rows
+    def _suspects(self, rows: DataFrame, faults: Callable[[rules.Rules], Iterable[Column]], *names: str) -> DataFrame:
+        """The rows with ``faults`` under any release. Only for these are their own and ``names`` looked up."""
+        games = dict.fromkeys(release.rules for release in self._book.releases)
+        suspects = rows.where(F.array_contains(F.array(*[fault for game in games for fault in faults(game)]), True))
+        settings, *needed = self._book.dated(self._settings, *names)
+        return spread_settings(suspects, settings, *needed, log=suspects) if needed else suspects
 
-    def _movements(self, pairs: DataFrame) -> DataFrame:
-        steps = self._with_release(pairs.where(motion.change("frame") == 1))
-        legal = [F.abs(motion.paddle_step(side)).isin(0, self._game.paddle_speed) for side in rules.SIDES]
-        broken = {
+    @staticmethod
+    def _broken(game: rules.Rules) -> dict[str, Column]:
+        legal = [F.abs(motion.paddle_step(side)).isin(0, game.paddle_speed) for side in rules.SIDES]
+        return {
             "ball_speed": F.col("prev_ball_served") & ~motion.change("speed").isin(0, 1),
             "paddle_step": ~(legal[0] & legal[1]),
-            "blocker_step": (F.col("frame") >= 3) & (F.abs(motion.change("blocker_x")) != self._game.blocker_speed),
+            "blocker_step": (F.col("frame") >= 3) & (F.abs(motion.change("blocker_x")) != game.blocker_speed),
         }
+
+    def _movements(self, pairs: DataFrame) -> DataFrame:
+        in_a_row = pairs.where(motion.change("frame") == 1)
+        steps = self._suspects(in_a_row, lambda game: self._broken(game).values(), "difficulty")
+        broken = self._broken(self._game)
+        broken["blocker_step"] &= is_hard()
         names = F.array_compact(F.array(*[F.when(condition, name) for name, condition in broken.items()]))
         return steps.select(*FRAME_KEY, F.explode(names).alias("rule_name"), "frame")
 
     def _update(self, frames: DataFrame, batch_id: int) -> None:
-        is_wrong = F.col("status") != expected_status(self._game)
-        wrong = self._with_release(frames).where(is_wrong).select(*FRAME_KEY, "frame")
+        suspects = self._suspects(frames, lambda game: [F.col("status") != expected_status(game)])
         with (
+            cached(suspects.where(F.col("status") != expected_status(self._game)).select(*FRAME_KEY, "frame")) as wrong,
             first_arrivals(wrong, batch_id, f"{self.path}/statuses", ["match_id"]) as statuses,
             new_pairs(self._with_predecessors(frames), batch_id, f"{self.path}/steps", ["match_id"]) as pairs,
-            cached(self._movements(pairs).unionByName(statuses.withColumn("rule_name", F.lit("status")))) as found,
         ):
-            rows = spread_settings(found, self._settings, "difficulty", log=found)
-            applies = (F.col("rule_name") != "blocker_step") | is_hard()
-            self._alerts.append(rows.where(applies).drop("difficulty"), batch_id)
+            found = self._movements(pairs).unionByName(statuses.withColumn("rule_name", F.lit("status")))
+            self._alerts.append(found, batch_id)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
