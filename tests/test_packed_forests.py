@@ -186,3 +186,8 @@ def test_the_jobs_of_training_do_not_multiply_with_the_shards(spark, data, tmp_p
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert [row.accuracy for row in report] == [1, 1] and 0 < len(context.statusTracker().getJobIdsForGroup(group)) < 60
+
+
+def test_clear_cases_are_decided_before_all_trees_are_walked(spark, data, model_dir):
+    stages = training.policy_voting_effort(spark, data, model_dir).collect()
+    assert sum(stage.examples for stage in stages) == 360 and all(15 < stage.trees_walked < 30 for stage in stages)
