@@ -30,3 +30,7 @@ def test_datasets_from_bucketed_logs(first_lines):
 
 def test_replay_screens(first_lines):
     assert {len(json.loads(line)["object_list"]) for line in first_lines(ingest.export_replay_frames)} == {4}
+
+
+def test_datasets_of_rule_labels(first_lines):
+    assert first_lines(datasets.collect_rule_training_data) == {",".join(FIELDS)}
