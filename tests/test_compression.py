@@ -34,3 +34,7 @@ def test_replay_screens(first_lines):
 
 def test_datasets_of_rule_labels(first_lines):
     assert first_lines(datasets.collect_rule_training_data) == {",".join(FIELDS)}
+
+
+def test_datasets_of_logged_replies(first_lines):
+    assert first_lines(datasets.collect_training_data) == {",".join(FIELDS)}
