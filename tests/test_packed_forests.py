@@ -143,6 +143,11 @@ def test_a_reloaded_pipeline_plays_raw_frames(spark, data, model_dir):
     assert replies_of(training.label_with_saved_model(spark, data, model_dir=model_dir), "1P") == REPLIES_1P
 
 
+def test_retraining_learns_the_moves_of_the_later_half(spark, data):
+    old, new = sorted(training.retrain_and_replace_models(spark, data, forest=FOREST).collect())
+    assert (old.validation_accuracy, new.validation_accuracy, new.train_examples) == (0.5, 1, 2 * old.train_examples)
+
+
 def test_the_learning_curve_has_a_forest_for_each_set(spark, data):
     rows = sorted(training.policy_learning_curve(spark, data, (50, 80), FOREST).collect())
     assert [row.validation_accuracy for row in rows] == [1] * 4 and rows[0].train_examples < rows[1].train_examples
