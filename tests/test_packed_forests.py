@@ -183,6 +183,13 @@ def test_only_features_that_vary_are_important(spark, data, model_dir):
     assert shares.pop("ball_x") + shares.pop("pred_landing_x") == pytest.approx(1) and list(shares.values()) == [0] * 6
 
 
+def test_plain_files_are_learned_from(spark, data, tmp_path):
+    (tmp_path / "1P").mkdir()
+    (tmp_path / "1P" / "play.csv").write_text("\n".join([",".join(FIELDS), *[csv_line(*line) for line in PLAYED]]))
+    rows = sorted(raw_files.train_from_plain_csv(spark, str(tmp_path), forest=FOREST).collect())
+    assert rows[0].accuracy == 1 and sum(row.examples for row in rows) == 360
+
+
 def test_the_jobs_of_training_do_not_multiply_with_the_shards(spark, data, tmp_path):
     context, group = spark.sparkContext, str(tmp_path)
     context.setLocalProperty("spark.jobGroup.id", group)
