@@ -183,6 +183,13 @@ def test_only_features_that_vary_are_important(spark, data, model_dir):
     assert shares.pop("ball_x") + shares.pop("pred_landing_x") == pytest.approx(1) and list(shares.values()) == [0] * 6
 
 
+def test_tuning_saves_the_chosen_forest_with_its_settings(spark, data, tmp_path):
+    rows = sorted(training.tune_policy_forest(spark, data, str(tmp_path), (1,), (3, 0)).collect())
+    assert [(row.validation_accuracy, row.chosen) for row in rows] == [(0.5, False), (1, True)]
+    saved = ModelStore(spark, str(tmp_path)).load_forests()["1P"].stages[-1].settings
+    assert (saved["trees"], saved["max_depth"]) == (1, 3)
+
+
 def test_plain_files_are_learned_from(spark, data, tmp_path):
     (tmp_path / "1P").mkdir()
     (tmp_path / "1P" / "play.csv").write_text("\n".join([",".join(FIELDS), *[csv_line(*line) for line in PLAYED]]))
