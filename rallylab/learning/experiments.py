@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
@@ -92,11 +91,8 @@ def learning_curve(labelled: DataFrame, settings: ForestSettings, bucket_limits:
         .groupBy("side", "bucket_limit")
         .agg(F.sum("matches").alias("train_matches"), F.sum("examples").alias("train_examples"))
     )
-    scores = [
-        reports.validation_scores(examples, models).withColumn("bucket_limit", F.lit(limit))
-        for limit, models in zip(limits, fitted)
-    ]
-    curve = sizes.join(reduce(DataFrame.union, scores), ["side", "bucket_limit"], "left")
+    scores = reports.variant_scores(examples, fitted, [{"bucket_limit": limit} for limit in limits])
+    curve = sizes.join(scores, ["side", "bucket_limit"], "left")
     return curve.fillna({"validation_examples": 0})
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from rallylab import rules
 from rallylab.learning.forests import Examples, Forests
-from rallylab.learning.policies import features_of, predict
+from rallylab.learning.policies import are_packed, features_of, predict
 from rallylab.operators.evaluation import confusion_matrix
 from rallylab.operators.examples import FEATURES, TRAIN, VALIDATION
 from rallylab.workspace import materialize
 
+_OF_VALIDATION = {"examples": "validation_examples", "accuracy": "validation_accuracy"}
+
 
 def weight_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("weight")).otherwise(0))
@@ -28,7 +30,11 @@ def _predicted(rows: DataFrame, forests: Forests) -> DataFrame:
 
 def accuracy(rows: DataFrame, forests: Forests, *by: str) -> DataFrame:
     """Per group of weighted examples: their number, the share of the commonest label and the share predicted right."""
-    labels = _predicted(rows, forests).groupBy(*by, "action")
+    return _scores(_predicted(rows, forests), *by)
+
+
+def _scores(predicted: DataFrame, *by: str) -> DataFrame:
+    labels = predicted.groupBy(*by, "action")
     counted = labels.agg(
         F.sum("weight").alias("weight"), weight_where(F.col("predicted") == F.col("action")).alias("right")
     )
@@ -45,17 +51,30 @@ def train_counts(examples: Examples) -> DataFrame:
 
 def validation_scores(examples: Examples, forests: Forests) -> DataFrame:
     """Per side: ``validation_examples``, ``majority_share`` and ``validation_accuracy``."""
-    scores = accuracy(examples.of(VALIDATION), forests, "side")
-    return scores.withColumnsRenamed({"examples": "validation_examples", "accuracy": "validation_accuracy"})
+    return accuracy(examples.of(VALIDATION), forests, "side").withColumnsRenamed(_OF_VALIDATION)
+
+
+def variant_scores(examples: Examples, variants: Sequence[Forests], labels: Sequence[dict]) -> DataFrame:
+    """The :func:`validation_scores` of several policies, each marked by its constant ``labels`` columns.
+
+    The examples are shuffled and sorted once for all packed policies. Each of the others needs tasks to itself.
+    """
+    packed = [number for number, forests in enumerate(variants) if are_packed(forests)]
+    passes = [packed, *[[number] for number in range(len(variants)) if number not in packed]]
+
+    def predicted(numbers: list[int]) -> DataFrame:
+        named = {f"predicted{number}": variants[number] for number in numbers}
+        each = F.explode(F.map_from_arrays(F.lit(numbers), F.array(*named))).alias("variant", "predicted")
+        return predict(examples.of(VALIDATION), **named).select("side", "action", "weight", each)
+
+    rows = reduce(DataFrame.union, map(predicted, filter(None, passes))).where(F.isnotnull("predicted"))
+    marks = {name: F.lit([label[name] for label in labels])[F.col("variant")] for name in labels[0]}
+    return _scores(rows, "side", "variant").withColumnsRenamed(_OF_VALIDATION).withColumns(marks).drop("variant")
 
 
 def compare_variants(examples: Examples, variants: Sequence[Forests], labels: Sequence[dict]) -> DataFrame:
-    """Train counts and validation scores of several policies, each marked by its constant ``labels`` columns."""
-    scores = [
-        validation_scores(examples, forests).withColumns({name: F.lit(value) for name, value in label.items()})
-        for forests, label in zip(variants, labels)
-    ]
-    return reduce(DataFrame.unionByName, scores).join(train_counts(examples), "side")
+    """The :func:`variant_scores` with the train counts."""
+    return variant_scores(examples, variants, labels).join(train_counts(examples), "side")
 
 
 def confusion(examples: Examples, forests: Forests) -> DataFrame:

@@ -2,20 +2,27 @@
 
 from collections import Counter
 from dataclasses import replace
+from itertools import groupby
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from rallylab import rules
-from rallylab.learning import forests, trees
+from rallylab.learning import forests, packed, policies, reports, trees
+from rallylab.learning.collected import collected_examples
 from rallylab.learning.forests import Examples, ForestSettings
 from rallylab.learning.store import ModelStore, UnreadableModel
 from rallylab.operators.examples import FEATURE_INPUTS
 from rallylab.plans import raw_files, streams, training
+from rallylab.sources import training_csv
+from rallylab.sources.catalog import read_table
 from rallylab.sources.training_csv import FIELDS
+from rallylab.streaming import records
 from tests.made_up import csv_line, frame, lines, reply, settings, write_tables
 
 FOREST = ForestSettings(trees=30)
@@ -210,3 +217,102 @@ def test_the_jobs_of_training_do_not_multiply_with_the_shards(spark, data, tmp_p
 def test_clear_cases_are_decided_before_all_trees_are_walked(spark, data, model_dir):
     stages = training.policy_voting_effort(spark, data, model_dir).collect()
     assert sum(stage.examples for stage in stages) == 360 and all(15 < stage.trees_walked < 30 for stage in stages)
+
+
+@pytest.fixture(scope="module")
+def models(spark, model_dir):
+    return ModelStore(spark, model_dir).load_forests()
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explained(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explained
+
+
+def test_rows_that_no_threshold_separates_walk_the_trees_once(models, monkeypatch):
+    forest, walkers, walk = models["1P"].stages[-1], [], trees.Route.ballots
+    monkeypatch.setattr(trees.Route, "ballots", lambda *given: walkers.append(len(given[-1])) or walk(*given))
+    # The first threshold is 15 at the least, and the one between the two commands is exactly 100.
+    values = np.array([[x, 200, 0, 7, 80, 0, 0, x] for x in (190, 1, 100, 2, 100.5, -1e9)] * 50)
+    winners, _ = packed._staged_vote(forest.shared_trees.value, values)
+    assert winners.tolist() == sum(plain_votes(tree, values) for tree in forest.table.collect()).argmax(1).tolist()
+    assert 2 <= max(walkers) <= 4
+
+
+def test_commands_are_not_joined_back_to_their_frames(spark, data, models, plan_of):
+    frames = read_table(spark, data, "frames").withColumn("live", F.col("status") == rules.ALIVE)
+    plan = plan_of(policies.decide_per_state(frames, models))
+    assert "Join" not in plan and plan.count("Exchange") == 1
+
+
+def test_leaves_with_equal_shares_are_broadcast_once():
+    rng = np.random.default_rng(0)
+    values, labels = rng.integers(200, size=(3000, 3)), rng.integers(3, size=3000)
+    cuts = [trees.cut_points(column, 256) for column in values.T]
+    tree = trees.grow(np.stack([*map(np.searchsorted, cuts, values.T)], 1), labels, cuts, rng, 30, 1, True)
+    arrays = [tree[name] for name in ("feature", "threshold", "shares")]
+    _, (route,) = packed._made_ready([arrays], 3)
+    assert sum(array.nbytes for array in route) < 9 * len(tree["feature"])
+    assert (trees.ballots(arrays, values) == plain_votes(SimpleNamespace(**tree), values)).all()
+
+
+def test_a_vote_builds_no_vectors_but_takes_them_and_refuses_nulls(spark, data, models, plan_of):
+    frames, model = read_table(spark, data, "frames"), models["1P"]
+    assert "UDF(struct(" not in plan_of(model.transform(frames).select("command"))
+    vectors = model.transform(frames).select("match_id", "seq", "status", "features")
+    assert "UDF(struct(" in plan_of(vectors)
+    assert sorted(model.stages[-1].transform(vectors).select("match_id", "seq", "command").collect()) == REPLIES_1P
+    with pytest.raises(PythonException, match="must not be null"):
+        model.transform(frames.withColumn("ball_x", F.nullif("ball_x", F.lit(10)))).select("command").collect()
+
+
+def test_a_pipeline_is_shown_equal_states_side_by_side(spark, data, models):
+    # In the made-up play, the state follows from seq alone.
+    seqs = [row.seq for row in policies.play(read_table(spark, data, "frames"), models).collect()]
+    assert len(seqs) == len(REPLIES_1P) and len(list(groupby(seqs))) == len(set(seqs))
+
+
+@pytest.fixture(scope="module")
+def examples(spark, played):
+    return Examples(collected_examples(spark, played))
+
+
+def test_several_forests_are_validated_in_one_pass(examples, models):
+    scores = reports.compare_variants(examples, [models, {}, models], [{"name": name} for name in "abc"])
+    assert len({path.rpartition("/")[0] for path in set(scores.inputFiles()) - set(examples.rows.inputFiles())}) == 1
+    train, validation = examples.count("1P", "train"), examples.count("1P", "validation")
+    assert sorted(scores.collect()) == [("1P", validation, 0.5, 1, name, train) for name in "ac"]
+
+
+def test_merged_examples_are_dealt_without_merging_them_again(examples, monkeypatch, plan_of):
+    dealt = examples.dealt("1P", FOREST)
+    assert "Aggregate" not in plan_of(dealt)
+    rows = sorted(dealt.collect())
+    assert len({row.draw for row in rows}) == len(rows) == examples.count("1P", "train")
+    monkeypatch.setattr(forests, "_REPEATS_AT_ONCE", 3)
+    assert sorted(examples.dealt("1P", FOREST).collect()) == rows
+
+
+def test_a_stream_brings_equal_states_to_the_same_tasks(spark, data, model_dir, monkeypatch):
+    placed = []
+
+    def recorded(frames, models):
+        placed.extend(frames.select("ball_x", F.spark_partition_id()).collect())
+        return policies.decide(frames, models)
+
+    monkeypatch.setattr(records, "decide", recorded)
+    streams.stream_predictions(spark, data, model_dir=model_dir, batches=1)
+    states, tasks = map(set, zip(*placed))
+    assert len(placed) == len(REPLIES_1P) and len(tasks) > 1 and len(set(placed)) <= len(states) + len(tasks)
+
+
+def test_a_report_that_has_to_train_first_parses_the_lines_once(spark, logs, data, monkeypatch):
+    readings, parse = [], training_csv.parse_lines
+    monkeypatch.setattr(training_csv, "parse_lines", lambda rows: readings.append(rows) or parse(rows))
+    untrained = logs(training_lines=lines([csv_line(*example) for example in PLAYED]))
+    cells = training.policy_confusion_matrix(spark, untrained).collect()
+    assert len(readings) == 1 and sum(cell.examples for cell in cells if cell.label == cell.predicted) == 360
