@@ -6,7 +6,7 @@ the trees are made ready once, take about 8 bytes a node and are broadcast.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -27,6 +27,9 @@ _SCHEMA = (
     "tree int, examples bigint, feature array<tinyint>, threshold array<double>, shares array<float>, "
     "importance array<double>"
 )
+# A walk pays for every tree however few rows it has, so batches wait until they have so many states, or so many rows.
+_STATES_AT_ONCE, _ROWS_AT_ONCE = 1 << 14, 1 << 18
+_OUTCOME = "label int, walked int"
 
 
 class Allotment(NamedTuple):
@@ -62,6 +65,45 @@ def _staged_vote(ready: tuple[list, list], values: np.ndarray) -> tuple[np.ndarr
     return votes.argmax(1)[places], walked[places]
 
 
+class _Batch(NamedTuple):
+    """Which rows are ``wanted``, their ``states`` without repeats in a row, and the ``places`` of the rows in these."""
+
+    wanted: np.ndarray
+    states: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, features: pa.Array, width: int) -> "_Batch":
+        values = features.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+        if np.isnan(values).any():
+            raise ValueError("Features must not be null or NaN.")
+        opens = np.ones(len(values), bool)
+        opens[1:] = (values[1:] != values[:-1]).any(1)
+        return cls(features.is_valid().to_numpy(zero_copy_only=False), values[opens], opens.cumsum() - 1)
+
+
+def _pools(batches: Iterable[_Batch]) -> Iterator[list[_Batch]]:
+    pool, states, rows = [], 0, 0
+    for batch in batches:
+        pool.append(batch)
+        states, rows = states + len(batch.states), rows + len(batch.wanted)
+        if not 0 < states < _STATES_AT_ONCE or rows >= _ROWS_AT_ONCE:
+            yield pool
+            pool, states, rows = [], 0, 0
+    if pool:
+        yield pool
+
+
+def _outcomes(ready: tuple[list, list], features: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The :func:`_staged_vote` for each batch of ``features``. No tree is walked for a null row."""
+    for pool in _pools(_Batch.of(batch, len(ready[0])) for batch in features):
+        voted = np.stack(_staged_vote(ready, np.concatenate([batch.states for batch in pool])))
+        for wanted, states, places in pool:
+            outcome = np.zeros((2, len(wanted)), np.int32)
+            outcome[:, wanted], voted = voted[:, places], voted[:, len(states) :]
+            yield pa.StructArray.from_arrays(list(outcome), ["label", "walked"])
+
+
 class PackedForest(Forest):
     """A forest whose trees are the rows of the stored ``table``. ``settings`` tell how they were grown."""
 
@@ -111,20 +153,29 @@ class PackedForest(Forest):
         return (total / (total.sum() or 1)).tolist()
 
     def vote(self, rows: DataFrame, wanted: Column) -> DataFrame:
-        """Vectors are slow to build, so the columns that the trees were grown on are read if ``rows`` have them."""
-        shared, names = self.shared_trees, self.settings["features"]
-        columns = F.array(*[F.col(name).cast("double") for name in names])
-        shown = columns if set(names) <= set(rows.columns) else vector_to_array(F.col("features"))
+        """Each batch is answered by itself, which lets the forests of one pass share a Python worker."""
+        shared = self.shared_trees
 
-        @F.arrow_udf("label int, walked int")
+        @F.arrow_udf(_OUTCOME)
         def decide(features: pa.Array) -> pa.Array:
-            outcome = np.zeros((2, len(features)), np.int32)
-            values = features.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(names))
-            if np.isnan(values).any():
-                raise ValueError("Features must not be null or NaN.")
-            outcome[:, features.is_valid().to_numpy(zero_copy_only=False)] = _staged_vote(shared.value, values)
-            return pa.StructArray.from_arrays(list(outcome), ["label", "walked"])
+            return next(_outcomes(shared.value, [features]))
+
+        return self._apply(decide, rows, wanted)
+
+    def vote_on_frames(self, rows: DataFrame, wanted: Column) -> DataFrame:
+        shared = self.shared_trees
+
+        @F.arrow_udf(_OUTCOME)
+        def decide(features: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return _outcomes(shared.value, features)
 
+        return self._apply(decide, rows, wanted)
+
+    def _apply(self, decide: Callable[[Column], Column], rows: DataFrame, wanted: Column) -> DataFrame:
+        """Vectors are slow to build, so the columns that the trees were grown on are read if ``rows`` have them."""
+        names = self.settings["features"]
+        columns = F.array(*[F.col(name).cast("double") for name in names])
+        shown = columns if set(names) <= set(rows.columns) else vector_to_array(F.col("features"))
         walked = F.col("_outcome.walked")
         found = {"trees_walked": walked, "command": F.when(walked > 0, command_at(F.col("_outcome.label")))}
         decided = rows.withColumn("_outcome", decide(F.when(wanted, shown)))

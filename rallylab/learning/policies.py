@@ -30,13 +30,14 @@ def are_packed(forests: Forests) -> bool:
     return all(isinstance(model.stages[-1], PackedForest) for model in forests.values())
 
 
-def _vote(rows: DataFrame, forests: Forests, name: str, wanted: Column) -> DataFrame:
+def _vote(rows: DataFrame, forests: Forests, name: str, wanted: Column, of_frames: bool = False) -> DataFrame:
     """Add the command ``name`` and ``<name>_trees``, the number of trees that it took."""
     rows = rows.withColumns({name: F.lit(None).cast("string"), f"{name}_trees": F.lit(0)})
     found = {name: F.coalesce(name, "command"), f"{name}_trees": F.col(f"{name}_trees") + F.col("trees_walked")}
     for side, model in forests.items():
         _, assembler, forest = model.stages
-        voted = forest.vote(assembler.transform(rows), wanted & (F.col("side") == side))
+        vote = forest.vote_on_frames if of_frames else forest.vote
+        voted = vote(assembler.transform(rows), wanted & (F.col("side") == side))
         rows = voted.withColumns(found).select(*rows.columns)
     return rows
 
@@ -84,7 +85,7 @@ def decide(frames: DataFrame, forests: Forests) -> DataFrame:
     Frames are scored where they lie, in one pass that shuffles and stores nothing.
     """
     rows = _as_seen_by(forests, frames).select(*_DECISION, *FEATURES).sortWithinPartitions(*_LIKENESS)
-    return _replies(_vote(rows, forests, "action", F.col("live")))
+    return _replies(_vote(rows, forests, "action", F.col("live"), of_frames=True))
 
 
 def gather_repeats(frames: DataFrame, log: DataFrame) -> DataFrame:

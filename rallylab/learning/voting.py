@@ -53,6 +53,10 @@ class Forest(Model, MLReadable, MLWritable):
     def vote(self, rows: DataFrame, wanted: Column) -> DataFrame:
         """Let the trees vote on the rows that are ``wanted``. The others get no command."""
 
+    def vote_on_frames(self, rows: DataFrame, wanted: Column) -> DataFrame:
+        """The same as :meth:`vote`, for rows that often repeat the one before them."""
+        return self.vote(rows, wanted)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         voted = self.vote(dataset, is_live() if "status" in dataset.columns else F.lit(True))
         return voted.fillna({"command": rules.RESET})

@@ -45,11 +45,16 @@ def _pack(log: DataFrame, chunk: Column, columns: Sequence[Column | str]) -> Dat
     return rows.groupBy(*CHUNK_KEY).agg(F.sort_array(F.collect_set("row")).alias("rows"))
 
 
-def distinct_rows(log: DataFrame, *columns: Column | str) -> DataFrame:
+def distinct_rows(log: DataFrame, *columns: Column | str, tasks: int = 0) -> DataFrame:
     """``match_id``, ``chunk``, ``seq`` and ``columns``, once per ``seq``.
 
     The result is partitioned by chunk, so :func:`join_chunks` and :func:`join_spans` do not move it again.
+    Packing chunks before the shuffle sorts all that a task reads, which for many columns spills. Given a number of
+    ``tasks``, the rows are shuffled as they are instead, and no task holds more than its share of them.
     """
+    if tasks:
+        rows = log.select("match_id", chunk_in(log), "seq", *columns).repartition(tasks, *CHUNK_KEY)
+        return rows.distinct()
     return _pack(log, chunk_in(log), columns).select(*CHUNK_KEY, F.inline("rows"))
 
 

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from rallylab import rules
 from rallylab.functions.chunks import chunk_of, chunk_start
 from rallylab.functions.sides import own
-from rallylab.operators.relational import fits_broadcast
+from rallylab.operators.relational import estimated_bytes, fits_broadcast
 from rallylab.operators.sequences import block_of, join_chunks
+from rallylab.workspace import materialize
 
 AGENTS = ("agent_1p", "agent_2p")
 
+_NARROWED_FROM_BYTES = 256 << 10
+
 
 def _with_defaults(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
     defaults = {name: value for name, value in rules.SETTING_DEFAULTS.items() if name in names}
@@ -38,6 +41,17 @@ def with_settings(rows: DataFrame, settings: DataFrame, *names: str) -> DataFram
     return _with_defaults(rows.join(settings.select("match_id", *names), "match_id", "left"), names)
 
 
+def played_settings(settings: DataFrame, log: DataFrame, *names: str) -> DataFrame:
+    """Some columns of ``settings``, of which a large table keeps only the matches in ``log``.
+
+    A log may hold few of all matches. Their settings are stored, so that their true size decides on a broadcast.
+    """
+    lookup = settings.select("match_id", *names)
+    if estimated_bytes(lookup) < _NARROWED_FROM_BYTES:
+        return lookup
+    return materialize(lookup.join(log.select("match_id").distinct().hint("merge"), "match_id", "semi"))
+
+
 def spread_settings(rows: DataFrame, settings: DataFrame, *names: str, log: DataFrame) -> DataFrame:
     """Like :func:`with_settings`, for rows of which one match may hold any share.
 

@@ -15,9 +15,9 @@ from rallylab.learning.collected import collected_examples, default_store, examp
 from rallylab.learning.forests import Examples, ForestSettings
 from rallylab.learning.store import ModelStore
 from rallylab.operators import examples, landing, replies
-from rallylab.operators.relational import use_all_cores
+from rallylab.operators.relational import tasks_for, use_all_cores
 from rallylab.operators.sequences import distinct_rows
-from rallylab.operators.settings import AGENTS, named_agents, spread_settings
+from rallylab.operators.settings import AGENTS, named_agents, played_settings, spread_settings
 from rallylab.rules import LEARNED_AGENT
 from rallylab.sources import training_csv
 from rallylab.sources.catalog import read_table, read_tables
@@ -142,8 +142,9 @@ def predict_frame_actions(
     """Give and save the command that each side's saved model would send for every logged frame."""
     models = saved_models(spark, data_dir, model_dir).load_forests()
     frames, settings = read_tables(spark, data_dir, "frames", "match_settings")
-    shown = distinct_rows(frames, *examples.FEATURE_INPUTS, is_live().alias("live"))
-    commands = policies.decide_per_state(spread_settings(shown, settings, "difficulty", log=frames), models)
+    shown = distinct_rows(frames, *examples.FEATURE_INPUTS, is_live().alias("live"), tasks=tasks_for(frames))
+    played = played_settings(settings, frames, "difficulty")
+    commands = policies.decide_per_state(spread_settings(shown, played, "difficulty", log=frames), models)
     return publish(commands, f"{run_folder(spark, out_dir)}/commands")
 
 

@@ -6,6 +6,7 @@ from itertools import groupby
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
@@ -316,3 +317,15 @@ def test_a_report_that_has_to_train_first_parses_the_lines_once(spark, logs, dat
     untrained = logs(training_lines=lines([csv_line(*example) for example in PLAYED]))
     cells = training.policy_confusion_matrix(spark, untrained).collect()
     assert len(readings) == 1 and sum(cell.examples for cell in cells if cell.label == cell.predicted) == 360
+
+
+def test_batches_of_few_states_walk_the_trees_together(models, monkeypatch):
+    forest, pooled, vote = models["1P"].stages[-1], [], packed._staged_vote
+    monkeypatch.setattr(packed, "_staged_vote", lambda *given: pooled.append(len(given[-1])) or vote(*given))
+    monkeypatch.setattr(packed, "_STATES_AT_ONCE", 4)
+    xs = [[None], [10, 10, None, 190], [], [190, 20, 20], [180]]
+    batches = [pa.array([x and [x, 200, 0, 7, 80, 0, 0, x] for x in batch], pa.list_(pa.float64())) for batch in xs]
+    outcomes = [outcome.to_pylist() for outcome in packed._outcomes(forest.shared_trees.value, batches)]
+    found = [[row["walked"] and rules.COMMANDS[row["label"]] for row in outcome] for outcome in outcomes]
+    left, right = rules.MOVE_LEFT, rules.MOVE_RIGHT
+    assert found == [[0], [left, left, 0, right], [], [right, left, left], [right]] and pooled == [0, 4, 1]
