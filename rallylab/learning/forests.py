@@ -72,14 +72,15 @@ class Examples:
     """Labelled frames as ``features``, split by ``split_by``, with equal ones merged into one row of that ``weight``.
 
     Play repeats itself, so the more there is of it the more scoring the merging saves. No example is lost.
-    ``keep`` names further columns to report by.
+    ``keep`` names further columns to report by. With an empty ``split_by``, the frames bring their own ``split``.
     """
 
     def __init__(
         self, labelled: DataFrame, *keep: str, features: FrameFeatures | None = None, split_by: Sequence[str] = BY_MATCH
     ):
         self.features = features or FrameFeatures()
-        split = with_split(self.features.transform(labelled), key=split_by)
+        shown = self.features.transform(labelled)
+        split = with_split(shown, key=split_by) if split_by else shown
         merged = split.groupBy("side", "split", *keep, *FEATURES, "action").agg(F.count("*").alias("weight"))
         self._hold(materialize(merged))
 

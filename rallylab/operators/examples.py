@@ -11,12 +11,13 @@ from rallylab.functions.sides import each_side, own
 from rallylab.operators.releases import RELEASE, RuleBook
 from rallylab.operators.replies import with_replies
 from rallylab.operators.sequences import distinct_rows
-from rallylab.operators.settings import spread_settings
+from rallylab.operators.settings import played_settings, spread_settings
 from rallylab.rules import ALIVE, CURRENT, RESET, Rules
-from rallylab.schemas import FRAME_COLUMNS, FRAME_VALUES
+from rallylab.schemas import FRAME_VALUES
 
 FEATURES = ("ball_x", "ball_y", "ball_vx", "ball_vy", "platform_x", "blocker_x", "blocker_y", "pred_landing_x")
 FEATURE_INPUTS = ("ball_x", "ball_y", "ball_vx", "ball_vy", "platform_1p_x", "platform_2p_x", "blocker_x", "blocker_y")
+RULE_INPUTS = (*FEATURE_INPUTS, "ball_served", "serving_side")
 TRAIN, VALIDATION = "train", "validation"
 TRAIN_PERCENT = 80
 BY_MATCH, BY_STATE = ("match_id",), FEATURES[:-1]
@@ -41,10 +42,15 @@ def label_with_replies(frames: DataFrame, *reply_logs: DataFrame, columns: tuple
     return rows.select("match_id", "seq", *columns, F.inline(answers)).where(F.col("action").isNotNull())
 
 
-def label_with_rule(frames: DataFrame, dead_zone: int = 5) -> DataFrame:
-    """Two rows per live frame, with the command of the follow-the-landing-point baseline as ``action``."""
-    rows = distinct_rows(live_frames(frames), *FRAME_VALUES).withColumn("side", each_side())
-    return rows.select(*FRAME_COLUMNS, "side", rule_command(dead_zone).alias("action"))
+def label_with_rule(
+    frames: DataFrame, dead_zone: int = 5, columns: tuple[str, ...] = FRAME_VALUES, tasks: int = 0
+) -> DataFrame:
+    """Two rows per live frame, with the command of the follow-the-landing-point baseline as ``action``.
+
+    The ``columns`` to keep must hold the ``RULE_INPUTS``. For ``tasks``, see :func:`distinct_rows`.
+    """
+    rows = distinct_rows(live_frames(frames), *columns, tasks=tasks).withColumn("side", each_side())
+    return rows.select("match_id", "seq", *columns, "side", rule_command(dead_zone).alias("action"))
 
 
 def with_features(
@@ -90,7 +96,20 @@ def with_split(
     Whole matches go to one split, because neighbouring frames are nearly equal and would leak across it. Where
     matches are unknown, ``BY_STATE`` at least keeps examples with equal features together.
     """
+    return _split_at(rows, _bucket(seed, key), train_percent)
+
+
+def with_difficulty_and_split(rows: DataFrame, settings: DataFrame, log: DataFrame) -> DataFrame:
+    """Add ``difficulty`` and the default :func:`with_split` to rows of ``log``, hashing per row of settings."""
+    played = with_split(played_settings(settings, log, "difficulty"))
+    return _split_at(spread_settings(rows, played, "difficulty", "bucket", log=log), F.coalesce("bucket", _bucket()))
+
+
+def _bucket(seed: int = 0, key: Sequence[str] = BY_MATCH) -> Column:
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.concat_ws(",", *key)))
-    bucket = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % 100).cast("int")
+    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % 100).cast("int")
+
+
+def _split_at(rows: DataFrame, bucket: Column, train_percent: int = TRAIN_PERCENT) -> DataFrame:
     split = F.when(F.col("bucket") < train_percent, TRAIN).otherwise(VALIDATION)
     return rows.withColumn("bucket", bucket).withColumn("split", split)

@@ -75,15 +75,16 @@ def train_from_match_logs(
 
 def _rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     frames, settings = read_tables(spark, data_dir, "frames", "match_settings")
-    labelled = spread_settings(examples.label_with_rule(frames), settings, "difficulty", log=frames)
-    return labelled.select("match_id", "side", "difficulty", *examples.FEATURE_INPUTS, "action")
+    labelled = examples.label_with_rule(frames, columns=examples.RULE_INPUTS, tasks=tasks_for(frames))
+    split = examples.with_difficulty_and_split(labelled, settings, log=frames)
+    return split.select("match_id", "side", "bucket", "split", "difficulty", *examples.FEATURE_INPUTS, "action")
 
 
 def imitate_rule_baseline(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, forest: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Train and save forests on the rule baseline's commands, and report how well they copy it per difficulty."""
-    ruled = Examples(_rule_labels(spark, data_dir), "difficulty")
+    ruled = Examples(_rule_labels(spark, data_dir), "difficulty", split_by=())
     store = ModelStore(spark, run_folder(spark, model_dir))
     store.save(forests.fit(ruled, forest))
     return reports.accuracy(ruled.rows, store.load_forests(), "side", "split", "difficulty")

@@ -1,6 +1,10 @@
 """What keeps collecting and training cheap on large logs: no step is taken twice, or for rows that do not need it."""
 
+import pytest
+
 from rallylab.learning.collected import collected_examples
+from rallylab.operators import examples
+from rallylab.plans import training
 from tests.made_up import csv_line, frame, lines, settings
 
 
@@ -18,3 +22,15 @@ def test_only_the_settings_of_collected_matches_are_broadcast(spark, logs, monke
     rows = collected_examples(spark, data).select("match_id", "difficulty")
     assert sorted(rows.collect()) == [(1, "HARD"), (2, "HARD"), (2, "HARD"), (5000, "NORMAL")]
     assert spark.read.parquet(*[path for path in rows.inputFiles() if "training_lines" not in path]).count() == 2
+
+
+@pytest.mark.parametrize("session", ["spark", "at_scale"])
+def test_rule_labels_read_no_clock_and_are_split_with_or_without_settings(request, logs, capsys, session):
+    data = logs(
+        frames=[frame(seq, match_id=match_id) for match_id in (*range(20), None) for seq in (0, 0, 70)],
+        match_settings=[settings(match_id) for match_id in range(10)],
+    )
+    rows = training._rule_labels(request.getfixturevalue(session), data)
+    assert "ts:timestamp" not in plan(rows, capsys)
+    found = examples.with_split(rows.select("match_id", "bucket", "split").toDF("match_id", "got", "into")).collect()
+    assert len(found) == 84 and all((row.got, row.into) == (row.bucket, row.split) for row in found)
