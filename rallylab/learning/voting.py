@@ -58,7 +58,7 @@ class Forest(Model, MLReadable, MLWritable):
         return self.vote(rows, wanted)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        voted = self.vote(dataset, is_live() if "status" in dataset.columns else F.lit(True))
+        voted = self.vote_on_frames(dataset, is_live() if "status" in dataset.columns else F.lit(True))
         return voted.fillna({"command": rules.RESET})
 
 

@@ -157,7 +157,8 @@ def label_with_saved_model(
     The blocker is taken as logged. The replies can be collected as training data like those of any other agent.
     """
     models = saved_models(spark, data_dir, model_dir).load_forests()
-    frames = distinct_rows(read_table(spark, data_dir, "frames"), *examples.FEATURE_INPUTS, "status")
+    log = read_table(spark, data_dir, "frames")
+    frames = distinct_rows(log, *examples.FEATURE_INPUTS, "status", tasks=tasks_for(log))
     return publish(policies.play(use_all_cores(materialize(frames)), models), f"{run_folder(spark, out_dir)}/commands")
 
 

@@ -329,3 +329,13 @@ def test_batches_of_few_states_walk_the_trees_together(models, monkeypatch):
     found = [[row["walked"] and rules.COMMANDS[row["label"]] for row in outcome] for outcome in outcomes]
     left, right = rules.MOVE_LEFT, rules.MOVE_RIGHT
     assert found == [[0], [left, left, 0, right], [], [right, left, left], [right]] and pooled == [0, 4, 1]
+
+
+def test_a_pipeline_votes_once_on_many_small_batches(spark, data, models, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    frames = read_table(session, data, "frames").coalesce(1).sortWithinPartitions("seq")
+    assert sorted(models["1P"].transform(frames).select("match_id", "seq", "command").collect()) == REPLIES_1P
+    # This vote gives the number of different states that it was shown as the number of trees.
+    monkeypatch.setattr(packed, "_staged_vote", lambda _, rows: np.outer([0, len({*rows[:, 0]})], [1] * len(rows)))
+    assert Counter(row.trees_walked for row in models["1P"].transform(frames).collect()) == {18: 360, 0: 1}
