@@ -105,8 +105,8 @@ def retrain(labelled: DataFrame, store: ModelStore, settings: ForestSettings) ->
     micros = F.unix_micros("ts")
     earliest, latest = labelled.agg(F.min(micros), F.max(micros)).first()
     cut_off = None if earliest is None else (earliest + latest) // 2
-    everything = Examples(labelled)
-    generations = {1: Examples(labelled.where(micros <= cut_off)), 2: everything}
+    everything = Examples(labelled.withColumn("early", micros <= cut_off), "early")
+    generations = {1: everything.where(F.col("early")), 2: everything}
 
     rows = []
     for generation, examples in generations.items():

@@ -339,3 +339,10 @@ def test_a_pipeline_votes_once_on_many_small_batches(spark, data, models, monkey
     # This vote gives the number of different states that it was shown as the number of trees.
     monkeypatch.setattr(packed, "_staged_vote", lambda _, rows: np.outer([0, len({*rows[:, 0]})], [1] * len(rows)))
     assert Counter(row.trees_walked for row in models["1P"].transform(frames).collect()) == {18: 360, 0: 1}
+
+
+def test_both_generations_are_drawn_from_one_table_of_examples(spark, data, monkeypatch):
+    stored, materialize = [], forests.materialize
+    monkeypatch.setattr(forests, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    rows = training.retrain_and_replace_models(spark, data, forest=FOREST).collect()
+    assert len(stored) == 1 and sorted(row.validation_accuracy for row in rows) == [0.5, 1]
