@@ -74,13 +74,17 @@ def tune(
 
 
 def learning_curve(labelled: DataFrame, settings: ForestSettings, bucket_limits: Sequence[int]) -> DataFrame:
-    """Train on the matches whose bucket is below each limit, and score all forests on the same validation examples."""
+    """Train on the matches whose bucket is below each limit, and score all forests on the same validation examples.
+
+    Frames that have no ``bucket`` and ``split`` yet are split by match.
+    """
     limits = sorted(set(bucket_limits))
     if not limits or limits[0] < 1 or limits[-1] > TRAIN_PERCENT:
         raise ValueError(f"Bucket limits must be from 1 to {TRAIN_PERCENT}, or validation matches would be trained on.")
     first_limit = F.coalesce(*[F.when(F.col("bucket") < limit, limit) for limit in limits])
-    rows = materialize(with_split(labelled).withColumn("first_limit", first_limit))
-    examples = Examples(rows, "first_limit")
+    split = labelled if {"bucket", "split"} <= set(labelled.columns) else with_split(labelled)
+    rows = materialize(split.withColumn("first_limit", first_limit).drop("bucket"))
+    examples = Examples(rows, "first_limit", split_by=())
     fitted = forests.fit_all([(examples.where(F.col("first_limit") <= limit), settings) for limit in limits])
 
     sizes = (

@@ -14,7 +14,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from rallylab import rules
-from rallylab.learning import forests, packed, policies, reports, trees
+from rallylab.learning import experiments, forests, packed, policies, reports, trees
 from rallylab.learning.collected import collected_examples
 from rallylab.learning.forests import Examples, ForestSettings
 from rallylab.learning.store import ModelStore, UnreadableModel
@@ -346,3 +346,10 @@ def test_both_generations_are_drawn_from_one_table_of_examples(spark, data, monk
     monkeypatch.setattr(forests, "materialize", lambda rows: stored.append(rows) or materialize(rows))
     rows = training.retrain_and_replace_models(spark, data, forest=FOREST).collect()
     assert len(stored) == 1 and sorted(row.validation_accuracy for row in rows) == [0.5, 1]
+
+
+def test_the_learning_curve_does_not_hash_each_example_again(spark, data, monkeypatch):
+    for module in (experiments, forests):
+        monkeypatch.setattr(module, "with_split", lambda *_, **__: pytest.fail("The examples were split again."))
+    rows = training.policy_learning_curve(spark, data, (80,), FOREST).collect()
+    assert [(row.train_examples + row.validation_examples, row.validation_accuracy) for row in rows] == [(360, 1)] * 2
