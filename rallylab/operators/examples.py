@@ -28,12 +28,14 @@ def live_frames(frames: DataFrame) -> DataFrame:
     return frames.where(is_live())
 
 
-def label_with_replies(frames: DataFrame, *reply_logs: DataFrame, columns: tuple[str, ...] = FRAME_VALUES) -> DataFrame:
+def label_with_replies(
+    frames: DataFrame, *reply_logs: DataFrame, columns: tuple[str, ...] = FRAME_VALUES, tasks: int = 0
+) -> DataFrame:
     """One row per live frame and side that answered it, with the command as ``action``.
 
-    Where several of ``reply_logs`` have an answer, the first counts.
+    Where several of ``reply_logs`` have an answer, the first counts. For ``tasks``, see :func:`distinct_rows`.
     """
-    rows = distinct_rows(live_frames(frames), *columns)
+    rows = distinct_rows(live_frames(frames), *columns, tasks=tasks)
     names = [f"reply{index}" for index in range(len(reply_logs))]
     for name, log in zip(names, reply_logs):
         rows = with_replies(rows, log, name=name)

@@ -22,7 +22,7 @@ from rallylab.rules import LEARNED_AGENT
 from rallylab.sources import training_csv
 from rallylab.sources.catalog import read_table, read_tables
 from rallylab.sources.tables import VersionedFolder, publish
-from rallylab.workspace import cached, materialize, run_folder
+from rallylab.workspace import materialize, run_folder
 
 
 def train_side_policies(
@@ -57,16 +57,13 @@ def train_from_match_logs(
     datasets, store = f"{folder}/datasets", ModelStore(spark, f"{folder}/models")
 
     if not VersionedFolder(spark, datasets).versions():
-        training_csv.write_datasets(
-            examples.label_with_replies(frames, actions, replies.from_key_presses(keys)), datasets
-        )
-    read_back = training_csv.read_datasets(spark, datasets).select(
-        "match_id", "seq", "side", "action", *examples.FEATURE_INPUTS
-    )
-    with cached(read_back):
-        logged = Examples(spread_settings(read_back, settings, "difficulty", log=read_back))
-        matches = examples.with_split(read_back.select("match_id", "side").distinct())
-        match_counts = materialize(matches.groupBy("side", "split").agg(F.count("*").alias("match_count")))
+        labelled = examples.label_with_replies(frames, actions, replies.from_key_presses(keys), tasks=tasks_for(frames))
+        training_csv.write_datasets(labelled, datasets)
+    needed = ("match_id", "seq", "side", "action", *examples.FEATURE_INPUTS)
+    read_back = materialize(training_csv.read_datasets(spark, datasets).select(*needed))
+    logged = Examples(examples.with_difficulty_and_split(read_back, settings, log=read_back), split_by=())
+    matches = examples.with_split(read_back.select("match_id", "side").distinct())
+    match_counts = matches.groupBy("side", "split").agg(F.count("*").alias("match_count"))
 
     if not store.exists():
         store.save(forests.fit(logged, forest))

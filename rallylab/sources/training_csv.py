@@ -34,7 +34,8 @@ def write_datasets(labelled: DataFrame, path: str) -> None:
     text = F.col("serving_side")
     for plain, code in _ESCAPES.items():
         text = F.replace(text, F.lit(plain), F.lit(code))
-    rows = labelled.select(*FIELDS, "side").withColumn("serving_side", text)
+    # The writer has to sort by side anyway, and frames in the order of play compress best.
+    rows = labelled.select(*FIELDS, "side").withColumn("serving_side", text).sortWithinPartitions("side", *FRAME_KEY)
     VersionedFolder(labelled.sparkSession, path).commit(text_writer(rows).options(**_FORMAT).partitionBy("side").csv)
 
 

@@ -18,6 +18,7 @@ from rallylab.learning import experiments, forests, packed, policies, reports, t
 from rallylab.learning.collected import collected_examples
 from rallylab.learning.forests import Examples, ForestSettings
 from rallylab.learning.store import ModelStore, UnreadableModel
+from rallylab.operators import relational
 from rallylab.operators.examples import FEATURE_INPUTS
 from rallylab.plans import raw_files, streams, training
 from rallylab.sources import training_csv
@@ -353,3 +354,9 @@ def test_the_learning_curve_does_not_hash_each_example_again(spark, data, monkey
         monkeypatch.setattr(module, "with_split", lambda *_, **__: pytest.fail("The examples were split again."))
     rows = training.policy_learning_curve(spark, data, (80,), FOREST).collect()
     assert [(row.train_examples + row.validation_examples, row.validation_accuracy) for row in rows] == [(360, 1)] * 2
+
+
+def test_the_whole_flow_collects_in_tasks_of_bounded_size(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(relational, "_ROWS_PER_TASK", 10)
+    rows = training.train_from_match_logs(spark, data, str(tmp_path), FOREST).collect()
+    assert sum(row.examples for row in rows) == 360 and len(list(tmp_path.rglob("part-*.csv"))) > 8
