@@ -2,12 +2,12 @@
 
 MLlib steers every level of every tree from the driver, keeps each node there as several objects, and has every task
 unpack them all again. Here one shuffle brings each shard to a task, which grows its trees and writes them. For voting,
-the trees are made ready once, take about 8 bytes a node and are broadcast.
+tasks make the trees ready once. They then take about 8 bytes a node, and only so pass the driver to be broadcast.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,7 @@ _SCHEMA = (
     "tree int, examples bigint, feature array<tinyint>, threshold array<double>, shares array<float>, "
     "importance array<double>"
 )
+_ROUTES = "tree int, thresholds array<array<double>>, steps array<bigint>, shares array<float>"
 # A walk pays for every tree however few rows it has, so batches wait until they have so many states, or so many rows.
 _STATES_AT_ONCE, _ROWS_AT_ONCE = 1 << 14, 1 << 18
 _OUTCOME = "label int, walked int"
@@ -45,6 +46,26 @@ def _made_ready(forest: Sequence[Sequence[np.ndarray]], width: int) -> tuple[lis
     return thresholds, [tuple(trees.Route.of(tree, thresholds)) for tree in forest]
 
 
+def _as_routes(width: int, stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make each stored tree ready as a forest of its own."""
+    for batch in stored:
+        for number, *tree in zip(*batch.columns):
+            own, ((steps, shares),) = _made_ready([[array.values.to_numpy() for array in tree]], width)
+            thresholds = pa.array([own], pa.list_(pa.list_(pa.float64())))
+            route = {"tree": [number], "thresholds": thresholds, "steps": [steps], "shares": [shares.ravel()]}
+            yield pa.record_batch(route)
+
+
+def _united(routes: pa.Table) -> tuple[list, list]:
+    """The forest of the rows of :func:`_as_routes`, as if it had been made ready as a whole."""
+    own = [[values.values.to_numpy() for values in tree.values] for tree in routes["thresholds"]]
+    thresholds, forest = [np.unique(np.concatenate(values)) for values in zip(*own)], []
+    for index in routes["tree"].to_numpy().argsort():
+        steps, shares = (routes[name][index].values.to_numpy() for name in ("steps", "shares"))
+        forest.append(tuple(trees.Route(steps, shares.reshape(-1, trees.LABELS)).among(own[index], thresholds)))
+    return thresholds, forest
+
+
 def _staged_vote(ready: tuple[list, list], values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per row of ``values``: the winning label, and the number of trees after which it could not be overturned.
 
@@ -141,12 +162,11 @@ class PackedForest(Forest):
 
     @cached_property
     def shared_trees(self) -> Broadcast:
-        stored = self.table.select("tree", "feature", "threshold", "shares").toArrow()
-        if len(stored) != self.settings["trees"]:
-            raise ValueError(f"The forest has {len(stored)} of its {self.settings['trees']} trees.")
-        order = stored["tree"].to_numpy().argsort()
-        arrays = [[column[index].values.to_numpy() for column in stored.columns[1:]] for index in order]
-        return self.table.sparkSession.sparkContext.broadcast(_made_ready(arrays, len(self.settings["features"])))
+        stored = self.table.select("tree", "feature", "threshold", "shares")
+        routes = stored.mapInArrow(partial(_as_routes, len(self.settings["features"])), _ROUTES).toArrow()
+        if len(routes) != self.settings["trees"]:
+            raise ValueError(f"The forest has {len(routes)} of its {self.settings['trees']} trees.")
+        return self.table.sparkSession.sparkContext.broadcast(_united(routes))
 
     def importances(self) -> list[float]:
         total = np.sum([shares for _, shares in sorted(self.table.select("tree", "importance").collect())], 0)

@@ -159,6 +159,15 @@ class Route(NamedTuple):
         steps[leaves] = (leaves << _NODE_SHIFT) + (places << _RANK_SHIFT)
         return cls(steps, different.view(np.float32))
 
+    def among(self, own: Sequence[np.ndarray], thresholds: Sequence[np.ndarray]) -> "Route":
+        """This route, which was made for its ``own`` thresholds, for ``thresholds`` that include these."""
+        steps, parents = self.steps.copy(), np.flatnonzero(self.steps & (1 << _INNER_SHIFT))
+        tested = steps[parents] & ((1 << _RANK_SHIFT) - 1)
+        rank = -(steps[parents] >> _RANK_SHIFT) & ((1 << _NODE_SHIFT - _RANK_SHIFT) - 1)
+        wider = np.concatenate([np.searchsorted(known, values, "right") for known, values in zip(thresholds, own)])
+        steps[parents] += (rank - wider[np.cumsum([-1, *map(len, own)])[tested] + rank]) << _RANK_SHIFT
+        return Route(steps, self.shares)
+
     def ballots(self, addends: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """For each of these ``rows`` of :func:`as_addends`, the shares of the commands in the leaf that it reaches."""
         walking, starts = np.arange(len(rows)), rows * addends.shape[1]

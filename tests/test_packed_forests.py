@@ -360,3 +360,16 @@ def test_the_whole_flow_collects_in_tasks_of_bounded_size(spark, data, tmp_path,
     monkeypatch.setattr(relational, "_ROWS_PER_TASK", 10)
     rows = training.train_from_match_logs(spark, data, str(tmp_path), FOREST).collect()
     assert sum(row.examples for row in rows) == 360 and len(list(tmp_path.rglob("part-*.csv"))) > 8
+
+
+def test_trees_that_tasks_made_ready_reach_the_driver_smaller_and_give_the_same_forest():
+    rng, forest = np.random.default_rng(0), []
+    for values, depth in zip([rng.integers(most, size=(3000, 3)) * [1, 0, most] for most in (60, 40, 9)], (30, 30, 0)):
+        cuts = [trees.cut_points(column, 256) for column in values.T]
+        bins = np.stack([*map(np.searchsorted, cuts, values.T)], 1)
+        tree = trees.grow(bins, rng.integers(3, size=3000), cuts, rng, depth, 1, True)
+        forest.append([tree[name] for name in ("feature", "threshold", "shares")])
+    stored = pa.record_batch([[2, 1, 0], *map(list, zip(*forest[::-1]))], ["tree", "feature", "threshold", "shares"])
+    routes = pa.Table.from_batches(packed._as_routes(3, [stored]))
+    np.testing.assert_equal(packed._united(routes), packed._made_ready(forest, 3))
+    assert routes.nbytes < 0.65 * stored.nbytes
