@@ -67,7 +67,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     records = lines.where((F.col("line") != "") & ~F.col("line").startswith(f"{FIELDS[0]},"))
     text = {name: F.get("fields", index) for index, name in enumerate(FIELDS)}
-    typed = F.struct(*[parse_as(text[name], data_type).alias(name) for name, data_type in FRAME_TYPES.items()])
+    parsed = {name: parse_as(text[name], data_type).alias(name) for name, data_type in FRAME_TYPES.items()}
+    # No check needs the time, which is the slowest field. Outside the struct, it is parsed only for jobs that read it.
+    typed = F.struct(*[value for name, value in parsed.items() if name != "ts"])
 
     checks = {
         "unknown side": F.col("side").isin(*rules.SIDES),
@@ -82,7 +84,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return computed_once(computed_once(records, fields=F.split("line", ",")), typed=typed).select(
         "line_id",
         "side",
-        "typed.*",
+        *[value if name == "ts" else f"typed.{name}" for name, value in parsed.items()],
         command(text["action"]).alias("action"),
         "file_name",
         F.when(reason.isNotNull(), F.col("line")).alias("line"),

@@ -34,3 +34,9 @@ def test_rule_labels_read_no_clock_and_are_split_with_or_without_settings(reques
     assert "ts:timestamp" not in plan(rows, capsys)
     found = examples.with_split(rows.select("match_id", "bucket", "split").toDF("match_id", "got", "into")).collect()
     assert len(found) == 84 and all((row.got, row.into) == (row.bucket, row.split) for row in found)
+
+
+def test_times_of_collected_lines_are_parsed_only_if_they_are_read(spark, logs, capsys):
+    rows = collected_examples(spark, logs(training_lines=lines([csv_line(frame(0), "NONE")])))
+    assert "as timestamp" in plan(rows, capsys) and "as timestamp" not in plan(rows.drop("ts"), capsys)
+    assert rows.toArrow()["ts"].to_pylist() == [frame(0)["ts"]]
