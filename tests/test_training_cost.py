@@ -40,3 +40,9 @@ def test_times_of_collected_lines_are_parsed_only_if_they_are_read(spark, logs,
     rows = collected_examples(spark, logs(training_lines=lines([csv_line(frame(0), "NONE")])))
     assert "as timestamp" in plan(rows, capsys) and "as timestamp" not in plan(rows.drop("ts"), capsys)
     assert rows.toArrow()["ts"].to_pylist() == [frame(0)["ts"]]
+
+
+def test_settings_too_large_to_broadcast_cost_no_second_parse_of_the_lines(at_scale, logs, capsys):
+    data = logs(training_lines=lines([csv_line(frame(70), "NONE")]), match_settings=[settings(difficulty="HARD")])
+    rows = collected_examples(at_scale, data)
+    assert plan(rows, capsys).count("as boolean") == 1 and [row.difficulty for row in rows.collect()] == ["HARD"]
