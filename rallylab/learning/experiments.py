@@ -24,7 +24,8 @@ def _fit_comparable(examples: Examples, variants: Sequence[ForestSettings]) -> l
 
 def reproducibility(examples: Examples, settings: ForestSettings) -> DataFrame:
     """Train twice from scratch with the same seed, and compare both runs on the validation examples."""
-    first, second = _fit_comparable(examples, [settings, settings])
+    # Fitted in one call, both runs would share the shuffle of their examples.
+    first, second = (_fit_comparable(examples, [settings])[0] for _ in range(2))
     both = predict(examples.of(VALIDATION), first=first, second=second)
     outcomes = both.groupBy("side", "action", "first", "second").agg(F.sum("weight").alias("weight"))
     accuracy = {run: reports.share_where(F.col(run) == F.col("action")) for run in ("first", "second")}

@@ -11,8 +11,8 @@ its nodes would swamp the driver, and the shards give a :class:`~rallylab.learni
 import math
 from collections.abc import Sequence
 from copy import copy
-from dataclasses import asdict, dataclass
-from itertools import accumulate, pairwise
+from dataclasses import asdict, dataclass, replace
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -166,11 +166,18 @@ def _bootstraps(shards: int, trees: int) -> bool:
     return shards == 1 or trees >= _TREES_FOR_BOOTSTRAP
 
 
-def _fit_packed(examples: Examples, settings: ForestSettings, side: str) -> PackedForest:
+def _dealing(examples: Examples, settings: ForestSettings, side: str) -> tuple[Examples, ForestSettings, str]:
+    """Forests that differ only in their depth and features have the same shards."""
+    return examples, replace(settings, max_depth=0, features=()), side
+
+
+def _fit_packed(
+    examples: Examples, settings: ForestSettings, side: str, variants: Sequence[ForestSettings]
+) -> list[PackedForest]:
     shards = settings.shards(examples.used(side, settings))
     bounds = pairwise(accumulate(_shares(settings.trees, shards), initial=0))
     allotments = [Allotment(range(first, end), _bootstraps(shards, end - first)) for first, end in bounds]
-    return PackedForest.fit(examples.dealt(side, settings), allotments, asdict(settings))
+    return PackedForest.fit(examples.dealt(side, settings), allotments, [*map(asdict, variants)])
 
 
 def _plan(examples: Examples, settings: ForestSettings, side: str) -> list[_Part]:
@@ -202,7 +209,11 @@ def fit_all(trials: Sequence[tuple[Examples, ForestSettings]], *splits: str) ->
     large = [job for job, (examples, settings, side) in jobs.items() if examples.used(side, settings) > MOST_FOR_MLLIB]
     small = [job for job in jobs if job not in large]
 
-    grown = dict(zip(large, concurrently(spark, lambda job: _fit_packed(*jobs[job]), large)))
+    alike = {}
+    for job in large:
+        alike.setdefault(_dealing(*jobs[job]), []).append(job)
+    packed = concurrently(spark, lambda deal: _fit_packed(*deal, [jobs[job][1] for job in alike[deal]]), alike)
+    grown = dict(zip(chain(*alike.values()), chain(*packed)))
     plans = concurrently(spark, lambda job: _plan(*jobs[job]), small)
     models = iter(concurrently(spark, _Part.fit, [part for plan in plans for part in plan], small_jobs(spark)))
     grown |= {job: VotingForest([next(models) for _ in plan]) for job, plan in zip(small, plans)}

@@ -133,11 +133,18 @@ class PackedForest(Forest):
         self.table, self.settings = table, settings
 
     @classmethod
-    def fit(cls, dealt: DataFrame, allotments: Sequence[Allotment], settings: dict) -> "PackedForest":
-        """Grow the trees allotted to each ``shard`` of the examples ``dealt``, which their ``draw`` puts in order."""
+    def fit(cls, dealt: DataFrame, allotments: Sequence[Allotment], variants: Sequence[dict]) -> list["PackedForest"]:
+        """Grow the trees allotted to each ``shard`` of the examples ``dealt``, which their ``draw`` puts in order.
 
-        def grow(shard: pa.Table) -> pa.Table:
+        One shuffle serves a forest for each of the settings in ``variants``.
+        """
+
+        def grow_all(shard: pa.Table) -> pa.Table:
+            return pa.concat_tables([grow(shard, *variant) for variant in enumerate(variants)])
+
+        def grow(shard: pa.Table, variant: int, settings: dict) -> pa.Table:
             numbers, bootstrap = allotments[shard["shard"][0].as_py()]
+            shard = shard.select(["draw", *settings["features"], "label"])
             # Only a bootstrap depends on the order in which the examples came.
             shard = shard.sort_by([(name, "ascending") for name in shard.column_names]) if bootstrap else shard
             columns = [shard[name].to_numpy().astype(np.float64) for name in settings["features"]]
@@ -152,13 +159,16 @@ class PackedForest(Forest):
                 rng = np.random.default_rng([settings["seed"] % (1 << 64), number])
                 drawn = rng.integers(size, size=size) if bootstrap else slice(None)
                 arrays = trees.grow(bins[drawn], labels[drawn], cuts, rng, *limits)
-                row = {"tree": np.int32(number), "examples": size, **arrays}
+                row = {"variant": np.int32(variant), "tree": np.int32(number), "examples": size, **arrays}
                 grown.append(pa.table({name: [value] for name, value in row.items()}))
             return pa.concat_tables(grown)
 
-        shown = dealt.select("shard", "draw", *settings["features"], command_index(F.col("action")).alias("label"))
+        features = dict.fromkeys(name for settings in variants for name in settings["features"])
+        shown = dealt.select("shard", "draw", *features, command_index(F.col("action")).alias("label"))
         shards = shown.repartition(len(allotments), "shard").groupBy("shard")
-        return cls(materialize(shards.applyInArrow(grow, _SCHEMA)), settings)
+        stored = materialize(shards.applyInArrow(grow_all, f"variant int, {_SCHEMA}"))
+        tables = [stored.where(F.col("variant") == variant).drop("variant") for variant in range(len(variants))]
+        return [*map(cls, tables, variants)]
 
     @cached_property
     def shared_trees(self) -> Broadcast:

@@ -373,3 +373,15 @@ def test_trees_that_tasks_made_ready_reach_the_driver_smaller_and_give_the_same_
     routes = pa.Table.from_batches(packed._as_routes(3, [stored]))
     np.testing.assert_equal(packed._united(routes), packed._made_ready(forest, 3))
     assert routes.nbytes < 0.65 * stored.nbytes
+
+
+def test_forests_of_other_depths_and_features_share_a_shuffle_and_equal_those_grown_alone(data, examples, monkeypatch):
+    def trees_of(fitted) -> list:
+        return sorted(fitted["1P"].stages[-1].table.collect())
+
+    deals, deal = [], Examples.dealt
+    monkeypatch.setattr(Examples, "dealt", lambda *given: deals.append(given) or deal(*given))
+    variants = [FOREST, replace(FOREST, max_depth=0), replace(FOREST, features=FOREST.features[:-1])]
+    together = forests.fit_all([(examples, variant) for variant in variants])
+    assert len(deals) == 1
+    assert [*map(trees_of, together)] == [trees_of(forests.fit(examples, variant)) for variant in variants]
