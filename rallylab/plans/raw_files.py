@@ -14,7 +14,7 @@ from rallylab.sources.tables import publish
 from rallylab.sources.training_csv import paths_by_side
 from rallylab.streaming.backfill import catch_up
 from rallylab.streaming.growing_logs import GrowingLogs
-from rallylab.workspace import cached, run_folder
+from rallylab.workspace import materialize, run_folder
 
 
 def train_from_plain_csv(
@@ -35,10 +35,10 @@ def train_from_plain_csv(
     in_folder = {side: path for side in rules.SIDES for path in files.find(spark, data_dir, side)}
     if not (paths := paths_by_side(csv_1p, csv_2p) or in_folder):
         raise FileNotFoundError(f"{data_dir} has no folder 1P or 2P, and no other files were named.")
-    with cached(plain_csv.parse_files(spark, paths)) as parsed:
-        publish(plain_csv.rejected(parsed), f"{run_folder(spark, out_dir)}/quarantine")
-        labelled = live_frames(plain_csv.accepted(parsed))
-        recorded = Examples(labelled, features=FrameFeatures(blockerAsLogged=True), split_by=BY_STATE)
+    parsed = materialize(plain_csv.parse_files(spark, paths))
+    publish(plain_csv.rejected(parsed), f"{run_folder(spark, out_dir)}/quarantine")
+    labelled = live_frames(plain_csv.accepted(parsed))
+    recorded = Examples(labelled, features=FrameFeatures(blockerAsLogged=True), split_by=BY_STATE)
 
     store = ModelStore(spark, run_folder(spark, model_dir))
     store.save(forests.fit(recorded, forest))

@@ -54,7 +54,7 @@ def _fields() -> Column:
 
 
 def _column_of(name: Column) -> Column:
-    own_paddle = F.when(name == OWN_PADDLE, F.format_string("platform_%s_x", F.lower("side")))
+    own_paddle = F.when(name == OWN_PADDLE, F.concat(F.lit("platform_"), F.lower("side"), F.lit("_x")))
     return F.coalesce(own_paddle, *[F.when(name == alias, column) for alias, column in ALIASES.items()], name)
 
 

@@ -5,6 +5,7 @@ import pytest
 from rallylab.learning.collected import collected_examples
 from rallylab.operators import examples
 from rallylab.plans import training
+from rallylab.sources import plain_csv
 from tests.made_up import csv_line, frame, lines, settings
 
 
@@ -46,3 +47,11 @@ def test_settings_too_large_to_broadcast_cost_no_second_parse_of_the_lines(at_sc
     data = logs(training_lines=lines([csv_line(frame(70), "NONE")]), match_settings=[settings(difficulty="HARD")])
     rows = collected_examples(at_scale, data)
     assert plan(rows, capsys).count("as boolean") == 1 and [row.difficulty for row in rows.collect()] == ["HARD"]
+
+
+def test_no_column_name_is_formatted_for_each_plain_line(spark, tmp_path, capsys):
+    # Made-up recording, whose second line lacks the side's own paddle.
+    (tmp_path / "play.csv").write_text("platform_x,action\n5,NONE\n,NONE\n")
+    parsed = plain_csv.parse_files(spark, {"2P": str(tmp_path)}, needed=[plain_csv.OWN_PADDLE])
+    assert "format_string" not in plan(parsed, capsys)
+    assert set(parsed.select("platform_2p_x", "reason").collect()) == {(5, None), (None, "bad platform_2p_x")}
