@@ -42,11 +42,12 @@ def _vote(rows: DataFrame, forests: Forests, name: str, wanted: Column, of_frame
     return rows
 
 
-def predict(rows: DataFrame, **forests: Forests) -> DataFrame:
+def predict(rows: DataFrame, *dropped: str, **forests: Forests) -> DataFrame:
     """Add a column per keyword with the command that the forest of each row's ``side`` gives; null if it has none.
 
     ``rows`` have their features and should be stored. ``<keyword>_trees`` tells how many trees were walked. Every task
     has to unpack the forests of its job, so each side is scored in a job of its own, and in few, large tasks.
+    Columns that are ``dropped`` are neither carried through the vote nor stored with it.
     """
     spark = rows.sparkSession
     sides = [side for side in rules.SIDES if any(side in models for models in forests.values())]
@@ -55,7 +56,7 @@ def predict(rows: DataFrame, **forests: Forests) -> DataFrame:
     def score(part: DataFrame, *of_sides: str) -> DataFrame:
         for name, models in forests.items():
             part = _vote(part, {side: models[side] for side in of_sides if side in models}, name, F.lit(True))
-        return part
+        return part.drop(*dropped)
 
     def score_side(side: str) -> DataFrame:
         alike = rows.where(F.col("side") == side).repartitionByRange(math.ceil(tasks / len(sides)), *_LIKENESS)

@@ -24,13 +24,13 @@ def share_where(condition: Column) -> Column:
     return weight_where(condition) / F.sum("weight")
 
 
-def _predicted(rows: DataFrame, forests: Forests) -> DataFrame:
-    return predict(rows.where(F.col("side").isin(*forests)), predicted=forests)
+def _predicted(rows: DataFrame, forests: Forests, *dropped: str) -> DataFrame:
+    return predict(rows.where(F.col("side").isin(*forests)), *dropped, predicted=forests)
 
 
 def accuracy(rows: DataFrame, forests: Forests, *by: str) -> DataFrame:
     """Per group of weighted examples: their number, the share of the commonest label and the share predicted right."""
-    return _scores(_predicted(rows, forests), *by)
+    return _scores(_predicted(rows, forests, *set(FEATURES) - set(by)), *by)
 
 
 def _scores(predicted: DataFrame, *by: str) -> DataFrame:
@@ -65,7 +65,7 @@ def variant_scores(examples: Examples, variants: Sequence[Forests], labels: Sequ
     def predicted(numbers: list[int]) -> DataFrame:
         named = {f"predicted{number}": variants[number] for number in numbers}
         each = F.explode(F.map_from_arrays(F.lit(numbers), F.array(*named))).alias("variant", "predicted")
-        return predict(examples.of(VALIDATION), **named).select("side", "action", "weight", each)
+        return predict(examples.of(VALIDATION), *FEATURES, **named).select("side", "action", "weight", each)
 
     rows = reduce(DataFrame.union, map(predicted, filter(None, passes))).where(F.isnotnull("predicted"))
     marks = {name: F.lit([label[name] for label in labels])[F.col("variant")] for name in labels[0]}

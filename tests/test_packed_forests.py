@@ -385,3 +385,14 @@ def test_forests_of_other_depths_and_features_share_a_shuffle_and_equal_those_gr
     together = forests.fit_all([(examples, variant) for variant in variants])
     assert len(deals) == 1
     assert [*map(trees_of, together)] == [trees_of(forests.fit(examples, variant)) for variant in variants]
+
+
+def columns_stored_for(report, examples) -> set[str]:
+    scored = set(report.inputFiles()) - set(examples.rows.inputFiles())
+    return set(report.sparkSession.read.parquet(*scored).columns) - {"predicted", "predicted_trees"}
+
+
+def test_accuracy_stores_only_the_features_that_it_reports_by(examples, models):
+    report = reports.accuracy(examples.rows, models, "side", "ball_vx")
+    assert columns_stored_for(report, examples) == {"side", "split", "ball_vx", "action", "weight"}
+    assert report.collect() == [("1P", 0, 360, 0.5, 1)]
