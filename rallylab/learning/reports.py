@@ -79,7 +79,7 @@ def compare_variants(examples: Examples, variants: Sequence[Forests], labels: Se
 
 def confusion(examples: Examples, forests: Forests) -> DataFrame:
     """The full confusion matrix per side and split."""
-    pairs = _predicted(examples.rows, forests).withColumnRenamed("action", "label")
+    pairs = _predicted(examples.rows, forests, *FEATURES).withColumnRenamed("action", "label")
     return confusion_matrix(pairs, ["side", "split"], "label", "predicted", F.col("weight")).drop("accuracy")
 
 
@@ -112,7 +112,7 @@ def feature_importance(examples: Examples, forests: Forests) -> DataFrame:
 
 def voting_effort(examples: Examples, forests: Forests) -> DataFrame:
     """Per side, split and number of trees that it took to decide: the examples, their share and their accuracy."""
-    scored = _predicted(examples.rows, forests).withColumnRenamed("predicted_trees", "trees_walked")
+    scored = _predicted(examples.rows, forests, *FEATURES).withColumnRenamed("predicted_trees", "trees_walked")
     stages = scored.groupBy("side", "split", "trees_walked").agg(
         F.sum("weight").alias("examples"), share_where(F.col("predicted") == F.col("action")).alias("accuracy")
     )

@@ -396,3 +396,8 @@ def test_accuracy_stores_only_the_features_that_it_reports_by(examples, models):
     report = reports.accuracy(examples.rows, models, "side", "ball_vx")
     assert columns_stored_for(report, examples) == {"side", "split", "ball_vx", "action", "weight"}
     assert report.collect() == [("1P", 0, 360, 0.5, 1)]
+
+
+@pytest.mark.parametrize("report", [reports.voting_effort, reports.confusion])
+def test_reports_on_votes_store_no_features(examples, models, report):
+    assert columns_stored_for(report(examples, models), examples) == {"side", "split", "action", "weight"}
