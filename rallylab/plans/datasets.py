@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from rallylab import rules
 from rallylab.functions.commands import rule_command
 from rallylab.operators import agents, examples, landing, recordings, releases, replies, vectorised
+from rallylab.operators.relational import tasks_for
 from rallylab.sources import buckets, imported, plain_csv, training_csv
 from rallylab.sources.catalog import read_table, read_tables
 from rallylab.sources.tables import publish, read_published
@@ -81,7 +82,8 @@ def collect_manual_training_data(spark: SparkSession, data_dir: str, out_dir: st
 
 def collect_rule_training_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label live frames with the commands of the rule baseline and save one CSV training set per side."""
-    return _save(examples.label_with_rule(read_table(spark, data_dir, "frames")), out_dir)
+    frames = read_table(spark, data_dir, "frames")
+    return _save(examples.label_with_rule(frames, tasks=tasks_for(frames)), out_dir)
 
 
 def label_by_rule_version(

@@ -3,10 +3,10 @@
 import pytest
 
 from rallylab.learning.collected import collected_examples
-from rallylab.operators import examples
-from rallylab.plans import training
+from rallylab.operators import examples, relational
+from rallylab.plans import datasets, training
 from rallylab.sources import plain_csv
-from tests.made_up import csv_line, frame, lines, settings
+from tests.made_up import csv_line, frame, lines, reply, settings
 
 
 def plan(rows, capsys) -> str:
@@ -55,3 +55,22 @@ def test_no_column_name_is_formatted_for_each_plain_line(spark, tmp_path, capsys
     parsed = plain_csv.parse_files(spark, {"2P": str(tmp_path)}, needed=[plain_csv.OWN_PADDLE])
     assert "format_string" not in plan(parsed, capsys)
     assert set(parsed.select("platform_2p_x", "reason").collect()) == {(5, None), (None, "bad platform_2p_x")}
+
+
+@pytest.fixture
+def rows_per_file(spark, logs, tmp_path, monkeypatch):
+    """Collect one made-up match of 6,400 frames that are all logged twice, with 500 rows to a task."""
+    monkeypatch.setattr(relational, "_ROWS_PER_TASK", 500)
+    seqs = range(6400)
+    data = logs(frames=[frame(seq) for seq in seqs] * 2, actions=[reply(seq, "1P", "NONE") for seq in seqs])
+
+    def run(job) -> list[int]:
+        job(spark, data, str(tmp_path))
+        return [len(path.read_text().splitlines()) - 1 for path in tmp_path.rglob("part-*.csv")]
+
+    return run
+
+
+def test_rule_labels_are_collected_in_tasks_of_bounded_size(rows_per_file):
+    sizes = rows_per_file(datasets.collect_rule_training_data)
+    assert sum(sizes) == 12_800 and max(sizes) < 800
