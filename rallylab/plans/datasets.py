@@ -30,7 +30,8 @@ def collect_training_data(
     actions = (
         read_published(spark, f"{commands_dir}/commands") if commands_dir else read_table(spark, data_dir, "actions")
     )
-    return _save(examples.label_with_replies(read_table(spark, data_dir, "frames"), actions), out_dir)
+    frames = read_table(spark, data_dir, "frames")
+    return _save(examples.label_with_replies(frames, actions, tasks=tasks_for(frames)), out_dir)
 
 
 def _add_to_store(spark: SparkSession, data_dir: str, store_dir: str | None, count: int = 0) -> buckets.BucketedLogs:
@@ -77,7 +78,8 @@ def collect_bucketed_training_data(
 def collect_manual_training_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label live frames with the commands that people keyed and save one CSV training set per side."""
     frames, key_presses = read_tables(spark, data_dir, "frames", "key_presses")
-    return _save(examples.label_with_replies(frames, replies.from_key_presses(key_presses)), out_dir)
+    keyed = replies.from_key_presses(key_presses)
+    return _save(examples.label_with_replies(frames, keyed, tasks=tasks_for(frames)), out_dir)
 
 
 def collect_rule_training_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -74,3 +74,8 @@ def rows_per_file(spark, logs, tmp_path, monkeypatch):
 def test_rule_labels_are_collected_in_tasks_of_bounded_size(rows_per_file):
     sizes = rows_per_file(datasets.collect_rule_training_data)
     assert sum(sizes) == 12_800 and max(sizes) < 800
+
+
+def test_logged_replies_are_collected_in_tasks_of_bounded_size(rows_per_file):
+    sizes = rows_per_file(datasets.collect_training_data)
+    assert sum(sizes) == 6400 and max(sizes) < 800
