@@ -79,16 +79,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         if name != "ts":
             readable = F.col("typed")[name].isNotNull()
             checks[f"bad {name}"] = readable | (text[name] == "") if name in MAY_BE_EMPTY else readable
-    reason = first_failure(checks)
 
-    return computed_once(computed_once(records, fields=F.split("line", ",")), typed=typed).select(
+    # Typing and checking are separate steps. As one, with a job's features behind them, they would give a method of
+    # over 8,000 bytes, which the JVM never compiles and so interprets for every line.
+    read = computed_once(computed_once(records, fields=F.split("line", ",")), typed=typed)
+    return computed_once(read, reason=first_failure(checks)).select(
         "line_id",
         "side",
         *[value if name == "ts" else f"typed.{name}" for name, value in parsed.items()],
         command(text["action"]).alias("action"),
         "file_name",
-        F.when(reason.isNotNull(), F.col("line")).alias("line"),
-        reason.alias("reason"),
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        "reason",
     )
 
 

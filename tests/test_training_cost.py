@@ -1,13 +1,18 @@
 """What keeps collecting and training cheap on large logs: no step is taken twice, or for rows that do not need it."""
 
+import re
+
 import pytest
 
+from rallylab.learning import forests
 from rallylab.learning.collected import collected_examples
 from rallylab.operators import examples, relational
 from rallylab.plans import datasets, training
 from rallylab.sources import plain_csv
 from tests.made_up import csv_line, frame, lines, reply, settings
 
+LARGEST_COMPILED_METHOD = 8000
+
 
 def plan(rows, capsys) -> str:
     rows.explain("formatted")
@@ -49,6 +54,18 @@ def test_settings_too_large_to_broadcast_cost_no_second_parse_of_the_lines(at_sc
     assert plan(rows, capsys).count("as boolean") == 1 and [row.difficulty for row in rows.collect()] == ["HARD"]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_lines_become_examples_in_methods_that_the_jvm_compiles(spark, logs, capsys, monkeypatch, broadcast_limit):
+    session, stored, materialize = spark.newSession(), [], forests.materialize
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    monkeypatch.setattr(forests, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    data = logs(training_lines=lines([csv_line(frame(0), "NONE")] * 2), match_settings=[settings()])
+    assert [row.weight for row in forests.Examples(collected_examples(session, data)).rows.collect()] == [2]
+    stored[0].explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= LARGEST_COMPILED_METHOD
+
+
 def test_no_column_name_is_formatted_for_each_plain_line(spark, tmp_path, capsys):
     # Made-up recording, whose second line lacks the side's own paddle.
     (tmp_path / "play.csv").write_text("platform_x,action\n5,NONE\n,NONE\n")
